@@ -56,6 +56,16 @@ def decimal(cell: Column | str) -> Column:
     return F.when(text.rlike(DECIMAL), text.try_cast("double"))
 
 
+def decimals(cells: Column | str) -> Column:
+    """The `decimal` of each text in an array.
+
+    Nearly all rows hold only digits, points and minus signs, which a bare cast reads correctly. One test of the
+    whole row then replaces a pattern match per cell.
+    """
+    plain = F.array_join(cells, "").rlike(r"\A[0-9.-]*+\z")
+    return F.when(plain, F.transform(cells, lambda cell: cell.try_cast("double"))).otherwise(F.transform(cells, decimal))
+
+
 def number(cell: Column | str) -> Column:
     """The finite number that the text stands for, else null. Nothing is cleaned: `$5` and `1,000` are null."""
     text = as_column(cell)

@@ -1,51 +1,81 @@
-"""Cross-fitted naive Bayes over hashed tokens."""
+"""Cross-fitted naive Bayes over tokens, with the model kept as a table.
+
+Neither the vocabulary nor the set of labels has to fit on one machine, and all folds are fitted in one pass.
+"""
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetmill.functions.headers import texts
-from sheetmill.operators.ordering import top_n
+from sheetmill.functions.aggregates import sums
+from sheetmill.functions.text import term_counts
+from sheetmill.operators.joins import join_on
 from sheetmill.scratch import materialize
 
-# A model is a matrix of labels by features that is sent to every task. These two bound it at 64 MB.
-FEATURES = 2**15
-MAX_LABELS = 256
 
+def _training_counts(examples: DataFrame, folds: int) -> DataFrame:
+    """What the other folds know of each `fold`, `label` and `term`: in how many `examples` and how often (`tf`).
 
-def _labels_by_fold(examples: DataFrame, folds: int) -> list[list[str]]:
-    """For each fold, the commonest labels of all the other folds, sorted."""
-    counts = examples.where("label IS NOT NULL").groupBy("label", "fold").count()
-    offered = counts.withColumn("learner", F.explode(F.lit(list(range(folds))))).where("learner <> fold")
-    totals = offered.groupBy("learner", "label").agg(F.sum("count").alias("count"))
-    kept = top_n(totals, ["learner"], [F.desc("count"), "label"], MAX_LABELS).collect()
-    return [sorted(row.label for row in kept if row.learner == fold) for fold in range(folds)]
+    Every example also counts under a null term, which gives the size of its label.
+    """
+    labelled = examples.where("label IS NOT NULL")
+    terms = labelled.selectExpr("fold", "label", "inline(array_append(terms, struct(string(NULL) AS term, 0L AS tf)))")
+    own = terms.groupBy("label", "term").agg(
+        *(
+            F.expr(f"struct(count_if(fold <> {fold}) AS examples, sum(IF(fold <> {fold}, tf, 0)) AS tf) AS for_{fold}")
+            for fold in range(folds)
+        )
+    )
+    offered = own.select("label", "term", F.posexplode(F.array(*own.columns[2:])).alias("fold", "seen"))
+    return offered.select("fold", "label", "term", "seen.*").where("examples > 0")
 
 
-def cross_predict(examples: DataFrame, folds: int, smoothing: float = 1.0, kind: str = "multinomial") -> DataFrame:
-    """Replace the `tokens` of each example by the label `predicted` for it.
+def _telling_terms(counts: DataFrame, min_evidence: float) -> DataFrame:
+    """The counts of the terms whose spread over labels differs from chance by a G statistic of `min_evidence`.
 
-    An example has a `label`, null if unknown, and a `fold`. Its prediction comes from a model that was fitted
-    to the other folds alone, and is null only if those have no label at all. Fitting is one aggregation, and
-    predicting shuffles nothing.
+    Most words say nothing about the label, and together their noise drowns the few that do. `share` is the
+    part of a term's examples that have the row's label.
     """
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True)
-    hashed = materialize(hasher.transform(examples).drop("tokens"), "examples")
-    kept = [name for name in hashed.columns if name != "features"]
-
-    def predict(fold: int, labels: list[str]) -> DataFrame:
-        held_out, known = hashed.where(F.col("fold") == fold), texts(labels)
-        if len(labels) < 2:
-            return held_out.select(*kept, F.get(known, 0).alias("predicted"))
-        numbered = hashed.withColumn("target", F.array_position(known, F.col("label")) - 1)
-        learner = NaiveBayes(labelCol="target", smoothing=smoothing, modelType=kind, probabilityCol="", rawPredictionCol="")
-        model = learner.fit(numbered.where(f"fold <> {fold} AND target >= 0"))
-        return model.transform(held_out).select(*kept, F.get(known, F.expr("int(prediction)")).alias("predicted"))
-
-    parts = [predict(fold, labels) for fold, labels in enumerate(_labels_by_fold(hashed, folds))]
-    return materialize(reduce(DataFrame.union, parts), "predictions")
+    terms = counts.where("term IS NOT NULL")
+    labels = terms.groupBy("fold", "label").agg(*sums(label_size="examples"))
+    chances = join_on(labels, labels.groupBy("fold").agg(*sums(size="label_size")), "fold")
+    spreads = join_on(terms, chances, ["fold", "label"]).groupBy("fold", "term").agg(
+        *sums(seen="examples", fit="examples * ln(examples / label_size * size)")
+    )
+    telling = spreads.where(F.expr("round(2 * (fit - seen * ln(seen)), 6)") >= min_evidence)
+    return join_on(terms, telling, ["fold", "term"]).selectExpr("fold", "label", "term", "tf", "examples / seen AS share")
+
+
+def cross_predict(
+    examples: DataFrame, ids: Sequence[str], folds: int, smoothing: float = 1.0, min_evidence: float = 14.0
+) -> DataFrame:
+    """Replace the `tokens` of each example, which `ids` identify, by the label `predicted` for it.
+
+    An example has a `label`, null if unknown, and a `fold`. Its prediction rests on the other folds alone. It
+    is the likeliest of the labels that share a telling term with it, or else the commonest label, and is null
+    only if the other folds have none.
+    """
+    counted = examples.withColumn("tokens", F.sort_array("tokens")).withColumn("terms", term_counts(F.col("tokens")))
+    stored = materialize(counted.drop("tokens"), "examples")
+    counts = materialize(_training_counts(stored, folds), "term-counts")
+    model = materialize(_telling_terms(counts, min_evidence), "model")
+
+    priors = counts.where("term IS NULL").select("fold", "label", "examples")
+    masses = model.groupBy("fold", "label").agg(*sums("share", mass="tf"))
+    vocabularies = masses.groupBy("fold").agg(F.expr("round(sum(share)) AS vocabulary"))
+    labels = join_on(join_on(masses, vocabularies, "fold"), priors, ["fold", "label"]).selectExpr(
+        "fold", "label", "ln(examples) AS prior", f"ln({smoothing}D / (mass + {smoothing}D * vocabulary)) AS unseen"
+    )
+    gains = model.selectExpr("fold", "term", "label", "share", f"ln(1 + tf / {smoothing}D) AS gain")
+    evidence = join_on(stored.selectExpr(*ids, "fold", "inline(terms)"), gains, ["fold", "term"])
+    sides = evidence.groupBy(*ids, "fold", "label").agg(*sums(gain="tf * gain", length="tf * share"))
+    # A term's shares add up to 1, so this is the number of the example's tokens that are telling.
+    length = F.sum("length").over(Window.partitionBy(*ids))
+    scored = join_on(sides, labels, ["fold", "label"]).withColumn("length", length)
+    best = scored.groupBy(*ids).agg(F.expr("max_by(label, struct(round(prior + gain + length * unseen, 6), label)) AS best"))
+    usual = priors.groupBy("fold").agg(F.expr("max_by(label, struct(examples, label)) AS usual"))
+    decided = join_on(join_on(stored.drop("terms"), best, ids, "left"), usual, "fold", "left")
+    return materialize(decided.withColumn("predicted", F.coalesce("best", "usual")).drop("best", "usual"), "predictions")

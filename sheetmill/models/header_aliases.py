@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sheetmill.functions.cells import folded, number
 from sheetmill.functions.headers import is_week
 from sheetmill.layout import DEFAULT_LAYOUT, Layout
-from sheetmill.models.classifier import FEATURES, cross_predict
+from sheetmill.models.classifier import cross_predict
 from sheetmill.models.evaluation import Evaluated, fold_of
 from sheetmill.operators import inspection, sheets
 from sheetmill.operators.joins import join_on
@@ -25,6 +25,8 @@ PLAN_COLUMNS = (
 MIN_AGREEMENT = 0.6
 MIN_FAMILIARITY = 0.5
 
+TRAIT_BUCKETS = 2**16
+
 _COLUMN = ("workbook_id", "sheet", "col_idx")
 
 
@@ -54,7 +56,7 @@ def _described_columns(sheet_rows: DataFrame, layout: Layout) -> DataFrame:
     cells = inspection.data_cells(sheets.rows_of(sheet_rows, layout.rate_sheet, layout.plan_sheet), layout)
     values = cells.select(*_COLUMN, "value", "kind").distinct().withColumn("amount", number("value"))
     traits = values.select(*_COLUMN, F.explode(_cell_traits()).alias("trait")).groupBy(*_COLUMN).agg(
-        F.expr(f"CAST(collect_set(pmod(hash(trait), {FEATURES}) + {FEATURES}) AS array<string>) AS traits")
+        F.expr(f"transform(collect_set(pmod(hash(trait), {TRAIT_BUCKETS})), bucket -> 'trait ' || bucket) AS traits")
     )
     name, on_plan = F.col("name"), F.col("sheet") == "plan"
     is_standard = F.when(on_plan, name.isin(*PLAN_COLUMNS, *layout.keys)).otherwise(name.isin(*layout.rate_columns))
@@ -75,8 +77,9 @@ def propose_aliases(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT, fold
     columns = materialize(_described_columns(sheet_rows, layout), "columns")
     filled = columns.where("traits IS NOT NULL").select("*", fold_of("workbook_id", folds))
     shown = filled.withColumns({"label": F.col("standard"), "tokens": F.concat("traits", _trigrams(F.col("name")))})
-    hidden = filled.where("standard IS NOT NULL").withColumns({"label": F.lit(None), "tokens": F.col("traits")})
-    predicted = cross_predict(shown.unionByName(hidden), folds, smoothing=0.01).where("label IS NULL")
+    hidden = filled.where("standard IS NOT NULL").selectExpr("*", "traits AS tokens", "true AS hidden")
+    examples = shown.unionByName(hidden, allowMissingColumns=True)
+    predicted = cross_predict(examples, [*_COLUMN, "hidden"], folds, smoothing=0.01, min_evidence=0).where("label IS NULL")
 
     guesses = predicted.where("standard IS NULL AND predicted IS NOT NULL").withColumn("standard", F.col("predicted"))
     usual = columns.selectExpr("standard", "explode(traits) AS trait", "1 AS familiar").distinct()

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.functions.cells import DECIMAL, counts_as_hours, decimal, number, present, stripped_or
+from sheetmill.functions.cells import DECIMAL, counts_as_hours, decimal, decimals, number, present, stripped_or
 from sheetmill.layout import DEFAULT_LAYOUT, Layout, field_name
 from sheetmill.operators.columns import null_missing, require_columns, suffix_shared
 from sheetmill.operators.joins import join_on
@@ -81,7 +81,7 @@ def has_hours() -> Column:
 
 def sum_hours(lines: DataFrame) -> DataFrame:
     """Replace each line's `weeks` by the number of `entries` with planned time and the sum of their `hours`."""
-    planned = lines.withColumn("_hours", F.filter(F.transform("weeks.cell", decimal), counts_as_hours))
+    planned = lines.withColumn("_hours", F.filter(decimals("weeks.cell"), counts_as_hours))
     return planned.withColumns(
         {
             "entries": F.expr("bigint(size(_hours))"),
