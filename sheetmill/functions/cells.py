@@ -43,6 +43,7 @@ def present(cell: Column | str, markers: tuple[str, ...] = MISSING_MARKERS) -> C
     return F.when(~cell.isin(*markers), cell)
 
 
+@cache
 def present_cells(markers: tuple[str, ...] = MISSING_MARKERS) -> Column:
     """The `cells` of a sheet row, with null for blanks, errors and markers."""
     return F.zip_with(

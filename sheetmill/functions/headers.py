@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -12,7 +13,7 @@ from sheetmill.functions.cells import as_column, folded
 
 def texts(values: Iterable[str]) -> Column:
     """A constant array of strings, which may be empty."""
-    return F.lit(list(values)).cast("array<string>")
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
 def used_width(cells: Column | str) -> Column:

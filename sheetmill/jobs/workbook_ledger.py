@@ -53,16 +53,19 @@ class WorkbookLedger:
         """The `files` that have been neither loaded nor rejected."""
         return join_on(files, self.records().select("workbook_id"), "workbook_id", "anti")
 
-    def load(self, files: DataFrame, label: str = "load", inspect: Inspector | None = None) -> None:
-        """Load the unfinished ones among `files` as one commit. Finished ones are not decoded again."""
+    def load(self, files: DataFrame, label: str = "load", inspect: Inspector | None = None) -> workbooks.Verdicts:
+        """Load the unfinished ones among `files` as one commit, and return their verdicts.
+
+        Finished ones are not decoded again.
+        """
         priced = workbooks.price_files(self.unfinished(files), self.layout)
-        if not priced.verdicts.accepted_count + priced.verdicts.rejected_count:
-            return
-        with self.store.commit(label) as commit:
-            written = commit.write(self._rows, priced.rows)
-            if inspect:
-                inspect(label, written)
-            commit.write(self._records, priced.verdicts.table)
+        if priced.verdicts.accepted_count or priced.verdicts.rejected_count:
+            with self.store.commit(label) as commit:
+                written = commit.write(self._rows, priced.rows)
+                if inspect:
+                    inspect(label, written)
+                commit.write(self._records, priced.verdicts.table)
+        return priced.verdicts
 
     def catch_up(self, files: DataFrame, inspect: Inspector | None = None) -> list[str]:
         """Finish `files` in one load per quarter of `received_at`, oldest first; returns the quarters loaded.

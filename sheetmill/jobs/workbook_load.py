@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.errors import InvalidWorkbookError, SheetmillError
 from sheetmill.functions.aggregates import sums
+from sheetmill.jobs.batches import quarter_label, staged_by_period
 from sheetmill.layout import DEFAULT_LAYOUT, Layout
 from sheetmill.operators import flatten, inspection, validation, workbooks
 from sheetmill.operators.joins import join_on
@@ -86,7 +87,7 @@ def load_workbooks(files: DataFrame, target: Target | None, options: LoadOptions
 
     if options.flat:
         existing = target.read().columns if target and target.exists() else []
-        rows = flatten.flat_rows(sheet_rows, verdicts.accepted, layout, existing)
+        rows = flatten.flat_rows(workbooks.rated_lines(sheet_rows, verdicts.accepted, layout), verdicts.accepted, layout, existing)
     else:
         rows = workbooks.priced_rows(sheet_rows, verdicts.accepted, layout)
     # A workbook without hours is rejected, so there are rows exactly if some workbook is accepted.
@@ -99,6 +100,22 @@ def load_folder(spark: SparkSession, folder: str, target: Target | None, options
     return load_workbooks(list_workbooks(spark, folder), target, options)
 
 
+def backfill_flat(files: DataFrame, target: Target, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Append one flat load per quarter of `received_at`, oldest first, so that `target` grows as it once would have.
+
+    Files are decoded and matched once for all quarters. Returns each `column_name` with its `first_load`.
+    """
+    sheet_rows = workbooks.read_sheets(files, layout)
+    books = Verdicts.record(validation.verdicts(sheet_rows, layout)).accepted.withColumn("period", quarter_label("received_at"))
+    rated = workbooks.rated_lines(sheet_rows, books, layout, carry=["period"])
+    existing = set(target.read().columns if target.exists() else ())
+    for period, own in staged_by_period(rated):
+        rows = flatten.flat_rows(own, books.where(F.col("period") == period), layout, existing)
+        target.append(rows, witness=own)
+        existing.update(rows.columns)
+    return flatten.output_columns(books, layout).groupBy("column_name").agg(F.min("period").alias("first_load"))
+
+
 def load_deliveries(files: DataFrame, target: Target, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Load all or nothing of each `delivery_id`, and return one row per delivery that says how it fared.
 

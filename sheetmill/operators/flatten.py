@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sheetmill.functions.cells import quoted
 from sheetmill.functions.headers import is_week, texts
 from sheetmill.layout import DEFAULT_LAYOUT, Layout, field_name
-from sheetmill.operators import pricing, sheets
+from sheetmill.operators import pricing
 
 # Cleaned headers are in lower case and rarely start with an underscore, so these stay out of their way.
 LINEAGE = {"workbook_id": "_workbook_id", "row_idx": "_row_idx", "col_idx": "_col_idx", "rate_row": "_rate_row"}
@@ -78,13 +78,13 @@ def _choose_columns(books: DataFrame, layout: Layout, existing: Collection[str],
 
 
 def flat_rows(
-    sheet_rows: DataFrame,
+    rated: DataFrame,
     books: DataFrame,
     layout: Layout = DEFAULT_LAYOUT,
     existing: Collection[str] = (),
     limit: int = MAX_PLAN_COLUMNS,
 ) -> DataFrame:
-    """Price the accepted `books` into rows that have the `LINEAGE` columns and all their `output_columns`.
+    """The `rated` lines of the accepted `books` as priced rows with the `LINEAGE` and all `output_columns`.
 
     Plan columns stay text, so that no load can change a column's type, and are null for workbooks that lack
     them. A schema has to stay small however many odd headers are sent. The target's `existing` columns and
@@ -92,8 +92,7 @@ def flat_rows(
     the map `OVERFLOW`, as do those whose name cannot be a column or is already taken in their own row.
     """
     names, overflows = _choose_columns(books, layout, existing, limit)
-    lines = sheets.sheet_lines(sheet_rows, books, layout).withColumn("own", F.map_from_entries("attrs"))
-    rated = pricing.rated_lines(lines.drop("attrs"), sheets.sheet_card(sheet_rows, books, layout), layout)
+    rated = rated.withColumn("own", F.map_from_entries("attrs")).drop("attrs")
 
     standard = {name: F.col(field_name(name)) for name in [*layout.keys, *pricing.METADATA, "rate"]}
     for name in set(layout.card_values) - {"rate"}:
@@ -110,7 +109,7 @@ def flat_rows(
     # Values are looked up once per line, ahead of the unpivot, under names that no header can disturb.
     slots = {name: f"_slot_{index}" for index, name in enumerate(per_line)}
     ready = rated.withColumns({slots[name]: value for name, value in per_line.items()}).drop("own")
-    return pricing.add_fees(pricing.unpivot_hours(ready)).selectExpr(
+    return pricing.weekly_fees(ready).selectExpr(
         *(f"{name} AS {stored}" for name, stored in LINEAGE.items()),
         *(f"{slots.get(name, name)} AS {quoted(name)}" for name in names),
     )

@@ -76,7 +76,7 @@ def named_cells(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataF
         "kinds",
     )
     named = join_on(rows, sheets.sheet_headers(sheet_rows, layout), ["workbook_id", "sheet"], "left")
-    cells = named.selectExpr("*", "posexplode(cells) AS (col_idx, value)").where("value IS NOT NULL")
+    cells = named.selectExpr("*", "posexplode_outer(cells) AS (col_idx, value)").where("value IS NOT NULL")
     return cells.selectExpr(
         "workbook_id", "sheet", "row_idx", "col_idx", "names[col_idx] AS name", "value", "kinds[col_idx] AS kind"
     )
@@ -127,7 +127,7 @@ def week_lookalikes(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> D
     """Plan columns whose header only looks like a week, with the hours in them that are never priced."""
     name = F.col("name")
     reason = F.coalesce(*(F.when(name.rlike(pattern), why) for why, pattern in WEEK_LOOKALIKES.items()))
-    columns = sheets.plan_outline(sheet_rows, layout).selectExpr("workbook_id", "posexplode(plan_names) AS (col_idx, name)")
+    columns = sheets.plan_outline(sheet_rows, layout).selectExpr("workbook_id", "posexplode_outer(plan_names) AS (col_idx, name)")
     suspects = columns.withColumn("reason", reason).where("reason IS NOT NULL")
     # Summing every column where it is read moves far less than joining each row to its header would.
     numbers = data_cells(sheets.rows_of(sheet_rows, layout.plan_sheet), layout).withColumn("hours", number("value"))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmill.functions.aggregates import sums
-from sheetmill.functions.cells import counts_as_hours, decimal
+from sheetmill.functions.cells import counts_as_hours, decimals
 from sheetmill.layout import KEYS, WORKBOOK_KEYS
 from sheetmill.operators import billing, pricing
 from sheetmill.operators.joins import join_on
 from sheetmill.operators.ordering import top_n
+from sheetmill.scratch import materialize
 
 _SIDES = ("plan", "rate")
 
@@ -27,7 +28,7 @@ def keys_with_hours(lines: DataFrame) -> DataFrame:
 
 def first_unmatched_keys(lines: DataFrame, card: DataFrame, count: int = 10) -> DataFrame:
     """The first `count` unmatched keys of each workbook, reading its plan week by week from the top."""
-    planned = F.transform("weeks.cell", lambda cell: counts_as_hours(decimal(cell)))
+    planned = F.transform(decimals("weeks.cell"), counts_as_hours)
     week_pos = F.nullif(F.array_position(planned, True), F.lit(0)).cast("int") - 1
     starts = lines.select(*WORKBOOK_KEYS, week_pos.alias("week_pos"), "row_idx")
     firsts = starts.groupBy(*WORKBOOK_KEYS).agg(
@@ -128,7 +129,7 @@ def stage_heads(lines: DataFrame, card: DataFrame, inputs: int = 5, results: int
     by_workbook, reading_order = ["workbook_id"], ["week_pos", "row_idx"]
     rates = pricing.numeric_rates(card).select(*WORKBOOK_KEYS, "rate_row", "rate")
     long = pricing.unpivot_hours(lines.select(*WORKBOOK_KEYS, "row_idx", "weeks"))
-    entries = top_n(long, by_workbook, reading_order, max(inputs, results))
+    entries = materialize(top_n(long, by_workbook, reading_order, max(inputs, results)), "first-entries")
     matched = pricing.add_fees(pricing.match_rates(entries.drop("position"), rates, WORKBOOK_KEYS))
     stages = {
         "rate_card": top_n(rates, by_workbook, ["rate_row"], inputs),

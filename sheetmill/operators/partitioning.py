@@ -4,14 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Spark does not cut a scan into splits smaller than this.
+SMALLEST_SPLIT = 4 * 2**20
 
-def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Give every core a share of an input that comes in fewer splits than there are cores.
 
-    Meant for the output of a scan, ahead of work that costs much more than moving the rows. A large input
-    has enough splits and is returned as it is. `by` should identify a row, so that the shares are even.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size; for a scan, that of its files. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(rows: DataFrame, *by: str, bytes_per_core: int = SMALLEST_SPLIT) -> DataFrame:
+    """Give every core a share of an input that is too small to come in that many splits.
+
+    Meant for the output of a scan, ahead of work that costs much more than moving the rows. An input of more
+    than `bytes_per_core` is returned as it is. `by` should identify a row, so that the shares are even.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    if rows.isStreaming or estimated_bytes(rows) >= cores * bytes_per_core:
         return rows
     return rows.repartition(cores, *by)

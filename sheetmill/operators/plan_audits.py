@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.functions.aggregates import sums
-from sheetmill.functions.cells import counts_as_hours, decimal, label, number, present
+from sheetmill.functions.cells import counts_as_hours, decimal, decimals, label, number, present
 from sheetmill.operators import pricing
 from sheetmill.operators.joins import join_on
 from sheetmill.scratch import materialize
@@ -31,7 +31,7 @@ def number_readings(plan_lines: DataFrame, rate_lines: DataFrame) -> DataFrame:
 def stale_totals(lines: DataFrame) -> DataFrame:
     """The lines whose own total hours are not the sum of their weeks, and how many cells were unreadable."""
     cells = lines.selectExpr("workbook_id", "row_idx", "stated_hours", "weeks.cell AS cells")
-    total = F.aggregate("cells", F.lit(0.0), lambda so_far, cell: so_far + F.coalesce(number(cell), F.lit(0.0)))
+    total = F.aggregate(F.filter(decimals("cells"), counts_as_hours), F.lit(0.0), lambda so_far, hours: so_far + hours)
     # Exploding a single value makes it a column of its own, so the filter does not compute it again.
     summed = cells.withColumn("stated_hours", number("stated_hours")).withColumn("summed_hours", F.explode(F.array(total)))
     gaps = summed.where(F.expr("abs(stated_hours - summed_hours)") > STATED_TOTAL_MARGIN)

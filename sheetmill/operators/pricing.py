@@ -95,7 +95,8 @@ def unpivot_hours(lines: DataFrame, weeks: str = "weeks", position: str = "week_
 
     Blank, zero and non-numeric cells are dropped. The line's other columns are repeated.
     """
-    entries = lines.select("*", F.posexplode(weeks).alias(position, "_entry")).drop(weeks)
+    # A plain explode makes Spark add a test for empty arrays, which would compute a derived `weeks` again.
+    entries = lines.select("*", F.posexplode_outer(weeks).alias(position, "_entry")).drop(weeks)
     cell = F.col("_entry.cell")
     hours = cell.try_cast("double")
     labels = [f"_entry.{name}" for name in entries.schema["_entry"].dataType.names if name != "cell"]
@@ -136,6 +137,11 @@ def rated_lines(lines: DataFrame, card: DataFrame, layout: Layout = DEFAULT_LAYO
     return match_rates(lines, numeric_rates(card), ["workbook_id", *layout.key_fields])
 
 
+def weekly_fees(rated: DataFrame) -> DataFrame:
+    """`rated_lines` as priced rows: one per week with hours."""
+    return add_fees(unpivot_hours(rated))
+
+
 def price(lines: DataFrame, card: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Price cleaned lines against their own workbook's card, keeping all columns of both."""
-    return add_fees(unpivot_hours(rated_lines(lines, card, layout)))
+    return weekly_fees(rated_lines(lines, card, layout))

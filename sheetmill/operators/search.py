@@ -56,11 +56,15 @@ def matching_documents(questions: DataFrame, index: DataFrame) -> DataFrame:
     rarest = join_on(asked, lists.groupBy(*_LIST).count(), _LIST).groupBy(*_QUESTION).agg(
         F.expr("min_by(term, struct(count, term)) AS term"), F.expr("count(*) = max(terms) AS answerable")
     )
-    candidates = join_on(rarest.where("answerable"), lists, _LIST).select(*_QUESTION, "doc_id")
-    scored = join_on(_with_terms(candidates), lists, [*_LIST, "doc_id"]).groupBy(*_QUESTION, "doc_id").agg(
-        F.expr("sum(tf) AS score"), F.expr("count(*) = max(terms) AS complete")
+    anchors = rarest.where("answerable").select(*_QUESTION, "term")
+    single = join_on(anchors.where("term = query"), lists, _LIST).selectExpr(*_QUESTION, "doc_id", "tf AS score")
+    others = join_on(anchors.where("term <> query"), lists, _LIST).selectExpr(
+        *_QUESTION, "doc_id", "tf AS anchor_tf", "explode(array_remove(split(query, ' '), term)) AS term"
     )
-    return scored.where("complete").drop("complete")
+    scored = join_on(others, lists, [*_LIST, "doc_id"]).groupBy(*_QUESTION, "doc_id").agg(
+        F.expr("max(anchor_tf) + sum(tf) AS score"), F.expr("count(*) + 1 = size(split(query, ' ')) AS complete")
+    )
+    return single.union(scored.where("complete").drop("complete"))
 
 
 def ranked_hits(asked: DataFrame, index: DataFrame, count: int = HITS_PER_SEARCH) -> DataFrame:

@@ -7,7 +7,8 @@ position, so no step ever gathers a workbook's rows in one place.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +22,14 @@ from sheetmill.operators.pricing import METADATA, is_card_row
 _SHEET_ROW_COLUMNS = ("workbook_id", "sheet_idx", "sheet_name", "row_idx", "cells", "kinds")
 
 
+@cache
 def sheet_tag(layout: Layout) -> Column:
     """`rate` or `plan` for the two sheets that pricing reads, null for any other. Names must match exactly."""
     name = F.col("sheet_name")
     return F.when(name == layout.rate_sheet, "rate").when(name == layout.plan_sheet, "plan")
 
 
+@cache
 def header_row(layout: Layout) -> Column:
     """The number of a sheet's header row, 0 for sheets that have none."""
     name = F.col("sheet_name")
@@ -48,6 +51,13 @@ def data_rows(sheet_rows: DataFrame, sheet_name: str, below: int, layout: Layout
     return rows.select("workbook_id", "row_idx", present_cells(layout.missing_markers).alias("cells"))
 
 
+@cache
+def _standard_names(sheet: str, layout: Layout) -> Column:
+    cells, kinds, width = (F.col(f"{sheet}_{part}") for part in ("header.cells", "header.kinds", "width"))
+    aliases = layout.rate_aliases if sheet == "rate" else layout.plan_aliases
+    return header_names(cells, kinds, width, aliases).alias(f"{sheet}_names")
+
+
 def outline(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per workbook: its column names, raw headers, client and project.
 
@@ -56,9 +66,7 @@ def outline(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame
     a scan adds to describe the whole file, such as `path` and `error`, are kept.
     """
     carried = [name for name in sheet_rows.columns if name not in _SHEET_ROW_COLUMNS]
-    column_b = F.when(
-        F.expr("NOT get(kinds, 1) <=> 'error'"), present(F.expr("get(cells, 1)"), ("", *layout.missing_markers))
-    )
+    column_b = F.get(present_cells(layout.missing_markers), 1)
     # Data rows shrink to their width here, so that little is left of them to aggregate.
     facts = sheet_rows.withColumn("sheet", sheet_tag(layout)).select(
         "workbook_id",
@@ -80,16 +88,11 @@ def outline(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame
         F.expr("max(IF(row_idx = 2, column_b, NULL)) AS project"),
         *(F.first(name).alias(name) for name in carried),
     )
-
-    def names(sheet: str, aliases: dict[str, str]) -> Column:
-        cells, kinds, width = (F.col(f"{sheet}_{part}") for part in ("header.cells", "header.kinds", "width"))
-        return header_names(cells, kinds, width, aliases).alias(f"{sheet}_names")
-
     return books.select(
         "workbook_id",
         *carried,
-        names("rate", layout.rate_aliases),
-        names("plan", layout.plan_aliases),
+        _standard_names("rate", layout),
+        _standard_names("plan", layout),
         F.expr("rate_header.cells AS rate_header"),
         F.expr("plan_header.cells AS plan_header"),
         stripped_or("client", layout.unknown_client).alias("client_name"),
@@ -144,8 +147,10 @@ def sheet_card(sheet_rows: DataFrame, books: DataFrame, layout: Layout = DEFAULT
     return rate_rows(sheet_rows, books, layout).where(is_card_row(layout))
 
 
-def sheet_lines(sheet_rows: DataFrame, books: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """The plan lines of the outlined `books`, with client and project.
+def sheet_lines(
+    sheet_rows: DataFrame, books: DataFrame, layout: Layout = DEFAULT_LAYOUT, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The plan lines of the outlined `books`, with their client, project and the columns in `carry`.
 
     Each entry of `weeks` also has the `col_idx` of its cell. `attrs` holds the name and value of every other
     column in sheet order, because a DataFrame cannot have different columns for each workbook.
@@ -156,6 +161,7 @@ def sheet_lines(sheet_rows: DataFrame, books: DataFrame, layout: Layout = DEFAUL
     positions = books.select(
         "workbook_id",
         *METADATA,
+        *carry,
         *_positions("plan_names", layout.keys),
         F.filter(columns, lambda column: is_week(column["name"])).alias("week_columns"),
         F.filter(columns, lambda column: ~is_week(column["name"]) & ~column["name"].isin(taken)).alias("others"),
@@ -165,6 +171,7 @@ def sheet_lines(sheet_rows: DataFrame, books: DataFrame, layout: Layout = DEFAUL
         "row_idx",
         *_cells_at(layout.key_fields),
         *METADATA,
+        *carry,
         "transform(others, c -> struct(c.name AS name, get(cells, c.col_idx) AS value)) AS attrs",
         "filter(transform(week_columns, c -> struct(c.col_idx AS col_idx, c.name AS week,"
         " get(cells, c.col_idx) AS cell)), entry -> entry.cell IS NOT NULL) AS weeks",

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,12 +99,20 @@ def with_hour_columns(books: DataFrame, sheet_rows: DataFrame, layout: Layout) -
     return books.join(listed, "workbook_id", "left").withColumn("hour_columns", F.expr("nvl(hour_columns, array())"))
 
 
-def apply_rules(books: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+@cache
+def _first_fault(rules: Callable[[Layout], list[Rule]], layout: Layout) -> Column:
+    faults = (
+        F.when(rule.broken, F.struct(F.lit(rule.name).alias("rule"), rule.detail.alias("detail"))) for rule in rules(layout)
+    )
+    return F.coalesce(*faults)
+
+
+def apply_rules(books: DataFrame, rules: Callable[[Layout], list[Rule]], layout: Layout) -> DataFrame:
     """Add to outlines the first `rule` that each breaks and its `detail`, both null for a sound workbook.
 
     A file that a scan could not read keeps the scan's `error` as its rule.
     """
-    faults = [F.when(rule.broken, F.struct(F.lit(rule.name).alias("rule"), rule.detail.alias("detail"))) for rule in rules]
+    faults = [_first_fault(rules, layout)]
     if "error" in books.columns:
         faults.insert(0, F.expr("IF(error IS NULL, NULL, struct(error AS rule, error_detail AS detail))"))
     judged = books.withColumn("_fault", F.coalesce(*faults))
@@ -113,7 +122,7 @@ def apply_rules(books: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def verdicts(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """The outline of every workbook with the first `rule` that it breaks, if any, and a `detail`."""
     books = with_hour_columns(outline(sheet_rows, layout), sheet_rows, layout)
-    return apply_rules(books, workbook_rules(layout)).drop("rate_header", "plan_header", "hour_columns")
+    return apply_rules(books, workbook_rules, layout).drop("rate_header", "plan_header", "hour_columns")
 
 
 def sheet_checks(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:

@@ -41,11 +41,12 @@ def wide_lines(plan: DataFrame, layout: Layout = DEFAULT_LAYOUT, keep: Sequence[
     reserved = sorted({*RESERVED_HEADERS, "rate"} & set(named.columns))
     if reserved:
         raise ColumnError(f"The plan uses the reserved names {reserved}")
-    labels = ", ".join(f"'{week}'" for week in weeks)
-    cells = ", ".join(f"string(`{week}`)" for week in weeks)
-    entries = f"zip_with(array({labels}), _cells, (week, cell) -> IF(cell IS NULL, NULL, struct(week, cell)))"
-    others = [quoted(name) for name in named.columns if name not in set(weeks)]
-    packed = named.selectExpr(*others, f"array({cells}) AS _cells").selectExpr(*others, f"array_compact({entries}) AS _weeks")
+    # Most cells of a wide table are null. Leaving them out here keeps lines small for the join.
+    entries = ", ".join(
+        f"IF(`{week}` IS NULL, array(), array(struct('{week}' AS week, string(`{week}`) AS cell)))" for week in weeks
+    )
+    others = [quoted(name) for name in named.columns if name not in weeks]
+    packed = named.selectExpr(*others, f"concat({entries}) AS _weeks")
     return null_missing(_as_text(packed, layout.keys), layout.missing_markers, keep)
 
 

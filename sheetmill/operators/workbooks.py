@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -60,7 +61,7 @@ class Extract:
 def validate_rate_sheets(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Verdicts:
     """Check that each rate sheet has the required columns, whatever the state of the plan."""
     books = sheets.outline(sheets.rows_of(sheet_rows, layout.rate_sheet), layout)
-    return Verdicts.record(validation.apply_rules(books, validation.rate_rules(layout)))
+    return Verdicts.record(validation.apply_rules(books, validation.rate_rules, layout))
 
 
 def extract_rate_cards(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Extract:
@@ -72,16 +73,24 @@ def extract_rate_cards(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -
 def extract_long_plans(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Extract:
     """One row per line and week with hours of every sound plan sheet, whatever the state of the card."""
     books = validation.with_hour_columns(sheets.plan_outline(sheet_rows, layout), sheet_rows, layout)
-    checked = Verdicts.record(validation.apply_rules(books, validation.plan_rules(layout)))
+    checked = Verdicts.record(validation.apply_rules(books, validation.plan_rules, layout))
     long = pricing.unpivot_hours(sheets.sheet_lines(sheet_rows, checked.accepted, layout))
     columns = ["workbook_id", "row_idx", "col_idx", *layout.key_fields, "week", "hours", *pricing.METADATA, "attrs"]
     return Extract(long.select(columns), checked)
 
 
+def rated_lines(
+    sheet_rows: DataFrame, books: DataFrame, layout: Layout = DEFAULT_LAYOUT, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The `sheet_lines` of the accepted `books`, each beside every row of its own card that it matches."""
+    lines, card = sheets.sheet_lines(sheet_rows, books, layout, carry), sheets.sheet_card(sheet_rows, books, layout)
+    return pricing.rated_lines(lines, card, layout)
+
+
 def priced_rows(sheet_rows: DataFrame, books: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Price each of the accepted `books` against its own card. The plan's other columns stay in `attrs`."""
-    lines, card = sheets.sheet_lines(sheet_rows, books, layout), sheets.sheet_card(sheet_rows, books, layout)
-    return pricing.price(lines, card, layout).select(*pricing.priced_columns("col_idx", layout), "attrs")
+    weekly = pricing.weekly_fees(rated_lines(sheet_rows, books, layout))
+    return weekly.select(*pricing.priced_columns("col_idx", layout), "attrs")
 
 
 def price_sheets(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Extract:

@@ -6,3 +6,27 @@ the table then holds. To keep such a table, call the job in `sheetmill.jobs` or
 Where SQL can state a query's result, the statement follows the function as a constant in DuckDB's dialect. It
 is the plain, row-by-row definition, and the tests hold the Spark job to it.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "pricing", "matching", "fees", "rate_audits", "plan_audits", "history", "sheets", "inspection", "files",
+    "loads", "documents", "streams", "models",
+)
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name: the public functions of the topic modules."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

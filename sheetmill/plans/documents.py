@@ -27,14 +27,6 @@ _MATCHES = f"""{sql.POSTINGS}, {sql.REQUESTS}, searches AS (
 )"""
 
 
-def stored_index(spark: SparkSession, folder: str) -> TextIndex:
-    """Build the index of all current documents in one batch, as a table that any number of searches can use."""
-    uploads, files, patients = inputs.upload_tables(spark, folder)
-    index = TextIndex(spark, scratch_path(spark, "index"))
-    index.update(documents.accepted_uploads(uploads, files, patients), files)
-    return index
-
-
 def document_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct upload, linked to its patient, encounter and text, or set aside with the reason."""
     encounters = read_table(spark, folder, "encounters")
@@ -64,7 +56,7 @@ SELECT doc_id, upload_id, patient_id, {_VERIFIED_ENCOUNTER}, doc_type, tags, pat
 
 def text_index(spark: SparkSession, folder: str) -> DataFrame:
     """The search index of all patients' current documents, as read from the table that it is written to."""
-    return stored_index(spark, folder).postings()
+    return inputs.stored_index(spark, folder).postings()
 
 
 TEXT_INDEX_SQL = f"WITH {sql.POSTINGS} SELECT * FROM postings"
@@ -97,7 +89,7 @@ FROM (SELECT period, patient_id, doc_id, unnest({sql.tokens("text")}) AS term FR
 
 def document_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best hits of every logged search within its patient's documents, with snippets."""
-    index, requests = stored_index(spark, folder), read_table(spark, folder, "api_requests")
+    index, requests = inputs.stored_index(spark, folder), read_table(spark, folder, "api_requests")
     return search.answer(requests, index.postings(), index.documents(), read_table(spark, folder, "doc_files"))
 
 
@@ -115,7 +107,7 @@ FROM hits JOIN searches USING (request_id) JOIN catalog c USING (doc_id)
 def search_misses(spark: SparkSession, folder: str) -> DataFrame:
     """The queries that return nothing, which point to gaps in intake or indexing."""
     requests, patients = read_table(spark, folder, "api_requests"), read_table(spark, folder, "patients")
-    return search.missed_queries(requests, stored_index(spark, folder).postings(), patients)
+    return search.missed_queries(requests, inputs.stored_index(spark, folder).postings(), patients)
 
 
 SEARCH_MISSES_SQL = f"""

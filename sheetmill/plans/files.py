@@ -7,10 +7,8 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.errors import EmptyLoadError
-from sheetmill.jobs.batches import by_quarter
 from sheetmill.jobs.workbook_ledger import WorkbookLedger
-from sheetmill.jobs.workbook_load import LoadOptions, audit_workbooks, load_deliveries, load_workbooks
+from sheetmill.jobs.workbook_load import LoadOptions, audit_workbooks, backfill_flat, load_deliveries, load_workbooks
 from sheetmill.operators import flatten, pricing, workbooks
 from sheetmill.scratch import scratch_path
 from sheetmill.sinks.append import Target
@@ -104,10 +102,5 @@ def schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     Returns each column with the quarter that first brought it and the number of rows in which it is filled.
     """
     target = Target(spark, scratch_path(spark, "flat"))
-    brought = spark.createDataFrame([], "column_name string, period string").limit(0)
-    for period, files in by_quarter(_files(spark, folder)):
-        with suppress(EmptyLoadError):
-            books = load_workbooks(files, target, LoadOptions(flat=True)).verdicts.accepted
-            brought = brought.union(flatten.output_columns(books).select("column_name", F.lit(period)))
-    firsts = brought.groupBy("column_name").agg(F.min("period").alias("first_load"))
-    return firsts.join(flatten.column_fill(target.read() if target.exists() else brought), "column_name")
+    firsts = backfill_flat(_files(spark, folder), target)
+    return firsts.join(flatten.column_fill(target.read() if target.exists() else firsts), "column_name")

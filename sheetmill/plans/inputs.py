@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sheetmill.jobs.document_tables import TextIndex
 from sheetmill.operators import documents, pricing, revisions
 from sheetmill.operators.partitioning import spread
+from sheetmill.scratch import scratch_path
 from sheetmill.sources.tables import read_table, read_tables
 
 
@@ -52,3 +54,11 @@ def upload_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
 def current_documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """The current version of every document, with the `columns` asked for."""
     return documents.current_documents(*upload_tables(spark, folder), *columns)
+
+
+def stored_index(spark: SparkSession, folder: str) -> TextIndex:
+    """Build the index of all current documents in one batch, as a table that any number of searches can use."""
+    uploads, files, patients = upload_tables(spark, folder)
+    index = TextIndex(spark, scratch_path(spark, "index"))
+    index.update(documents.accepted_uploads(uploads, files, patients), files)
+    return index

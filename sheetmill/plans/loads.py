@@ -12,6 +12,7 @@ from sheetmill.functions.aggregates import sums
 from sheetmill.jobs.batches import by_quarter
 from sheetmill.jobs.plan_loads import load_by_quarter, load_plans
 from sheetmill.jobs.plan_tables import CurrentPlans, RepairablePlans
+from sheetmill.operators.pricing import clean_lines
 from sheetmill.plans import inputs, sql
 from sheetmill.plans.pricing import priced_plan
 from sheetmill.scratch import scratch_path
@@ -66,7 +67,7 @@ FROM loads
 def revision_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Each project's current priced plan, after merging the register quarter by quarter and the last one twice."""
     table = CurrentPlans(spark, scratch_path(spark, "current-plans"))
-    lines, card = inputs.lines_and_card(spark, folder)
+    lines, card = clean_lines(read_table(spark, folder, "plan_lines")), inputs.card(spark, folder)
     batches = [books for _, books in by_quarter(read_table(spark, folder, "plan_books"))]
     for books in batches + batches[-1:]:
         table.merge(books, lines, card)

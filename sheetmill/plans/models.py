@@ -11,7 +11,6 @@ from sheetmill.models.rates import estimate_rates
 from sheetmill.models.search_ranking import rerank_hits
 from sheetmill.operators.documents import with_text
 from sheetmill.plans import inputs
-from sheetmill.plans.documents import stored_index
 from sheetmill.sources.tables import read_table
 
 
@@ -38,5 +37,5 @@ def header_mapping_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_rank_model(spark: SparkSession, folder: str) -> DataFrame:
     """The hits of every logged search, reordered by a model of which hits callers go on to fetch."""
-    index = stored_index(spark, folder)
+    index = inputs.stored_index(spark, folder)
     return rerank_hits(read_table(spark, folder, "api_requests"), index.postings(), index.documents()).predictions

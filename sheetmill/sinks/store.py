@@ -119,12 +119,12 @@ class Store:
 
     def scan(self, table: Table, parts: list[str]) -> DataFrame:
         """The rows in some commit folders of a table, each with its `commit`."""
-        schema = StructType.fromDDL(f"{table.columns}, commit string")
+        columns = f"{table.columns}, commit string"
         if not parts:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return self.spark.range(1).selectExpr(f"inline(CAST(NULL AS array<struct<{columns}>>))").limit(0)
         base = f"{self.root}/{table.name}"
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{part}" for part in parts)).select(schema.names)
+        reader = self.spark.read.schema(columns).option("basePath", base)
+        return reader.parquet(*(f"{base}/{part}" for part in parts))
 
     @contextmanager
     def _commit(self, label: str) -> Iterator[Commit]:

@@ -76,7 +76,9 @@ def scan_workbooks(
     carried = [field for field in files.schema if field.name != "content"]
     schema = StructType([*carried, *StructType.fromDDL(SHEET_ROW_FIELDS)])
     decode = partial(file_tasks.decode_workbooks, sheets=sheets, max_row=max_row)
-    return spread(files, "workbook_id").mapInArrow(decode, schema)
+    if "content" in files.columns:
+        files = spread(files, "workbook_id", bytes_per_core=BYTES_PER_TASK)
+    return files.mapInArrow(decode, schema)
 
 
 def workbook_cells(sheet_rows: DataFrame) -> DataFrame:

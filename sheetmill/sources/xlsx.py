@@ -14,10 +14,13 @@ import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
-from xml.etree.ElementTree import Element, iterparse
+from xml.etree.ElementTree import Element, fromstring, iterparse
 
 MAX_COLUMNS = 16_384
 
+# Parts up to this size are parsed in one call, which is faster. Larger ones are streamed.
+SMALL_PART_BYTES = 4 * 2**20
+
 # The built-in number formats that show a date or a time.
 DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
 
@@ -38,17 +41,23 @@ def _unescape(text: str) -> str:
 def _rich_text(item: Element) -> str:
     """The text of a string item: plain, or the runs of a rich text without their phonetic hints."""
     space = item.tag[:-2]
-    parts = [item, *item.findall(space + "r")]
-    return _unescape("".join(part.findtext(space + "t") or "" for part in parts))
+    text = item.findtext(space + "t") or ""
+    for run in item.findall(space + "r"):
+        text += run.findtext(space + "t") or ""
+    return _unescape(text)
+
 
+class _ColumnIndexes(dict):
+    """From column letters to a position from 0, worked out on first use."""
 
-def _column_index(address: str) -> int:
-    index = 0
-    for letter in address.rstrip("0123456789").upper():
-        index = index * 26 + ord(letter) - ord("A") + 1
-    if not 0 < index <= MAX_COLUMNS:
-        raise ValueError(f"no such cell: {address}")
-    return index - 1
+    def __missing__(self, letters: str) -> int:
+        index = 0
+        for letter in letters.upper():
+            index = index * 26 + ord(letter) - ord("A") + 1
+        if not 0 < index <= MAX_COLUMNS:
+            raise ValueError(f"no such column: {letters}")
+        self[letters] = index - 1
+        return index - 1
 
 
 def shows_date(format_code: str) -> bool:
@@ -95,33 +104,35 @@ class Workbook:
 
     def rows(self, part: str) -> Iterator[SheetRow]:
         """Row number, texts and kinds of each row of a sheet that has a non-blank cell."""
-        number = 0
+        number, columns = 0, _ColumnIndexes()
         for row in self._elements(part, "row"):
             space = row.tag.removesuffix("row")
             number = int(row.get("r") or number + 1)
-            found = {}
-            column = -1
+            cells, kinds, column = [], [], -1
             for cell in row.findall(space + "c"):
                 address = cell.get("r")
-                column = _column_index(address) if address else column + 1
+                column = columns[address.rstrip("0123456789")] if address else column + 1
                 text, kind = self._value(cell, space)
-                if text:
-                    found[column] = text, kind
-            if found:
-                cells, kinds = zip(*[found.get(at, (None, "blank")) for at in range(max(found) + 1)])
-                yield number, list(cells), list(kinds)
+                if not text:
+                    continue
+                while len(cells) <= column:
+                    cells.append(None)
+                    kinds.append("blank")
+                cells[column], kinds[column] = text, kind
+            if cells:
+                if not 0 < number < 2**31:
+                    raise ValueError(f"no such row: {number}")
+                yield number, cells, kinds
 
     def _value(self, cell: Element, space: str) -> tuple[str | None, str]:
-        stored_as = cell.get("t", "n")
-        if stored_as == "inlineStr":
+        stored_as, text = cell.get("t", "n"), cell.findtext(space + "v")
+        if not text:
             item = cell.find(space + "is")
             return (None if item is None else _rich_text(item)), "string"
-        text = cell.findtext(space + "v")
-        if not text:
-            return None, "blank"
         if stored_as == "n":
             if cell.get("s", "0") not in self._date_styles:
-                return number_text(float(text)), "number"
+                already_plain = len(text) < 16 and text.isdigit() and text[0] != "0"
+                return text if already_plain else number_text(float(text)), "number"
             try:
                 return date_text(float(text), self._epoch_1904), "date"
             except OverflowError:
@@ -136,11 +147,14 @@ class Workbook:
         return _unescape(text), "error" if stored_as == "e" else "string"
 
     def _elements(self, part: str, name: str) -> Iterator[Element]:
-        """Stream the elements called `name`, freeing each after use so that no part is held whole."""
-        qualified = "}" + name
+        """The elements called `name`, in whichever namespace the part uses. A large part is never held whole."""
+        if self._archive.getinfo(part).file_size <= SMALL_PART_BYTES:
+            root = fromstring(self._archive.read(part))
+            yield from root.iter(root.tag.removesuffix(_local(root.tag)) + name)
+            return
         with self._archive.open(part) as stream:
             for _, element in iterparse(stream):
-                if element.tag.endswith(qualified) or element.tag == name:
+                if element.tag.endswith(name) and _local(element.tag) == name:
                     yield element
                     element.clear()
 

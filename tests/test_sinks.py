@@ -1,0 +1,125 @@
+"""Appends, CSV exports and stores."""
+
+from __future__ import annotations
+
+import csv
+import io
+import random
+import uuid
+from pathlib import Path
+
+import pytest
+
+from sheetmill.errors import ConcurrentWriteError, EmptyLoadError, SchemaChangeError
+from sheetmill.sinks import store as stores
+from sheetmill.sinks.append import Target
+from sheetmill.sinks.csv import export_csv, read_export
+from sheetmill.sinks.store import Store, Table
+from tests.support.compare import assert_rows
+
+HEADS = Table("heads", "id int, version int", key=("id",))
+ITEMS = Table("items", "id int, item string", key=("id",), keys_from=HEADS)
+LOG = Table("log", "id int")
+
+
+@pytest.fixture(params=["folder", "table"])
+def target(request, spark, tmp_path) -> Target:
+    table = f"spark_catalog.default.loads_{uuid.uuid4().hex}"
+    return Target(spark, f"{tmp_path}/loads" if request.param == "folder" else table)
+
+
+def test_appends_add_rows_and_columns(spark, target):
+    first = target.append(spark.sql("SELECT 1 AS id, 'a' AS name"))
+    second = target.append(spark.sql("SELECT '5%' AS `disc. % override`, 'x' AS `two\nlines`, explode(array(2, 3)) AS ID"))
+    assert (first.rows_written, first.table_rows, second.rows_written, second.table_rows) == (1, 1, 2, 3)
+    assert first.job_id != second.job_id
+    stored = target.read().select("id", "name", "`disc. % override`", "`two\nlines`")
+    assert_rows(stored, [(1, "a", None, None), (2, None, "5%", "x"), (3, None, "5%", "x")])
+
+
+def test_refused_loads_change_nothing(spark, target):
+    rows = spark.sql("SELECT 1 AS id")
+    with pytest.raises(EmptyLoadError):
+        target.append(rows.where("id = 0"))
+    assert not target.exists()
+    target.append(rows)
+    with pytest.raises(SchemaChangeError, match="from int to string"):
+        target.append(spark.sql("SELECT 'one' AS id, 1 AS extra"))
+    assert_rows(target.read(), [(1,)])
+
+
+def test_csv_round_trip(spark, tmp_path):
+    chance = random.Random(1)
+    pieces = ['"', '""', ",", "\n", "\r", "\r\n", "\\", "\\n", " ", "\t", "#", "é", "😀", "NULL", "04", "'", "\x00", "\N{ZERO WIDTH NO-BREAK SPACE}"]
+    texts = [None, "", *pieces, *("".join(chance.choices(pieces, k=4)) for _ in range(300)), "long " * 50_000]
+    rows = [(text, number, chance.choice([None, 0.1 + 0.2, 1.2e7, 5e-324, 1e308]), text) for number, text in enumerate(texts)]
+    schema = "first string, id int, amount double, `last, \"of\"\nall` string"
+    written = export_csv(spark.createDataFrame(rows, schema), str(tmp_path))
+    assert_rows(read_export(spark, str(tmp_path), schema), [(first or None, *middle, last or None) for first, *middle, last in rows])
+    parsed = [row for part in Path(written).glob("*.csv") for row in list(csv.reader(io.StringIO(part.read_bytes().decode(), newline="")))[1:]]
+    assert sorted((int(row[1]), row[0], row[3]) for row in parsed) == [(at, text or "", text or "") for at, text in enumerate(texts)]
+
+
+def test_only_a_complete_export_replaces_the_one_before(spark, tmp_path):
+    (tmp_path / "unrelated.txt").write_text("stays")
+    export_csv(spark.range(5), str(tmp_path))
+    export_csv(spark.range(2), str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        export_csv(spark.range(1).selectExpr("string(raise_error('stopped')) AS id"), str(tmp_path))
+    assert_rows(read_export(spark, str(tmp_path), "id bigint"), [(0,), (1,)])
+    assert (tmp_path / "unrelated.txt").exists()
+
+
+def put(store: Store, version: int, items: dict[int, str]) -> None:
+    """Commit a new version of some ids, each with one item per letter."""
+    values = ", ".join(f"({key}, '{letters}')" for key, letters in items.items())
+    rows = store.spark.sql(f"SELECT *, {version} AS version FROM VALUES {values} AS given(id, letters)").coalesce(1)
+    with store.commit(f"batch-{version}") as commit:
+        commit.write(HEADS, rows)
+        commit.write(ITEMS, rows.selectExpr("id", "explode(regexp_extract_all(letters, '.', 0)) AS item"))
+        commit.write(LOG, rows)
+
+
+def test_commits_replace_rows_by_key(spark, tmp_path):
+    store = Store(spark, str(tmp_path), HEADS, ITEMS, LOG)
+    assert store.read(ITEMS).isEmpty()
+    put(store, 1, {1: "ab", 2: "c", 3: "d"})
+    earlier = store.read(ITEMS)
+    put(store, 2, {1: "e", 2: ""})
+    for _ in ("as committed", "compacted"):
+        assert_rows(store.read(HEADS), [(1, 2), (2, 2), (3, 1)])
+        assert_rows(store.read(ITEMS), [(1, "e"), (3, "d")])
+        assert_rows(store.read(ITEMS, only=spark.sql("SELECT 1 AS id")), [(1, "e")])
+        assert store.read(LOG).count() == 5
+        store.compact()
+    assert earlier.count() == 4
+    assert store.has("batch-2") and not store.has("batch-3")
+
+
+def test_a_failed_commit_leaves_no_trace(spark, tmp_path):
+    store = Store(spark, str(tmp_path), HEADS, ITEMS, LOG)
+    put(store, 1, {1: "a"})
+    with pytest.raises(ZeroDivisionError), store.commit("broken") as commit:
+        commit.write(HEADS, spark.sql("SELECT 1 AS id, 9 AS version"), replace_all=True)
+        raise ZeroDivisionError
+    put(store, 2, {2: "b"})
+    assert_rows(store.read(HEADS), [(1, 1), (2, 2)])
+    assert len(store.unused_folders()) == 1
+
+
+def test_a_second_writer_is_detected(spark, tmp_path):
+    store = Store(spark, str(tmp_path), HEADS, ITEMS, LOG)
+    with pytest.raises(ConcurrentWriteError), store.commit() as commit:
+        commit.write(LOG, spark.sql("SELECT 7 AS id"))
+        put(Store(spark, str(tmp_path), HEADS, ITEMS, LOG), 1, {1: "a"})
+    assert_rows(store.read(LOG), [(1,)])
+
+
+def test_a_much_changed_table_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "COMMITS_BEFORE_COMPACTION", 2)
+    store = Store(spark, str(tmp_path), HEADS, ITEMS, LOG)
+    for version in (1, 2, 3):
+        put(store, version, {1: str(version), version + 1: "x"})
+    assert_rows(store.read(ITEMS), [(1, "3"), (2, "x"), (3, "x"), (4, "x")])
+    assert all("-whole/" in path for path in store.read(ITEMS).inputFiles())
+    assert len(store.unused_folders()) == 6
