@@ -6,7 +6,6 @@ Merging is by version, not by arrival, so a batch can be late, repeated or repla
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sheetmill.operators import documents
 from sheetmill.operators.documents import CATALOG_COLUMNS, VERSION_ORDER

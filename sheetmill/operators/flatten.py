@@ -65,7 +65,7 @@ def _choose_columns(books: DataFrame, layout: Layout, existing: Collection[str],
         F.expr("count(*) > count(DISTINCT workbook_id) AS ambiguous"),
         F.expr("avg(position) AS position"),
     )
-    settled = found.withColumn("settled", F.col("standard") | F.col("column_name").isin(list(existing)))
+    settled = found.withColumn("settled", F.col("standard") | F.col("column_name").isin([*layout.keys, *existing]))
     standard_count = len(pricing.priced_columns("col_idx", layout)) + len(layout.card_values)
     ranked = settled.orderBy(F.desc("settled"), F.desc("uses"), "column_name")
     candidates = ranked.limit(max(limit, len(existing)) + standard_count + 1).collect()

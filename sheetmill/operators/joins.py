@@ -1,4 +1,4 @@
-"""The one kind of equi-join that the operators use."""
+"""Equi-joins that hold up when one key has a large share of the rows."""
 
 from __future__ import annotations
 
@@ -8,6 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.functions.cells import quoted
+from sheetmill.operators.partitioning import input_bytes
+from sheetmill.scratch import materialize
+
+# A key with more matches than this is cut into parts of about this size.
+MATCHES_PER_PART = 10_000
+
+# A table below this size is not worth searching for hot keys.
+SMALL_TABLE_BYTES = 32 * 2**20
 
 
 def join_on(
@@ -29,3 +37,23 @@ def join_on(
         conditions.append(f"({where})")
     joined = left.join(right.withColumnsRenamed(twins), F.expr(" AND ".join(conditions)), how)
     return joined if how in ("semi", "anti") else joined.drop(*twins.values())
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left `join_on` for a right side on which keys may repeat, one of them perhaps in a third of its rows.
+
+    Adaptive execution can split only the left side of a left join. So keys that are hot on the right are found
+    by counting and salted: their rows are dealt into parts, and each left row visits every part of its key.
+    """
+    if input_bytes(right) < SMALL_TABLE_BYTES:
+        return join_on(left, right, keys, "left")
+    counted = right.groupBy([quoted(key) for key in keys]).agg(F.expr(f"ceil(count(*) / {MATCHES_PER_PART}) AS _parts"))
+    hot = materialize(counted.where("_parts > 1"), "hot-keys")
+    if hot.isEmpty():
+        return join_on(left, right, keys, "left")
+    part = F.pmod(F.xxhash64(*map(quoted, right.columns)), F.expr("nvl(_parts, 1)"))
+    dealt = join_on(right, hot, keys, "left").withColumns({"_part": part, "_matched": F.lit(True)}).drop("_parts")
+    visiting = join_on(left, hot, keys, "left").withColumn("_part", F.expr("explode(sequence(0, nvl(_parts, 1) - 1))"))
+    # A part may have been dealt no rows, which must not make a row of a hot key look unmatched.
+    joined = join_on(visiting, dealt, [*keys, "_part"], "left").where("_matched OR _parts IS NULL")
+    return joined.drop("_parts", "_part", "_matched")

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 SMALLEST_SPLIT = 4 * 2**20
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of a frame's size; for a scan, that of its files. Runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of all that a frame reads; huge where Spark does not know it. Runs no job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
 def spread(rows: DataFrame, *by: str, bytes_per_core: int = SMALLEST_SPLIT) -> DataFrame:
@@ -20,6 +21,6 @@ def spread(rows: DataFrame, *by: str, bytes_per_core: int = SMALLEST_SPLIT) -> D
     than `bytes_per_core` is returned as it is. `by` should identify a row, so that the shares are even.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) >= cores * bytes_per_core:
+    if rows.isStreaming or input_bytes(rows) >= cores * bytes_per_core:
         return rows
     return rows.repartition(cores, *by)

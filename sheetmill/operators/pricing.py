@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sheetmill.functions.cells import DECIMAL, counts_as_hours, decimal, decimals, number, present, stripped_or
 from sheetmill.layout import DEFAULT_LAYOUT, Layout, field_name
 from sheetmill.operators.columns import null_missing, require_columns, suffix_shared
-from sheetmill.operators.joins import join_on
+from sheetmill.operators.joins import fan_out_join, join_on
 
 METADATA = ("client_name", "project_title")
 
@@ -114,7 +114,7 @@ def match_rates(
     """
     require_columns(lines, keys, "plan")
     require_columns(card, keys, "rate card")
-    return join_on(*suffix_shared(lines, card, keys, suffixes), keys, "left")
+    return fan_out_join(*suffix_shared(lines, card, keys, suffixes), keys)
 
 
 def match_indicator() -> Column:

@@ -13,7 +13,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.functions.cells import present, present_cells, stripped_or
+from sheetmill.functions.cells import present_cells, stripped_or
 from sheetmill.functions.headers import header_names, is_week, placed, used_width
 from sheetmill.layout import DEFAULT_LAYOUT, Layout, field_name
 from sheetmill.operators.joins import join_on

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetmill.errors import EmptyLoadError
 from sheetmill.jobs.workbook_ledger import WorkbookLedger
 from sheetmill.jobs.workbook_load import LoadOptions, audit_workbooks, backfill_flat, load_deliveries, load_workbooks
-from sheetmill.operators import flatten, pricing, workbooks
+from sheetmill.operators import flatten, workbooks
 from sheetmill.scratch import scratch_path
 from sheetmill.sinks.append import Target
 from sheetmill.sinks.csv import export_csv, read_export
 from sheetmill.sources.tables import read_table
 from sheetmill.sources.workbooks import scan_workbooks, workbook_cells
 
+log = logging.getLogger(__name__)
+
 
 class _Stopped(Exception):
     """Ends a run of the load in the middle of its work."""
@@ -50,9 +54,13 @@ def workbook_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def etl_run(spark: SparkSession, folder: str) -> DataFrame:
     """Validate all files, quarantine the bad ones, append the others' priced rows to a table and read it back."""
-    target = Target(spark, scratch_path(spark, "priced"))
-    load_workbooks(_files(spark, folder), target, LoadOptions(quarantine_path=scratch_path(spark, "quarantine")))
-    return target.read().select(pricing.priced_columns("col_idx"))
+    files, target = _files(spark, folder), Target(spark, scratch_path(spark, "priced"))
+    try:
+        load_workbooks(files, target, LoadOptions(quarantine_path=scratch_path(spark, "quarantine")))
+    except EmptyLoadError as refusal:
+        log.warning("%s", refusal)
+        return workbooks.price_files(files.limit(0)).rows.drop("attrs")
+    return target.read().drop("attrs")
 
 
 def etl_dry_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -157,7 +157,7 @@ def naive_sheet_rows(workbook_id: int, content: bytes) -> list[tuple]:
     source = zipfile.ZipFile(io.BytesIO(content))
 
     def find(part: str, tag: str) -> list:
-        return minidom.parseString(source.read(f"xl/{part}")).getElementsByTagName(tag)
+        return minidom.parseString(source.read("xl/" + part.removeprefix("/xl/"))).getElementsByTagName(tag)
 
     def text_of(node, tag: str) -> str:
         return "".join(piece.data for found in node.getElementsByTagName(tag) for piece in found.childNodes)

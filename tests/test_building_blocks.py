@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from sheetmill.operators import graphs, ordering, similarity
+from sheetmill.operators import graphs, joins, ordering, similarity
 from tests.support.compare import assert_rows
 
 
@@ -101,3 +101,15 @@ def test_one_edit_links_connect_as_all_pairs_would(spark):
     links = [tuple(row) for row in similarity.one_edit_links(spark.createDataFrame(enumerate(texts), "node int, text string")).collect()]
     assert {(dst, src) for src, dst in links} <= set(pairs)
     assert_rows(components(links), components(pairs))
+
+
+@pytest.mark.parametrize("matches_per_part", [1, 25, 1000])
+def test_salting_a_hot_key_changes_no_row(spark, monkeypatch, matches_per_part):
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "MATCHES_PER_PART", matches_per_part)
+    lines = list(enumerate(["hot", "hot", None, "cold", "absent"]))
+    rates = [(key, row % 70) for row, key in enumerate(["hot"] * 200 + [None] * 60 + ["cold", "unused"])]
+    joined = joins.fan_out_join(
+        spark.createDataFrame(lines, "line int, `a.key` string"), spark.createDataFrame(rates, "`a.key` string, rate int"), ["a.key"]
+    )
+    assert_rows(joined, [(*line, rate) for line in lines for rate in [rate for key, rate in rates if key == line[1]] or [None]])

@@ -20,7 +20,7 @@ STATEMENTS = {
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_odd_rows(spark, odd_folder, name):
     connection = database(odd_folder)
-    assert connection.sql(STATEMENTS[name]).fetchone(), "the odd tables should give every query something to find"
+    assert connection.sql(STATEMENTS[name]).limit(1).fetchall(), "the odd tables should give every query something to find"
     assert_matches_sql(QUERIES[name](spark, odd_folder), STATEMENTS[name], connection)
 
 
