@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -63,10 +67,17 @@ class Folder:
         self._fs.mkdirs(self._new_path(self / name))
         return self / name
 
-    def make_temporary(self, name: str) -> str:
-        """Create a subfolder that did not exist before and that is removed when the application ends."""
-        if self.holds(name):
-            raise FileExistsError(self / name)
-        path = self.make(name)
+    def make_temporary(self, prefix: str) -> str:
+        """Create a subfolder under a new random name; it is removed when the application ends."""
+        path = self.make(f"{prefix}-{uuid.uuid4().hex}")
         self._fs.deleteOnExit(self._new_path(path))
         return path
+
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder under a new random name; it is removed when the block ends."""
+        path = self.make(f"{prefix}-{uuid.uuid4().hex}")
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._new_path(path), True)

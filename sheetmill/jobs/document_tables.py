@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetmill.operators import documents
 from sheetmill.operators.documents import CATALOG_COLUMNS, VERSION_ORDER
-from sheetmill.operators.joins import join_on
+from sheetmill.operators.joins import narrowed_to
 from sheetmill.operators.ordering import newer_than
+from sheetmill.operators.partitioning import is_small, spread
 from sheetmill.sinks.store import Store, Table
 
 INGEST_COLUMNS = ("upload_id", "doc_id", "patient_id", "encounter_id", "status", "path", "size_bytes", "text")
@@ -25,7 +26,7 @@ def _filed_by_patient(rows: DataFrame, groups: int | None) -> DataFrame:
     """Assign and arrange rows so that each task writes few folders, while a hot group is split over many tasks."""
     groups = groups or rows.sparkSession.sparkContext.defaultParallelism
     filed = rows.selectExpr("*", f"{groups} AS patient_groups", f"pmod(hash(bigint(patient_id)), {groups}) AS patient_group")
-    return filed.hint("rebalance", "patient_group")
+    return spread(filed, "patient_id") if is_small(filed) else filed.hint("rebalance", "patient_group")
 
 
 def _of_patient(rows: DataFrame, patient_id: int | None) -> DataFrame:
@@ -114,6 +115,6 @@ class TextIndex:
         stored = self.store.read(self._VERSIONS, only=accepted.select("doc_id"))
         with self.store.commit() as commit:
             changed = commit.write(self._VERSIONS, newer_than(arrived, stored, ["doc_id"], VERSION_ORDER))
-            texts = documents.with_text(changed, join_on(files, changed.select("file_id"), "file_id", "semi"))
+            texts = documents.with_text(changed, narrowed_to(files, changed.select("file_id")))
             # Texts are arranged before they are tokenized, while they are a fraction of the size of their postings.
             commit.write(self._POSTINGS, documents.postings(_filed_by_patient(texts, self._groups)))

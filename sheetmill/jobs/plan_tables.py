@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from sheetmill.layout import KEYS
 from sheetmill.operators import pricing
-from sheetmill.operators.joins import join_on
+from sheetmill.operators.joins import join_on, narrowed_to
 from sheetmill.operators.ordering import newer_than
+from sheetmill.operators.partitioning import spread
 from sheetmill.operators.rate_audits import master_lookup
 from sheetmill.operators.revisions import REVISION_ORDER, latest_revisions
 from sheetmill.sinks.store import Store, Table
@@ -47,8 +48,9 @@ class CurrentPlans:
         stored = self.store.read(self._REVISIONS, only=plan_books.select("project_id"))
         with self.store.commit() as commit:
             winners = commit.write(self._REVISIONS, newer_than(arrived, stored, ["project_id"], REVISION_ORDER))
-            own_card = join_on(card, winners, "workbook_id", "semi")
-            commit.write(self._ROWS, pricing.price(join_on(lines, winners, "workbook_id"), own_card))
+            ids = winners.select("workbook_id")
+            own_lines = spread(join_on(narrowed_to(lines, ids), winners, "workbook_id"), "workbook_id", "row_idx")
+            commit.write(self._ROWS, pricing.price(own_lines, narrowed_to(card, ids)))
 
 
 class RepairablePlans:

@@ -11,7 +11,8 @@ from sheetmill.functions.aggregates import sums
 from sheetmill.jobs.batches import distinct_periods, in_quarter, quarter_label
 from sheetmill.layout import DEFAULT_LAYOUT, Layout
 from sheetmill.operators import pricing, workbooks
-from sheetmill.operators.joins import join_on
+from sheetmill.operators.joins import broadcast_if_few, join_on
+from sheetmill.operators.partitioning import fits_broadcast
 from sheetmill.sinks.store import Store, Table
 
 _NUMBER_TYPES = {
@@ -51,7 +52,12 @@ class WorkbookLedger:
 
     def unfinished(self, files: DataFrame) -> DataFrame:
         """The `files` that have been neither loaded nor rejected."""
-        return join_on(files, self.records().select("workbook_id"), "workbook_id", "anti")
+        finished = self.records().select("workbook_id")
+        if not fits_broadcast(finished):
+            # Hardly any file of a batch is finished already. Broadcasting those leaves the contents unshuffled.
+            finished = self.store.read(self._records, only=files.select("workbook_id")).select("workbook_id")
+            finished = broadcast_if_few(finished) or finished
+        return join_on(files, finished, "workbook_id", "anti")
 
     def load(self, files: DataFrame, label: str = "load", inspect: Inspector | None = None) -> workbooks.Verdicts:
         """Load the unfinished ones among `files` as one commit, and return their verdicts.

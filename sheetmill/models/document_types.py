@@ -9,6 +9,7 @@ from sheetmill.functions.cells import label
 from sheetmill.functions.text import TOKEN, tokens
 from sheetmill.models.classifier import cross_predict
 from sheetmill.models.evaluation import Evaluated, fold_of
+from sheetmill.operators.partitioning import spread
 
 
 def predict_document_types(texts: DataFrame, folds: int = 4) -> Evaluated:
@@ -17,7 +18,7 @@ def predict_document_types(texts: DataFrame, folds: int = 4) -> Evaluated:
     A prediction fills in an absent `doc_type`, and one that disagrees with the given type marks it as doubtful.
     Folds go by text, so neither a document's own type nor that of a copy of it reaches its prediction.
     """
-    examples = texts.where(F.col("text").rlike(TOKEN)).select(
+    examples = spread(texts, "doc_id").where(F.col("text").rlike(TOKEN)).select(
         "doc_id", label("doc_type").alias("label"), fold_of("text", folds), tokens("text").alias("tokens")
     )
     predicted = cross_predict(examples, ["doc_id"], folds).selectExpr("doc_id", "label AS known_type", "predicted AS predicted_type")

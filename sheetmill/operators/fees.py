@@ -49,11 +49,11 @@ def burn_up(lines: DataFrame, card: DataFrame) -> DataFrame:
 def client_rollup(lines: DataFrame, card: DataFrame, current: DataFrame) -> DataFrame:
     """Hours and fees by project, by client and overall. `current` holds each project's one current workbook."""
     projects = join_on(billing.workbook_totals(lines, card), current, "workbook_id")
-    rolled = projects.rollup("client_name", "project_id").agg(
-        F.expr("CASE grouping_id() WHEN 0 THEN 'project' WHEN 1 THEN 'client' ELSE 'all' END AS scope"),
-        F.expr("count(*) AS projects"),
-        *sums("total_fees", "missing_rates", hours="total_hours"),
-    )
+    figures = [F.expr("count(*) AS projects"), *sums("total_fees", "missing_rates", hours="total_hours")]
+    sets = [["client_name", "project_id"], ["client_name"]]
+    grouped = projects.groupingSets(sets, *sets[0]).agg(F.expr("IF(grouping_id() = 0, 'project', 'client') AS scope"), *figures)
+    # A rollup would give no overall row when there are no projects.
+    rolled = grouped.unionByName(projects.agg(F.lit("all").alias("scope"), *figures), allowMissingColumns=True)
     return rolled.select("scope", "client_name", "project_id", "projects", "hours", "total_fees", "missing_rates")
 
 

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.functions.cells import quoted
-from sheetmill.operators.partitioning import input_bytes
+from sheetmill.operators.partitioning import fits_broadcast
 from sheetmill.scratch import materialize
 
 # A key with more matches than this is cut into parts of about this size.
 MATCHES_PER_PART = 10_000
 
-# A table below this size is not worth searching for hot keys.
-SMALL_TABLE_BYTES = 32 * 2**20
+# The most ids that are ever sent to every executor: some tens of megabytes.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def join_on(
@@ -28,7 +28,7 @@ def join_on(
     Null-safe keys also keep the join safe against hot keys. Adaptive execution splits a skewed partition
     only if both sides come straight from a shuffle and nothing downstream relies on the join's partitioning.
     A plain equi-join next to a `groupBy` on the same key shares that shuffle, and so is never split. A
-    null-safe join partitions on derived expressions, shares with nothing and can always be split.
+    null-safe join partitions on derived expressions, which no `groupBy` or window shares.
     """
     names = [keys] if isinstance(keys, str) else list(keys)
     twins = {name: f"_right_key_{position}" for position, name in enumerate(names)}
@@ -45,7 +45,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     Adaptive execution can split only the left side of a left join. So keys that are hot on the right are found
     by counting and salted: their rows are dealt into parts, and each left row visits every part of its key.
     """
-    if input_bytes(right) < SMALL_TABLE_BYTES:
+    if fits_broadcast(right):
         return join_on(left, right, keys, "left")
     counted = right.groupBy([quoted(key) for key in keys]).agg(F.expr(f"ceil(count(*) / {MATCHES_PER_PART}) AS _parts"))
     hot = materialize(counted.where("_parts > 1"), "hot-keys")
@@ -57,3 +57,19 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     # A part may have been dealt no rows, which must not make a row of a hot key look unmatched.
     joined = join_on(visiting, dealt, [*keys, "_part"], "left").where("_matched OR _parts IS NULL")
     return joined.drop("_parts", "_part", "_matched")
+
+
+def broadcast_if_few(ids: DataFrame) -> DataFrame | None:
+    """The distinct `ids`, marked for broadcast, if a count proves that they are few; otherwise None."""
+    distinct = ids.distinct()
+    return F.broadcast(distinct) if distinct.count() <= MAX_BROADCAST_IDS else None
+
+
+def narrowed_to(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """At least those rows of `table` that have one of a batch's `ids`, for a join with that batch.
+
+    A large table is filtered where it is read, so that a small batch does not cause all of it to be shuffled.
+    If the ids are too many for that, the table is returned whole and left to the join.
+    """
+    few = None if fits_broadcast(table) else broadcast_if_few(ids)
+    return table if few is None else join_on(table, few, ids.columns, "semi")

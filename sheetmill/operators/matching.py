@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmill.functions.aggregates import sums
@@ -26,11 +26,15 @@ def keys_with_hours(lines: DataFrame) -> DataFrame:
     return lines.where(pricing.has_hours()).select(*WORKBOOK_KEYS).distinct()
 
 
+def _first_week_pos() -> Column:
+    """The position of a line's first entry with planned time, null if it has none."""
+    planned = F.transform(decimals("weeks.cell"), lambda hours, at: F.when(counts_as_hours(hours), at))
+    return F.array_min(planned)
+
+
 def first_unmatched_keys(lines: DataFrame, card: DataFrame, count: int = 10) -> DataFrame:
     """The first `count` unmatched keys of each workbook, reading its plan week by week from the top."""
-    planned = F.transform(decimals("weeks.cell"), counts_as_hours)
-    week_pos = F.nullif(F.array_position(planned, True), F.lit(0)).cast("int") - 1
-    starts = lines.select(*WORKBOOK_KEYS, week_pos.alias("week_pos"), "row_idx")
+    starts = lines.select(*WORKBOOK_KEYS, _first_week_pos().alias("week_pos"), "row_idx")
     firsts = starts.groupBy(*WORKBOOK_KEYS).agg(
         F.expr("min(IF(week_pos IS NULL, NULL, struct(week_pos, row_idx))) AS first")
     )
@@ -124,12 +128,15 @@ def stage_counts(lines: DataFrame, rates: DataFrame) -> DataFrame:
 def stage_heads(lines: DataFrame, card: DataFrame, inputs: int = 5, results: int = 10) -> DataFrame:
     """The first `inputs` rows of each workbook's card and long plan, and its first `results` priced rows.
 
-    Every entry gives at least one priced row, so only the first few entries need to be priced at all.
+    Every entry gives at least one priced row, and the first entries are on the lines that start first. So only
+    those few lines are unpivoted and priced at all.
     """
     by_workbook, reading_order = ["workbook_id"], ["week_pos", "row_idx"]
     rates = pricing.numeric_rates(card).select(*WORKBOOK_KEYS, "rate_row", "rate")
-    long = pricing.unpivot_hours(lines.select(*WORKBOOK_KEYS, "row_idx", "weeks"))
-    entries = materialize(top_n(long, by_workbook, reading_order, max(inputs, results)), "first-entries")
+    needed = max(inputs, results)
+    starts = lines.select(*WORKBOOK_KEYS, "row_idx", "weeks", _first_week_pos().alias("start"))
+    earliest = top_n(starts, by_workbook, [F.asc_nulls_last("start"), "row_idx"], needed).drop("start")
+    entries = materialize(top_n(pricing.unpivot_hours(earliest), by_workbook, reading_order, needed), "first-entries")
     matched = pricing.add_fees(pricing.match_rates(entries.drop("position"), rates, WORKBOOK_KEYS))
     stages = {
         "rate_card": top_n(rates, by_workbook, ["rate_row"], inputs),

@@ -14,13 +14,21 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a frame reads no more than the size up to which the session broadcasts a join side."""
+    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def is_small(rows: DataFrame, bytes_per_core: int = SMALLEST_SPLIT) -> bool:
+    """Whether a frame reads too little for Spark to give every core a part of it."""
+    return not rows.isStreaming and input_bytes(rows) < bytes_per_core * rows.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame, *by: str, bytes_per_core: int = SMALLEST_SPLIT) -> DataFrame:
-    """Give every core a share of an input that is too small to come in that many splits.
+    """Give every core a share of a small input, ahead of work that costs much more than moving its rows.
 
-    Meant for the output of a scan, ahead of work that costs much more than moving the rows. An input of more
-    than `bytes_per_core` is returned as it is. `by` should identify a row, so that the shares are even.
+    A larger input is returned as it is. `by` should identify a row, so that the shares are even.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or input_bytes(rows) >= cores * bytes_per_core:
+    if not is_small(rows, bytes_per_core):
         return rows
-    return rows.repartition(cores, *by)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)

@@ -91,9 +91,6 @@ def market_cardinalities(lines: DataFrame) -> DataFrame:
     sketches = lines.where(pricing.has_hours()).groupBy("market_region").agg(
         F.expr("count(*) AS lines"), *(F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items())
     )
-    merged = sketches.rollup("market_region").agg(
-        F.expr("IF(grouping(market_region) = 1, 'all', 'market') AS scope"),
-        *sums("lines"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
-    )
-    return merged.select("scope", "market_region", "lines", *counted)
+    overall = sketches.agg(F.lit("all").alias("scope"), *sums("lines"), *(F.hll_union_agg(name).alias(name) for name in counted))
+    both = sketches.withColumn("scope", F.lit("market")).unionByName(overall, allowMissingColumns=True)
+    return both.select("scope", "market_region", "lines", *(F.hll_sketch_estimate(name).alias(name) for name in counted))

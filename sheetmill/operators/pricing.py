@@ -16,9 +16,14 @@ from sheetmill.functions.cells import DECIMAL, counts_as_hours, decimal, decimal
 from sheetmill.layout import DEFAULT_LAYOUT, Layout, field_name
 from sheetmill.operators.columns import null_missing, require_columns, suffix_shared
 from sheetmill.operators.joins import fan_out_join, join_on
+from sheetmill.operators.partitioning import fits_broadcast
+from sheetmill.scratch import materialize
 
 METADATA = ("client_name", "project_title")
 
+# Suffixes for a column that plan and card both have, such that the card's columns always keep their names.
+PLAN_SUFFIX_ONLY = ("_x", "")
+
 
 def priced_columns(position: str, layout: Layout = DEFAULT_LAYOUT) -> list[str]:
     """The columns that every priced row has. `position` names the one that locates the week in its line."""
@@ -105,7 +110,7 @@ def unpivot_hours(lines: DataFrame, weeks: str = "weeks", position: str = "week_
 
 
 def match_rates(
-    lines: DataFrame, card: DataFrame, keys: Sequence[str], suffixes: tuple[str, str] = ("_x", "")
+    lines: DataFrame, card: DataFrame, keys: Sequence[str], suffixes: tuple[str, str] = PLAN_SUFFIX_ONLY
 ) -> DataFrame:
     """Pair each line with every card row that has its `keys`, or with nulls if there is none.
 
@@ -137,6 +142,23 @@ def rated_lines(lines: DataFrame, card: DataFrame, layout: Layout = DEFAULT_LAYO
     return match_rates(lines, numeric_rates(card), ["workbook_id", *layout.key_fields])
 
 
+def registered_lines(lines: DataFrame, card: DataFrame, books: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """`rated_lines` that also have the columns of their row in `books`: client, project and any others.
+
+    Lines are wide, and joining them by workbook and again by key would shuffle them twice. Unless the register
+    is small enough to broadcast, both lookups are made for the distinct keys, and the lines meet only the result.
+    """
+
+    def looked_up(rows: DataFrame) -> DataFrame:
+        return rated_lines(default_metadata(join_on(rows, books, "workbook_id", "left"), layout), card, layout)
+
+    keys, lines = ["workbook_id", *layout.key_fields], lines.drop(*METADATA)
+    if fits_broadcast(books):
+        return looked_up(lines)
+    terms = materialize(looked_up(lines.select(keys).distinct()), "key-terms")
+    return join_on(*suffix_shared(lines, terms, keys, PLAN_SUFFIX_ONLY), keys)
+
+
 def weekly_fees(rated: DataFrame) -> DataFrame:
     """`rated_lines` as priced rows: one per week with hours."""
     return add_fees(unpivot_hours(rated))

@@ -27,7 +27,7 @@ def latest_revisions(plan_books: DataFrame, **also: Column) -> DataFrame:
 def numbered_revisions(plan_books: DataFrame) -> DataFrame:
     """Each workbook's `revision` number within its project, from 1, and how many `revisions` that has."""
     counted = running_total(plan_books.select("project_id", *REVISION_ORDER), ["project_id"], REVISION_ORDER, F.lit(1))
-    return materialize(counted.withColumnsRenamed({"running": "revision", "total": "revisions"}), "revisions")
+    return counted.withColumnsRenamed({"running": "revision", "total": "revisions"})
 
 
 def hour_changes(plan_books: DataFrame, lines: DataFrame) -> DataFrame:
@@ -41,8 +41,8 @@ def hour_changes(plan_books: DataFrame, lines: DataFrame) -> DataFrame:
     steps = join_on(numbered, previous, ["project_id", "revision"]).withColumnRenamed("workbook_id", "revised_id")
     step = ["project_id", "revised_id", "previous_id"]
     sides = steps.selectExpr(*step, "stack(2, revised_id, true, previous_id, false) AS (workbook_id, is_new)")
-    entries = pricing.unpivot_hours(join_on(lines.select(*WORKBOOK_KEYS, "weeks"), sides, "workbook_id"))
-    compared = entries.groupBy(*step, *KEYS, "week").agg(
+    sided = join_on(lines.select(*WORKBOOK_KEYS, "weeks"), materialize(sides, "revision-sides"), "workbook_id")
+    compared = pricing.unpivot_hours(sided).groupBy(*step, *KEYS, "week").agg(
         F.expr("sum(IF(is_new, NULL, hours)) AS old_hours"), F.expr("sum(IF(is_new, hours, NULL)) AS new_hours")
     )
     change = (
@@ -62,7 +62,7 @@ def rate_periods(plan_books: DataFrame, card: DataFrame) -> DataFrame:
     without the rate ends a run, and the rate's return starts a new one.
     """
     item = (*KEYS, "level")
-    numbered = numbered_revisions(plan_books)
+    numbered = materialize(numbered_revisions(plan_books), "revisions")
     rates = billing.card_figures(card, ("workbook_id", *item)).where("first_rate IS NOT NULL")
     by_revision = join_on(rates.selectExpr("workbook_id", *item, "first_rate AS rate"), numbered, "workbook_id")
     runs = consecutive_runs(by_revision, ["project_id", *item, "rate"], "revision")

@@ -17,10 +17,15 @@ def raw_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned plan lines."""
+    """The cleaned plan lines, spread over all cores."""
     return pricing.clean_lines(raw_lines(spark, folder))
 
 
+def stored_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned plan lines in their stored splits, for work that is light or that needs only some of them."""
+    return pricing.clean_lines(read_table(spark, folder, "plan_lines"))
+
+
 def card(spark: SparkSession, folder: str, table: str = "rate_lines") -> DataFrame:
     """The card rows of all workbooks, or of another `table` of rates."""
     return pricing.card_rows(read_table(spark, folder, table))

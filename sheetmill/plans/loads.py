@@ -12,7 +12,6 @@ from sheetmill.functions.aggregates import sums
 from sheetmill.jobs.batches import by_quarter
 from sheetmill.jobs.plan_loads import load_by_quarter, load_plans
 from sheetmill.jobs.plan_tables import CurrentPlans, RepairablePlans
-from sheetmill.operators.pricing import clean_lines
 from sheetmill.plans import inputs, sql
 from sheetmill.plans.pricing import priced_plan
 from sheetmill.scratch import scratch_path
@@ -25,10 +24,10 @@ log = logging.getLogger(__name__)
 def table_append(spark: SparkSession, folder: str) -> DataFrame:
     """What plain appends do: load all plans, load them again, offer an empty load, then sum up each workbook."""
     target = Target(spark, scratch_path(spark, "priced"))
-    (lines, card), metadata = inputs.lines_and_card(spark, folder), inputs.metadata(spark, folder)
+    lines, card = inputs.stored_lines(spark, folder), inputs.card(spark, folder)
     for offered in (lines, lines, lines.limit(0)):
         try:
-            load_plans(offered, card, metadata, target)
+            load_plans(offered, card, inputs.metadata(spark, folder), target)
         except EmptyLoadError as refusal:
             log.info("%s", refusal)
     table = target.read() if target.exists() else priced_plan(spark, folder)
@@ -67,7 +66,7 @@ FROM loads
 def revision_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Each project's current priced plan, after merging the register quarter by quarter and the last one twice."""
     table = CurrentPlans(spark, scratch_path(spark, "current-plans"))
-    lines, card = clean_lines(read_table(spark, folder, "plan_lines")), inputs.card(spark, folder)
+    lines, card = inputs.stored_lines(spark, folder), inputs.card(spark, folder)
     batches = [books for _, books in by_quarter(read_table(spark, folder, "plan_books"))]
     for books in batches + batches[-1:]:
         table.merge(books, lines, card)

@@ -78,4 +78,4 @@ SELECT *, first_copy <> workbook_id AS resent FROM copies
 
 def approx_key_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of how many distinct roles, people and workbooks each market has across all plans."""
-    return plan_audits.market_cardinalities(inputs.lines(spark, folder))
+    return plan_audits.market_cardinalities(inputs.stored_lines(spark, folder))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,7 @@ from sheetmill.errors import SheetmillError
 from sheetmill.filesystem import Folder
 
 _run_folders: dict[str, str] = {}
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,12 +29,27 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside this run's own part of the shared folder. It lasts until the application ends."""
+def _run_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _run_folders:
-        _run_folders[shared] = Folder(spark, shared).make_temporary(f"sheetmill-{uuid.uuid4().hex}")
-    return f"{_run_folders[shared]}/{purpose}-{uuid.uuid4().hex[:12]}"
+        _run_folders[shared] = Folder(spark, shared).make_temporary("sheetmill")
+    return _run_folders[shared]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside this run's own part of the shared folder. It lasts until the application ends."""
+    return f"{_step_folder.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Let the scratch paths taken within the block end with it, so that a job that never stops fills no disk."""
+    with Folder(spark, _run_folder(spark)).temporary("step") as folder:
+        token = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(token)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -21,7 +21,8 @@ from pyspark.sql.types import StructType
 
 from sheetmill.errors import ConcurrentWriteError
 from sheetmill.filesystem import Folder
-from sheetmill.operators.joins import join_on
+from sheetmill.operators.joins import broadcast_if_few, join_on
+from sheetmill.operators.partitioning import fits_broadcast
 
 # A table is rewritten once this many commits have changed it and they outweigh the rest of it.
 # Each rewrite is then paid for by as many new bytes, however small the batches are.
@@ -82,13 +83,16 @@ class Store:
         `only` holds values of some of its key columns, or of any columns if it has no key. They are applied
         at the scan, so that looking up a small batch shuffles nothing but its own rows.
         """
+        completed = self._completed()
+        parts = self._live_parts(table, completed)
+        stored = self.scan(table, parts)
+        if only is not None and parts and not fits_broadcast(stored):
+            only = broadcast_if_few(only) or only
 
         def narrowed(rows: DataFrame) -> DataFrame:
             return rows if only is None else join_on(rows, only, only.columns, "semi")
 
-        completed = self._completed()
-        parts = self._live_parts(table, completed)
-        rows = narrowed(self.scan(table, parts))
+        rows = narrowed(stored)
         if table.key and parts:
             naming = table.keys_from or table
             later = [part for part in self._live_parts(naming, completed) if _commit_of(part) > _commit_of(parts[0])]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.jobs.document_tables import DocumentCatalog, TextIndex
 from sheetmill.operators import access, documents
-from sheetmill.operators.joins import join_on
+from sheetmill.operators.joins import join_on, narrowed_to
 from sheetmill.sinks.store import Store, Table
 from sheetmill.sources.tables import SCHEMAS
 from sheetmill.streaming.runner import StreamJob, cached
@@ -43,8 +43,8 @@ class DocumentIntake(StreamJob):
         return versions.join(sizes, "doc_id", "left").fillna(0, ["terms", "tokens"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        files = join_on(self._files, batch.select("file_id"), "file_id", "semi")
-        patients = join_on(self._patients, batch.select("patient_id"), "patient_id", "semi")
+        files = narrowed_to(self._files, batch.select("file_id"))
+        patients = narrowed_to(self._patients, batch.select("patient_id"))
         with cached(documents.screen_uploads(batch, files, patients).drop("size_bytes", "text")) as screened:
             with self._quarantine.commit(label) as commit:
                 commit.write(self._REJECTED, screened.where("status <> 'accepted'").distinct())
@@ -55,15 +55,15 @@ class DocumentIntake(StreamJob):
     def _with_verified_encounters(self, accepted: DataFrame) -> DataFrame:
         if self._encounters is None:
             return accepted.withColumn("encounter_id", F.lit(None).cast("bigint"))
-        named = join_on(self._encounters, accepted.select("encounter_id"), "encounter_id", "semi")
+        named = narrowed_to(self._encounters, accepted.select("encounter_id"))
         return documents.verify_encounters(accepted, named)
 
 
 class IntakeWindows(StreamJob):
     """Counts uploads and late uploads per day and channel, revising a stored day when rows for it arrive late.
 
-    By default no row is ever too late, so Spark's state holds every upload id; use the RocksDB state store for
-    that. A feed that repeats rows only within a known time can pass it as `repeats_within`, such as `30 days`,
+    By default no row is ever too late, so Spark's state holds every upload id, on disk if the session
+    comes from `build_session`. A feed that repeats rows only within a known time can pass it as `repeats_within`, such as `30 days`,
     and ids are then forgotten after that long.
     """
 

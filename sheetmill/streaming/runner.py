@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sheetmill.filesystem import Folder
-from sheetmill.scratch import scratch_path
+from sheetmill.scratch import scratch_path, short_lived_scratch
 
 # Take everything that has arrived, then stop. `{"processingTime": "1 minute"}` keeps a job running instead.
 AVAILABLE_NOW = {"availableNow": True}
@@ -49,7 +49,8 @@ class StreamJob:
         def handle(batch: DataFrame, batch_id: int) -> None:
             # Batch numbers start over with a new checkpoint, so a label names the checkpoint's query as well.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
-            self.apply(batch, f"batch_{query_id[:8]}_{batch_id}")
+            with short_lived_scratch(batch.sparkSession):
+                self.apply(batch, f"batch_{query_id[:8]}_{batch_id}")
 
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(handle)
         return writer.option("checkpointLocation", f"{self.root}/_progress").trigger(**trigger).start()

@@ -9,15 +9,14 @@ from sheetmill.functions.aggregates import sums
 from sheetmill.jobs.workbook_ledger import WorkbookLedger
 from sheetmill.layout import DEFAULT_LAYOUT, WORKBOOK_KEYS, Layout
 from sheetmill.operators import billing, matching, pricing
-from sheetmill.operators.joins import join_on
+from sheetmill.operators.joins import join_on, narrowed_to
 from sheetmill.operators.revisions import latest_revisions
 from sheetmill.sinks.store import Store, Table
 from sheetmill.streaming.runner import StreamJob, cached
 
 
 def _of_batch(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of a large, complete table that belong to the workbooks of a batch; the rest are not shuffled."""
-    return join_on(table, batch.select("workbook_id").distinct(), "workbook_id", "semi")
+    return narrowed_to(table, batch.select("workbook_id"))
 
 
 class WorkbookIntake(StreamJob):

@@ -104,8 +104,8 @@ def test_one_edit_links_connect_as_all_pairs_would(spark):
 
 
 @pytest.mark.parametrize("matches_per_part", [1, 25, 1000])
-def test_salting_a_hot_key_changes_no_row(spark, monkeypatch, matches_per_part):
-    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+def test_salting_a_hot_key_changes_no_row(spark, monkeypatch, settings, matches_per_part):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "MATCHES_PER_PART", matches_per_part)
     lines = list(enumerate(["hot", "hot", None, "cold", "absent"]))
     rates = [(key, row % 70) for row, key in enumerate(["hot"] * 200 + [None] * 60 + ["cold", "unused"])]

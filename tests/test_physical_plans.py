@@ -7,9 +7,10 @@ import re
 import pytest
 
 from sheetmill.errors import SheetmillError
+from sheetmill.filesystem import Folder
 from sheetmill.operators.joins import join_on
 from sheetmill.plans import named_queries
-from sheetmill.scratch import materialize, shared_folder
+from sheetmill.scratch import materialize, shared_folder, short_lived_scratch
 
 QUERIES = named_queries()
 
@@ -29,10 +30,10 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, settings):
     assert "skew=true" in plan_of(summed)
 
 
-def test_pricing_shuffles_lines_and_not_weeks(spark, odd_folder, settings):
+def test_pricing_shuffles_each_line_once_and_no_weeks(spark, odd_folder, settings):
     settings(NO_BROADCAST)
     plan = plan_of(QUERIES["priced_plan"](spark, odd_folder))
-    assert plan.index("Generate") < plan.index("Exchange") and plan.count("Generate") == 1
+    assert plan.index("Generate") < plan.index("Exchange") and plan.count("Generate") == plan.count("Join") == 1
     assert not re.search("Broadcast|Python|notes", plan)
 
 
@@ -63,6 +64,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(folder in path for path in materialize(spark.range(3), "numbers").inputFiles())
 
 
+def test_short_lived_scratch_ends_with_its_block(spark):
+    lasting = materialize(spark.range(3), "numbers")
+    with short_lived_scratch(spark):
+        passing = materialize(lasting, "copy").inputFiles()[0]
+    assert not Folder(spark, passing).exists() and lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -24,6 +24,17 @@ def test_on_odd_rows(spark, odd_folder, name):
     assert_matches_sql(QUERIES[name](spark, odd_folder), STATEMENTS[name], connection)
 
 
+@pytest.mark.parametrize("name", ["priced_plan", "load_receipt", "document_catalog", "stream_unmatched_alerts"])
+def test_as_if_no_table_were_small(spark, odd_folder, settings, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "Pacific/Auckland"})
+    assert_matches_sql(QUERIES[name](spark, odd_folder), STATEMENTS[name], database(odd_folder))
+
+
+@pytest.mark.parametrize("name", ["totals", "client_fee_rollup", "workbook_lineage", "load_receipt", "stream_link_audit"])
+def test_on_empty_tables(spark, empty_folder, name):
+    assert_matches_sql(QUERIES[name](spark, empty_folder), STATEMENTS[name], database(empty_folder))
+
+
 @pytest.mark.parametrize("name", ["priced_plan", "totals", "near_miss_keys", "priced_sheets", "document_search"])
 def test_on_sample_tables(spark, small_folder, name):
     assert_matches_sql(QUERIES[name](spark, small_folder), STATEMENTS[name], database(small_folder))
