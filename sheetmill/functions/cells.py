@@ -64,7 +64,8 @@ def decimals(cells: Column | str) -> Column:
     whole row then replaces a pattern match per cell.
     """
     plain = F.array_join(cells, "").rlike(r"\A[0-9.-]*+\z")
-    return F.when(plain, F.transform(cells, lambda cell: cell.try_cast("double"))).otherwise(F.transform(cells, decimal))
+    cast = F.transform(cells, lambda cell: cell.try_cast("double"))
+    return F.when(plain, cast).otherwise(F.transform(cells, decimal))
 
 
 def number(cell: Column | str) -> Column:

@@ -25,18 +25,24 @@ _GROUPING_COLUMNS = "patient_groups int, patient_group int"
 def _filed_by_patient(rows: DataFrame, groups: int | None) -> DataFrame:
     """Assign and arrange rows so that each task writes few folders, while a hot group is split over many tasks."""
     groups = groups or rows.sparkSession.sparkContext.defaultParallelism
-    filed = rows.selectExpr("*", f"{groups} AS patient_groups", f"pmod(hash(bigint(patient_id)), {groups}) AS patient_group")
+    filed = rows.selectExpr(
+        "*", f"{groups} AS patient_groups", f"pmod(hash(bigint(patient_id)), {groups}) AS patient_group"
+    )
     return spread(filed, "patient_id") if is_small(filed) else filed.hint("rebalance", "patient_group")
 
 
 def _of_patient(rows: DataFrame, patient_id: int | None) -> DataFrame:
     """All rows, or one patient's, read from that patient's folders only."""
     if patient_id is not None:
-        rows = rows.where(f"patient_group = pmod(hash({patient_id:d}L), patient_groups) AND patient_id = {patient_id:d}")
+        rows = rows.where(
+            f"patient_group = pmod(hash({patient_id:d}L), patient_groups) AND patient_id = {patient_id:d}"
+        )
     return rows.drop(*_GROUPING)
 
 
-def ingest_uploads(uploads: DataFrame, files: DataFrame, patients: DataFrame, encounters: DataFrame, path: str) -> DataFrame:
+def ingest_uploads(
+    uploads: DataFrame, files: DataFrame, patients: DataFrame, encounters: DataFrame, path: str
+) -> DataFrame:
     """Link each distinct upload, decode its text and append it to the table at `path`; returns that table.
 
     The table is partitioned by `status`, so one pass writes both the accepted uploads and the quarantine:

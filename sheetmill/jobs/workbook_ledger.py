@@ -16,7 +16,12 @@ from sheetmill.operators.partitioning import fits_broadcast
 from sheetmill.sinks.store import Store, Table
 
 _NUMBER_TYPES = {
-    "row_idx": "bigint", "col_idx": "int", "rate_row": "bigint", "hours": "double", "rate": "double", "total_fees": "double",
+    "row_idx": "bigint",
+    "col_idx": "int",
+    "rate_row": "bigint",
+    "hours": "double",
+    "rate": "double",
+    "total_fees": "double",
 }
 
 # Called with a load's label and its written rows, before the load counts. Raising stops the job there.
@@ -30,9 +35,13 @@ class WorkbookLedger:
     `id_type` is the type of `workbook_id`: `string` for files that are identified by their path.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layout: Layout = DEFAULT_LAYOUT, id_type: str = "bigint") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, layout: Layout = DEFAULT_LAYOUT, id_type: str = "bigint"
+    ) -> None:
         types = {**_NUMBER_TYPES, "workbook_id": id_type}
-        columns = ", ".join(f"`{name}` {types.get(name, 'string')}" for name in pricing.priced_columns("col_idx", layout))
+        columns = ", ".join(
+            f"`{name}` {types.get(name, 'string')}" for name in pricing.priced_columns("col_idx", layout)
+        )
         self._rows = Table("rows", f"{columns}, attrs array<struct<name string, value string>>")
         self._records = Table("records", f"workbook_id {id_type}, path string, rule string, detail string")
         self.layout = layout

@@ -12,7 +12,7 @@ from sheetmill.errors import InvalidWorkbookError, SheetmillError
 from sheetmill.functions.aggregates import sums
 from sheetmill.jobs.batches import quarter_label, staged_by_period
 from sheetmill.layout import DEFAULT_LAYOUT, Layout
-from sheetmill.operators import flatten, inspection, validation, workbooks
+from sheetmill.operators import flatten, inspection, workbooks
 from sheetmill.operators.joins import join_on
 from sheetmill.operators.workbooks import Verdicts
 from sheetmill.scratch import materialize
@@ -77,7 +77,7 @@ def load_workbooks(files: DataFrame, target: Target | None, options: LoadOptions
         raise SheetmillError("Only a dry run can do without a target")
     layout = options.layout
     sheet_rows = workbooks.read_sheets(files, layout)
-    verdicts = Verdicts.record(validation.verdicts(sheet_rows, layout))
+    verdicts = workbooks.validate_sheets(sheet_rows, layout)
     if verdicts.rejected_count and options.fail_on_invalid:
         first = verdicts.violations.orderBy("workbook_id").take(FAULTS_IN_ERROR)
         faults = "".join(f"\n  {row.workbook_id}: {row.rule}: {row.detail}" for row in first)
@@ -87,7 +87,8 @@ def load_workbooks(files: DataFrame, target: Target | None, options: LoadOptions
 
     if options.flat:
         existing = target.read().columns if target and target.exists() else []
-        rows = flatten.flat_rows(workbooks.rated_lines(sheet_rows, verdicts.accepted, layout), verdicts.accepted, layout, existing)
+        rated = workbooks.rated_lines(sheet_rows, verdicts.accepted, layout)
+        rows = flatten.flat_rows(rated, verdicts.accepted, layout, existing)
     else:
         rows = workbooks.priced_rows(sheet_rows, verdicts.accepted, layout)
     # A workbook without hours is rejected, so there are rows exactly if some workbook is accepted.
@@ -95,7 +96,9 @@ def load_workbooks(files: DataFrame, target: Target | None, options: LoadOptions
     return LoadResult(rows, verdicts, receipt, export_csv(rows, options.csv_path) if options.csv_path else None)
 
 
-def load_folder(spark: SparkSession, folder: str, target: Target | None, options: LoadOptions = LoadOptions()) -> LoadResult:
+def load_folder(
+    spark: SparkSession, folder: str, target: Target | None, options: LoadOptions = LoadOptions()
+) -> LoadResult:
     """Run `load_workbooks` on every .xlsx file in or below `folder`, or on one named file."""
     return load_workbooks(list_workbooks(spark, folder), target, options)
 
@@ -106,7 +109,8 @@ def backfill_flat(files: DataFrame, target: Target, layout: Layout = DEFAULT_LAY
     Files are decoded and matched once for all quarters. Returns each `column_name` with its `first_load`.
     """
     sheet_rows = workbooks.read_sheets(files, layout)
-    books = Verdicts.record(validation.verdicts(sheet_rows, layout)).accepted.withColumn("period", quarter_label("received_at"))
+    verdicts = workbooks.validate_sheets(sheet_rows, layout)
+    books = verdicts.accepted.withColumn("period", quarter_label("received_at"))
     rated = workbooks.rated_lines(sheet_rows, books, layout, carry=["period"])
     existing = set(target.read().columns if target.exists() else ())
     for period, own in staged_by_period(rated):
@@ -123,8 +127,9 @@ def load_deliveries(files: DataFrame, target: Target, layout: Layout = DEFAULT_L
     clean deliveries go into one append, so the number of Spark jobs does not grow with their number.
     """
     sheet_rows = workbooks.read_sheets(files, layout)
-    verdicts = Verdicts.record(validation.verdicts(sheet_rows, layout))
-    outcomes = verdicts.table.withColumn("bad_id", F.expr("IF(rule IS NULL, NULL, workbook_id)")).groupBy("delivery_id").agg(
+    verdicts = workbooks.validate_sheets(sheet_rows, layout)
+    judged = verdicts.table.withColumn("bad_id", F.expr("IF(rule IS NULL, NULL, workbook_id)"))
+    outcomes = judged.groupBy("delivery_id").agg(
         F.expr("count(*) AS files"),
         F.expr("count(rule) AS rejected"),
         F.expr("min(bad_id) AS first_rejected"),
@@ -139,7 +144,9 @@ def load_deliveries(files: DataFrame, target: Target, layout: Layout = DEFAULT_L
     return deliveries
 
 
-def audit_workbooks(files: DataFrame, preview_path: str | None = None, rows: int = inspection.PREVIEW_ROWS) -> DataFrame:
+def audit_workbooks(
+    files: DataFrame, preview_path: str | None = None, rows: int = inspection.PREVIEW_ROWS
+) -> DataFrame:
     """List every sheet of `files` with the extent of its top `rows`, and append their cells to `preview_path`."""
     top_rows = scan_workbooks(files, max_row=rows)
     if preview_path:
@@ -148,6 +155,8 @@ def audit_workbooks(files: DataFrame, preview_path: str | None = None, rows: int
     return inspection.preview_sizes(top_rows)
 
 
-def audit_folder(spark: SparkSession, folder: str, preview_path: str | None = None, rows: int = inspection.PREVIEW_ROWS) -> DataFrame:
+def audit_folder(
+    spark: SparkSession, folder: str, preview_path: str | None = None, rows: int = inspection.PREVIEW_ROWS
+) -> DataFrame:
     """Run `audit_workbooks` on every .xlsx file in or below `folder`, or on one named file."""
     return audit_workbooks(list_workbooks(spark, folder), preview_path, rows)

@@ -46,7 +46,9 @@ def _telling_terms(counts: DataFrame, min_evidence: float) -> DataFrame:
         *sums(seen="examples", fit="examples * ln(examples / label_size * size)")
     )
     telling = spreads.where(F.expr("round(2 * (fit - seen * ln(seen)), 6)") >= min_evidence)
-    return join_on(terms, telling, ["fold", "term"]).selectExpr("fold", "label", "term", "tf", "examples / seen AS share")
+    return join_on(terms, telling, ["fold", "term"]).selectExpr(
+        "fold", "label", "term", "tf", "examples / seen AS share"
+    )
 
 
 def cross_predict(
@@ -75,7 +77,11 @@ def cross_predict(
     # A term's shares add up to 1, so this is the number of the example's tokens that are telling.
     length = F.sum("length").over(Window.partitionBy(*ids))
     scored = join_on(sides, labels, ["fold", "label"]).withColumn("length", length)
-    best = scored.groupBy(*ids).agg(F.expr("max_by(label, struct(round(prior + gain + length * unseen, 6), label)) AS best"))
+    best = scored.groupBy(*ids).agg(
+        F.expr("max_by(label, struct(round(prior + gain + length * unseen, 6), label)) AS best")
+    )
     usual = priors.groupBy("fold").agg(F.expr("max_by(label, struct(examples, label)) AS usual"))
     decided = join_on(join_on(stored.drop("terms"), best, ids, "left"), usual, "fold", "left")
-    return materialize(decided.withColumn("predicted", F.coalesce("best", "usual")).drop("best", "usual"), "predictions")
+    return materialize(
+        decided.withColumn("predicted", F.coalesce("best", "usual")).drop("best", "usual"), "predictions"
+    )

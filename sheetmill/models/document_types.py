@@ -21,7 +21,9 @@ def predict_document_types(texts: DataFrame, folds: int = 4) -> Evaluated:
     examples = spread(texts, "doc_id").where(F.col("text").rlike(TOKEN)).select(
         "doc_id", label("doc_type").alias("label"), fold_of("text", folds), tokens("text").alias("tokens")
     )
-    predicted = cross_predict(examples, ["doc_id"], folds).selectExpr("doc_id", "label AS known_type", "predicted AS predicted_type")
+    predicted = cross_predict(examples, ["doc_id"], folds).selectExpr(
+        "doc_id", "label AS known_type", "predicted AS predicted_type"
+    )
     summary = predicted.where("known_type IS NOT NULL").agg(
         F.expr("count(*) AS documents"), F.expr("avg(int(known_type <=> predicted_type)) AS accuracy")
     )

@@ -79,7 +79,8 @@ def propose_aliases(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT, fold
     shown = filled.withColumns({"label": F.col("standard"), "tokens": F.concat("traits", _trigrams(F.col("name")))})
     hidden = filled.where("standard IS NOT NULL").selectExpr("*", "traits AS tokens", "true AS hidden")
     examples = shown.unionByName(hidden, allowMissingColumns=True)
-    predicted = cross_predict(examples, [*_COLUMN, "hidden"], folds, smoothing=0.01, min_evidence=0).where("label IS NULL")
+    classified = cross_predict(examples, [*_COLUMN, "hidden"], folds, smoothing=0.01, min_evidence=0)
+    predicted = classified.where("label IS NULL")
 
     guesses = predicted.where("standard IS NULL AND predicted IS NOT NULL").withColumn("standard", F.col("predicted"))
     usual = columns.selectExpr("standard", "explode(traits) AS trait", "1 AS familiar").distinct()
@@ -103,7 +104,9 @@ def propose_aliases(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT, fold
         "best.votes / columns AS agreement",
         "best.familiarity",
         "best.vacancy",
-    ).withColumn("proposed", F.expr(f"least(agreement, vacancy) >= {MIN_AGREEMENT} AND familiarity >= {MIN_FAMILIARITY}"))
+    ).withColumn(
+        "proposed", F.expr(f"least(agreement, vacancy) >= {MIN_AGREEMENT} AND familiarity >= {MIN_FAMILIARITY}")
+    )
     summary = predicted.where("standard <> 'week'").agg(
         F.expr("count(*) AS columns"), F.expr("avg(int(standard <=> predicted)) AS accuracy_without_header")
     )

@@ -29,7 +29,9 @@ def phase_shares(lines: DataFrame) -> DataFrame:
     """The share of each workbook's positive hours that falls in each quarter of its lines' week columns."""
     sized = lines.selectExpr("workbook_id", "size(weeks.cell) AS length", "weeks")
     entries = pricing.unpivot_hours(sized).where("hours > 0")
-    phases = {name: f"IF({len(SHARES)}L * week_pos DIV length = {phase}, hours, 0)" for phase, name in enumerate(SHARES)}
+    phases = {
+        name: f"IF({len(SHARES)}L * week_pos DIV length = {phase}, hours, 0)" for phase, name in enumerate(SHARES)
+    }
     hours = entries.groupBy("workbook_id").agg(*sums(**phases))
     return hours.selectExpr("workbook_id", *(f"{name} / ({' + '.join(SHARES)}) AS {name}" for name in SHARES))
 
@@ -85,12 +87,14 @@ def _refine(points: DataFrame, centres: list[list[float]], clusters: int) -> lis
     for _ in range(MAX_PASSES):
         assigned = _assign(_assign(points, before or centres, "was"), centres, "cluster")
         groups = assigned.groupBy("cluster").agg(
-            *sums(*_POINT, plans="1", moved="int(cluster <> was)"), F.expr(f"max(array(gap, {', '.join(_POINT)})) AS worst")
+            *sums(*_POINT, plans="1", moved="int(cluster <> was)"),
+            F.expr(f"max(array(gap, {', '.join(_POINT)})) AS worst"),
         ).collect()
         gap, *outlier = max((row.worst for row in groups), default=[0.0])
         spare = [outlier] if len(groups) < clusters and gap > 0 else []
         settled = before and sum(row.moved for row in groups) <= SETTLED * sum(row.plans for row in groups)
         if not groups or (settled and not spare):
+            # The clusters of `before` are the ones whose means were just shown to keep their plans.
             return before if before and len(before) == len(groups) else centres
         before, centres = centres, [[row[name] / row.plans for name in _POINT] for row in sorted(groups)] + spare
     return centres

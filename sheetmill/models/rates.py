@@ -39,7 +39,9 @@ def _shrunk(group: str, prior: str) -> str:
 
 def _estimates(items: DataFrame, folds: int) -> DataFrame:
     """The `estimate` for each fold and item, from the counts and sums of all the other folds."""
-    memberships = ", ".join(f"'{name}', CAST(array({', '.join(keys)}) AS array<string>)" for name, keys in _GROUPS.items())
+    memberships = ", ".join(
+        f"'{name}', CAST(array({', '.join(keys)}) AS array<string>)" for name, keys in _GROUPS.items()
+    )
     members = items.selectExpr("*", f"stack({len(_GROUPS)}, {memberships}) AS (kind, member)")
     others = {
         f"other_{figure}": f"array({', '.join(f'sum(IF(fold = {fold}, 0, {figure}))' for fold in range(folds))})"
@@ -56,7 +58,9 @@ def _estimates(items: DataFrame, folds: int) -> DataFrame:
     overall = f"(overall_sum / {_UNIT}D / greatest(overall_count, 1))"
     grade = _shrunk("by_grade", _shrunk("by_role", _shrunk("by_level", overall)))
     log_rate = _shrunk("by_item", f"({grade} + {_shrunk('by_market', overall)} - {overall})")
-    return evidence.selectExpr("fold", *PEER_KEYS, f"exp(greatest(least({log_rate}, {_MAX_LOG}), -{_MAX_LOG})) AS estimate")
+    return evidence.selectExpr(
+        "fold", *PEER_KEYS, f"exp(greatest(least({log_rate}, {_MAX_LOG}), -{_MAX_LOG})) AS estimate"
+    )
 
 
 def estimate_rates(card: DataFrame, folds: int = 10) -> Evaluated:
@@ -71,7 +75,9 @@ def estimate_rates(card: DataFrame, folds: int = 10) -> Evaluated:
         "workbook_id", "rate_row", "rate", fold_of("workbook_id", folds), *(label(key).alias(key) for key in PEER_KEYS)
     )
     logged = rows.withColumn("units", F.expr(f"CAST(ln(rate) * {_UNIT} AS decimal(18))"))
-    items = materialize(logged.groupBy("fold", *PEER_KEYS).agg(F.expr("count(units) AS count"), *sums(sum="units")), "items")
+    items = materialize(
+        logged.groupBy("fold", *PEER_KEYS).agg(F.expr("count(units) AS count"), *sums(sum="units")), "items"
+    )
     model = materialize(_estimates(items, folds), "rate-model")
     estimated = join_on(rows, model, ["fold", *PEER_KEYS]).select("workbook_id", "rate_row", "rate", "estimate")
     summary = estimated.agg(

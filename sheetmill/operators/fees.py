@@ -21,7 +21,9 @@ def batch_totals(lines: DataFrame, card: DataFrame) -> DataFrame:
     figures = ("row_count", "total_hours", "total_fees")
     books = billing.workbook_totals(lines, card).select("workbook_id", *figures)
     both = books.unionByName(books.agg(*sums(*figures)), allowMissingColumns=True)
-    return both.selectExpr("*", "format_number(total_hours, 2) AS hours_text", "format_number(total_fees, 2) AS fees_text")
+    return both.selectExpr(
+        "*", "format_number(total_hours, 2) AS hours_text", "format_number(total_fees, 2) AS fees_text"
+    )
 
 
 def role_weeks(lines: DataFrame, card: DataFrame) -> DataFrame:
@@ -51,7 +53,9 @@ def client_rollup(lines: DataFrame, card: DataFrame, current: DataFrame) -> Data
     projects = join_on(billing.workbook_totals(lines, card), current, "workbook_id")
     figures = [F.expr("count(*) AS projects"), *sums("total_fees", "missing_rates", hours="total_hours")]
     sets = [["client_name", "project_id"], ["client_name"]]
-    grouped = projects.groupingSets(sets, *sets[0]).agg(F.expr("IF(grouping_id() = 0, 'project', 'client') AS scope"), *figures)
+    grouped = projects.groupingSets(sets, *sets[0]).agg(
+        F.expr("IF(grouping_id() = 0, 'project', 'client') AS scope"), *figures
+    )
     # A rollup would give no overall row when there are no projects.
     rolled = grouped.unionByName(projects.agg(F.lit("all").alias("scope"), *figures), allowMissingColumns=True)
     return rolled.select("scope", "client_name", "project_id", "projects", "hours", "total_fees", "missing_rates")
@@ -65,7 +69,7 @@ def margins(lines: DataFrame, card: DataFrame, current: DataFrame) -> DataFrame:
     axes = ("market_region", "department", "level")
     costed = card.withColumns({"rate": number("rate"), "cost": number("cost_rate")}).dropna(subset=["rate", "cost"])
     levels = costed.groupBy(*WORKBOOK_KEYS, "level").agg(*sums("rate", "cost", card_rows="1"))
-    planned = pricing.sum_hours(lines.select(*WORKBOOK_KEYS, "weeks")).groupBy(*WORKBOOK_KEYS).agg(*sums("entries", "hours"))
+    planned = billing.line_figures(lines).groupBy(*WORKBOOK_KEYS).agg(*sums("entries", "hours"))
     current_levels = join_on(levels, current.select("workbook_id"), "workbook_id")
     cells = join_on(current_levels, planned.where("entries > 0"), WORKBOOK_KEYS).groupBy(*axes).agg(
         *sums(hours="hours * card_rows", total_fees="hours * rate", total_cost="hours * cost")
@@ -107,5 +111,10 @@ def override_gaps(lines: DataFrame, card: DataFrame) -> DataFrame:
     )
     rated = join_on(planned.where("lines > 0"), billing.card_figures(card).where("numeric_rates > 0"), WORKBOOK_KEYS)
     return rated.groupBy("workbook_id", "kind").agg(
-        *sums("lines", hours="hours * numeric_rates", card_fees="hours * rate_sum", sheet_fees="sheet_fees * numeric_rates")
+        *sums(
+            "lines",
+            hours="hours * numeric_rates",
+            card_fees="hours * rate_sum",
+            sheet_fees="sheet_fees * numeric_rates",
+        )
     )

@@ -68,7 +68,9 @@ def find_roots(parents: DataFrame) -> DataFrame:
         waiting, waited = seen.get.get("waiting", 0), waiting
         # Depths have no gaps, so once a pass brings no node home, no later one will.
         if waiting in (0, waited):
-            return reach.selectExpr("node", "IF(done, ancestor, NULL) AS root", "IF(done, depth, NULL) AS depth", "root_parent")
+            return reach.selectExpr(
+                "node", "IF(done, ancestor, NULL) AS root", "IF(done, depth, NULL) AS depth", "root_parent"
+            )
         onward = reach.selectExpr("node AS ancestor", "ancestor AS beyond", "depth AS further", "done", "root_parent")
         hopped = join_on(reach.where("NOT done").select("node", "ancestor", "depth"), onward, "ancestor")
         reach = reach.where("done").union(hopped.selectExpr("node", "beyond", "depth + further", "done", "root_parent"))

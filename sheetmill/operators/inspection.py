@@ -93,7 +93,9 @@ def profile_columns(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> D
     )
     named = join_on(profile, sheets.header_columns(sheet_rows, layout), ["workbook_id", "sheet", "col_idx"], "left")
     inferred = "IF(size(kinds) = 1, kinds[0], 'mixed') AS inferred"
-    return named.selectExpr("workbook_id", "sheet_idx", "col_idx", "name", "filled", "distinct_values", "kinds", inferred)
+    return named.selectExpr(
+        "workbook_id", "sheet_idx", "col_idx", "name", "filled", "distinct_values", "kinds", inferred
+    )
 
 
 def locate_headers(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -127,7 +129,9 @@ def week_lookalikes(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> D
     """Plan columns whose header only looks like a week, with the hours in them that are never priced."""
     name = F.col("name")
     reason = F.coalesce(*(F.when(name.rlike(pattern), why) for why, pattern in WEEK_LOOKALIKES.items()))
-    columns = sheets.plan_outline(sheet_rows, layout).selectExpr("workbook_id", "posexplode_outer(plan_names) AS (col_idx, name)")
+    columns = sheets.plan_outline(sheet_rows, layout).selectExpr(
+        "workbook_id", "posexplode_outer(plan_names) AS (col_idx, name)"
+    )
     suspects = columns.withColumn("reason", reason).where("reason IS NOT NULL")
     # Summing every column where it is read moves far less than joining each row to its header would.
     numbers = data_cells(sheets.rows_of(sheet_rows, layout.plan_sheet), layout).withColumn("hours", number("value"))

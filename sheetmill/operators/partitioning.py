@@ -21,7 +21,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def is_small(rows: DataFrame, bytes_per_core: int = SMALLEST_SPLIT) -> bool:
     """Whether a frame reads too little for Spark to give every core a part of it."""
-    return not rows.isStreaming and input_bytes(rows) < bytes_per_core * rows.sparkSession.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return not rows.isStreaming and input_bytes(rows) < bytes_per_core * cores
 
 
 def spread(rows: DataFrame, *by: str, bytes_per_core: int = SMALLEST_SPLIT) -> DataFrame:

@@ -25,7 +25,9 @@ def number_readings(plan_lines: DataFrame, rate_lines: DataFrame) -> DataFrame:
     rates = rate_lines.selectExpr("'rate' AS source", "rate AS raw")
     distinct = hours.union(rates).groupBy("source", "raw").agg(F.expr("count(*) AS cells"))
     outcome = F.when(present("raw").isNull(), "missing").when(F.isnull("value"), "rejected").otherwise("number")
-    return distinct.withColumn("value", number("raw")).select("source", "raw", outcome.alias("outcome"), "value", "cells")
+    return distinct.withColumn("value", number("raw")).select(
+        "source", "raw", outcome.alias("outcome"), "value", "cells"
+    )
 
 
 def stale_totals(lines: DataFrame) -> DataFrame:
@@ -33,7 +35,9 @@ def stale_totals(lines: DataFrame) -> DataFrame:
     cells = lines.selectExpr("workbook_id", "row_idx", "stated_hours", "weeks.cell AS cells")
     total = F.aggregate(F.filter(decimals("cells"), counts_as_hours), F.lit(0.0), lambda so_far, hours: so_far + hours)
     # Exploding a single value makes it a column of its own, so the filter does not compute it again.
-    summed = cells.withColumn("stated_hours", number("stated_hours")).withColumn("summed_hours", F.explode(F.array(total)))
+    summed = cells.withColumn("stated_hours", number("stated_hours")).withColumn(
+        "summed_hours", F.explode(F.array(total))
+    )
     gaps = summed.where(F.expr("abs(stated_hours - summed_hours)") > STATED_TOTAL_MARGIN)
     rejected = F.filter("cells", lambda cell: present(cell).isNotNull() & number(cell).isNull())
     return gaps.withColumn("rejected_cells", F.size(rejected).cast("bigint")).drop("cells")
@@ -44,7 +48,9 @@ def _repeat_positions() -> Column:
 
     def repeats(entry: Column, at: Column) -> Column:
         earlier = F.slice("weeks", 1, at)
-        booked = F.exists(earlier, lambda other: (other["week"] == entry["week"]) & counts_as_hours(decimal(other["cell"])))
+        booked = F.exists(
+            earlier, lambda other: (other["week"] == entry["week"]) & counts_as_hours(decimal(other["cell"]))
+        )
         return F.when(booked, at)
 
     has_repeats = F.expr("size(array_distinct(weeks.week)) < size(weeks)")
@@ -66,7 +72,9 @@ def _row_digests(table: DataFrame) -> DataFrame:
     """Each row's SHA-256, over all but its workbook, as four numbers. JSON keeps null apart from any text."""
     content = F.to_json(F.struct(*(name for name in table.columns if name != "workbook_id")))
     digests = table.select("workbook_id", F.sha2(content, 256).alias("digest"))
-    parts = [f"CAST(conv(substr(digest, {16 * part + 1}, 15), 16, 10) AS decimal(20)) AS part_{part}" for part in range(4)]
+    parts = [
+        f"CAST(conv(substr(digest, {16 * part + 1}, 15), 16, 10) AS decimal(20)) AS part_{part}" for part in range(4)
+    ]
     return digests.selectExpr("workbook_id", *parts)
 
 
@@ -89,8 +97,13 @@ def market_cardinalities(lines: DataFrame) -> DataFrame:
     """Estimates of the distinct roles, people and workbooks on lines with hours, per market and overall."""
     counted = {"roles": "role", "people": "staff_name", "workbooks": "workbook_id"}
     sketches = lines.where(pricing.has_hours()).groupBy("market_region").agg(
-        F.expr("count(*) AS lines"), *(F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items())
+        F.expr("count(*) AS lines"),
+        *(F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items()),
+    )
+    overall = sketches.agg(
+        F.lit("all").alias("scope"), *sums("lines"), *(F.hll_union_agg(name).alias(name) for name in counted)
     )
-    overall = sketches.agg(F.lit("all").alias("scope"), *sums("lines"), *(F.hll_union_agg(name).alias(name) for name in counted))
     both = sketches.withColumn("scope", F.lit("market")).unionByName(overall, allowMissingColumns=True)
-    return both.select("scope", "market_region", "lines", *(F.hll_sketch_estimate(name).alias(name) for name in counted))
+    return both.select(
+        "scope", "market_region", "lines", *(F.hll_sketch_estimate(name).alias(name) for name in counted)
+    )

@@ -83,7 +83,9 @@ def add_snippets(hits: DataFrame, documents: DataFrame, files: DataFrame) -> Dat
     texts = with_text(join_on(wanted, documents.select("doc_id", "file_id"), "doc_id"), files)
     passages = F.transform(
         "wanted",
-        lambda token: F.struct(token.alias("first_token"), snippet(F.col("text"), F.col("lowered"), token).alias("snippet")),
+        lambda token: F.struct(
+            token.alias("first_token"), snippet(F.col("text"), F.col("lowered"), token).alias("snippet")
+        ),
     )
     snippets = texts.withColumn("lowered", F.lower("text")).select("doc_id", F.inline(passages))
     return join_on(hits, snippets, ["doc_id", "first_token"], "left")
@@ -92,7 +94,9 @@ def add_snippets(hits: DataFrame, documents: DataFrame, files: DataFrame) -> Dat
 def answer(requests: DataFrame, index: DataFrame, documents: DataFrame, files: DataFrame) -> DataFrame:
     """The ranked hits of every search in `requests`, with snippets. `documents` tells each one's `file_id`."""
     hits = materialize(ranked_hits(materialize(searches(requests), "searches"), index), "hits")
-    return add_snippets(hits, documents, files).select("request_id", "position", "patient_id", "doc_id", "score", "snippet")
+    return add_snippets(hits, documents, files).select(
+        "request_id", "position", "patient_id", "doc_id", "score", "snippet"
+    )
 
 
 def missed_queries(requests: DataFrame, index: DataFrame, patients: DataFrame) -> DataFrame:
@@ -103,7 +107,8 @@ def missed_queries(requests: DataFrame, index: DataFrame, patients: DataFrame) -
     outcomes = join_on(questions, answered.withColumn("hit", F.lit(True)), _QUESTION, "left").groupBy("query").agg(
         *sums("searches", misses="IF(hit, 0, searches)"), F.expr("count_if(hit IS NULL) AS patients")
     )
-    strange = join_on(_with_terms(questions.select("query").distinct()), index.select("term").distinct(), "term", "anti")
+    vocabulary = index.select("term").distinct()
+    strange = join_on(_with_terms(questions.select("query").distinct()), vocabulary, "term", "anti")
     flags = strange.selectExpr("query", "true AS unknown_term").distinct()
     return join_on(outcomes.where("misses > 0"), flags, "query", "left").fillna(False, ["unknown_term"])
 

@@ -45,9 +45,8 @@ def _segments(text: Column, edits: int, slack: int) -> Column:
         return F.xxhash64(length, part, F.substr(text, (start + shift + 1).cast("int"), (end - start).cast("int")))
 
     def of_part(part: Column) -> Column:
-        return F.flatten(
-            F.transform(near, lambda longer: F.transform(near, lambda shift: segment(F.length(text) + longer, part, shift)))
-        )
+        lengths = F.transform(near, lambda longer: F.length(text) + longer)
+        return F.flatten(F.transform(lengths, lambda size: F.transform(near, lambda shift: segment(size, part, shift))))
 
     return F.array_distinct(F.flatten(F.transform(F.lit(list(range(parts))), of_part)))
 
@@ -60,7 +59,8 @@ def near_pairs(
     The texts are in the columns `probe` and `known`, and `known` has each text once per block. The result has
     the columns of both and the `distance`. It is exact, but may list a pair more than once.
     """
-    large = known.groupBy(*block).count().where(F.col("count") > small_block).select(*block, F.lit(True).alias("_large"))
+    sizes = known.groupBy(*block).count()
+    large = sizes.where(F.col("count") > small_block).select(*block, F.lit(True).alias("_large"))
     nothing = F.array().cast("array<bigint>")
 
     def signed(rows: DataFrame, name: str, slack: int) -> DataFrame:
@@ -74,7 +74,8 @@ def near_pairs(
         return sized.withColumn("_signature", F.explode(chosen)).drop("_large")
 
     pairs = join_on(signed(probes, "probe", edits), signed(known, "known", 0), [*block, "_signature"])
-    return pairs.withColumn("distance", F.levenshtein("probe", "known", edits)).where("distance >= 0").drop("_signature")
+    measured = pairs.withColumn("distance", F.levenshtein("probe", "known", edits))
+    return measured.where("distance >= 0").drop("_signature")
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:

@@ -102,7 +102,8 @@ def with_hour_columns(books: DataFrame, sheet_rows: DataFrame, layout: Layout) -
 @cache
 def _first_fault(rules: Callable[[Layout], list[Rule]], layout: Layout) -> Column:
     faults = (
-        F.when(rule.broken, F.struct(F.lit(rule.name).alias("rule"), rule.detail.alias("detail"))) for rule in rules(layout)
+        F.when(rule.broken, F.struct(F.lit(rule.name).alias("rule"), rule.detail.alias("detail")))
+        for rule in rules(layout)
     )
     return F.coalesce(*faults)
 

@@ -70,7 +70,8 @@ def price_wide(
         "client_name": F.lit(layout.unknown_client if client_name is None else client_name),
         "project_title": F.lit(layout.unknown_project if project_title is None else project_title),
     }
-    lines, rates = wide_lines(plan, layout, within), pricing.numeric_rates(wide_card(card, layout, [*within, *card_ids]))
+    lines = wide_lines(plan, layout, within)
+    rates = pricing.numeric_rates(wide_card(card, layout, [*within, *card_ids]))
     matched = pricing.match_rates(lines, rates, [*within, *layout.keys], suffixes=("_x", "_y"))
     split = matched.columns.index("_weeks")
     order = [*matched.columns[:split], "week", "hours", *metadata, *matched.columns[split + 1 :], "total_fees"]

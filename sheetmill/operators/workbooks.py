@@ -58,6 +58,11 @@ class Extract:
     verdicts: Verdicts
 
 
+def validate_sheets(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Verdicts:
+    """Check that each workbook follows the template closely enough to be priced."""
+    return Verdicts.record(validation.verdicts(sheet_rows, layout))
+
+
 def validate_rate_sheets(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Verdicts:
     """Check that each rate sheet has the required columns, whatever the state of the plan."""
     books = sheets.outline(sheets.rows_of(sheet_rows, layout.rate_sheet), layout)
@@ -95,7 +100,7 @@ def priced_rows(sheet_rows: DataFrame, books: DataFrame, layout: Layout = DEFAUL
 
 def price_sheets(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Extract:
     """Validate workbooks that are given as sheet rows, and price the sound ones."""
-    checked = Verdicts.record(validation.verdicts(sheet_rows, layout))
+    checked = validate_sheets(sheet_rows, layout)
     return Extract(priced_rows(sheet_rows, checked.accepted, layout), checked)
 
 
@@ -106,7 +111,7 @@ def read_sheets(files: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
 
 def validate_files(files: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Verdicts:
     """Check that each announced file exists, opens and follows the template."""
-    return Verdicts.record(validation.verdicts(read_sheets(files, layout), layout))
+    return validate_sheets(read_sheets(files, layout), layout)
 
 
 def price_files(files: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Extract:

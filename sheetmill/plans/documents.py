@@ -34,7 +34,8 @@ def document_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DOCUMENT_INGEST_SQL = f"""
-WITH {sql.UPLOADS} SELECT upload_id, doc_id, patient_id, {_VERIFIED_ENCOUNTER}, status, path, size_bytes, text FROM uploads u
+WITH {sql.UPLOADS} SELECT upload_id, doc_id, patient_id, {_VERIFIED_ENCOUNTER}, status, path, size_bytes, text
+FROM uploads u
 """
 
 
@@ -50,7 +51,8 @@ def document_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 DOCUMENT_CATALOG_SQL = f"""
 WITH {sql.CATALOG}
-SELECT doc_id, upload_id, patient_id, {_VERIFIED_ENCOUNTER}, doc_type, tags, path, first_created_at, updated_at FROM catalog u
+SELECT doc_id, upload_id, patient_id, {_VERIFIED_ENCOUNTER}, doc_type, tags, path, first_created_at, updated_at
+FROM catalog u
 """
 
 
@@ -157,12 +159,14 @@ def patient_access_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 PATIENT_ACCESS_AUDIT_SQL = f"""
 WITH {sql.CATALOG}, {sql.REQUESTS}, concerned AS (
-    SELECT r.route, r.caller_id, r.requested_at, c.doc_id, if(r.route = 'search', r.patient_id, c.patient_id) AS patient_id
+    SELECT r.route, r.caller_id, r.requested_at, c.doc_id,
+           if(r.route = 'search', r.patient_id, c.patient_id) AS patient_id
     FROM requests r
     LEFT JOIN requests issuer ON issuer.request_id = r.link_id AND issuer.route = 'document'
     LEFT JOIN catalog c ON c.doc_id = CASE r.route WHEN 'document' THEN r.doc_id WHEN 'download' THEN issuer.doc_id END
 )
-SELECT patient_id, caller_id, count(*) FILTER (route = 'search') AS searches, count(*) FILTER (route = 'document') AS lookups,
+SELECT patient_id, caller_id, count(*) FILTER (route = 'search') AS searches,
+       count(*) FILTER (route = 'document') AS lookups,
        count(*) FILTER (route = 'download') AS downloads, count(DISTINCT doc_id) AS documents,
        min(requested_at) AS first_at, max(requested_at) AS last_at
 FROM concerned SEMI JOIN patients USING (patient_id) GROUP BY ALL

@@ -102,7 +102,8 @@ def override_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 OVERRIDE_IMPACT_SQL = f"""
-WITH {sql.PRICED}, rated AS (SELECT *, {sql.number("final_billable_rate")} AS final_rate FROM priced WHERE rate IS NOT NULL)
+WITH {sql.PRICED}, rated AS (SELECT *, {sql.number("final_billable_rate")} AS final_rate FROM priced
+WHERE rate IS NOT NULL)
 SELECT workbook_id,
        CASE WHEN {sql.number("bill_rate_override")} IS NOT NULL THEN 'rate'
             WHEN {sql.number("discount_override")} IS NOT NULL THEN 'discount' ELSE 'none' END AS kind,

@@ -24,7 +24,8 @@ WITH {sql.ENTRIES}, {sql.BOOKS}, steps AS (
 ), sides AS (
     SELECT s.*, {sql.KEYS}, week, max(hours) FILTER (planned_in = previous_id) AS old_hours,
            max(hours) FILTER (planned_in = workbook_id) AS new_hours
-    FROM steps s JOIN (SELECT workbook_id, unnest([workbook_id, previous_id]) AS planned_in FROM steps) USING (workbook_id)
+    FROM steps s JOIN (SELECT workbook_id, unnest([workbook_id, previous_id]) AS planned_in FROM steps)
+         USING (workbook_id)
     JOIN planned USING (planned_in) GROUP BY ALL
 )
 SELECT * EXCLUDE (old_hours, new_hours),
@@ -45,8 +46,10 @@ WITH {sql.CARD}, {sql.BOOKS}, rates AS (
     SELECT project_id, revision, {sql.KEYS}, level, arg_min(rate, rate_row) AS rate
     FROM card JOIN books USING (workbook_id) WHERE rate IS NOT NULL GROUP BY ALL
 ), runs AS (
-    SELECT project_id, {sql.KEYS}, level, min(revision)::INT AS first_revision, max(revision)::INT AS last_revision, rate
-    FROM (SELECT *, revision - row_number() OVER (PARTITION BY project_id, {sql.KEYS}, level, rate ORDER BY revision) AS run
+    SELECT project_id, {sql.KEYS}, level, min(revision)::INT AS first_revision, max(revision)::INT AS last_revision,
+           rate
+    FROM (SELECT *, revision - row_number() OVER (PARTITION BY project_id, {sql.KEYS}, level,
+    rate ORDER BY revision) AS run
           FROM rates)
     GROUP BY project_id, {sql.KEYS}, level, rate, run
 )
@@ -73,7 +76,8 @@ WITH RECURSIVE uses AS (
     SELECT src AS name, min(dst) AS client_key, count(*) AS names FROM reach GROUP BY src
 )
 SELECT * FROM keyed
-JOIN (SELECT client_key, count(DISTINCT project_id) AS projects FROM keyed JOIN uses USING (name) GROUP BY ALL) USING (client_key)
+JOIN (SELECT client_key, count(DISTINCT project_id) AS projects FROM keyed JOIN uses USING (name) GROUP BY ALL)
+     USING (client_key)
 """
 
 
@@ -113,8 +117,10 @@ WITH RECURSIVE traced AS (
     SELECT workbook_id, workbook_id AS root_id, 0 AS depth, copied_from IS NOT NULL AS source_lost
     FROM plan_books WHERE copied_from IS NULL OR copied_from NOT IN (SELECT workbook_id FROM plan_books)
     UNION ALL
-    SELECT b.workbook_id, t.root_id, t.depth + 1, t.source_lost FROM traced t JOIN plan_books b ON b.copied_from = t.workbook_id
+    SELECT b.workbook_id, t.root_id, t.depth + 1, t.source_lost
+    FROM traced t JOIN plan_books b ON b.copied_from = t.workbook_id
 )
 SELECT workbook_id, root_id, depth, source_lost, family_size
-FROM plan_books LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY root_id) AS family_size FROM traced) USING (workbook_id)
+FROM plan_books LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY root_id) AS family_size FROM traced)
+     USING (workbook_id)
 """

@@ -17,7 +17,8 @@ SHEET_CATALOG_SQL = f"""
 WITH {sql.HEADERS}
 SELECT workbook_id, sheet_idx, sheet_name, sheet AS tag, count(*) OVER (PARTITION BY workbook_id)::INT AS sheet_count,
        coalesce(last_row, 0) AS last_row
-FROM tabs LEFT JOIN (SELECT workbook_id, sheet_idx, max(row_idx) AS last_row FROM grid GROUP BY ALL) USING (workbook_id, sheet_idx)
+FROM tabs LEFT JOIN (SELECT workbook_id, sheet_idx, max(row_idx) AS last_row FROM grid GROUP BY ALL)
+     USING (workbook_id, sheet_idx)
 """
 
 
@@ -32,7 +33,8 @@ WITH {sql.HEADERS}, widths AS (
     FROM grid WHERE value IS NOT NULL AND row_idx BETWEEN 1 AND 35 GROUP BY ALL
 )
 SELECT workbook_id, sheet_idx, sheet_name, row_idx,
-       list_transform(cells[:width], lambda cell, place: if(kinds[place] = 'error', NULL, {sql.present("cell")})) AS cells
+       list_transform(cells[:width], lambda cell,
+       place: if(kinds[place] = 'error', NULL, {sql.present("cell")})) AS cells
 FROM sheet_rows JOIN widths USING (workbook_id, sheet_idx, row_idx)
 """
 
@@ -72,8 +74,10 @@ WITH {sql.HEADERS}, candidates AS (
     HAVING bool_or(name = 'market_region' OR (name = 'market' AND sheet = 'plan')) AND bool_or(name = 'department')
        AND bool_or(name = 'role' OR (name = 'title' AND sheet = 'rate'))
 )
-SELECT workbook_id, sheet, header_row::BIGINT AS expected_row, min(row_idx) AS found_row, min(row_idx) - header_row AS shift
-FROM tabs LEFT JOIN candidates USING (workbook_id, sheet) WHERE sheet IS NOT NULL GROUP BY workbook_id, sheet, header_row
+SELECT workbook_id, sheet, header_row::BIGINT AS expected_row, min(row_idx) AS found_row,
+       min(row_idx) - header_row AS shift
+FROM tabs LEFT JOIN candidates USING (workbook_id, sheet) WHERE sheet IS NOT NULL
+GROUP BY workbook_id, sheet, header_row
 """
 
 

@@ -13,7 +13,8 @@ _WORKBOOKS = "workbooks AS (SELECT workbook_id FROM plan_lines UNION SELECT work
 
 _KEY_VALUES = f"""{sql.CARD}, {sql.ENTRIES}, key_values AS (
     SELECT DISTINCT * FROM (
-        SELECT workbook_id, 'plan' AS side, {sql.KEYS} FROM entries UNION SELECT workbook_id, 'rate', {sql.KEYS} FROM card
+        SELECT workbook_id, 'plan' AS side, {sql.KEYS} FROM entries UNION SELECT workbook_id, 'rate', {sql.KEYS}
+        FROM card
     ) UNPIVOT (value FOR key_name IN ({sql.KEYS}))
 )"""
 
@@ -24,7 +25,9 @@ def _lines_and_rates(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
 
 def unmatched_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The planned hours for which the workbook's card has no row."""
-    long = pricing.unpivot_hours(matching.unmatched_lines(inputs.stored_lines(spark, folder), inputs.card(spark, folder)))
+    long = pricing.unpivot_hours(
+        matching.unmatched_lines(inputs.stored_lines(spark, folder), inputs.card(spark, folder))
+    )
     return long.select("workbook_id", "row_idx", "week_pos", *KEYS, "week", "hours")
 
 
@@ -83,7 +86,8 @@ def key_cardinality(spark: SparkSession, folder: str) -> DataFrame:
 
 KEY_CARDINALITY_SQL = f"""
 WITH {_KEY_VALUES}, {_WORKBOOKS}, lists AS (
-    SELECT *, unnest({sql.KEY_HEADERS}) AS key_name FROM (SELECT workbook_id, unnest(['plan', 'rate']) AS side FROM workbooks)
+    SELECT *, unnest({sql.KEY_HEADERS}) AS key_name
+    FROM (SELECT workbook_id, unnest(['plan', 'rate']) AS side FROM workbooks)
 )
 SELECT workbook_id, side, key_name, count(value) AS distinct_values
 FROM lists LEFT JOIN key_values USING (workbook_id, side, key_name) GROUP BY ALL
@@ -132,7 +136,8 @@ def head_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 HEAD_SAMPLE_SQL = f"""
 WITH {sql.PRICED}, stages AS (
-    SELECT 'priced' AS stage, workbook_id, week_pos, row_idx, rate_row, {sql.KEYS}, week, hours, rate, total_fees FROM priced
+    SELECT 'priced' AS stage, workbook_id, week_pos, row_idx, rate_row, {sql.KEYS}, week, hours, rate, total_fees
+    FROM priced
     UNION ALL BY NAME SELECT 'plan_long' AS stage, workbook_id, week_pos, row_idx, {sql.KEYS}, week, hours FROM entries
     UNION ALL BY NAME SELECT 'rate_card' AS stage, workbook_id, rate_row, {sql.KEYS}, rate FROM card
 )

@@ -19,7 +19,8 @@ WITH {sql.ENTRIES}, texts AS (
     SELECT 'hours' AS source, cell AS raw FROM week_cells UNION ALL SELECT 'rate', rate FROM rate_lines
 )
 SELECT source, raw,
-       CASE WHEN {sql.present("raw")} IS NULL THEN 'missing' WHEN value IS NULL THEN 'rejected' ELSE 'number' END AS outcome,
+       CASE WHEN {sql.present("raw")} IS NULL THEN 'missing' WHEN value IS NULL THEN 'rejected'
+            ELSE 'number' END AS outcome,
        value, cells
 FROM (SELECT source, raw, {sql.number("raw")} AS value, count(*) AS cells FROM texts GROUP BY source, raw)
 """

@@ -86,7 +86,8 @@ WITH {sql.PRICED}, unmatched AS (
      AND {sql.folded("c.market_region")} IS NOT DISTINCT FROM {sql.folded("u.market_region")}
      AND {sql.folded("c.department")} IS NOT DISTINCT FROM {sql.folded("u.department")}
 ), best AS (
-    SELECT *, if(typed = meant, 0, levenshtein(translate(typed, letters, bytes), translate(meant, letters, bytes)))::INT AS distance
+    SELECT *, if(typed = meant, 0, levenshtein(translate(typed, letters, bytes), translate(meant, letters, bytes)))::INT
+           AS distance
     FROM pairs WHERE distance <= 2
     QUALIFY row_number() OVER (PARTITION BY workbook_id, {sql.KEYS} ORDER BY distance, rate_row) = 1
 )
@@ -101,7 +102,8 @@ def rate_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 RATE_OUTLIERS_SQL = f"""
 WITH {sql.CARD}
-SELECT workbook_id, rate_row, {sql.KEYS}, level, rate, median(rate) OVER peer AS median_rate, count(*) OVER peer AS peers
+SELECT workbook_id, rate_row, {sql.KEYS}, level, rate, median(rate) OVER peer AS median_rate,
+       count(*) OVER peer AS peers
 FROM card WHERE rate IS NOT NULL WINDOW peer AS (PARTITION BY {sql.KEYS}, level)
 QUALIFY peers >= 5 AND (rate > 2 * median_rate OR rate < median_rate / 2)
 """

@@ -34,9 +34,11 @@ _CARD = f"""card AS (
 _LONG = f"""{_METADATA}, described AS (
     SELECT workbook_id, row_idx, {_picked(*DEFAULT_LAYOUT.keys)},
            coalesce(list({{'name': name, 'value': value}} ORDER BY col_idx)
-                    FILTER (name NOT IN ('market_region', 'department', 'role', 'client_name', 'project_title')), []) AS attrs
+                    FILTER (name NOT IN ('market_region', 'department', 'role', 'client_name', 'project_title')),
+                    []) AS attrs
     FROM (SELECT DISTINCT workbook_id, sheet, row_idx FROM hour_cells) JOIN headers USING (workbook_id, sheet)
-    LEFT JOIN (SELECT workbook_id, sheet, row_idx, col_idx, value FROM data) USING (workbook_id, sheet, row_idx, col_idx)
+    LEFT JOIN (SELECT workbook_id, sheet, row_idx, col_idx, value FROM data)
+         USING (workbook_id, sheet, row_idx, col_idx)
     WHERE NOT is_week GROUP BY workbook_id, row_idx
 ), long AS (
     SELECT workbook_id, row_idx, col_idx, {sql.KEYS}, name AS week, hours, client_name, project_title, attrs
@@ -94,7 +96,8 @@ def check_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
 CHECK_SHEETS_SQL = f"""
 WITH {sql.HEADERS}, checked AS (
-    SELECT *, list_filter([{sql.RATE_SHEET}, {sql.PLAN_SHEET}], lambda name: NOT list_contains(available, name)) AS missing
+    SELECT *, list_filter([{sql.RATE_SHEET}, {sql.PLAN_SHEET}],
+           lambda name: NOT list_contains(available, name)) AS missing
     FROM (SELECT workbook_id, list(sheet_name ORDER BY sheet_idx) AS available FROM tabs GROUP BY workbook_id)
 )
 SELECT workbook_id, len(missing) = 0 AS passed, missing, available FROM checked
@@ -116,10 +119,12 @@ WITH {sql.HEADERS}, repeats AS (
     SELECT workbook_id, sheet, names AS available, coalesce(repeated, []) AS repeated,
            list_filter(if(sheet = 'rate', {sql.RATE_HEADERS}, {sql.KEY_HEADERS}),
                        lambda name: NOT list_contains(names, name)) AS missing,
-           list_filter(['_merge', 'hours', 'rate', 'week'], lambda name: sheet = 'plan' AND list_contains(names, name)) AS reserved
+           list_filter(['_merge', 'hours', 'rate', 'week'],
+           lambda name: sheet = 'plan' AND list_contains(names, name)) AS reserved
     FROM listed LEFT JOIN repeats USING (workbook_id, sheet)
 )
-SELECT workbook_id, sheet, len(missing || repeated || reserved) = 0 AS passed, missing, repeated, reserved, available FROM checked
+SELECT workbook_id, sheet, len(missing || repeated || reserved) = 0 AS passed, missing, repeated, reserved, available
+FROM checked
 """
 
 
@@ -131,7 +136,8 @@ def check_periods(spark: SparkSession, folder: str) -> DataFrame:
 
 CHECK_PERIODS_SQL = f"""
 WITH {sql.HEADERS}
-SELECT workbook_id, len(weeks) > 0 AS passed, len(weeks)::INT AS week_count, names AS available FROM listed WHERE sheet = 'plan'
+SELECT workbook_id, len(weeks) > 0 AS passed, len(weeks)::INT AS week_count, names AS available FROM listed
+WHERE sheet = 'plan'
 """
 
 
@@ -145,14 +151,15 @@ WITH {sql.VERDICTS}, idle AS (
     SELECT workbook_id, list(name ORDER BY col_idx) AS empty_weeks
     FROM headers ANTI JOIN hour_cells USING (workbook_id, col_idx) WHERE sheet = 'plan' AND is_week GROUP BY workbook_id
 )
-SELECT workbook_id, workbook_id IN (SELECT workbook_id FROM hour_cells) AS passed, coalesce(empty_weeks, []) AS empty_weeks
+SELECT workbook_id, workbook_id IN (SELECT workbook_id FROM hour_cells) AS passed,
+       coalesce(empty_weeks, []) AS empty_weeks
 FROM plan_checks LEFT JOIN idle USING (workbook_id)
 """
 
 
 def validate_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The first structural check that each workbook fails, if any. Also writes the table of violations."""
-    verdicts = workbooks.Verdicts.record(validation.verdicts(inputs.sheet_rows(spark, folder)))
+    verdicts = workbooks.validate_sheets(inputs.sheet_rows(spark, folder))
     verdicts.write_violations(scratch_path(spark, "violations"))
     return verdicts.table.selectExpr("workbook_id", "rule IS NULL AS valid", "rule")
 
@@ -197,16 +204,18 @@ def priced_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
 PRICED_SHEETS_SQL = f"""
 WITH {sql.VERDICTS}, {_CARD}, {_LONG}, priced AS (
-    SELECT l.*, c.rate_row, c.level, {sql.number("c.rate")} AS rate, c.cost_rate, hours * {sql.number("c.rate")} AS total_fees
+    SELECT l.*, c.rate_row, c.level, {sql.number("c.rate")} AS rate, c.cost_rate,
+           hours * {sql.number("c.rate")} AS total_fees
     FROM long l LEFT JOIN card c ON {sql.same("l", "c")}
 )
-SELECT workbook_id, row_idx, col_idx, {sql.PRICED_COLUMNS} FROM priced JOIN verdicts USING (workbook_id) WHERE rule IS NULL
+SELECT workbook_id, row_idx, col_idx, {sql.PRICED_COLUMNS} FROM priced JOIN verdicts USING (workbook_id)
+WHERE rule IS NULL
 """
 
 
 def suffix_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid workbook's output columns, with names that both its plan and its card use told apart."""
-    verdicts = workbooks.Verdicts.record(validation.verdicts(inputs.sheet_rows(spark, folder)))
+    verdicts = workbooks.validate_sheets(inputs.sheet_rows(spark, folder))
     return flatten.output_columns(verdicts.accepted).select("workbook_id", "position", "column_name", "source")
 
 
@@ -216,7 +225,8 @@ WITH {sql.VERDICTS}, outputs AS (
            list_transform(dimensions, lambda name: [
                if(name IN ('level', 'cost rate'), name || '_x', name),
                if(name IN ('client_name', 'project_title', 'total_fees'), 'derived', 'plan')])
-           || [[name, 'derived'] FOR name IN ['week', 'hours', 'client_name', 'project_title'] IF NOT list_contains(names, name)]
+           || [[name, 'derived'] FOR name IN ['week', 'hours', 'client_name',
+           'project_title'] IF NOT list_contains(names, name)]
            || [[if(list_contains(names, name), name || '_y', name), 'card'] FOR name IN ['level', 'rate', 'cost rate']]
            || [[name, 'derived'] FOR name IN ['total_fees'] IF NOT list_contains(names, name)] AS output
     FROM plan_checks JOIN verdicts USING (workbook_id) WHERE rule IS NULL

@@ -85,17 +85,19 @@ BOOKS = f"""books AS (
 )"""
 
 ENTRIES = f"""lines AS (
-    SELECT * REPLACE ({cleaned("market_region", "department", "role", "category", "team", "specialization", "staff_name")})
+    SELECT * REPLACE ({cleaned(*DEFAULT_LAYOUT.keys, "category", "team", "specialization", "staff_name")})
     FROM plan_lines
 ), week_cells AS (
-    SELECT * EXCLUDE (weeks, notes), unnest(weeks, recursive := true), (generate_subscripts(weeks, 1) - 1)::INT AS week_pos
+    SELECT * EXCLUDE (weeks, notes), unnest(weeks, recursive := true),
+           (generate_subscripts(weeks, 1) - 1)::INT AS week_pos
     FROM lines
 ), entries AS (
     SELECT * FROM (SELECT *, {number("cell")} AS hours FROM week_cells) WHERE hours <> 0
 )"""
 
 PRICED = f"""{CARD}, {ENTRIES}, priced AS (
-    SELECT e.* EXCLUDE (cost_rate), c.rate_row, c.level, c.rate_text, c.rate, c.cost_rate, e.hours * c.rate AS total_fees
+    SELECT e.* EXCLUDE (cost_rate), c.rate_row, c.level, c.rate_text, c.rate, c.cost_rate,
+           e.hours * c.rate AS total_fees
     FROM entries e LEFT JOIN card c ON {same("e", "c")}
 )"""
 
@@ -154,7 +156,8 @@ KEY_HEADERS = "['market_region', 'department', 'role']"
 VERDICTS = f"""{HEADERS}, hour_cells AS (
     SELECT * FROM (SELECT *, {number("value")} AS hours FROM data WHERE sheet = 'plan' AND is_week) WHERE hours <> 0
 ), rate_checks AS (
-    SELECT workbook_id, list_sort(list_filter(names, lambda name: name IN {RATE_HEADERS})) = list_sort({RATE_HEADERS}) AS sound
+    SELECT workbook_id, list_sort(list_filter(names, lambda name: name IN {RATE_HEADERS})) = list_sort({RATE_HEADERS})
+           AS sound
     FROM listed WHERE sheet = 'rate'
 ), plan_checks AS (
     SELECT *, list_has_all(names, {KEY_HEADERS}) AND len(list_distinct(names)) = len(names)
@@ -174,7 +177,8 @@ VERDICTS = f"""{HEADERS}, hour_cells AS (
 UPLOADS = """uploads AS (
     SELECT u.*, f.path, octet_length(f.content) AS size_bytes,
            CASE WHEN f.media_type = 'text/plain' THEN try(decode(f.content)) END AS text,
-           CASE WHEN p.patient_id IS NULL THEN 'no_patient' WHEN f.file_id IS NULL THEN 'no_file' ELSE 'accepted' END AS status
+           CASE WHEN p.patient_id IS NULL THEN 'no_patient' WHEN f.file_id IS NULL THEN 'no_file'
+                ELSE 'accepted' END AS status
     FROM (SELECT DISTINCT * FROM doc_uploads) u
     LEFT JOIN patients p ON p.patient_id = u.patient_id LEFT JOIN doc_files f ON f.file_id = u.file_id
 )"""

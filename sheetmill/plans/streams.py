@@ -27,7 +27,9 @@ def stream_workbook_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_client_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The running rows, hours and fees per client once all plan lines have streamed in."""
-    job = partial(ClientTotals, scratch_path(spark, "client-totals"), *read_tables(spark, folder, "rate_lines", "plan_books"))
+    job = partial(
+        ClientTotals, scratch_path(spark, "client-totals"), *read_tables(spark, folder, "rate_lines", "plan_books")
+    )
     return replay(_line_feed(spark, folder), job).totals()
 
 
@@ -45,7 +47,9 @@ def stream_unmatched_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return replay(_line_feed(spark, folder), job).alerts()
 
 
-STREAM_UNMATCHED_ALERTS_SQL = f"WITH {sql.PRICED} SELECT DISTINCT workbook_id, {sql.KEYS} FROM priced WHERE rate_row IS NULL"
+STREAM_UNMATCHED_ALERTS_SQL = f"""
+WITH {sql.PRICED} SELECT DISTINCT workbook_id, {sql.KEYS} FROM priced WHERE rate_row IS NULL
+"""
 
 
 def stream_latest_revision(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,14 +85,17 @@ def stream_intake_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 STREAM_INTAKE_WINDOWS_SQL = """
 SELECT created_at::DATE::TIMESTAMP AS window_start, channel, count(*) AS uploads,
-       count(*) FILTER (received_at > created_at + INTERVAL 1 HOUR) AS late_uploads, max(received_at) AS last_received_at
+       count(*) FILTER (received_at > created_at + INTERVAL 1 HOUR) AS late_uploads,
+       max(received_at) AS last_received_at
 FROM (SELECT DISTINCT * FROM doc_uploads) GROUP BY ALL
 """
 
 
 def stream_link_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every download in the request log, matched to the request that issued its ten-minute link."""
-    return replay(read_table(spark, folder, "api_requests"), partial(LinkAudit, spark, scratch_path(spark, "link-audit"))).audit()
+    return replay(
+        read_table(spark, folder, "api_requests"), partial(LinkAudit, spark, scratch_path(spark, "link-audit"))
+    ).audit()
 
 
 STREAM_LINK_AUDIT_SQL = f"""

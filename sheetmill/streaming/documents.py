@@ -63,15 +63,16 @@ class IntakeWindows(StreamJob):
     """Counts uploads and late uploads per day and channel, revising a stored day when rows for it arrive late.
 
     By default no row is ever too late, so Spark's state holds every upload id, on disk if the session
-    comes from `build_session`. A feed that repeats rows only within a known time can pass it as `repeats_within`, such as `30 days`,
-    and ids are then forgotten after that long.
+    comes from `build_session`. A feed that repeats rows only within a known time can pass it as `repeats_within`,
+    such as `30 days`, and ids are then forgotten after that long.
     """
 
     output_mode = "update"
 
     _DAYS = Table(
         "days",
-        "window_start timestamp_ntz, channel string, uploads bigint, late_uploads bigint, last_received_at timestamp_ntz",
+        "window_start timestamp_ntz, channel string, uploads bigint, late_uploads bigint, "
+        "last_received_at timestamp_ntz",
         key=("window_start", "channel"),
     )
 

@@ -22,7 +22,9 @@ def _of_batch(table: DataFrame, batch: DataFrame) -> DataFrame:
 class WorkbookIntake(StreamJob):
     """Prices .xlsx files as they land. Each ends up in the `ledger` exactly once, as rows or in its quarantine."""
 
-    def __init__(self, spark: SparkSession, root: str, layout: Layout = DEFAULT_LAYOUT, id_type: str = "bigint") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, layout: Layout = DEFAULT_LAYOUT, id_type: str = "bigint"
+    ) -> None:
         super().__init__(root)
         self.ledger = WorkbookLedger(spark, self.root, layout, id_type)
 

@@ -43,12 +43,16 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_rows(actual: DataFrame | pa.Table | Iterable[tuple], expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_rows(
+    actual: DataFrame | pa.Table | Iterable[tuple], expected: DataFrame | pa.Table | Iterable[tuple]
+) -> None:
     """Fail unless both hold the same rows, each equally often."""
     got, wanted = sorted(rows_of(actual), key=_order), sorted(rows_of(expected), key=_order)
     for one, other in zip(got, wanted):
         assert one == other or (len(one) == len(other) and all(map(_same, one, other))), f"got {one}, expected {other}"
-    assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}: {(got[len(wanted):] + wanted[len(got):])[:3]}"
+    assert len(got) == len(
+        wanted
+    ), f"got {len(got)} rows, expected {len(wanted)}: {(got[len(wanted):] + wanted[len(got):])[:3]}"
 
 
 def _amounts(table: pa.Table) -> pa.Table:

@@ -30,7 +30,9 @@ HOURS = [
     "inf", "NaN", "1,000", "$5", "-", ".", "1.2.3", "1-2", f"8{NO_BREAK}", "\x018", "٨", "N/A", "", " ", None, None,
 ]
 RATE_TEXTS = ["100", "100", "100", "110", "120.5", " 90 ", "1000", "0", "-5", "TBD", "$150", "1e999", "NaN", "", None]
-CLIENTS = ["Acme", " acme ", "ACME", f"Acme{NO_BREAK}", "Bolt", 'Cog, "Inc"\nLtd', "Dyn", "Ébène", "  ", "N/A", " N/A", None]
+CLIENTS = [
+    "Acme", " acme ", "ACME", f"Acme{NO_BREAK}", "Bolt", 'Cog, "Inc"\nLtd', "Dyn", "Ébène", "  ", "N/A", " N/A", None
+]
 WORDS = ["fever", "Fever", "X-ray", "b12", "2.5", "naïve", "NAÏVE", "осмотр", "検査", "🩺", "the", "the", "feverish", "_"]
 
 _HEADER = ["Role", "Market", "Department", "Cost Rate", "Total Hours", 1, 2, 3]
@@ -39,10 +41,20 @@ _HEADER = ["Role", "Market", "Department", "Cost Rate", "Total Hours", 1, 2, 3]
 WORKBOOKS = [
     (None, golden()),
     (None, golden()),
-    (None, {PLAN: golden()[PLAN], "Notes": {}, RATES: golden(rates={5: ["US", "Design", None, "Designer", 7, None]})[RATES]}),
+    (
+        None,
+        {
+            PLAN: golden()[PLAN],
+            "Notes": {},
+            RATES: golden(rates={5: ["US", "Design", None, "Designer", 7, None]})[RATES],
+        },
+    ),
     (None, {PLAN: golden()[PLAN], RATES: {4: golden()[RATES][4]}}),
     (None, golden(plan={1: [None, "   "], 2: [None, 123], 36: [None, None, None, None, None, 99], 37: [None, "NA"]})),
-    (None, golden(plan={1: [None, Error("#REF!")], 2: [None, ' a, "b"\r\nc\\ '], 35: ["x", None, None, 1, 1, Error("5")]})),
+    (
+        None,
+        golden(plan={1: [None, Error("#REF!")], 2: [None, ' a, "b"\r\nc\\ '], 35: ["x", None, None, 1, 1, Error("5")]}),
+    ),
     (None, golden(extra=[(1, 7), (1, 7), ("04", 2), (2025, " 3 "), (1.5, 1), (-1, 1), ("Week 4", -6), ("wk5", "x")])),
     (None, golden(extra=[(datetime(2025, 1, 6), 4), (datetime(2025, 1, 6), 4), (None, "stray"), ("NA", True)])),
     (None, golden(extra=[("Level", "L1"), ("Client_Name", "other"), ("total_fees", 1), ("Total Fees", 2)])),
@@ -97,7 +109,9 @@ def _plans(chance: random.Random) -> dict[str, list[tuple]]:
 
     def card_row() -> tuple:
         market, department, role = key()
-        filled = market, department, pick(["Mid", "Mid", "Mid", "Lead", "n/a"]), role, pick(RATE_TEXTS), pick(RATE_TEXTS)
+        filled = market, department, pick(
+            ["Mid", "Mid", "Mid", "Lead", "n/a"]
+        ), role, pick(RATE_TEXTS), pick(RATE_TEXTS)
         return pick([filled] * 12 + [(None, "", "NA", None, None, "nan"), (None, None, None, None, "75", "30")])
 
     def line(workbook: int, row: int) -> tuple:
@@ -106,7 +120,9 @@ def _plans(chance: random.Random) -> dict[str, list[tuple]]:
         person = pick(["Sam Oak", " sam oak", "Lee", "TBD", " ", None])
         rates = [pick(["0.1", "95", None, None, "x"]) for _ in range(5)]
         described = pick([key()] * 9 + [(None, None, None)])
-        return workbook, row, *described, pick(["Build", "null"]), None, "", person, *rates, pick(HOURS), None, "n" * 3000, weeks
+        return workbook, row, *described, pick(
+            ["Build", "null"]
+        ), None, "", person, *rates, pick(HOURS), None, "n" * 3000, weeks
 
     def day() -> datetime:
         return NEW_YEAR + timedelta(days=pick([0, 50, 91, 91, 200, 366]))
@@ -119,7 +135,15 @@ def _plans(chance: random.Random) -> dict[str, list[tuple]]:
     rates += [(copy, *row[1:]) for copy in (30, 31) for row in rates if row[0] == 5]
     parents = {1: None, 2: 999, 20: 21, 21: 22, 22: 20, 23: 22, 24: 24}
     books = [
-        (book, pick([1, 1, 1, 2, 3, book, book]), parents.get(book, book - 1), pick(CLIENTS), pick(CLIENTS), pick([day(), day(), None]), day())
+        (
+            book,
+            pick([1, 1, 1, 2, 3, book, book]),
+            parents.get(book, book - 1),
+            pick(CLIENTS),
+            pick(CLIENTS),
+            pick([day(), day(), None]),
+            day(),
+        )
         for book in range(1, 31)
         if book != 17
     ]
@@ -131,7 +155,10 @@ def _documents(chance: random.Random) -> dict[str, list[tuple]]:
     pick = chance.choice
     texts = [" ".join(chance.choices(WORDS, k=pick([1, 3, 8, 70]))).encode() for _ in range(30)]
     contents = [*texts, b"", b" ?! ", b"caf\xe9 fever", b"\xed\xa0\x80", ("word " * 20_000 + "needle").encode()]
-    files = [(number, f"in/{number}", pick(["text/plain"] * 9 + [None, "TEXT/PLAIN"]), body) for number, body in enumerate(contents)]
+    files = [
+        (number, f"in/{number}", pick(["text/plain"] * 9 + [None, "TEXT/PLAIN"]), body)
+        for number, body in enumerate(contents)
+    ]
     patient_ids = [1, 1, 1, 1, 2, 3, 4, 99, None]
 
     def upload(number: int) -> tuple:
@@ -145,13 +172,19 @@ def _documents(chance: random.Random) -> dict[str, list[tuple]]:
 
     def request(number: int) -> tuple:
         moment = NEW_YEAR + timedelta(minutes=pick([0, 5, 10, 20]), microseconds=pick([0, 0, 1]))
-        asked = pick([", ".join(chance.choices(WORDS, k=pick([1, 1, 2, 3])))] * 6 + ["needle", "unheard fever", "?!", "", None])
+        asked = pick(
+            [", ".join(chance.choices(WORDS, k=pick([1, 1, 2, 3])))] * 6 + ["needle", "unheard fever", "?!", "", None]
+        )
         route = pick(["search", "search", "document", "download", "health"])
-        return number, pick([1, 1, 2, 3]), route, pick(patient_ids), asked, pick([*range(75), None]), pick([*range(60), None]), moment, moment
+        return number, pick([1, 1, 2, 3]), route, pick(patient_ids), asked, pick(
+            [*range(75), None]
+        ), pick([*range(60), None]), moment, moment
 
     uploads, requests = [upload(number) for number in range(160)], [request(number) for number in range(400)]
     return {
-        "patients": [(1, "north", None), (2, "north", NEW_YEAR), (3, "south", None), (4, "south", None), (5, "west", None)],
+        "patients": [
+            (1, "north", None), (2, "north", NEW_YEAR), (3, "south", None), (4, "south", None), (5, "west", None)
+        ],
         "encounters": [(1, 1, None), (2, 2, NEW_YEAR), (3, 99, None)],
         "doc_files": files,
         "doc_uploads": uploads + chance.choices(uploads, k=40),
@@ -166,7 +199,9 @@ def _workbooks() -> dict[str, list[tuple]]:
         for number, content in enumerate(contents)
     ]
     rows = [row for number, (_, book) in enumerate(WORKBOOKS) for row in as_sheet_rows(number, book)]
-    rows += [(0, 2, PLAN, 40, ["", "x", None, "", "", "7", "", "", "", ""], [None] * 10), (0, 3, "Loose", 1, ["y"], [None])]
+    rows += [
+        (0, 2, PLAN, 40, ["", "x", None, "", "", "7", "", "", "", ""], [None] * 10), (0, 3, "Loose", 1, ["y"], [None])
+    ]
     return {"workbook_files": files, "sheet_rows": rows}
 
 

@@ -19,6 +19,7 @@ from sheetmill.layout import DEFAULT_LAYOUT
 
 RATES, PLAN = DEFAULT_LAYOUT.rate_sheet, DEFAULT_LAYOUT.plan_sheet
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
@@ -108,7 +109,7 @@ def relationships(*links: tuple[str, str]) -> str:
         f'<Relationship Id="r{number}" Type="{LINKS}/{kind}" Target="{target}"/>'
         for number, (kind, target) in enumerate(links, start=1)
     )
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{items}</Relationships>'
+    return f'<Relationships xmlns="{PACKAGE}">{items}</Relationships>'
 
 
 def package(sheets: dict[str, str], strings: str = "", styles: str = "", settings: str = "") -> dict[str, str]:
@@ -119,7 +120,9 @@ def package(sheets: dict[str, str], strings: str = "", styles: str = "", setting
     return {
         "_rels/.rels": relationships(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{settings}<sheets>{tabs}</sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": relationships(*links, ("sharedStrings", "sharedStrings.xml"), ("styles", "styles.xml")),
+        "xl/_rels/workbook.xml.rels": relationships(
+            *links, ("sharedStrings", "sharedStrings.xml"), ("styles", "styles.xml")
+        ),
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{strings}</sst>',
         "xl/styles.xml": f'<styleSheet xmlns="{MAIN}">{styles}</styleSheet>',
         **{
@@ -162,7 +165,9 @@ def naive_sheet_rows(workbook_id: int, content: bytes) -> list[tuple]:
     def text_of(node, tag: str) -> str:
         return "".join(piece.data for found in node.getElementsByTagName(tag) for piece in found.childNodes)
 
-    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in find("_rels/workbook.xml.rels", "Relationship")}
+    targets = {
+        link.getAttribute("Id"): link.getAttribute("Target") for link in find("_rels/workbook.xml.rels", "Relationship")
+    }
     shared = "xl/sharedStrings.xml" in source.namelist()
     strings = [text_of(item, "t") for item in find("sharedStrings.xml", "si")] if shared else []
     codes = {one.getAttribute("numFmtId"): one.getAttribute("formatCode") for one in find("styles.xml", "numFmt")}
@@ -193,5 +198,7 @@ def naive_sheet_rows(workbook_id: int, content: bytes) -> list[tuple]:
                 grid.setdefault(int(number), {})[column] = value_of(cell)
         for number, found in grid.items() or [(None, {})]:
             cells = [found.get(at, (None, "blank")) for at in range(max(found, default=-1) + 1)]
-            rows.append((workbook_id, index, tab.getAttribute("name"), number, [c[0] for c in cells], [c[1] for c in cells]))
+            rows.append(
+                (workbook_id, index, tab.getAttribute("name"), number, [c[0] for c in cells], [c[1] for c in cells])
+            )
     return rows

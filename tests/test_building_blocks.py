@@ -41,11 +41,23 @@ def test_components_of_chains_hubs_and_tangles(spark):
     chain = chance.sample(range(200), 200)
     edges = [*itertools.pairwise(chain), *((999, leaf) for leaf in range(300, 500)), (7, 7), (2000, 2000)]
     edges += [(chance.randrange(1000, 1200), chance.randrange(1000, 1200)) for _ in range(130)]
-    assert_rows(graphs.connected_components(spark.createDataFrame(edges + edges[:9], "src int, dst int")), components(edges))
+    assert_rows(
+        graphs.connected_components(spark.createDataFrame(edges + edges[:9], "src int, dst int")), components(edges)
+    )
 
 
 def test_roots_of_long_chains_and_cycles(spark):
-    parents = {0: None, **{node: node - 1 for node in range(1, 70)}, 100: 555, 101: 100, 200: 200, 201: 200, 300: 301, 301: 302, 302: 300}
+    parents = {
+        0: None,
+        **{node: node - 1 for node in range(1, 70)},
+        100: 555,
+        101: 100,
+        200: 200,
+        201: 200,
+        300: 301,
+        301: 302,
+        302: 300,
+    }
     expected = [(node, 0, node, None) for node in range(70)] + [(100, 100, 0, 555), (101, 100, 1, 555)]
     expected += [(node, None, None, None) for node in parents if node >= 200]
     assert_rows(graphs.find_roots(spark.createDataFrame(parents.items(), "node int, parent int")), expected)
@@ -55,14 +67,19 @@ def test_running_total_of_a_group_that_spans_slices(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     sizes = {"hot": 900, None: 60, "one": 1}
     rows = [(group, step) for group, size in sizes.items() for step in range(size)]
-    totals = ordering.running_total(spark.createDataFrame(rows[::-1], "name string, step int"), ["name"], ["step"], F.col("step"))
+    totals = ordering.running_total(
+        spark.createDataFrame(rows[::-1], "name string, step int"), ["name"], ["step"], F.col("step")
+    )
     assert_rows(totals, [(group, step, sum(range(step + 1)), sum(range(sizes[group]))) for group, step in rows])
 
 
 @pytest.mark.parametrize("block", [1, 4, 1000])
 def test_runs_are_joined_across_blocks(spark, block):
     chance = random.Random(5)
-    steps = {group: [step for step in range(90) if chance.random() < share] for group, share in {"a": 0.5, "b": 0.9, None: 1}.items()}
+    steps = {
+        group: [step for step in range(90) if chance.random() < share]
+        for group, share in {"a": 0.5, "b": 0.9, None: 1}.items()
+    }
     expected = []
     for group, taken in steps.items():
         for _, run in itertools.groupby(enumerate(taken), lambda pair: pair[1] - pair[0]):
@@ -97,8 +114,13 @@ def test_near_pairs_misses_none(spark, small_block):
 def test_one_edit_links_connect_as_all_pairs_would(spark):
     chance = random.Random(13)
     texts = sorted({mistyped(chance, stem) for stem in ["analyst", "1:a", "aaaa", "x" * 50, "designer"] * 25} - {""})
-    pairs = [(a, b) for (a, one), (b, other) in itertools.combinations(enumerate(texts), 2) if edit_distance(one, other) == 1]
-    links = [tuple(row) for row in similarity.one_edit_links(spark.createDataFrame(enumerate(texts), "node int, text string")).collect()]
+    pairs = [
+        (a, b) for (a, one), (b, other) in itertools.combinations(enumerate(texts), 2) if edit_distance(one, other) == 1
+    ]
+    links = [
+        tuple(row)
+        for row in similarity.one_edit_links(spark.createDataFrame(enumerate(texts), "node int, text string")).collect()
+    ]
     assert {(dst, src) for src, dst in links} <= set(pairs)
     assert_rows(components(links), components(pairs))
 
@@ -110,6 +132,10 @@ def test_salting_a_hot_key_changes_no_row(spark, monkeypatch, settings, matches_
     lines = list(enumerate(["hot", "hot", None, "cold", "absent"]))
     rates = [(key, row % 70) for row, key in enumerate(["hot"] * 200 + [None] * 60 + ["cold", "unused"])]
     joined = joins.fan_out_join(
-        spark.createDataFrame(lines, "line int, `a.key` string"), spark.createDataFrame(rates, "`a.key` string, rate int"), ["a.key"]
+        spark.createDataFrame(lines, "line int, `a.key` string"),
+        spark.createDataFrame(rates, "`a.key` string, rate int"),
+        ["a.key"],
+    )
+    assert_rows(
+        joined, [(*line, rate) for line in lines for rate in [rate for key, rate in rates if key == line[1]] or [None]]
     )
-    assert_rows(joined, [(*line, rate) for line in lines for rate in [rate for key, rate in rates if key == line[1]] or [None]])

@@ -39,17 +39,23 @@ def test_tokens_are_cut_before_they_are_lower_cased(spark):
 
 def test_rejected_uploads_are_filed_by_status(spark, odd_folder, tmp_path):
     ingest_uploads(*inputs.upload_tables(spark, odd_folder), read_table(spark, odd_folder, "encounters"), str(tmp_path))
-    assert sorted(path.name for path in tmp_path.glob("status=*")) == ["status=accepted", "status=no_file", "status=no_patient"]
+    assert sorted(path.name for path in tmp_path.glob("status=*")) == [
+        "status=accepted", "status=no_file", "status=no_patient"
+    ]
 
 
 def test_batches_in_reverse_and_repeated_give_the_same_tables(spark, odd_folder, tmp_path):
     uploads, files, patients = inputs.upload_tables(spark, odd_folder)
-    accepted = documents.verify_encounters(documents.accepted_uploads(uploads, files, patients), read_table(spark, odd_folder, "encounters"))
+    accepted = documents.verify_encounters(
+        documents.accepted_uploads(uploads, files, patients), read_table(spark, odd_folder, "encounters")
+    )
     first, second, *others = [batch for _, batch in by_quarter(accepted)]
     later = accepted.exceptAll(first).exceptAll(second)
     assert others
     for groups, batch in enumerate([later, second, first, second], start=2):
-        catalog, index = DocumentCatalog(spark, f"{tmp_path}/catalog", groups), TextIndex(spark, f"{tmp_path}/index", groups)
+        catalog, index = DocumentCatalog(spark, f"{tmp_path}/catalog", groups), TextIndex(
+            spark, f"{tmp_path}/index", groups
+        )
         catalog.merge(batch)
         index.update(batch, files)
     connection = database(odd_folder)

@@ -42,7 +42,9 @@ def test_rate_quantiles(spark, odd_folder):
 
 
 def test_rate_quantiles_of_a_hot_key(spark):
-    card = spark.range(200_000).selectExpr("'m' AS market_region", "'d' AS department", "'r' AS role", "string(id * id) AS rate")
+    card = spark.range(200_000).selectExpr(
+        "'m' AS market_region", "'d' AS department", "'r' AS role", "string(id * id) AS rate"
+    )
     assert_deciles(rate_audits.rate_benchmarks(card).first()[3:], [float(step * step) for step in range(200_000)])
 
 
@@ -57,7 +59,10 @@ def test_small_cardinalities_are_exact(spark, odd_folder):
 
 def test_large_cardinalities_are_close(spark):
     lines = spark.range(300_000).selectExpr(
-        "id DIV 3 AS workbook_id", "string(id % 2) AS market_region", "string(id % 9000) AS role", "string(id) AS staff_name",
+        "id DIV 3 AS workbook_id",
+        "string(id % 2) AS market_region",
+        "string(id % 9000) AS role",
+        "string(id) AS staff_name",
         "array(struct('1' AS week, '8' AS cell)) AS weeks",
     )
     overall = plan_audits.market_cardinalities(lines).where("scope = 'all'").first()
@@ -82,12 +87,16 @@ def test_rate_estimates_ignore_their_own_workbook(spark, odd_folder):
 
 
 def test_plan_shares(spark, odd_folder):
-    shares = ", ".join(f"coalesce(sum(hours) FILTER (4 * week_pos // length = {phase}), 0) / sum(hours)" for phase in range(4))
+    shares = ", ".join(
+        f"coalesce(sum(hours) FILTER (4 * week_pos // length = {phase}), 0) / sum(hours)" for phase in range(4)
+    )
     expected = f"""
     WITH {sql.ENTRIES} SELECT workbook_id, {shares}
     FROM entries JOIN (SELECT workbook_id, row_idx, len(weeks) AS length FROM lines) USING (workbook_id, row_idx)
     WHERE hours > 0 GROUP BY workbook_id"""
-    assert_rows(models.plan_shape_clusters(spark, odd_folder).drop("cluster"), database(odd_folder).sql(expected).fetchall())
+    assert_rows(
+        models.plan_shape_clusters(spark, odd_folder).drop("cluster"), database(odd_folder).sql(expected).fetchall()
+    )
 
 
 def test_plan_clusters_are_tight_and_repeatable(spark, medium_folder):
@@ -102,17 +111,24 @@ def test_plan_clusters_are_tight_and_repeatable(spark, medium_folder):
 
 def test_all_clusters_are_used_even_if_plans_barely_differ(spark):
     cells = "array(string(1000 + id % 4), '1000', '1000', '1000')"
-    lines = spark.range(120).selectExpr("id AS workbook_id", f"transform({cells}, cell -> struct('1' AS week, cell)) AS weeks")
-    assert_rows(cluster_plan_shapes(lines).select("workbook_id", "cluster"), [(book, 3 - book % 4) for book in range(120)])
+    lines = spark.range(120).selectExpr(
+        "id AS workbook_id", f"transform({cells}, cell -> struct('1' AS week, cell)) AS weeks"
+    )
+    assert_rows(
+        cluster_plan_shapes(lines).select("workbook_id", "cluster"), [(book, 3 - book % 4) for book in range(120)]
+    )
 
 
 def test_document_types_are_learned(spark, medium_folder):
     rows = rows_of(models.document_type_model(spark, medium_folder))
-    indexed = f"WITH {sql.POSTINGS} SELECT doc_id, {sql.label('doc_type')} FROM catalog SEMI JOIN postings USING (doc_id)"
+    indexed = f"""
+    WITH {sql.POSTINGS} SELECT doc_id, {sql.label("doc_type")} FROM catalog SEMI JOIN postings USING (doc_id)"""
     assert_rows([row[:2] for row in rows], database(medium_folder).sql(indexed).fetchall())
     known = Counter(given for _, given, _ in rows if given)
     assert {predicted for _, _, predicted in rows} <= set(known)
-    assert sum(given == predicted for _, given, predicted in rows) / known.total() > max(known.values()) / known.total() + 0.5
+    assert sum(
+        given == predicted for _, given, predicted in rows
+    ) / known.total() > max(known.values()) / known.total() + 0.5
 
 
 def test_a_document_is_not_told_its_own_type(spark):
@@ -129,7 +145,9 @@ def test_renamed_headers_are_proposed_as_aliases(spark, medium_folder):
     renames = "map('Department', 'Practice Area', 'Role', 'Position', 'Market', 'Geo')"
     renamed = f"IF(row_idx = 29 AND workbook_id % 4 = 0, transform(cells, cell -> nvl({renames}[cell], cell)), cells)"
     fitted = propose_aliases(inputs.sheet_rows(spark, medium_folder).withColumn("cells", F.expr(renamed)))
-    proposed = {row.header: row.standard_column for row in fitted.predictions.where("proposed AND sheet = 'plan'").collect()}
+    proposed = {
+        row.header: row.standard_column for row in fitted.predictions.where("proposed AND sheet = 'plan'").collect()
+    }
     assert proposed.items() >= {"practice area": "department", "position": "role", "geo": "market_region"}.items()
     assert not {"notes", "billable?", "start date"} & set(proposed)
     assert fitted.metrics["accuracy_without_header"] > 0.7
@@ -138,14 +156,21 @@ def test_renamed_headers_are_proposed_as_aliases(spark, medium_folder):
 def test_fetches_are_credited_to_searches_shortly_before_them(spark):
     chance = random.Random(2)
     moments = [0, 1, FOLLOW_SECONDS - 1, FOLLOW_SECONDS, FOLLOW_SECONDS + 1, 2 * FOLLOW_SECONDS, 5 * FOLLOW_SECONDS]
-    hits, fetches = ([(at, chance.randrange(3), chance.randrange(20), chance.choice(moments)) for at in range(150)] for _ in range(2))
+    hits, fetches = (
+        [(at, chance.randrange(3), chance.randrange(20), chance.choice(moments)) for at in range(150)] for _ in range(2)
+    )
 
     def frame(rows: list[tuple]):
         timed = spark.createDataFrame(rows, "request_id int, caller_id int, doc_id int, offset int")
-        return timed.withColumn("requested_at", F.expr("timestampadd(SECOND, offset, TIMESTAMP_NTZ '2024-01-01 00:00:00')"))
+        return timed.withColumn(
+            "requested_at", F.expr("timestampadd(SECOND, offset, TIMESTAMP_NTZ '2024-01-01 00:00:00')")
+        )
 
     marked = mark_fetched(frame(hits), frame(fetches).withColumn("route", F.lit("document")))
-    expected = [(hit[0], any(one[1:3] == hit[1:3] and 0 <= one[3] - hit[3] <= FOLLOW_SECONDS for one in fetches)) for hit in hits]
+    expected = [
+        (hit[0], any(one[1:3] == hit[1:3] and 0 <= one[3] - hit[3] <= FOLLOW_SECONDS for one in fetches))
+        for hit in hits
+    ]
     assert_rows(marked.select("request_id", "fetched"), expected)
 
 

@@ -31,7 +31,9 @@ def deliver(folder: Path, files: dict[str, bytes]) -> str:
 
 @pytest.fixture
 def inbox(tmp_path) -> str:
-    return deliver(tmp_path / "inbox", {**dict.fromkeys(SOUND, as_file(golden())), "empty.xlsx": b"", "readme.txt": b"x"})
+    return deliver(
+        tmp_path / "inbox", {**dict.fromkeys(SOUND, as_file(golden())), "empty.xlsx": b"", "readme.txt": b"x"}
+    )
 
 
 def printed(capsys) -> dict:
@@ -43,7 +45,9 @@ def test_listing_finds_the_files_that_spark_would_hide(spark, inbox):
 
 
 def test_an_announced_file_that_is_absent_is_reported(spark, inbox):
-    announced = spark.createDataFrame([(1, f"file://{inbox}/plain.xlsx"), (2, f"{inbox}/gone.xlsx")], "workbook_id int, path string")
+    announced = spark.createDataFrame(
+        [(1, f"file://{inbox}/plain.xlsx"), (2, f"{inbox}/gone.xlsx")], "workbook_id int, path string"
+    )
     assert_rows(scan_workbooks(announced).select("workbook_id", "error").distinct(), [(1, None), (2, "file_missing")])
 
 
@@ -51,13 +55,17 @@ def test_load_quarantines_appends_and_exports(spark, inbox, tmp_path, capsys):
     table, quarantine = f"{tmp_path}/table", f"{tmp_path}/quarantine"
     assert main(["load", inbox, table, "--quarantine", quarantine, "--output-csv", f"{tmp_path}/csv"]) == 0
     report = printed(capsys)
-    assert report.items() >= {"accepted": 3, "rejected": 1, "total_hours": 133.5, "total_fees": 15210.0, "rows_written": 24}.items()
+    assert report.items() >= {
+        "accepted": 3, "rejected": 1, "total_hours": 133.5, "total_fees": 15210.0, "rows_written": 24
+    }.items()
     assert_rows(spark.read.parquet(quarantine).select("path", "rule"), [(f"{inbox}/empty.xlsx", "file_unreadable")])
     assert spark.read.parquet(table).columns[4:] == [
         "role", "market_region", "department", "cost rate_x", "total hours", "week", "hours", "client_name",
         "project_title", "level", "rate", "cost rate_y", "total_fees",
     ]
-    exported = [row for part in Path(report["csv"]).glob("*.csv") for row in csv.DictReader(part.read_text().splitlines())]
+    exported = [
+        row for part in Path(report["csv"]).glob("*.csv") for row in csv.DictReader(part.read_text().splitlines())
+    ]
     assert len(exported) == 24
 
     assert main(["load", f"{inbox}/plain.xlsx", table]) == 0
@@ -79,7 +87,9 @@ def test_bad_requests_exit_with_a_message(spark, inbox, tmp_path, capsys):
 
 def test_a_refused_load_leaves_no_csv(spark, inbox, tmp_path):
     with pytest.raises(EmptyLoadError):
-        load_folder(spark, f"{inbox}/empty.xlsx", Target(spark, f"{tmp_path}/table"), LoadOptions(csv_path=f"{tmp_path}/csv"))
+        load_folder(
+            spark, f"{inbox}/empty.xlsx", Target(spark, f"{tmp_path}/table"), LoadOptions(csv_path=f"{tmp_path}/csv")
+        )
     assert [path.name for path in tmp_path.iterdir()] == ["inbox"]
 
 
@@ -89,7 +99,11 @@ def test_dry_run_with_another_layout_writes_only_the_csv(spark, tmp_path, capsys
         "Work": {1: [None, "Acme"], 3: ["Pay Grade", "Role", 1, 2], 4: ["B", "NA", 3, 4]},
     }
     layout = {
-        "rate_sheet": "Rates", "plan_sheet": "Work", "rate_header_row": 1, "plan_header_row": 3, "rate_aliases": {"job": "role"},
+        "rate_sheet": "Rates",
+        "plan_sheet": "Work",
+        "rate_header_row": 1,
+        "plan_header_row": 3,
+        "rate_aliases": {"job": "role"},
         "keys": ["role", "pay grade"], "rate_columns": ["role", "pay grade", "rate"], "missing_markers": [],
     }
     deliver(tmp_path, {"in/a.xlsx": as_file(book), "layout.json": json.dumps(layout).encode()})
@@ -97,7 +111,10 @@ def test_dry_run_with_another_layout_writes_only_the_csv(spark, tmp_path, capsys
     assert main(["load", f"{tmp_path}/in", f"{tmp_path}/table", *arguments]) == 0
     report = printed(capsys)
     assert (report["row_count"], report["total_fees"]) == (2, 140.0)
-    assert_rows(spark.read.csv(report["csv"], header=True).select("pay grade", "role", "week"), [("B", "NA", "1"), ("B", "NA", "2")])
+    assert_rows(
+        spark.read.csv(report["csv"], header=True).select("pay grade", "role", "week"),
+        [("B", "NA", "1"), ("B", "NA", "2")],
+    )
     assert not (tmp_path / "table").exists()
 
 
@@ -129,8 +146,21 @@ def test_a_stopped_load_is_invisible_and_is_finished_by_a_restart(spark, odd_fol
 
 
 def test_audit_lists_sheets_and_writes_previews(spark, inbox, tmp_path):
-    assert main(["audit", f"{inbox}/plain.xlsx", "--rows", "4", "--previews", f"{tmp_path}/cells", "--output", f"{tmp_path}/out"]) == 0
-    assert_rows(spark.read.parquet(f"{tmp_path}/out").drop("workbook_id"), [(1, RATES, 2, 4, 7, 8), (2, PLAN, 2, 2, 2, 3)])
+    assert main(
+        [
+            "audit",
+            f"{inbox}/plain.xlsx",
+            "--rows",
+            "4",
+            "--previews",
+            f"{tmp_path}/cells",
+            "--output",
+            f"{tmp_path}/out",
+        ]
+    ) == 0
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/out").drop("workbook_id"), [(1, RATES, 2, 4, 7, 8), (2, PLAN, 2, 2, 2, 3)]
+    )
     assert spark.read.parquet(f"{tmp_path}/cells").count() == 11
 
 

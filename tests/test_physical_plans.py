@@ -22,7 +22,10 @@ def plan_of(rows) -> str:
 
 
 def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, settings):
-    small = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}
+    small = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
     settings({**NO_BROADCAST, **small, "spark.sql.shuffle.partitions": "40"})
     rows = spark.range(0, 90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "hash(id) AS value")
     summed = join_on(rows, rows.groupBy("key").count(), "key", "left").groupBy("key").sum("value", "count")

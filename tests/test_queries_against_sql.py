@@ -20,7 +20,9 @@ STATEMENTS = {
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_odd_rows(spark, odd_folder, name):
     connection = database(odd_folder)
-    assert connection.sql(STATEMENTS[name]).limit(1).fetchall(), "the odd tables should give every query something to find"
+    assert connection.sql(
+        STATEMENTS[name]
+    ).limit(1).fetchall(), "the odd tables should give every query something to find"
     assert_matches_sql(QUERIES[name](spark, odd_folder), STATEMENTS[name], connection)
 
 
@@ -30,7 +32,9 @@ def test_as_if_no_table_were_small(spark, odd_folder, settings, name):
     assert_matches_sql(QUERIES[name](spark, odd_folder), STATEMENTS[name], database(odd_folder))
 
 
-@pytest.mark.parametrize("name", ["totals", "client_fee_rollup", "workbook_lineage", "load_receipt", "stream_link_audit"])
+@pytest.mark.parametrize(
+    "name", ["totals", "client_fee_rollup", "workbook_lineage", "load_receipt", "stream_link_audit"]
+)
 def test_on_empty_tables(spark, empty_folder, name):
     assert_matches_sql(QUERIES[name](spark, empty_folder), STATEMENTS[name], database(empty_folder))
 

@@ -30,7 +30,9 @@ def target(request, spark, tmp_path) -> Target:
 
 def test_appends_add_rows_and_columns(spark, target):
     first = target.append(spark.sql("SELECT 1 AS id, 'a' AS name"))
-    second = target.append(spark.sql("SELECT '5%' AS `disc. % override`, 'x' AS `two\nlines`, explode(array(2, 3)) AS ID"))
+    second = target.append(
+        spark.sql("SELECT '5%' AS `disc. % override`, 'x' AS `two\nlines`, explode(array(2, 3)) AS ID")
+    )
     assert (first.rows_written, first.table_rows, second.rows_written, second.table_rows) == (1, 1, 2, 3)
     assert first.job_id != second.job_id
     stored = target.read().select("id", "name", "`disc. % override`", "`two\nlines`")
@@ -50,14 +52,45 @@ def test_refused_loads_change_nothing(spark, target):
 
 def test_csv_round_trip(spark, tmp_path):
     chance = random.Random(1)
-    pieces = ['"', '""', ",", "\n", "\r", "\r\n", "\\", "\\n", " ", "\t", "#", "é", "😀", "NULL", "04", "'", "\x00", "\N{ZERO WIDTH NO-BREAK SPACE}"]
+    pieces = [
+        '"',
+        '""',
+        ",",
+        "\n",
+        "\r",
+        "\r\n",
+        "\\",
+        "\\n",
+        " ",
+        "\t",
+        "#",
+        "é",
+        "😀",
+        "NULL",
+        "04",
+        "'",
+        "\x00",
+        "\N{ZERO WIDTH NO-BREAK SPACE}",
+    ]
     texts = [None, "", *pieces, *("".join(chance.choices(pieces, k=4)) for _ in range(300)), "long " * 50_000]
-    rows = [(text, number, chance.choice([None, 0.1 + 0.2, 1.2e7, 5e-324, 1e308]), text) for number, text in enumerate(texts)]
+    rows = [
+        (text, number, chance.choice([None, 0.1 + 0.2, 1.2e7, 5e-324, 1e308]), text)
+        for number, text in enumerate(texts)
+    ]
     schema = "first string, id int, amount double, `last, \"of\"\nall` string"
     written = export_csv(spark.createDataFrame(rows, schema), str(tmp_path))
-    assert_rows(read_export(spark, str(tmp_path), schema), [(first or None, *middle, last or None) for first, *middle, last in rows])
-    parsed = [row for part in Path(written).glob("*.csv") for row in list(csv.reader(io.StringIO(part.read_bytes().decode(), newline="")))[1:]]
-    assert sorted((int(row[1]), row[0], row[3]) for row in parsed) == [(at, text or "", text or "") for at, text in enumerate(texts)]
+    assert_rows(
+        read_export(spark, str(tmp_path), schema),
+        [(first or None, *middle, last or None) for first, *middle, last in rows],
+    )
+    parsed = [
+        row
+        for part in Path(written).glob("*.csv")
+        for row in list(csv.reader(io.StringIO(part.read_bytes().decode(), newline="")))[1:]
+    ]
+    assert sorted((int(row[1]), row[0], row[3]) for row in parsed) == [
+        (at, text or "", text or "") for at, text in enumerate(texts)
+    ]
 
 
 def test_only_a_complete_export_replaces_the_one_before(spark, tmp_path):

@@ -15,7 +15,11 @@ from tests.support.workbooks import GOLDEN_COLUMNS, GOLDEN_ROWS, PLAN, RATES, as
 
 def as_table(spark, sheet: dict, header_row: int):
     names = [str(name) for name in sheet[header_row]]
-    rows = [[described(value)[0] for value in (row + [None] * len(names))[: len(names)]] for at, row in sheet.items() if at > header_row]
+    rows = [
+        [described(value)[0] for value in (row + [None] * len(names))[: len(names)]]
+        for at, row in sheet.items()
+        if at > header_row
+    ]
     return spark.createDataFrame(rows, ", ".join(f"c{at} string" for at in range(len(names)))).toDF(*names)
 
 
@@ -24,9 +28,19 @@ def wide(spark, book: dict, **options):
 
 
 def test_wide_table_agrees_with_the_golden_workbook(spark):
-    priced = wide(spark, golden(extra=[("2025-01-06 00:00:00", 4), ("Client_Name", "old"), ("Weeks", 3)]), client_name="Acme")
+    priced = wide(
+        spark, golden(extra=[("2025-01-06 00:00:00", 4), ("Client_Name", "old"), ("Weeks", 3)]), client_name="Acme"
+    )
     assert priced.columns == [
-        "role", "market_region", "department", "cost rate_x", "total hours", "2025-01-06", "client_name", "weeks", "week",
+        "role",
+        "market_region",
+        "department",
+        "cost rate_x",
+        "total hours",
+        "2025-01-06",
+        "client_name",
+        "weeks",
+        "week",
         "hours", "project_title", "level", "rate", "cost rate_y", "total_fees",
     ]
     assert_rows(priced.withColumnRenamed("cost rate_y", "cost_rate").select(*GOLDEN_COLUMNS), GOLDEN_ROWS)
@@ -35,9 +49,12 @@ def test_wide_table_agrees_with_the_golden_workbook(spark):
 
 def test_week_columns_and_keys_may_have_any_type(spark):
     plan = spark.sql(
-        "SELECT 'x' AS Role, 7 AS Market, 'd' AS Department, 8 AS `1`, 1e7D AS `2`, double('NaN') AS `3`, true AS `4`, 0.5 AS `5`"
+        "SELECT 'x' AS Role, 7 AS Market, 'd' AS Department, "
+        "8 AS `1`, 1e7D AS `2`, double('NaN') AS `3`, true AS `4`, 0.5 AS `5`"
+    )
+    card = spark.sql(
+        "SELECT '7' AS market_region, 'd' AS department, 1 AS level, 'x' AS title, 2.5 AS rate, 1 AS `cost rate`"
     )
-    card = spark.sql("SELECT '7' AS market_region, 'd' AS department, 1 AS level, 'x' AS title, 2.5 AS rate, 1 AS `cost rate`")
     assert_rows(price_wide(plan, card).select("week", "total_fees"), [("1", 20.0), ("2", 2.5e7), ("5", 1.25)])
 
 
@@ -65,7 +82,9 @@ def test_lines_and_cards_need_their_keys(spark):
 
 
 def flat(spark, books: list[dict], **options):
-    sheet_rows = spark.createDataFrame(arrow_table("sheet_rows", [row for at, book in enumerate(books) for row in as_sheet_rows(at, book)]))
+    sheet_rows = spark.createDataFrame(
+        arrow_table("sheet_rows", [row for at, book in enumerate(books) for row in as_sheet_rows(at, book)])
+    )
     accepted = workbooks.price_sheets(sheet_rows).verdicts.accepted
     rows = flatten.flat_rows(workbooks.rated_lines(sheet_rows, accepted), accepted, **options)
     return rows.where("_row_idx = 30 AND week = '1'")
@@ -73,7 +92,10 @@ def flat(spark, books: list[dict], **options):
 
 def test_names_never_depend_on_other_workbooks(spark):
     rows = flat(spark, [golden(), golden(extra=[("Level", "own")]), golden(extra=[("Level_Y", "mine")])])
-    assert_rows(rows.select("_workbook_id", "level", "level_x", "level_y"), [(0, "Mid", None, None), (1, None, "own", "Mid"), (2, "Mid", None, "mine")])
+    assert_rows(
+        rows.select("_workbook_id", "level", "level_x", "level_y"),
+        [(0, "Mid", None, None), (1, None, "own", "Mid"), (2, "Mid", None, "mine")],
+    )
     assert flatten.OVERFLOW not in rows.columns
 
 

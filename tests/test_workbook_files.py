@@ -14,7 +14,8 @@ from tests.support.workbooks import GOLDEN_COLUMNS, GOLDEN_ROWS, naive_sheet_row
 
 QUERIES = named_queries()
 
-FIGURES = "count(hours) AS table_rows, coalesce(sum(hours), 0) AS total_hours, coalesce(sum(total_fees), 0) AS total_fees"
+FIGURES = """
+    count(hours) AS table_rows, coalesce(sum(hours), 0) AS total_hours, coalesce(sum(total_fees), 0) AS total_fees"""
 
 EXPECTED = {
     "workbook_scan": f"""
@@ -31,31 +32,38 @@ EXPECTED = {
                preview_rows, preview_cols, preview_cells
         FROM outcomes LEFT JOIN sized USING (workbook_id)""",
     "etl_run": "FROM priced",
-    "csv_export": "SELECT * REPLACE (nullif(client_name, '') AS client_name, nullif(project_title, '') AS project_title) FROM priced",
+    "csv_export": """
+        SELECT * REPLACE (nullif(client_name, '') AS client_name, nullif(project_title, '') AS project_title)
+        FROM priced""",
     "etl_dry_run": """
         SELECT workbook_id, (rule IS NOT NULL)::INT AS exit_code, figures.* EXCLUDE (workbook_id)
         FROM outcomes LEFT JOIN (
-            SELECT workbook_id, count(*) AS row_count, sum(hours) AS total_hours, coalesce(sum(total_fees), 0) AS total_fees,
+            SELECT workbook_id, count(*) AS row_count, sum(hours) AS total_hours,
+                   coalesce(sum(total_fees), 0) AS total_fees,
                    count(*) - count(rate) AS missing_rates
             FROM priced GROUP BY ALL) figures USING (workbook_id)""",
     "etl_strict_batches": """
         SELECT delivery_id, count(*) AS files, count(rule) AS rejected,
                min(workbook_id) FILTER (rule IS NOT NULL) AS first_rejected,
-               arg_min(rule, workbook_id) FILTER (rule IS NOT NULL) AS rule, if(count(rule) = 0, sum(loaded), 0)::BIGINT AS rows_loaded
+               arg_min(rule, workbook_id) FILTER (rule IS NOT NULL) AS rule,
+               if(count(rule) = 0, sum(loaded), 0)::BIGINT AS rows_loaded
         FROM outcomes LEFT JOIN (SELECT workbook_id, count(*) AS loaded FROM priced GROUP BY ALL) USING (workbook_id)
         GROUP BY delivery_id""",
     "etl_resume": f"""
         SELECT workbook_id, if(rule IS NULL, 'loaded', 'rejected') AS state, {FIGURES}
         FROM outcomes LEFT JOIN priced USING (workbook_id) GROUP BY ALL""",
-    "stream_workbook_load": f"SELECT workbook_id, rule, {FIGURES} FROM outcomes LEFT JOIN priced USING (workbook_id) GROUP BY ALL",
+    "stream_workbook_load": f"""
+        SELECT workbook_id, rule, {FIGURES} FROM outcomes LEFT JOIN priced USING (workbook_id) GROUP BY ALL""",
     "schema_evolution": f"""
         WITH columns AS ({sheets.SUFFIX_COLLISIONS_SQL}), long AS ({sheets.PLAN_LONG_SQL}), filled AS (
             SELECT workbook_id, name, 'plan' AS side
-            FROM (SELECT workbook_id, unnest(attrs, recursive := true) FROM priced JOIN long USING (workbook_id, row_idx, col_idx))
+            FROM (SELECT workbook_id, unnest(attrs, recursive := true)
+            FROM priced JOIN long USING (workbook_id, row_idx, col_idx))
             WHERE value IS NOT NULL
             UNION ALL
             SELECT workbook_id, replace(name, 'cost_rate', 'cost rate'), 'other'
-            FROM (UNPIVOT (SELECT workbook_id, COLUMNS(* EXCLUDE (workbook_id))::VARCHAR FROM priced) ON COLUMNS(* EXCLUDE (workbook_id)))
+            FROM (UNPIVOT (SELECT workbook_id, COLUMNS(* EXCLUDE (workbook_id))::VARCHAR FROM priced)
+                 ON COLUMNS(* EXCLUDE (workbook_id)))
         )
         SELECT column_name, min({sql.quarter("received_at")}) AS first_load, count(f.name) AS filled_rows,
                (SELECT count(*) FROM priced) - count(f.name) AS null_rows
@@ -77,7 +85,8 @@ def naive_database(folder: str):
     connection.sql(f"CREATE TABLE priced AS {sheets.PRICED_SHEETS_SQL}")
     connection.sql(f"""
         CREATE TABLE outcomes AS
-        SELECT f.* EXCLUDE (content), CASE WHEN content IS NULL THEN 'file_missing' WHEN valid IS NULL THEN 'file_unreadable' END AS error,
+        SELECT f.* EXCLUDE (content), CASE WHEN content IS NULL THEN 'file_missing'
+               WHEN valid IS NULL THEN 'file_unreadable' END AS error,
                coalesce(error, rule) AS rule
         FROM workbook_files f LEFT JOIN ({sheets.VALIDATE_WORKBOOKS_SQL}) USING (workbook_id)""")
     return connection

@@ -64,7 +64,9 @@ def test_cell(cell, text, kind):
 
 
 def test_dates_follow_the_1904_epoch():
-    parts = package({"S": '<row><c s="1"><v>44201.5</v></c></row>'}, styles=STYLES, settings='<workbookPr date1904="true"/>')
+    parts = package(
+        {"S": '<row><c s="1"><v>44201.5</v></c></row>'}, styles=STYLES, settings='<workbookPr date1904="true"/>'
+    )
     assert read(parts)[0][3] == ["2025-01-06 12:00:00"]
 
 
@@ -77,7 +79,8 @@ def test_cells_are_placed_by_address_and_follow_on_without_one():
 
 
 def test_sheets_come_in_tab_order_wherever_their_parts_are():
-    sheet = f'<x:worksheet xmlns:x="{MAIN}"><x:sheetData><x:row><x:c><x:v>5</x:v></x:c></x:row></x:sheetData></x:worksheet>'
+    row = "<x:row><x:c><x:v>5</x:v></x:c></x:row>"
+    sheet = f'<x:worksheet xmlns:x="{MAIN}"><x:sheetData>{row}</x:sheetData></x:worksheet>'
     tabs = '<sheet name="Hidden " state="hidden" r:id="r2"/><sheet name="Chart" r:id="r1"/>'
     parts = {
         "_rels/.rels": relationships(("officeDocument", "/book/main.xml")),
@@ -98,7 +101,12 @@ def test_limits_drop_rows_but_list_every_sheet():
 # These sheets are damaged on purpose.
 @pytest.mark.parametrize(
     "damaged",
-    ["<row><c>", '<row><c t="s"><v>99</v></c></row>', '<row><c r="ZZZZZZ1"><v>1</v></c></row>', f'<row r="{10**30}"><c><v>1</v></c></row>'],
+    [
+        "<row><c>",
+        '<row><c t="s"><v>99</v></c></row>',
+        '<row><c r="ZZZZZZ1"><v>1</v></c></row>',
+        f'<row r="{10**30}"><c><v>1</v></c></row>',
+    ],
 )
 def test_damage_in_any_sheet_gives_one_error_and_no_rows(damaged):
     found = read(package({"Sound": "<row><c><v>1</v></c></row>", "Damaged": damaged}), sheets=["Sound"])
@@ -107,7 +115,14 @@ def test_damage_in_any_sheet_gives_one_error_and_no_rows(damaged):
 
 @pytest.mark.parametrize(
     ("code", "expected"),
-    [("yyyy-mm-dd", True), ("[$-409]h:mm AM/PM", True), ("[h]:mm", True), ("General", False), ('0 "days"', False), ("[Red]0.0\\h", False)],
+    [
+        ("yyyy-mm-dd", True),
+        ("[$-409]h:mm AM/PM", True),
+        ("[h]:mm", True),
+        ("General", False),
+        ('0 "days"', False),
+        ("[Red]0.0\\h", False),
+    ],
 )
 def test_date_formats(code, expected):
     assert xlsx.shows_date(code) == expected
