@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -47,6 +48,25 @@ def empty_folder(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def side_by_side():
+    """A function that runs the check of a test for its parameter `name`, and raises what the check raised.
+
+    On small tables Spark spends its time planning, on one core. So the first call runs the check for all selected
+    names of that test in several threads, and the later calls only report.
+    """
+    outcomes: dict[str, Future] = {}
+
+    def run(request, check) -> None:
+        if request.node.nodeid not in outcomes:
+            selected = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(4) as pool:
+                outcomes.update({item.nodeid: pool.submit(check, item.callspec.params["name"]) for item in selected})
+        outcomes[request.node.nodeid].result()
+
+    return run
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings for the length of one test."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from functools import partial
 
 import pytest
 
@@ -17,28 +18,29 @@ STATEMENTS = {
 }
 
 
+def check(spark, folder: str, name: str) -> None:
+    assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], database(folder))
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_folder, name):
-    connection = database(odd_folder)
-    assert connection.sql(
-        STATEMENTS[name]
-    ).limit(1).fetchall(), "the odd tables should give every query something to find"
-    assert_matches_sql(QUERIES[name](spark, odd_folder), STATEMENTS[name], connection)
+def test_on_odd_rows(spark, odd_folder, side_by_side, request, name):
+    assert database(odd_folder).sql(STATEMENTS[name]).fetchall(), "the odd tables should give every query some rows"
+    side_by_side(request, partial(check, spark, odd_folder))
 
 
 @pytest.mark.parametrize("name", ["priced_plan", "load_receipt", "document_catalog", "stream_unmatched_alerts"])
-def test_as_if_no_table_were_small(spark, odd_folder, settings, name):
+def test_as_if_no_table_were_small(spark, odd_folder, settings, side_by_side, request, name):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "Pacific/Auckland"})
-    assert_matches_sql(QUERIES[name](spark, odd_folder), STATEMENTS[name], database(odd_folder))
+    side_by_side(request, partial(check, spark, odd_folder))
 
 
 @pytest.mark.parametrize(
     "name", ["totals", "client_fee_rollup", "workbook_lineage", "load_receipt", "stream_link_audit"]
 )
-def test_on_empty_tables(spark, empty_folder, name):
-    assert_matches_sql(QUERIES[name](spark, empty_folder), STATEMENTS[name], database(empty_folder))
+def test_on_empty_tables(spark, empty_folder, side_by_side, request, name):
+    side_by_side(request, partial(check, spark, empty_folder))
 
 
 @pytest.mark.parametrize("name", ["priced_plan", "totals", "near_miss_keys", "priced_sheets", "document_search"])
-def test_on_sample_tables(spark, small_folder, name):
-    assert_matches_sql(QUERIES[name](spark, small_folder), STATEMENTS[name], database(small_folder))
+def test_on_sample_tables(spark, small_folder, side_by_side, request, name):
+    side_by_side(request, partial(check, spark, small_folder))

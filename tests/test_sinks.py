@@ -83,6 +83,7 @@ def test_csv_round_trip(spark, tmp_path):
         read_export(spark, str(tmp_path), schema),
         [(first or None, *middle, last or None) for first, *middle, last in rows],
     )
+    csv.field_size_limit(len(texts[-1]))
     parsed = [
         row
         for part in Path(written).glob("*.csv")

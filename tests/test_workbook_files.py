@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from functools import partial
 from zipfile import BadZipFile
 
 import pytest
@@ -92,15 +93,18 @@ def naive_database(folder: str):
     return connection
 
 
+def check(spark, folder: str, name: str) -> None:
+    assert_matches_sql(QUERIES[name](spark, folder), EXPECTED[name], naive_database(folder))
+
+
 @pytest.mark.parametrize("name", EXPECTED)
-def test_on_odd_files(spark, odd_folder, name):
-    assert_matches_sql(QUERIES[name](spark, odd_folder), EXPECTED[name], naive_database(odd_folder))
+def test_on_odd_files(spark, odd_folder, side_by_side, request, name):
+    side_by_side(request, partial(check, spark, odd_folder))
 
 
-def test_on_sample_files(spark, medium_folder):
-    connection = naive_database(medium_folder)
-    for name in ("workbook_scan", "etl_run", "csv_export", "schema_evolution"):
-        assert_matches_sql(QUERIES[name](spark, medium_folder), EXPECTED[name], connection)
+@pytest.mark.parametrize("name", ["workbook_scan", "etl_run", "csv_export", "schema_evolution"])
+def test_on_sample_files(spark, medium_folder, side_by_side, request, name):
+    side_by_side(request, partial(check, spark, medium_folder))
 
 
 def test_every_file_gets_its_first_fault_and_a_reason(spark, odd_folder):
