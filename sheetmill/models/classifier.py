@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmill.functions.aggregates import sums
@@ -51,14 +51,21 @@ def _telling_terms(counts: DataFrame, min_evidence: float) -> DataFrame:
     )
 
 
+def _leading_labels(examples: DataFrame) -> Column:
+    """The `count` and `name` of the two commonest labels, as one array."""
+    counts = examples.where("label IS NOT NULL").groupBy(F.col("label").alias("name")).count()
+    leading = counts.orderBy(F.desc("count"), F.desc("name")).limit(2)
+    return leading.agg(F.collect_list(F.struct("count", "name"))).scalar()
+
+
 def cross_predict(
     examples: DataFrame, ids: Sequence[str], folds: int, smoothing: float = 1.0, min_evidence: float = 14.0
 ) -> DataFrame:
     """Replace the `tokens` of each example, which `ids` identify, by the label `predicted` for it.
 
-    An example has a `label`, null if unknown, and a `fold`. Its prediction rests on the other folds alone. It
-    is the likeliest of the labels that share a telling term with it, or else the commonest label, and is null
-    only if the other folds have none.
+    An example has a `label`, null if unknown, and a `fold`. Its prediction is the likeliest of the labels
+    that share a telling term with it in the other folds. Without such a term it is the commonest label of all
+    other examples, so it is null only if none of them has one.
     """
     counted = examples.withColumn("tokens", F.sort_array("tokens")).withColumn("terms", term_counts(F.col("tokens")))
     stored = materialize(counted.drop("tokens"), "examples")
@@ -80,8 +87,9 @@ def cross_predict(
     best = scored.groupBy(*ids).agg(
         F.expr("max_by(label, struct(round(prior + gain + length * unseen, 6), label)) AS best")
     )
-    usual = priors.groupBy("fold").agg(F.expr("max_by(label, struct(examples, label)) AS usual"))
-    decided = join_on(join_on(stored.drop("terms"), best, ids, "left"), usual, "fold", "left")
-    return materialize(
-        decided.withColumn("predicted", F.coalesce("best", "usual")).drop("best", "usual"), "predictions"
-    )
+    decided = join_on(stored.drop("terms"), best, ids, "left").withColumn("leaders", _leading_labels(stored))
+    # Taking the example's own vote away can put the runner-up in front, but no label behind it.
+    others = "transform(leaders, one -> struct(one.count - int(one.name <=> label) AS count, one.name AS name))"
+    usual = f"array_max(filter({others}, one -> one.count > 0)).name"
+    predicted = decided.withColumn("predicted", F.expr(f"coalesce(best, {usual})")).drop("best", "leaders")
+    return materialize(predicted, "predictions")

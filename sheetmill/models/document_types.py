@@ -16,7 +16,7 @@ def predict_document_types(texts: DataFrame, folds: int = 4) -> Evaluated:
     """For each document whose `text` has a token, its `known_type` and the `predicted_type` from text alone.
 
     A prediction fills in an absent `doc_type`, and one that disagrees with the given type marks it as doubtful.
-    Folds go by text, so neither a document's own type nor that of a copy of it reaches its prediction.
+    Folds go by text, so a document is never recognised by its own words or by those of a copy of it.
     """
     examples = spread(texts, "doc_id").where(F.col("text").rlike(TOKEN)).select(
         "doc_id", label("doc_type").alias("label"), fold_of("text", folds), tokens("text").alias("tokens")

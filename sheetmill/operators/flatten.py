@@ -57,6 +57,11 @@ def output_columns(books: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFra
     return listed.selectExpr("*", "_index + 1 AS position", "_column.*").drop("_index", "_column")
 
 
+def _can_be_column(name: str) -> bool:
+    """Whether a sender's header is safe as a column name. Spark would expand `${...}` in it as a variable."""
+    return name not in ("", OVERFLOW, *LINEAGE.values()) and "${" not in name
+
+
 def _choose_columns(books: DataFrame, layout: Layout, existing: Collection[str], limit: int) -> tuple[list[str], bool]:
     """The output names that become columns, in table order, and whether any value is left without one."""
     found = output_columns(books, layout).groupBy("column_name").agg(
@@ -69,9 +74,9 @@ def _choose_columns(books: DataFrame, layout: Layout, existing: Collection[str],
     standard_count = len(pricing.priced_columns("col_idx", layout)) + len(layout.card_values)
     ranked = settled.orderBy(F.desc("settled"), F.desc("uses"), "column_name")
     candidates = ranked.limit(max(limit, len(existing)) + standard_count + 1).collect()
-    unusable = {"", OVERFLOW, *LINEAGE.values()}
-    fresh = [row for row in candidates if not row.settled and row.column_name not in unusable]
-    chosen = [row for row in candidates if row.settled and row.column_name not in unusable]
+    usable = [row for row in candidates if _can_be_column(row.column_name)]
+    fresh = [row for row in usable if not row.settled]
+    chosen = [row for row in usable if row.settled]
     chosen += fresh[: max(limit - len(existing), 0)]
     overflows = len(chosen) < len(candidates) or any(row.ambiguous for row in chosen)
     return [row.column_name for row in sorted(chosen, key=lambda row: (row.position, row.column_name))], overflows

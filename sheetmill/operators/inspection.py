@@ -11,6 +11,7 @@ from sheetmill.functions.headers import aliased, texts, used_width
 from sheetmill.layout import DEFAULT_LAYOUT, Layout
 from sheetmill.operators import sheets, validation
 from sheetmill.operators.joins import join_on
+from sheetmill.operators.partitioning import spread
 
 PREVIEW_ROWS = 35
 
@@ -56,29 +57,30 @@ def preview_sizes(top_rows: DataFrame) -> DataFrame:
     return sized.select(*_SHEET, _sheet_count(), *figures)
 
 
+def _rows_under_header(sheet_rows: DataFrame, layout: Layout) -> DataFrame:
+    """The data rows of all sheets with their `sheet` tag, and with null in `cells` wherever a value is missing."""
+    rows = sheet_rows.where(F.col("row_idx") > sheets.header_row(layout))
+    return rows.withColumns({"sheet": sheets.sheet_tag(layout), "cells": present_cells(layout.missing_markers)})
+
+
+def _values(rows: DataFrame) -> DataFrame:
+    """Add to each row, in turn, the `col_idx`, `value` and `kind` of every cell of it that holds a value."""
+    cells = rows.selectExpr("*", "posexplode_outer(cells) AS (col_idx, value)").where("value IS NOT NULL")
+    return cells.withColumn("kind", F.expr("get(kinds, col_idx)"))
+
+
 def data_cells(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per `value` under a sheet's header. `sheet` is null on sheets that have no header."""
-    rows = sheet_rows.where(F.col("row_idx") > sheets.header_row(layout)).withColumn("sheet", sheets.sheet_tag(layout))
-    cells = rows.select("*", F.posexplode(present_cells(layout.missing_markers)).alias("col_idx", "value"))
-    return cells.where("value IS NOT NULL").selectExpr(
-        "workbook_id", "sheet_idx", "sheet", "row_idx", "col_idx", "value", "get(kinds, col_idx) AS kind"
-    )
+    rows = _rows_under_header(spread(sheet_rows, "workbook_id", "row_idx"), layout)
+    return _values(rows).select("workbook_id", "sheet_idx", "sheet", "row_idx", "col_idx", "value", "kind")
 
 
 def named_cells(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Every value under the header of a rate or plan sheet, with the `name` of its column."""
-    tagged = sheets.rows_of(sheet_rows, layout.rate_sheet, layout.plan_sheet)
-    rows = tagged.where(F.col("row_idx") > sheets.header_row(layout)).select(
-        "workbook_id",
-        sheets.sheet_tag(layout).alias("sheet"),
-        "row_idx",
-        present_cells(layout.missing_markers).alias("cells"),
-        "kinds",
-    )
+    rows = _rows_under_header(sheets.rows_of(sheet_rows, layout.rate_sheet, layout.plan_sheet), layout)
     named = join_on(rows, sheets.sheet_headers(sheet_rows, layout), ["workbook_id", "sheet"], "left")
-    cells = named.selectExpr("*", "posexplode_outer(cells) AS (col_idx, value)").where("value IS NOT NULL")
-    return cells.selectExpr(
-        "workbook_id", "sheet", "row_idx", "col_idx", "names[col_idx] AS name", "value", "kinds[col_idx] AS kind"
+    return _values(named).selectExpr(
+        "workbook_id", "sheet", "row_idx", "col_idx", "names[col_idx] AS name", "value", "kind"
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmill.operators.joins import join_on
@@ -83,15 +83,17 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
 
     Two texts are that close exactly if they have the same head and tail around a slot of at most one
     character. All texts with one head and tail are close to each other, so linking each to the first of
-    them connects as much as listing all their pairs would.
+    them connects as much as listing all their pairs would. Heads and tails are stood for by running hashes of
+    their characters and places, so the work grows with a text's length and not with its square.
     """
-    text = F.col("text")
-
-    def slots(at: Column) -> Column:
-        head = F.left(text, at)
-        return F.array(*(F.unhex(F.md5(F.concat_ws(":", at, head, F.substr(text, at + 1 + gap)))) for gap in (0, 1)))
-
-    places = F.sequence(F.lit(0), F.length(text))
-    slotted = texts.select("node", F.explode(F.flatten(F.transform(places, slots))).alias("slot"))
-    shared = slotted.groupBy("slot").agg(F.min("node").alias("dst"), F.count("*").alias("texts")).where("texts > 1")
-    return join_on(slotted, shared, "slot").where("node <> dst").selectExpr("node AS src", "dst")
+    measured = texts.withColumn("length", F.length("text"))
+    characters = measured.selectExpr("node", "length", "posexplode(split(text, '') || array('')) AS (at, character)")
+    onward, backward = (Window.partitionBy("node").orderBy(order) for order in (F.asc("at"), F.desc("at")))
+    from_start, from_end = (F.expr(f"bit_xor(xxhash64({place}, character))") for place in ("at", "length - at"))
+    head = from_start.over(onward.rowsBetween(Window.unboundedPreceding, -1))
+    tails = [from_end.over(backward.rowsBetween(Window.unboundedPreceding, -slot_size)) for slot_size in (0, 1)]
+    hashed = characters.select("node", head.alias("head"), F.array(*tails).alias("tails"))
+    slots = hashed.selectExpr("node", "head", "explode(tails) AS tail")
+    shared = slots.groupBy("head", "tail").agg(F.min("node").alias("dst"), F.count("*").alias("texts"))
+    linked = join_on(slots, shared.where("texts > 1"), ["head", "tail"])
+    return linked.where("node <> dst").selectExpr("node AS src", "dst")

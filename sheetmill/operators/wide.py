@@ -46,7 +46,7 @@ def wide_lines(plan: DataFrame, layout: Layout = DEFAULT_LAYOUT, keep: Sequence[
         f"IF(`{week}` IS NULL, array(), array(struct('{week}' AS week, string(`{week}`) AS cell)))" for week in weeks
     )
     others = [quoted(name) for name in named.columns if name not in weeks]
-    packed = named.selectExpr(*others, f"concat({entries}) AS _weeks")
+    packed = named.select(*others, F.expr(f"concat({entries}) AS _weeks"))
     return null_missing(_as_text(packed, layout.keys), layout.missing_markers, keep)
 
 

@@ -153,6 +153,7 @@ class Store:
 
     def _is_fragmented(self, table: Table) -> bool:
         parts = self._live_parts(table, self._completed())
+        # Measuring lists every file of the table, so it is done only once in so many commits.
         if len(parts) <= COMMITS_BEFORE_COMPACTION or len(parts) % COMMITS_BEFORE_COMPACTION != 1:
             return False
         first, *changes = map(self._folder(table).size_of, parts)

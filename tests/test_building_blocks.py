@@ -139,3 +139,9 @@ def test_salting_a_hot_key_changes_no_row(spark, monkeypatch, settings, matches_
     assert_rows(
         joined, [(*line, rate) for line in lines for rate in [rate for key, rate in rates if key == line[1]] or [None]]
     )
+
+
+def test_one_edit_is_found_at_the_end_of_a_very_long_text(spark):
+    stem = "lead designer " * 5_000
+    texts = spark.createDataFrame(enumerate([stem + "a", stem + "b", stem + "cde"]), "node int, text string")
+    assert_rows(similarity.one_edit_links(texts), [(1, 0)])

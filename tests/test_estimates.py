@@ -136,7 +136,7 @@ def test_a_document_is_not_told_its_own_type(spark):
         texts = spark.createDataFrame(rows, "doc_id int, doc_type string, text string")
         return {row.doc_id: row.predicted_type for row in predict_document_types(texts).predictions.collect()}
 
-    assert predictions((0, "unique", "odd words"), (1, None, "odd words"), (2, "lab", "?!")) == {0: None, 1: None}
+    assert predictions((0, "unique", "odd words"), (1, None, "odd words"), (2, "lab", "?!")) == {0: None, 1: "unique"}
     others = [(number, "lab", f"glucose {number}") for number in range(1, 20)]
     assert set(predictions((0, "unique", "odd words " * 50), *others).values()) == {"lab"}
 

@@ -100,9 +100,9 @@ def test_names_never_depend_on_other_workbooks(spark):
 
 
 def test_values_without_a_usable_name_are_kept_in_the_overflow(spark):
-    rows = flat(spark, [golden(extra=[("Level", "a"), ("level_x", "b"), ("  ", "c"), ("_row_idx", "d")])])
-    row = rows.first()
-    assert (row["level_x"], row[flatten.OVERFLOW]) == ("a", {"level_x": "b", "": "c", "_row_idx": "d"})
+    extra = [("Level", "a"), ("level_x", "b"), ("  ", "c"), ("_row_idx", "d"), ("${x}", "e")]
+    row = flat(spark, [golden(extra=extra)]).first()
+    assert (row["level_x"], row[flatten.OVERFLOW]) == ("a", {"level_x": "b", "": "c", "_row_idx": "d", "${x}": "e"})
 
 
 def test_columns_beyond_the_limit_are_kept_in_the_overflow(spark):
