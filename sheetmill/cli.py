@@ -53,6 +53,7 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
         dry_run=arguments.dry_run,
         csv_path=arguments.output_csv,
         quarantine_path=arguments.quarantine,
+        reports_path=arguments.reports,
         fail_on_invalid=not arguments.quarantine,
         flat=not arguments.nested,
     )
@@ -102,6 +103,7 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--dry-run", action="store_true", help="do everything but the append")
     load.add_argument("--output-csv", metavar="FOLDER", help="also export the rows as CSV")
     load.add_argument("--quarantine", metavar="FOLDER", help="list bad workbooks here and go on, instead of failing")
+    load.add_argument("--reports", metavar="FOLDER", help="also write the reports on how plans and cards matched")
     load.add_argument("--nested", action="store_true", help="keep the plan's other columns in one array column")
     load.add_argument("--format", default="parquet", help="data source of the target")
     load.add_argument("--option", type=_option, action="append", default=[], metavar="KEY=VALUE", help="writer option")

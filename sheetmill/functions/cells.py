@@ -76,6 +76,11 @@ def number(cell: Column | str) -> Column:
     return F.when(text.rlike(DECIMAL) & (F.abs(value) < math.inf), value + 0.0)
 
 
+def typed(cell: Column, data_type: str) -> Column:
+    """The text as a value of a Spark type, or null if it is none. A `double` is read as `number` reads it."""
+    return number(cell) if data_type.lower() == "double" else cell.try_cast(data_type)
+
+
 def counts_as_hours(value: Column) -> Column:
     """Whether a `decimal` is planned time: finite and not zero. Negative corrections count."""
     return ~F.abs(value).isin(0.0, math.inf)

@@ -59,7 +59,7 @@ class RepairablePlans:
     The rows without a rate are kept apart, so a repair reads and rewrites only those.
     """
 
-    _RATED = Table("rated", f"{_PRICED}, rate_source string")
+    _RATED = Table("rated", f"{_PRICED}, rate_source string", compacted=False)
     _UNRATED = Table("unrated", f"{_PRICED}, rate_source string")
 
     def __init__(self, spark: SparkSession, root: str) -> None:

@@ -42,7 +42,7 @@ class WorkbookLedger:
         columns = ", ".join(
             f"`{name}` {types.get(name, 'string')}" for name in pricing.priced_columns("col_idx", layout)
         )
-        self._rows = Table("rows", f"{columns}, attrs array<struct<name string, value string>>")
+        self._rows = Table("rows", f"{columns}, attrs array<struct<name string, value string>>", compacted=False)
         self._records = Table("records", f"workbook_id {id_type}, path string, rule string, detail string")
         self.layout = layout
         self.store = Store(spark, root, self._rows, self._records)
@@ -71,7 +71,7 @@ class WorkbookLedger:
     def load(self, files: DataFrame, label: str = "load", inspect: Inspector | None = None) -> workbooks.Verdicts:
         """Load the unfinished ones among `files` as one commit, and return their verdicts.
 
-        Finished ones are not decoded again.
+        Finished ones are not decoded again, so the correction of a rejected file needs an id of its own.
         """
         priced = workbooks.price_files(self.unfinished(files), self.layout)
         if priced.verdicts.accepted_count or priced.verdicts.rejected_count:

@@ -32,6 +32,7 @@ class LoadOptions:
     dry_run: validate and price as usual, but leave the target alone.
     csv_path: also export the rows as CSV, once the load has succeeded.
     quarantine_path: append the rejected files, with path and reason, to this Parquet folder.
+    reports_path: append the reports on how plans and cards matched to subfolders of this folder.
     fail_on_invalid: raise before writing anything if a workbook is rejected, instead of skipping it.
     flat: give each of the plan's other columns a table column, instead of keeping them in the array `attrs`.
     """
@@ -40,6 +41,7 @@ class LoadOptions:
     dry_run: bool = False
     csv_path: str | None = None
     quarantine_path: str | None = None
+    reports_path: str | None = None
     fail_on_invalid: bool = False
     flat: bool = False
 
@@ -93,6 +95,9 @@ def load_workbooks(files: DataFrame, target: Target | None, options: LoadOptions
         rows = workbooks.priced_rows(sheet_rows, verdicts.accepted, layout)
     # A workbook without hours is rejected, so there are rows exactly if some workbook is accepted.
     receipt = None if options.dry_run else target.append(rows, witness=verdicts.accepted)
+    if options.reports_path:
+        for name, report in workbooks.match_reports(sheet_rows, verdicts.accepted, layout).items():
+            report.write.mode("append").parquet(f"{options.reports_path}/{name}")
     return LoadResult(rows, verdicts, receipt, export_csv(rows, options.csv_path) if options.csv_path else None)
 
 

@@ -28,7 +28,8 @@ class Layout:
     """The template that workbooks are expected to follow. The defaults describe the standard one.
 
     Row numbers count from 1, as in a spreadsheet. Header names are given in their cleaned form,
-    stripped and in lower case.
+    stripped and in lower case. Columns that are only carried along stay text in a flat table, unless
+    `column_types` gives their output name a Spark type, as in `{"total hours": "double"}`.
     """
 
     rate_sheet: str = "x_Rate Card (Master Rates)"
@@ -40,6 +41,7 @@ class Layout:
     keys: tuple[str, ...] = ("market_region", "department", "role")
     rate_columns: tuple[str, ...] = ("market_region", "department", "level", "role", "rate", "cost rate")
     missing_markers: tuple[str, ...] = MISSING_MARKERS
+    column_types: Mapping[str, str] = field(default_factory=dict, hash=False)
     unknown_client: str = "Unknown Client"
     unknown_project: str = "Unknown Project"
 
@@ -55,6 +57,11 @@ class Layout:
         """The columns on which a plan line finds its rate."""
         return [field_name(name) for name in self.keys]
 
+    @property
+    def match_fields(self) -> tuple[str, ...]:
+        """The keys within their workbook: a line never matches another workbook's card."""
+        return ("workbook_id", *self.key_fields)
+
     @property
     def card_fields(self) -> list[str]:
         """All columns of a rate card."""
@@ -70,4 +77,4 @@ DEFAULT_LAYOUT = Layout()
 
 # The keys of the standard template, alone and within their workbook.
 KEYS = tuple(DEFAULT_LAYOUT.key_fields)
-WORKBOOK_KEYS = ("workbook_id", *KEYS)
+WORKBOOK_KEYS = DEFAULT_LAYOUT.match_fields

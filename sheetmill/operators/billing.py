@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.aggregates import sums
 from sheetmill.functions.cells import number
-from sheetmill.layout import WORKBOOK_KEYS
+from sheetmill.layout import DEFAULT_LAYOUT, Layout
 from sheetmill.operators import pricing
 from sheetmill.operators.joins import join_on
 
@@ -35,36 +35,37 @@ def _rates(card: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return card.select(*keys, "rate_row", F.col("rate").alias("rate_text"), number("rate").alias("rate"))
 
 
-def card_figures(card: DataFrame, keys: tuple[str, ...] = WORKBOOK_KEYS) -> DataFrame:
+def card_figures(card: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """One row per key of a card: how many rows and usable rates it has, and their sum, range and first."""
     return _rates(card, keys).groupBy(*keys).agg(*map(F.expr, _CARD_FIGURES))
 
 
-def line_figures(lines: DataFrame) -> DataFrame:
+def line_figures(lines: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Each line reduced to its key, its number of `week_cells`, the `entries` with planned time and their `hours`."""
-    return pricing.sum_hours(lines.selectExpr(*WORKBOOK_KEYS, "weeks", "size(weeks.cell) AS week_cells"))
+    return pricing.sum_hours(lines.selectExpr(*layout.match_fields, "weeks", "size(weeks.cell) AS week_cells"))
 
 
-def ledger_of(figures: DataFrame, card: DataFrame) -> DataFrame:
+def ledger_of(figures: DataFrame, card: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per workbook and key on either side: its `plan_rows`, their `line_figures` and its `card_figures`.
 
     Both sides go through one aggregation and no join, so each task shrinks a hot key to one row before the
     shuffle.
     """
-    both = figures.unionByName(_rates(card, WORKBOOK_KEYS), allowMissingColumns=True)
-    return both.groupBy(*WORKBOOK_KEYS).agg(
+    both = figures.unionByName(_rates(card, layout.match_fields), allowMissingColumns=True)
+    return both.groupBy(*layout.match_fields).agg(
         F.expr("count(entries) AS plan_rows"), *sums("week_cells", "entries", "hours"), *map(F.expr, _CARD_FIGURES)
     )
 
 
-def planned_keys(lines: DataFrame, card: DataFrame) -> DataFrame:
+def planned_keys(lines: DataFrame, card: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """The ledger of the keys that give priced rows."""
-    return ledger_of(line_figures(lines), card).where("entries > 0")
+    return ledger_of(line_figures(lines, layout), card, layout).where("entries > 0")
 
 
-def weekly_entries(lines: DataFrame, card: DataFrame) -> DataFrame:
+def weekly_entries(lines: DataFrame, card: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Like `planned_keys`, but with one row per entry, for reports that tell weeks apart."""
-    matched = join_on(lines.select(*WORKBOOK_KEYS, "weeks"), card_figures(card), WORKBOOK_KEYS, "left")
+    keys = layout.match_fields
+    matched = join_on(lines.select(*keys, "weeks"), card_figures(card, keys), keys, "left")
     return pricing.unpivot_hours(matched).withColumn("entries", F.lit(1))
 
 
@@ -82,6 +83,6 @@ def billed(hours: str = "total_hours") -> list[Column]:
     return sums(**figures)
 
 
-def workbook_totals(lines: DataFrame, card: DataFrame) -> DataFrame:
+def workbook_totals(lines: DataFrame, card: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """The `billed` figures of each workbook that has priced rows."""
-    return planned_keys(lines, card).groupBy("workbook_id").agg(*billed())
+    return planned_keys(lines, card, layout).groupBy("workbook_id").agg(*billed())

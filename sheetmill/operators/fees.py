@@ -109,7 +109,8 @@ def override_gaps(lines: DataFrame, card: DataFrame) -> DataFrame:
     planned = pricing.sum_hours(final.where("final_rate IS NOT NULL")).groupBy(*WORKBOOK_KEYS, "kind").agg(
         F.expr("count_if(entries > 0) AS lines"), *sums("hours", sheet_fees="hours * final_rate")
     )
-    rated = join_on(planned.where("lines > 0"), billing.card_figures(card).where("numeric_rates > 0"), WORKBOOK_KEYS)
+    rates = billing.card_figures(card, WORKBOOK_KEYS).where("numeric_rates > 0")
+    rated = join_on(planned.where("lines > 0"), rates, WORKBOOK_KEYS)
     return rated.groupBy("workbook_id", "kind").agg(
         *sums(
             "lines",

@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.functions.cells import quoted
+from sheetmill.functions.cells import quoted, typed
 from sheetmill.functions.headers import is_week, texts
 from sheetmill.layout import DEFAULT_LAYOUT, Layout, field_name
 from sheetmill.operators import pricing
@@ -91,8 +91,8 @@ def flat_rows(
 ) -> DataFrame:
     """The `rated` lines of the accepted `books` as priced rows with the `LINEAGE` and all `output_columns`.
 
-    Plan columns stay text, so that no load can change a column's type, and are null for workbooks that lack
-    them. A schema has to stay small however many odd headers are sent. The target's `existing` columns and
+    A plan column's type comes from the layout and never from the data, and it is null for workbooks that lack
+    it. A schema has to stay small however many odd headers are sent. The target's `existing` columns and
     the commonest new ones are therefore used until there are `limit` of them, and all other values go into
     the map `OVERFLOW`, as do those whose name cannot be a column or is already taken in their own row.
     """
@@ -107,6 +107,8 @@ def flat_rows(
         standard[f"{name}_y"] = F.when(shared, value).otherwise(F.col("own")[f"{name}_y"])
     per_week = ("week", "hours", "total_fees")
     per_line = {name: standard.get(name, F.col("own")[name]) for name in names if name not in per_week}
+    for name in per_line.keys() & layout.column_types.keys():
+        per_line[name] = typed(per_line[name], layout.column_types[name])
     if overflows:
         per_line[OVERFLOW] = F.map_filter("own", lambda name, _: ~_has_column(name, names, layout))
         names = [*names, OVERFLOW]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmill.functions.aggregates import sums
 from sheetmill.functions.cells import counts_as_hours, decimals
-from sheetmill.layout import KEYS, WORKBOOK_KEYS
+from sheetmill.layout import DEFAULT_LAYOUT, Layout
 from sheetmill.operators import billing, pricing
 from sheetmill.operators.joins import join_on
 from sheetmill.operators.ordering import top_n
@@ -16,14 +18,14 @@ from sheetmill.scratch import materialize
 _SIDES = ("plan", "rate")
 
 
-def unmatched_lines(lines: DataFrame, card: DataFrame) -> DataFrame:
+def unmatched_lines(lines: DataFrame, card: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """The rows of `lines` whose key is not on their workbook's card."""
-    return join_on(lines, card.select(*WORKBOOK_KEYS).distinct(), WORKBOOK_KEYS, "anti")
+    return join_on(lines, card.select(*layout.match_fields).distinct(), layout.match_fields, "anti")
 
 
-def keys_with_hours(lines: DataFrame) -> DataFrame:
+def keys_with_hours(lines: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """The distinct workbooks and keys on which any time is planned."""
-    return lines.where(pricing.has_hours()).select(*WORKBOOK_KEYS).distinct()
+    return lines.where(pricing.has_hours()).select(*layout.match_fields).distinct()
 
 
 def _first_week_pos() -> Column:
@@ -32,20 +34,22 @@ def _first_week_pos() -> Column:
     return F.array_min(planned)
 
 
-def first_unmatched_keys(lines: DataFrame, card: DataFrame, count: int = 10) -> DataFrame:
+def first_unmatched_keys(
+    lines: DataFrame, card: DataFrame, layout: Layout = DEFAULT_LAYOUT, count: int = 10
+) -> DataFrame:
     """The first `count` unmatched keys of each workbook, reading its plan week by week from the top."""
-    starts = lines.select(*WORKBOOK_KEYS, _first_week_pos().alias("week_pos"), "row_idx")
-    firsts = starts.groupBy(*WORKBOOK_KEYS).agg(
+    starts = lines.select(*layout.match_fields, _first_week_pos().alias("week_pos"), "row_idx")
+    firsts = starts.groupBy(*layout.match_fields).agg(
         F.expr("min(IF(week_pos IS NULL, NULL, struct(week_pos, row_idx))) AS first")
     )
-    unmatched = unmatched_lines(firsts.where("first IS NOT NULL"), card).select(*WORKBOOK_KEYS, "first.*")
+    unmatched = unmatched_lines(firsts.where("first IS NOT NULL"), card, layout).select("*", "first.*")
     ranked = top_n(unmatched, ["workbook_id"], ["week_pos", "row_idx"], count)
-    return ranked.select("workbook_id", "position", *KEYS, "week_pos", "row_idx")
+    return ranked.select("workbook_id", "position", *layout.key_fields, "week_pos", "row_idx")
 
 
-def indicator_counts(lines: DataFrame, card: DataFrame) -> DataFrame:
+def indicator_counts(lines: DataFrame, card: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Each workbook's priced rows by match indicator. `right_only` is listed, though pricing never gives it."""
-    counts = billing.planned_keys(lines, card).groupBy("workbook_id").agg(
+    counts = billing.planned_keys(lines, card, layout).groupBy("workbook_id").agg(
         *sums(matched="entries * card_rows", unmatched="IF(card_rows = 0, entries, 0)")
     )
     return counts.selectExpr(
@@ -53,10 +57,10 @@ def indicator_counts(lines: DataFrame, card: DataFrame) -> DataFrame:
     )
 
 
-def missing_rate_causes(lines: DataFrame, card: DataFrame) -> DataFrame:
+def missing_rate_causes(lines: DataFrame, card: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Each workbook's priced rows without a rate: no card row, a blank rate, or a rate that is no number."""
     unrated = f"({billing.FAN_OUT} - numeric_rates)"
-    return billing.planned_keys(lines, card).groupBy("workbook_id").agg(
+    return billing.planned_keys(lines, card, layout).groupBy("workbook_id").agg(
         *sums(
             missing_rates=f"entries * {unrated}",
             unmatched="IF(card_rows = 0, entries, 0)",
@@ -67,22 +71,22 @@ def missing_rate_causes(lines: DataFrame, card: DataFrame) -> DataFrame:
     )
 
 
-def key_values(lines: DataFrame, rates: DataFrame) -> DataFrame:
+def key_values(lines: DataFrame, rates: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """The distinct `value`s of each key on each `side` of each workbook.
 
     A missing key, and every key of a line without hours, gives null, so that no workbook drops out.
     """
-    plan = lines.select(*WORKBOOK_KEYS, F.lit("plan").alias("side"), pricing.has_hours().alias("counts"))
-    rate = rates.select(*WORKBOOK_KEYS, F.lit("rate").alias("side"), F.lit(True).alias("counts"))
-    pairs = ", ".join(f"'{key}', IF(counts, {key}, NULL)" for key in KEYS)
-    values = plan.union(rate).selectExpr("workbook_id", "side", f"stack({len(KEYS)}, {pairs}) AS (key_name, value)")
-    return values.distinct()
+    plan = lines.select(*layout.match_fields, F.lit("plan").alias("side"), pricing.has_hours().alias("counts"))
+    rate = rates.select(*layout.match_fields, F.lit("rate").alias("side"), F.lit(True).alias("counts"))
+    pairs = ", ".join(f"'{key}', IF(counts, {key}, NULL)" for key in layout.key_fields)
+    stacked = f"stack({len(layout.keys)}, {pairs}) AS (key_name, value)"
+    return plan.union(rate).selectExpr("workbook_id", "side", stacked).distinct()
 
 
-def key_cardinalities(lines: DataFrame, rates: DataFrame) -> DataFrame:
+def key_cardinalities(lines: DataFrame, rates: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """The number of distinct values of each key on each side of each workbook, zeros included."""
-    lists = [(side, key) for side in _SIDES for key in KEYS]
-    counts = key_values(lines, rates).groupBy("workbook_id").agg(
+    lists = [(side, key) for side in _SIDES for key in layout.key_fields]
+    counts = key_values(lines, rates, layout).groupBy("workbook_id").agg(
         *(
             F.expr(f"count_if(side = '{side}' AND key_name = '{key}' AND value IS NOT NULL) AS {side}_{key}")
             for side, key in lists
@@ -92,21 +96,23 @@ def key_cardinalities(lines: DataFrame, rates: DataFrame) -> DataFrame:
     return counts.selectExpr("workbook_id", f"stack({len(lists)}, {rows}) AS (side, key_name, distinct_values)")
 
 
-def smallest_key_values(lines: DataFrame, rates: DataFrame, count: int = 10) -> DataFrame:
+def smallest_key_values(
+    lines: DataFrame, rates: DataFrame, layout: Layout = DEFAULT_LAYOUT, count: int = 10
+) -> DataFrame:
     """The `count` smallest values of each key on each side, with `truncated` set if there are more."""
     one_list = ["workbook_id", "side", "key_name"]
-    ranked = top_n(key_values(lines, rates).where("value IS NOT NULL"), one_list, ["value"], count + 1)
+    ranked = top_n(key_values(lines, rates, layout).where("value IS NOT NULL"), one_list, ["value"], count + 1)
     truncated = F.max("position").over(Window.partitionBy(*one_list)) > count
     return ranked.select(*one_list, "position", "value", truncated.alias("truncated")).where(F.col("position") <= count)
 
 
-def stage_counts(lines: DataFrame, rates: DataFrame) -> DataFrame:
+def stage_counts(lines: DataFrame, rates: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """How many rows enter, are dropped by and leave each stage of pricing a workbook.
 
     `rates` still has its empty rows. `extra_rows` are those that repeated card keys add.
     """
-    ledger = billing.ledger_of(billing.line_figures(lines), rates.where(pricing.is_card_row()))
-    empty = rates.where(~pricing.is_card_row()).selectExpr("workbook_id", "1 AS rate_dropped")
+    ledger = billing.ledger_of(billing.line_figures(lines, layout), rates.where(pricing.is_card_row(layout)), layout)
+    empty = rates.where(~pricing.is_card_row(layout)).selectExpr("workbook_id", "1 AS rate_dropped")
     counts = ledger.unionByName(empty, allowMissingColumns=True).groupBy("workbook_id").agg(
         *sums("rate_dropped", "plan_rows", "week_cells"),
         *sums(rate_kept="card_rows", cells_kept="entries", priced_rows=f"entries * {billing.FAN_OUT}"),
@@ -125,27 +131,27 @@ def stage_counts(lines: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def stage_heads(lines: DataFrame, card: DataFrame, inputs: int = 5, results: int = 10) -> DataFrame:
+def stage_heads(
+    lines: DataFrame, card: DataFrame, layout: Layout = DEFAULT_LAYOUT, inputs: int = 5, results: int = 10
+) -> DataFrame:
     """The first `inputs` rows of each workbook's card and long plan, and its first `results` priced rows.
 
     Every entry gives at least one priced row, and the first entries are on the lines that start first. So only
     those few lines are unpivoted and priced at all.
     """
     by_workbook, reading_order = ["workbook_id"], ["week_pos", "row_idx"]
-    rates = pricing.numeric_rates(card).select(*WORKBOOK_KEYS, "rate_row", "rate")
+    rates = pricing.numeric_rates(card).select(*layout.match_fields, "rate_row", "rate")
     needed = max(inputs, results)
-    starts = lines.select(*WORKBOOK_KEYS, "row_idx", "weeks", _first_week_pos().alias("start"))
+    starts = lines.select(*layout.match_fields, "row_idx", "weeks", _first_week_pos().alias("start"))
     earliest = top_n(starts, by_workbook, [F.asc_nulls_last("start"), "row_idx"], needed).drop("start")
     entries = materialize(top_n(pricing.unpivot_hours(earliest), by_workbook, reading_order, needed), "first-entries")
-    matched = pricing.add_fees(pricing.match_rates(entries.drop("position"), rates, WORKBOOK_KEYS))
+    matched = pricing.add_fees(pricing.match_rates(entries.drop("position"), rates, layout.match_fields))
     stages = {
         "rate_card": top_n(rates, by_workbook, ["rate_row"], inputs),
         "plan_long": entries.where(F.col("position") <= inputs),
         "priced": top_n(matched, by_workbook, [*reading_order, "rate_row"], results),
     }
-    first, *others = (rows.withColumn("stage", F.lit(stage)) for stage, rows in stages.items())
-    for rows in others:
-        first = first.unionByName(rows, allowMissingColumns=True)
-    return first.select(
-        "workbook_id", "stage", "position", "row_idx", "rate_row", *KEYS, "week", "hours", "rate", "total_fees"
-    )
+    named = (rows.withColumn("stage", F.lit(stage)) for stage, rows in stages.items())
+    heads = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+    shown = ["row_idx", "rate_row", *layout.key_fields, "week", "hours", "rate", "total_fees"]
+    return heads.select("workbook_id", "stage", "position", *shown)

@@ -139,7 +139,7 @@ def add_fees(rows: DataFrame) -> DataFrame:
 
 def rated_lines(lines: DataFrame, card: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Cleaned lines matched to their own workbook's card, still one row per line and card row."""
-    return match_rates(lines, numeric_rates(card), ["workbook_id", *layout.key_fields])
+    return match_rates(lines, numeric_rates(card), layout.match_fields)
 
 
 def registered_lines(lines: DataFrame, card: DataFrame, books: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -152,10 +152,10 @@ def registered_lines(lines: DataFrame, card: DataFrame, books: DataFrame, layout
     def looked_up(rows: DataFrame) -> DataFrame:
         return rated_lines(default_metadata(join_on(rows, books, "workbook_id", "left"), layout), card, layout)
 
-    keys, lines = ["workbook_id", *layout.key_fields], lines.drop(*METADATA)
+    keys, lines = layout.match_fields, lines.drop(*METADATA)
     if fits_broadcast(books):
         return looked_up(lines)
-    terms = materialize(looked_up(lines.select(keys).distinct()), "key-terms")
+    terms = materialize(looked_up(lines.select(*keys).distinct()), "key-terms")
     return join_on(*suffix_shared(lines, terms, keys, PLAN_SUFFIX_ONLY), keys)
 
 

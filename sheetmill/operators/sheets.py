@@ -173,6 +173,5 @@ def sheet_lines(
         *METADATA,
         *carry,
         "transform(others, c -> struct(c.name AS name, get(cells, c.col_idx) AS value)) AS attrs",
-        "filter(transform(week_columns, c -> struct(c.col_idx AS col_idx, c.name AS week,"
-        " get(cells, c.col_idx) AS cell)), entry -> entry.cell IS NOT NULL) AS weeks",
+        "transform(week_columns, c -> struct(c.col_idx, c.name AS week, get(cells, c.col_idx) AS cell)) AS weeks",
     )

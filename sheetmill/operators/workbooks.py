@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sheetmill.layout import DEFAULT_LAYOUT, Layout
-from sheetmill.operators import pricing, sheets, validation
+from sheetmill.operators import billing, matching, pricing, sheets, validation
 from sheetmill.scratch import materialize
 from sheetmill.sources.workbooks import scan_workbooks
 
@@ -89,7 +89,8 @@ def rated_lines(
 ) -> DataFrame:
     """The `sheet_lines` of the accepted `books`, each beside every row of its own card that it matches."""
     lines, card = sheets.sheet_lines(sheet_rows, books, layout, carry), sheets.sheet_card(sheet_rows, books, layout)
-    return pricing.rated_lines(lines, card, layout)
+    filled = lines.withColumn("weeks", F.expr("filter(weeks, entry -> entry.cell IS NOT NULL)"))
+    return pricing.rated_lines(filled, card, layout)
 
 
 def priced_rows(sheet_rows: DataFrame, books: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -98,6 +99,23 @@ def priced_rows(sheet_rows: DataFrame, books: DataFrame, layout: Layout = DEFAUL
     return weekly.select(*pricing.priced_columns("col_idx", layout), "attrs")
 
 
+def match_reports(sheet_rows: DataFrame, books: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> dict[str, DataFrame]:
+    """The reports that explain the pricing of the accepted `books`, by name."""
+    lines = materialize(sheets.sheet_lines(sheet_rows, books, layout).drop("attrs"), "plan-lines")
+    rates = materialize(sheets.rate_rows(sheet_rows, books, layout), "rate-rows")
+    card = rates.where(pricing.is_card_row(layout))
+    return {
+        "totals": billing.workbook_totals(lines, card, layout),
+        "row_accounting": matching.stage_counts(lines, rates, layout),
+        "match_counts": matching.indicator_counts(lines, card, layout),
+        "missing_rates": matching.missing_rate_causes(lines, card, layout),
+        "unmatched_keys": matching.first_unmatched_keys(lines, card, layout),
+        "key_cardinality": matching.key_cardinalities(lines, rates, layout),
+        "key_samples": matching.smallest_key_values(lines, rates, layout),
+        "head_sample": matching.stage_heads(lines, card, layout),
+    }
+
+
 def price_sheets(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Extract:
     """Validate workbooks that are given as sheet rows, and price the sound ones."""
     checked = validate_sheets(sheet_rows, layout)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetmill.errors import SheetmillError
 from sheetmill.filesystem import Folder
+from sheetmill.session import is_local
 
 _run_folders: dict[str, str] = {}
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise SheetmillError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="sheetmill-"))
     return context.getCheckpointDir()

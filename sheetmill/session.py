@@ -39,3 +39,8 @@ def build_session(
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -35,6 +35,7 @@ class Table:
 
     Without a `key` it only grows. With one, each commit removes all earlier rows of the keys that it names.
     It names them by its own rows, or by those it writes to `keys_from`, which lets a key end up with none.
+    Bulky tables that only grow gain nothing from being `compacted`.
     """
 
     name: str
@@ -42,6 +43,7 @@ class Table:
     key: tuple[str, ...] = ()
     keys_from: Table | None = None
     partition_by: tuple[str, ...] = ()
+    compacted: bool = True
 
 
 class Commit:
@@ -74,7 +76,7 @@ class Store:
         """Publish the block's writes when it ends. If it raises or the process dies, none of them count."""
         with self._commit(label) as commit:
             yield commit
-        if any(self._is_fragmented(table) for table in self.tables if table.key):
+        if any(self._is_fragmented(table) for table in self.tables if table.compacted):
             self.compact()
 
     def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
@@ -102,10 +104,10 @@ class Store:
         return rows.drop("commit")
 
     def compact(self) -> None:
-        """Rewrite the keyed tables without their replaced rows, after which reading them is a plain scan."""
+        """Rewrite each table as one folder without replaced rows, after which reading it is a plain scan."""
         with self._commit("compaction") as commit:
             for table in self.tables:
-                if table.key:
+                if table.compacted:
                     rows = self.read(table)
                     arranged = rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
                     commit.write(table, arranged, replace_all=True)

@@ -29,7 +29,7 @@ _SHEET_ROW = pa.schema(
         "error_detail": pa.string(),
     }
 )
-_ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64()})
+_ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_()})
 
 
 class Storage:
@@ -65,12 +65,11 @@ def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path in batch.column("path").to_pylist():
             system, name = storage.locate(path)
-            itself = system.get_file_info(name)
-            if itself.is_file:
-                found = [(path, False, itself.size)]
+            if system.get_file_info(name).is_file:
+                found = [(path, False)]
             else:
                 found = [
-                    (f"{path}/{entry.base_name}", not entry.is_file, entry.size if entry.is_file else None)
+                    (f"{path}/{entry.base_name}", not entry.is_file)
                     for entry in system.get_file_info(fs.FileSelector(name, allow_not_found=True))
                     if entry.type == fs.FileType.Directory
                     or (entry.is_file and entry.base_name.lower().endswith(WORKBOOK_SUFFIXES))

@@ -6,7 +6,7 @@ from collections.abc import Collection
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +19,7 @@ from sheetmill.sources import file_tasks, xlsx
 cloudpickle.register_pickle_by_value(file_tasks)
 cloudpickle.register_pickle_by_value(xlsx)
 
-FILES_PER_TASK = 2_000
+FILES_PER_TASK = 1_000
 BYTES_PER_TASK = 32 * 2**20
 
 SHEET_ROW_FIELDS = (
@@ -39,23 +39,12 @@ def list_workbooks(spark: SparkSession, location: str) -> DataFrame:
     if not root.exists():
         raise FileNotFoundError(f"No such file or folder: {location}")
     folders = spark.range(1, numPartitions=1).select(F.lit(root.qualified()).alias("path"))
-    listed, files, size, pending = None, 0, 0, 1
-    while pending:
-        seen = Observation()
-        level = materialize(
-            folders.mapInArrow(file_tasks.list_entries, "path string, is_folder boolean, size bigint").observe(
-                seen,
-                F.count_if("is_folder").alias("folders"),
-                F.count("size").alias("files"),
-                F.coalesce(F.sum("size"), F.lit(0)).alias("size"),
-            ),
-            "listing",
-        )
-        listed = level if listed is None else listed.union(level)
-        pending, files, size = seen.get["folders"], files + seen.get["files"], size + seen.get["size"]
-        folders = spread(level.where("is_folder").select("path"), "path")
-    tasks = max(spark.sparkContext.defaultParallelism, files // FILES_PER_TASK, size // BYTES_PER_TASK)
-    return listed.where("NOT is_folder").selectExpr("path AS workbook_id", "path").repartition(tasks, "workbook_id")
+    files = folders.limit(0)
+    while not folders.isEmpty():
+        entries = spread(folders, "path").mapInArrow(file_tasks.list_entries, "path string, is_folder boolean")
+        level = materialize(entries, "listing")
+        files, folders = files.union(level.where("NOT is_folder").select("path")), level.where("is_folder")
+    return files.selectExpr("path AS workbook_id", "path")
 
 
 def scan_workbooks(
@@ -78,6 +67,10 @@ def scan_workbooks(
     decode = partial(file_tasks.decode_workbooks, sheets=sheets, max_row=max_row)
     if "content" in files.columns:
         files = spread(files, "workbook_id", bytes_per_core=BYTES_PER_TASK)
+    elif not files.isStreaming:
+        # A path is tiny next to the work that it stands for, so tasks are sized by the number of files.
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        files = files.repartition(max(cores, files.count() // FILES_PER_TASK), "workbook_id")
     return files.mapInArrow(decode, schema)
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from sheetmill.jobs.document_tables import DocumentCatalog, TextIndex
 from sheetmill.operators import access, documents
 from sheetmill.operators.joins import join_on, narrowed_to
+from sheetmill.scratch import materialize
 from sheetmill.sinks.store import Store, Table
 from sheetmill.sources.tables import SCHEMAS
-from sheetmill.streaming.runner import StreamJob, cached
+from sheetmill.streaming.runner import StreamJob
 
 LATE_AFTER = "INTERVAL 1 HOUR"
 
@@ -45,12 +46,12 @@ class DocumentIntake(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         files = narrowed_to(self._files, batch.select("file_id"))
         patients = narrowed_to(self._patients, batch.select("patient_id"))
-        with cached(documents.screen_uploads(batch, files, patients).drop("size_bytes", "text")) as screened:
-            with self._quarantine.commit(label) as commit:
-                commit.write(self._REJECTED, screened.where("status <> 'accepted'").distinct())
-            accepted = screened.where("status = 'accepted'")
-            self.catalog.merge(self._with_verified_encounters(accepted))
-            self.index.update(accepted, self._files)
+        screened = materialize(documents.screen_uploads(batch, files, patients).drop("size_bytes", "text"), "screened")
+        with self._quarantine.commit(label) as commit:
+            commit.write(self._REJECTED, screened.where("status <> 'accepted'").distinct())
+        accepted = screened.where("status = 'accepted'")
+        self.catalog.merge(self._with_verified_encounters(accepted))
+        self.index.update(accepted, self._files)
 
     def _with_verified_encounters(self, accepted: DataFrame) -> DataFrame:
         if self._encounters is None:

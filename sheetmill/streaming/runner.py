@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sheetmill.filesystem import Folder
 from sheetmill.scratch import scratch_path, short_lived_scratch
+from sheetmill.session import is_local
 
 # Take everything that has arrived, then stop. `{"processingTime": "1 minute"}` keeps a job running instead.
 AVAILABLE_NOW = {"availableNow": True}
@@ -19,12 +20,21 @@ REPLAY_BATCHES = 3
 
 
 @contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch while it is used several times. Lost blocks are read again from its source."""
+def _state_sized_for(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that starts within the block one state partition per core, if the session is local.
+
+    State has one partition per shuffle partition, and each writes files in every batch. Spark's default of 200
+    is far too many for one machine. A number that someone has chosen is respected.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if not is_local(spark) or spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
     try:
-        yield batch.persist()
+        yield
     finally:
-        batch.unpersist()
+        spark.conf.unset(setting)
 
 
 class StreamJob:
@@ -53,7 +63,8 @@ class StreamJob:
                 self.apply(batch, f"batch_{query_id[:8]}_{batch_id}")
 
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(handle)
-        return writer.option("checkpointLocation", f"{self.root}/_progress").trigger(**trigger).start()
+        with _state_sized_for(stream.sparkSession):
+            return writer.option("checkpointLocation", f"{self.root}/_progress").trigger(**trigger).start()
 
 
 def replay(table: DataFrame, job: Callable[[], StreamJob], batches: int = REPLAY_BATCHES) -> StreamJob:

@@ -11,8 +11,9 @@ from sheetmill.layout import DEFAULT_LAYOUT, WORKBOOK_KEYS, Layout
 from sheetmill.operators import billing, matching, pricing
 from sheetmill.operators.joins import join_on, narrowed_to
 from sheetmill.operators.revisions import latest_revisions
+from sheetmill.scratch import materialize
 from sheetmill.sinks.store import Store, Table
-from sheetmill.streaming.runner import StreamJob, cached
+from sheetmill.streaming.runner import StreamJob
 
 
 def _of_batch(table: DataFrame, batch: DataFrame) -> DataFrame:
@@ -58,12 +59,13 @@ class ClientTotals(StreamJob):
         # Adding is not idempotent, so a batch that was stored just before a crash must be recognised.
         if self.store.has(label):
             return
-        with cached(batch), self.store.commit(label) as commit:
-            keys = billing.ledger_of(batch, _of_batch(self._card, batch)).where("entries > 0")
-            books = keys.groupBy("workbook_id").agg(*billing.billed())
-            added = pricing.attach_metadata(books, _of_batch(self._metadata, batch)).withColumn("changed", F.lit(True))
-            both = added.unionByName(self.totals(), allowMissingColumns=True)
-            updated = both.groupBy("client_name").agg(*sums(*self._FIGURES), F.bool_or("changed").alias("changed"))
+        figures = materialize(batch, "line-figures")
+        keys = billing.ledger_of(figures, _of_batch(self._card, figures)).where("entries > 0")
+        books = keys.groupBy("workbook_id").agg(*billing.billed())
+        added = pricing.attach_metadata(books, _of_batch(self._metadata, figures)).withColumn("changed", F.lit(True))
+        both = added.unionByName(self.totals(), allowMissingColumns=True)
+        updated = both.groupBy("client_name").agg(*sums(*self._FIGURES), F.bool_or("changed").alias("changed"))
+        with self.store.commit(label) as commit:
             commit.write(self._TOTALS, updated.where("changed"))
 
 
@@ -88,8 +90,9 @@ class UnmatchedAlerts(StreamJob):
         return pricing.clean_lines(stream).where(pricing.has_hours()).select(*WORKBOOK_KEYS)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        with cached(batch.distinct()) as keys, self.store.commit(label) as commit:
-            unmatched = matching.unmatched_lines(keys, _of_batch(self._card, keys))
+        keys = materialize(batch.distinct(), "keys")
+        unmatched = matching.unmatched_lines(keys, _of_batch(self._card, keys))
+        with self.store.commit(label) as commit:
             commit.write(self._ALERTS, join_on(unmatched, _of_batch(self.alerts(), keys), WORKBOOK_KEYS, "anti"))
 
 

@@ -72,6 +72,19 @@ def test_load_quarantines_appends_and_exports(spark, inbox, tmp_path, capsys):
     assert printed(capsys)["table_rows"] == 32
 
 
+def test_reports_explain_the_golden_workbook(spark, inbox, tmp_path):
+    assert main(["load", f"{inbox}/plain.xlsx", "--dry-run", "--reports", str(tmp_path)]) == 0
+
+    def report(name: str):
+        return spark.read.parquet(f"{tmp_path}/{name}").drop("workbook_id")
+
+    assert_rows(report("totals"), [(8, 2, 44.5, 5070.0)])
+    assert_rows(report("row_accounting"), [(6, 1, 5, 5, 15, 8, 7, 8, 1)])
+    assert_rows(report("match_counts"), [("both", 7), ("left_only", 1), ("right_only", 0)])
+    assert_rows(report("missing_rates"), [(2, 1, 0, 1, 8.0)])
+    assert_rows(report("unmatched_keys"), [(1, "US", "Design", "designer", 0, 34)])
+
+
 def test_by_default_one_bad_file_fails_the_load_before_any_write(spark, inbox, tmp_path, capsys):
     assert main(["load", inbox, f"{tmp_path}/table", "--output-csv", f"{tmp_path}/csv"]) == 1
     assert "empty.xlsx: file_unreadable" in capsys.readouterr().err
@@ -108,7 +121,8 @@ def test_dry_run_with_another_layout_writes_only_the_csv(spark, tmp_path, capsys
     }
     deliver(tmp_path, {"in/a.xlsx": as_file(book), "layout.json": json.dumps(layout).encode()})
     arguments = ["--dry-run", "--layout", f"{tmp_path}/layout.json", "--output-csv", f"{tmp_path}/csv"]
-    assert main(["load", f"{tmp_path}/in", f"{tmp_path}/table", *arguments]) == 0
+    assert main(["load", f"{tmp_path}/in", f"{tmp_path}/table", *arguments, "--reports", f"{tmp_path}/reports"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/reports/totals").first().total_fees == 140.0
     report = printed(capsys)
     assert (report["row_count"], report["total_fees"]) == (2, 140.0)
     assert_rows(

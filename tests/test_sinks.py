@@ -156,4 +156,5 @@ def test_a_much_changed_table_is_compacted(spark, tmp_path, monkeypatch):
         put(store, version, {1: str(version), version + 1: "x"})
     assert_rows(store.read(ITEMS), [(1, "3"), (2, "x"), (3, "x"), (4, "x")])
     assert all("-whole/" in path for path in store.read(ITEMS).inputFiles())
-    assert len(store.unused_folders()) == 6
+    assert_rows(store.read(LOG), [(1,), (1,), (1,), (2,), (3,), (4,)])
+    assert sorted(store.unused_folders()) == sorted(map(str, tmp_path.glob("*/commit=*-changes")))

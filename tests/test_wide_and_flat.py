@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 import pytest
 
 from sheetmill.errors import ColumnError, SheetmillError
@@ -99,6 +101,12 @@ def test_names_never_depend_on_other_workbooks(spark):
     assert flatten.OVERFLOW not in rows.columns
 
 
+def test_the_layout_can_give_carried_columns_a_type(spark):
+    layout = Layout(column_types={"total hours": "double", "cost rate_y": "int", "start": "date", "days": "double"})
+    rows = flat(spark, [golden(extra=[("Start", datetime(2025, 1, 6)), ("Days", "8d")])], layout=layout)
+    assert_rows(rows.select(*layout.column_types), [(12.5, 60, date(2025, 1, 6), None)])
+
+
 def test_values_without_a_usable_name_are_kept_in_the_overflow(spark):
     extra = [("Level", "a"), ("level_x", "b"), ("  ", "c"), ("_row_idx", "d"), ("${x}", "e")]
     row = flat(spark, [golden(extra=extra)]).first()
