@@ -56,6 +56,7 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
         reports_path=arguments.reports,
         fail_on_invalid=not arguments.quarantine,
         flat=not arguments.nested,
+        reuse_rows=not arguments.dry_run,
     )
     target = arguments.target and Target(spark, arguments.target, arguments.format, dict(arguments.option))
     result = load_folder(spark, arguments.workbooks, target, options)

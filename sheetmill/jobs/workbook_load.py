@@ -35,6 +35,7 @@ class LoadOptions:
     reports_path: append the reports on how plans and cards matched to subfolders of this folder.
     fail_on_invalid: raise before writing anything if a workbook is rejected, instead of skipping it.
     flat: give each of the plan's other columns a table column, instead of keeping them in the array `attrs`.
+    reuse_rows: store the matched lines, so that reading the result's rows does not repeat the joins.
     """
 
     layout: Layout = DEFAULT_LAYOUT
@@ -44,6 +45,7 @@ class LoadOptions:
     reports_path: str | None = None
     fail_on_invalid: bool = False
     flat: bool = False
+    reuse_rows: bool = False
 
 
 @dataclass(frozen=True)
@@ -87,12 +89,14 @@ def load_workbooks(files: DataFrame, target: Target | None, options: LoadOptions
     if options.quarantine_path:
         verdicts.write_violations(options.quarantine_path)
 
+    rated = workbooks.rated_lines(sheet_rows, verdicts.accepted, layout)
+    if options.reuse_rows or options.csv_path:
+        rated = materialize(rated, "rated-lines")
     if options.flat:
         existing = target.read().columns if target and target.exists() else []
-        rated = workbooks.rated_lines(sheet_rows, verdicts.accepted, layout)
         rows = flatten.flat_rows(rated, verdicts.accepted, layout, existing)
     else:
-        rows = workbooks.priced_rows(sheet_rows, verdicts.accepted, layout)
+        rows = workbooks.nested_rows(rated, layout)
     # A workbook without hours is rejected, so there are rows exactly if some workbook is accepted.
     receipt = None if options.dry_run else target.append(rows, witness=verdicts.accepted)
     if options.reports_path:

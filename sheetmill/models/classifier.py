@@ -59,11 +59,16 @@ def _leading_labels(examples: DataFrame) -> Column:
 
 
 def cross_predict(
-    examples: DataFrame, ids: Sequence[str], folds: int, smoothing: float = 1.0, min_evidence: float = 14.0
+    examples: DataFrame,
+    ids: Sequence[str],
+    folds: int,
+    smoothing: float = 1.0,
+    min_evidence: float = 14.0,
+    wanted: str = "true",
 ) -> DataFrame:
-    """Replace the `tokens` of each example, which `ids` identify, by the label `predicted` for it.
+    """The examples that meet the condition `wanted`, with a `predicted` label in place of their `tokens`.
 
-    An example has a `label`, null if unknown, and a `fold`. Its prediction is the likeliest of the labels
+    An example has `ids`, a `fold` and a `label`, null if unknown. Its prediction is the likeliest of the labels
     that share a telling term with it in the other folds. Without such a term it is the commonest label of all
     other examples, so it is null only if none of them has one.
     """
@@ -79,7 +84,8 @@ def cross_predict(
         "fold", "label", "ln(examples) AS prior", f"ln({smoothing}D / (mass + {smoothing}D * vocabulary)) AS unseen"
     )
     gains = model.selectExpr("fold", "term", "label", "share", f"ln(1 + tf / {smoothing}D) AS gain")
-    evidence = join_on(stored.selectExpr(*ids, "fold", "inline(terms)"), gains, ["fold", "term"])
+    asked = stored.where(wanted)
+    evidence = join_on(asked.selectExpr(*ids, "fold", "inline(terms)"), gains, ["fold", "term"])
     sides = evidence.groupBy(*ids, "fold", "label").agg(*sums(gain="tf * gain", length="tf * share"))
     # A term's shares add up to 1, so this is the number of the example's tokens that are telling.
     length = F.sum("length").over(Window.partitionBy(*ids))
@@ -87,7 +93,7 @@ def cross_predict(
     best = scored.groupBy(*ids).agg(
         F.expr("max_by(label, struct(round(prior + gain + length * unseen, 6), label)) AS best")
     )
-    decided = join_on(stored.drop("terms"), best, ids, "left").withColumn("leaders", _leading_labels(stored))
+    decided = join_on(asked.drop("terms"), best, ids, "left").withColumn("leaders", _leading_labels(stored))
     # Taking the example's own vote away can put the runner-up in front, but no label behind it.
     others = "transform(leaders, one -> struct(one.count - int(one.name <=> label) AS count, one.name AS name))"
     usual = f"array_max(filter({others}, one -> one.count > 0)).name"

@@ -65,8 +65,24 @@ def _described_columns(sheet_rows: DataFrame, layout: Layout) -> DataFrame:
     return named.join(traits, list(_COLUMN), "left")
 
 
+def _votes(guesses: DataFrame, columns: DataFrame) -> DataFrame:
+    """For each unknown header and `standard` name guessed for it: `votes`, `familiarity` and `vacancy`."""
+    usual = columns.selectExpr("sheet", "standard", "explode(traits) AS trait", "1 AS familiar").distinct()
+    taken = columns.where("standard <> 'week'").selectExpr("workbook_id", "sheet", "standard", "0 AS vacant").distinct()
+    # A sheet without any standard header has shifted, and what stands in its header row is data.
+    headed = join_on(guesses, taken.select("workbook_id", "sheet"), ["workbook_id", "sheet"], "semi")
+    traits = join_on(headed, taken, ["workbook_id", "sheet", "standard"], "left").selectExpr(
+        "sheet", "name", "standard", "vacant", "posexplode(traits) AS (index, trait)"
+    )
+    return join_on(traits, usual, ["sheet", "standard", "trait"], "left").groupBy("sheet", "name", "standard").agg(
+        F.expr("count_if(index = 0) AS votes"),
+        F.expr("avg(nvl(familiar, 0)) AS familiarity"),
+        F.expr("avg(IF(index = 0, nvl(vacant, 1), NULL)) AS vacancy"),
+    )
+
+
 def propose_aliases(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT, folds: int = 3) -> Evaluated:
-    """For each header that is not a standard one, the `standard_column` that it most looks like.
+    """For each header that is not a standard one, the `standard_column` that it looks like, if any.
 
     Columns with standard headers are the training data, described by their header's trigrams and their cells.
     Of the `columns` with an unknown header, `agreement` is the share that were given the winning name,
@@ -77,37 +93,26 @@ def propose_aliases(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT, fold
     columns = materialize(_described_columns(sheet_rows, layout), "columns")
     filled = columns.where("traits IS NOT NULL").select("*", fold_of("workbook_id", folds))
     shown = filled.withColumns({"label": F.col("standard"), "tokens": F.concat("traits", _trigrams(F.col("name")))})
-    hidden = filled.where("standard IS NOT NULL").selectExpr("*", "traits AS tokens", "true AS hidden")
+    hidden = filled.where("standard <> 'week'").selectExpr("*", "traits AS tokens", "true AS hidden")
     examples = shown.unionByName(hidden, allowMissingColumns=True)
-    classified = cross_predict(examples, [*_COLUMN, "hidden"], folds, smoothing=0.01, min_evidence=0)
-    predicted = classified.where("label IS NULL")
-
-    guesses = predicted.where("standard IS NULL AND predicted IS NOT NULL").withColumn("standard", F.col("predicted"))
-    usual = columns.selectExpr("standard", "explode(traits) AS trait", "1 AS familiar").distinct()
-    taken = columns.where("standard <> 'week'").selectExpr("workbook_id", "sheet", "standard", "0 AS vacant").distinct()
-    traits = join_on(guesses, taken, ["workbook_id", "sheet", "standard"], "left").selectExpr(
-        "sheet", "name", "standard", "vacant", "posexplode(traits) AS (index, trait)"
-    )
-    votes = join_on(traits, usual, ["standard", "trait"], "left").groupBy("sheet", "name", "standard").agg(
-        F.expr("count_if(index = 0) AS votes"),
-        F.expr("avg(nvl(familiar, 0)) AS familiarity"),
-        F.expr("avg(IF(index = 0, nvl(vacant, 1), NULL)) AS vacancy"),
+    predicted = cross_predict(
+        examples, [*_COLUMN, "hidden"], folds, smoothing=0.01, min_evidence=0, wanted="label IS NULL"
     )
-    winners = votes.groupBy("sheet", "name").agg(
+    guesses = predicted.where("standard IS NULL").withColumn("standard", F.col("predicted"))
+    winners = _votes(guesses, columns).groupBy("sheet", "name").agg(
         F.expr("sum(votes) AS columns"), F.expr("max(struct(votes, familiarity, standard, vacancy)) AS best")
     )
     proposals = winners.selectExpr(
         "sheet",
         "name AS header",
-        "best.standard AS standard_column",
+        "IF(best.familiarity > 0, best.standard, NULL) AS standard_column",
         "columns",
         "best.votes / columns AS agreement",
         "best.familiarity",
         "best.vacancy",
-    ).withColumn(
-        "proposed", F.expr(f"least(agreement, vacancy) >= {MIN_AGREEMENT} AND familiarity >= {MIN_FAMILIARITY}")
     )
-    summary = predicted.where("standard <> 'week'").agg(
+    convincing = F.expr(f"least(agreement, vacancy) >= {MIN_AGREEMENT} AND familiarity >= {MIN_FAMILIARITY}")
+    summary = predicted.where("hidden").agg(
         F.expr("count(*) AS columns"), F.expr("avg(int(standard <=> predicted)) AS accuracy_without_header")
     )
-    return Evaluated.report("Header aliases", proposals, summary)
+    return Evaluated.report("Header aliases", proposals.withColumn("proposed", convincing), summary)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.functions.cells import quoted
@@ -13,6 +13,7 @@ from sheetmill.scratch import materialize
 
 # A key with more matches than this is cut into parts of about this size.
 MATCHES_PER_PART = 10_000
+TASKS_PER_CORE = 16
 
 # The most ids that are ever sent to every executor: some tens of megabytes.
 MAX_BROADCAST_IDS = 1_000_000
@@ -49,14 +50,21 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
         return join_on(left, right, keys, "left")
     counted = right.groupBy([quoted(key) for key in keys]).agg(F.expr(f"ceil(count(*) / {MATCHES_PER_PART}) AS _parts"))
     hot = materialize(counted.where("_parts > 1"), "hot-keys")
-    if hot.isEmpty():
+    parts = hot.agg(F.sum("_parts")).first()[0]
+    if not parts:
         return join_on(left, right, keys, "left")
-    part = F.pmod(F.xxhash64(*map(quoted, right.columns)), F.expr("nvl(_parts, 1)"))
-    dealt = join_on(right, hot, keys, "left").withColumns({"_part": part, "_matched": F.lit(True)}).drop("_parts")
-    visiting = join_on(left, hot, keys, "left").withColumn("_part", F.expr("explode(sequence(0, nvl(_parts, 1) - 1))"))
-    # A part may have been dealt no rows, which must not make a row of a hot key look unmatched.
-    joined = join_on(visiting, dealt, [*keys, "_part"], "left").where("_matched OR _parts IS NULL")
-    return joined.drop("_parts", "_part", "_matched")
+    tasks = min(parts, TASKS_PER_CORE * left.sparkSession.sparkContext.defaultParallelism)
+
+    def salted(side: DataFrame, part: Column) -> DataFrame:
+        dealt = join_on(side, hot, keys).withColumn("_part", part)
+        slotted = dealt.withColumn("_slot", F.struct(*map(quoted, keys), "_part")).drop("_part", "_parts")
+        # The number of tasks is fixed, or Spark would merge the parts again: their input is small, their output is not.
+        return slotted.repartition(tasks, "_slot")
+
+    visiting = salted(left, F.expr("explode(sequence(0L, _parts - 1))"))
+    visited = salted(right, F.pmod(F.xxhash64(*map(quoted, right.columns)), F.col("_parts"))).drop(*keys)
+    others = join_on(join_on(left, hot, keys, "anti"), join_on(right, hot, keys, "anti"), keys, "left")
+    return others.union(visiting.join(visited, "_slot").drop("_slot"))
 
 
 def broadcast_if_few(ids: DataFrame) -> DataFrame | None:

@@ -156,7 +156,7 @@ def registered_lines(lines: DataFrame, card: DataFrame, books: DataFrame, layout
     if fits_broadcast(books):
         return looked_up(lines)
     terms = materialize(looked_up(lines.select(*keys).distinct()), "key-terms")
-    return join_on(*suffix_shared(lines, terms, keys, PLAN_SUFFIX_ONLY), keys)
+    return match_rates(lines, terms, keys)
 
 
 def weekly_fees(rated: DataFrame) -> DataFrame:

@@ -93,10 +93,14 @@ def rated_lines(
     return pricing.rated_lines(filled, card, layout)
 
 
+def nested_rows(rated: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """`rated_lines` as priced rows of one fixed schema, with the plan's other columns in `attrs`."""
+    return pricing.weekly_fees(rated).select(*pricing.priced_columns("col_idx", layout), "attrs")
+
+
 def priced_rows(sheet_rows: DataFrame, books: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """Price each of the accepted `books` against its own card. The plan's other columns stay in `attrs`."""
-    weekly = pricing.weekly_fees(rated_lines(sheet_rows, books, layout))
-    return weekly.select(*pricing.priced_columns("col_idx", layout), "attrs")
+    """Price each of the accepted `books` against its own card, into `nested_rows`."""
+    return nested_rows(rated_lines(sheet_rows, books, layout), layout)
 
 
 def match_reports(sheet_rows: DataFrame, books: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> dict[str, DataFrame]:

@@ -141,6 +141,13 @@ def test_salting_a_hot_key_changes_no_row(spark, monkeypatch, settings, matches_
     )
 
 
+def test_a_hot_key_is_joined_by_many_tasks(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines, rates = spark.range(2).selectExpr("1 AS key"), spark.range(200_000).selectExpr("1L AS key", "id")
+    shares = joins.fan_out_join(lines, rates, ["key"]).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in shares) == 400_000 > 4 * max(row["count"] for row in shares)
+
+
 def test_one_edit_is_found_at_the_end_of_a_very_long_text(spark):
     stem = "lead designer " * 5_000
     texts = spark.createDataFrame(enumerate([stem + "a", stem + "b", stem + "cde"]), "node int, text string")
