@@ -92,7 +92,7 @@ def load_workbooks(files: DataFrame, target: Target | None, options: LoadOptions
     rated = workbooks.rated_lines(sheet_rows, verdicts.accepted, layout)
     if options.reuse_rows or options.csv_path:
         rated = materialize(rated, "rated-lines")
-    if options.flat:
+    if options.flat and verdicts.accepted_count:
         existing = target.read().columns if target and target.exists() else []
         rows = flatten.flat_rows(rated, verdicts.accepted, layout, existing)
     else:

@@ -98,6 +98,11 @@ def test_bad_requests_exit_with_a_message(spark, inbox, tmp_path, capsys):
     assert "No such file or folder" in messages and "without a target" in messages
 
 
+def test_a_dry_run_of_only_bad_files_reports_zeros(spark, inbox, tmp_path, capsys):
+    assert main(["load", f"{inbox}/empty.xlsx", "--dry-run", "--quarantine", f"{tmp_path}/rejected"]) == 0
+    assert printed(capsys).items() >= {"accepted": 0, "rejected": 1, "row_count": 0, "total_fees": 0.0}.items()
+
+
 def test_a_refused_load_leaves_no_csv(spark, inbox, tmp_path):
     with pytest.raises(EmptyLoadError):
         load_folder(
