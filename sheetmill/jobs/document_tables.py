@@ -21,6 +21,9 @@ INGEST_COLUMNS = ("upload_id", "doc_id", "patient_id", "encounter_id", "status",
 _GROUPING = ("patient_groups", "patient_group")
 _GROUPING_COLUMNS = "patient_groups int, patient_group int"
 
+# A group is always cut into this many pieces by document. Adaptive execution cuts those that are still large.
+SALTS_PER_GROUP = 8
+
 
 def _filed_by_patient(rows: DataFrame, groups: int | None) -> DataFrame:
     """Assign and arrange rows so that each task writes few folders, while a hot group is split over many tasks."""
@@ -28,7 +31,10 @@ def _filed_by_patient(rows: DataFrame, groups: int | None) -> DataFrame:
     filed = rows.selectExpr(
         "*", f"{groups} AS patient_groups", f"pmod(hash(bigint(patient_id)), {groups}) AS patient_group"
     )
-    return spread(filed, "patient_id") if is_small(filed) else filed.hint("rebalance", "patient_group")
+    if is_small(filed):
+        return spread(filed, "patient_id")
+    salted = filed.selectExpr("*", f"pmod(hash(doc_id), {SALTS_PER_GROUP}) AS salt")
+    return salted.hint("rebalance", "patient_group", "salt").drop("salt")
 
 
 def _of_patient(rows: DataFrame, patient_id: int | None) -> DataFrame:

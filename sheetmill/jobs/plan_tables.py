@@ -1,4 +1,4 @@
-"""Stored tables of priced plans that change after they are loaded."""
+"""Stored tables of priced plans and rates that change after they are loaded."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from sheetmill.operators.joins import join_on, narrowed_to
 from sheetmill.operators.ordering import newer_than
 from sheetmill.operators.partitioning import spread
 from sheetmill.operators.rate_audits import master_lookup
-from sheetmill.operators.revisions import REVISION_ORDER, latest_revisions
+from sheetmill.operators.revisions import REVISION_ORDER, latest_revisions, rate_periods
 from sheetmill.sinks.store import Store, Table
 
 _PRICED = (
@@ -84,3 +84,25 @@ class RepairablePlans:
         with self.store.commit("backfill") as commit:
             commit.write(self._RATED, pricing.add_fees(repaired))
             commit.write(self._UNRATED, looked_up.where("master_rate IS NULL"), replace_all=True)
+
+
+class RateHistory:
+    """The periods of validity of every project's rates, stored under `root`."""
+
+    _PERIODS = Table(
+        "periods",
+        "project_id bigint, market_region string, department string, role string, level string, first_revision int, "
+        "last_revision int, rate double, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean",
+    )
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.store = Store(spark, root, self._PERIODS)
+
+    def periods(self) -> DataFrame:
+        """The history as last rebuilt."""
+        return self.store.read(self._PERIODS)
+
+    def rebuild(self, plan_books: DataFrame, card: DataFrame) -> None:
+        """Replace the whole history, since a revision that arrives late renumbers all that were saved after it."""
+        with self.store.commit("rebuild") as commit:
+            commit.write(self._PERIODS, rate_periods(plan_books, card), replace_all=True)

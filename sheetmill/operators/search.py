@@ -14,6 +14,7 @@ from sheetmill.operators.access import distinct_requests
 from sheetmill.operators.documents import with_text
 from sheetmill.operators.joins import join_on
 from sheetmill.operators.ordering import top_n
+from sheetmill.operators.partitioning import spread
 from sheetmill.scratch import materialize
 
 HITS_PER_SEARCH = 10
@@ -56,7 +57,7 @@ def matching_documents(questions: DataFrame, index: DataFrame) -> DataFrame:
     rarest = join_on(asked, lists.groupBy(*_LIST).count(), _LIST).groupBy(*_QUESTION).agg(
         F.expr("min_by(term, struct(count, term)) AS term"), F.expr("count(*) = max(terms) AS answerable")
     )
-    anchors = rarest.where("answerable").select(*_QUESTION, "term")
+    anchors = spread(rarest.where("answerable").select(*_QUESTION, "term"), *_QUESTION)
     single = join_on(anchors.where("term = query"), lists, _LIST).selectExpr(*_QUESTION, "doc_id", "tf AS score")
     others = join_on(anchors.where("term <> query"), lists, _LIST).selectExpr(
         *_QUESTION, "doc_id", "tf AS anchor_tf", "explode(array_remove(split(query, ' '), term)) AS term"

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sheetmill.jobs.plan_tables import RateHistory
 from sheetmill.operators import identity, revisions
 from sheetmill.plans import inputs, sql
-from sheetmill.scratch import materialize
+from sheetmill.scratch import scratch_path
 from sheetmill.sources.tables import read_table, read_tables
 
 
@@ -37,8 +38,9 @@ FROM sides WHERE coalesce(abs(new_hours - old_hours) > 0.001, true)
 
 def rate_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each project's rates across its revisions as periods of validity, written as a table and read from it."""
-    periods = revisions.rate_periods(read_table(spark, folder, "plan_books"), inputs.card(spark, folder))
-    return materialize(periods, "rate-history")
+    history = RateHistory(spark, scratch_path(spark, "rate-history"))
+    history.rebuild(read_table(spark, folder, "plan_books"), inputs.card(spark, folder))
+    return history.periods()
 
 
 RATE_HISTORY_SQL = f"""

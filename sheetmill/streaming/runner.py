@@ -75,10 +75,11 @@ def replay(table: DataFrame, job: Callable[[], StreamJob], batches: int = REPLAY
     """
     spark = table.sparkSession
     feed = Folder(spark, scratch_path(spark, "feed"))
-    table.withColumn("batch", F.floor(F.rand(seed=0) * batches)).write.partitionBy("batch").parquet(feed / "waiting")
+    dealt = table.withColumn("replay_batch", F.floor(F.rand(seed=0) * batches))
+    dealt.write.partitionBy("replay_batch").parquet(feed / "waiting")
     inbox = feed.make("inbox")
     for name in Folder(spark, feed / "waiting").names():
-        if name.startswith("batch="):
+        if name.startswith("replay_batch="):
             feed.move(f"waiting/{name}", f"inbox/{name.replace('=', '-')}")
             stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(inbox)
             job().start(stream).awaitTermination()

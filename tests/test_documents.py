@@ -44,6 +44,15 @@ def test_rejected_uploads_are_filed_by_status(spark, odd_folder, tmp_path):
     ]
 
 
+def test_a_large_batch_is_filed_by_patient_like_a_small_one(spark, odd_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr("sheetmill.jobs.document_tables.is_small", lambda rows: False)
+    uploads, files, patients = inputs.upload_tables(spark, odd_folder)
+    index = TextIndex(spark, str(tmp_path), patient_groups=64)
+    index.update(documents.accepted_uploads(uploads, files, patients), files)
+    assert_matches_sql(index.postings(), TEXT_INDEX_SQL, database(odd_folder))
+    assert 1 < len(list(tmp_path.rglob("patient_group=*"))) <= patients.count()
+
+
 def test_batches_in_reverse_and_repeated_give_the_same_tables(spark, odd_folder, tmp_path):
     uploads, files, patients = inputs.upload_tables(spark, odd_folder)
     accepted = documents.verify_encounters(
