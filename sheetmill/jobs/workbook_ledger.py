@@ -65,7 +65,7 @@ class WorkbookLedger:
         if not fits_broadcast(finished):
             # Hardly any file of a batch is finished already. Broadcasting those leaves the contents unshuffled.
             finished = self.store.read(self._records, only=files.select("workbook_id")).select("workbook_id")
-            finished = broadcast_if_few(finished) or finished
+            finished = broadcast_if_few(finished)
         return join_on(files, finished, "workbook_id", "anti")
 
     def load(self, files: DataFrame, label: str = "load", inspect: Inspector | None = None) -> workbooks.Verdicts:

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, IntegralType
 
 from sheetmill.functions.cells import quoted
 from sheetmill.operators.partitioning import fits_broadcast
 from sheetmill.scratch import materialize
 
-# A key with more matches than this is cut into parts of about this size.
-MATCHES_PER_PART = 10_000
+# A key that gives more joined rows than this is cut into tiles of about this size.
+PAIRS_PER_TILE = 65_536
 TASKS_PER_CORE = 16
 
 # The most ids that are ever sent to every executor: some tens of megabytes.
 MAX_BROADCAST_IDS = 1_000_000
 
+# The ids of a batch reach a scan as this many ranges at most.
+PUSHED_RANGES = 32
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner", where: str | None = None
@@ -40,44 +46,89 @@ def join_on(
     return joined if how in ("semi", "anti") else joined.drop(*twins.values())
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left `join_on` for a right side on which keys may repeat, one of them perhaps in a third of its rows.
+def key_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every key of either side with its `left_rows` and `right_rows`, from one aggregation."""
+    names = [quoted(key) for key in keys]
+    both = left.selectExpr(*names, "true AS _left").union(right.selectExpr(*names, "false"))
+    return both.groupBy(names).agg(F.expr("count_if(_left) AS left_rows"), F.expr("count_if(NOT _left) AS right_rows"))
+
+
+def is_hot() -> Column:
+    """Whether a row of `key_counts` multiplies its left rows into more than one tile should make."""
+    return F.expr(f"right_rows > 1 AND double(left_rows) * right_rows > {PAIRS_PER_TILE}")
+
+
+def fan_out_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", counts: DataFrame | None = None
+) -> DataFrame:
+    """A left or inner `join_on` for keys that may repeat on both sides.
 
-    Adaptive execution can split only the left side of a left join. So keys that are hot on the right are found
-    by counting and salted: their rows are dealt into parts, and each left row visits every part of its key.
+    Adaptive execution splits a join by the bytes that go in, and so misses a key whose few thousand rows on each
+    side make millions. Here both sides are counted, unless their stored `key_counts` are given, and the pairs of
+    such a key are cut into tiles: each side is dealt into parts, and every two parts meet in a task of their own.
     """
-    if fits_broadcast(right):
-        return join_on(left, right, keys, "left")
-    counted = right.groupBy([quoted(key) for key in keys]).agg(F.expr(f"ceil(count(*) / {MATCHES_PER_PART}) AS _parts"))
-    hot = materialize(counted.where("_parts > 1"), "hot-keys")
-    parts = hot.agg(F.sum("_parts")).first()[0]
-    if not parts:
-        return join_on(left, right, keys, "left")
-    tasks = min(parts, TASKS_PER_CORE * left.sparkSession.sparkContext.defaultParallelism)
-
-    def salted(side: DataFrame, part: Column) -> DataFrame:
-        dealt = join_on(side, hot, keys).withColumn("_part", part)
-        slotted = dealt.withColumn("_slot", F.struct(*map(quoted, keys), "_part")).drop("_part", "_parts")
-        # The number of tasks is fixed, or Spark would merge the parts again: their input is small, their output is not.
-        return slotted.repartition(tasks, "_slot")
-
-    visiting = salted(left, F.expr("explode(sequence(0L, _parts - 1))"))
-    visited = salted(right, F.pmod(F.xxhash64(*map(quoted, right.columns)), F.col("_parts"))).drop(*keys)
-    others = join_on(join_on(left, hot, keys, "anti"), join_on(right, hot, keys, "anti"), keys, "left")
-    return others.union(visiting.join(visited, "_slot").drop("_slot"))
-
-
-def broadcast_if_few(ids: DataFrame) -> DataFrame | None:
-    """The distinct `ids`, marked for broadcast, if a count proves that they are few; otherwise None."""
+    if counts is None:
+        if fits_broadcast(right):
+            return join_on(left, right, keys, how)
+        counts = materialize(key_counts(left, right, keys).where(is_hot()), "hot-keys")
+    names, side = [quoted(key) for key in keys], math.isqrt(PAIRS_PER_TILE)
+    hot = counts.where(is_hot()).selectExpr(
+        *names,
+        f"ceil(left_rows / greatest({side}, {PAIRS_PER_TILE} / right_rows)) AS _left_parts",
+        f"ceil(right_rows / greatest({side}, {PAIRS_PER_TILE} / left_rows)) AS _right_parts",
+    )
+    hot_keys, tiles = hot.selectExpr("count(*)", "sum(_left_parts * _right_parts)").first()
+    if not hot_keys:
+        return join_on(left, right, keys, how)
+    hot = F.broadcast(hot) if hot_keys <= MAX_BROADCAST_IDS else hot
+    tasks = min(4 * tiles, TASKS_PER_CORE * left.sparkSession.sparkContext.defaultParallelism)
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        salt = F.xxhash64(*(quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)))
+        dealt = join_on(rows, hot, keys).withColumn(f"{own}_part", F.pmod(salt, F.col(f"{own}_parts")))
+        visiting = dealt.withColumn(f"{other}_part", F.expr(f"explode(sequence(0L, {other}_parts - 1))"))
+        tile = F.struct(*names, "_left_part", "_right_part").alias("_tile")
+        # The number of tasks is fixed, or Spark would merge the tiles again: their input is small, their output is not.
+        return visiting.select(*map(quoted, rows.columns), tile).repartition(tasks, "_tile")
+
+    paired = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").drop(*keys), "_tile").drop("_tile")
+    return join_on(join_on(left, hot, keys, "anti"), join_on(right, hot, keys, "anti"), keys, how).union(paired)
+
+
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """The distinct `ids`, marked for broadcast if a count proves that they are few."""
     distinct = ids.distinct()
-    return F.broadcast(distinct) if distinct.count() <= MAX_BROADCAST_IDS else None
+    return F.broadcast(distinct) if distinct.count() <= MAX_BROADCAST_IDS else distinct
 
 
-def narrowed_to(table: DataFrame, ids: DataFrame) -> DataFrame:
-    """At least those rows of `table` that have one of a batch's `ids`, for a join with that batch.
+def _covering_ranges(numbers: np.ndarray) -> list[tuple[int, int]]:
+    """A few ranges that hold all `numbers` and leave out the widest gaps between them."""
+    numbers = np.unique(numbers)
+    gaps = np.diff(numbers.astype(float))
+    widest = np.argsort(-gaps)[: PUSHED_RANGES - 1]
+    runs = np.split(numbers, np.sort(widest[gaps[widest] > 1]) + 1)
+    return [(int(run[0]), int(run[-1])) for run in runs if len(run)]
+
+
+def id_filter(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps exactly those rows of a table that have one of a batch's `ids`, null matching null.
 
-    A large table is filtered where it is read, so that a small batch does not cause all of it to be shuffled.
-    If the ids are too many for that, the table is returned whole and left to the join.
+    Ranges of the first id column reach the scan, so that Parquet skips files and pages that hold none of the batch.
+    A semi join does the rest, without a shuffle of the table unless the ids are too many to broadcast.
     """
-    few = None if fits_broadcast(table) else broadcast_if_few(ids)
-    return table if few is None else join_on(table, few, ids.columns, "semi")
+    name, distinct = quoted(ids.columns[0]), ids.distinct()
+    firsts = distinct.select(name).limit(MAX_BROADCAST_IDS + 1).toArrow().column(0)
+    few = len(firsts) <= MAX_BROADCAST_IDS
+    if few and isinstance(ids.schema[0].dataType, IntegralType):
+        ranges = _covering_ranges(firsts.drop_null().to_numpy())
+        covered = F.expr(" OR ".join(f"({name} >= {low}L AND {name} <= {high}L)" for low, high in ranges) or "false")
+    else:
+        covered = F.col(name).between(*ids.agg(F.min(name), F.max(name)).first())
+    if firsts.null_count or not few:
+        covered |= F.col(name).isNull()
+    return lambda table: join_on(table.where(covered), F.broadcast(distinct) if few else distinct, ids.columns, "semi")
+
+
+def narrowed_to(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of `table` that have one of a batch's `ids`. A large table is filtered where it is read."""
+    return join_on(table, ids, ids.columns, "semi") if fits_broadcast(table) else id_filter(ids)(table)

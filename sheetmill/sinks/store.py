@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from sheetmill.errors import ConcurrentWriteError
 from sheetmill.filesystem import Folder
-from sheetmill.operators.joins import broadcast_if_few, join_on
+from sheetmill.operators.joins import id_filter, join_on
 from sheetmill.operators.partitioning import fits_broadcast
 
 # A table is rewritten once this many commits have changed it and they outweigh the rest of it.
@@ -88,12 +88,11 @@ class Store:
         completed = self._completed()
         parts = self._live_parts(table, completed)
         stored = self.scan(table, parts)
-        if only is not None and parts and not fits_broadcast(stored):
-            only = broadcast_if_few(only) or only
 
-        def narrowed(rows: DataFrame) -> DataFrame:
+        def matched(rows: DataFrame) -> DataFrame:
             return rows if only is None else join_on(rows, only, only.columns, "semi")
 
+        narrowed = matched if only is None or not parts or fits_broadcast(stored) else id_filter(only)
         rows = narrowed(stored)
         if table.key and parts:
             naming = table.keys_from or table

@@ -125,10 +125,10 @@ def test_one_edit_links_connect_as_all_pairs_would(spark):
     assert_rows(components(links), components(pairs))
 
 
-@pytest.mark.parametrize("matches_per_part", [1, 25, 1000])
-def test_salting_a_hot_key_changes_no_row(spark, monkeypatch, settings, matches_per_part):
+@pytest.mark.parametrize("pairs_per_tile", [1, 25, 1000])
+def test_salting_a_hot_key_changes_no_row(spark, monkeypatch, settings, pairs_per_tile):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(joins, "MATCHES_PER_PART", matches_per_part)
+    monkeypatch.setattr(joins, "PAIRS_PER_TILE", pairs_per_tile)
     lines = list(enumerate(["hot", "hot", None, "cold", "absent"]))
     rates = [(key, row % 70) for row, key in enumerate(["hot"] * 200 + [None] * 60 + ["cold", "unused"])]
     joined = joins.fan_out_join(
