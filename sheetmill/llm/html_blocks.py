@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # HTML elements, by what they do to the flow of text.
@@ -14,9 +14,7 @@ BLOCK_TAGS = frozenset(
     "tbody td tfoot th thead tr ul".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN_TAGS = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
+UNSEEN_TAGS = frozenset("audio button canvas iframe noscript object select svg template video".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 SELF_ENDING_TAGS = frozenset("a dd dt li p td th".split())
 
@@ -29,8 +27,18 @@ FURNITURE_NAMES = frozenset(
 )
 ARTICLE_NAMES = frozenset("article articlebody entry main post story".split())
 
+# Comments, declarations, elements whose content is not markup, and tags. Whatever is left open runs to the end of the
+# page, as in a browser, so no damage can make the search go back.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z) | <(?:[!?]|/(?![a-z]))[^>]*+>?
+    | <(?P<raw>script|style|textarea|title)(?=[\s>]).*?(?:</(?P=raw)\b[^>]*+>?|\Z)
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_NUMERIC_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_DESCRIBES_LAYOUT = re.compile(r"\S*\b(?:has|no|with|tag|category)[-_]\S*")
+_DESCRIBES_LAYOUT = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden")
 
 
@@ -55,12 +63,12 @@ class Block(NamedTuple):
     place: Place
 
 
-def _enter(outer: Place, tag: str, attributes: dict[str, str | None], number: int) -> Place:
-    described = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")).strip()
+def _enter(outer: Place, tag: str, attributes: dict[str, str], number: int) -> Place:
+    described = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")).strip()
     names = set()
     if described and tag not in ("html", "body"):
         names = {part.lower() for part in _NAME_PART.findall(_DESCRIBES_LAYOUT.sub("", described))}
-    hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+    hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     unseen = outer.unseen or hidden or tag in UNSEEN_TAGS
     if tag not in BLOCK_TAGS:
         return outer._replace(tag=tag, link=outer.link or (tag == "a" and "href" in attributes), unseen=unseen)
@@ -74,27 +82,27 @@ def _enter(outer: Place, tag: str, attributes: dict[str, str | None], number: in
     return Place(tag, number, outer.number, article, furniture, heading, outer.link, unseen)
 
 
-class _Segmenter(HTMLParser):
+class _Segmenter:
     def __init__(self) -> None:
-        super().__init__()
         self.blocks: list[Block] = []
         self._open, self._open_tags, self._elements = [Place()], Counter(), 0
         self._pieces: list[str] = []
         self._linked = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: str) -> None:
         if tag in SELF_ENDING_TAGS and self._open[-1].tag == tag:
-            self.handle_endtag(tag)
+            self.end(tag)
         if tag in BLOCK_TAGS and not self._open[-1].unseen:
-            self.handle_endtag("p")
+            self.end("p")
         if tag == "br":
-            self.handle_data(" ")
-        if tag not in VOID_TAGS:
+            self.text(" ")
+        if tag not in VOID_TAGS and not (tag in UNSEEN_TAGS and attributes.endswith("/")):
             self._elements += 1
             self._open_tags[tag] += 1
-            self._open.append(_enter(self._open[-1], tag, dict(attrs), self._elements))
+            named = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+            self._open.append(_enter(self._open[-1], tag, named, self._elements))
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
         closed = None
@@ -104,10 +112,11 @@ class _Segmenter(HTMLParser):
                 self.end_block()
             self._open_tags[self._open.pop().tag] -= 1
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
-            self._pieces.append(data)
-            self._linked += len(" ".join(data.split())) if self._open[-1].link else 0
+    def text(self, source: str) -> None:
+        if source and not self._open[-1].unseen:
+            # A number of thousands of digits is no character either, but Python refuses to convert it.
+            self._pieces.append(unescape(_NUMERIC_REFERENCE.sub(r"&#\1", source)))
+            self._linked += len(" ".join(self._pieces[-1].split())) if self._open[-1].link else 0
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -117,8 +126,14 @@ class _Segmenter(HTMLParser):
 
 def split_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order, with character references decoded. Unclosed and stray tags do no harm."""
-    segmenter = _Segmenter()
-    segmenter.feed(html)
-    segmenter.close()
+    segmenter, position = _Segmenter(), 0
+    for markup in _MARKUP.finditer(html):
+        segmenter.text(html[position : markup.start()])
+        position = markup.end()
+        if markup["end"]:
+            segmenter.end(markup["tag"].lower())
+        elif markup["tag"]:
+            segmenter.start(markup["tag"].lower(), markup["attributes"])
+    segmenter.text(html[position:])
     segmenter.end_block()
     return segmenter.blocks
