@@ -26,6 +26,11 @@ from sheetmill.scratch import materialize
 # both ends of a URL.
 MAX_ORDER = 7
 EDGE = b"\xff"
+
+# How many sightings each distinct follower of a context adds to its escape. With the textbook 1, chance differences
+# between the two models on ids and other noise outweigh what the words of a URL say.
+ESCAPE_WEIGHT = 16
+
 CALIBRATION_FOLDS = 5
 SCORE_STEP = 0.002
 
@@ -139,11 +144,8 @@ def _count_models(examples: DataFrame, order: int, max_grams: int) -> UrlModel:
     by_size = sorted(counts.groupBy(F.length(F.bin("n"))).count().collect(), reverse=True)
     pruned = [digits for (digits, _), held in zip(by_size, accumulate(n for _, n in by_size)) if held > max_grams]
     kept, context = f"n >= {2 ** max(pruned, default=0)}", "OVER (PARTITION BY rejected, shiftright(gram, 8))"
-    smoothed = counts.selectExpr(
-        "*",
-        f"n / sum(n + 1) {context} AS share",
-        f"sum(IF({kept}, 1, n + 1)) {context} / sum(n + 1) {context} AS escape",
-    )
+    mass = f"sum(n + {ESCAPE_WEIGHT}) {context}"
+    smoothed = counts.selectExpr("*", f"n / {mass} AS share", f"1 - sum(IF({kept}, n, 0)) {context} / {mass} AS escape")
     table = smoothed.where(kept).drop("n").toArrow().sort_by("gram")
     sides = (table.filter(table["rejected"].to_numpy() == rejected) for rejected in (False, True))
     return UrlModel(*(MarkovModel(*(column.to_numpy() for column in side.columns[1:])) for side in sides), order)
