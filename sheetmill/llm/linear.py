@@ -34,6 +34,12 @@ class SparseRows(NamedTuple):
         """The sum of the rows, each times its factor."""
         return np.bincount(self.columns, np.repeat(factors, self.sizes) * self.values, width)
 
+    def only(self, columns: np.ndarray) -> SparseRows:
+        """The matrix of just these sorted `columns`, numbered anew from 0."""
+        kept = np.flatnonzero(np.isin(self.columns, columns))
+        sizes = np.diff(np.searchsorted(kept, np.cumsum(self.sizes)), prepend=0)
+        return SparseRows(sizes, np.searchsorted(columns, self.columns[kept]), self.values[kept])
+
 
 def count_features(rows: int, features: Iterable[tuple[np.ndarray, np.ndarray]], bits: int) -> SparseRows:
     """Count features in `2 ** bits` columns. They come in pairs of arrays: their rows, and their 64-bit hashes."""

@@ -45,6 +45,14 @@ IDENTITY_TERMS = (
 BITS = 22
 STEM_BYTES = (5, 7)
 
+# Column 0 holds a text's length, on a logarithmic scale that starts to rise at about this many words.
+USUAL_WORDS = 200
+
+# A feature's shares in the two classes are compared as if both had it this many more times. It gets a weight only
+# if the logarithm of their ratio is then above MIN_EVIDENCE.
+PRIOR_SIGHTINGS = 30
+MIN_EVIDENCE = 0.4
+
 # In UTF-8, the signs of Latin-1 and the block of general punctuation.
 _WIDE_PUNCTUATION = re.compile(rb"\xc2[\x80-\xbf]|\xe2[\x80\x81][\x80-\xbf]")
 _SENTENCE = re.compile(r"[^.!?\n]+")
@@ -56,13 +64,14 @@ class Training:
     """How a model is fitted. `fairness` weighs the squared change of a sentence's logit under a swap against the loss.
 
     Each sentence with identity terms is rewritten `swaps` times, and once more without them. `penalty` shrinks the
-    weights, the more so the less a feature alone says about the label.
+    weights, the more so the less a feature alone says about the label. A toxic example counts `toxic_weight` times.
     """
 
     identity_terms: Sequence[str] = IDENTITY_TERMS
     fairness: float = 5.0
     swaps: int = 2
-    penalty: float = 10.0
+    penalty: float = 1.0
+    toxic_weight: float = 3.0
     steps: int = 100
     bounds: SampleBounds = SampleBounds()
 
@@ -81,17 +90,20 @@ class ToxicityModel:
 
 
 def text_features(texts: list[bytes]) -> SparseRows:
-    """Which words and word stems each text has, in lower case. An insult counts the same in a text of any length."""
+    """Which words and word stems each text has, in lower case, and its length: long texts have more by chance."""
     lowered = [_WIDE_PUNCTUATION.sub(b" ", text.decode(errors="replace").lower().encode()) for text in texts]
     words = find_words(lowered, ALPHANUMERIC)
-    owners = words.owners()
-    features = [(owners, words.hashes())]
+    owners, lengths = words.owners(), np.diff(words.bounds)
+    worded = np.flatnonzero(lengths)
+    features = [(worded, np.zeros(len(worded), np.uint64)), (owners, words.hashes())]
     for size in STEM_BYTES:
         long = words.length >= size
         stems = words._replace(start=words.start[long], length=words.length[long]).hashes(size)
         features.append((owners[long], mix(stems)))
     counts = count_features(len(texts), features, BITS)
-    return counts._replace(values=np.ones_like(counts.values))
+    values = np.ones_like(counts.values)
+    values[counts.columns == 0] = np.log1p(lengths[worded] / USUAL_WORDS)
+    return counts._replace(values=values)
 
 
 def counterfactuals(text: str, training: Training, chance: random.Random) -> Iterator[tuple[str, str]]:
@@ -108,35 +120,34 @@ def counterfactuals(text: str, training: Training, chance: random.Random) -> Ite
             yield from ((sentence, _TERM.sub(swapped, sentence)) for _ in range(training.swaps))
 
 
-def _evidence(features: SparseRows, toxic: np.ndarray, width: int) -> np.ndarray:
-    """How much each feature alone says: the smoothed logarithm of the ratio of its shares in the two classes."""
+def _evidence(features: SparseRows, toxic: np.ndarray) -> np.ndarray:
+    """How much each feature alone speaks for toxicity: the logarithm of the ratio of its shares in the two classes."""
     prior = np.clip((features.sizes @ toxic + 1) / (features.sizes.sum() + 2), 0.01, 0.99)
-    among_toxic, among_clean = (features.column_sums(side, width) for side in (toxic, 1 - toxic))
-    return np.abs(np.log((among_toxic / prior + 8) / (among_clean / (1 - prior) + 8)))
+    among_toxic, among_clean = (features.column_sums(side, 2**BITS) for side in (toxic, 1 - toxic))
+    return np.log((among_toxic / prior + PRIOR_SIGHTINGS) / (among_clean / (1 - prior) + PRIOR_SIGHTINGS))
 
 
 def _fit(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityModel:
-    chance = random.Random(training.bounds.seed)
+    labelled, chance = featurized(texts, text_features), random.Random(training.bounds.seed)
+    evidence = _evidence(labelled, toxic)
+    evidence[0] = 2
+    used = np.flatnonzero(evidence > MIN_EVIDENCE)
     pairs = [*chain.from_iterable(counterfactuals(text.as_py(), training, chance) for text in texts)]
-    sides = (pa.array([pair[side] for pair in pairs], pa.large_string()) for side in (0, 1))
-    matrices = [featurized(some, text_features) for some in (texts, *sides)]
-    used = np.zeros(2**BITS, bool)
-    for matrix in matrices:
-        used[matrix.columns] = True
-    dense, width = np.cumsum(used, dtype=np.int32) - 1, int(used.sum())
-    labelled, before, after = matrices = [matrix._replace(columns=dense[matrix.columns]) for matrix in matrices]
-    scale = np.append(_evidence(labelled, toxic, width), 10.0)
+    sides = (featurized(pa.array([pair[side] for pair in pairs], pa.large_string()), text_features) for side in (0, 1))
+    labelled, before, after = (matrix.only(used) for matrix in (labelled, *sides))
+    scale, importance = np.append(evidence[used] ** 2, 10.0), np.where(toxic, training.toxic_weight, 1)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights = point * scale
+        weights, width = point * scale, len(used)
         logits, change = labelled.dot(weights) + weights[-1], before.dot(weights) - after.dot(weights)
-        loss = (np.logaddexp(0, logits) - toxic * logits).sum() + training.fairness / 2 * change @ change
-        error, pull = sigmoid(logits) - toxic, training.fairness * change
+        error = importance * (sigmoid(logits) - toxic)
+        pull, shrink = training.fairness * change, training.penalty * point
+        loss = importance @ (np.logaddexp(0, logits) - toxic * logits) + (pull @ change + shrink @ point) / 2
         slope = labelled.column_sums(error, width) + before.column_sums(pull, width) - after.column_sums(pull, width)
-        shrinking = training.penalty * point
-        return loss + shrinking @ point / 2, np.append(slope, error.sum()) * scale + shrinking
+        return loss, np.append(slope, error.sum()) * scale + shrink
 
-    fitted, weights = minimize(objective, np.zeros(width + 1), training.steps) * scale, np.zeros(2**BITS, np.float32)
+    fitted = minimize(objective, np.zeros_like(scale), training.steps) * scale
+    weights = np.zeros(2**BITS, np.float32)
     weights[used] = fitted[:-1]
     return ToxicityModel(weights, fitted[-1] if toxic.any() else -np.inf)
 
