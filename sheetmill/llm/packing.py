@@ -8,22 +8,28 @@ is that of Pouransari et al., "Dataset Decomposition".
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
-from itertools import batched, chain
+from functools import partial
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sheetmill.llm.sharing import broadcast
-from sheetmill.llm.words import text_slices
+from sheetmill.llm.words import row_slices
 
 ID_BYTES = 4
-REMEMBERED_WORDS = 1_000_000
+SLICE_BYTES = 8 * 2**20
 REMEMBERED_BYTES = 48 * 2**20
 
+CLOSING_MARKS = '!"#$%&)*,.:;?]'
+
 # Each bucket is numbered in this many strands, so that no task sees more than a sliver of it.
 STRANDS = 65_536
 BUCKET_SHIFT = 48
@@ -37,12 +43,21 @@ def _as_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _plain_forms(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Each word of letters in lower case, and the marks that close it; any other word as it is, and nothing."""
+    letters = pc.ascii_rtrim(words, CLOSING_MARKS)
+    plain = pc.utf8_is_alpha(letters)
+    marks = pc.replace_substring_regex(words, f"^[^{re.escape(CLOSING_MARKS)}]+", "")
+    return pc.if_else(plain, pc.ascii_lower(letters), words), pc.if_else(plain, marks, "")
+
+
 class Encoder:
     """Texts to token ids, as little-endian unsigned 32-bit numbers, by a file of the `tokenizers` library.
 
     A relative `file` lies in `folder`, by default the one that `TOKENIZER_DIR` names. It is read where the job is
-    started and sent to the executors. Set `by_word` only for a tokenizer that drops white space: a text's ids are then
-    those of its words, and each worker remembers the words it has met, which is many times faster.
+    started and sent to the executors. Set `by_word` only for a tokenizer that ignores white space and case, and that
+    parts punctuation from letters. A text's ids are then those of its words, and each worker remembers the words that
+    it has met, which is several times faster.
     """
 
     def __init__(self, file: str, folder: str | None = None, by_word: bool = False) -> None:
@@ -50,25 +65,37 @@ class Encoder:
         self._tokenizer, self._by_word = Tokenizer.from_file(os.path.join(folder, file)), by_word
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text, without special tokens."""
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, without special tokens; none for null."""
+        texts, nothing = texts.cast(pa.large_string()).fill_null(""), pa.scalar(b"", pa.large_binary())
         if not self._by_word:
             return self._tokenize(texts)
-        if len(self._known) > REMEMBERED_WORDS or self._known_bytes > REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        split = [text.split() for text in texts]
-        for new in batched(set(chain.from_iterable(split)).difference(self._known), 4096):
-            ids = self._tokenize(new)
-            self._known.update(zip(new, ids))
-            self._known_bytes += sum(map(len, chain(new, ids)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _tokenize(self, texts: list[bytes] | tuple[bytes, ...]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        return [_as_bytes(one.ids) for one in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+        split = pc.ascii_split_whitespace(texts)
+        words = split.values.dictionary_encode()
+        parts = self._recall(pa.concat_arrays(_plain_forms(words.dictionary)))
+        ids = pc.binary_join_element_wise(parts[: len(parts) // 2], parts[len(parts) // 2 :], nothing)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), nothing)
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            self._words, self._ids = self._words[:0], self._ids[:0]
+        wanted = words.dictionary_encode()
+        # The few wanted words are hashed and the many known ones run past them, not the other way round.
+        met = pc.index_in(self._words, value_set=wanted.dictionary)
+        places = np.full(len(wanted.dictionary), -1)
+        places[met.drop_null()] = pc.indices_nonzero(met.is_valid())
+        new = wanted.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
+        return self._ids.take(places[wanted.indices])
+
+    def _tokenize(self, texts: pa.Array) -> pa.Array:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encoded = (one for rows in row_slices(texts, 2**16) for one in encode(texts[rows].to_pylist()))
+        return pa.array([_as_bytes(one.ids) for one in encoded], pa.large_binary())
 
 
 def piece_lengths(tokens: int, max_length: int) -> list[int]:
@@ -99,13 +126,13 @@ def decompose(docs: DataFrame, encoder: Encoder, end_id: int, max_length: int =
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in batches:
-            for rows, texts in text_slices(batch["text"]):
-                closed = (ids + end for ids in shared.value.encode(texts))
+            for rows in row_slices(batch["text"], SLICE_BYTES):
+                closed = (ids.as_py() + end for ids in shared.value.encode(batch["text"][rows]))
                 found = list(chain.from_iterable(map(pieces, batch["doc_id"][rows].to_pylist(), closed)))
                 yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_PIECE)))
 
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").mapInArrow(cut, schema)
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text").mapInArrow(cut, schema)
 
 
 def bucket_sequences(pieces: DataFrame, seed: int = 0) -> DataFrame:

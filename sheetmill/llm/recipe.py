@@ -37,5 +37,5 @@ def mixture_plan(sizes: DataFrame) -> DataFrame:
 
 
 def encoder(folder: str | None = None) -> Encoder:
-    """The tokenizer of the training runs. It drops white space, so it can work word by word."""
+    """The tokenizer of the training runs. It is of the kind that can work word by word."""
     return Encoder(TOKENIZER_FILE, folder, by_word=True)

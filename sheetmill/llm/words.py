@@ -66,11 +66,16 @@ def positions_in_runs(lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
-    """A column of texts in consecutive slices, null as empty, so that working memory does not follow the batch size."""
+def row_slices(texts: pa.Array, size: int) -> Iterator[slice]:
+    """Consecutive runs of rows with about `size` bytes of text, so that working memory does not follow the batch."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
-    cuts = [0, *(np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1).tolist(), len(texts)]
-    for rows in map(slice, cuts, cuts[1:]):
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]
+    return map(slice, cuts, cuts[1:])
+
+
+def text_slices(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
+    """Small `row_slices` of a column, each with its texts as UTF-8; null as empty."""
+    for rows in row_slices(texts, SLICE_BYTES):
         yield rows, texts[rows].cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
