@@ -25,7 +25,7 @@ from sheetmill.llm.sharing import broadcast
 from sheetmill.llm.words import row_slices
 
 ID_BYTES = 4
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 3 * 2**20
 REMEMBERED_BYTES = 48 * 2**20
 
 CLOSING_MARKS = '!"#$%&)*,.:;?]'
@@ -130,6 +130,8 @@ def decompose(docs: DataFrame, encoder: Encoder, end_id: int, max_length: int =
                 closed = (ids.as_py() + end for ids in shared.value.encode(batch["text"][rows]))
                 found = list(chain.from_iterable(map(pieces, batch["doc_id"][rows].to_pylist(), closed)))
                 yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_PIECE)))
+                # Arrow would hold on to the most memory that it ever needed, in every worker of the executor.
+                pa.default_memory_pool().release_unused()
 
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
     return docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text").mapInArrow(cut, schema)
