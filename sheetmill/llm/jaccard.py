@@ -17,12 +17,13 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.llm.words import shingle_sets, text_slices
@@ -39,6 +40,7 @@ VERIFY_COST = 0.25
 # Leaders are probed first for as long as the open lists hold more pairs than this many per entry.
 PAIRS_PER_ENTRY = 2
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ENTRY = "struct(size, set_id, after, matches, component)"
 _LINK = "doc_a bigint, doc_b bigint, shared bigint, total bigint"
 
@@ -67,6 +69,17 @@ class JaccardJoin(NamedTuple):
     links: DataFrame
 
 
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle files once its result is stored, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _sets(docs: DataFrame, width: int, share: float) -> DataFrame:
     """Each row's `size`, the halves `set_id` and `set_check` of a digest, and its `shingles` in the lowest `share`."""
     highest = min(int(share * 2**64), 2**64 - 1) - 2**63
@@ -107,8 +120,10 @@ def _linkable_sets(docs: DataFrame, members: DataFrame, similarity: Similarity)
     distinct = members.where("doc_id = representative AND size > 0")
     kept = join_on(distinct, private.groupBy("set_id").count(), "set_id", "anti", f"100 * count > {tolerated} * size")
     ids = broadcast_if_few(materialize(kept.select("doc_id"), "linkable"))
-    sets = _sets(join_on(docs, ids, "doc_id", "semi"), similarity.width, 1).groupBy("set_id")
-    return materialize(sets.agg(F.expr("min(struct(doc_id, size, shingles)) AS one")).select("set_id", "one.*"), "sets")
+    sets = _sets(join_on(docs, ids, "doc_id", "semi"), similarity.width, 1).groupBy("set_id", "set_check")
+    firsts = sets.agg(F.expr("min(struct(doc_id, size, shingles)) AS one"))
+    # From here on a set goes by a small number, which takes less room in a shuffle than its digest.
+    return materialize(firsts.selectExpr("monotonically_increasing_id() AS set_id", "one.*"), "sets")
 
 
 def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -139,6 +154,14 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(chosen.join(sets.select("set_id", "doc_id"), "set_id"), "prefixes")
 
 
+def _indexed(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored members, linkable sets and prefixes of `docs`."""
+    with _short_lived_shuffles(docs.sparkSession):
+        members = _members(docs, similarity)
+        sets = _linkable_sets(docs, members, similarity)
+        return members, sets, _prefixes(sets, similarity)
+
+
 def _as_side(entries: DataFrame, name: str, *carried: str) -> DataFrame:
     """Entries as one side of a join. The plain copy of the id is what a hot list is dealt out by."""
     return entries.selectExpr("shingle", f"set_id AS dealt_{name}", f"{_ENTRY} AS {name}", *carried)
@@ -226,9 +249,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Jacc
     A group of `n` near copies has about `n * n / 2` links; `similar_groups` avoids them where only groups matter. Odd
     rows are treated as described there.
     """
-    members = _members(docs, similarity)
-    sets = _linkable_sets(docs, members, similarity)
-    entries = _prefixes(sets, similarity).withColumnRenamed("doc_id", "component")
+    members, sets, prefixes = _indexed(docs, similarity)
+    entries = prefixes.withColumnRenamed("doc_id", "component")
     meetings = fan_out_join(_as_side(entries, "a"), _as_side(entries, "b"), ["shingle"], "inner")
     links = _verified(_candidates(meetings.where("a.set_id < b.set_id"), similarity), sets, similarity)
     return JaccardJoin(members.selectExpr("doc_id", "size AS n_shingles", "representative"), links)
@@ -241,9 +263,8 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     whose component is null. Rows that share an id are one document: each is returned, and all their links count for
     it. Other columns are ignored, and an empty table gives no rows.
     """
-    members = _members(docs, similarity)
-    sets = _linkable_sets(docs, members, similarity)
-    near = _spanning_links(sets, _prefixes(sets, similarity), similarity).selectExpr("doc_a AS src", "doc_b AS dst")
+    members, sets, prefixes = _indexed(docs, similarity)
+    near = _spanning_links(sets, prefixes, similarity).selectExpr("doc_a AS src", "doc_b AS dst")
     roots = connected_components(near.union(members.select("doc_id", "representative"))).toDF("doc_id", "root")
     grouped = join_on(members, roots, "doc_id", "left")
     return grouped.selectExpr("doc_id", "size AS n_shingles", "nvl(root, doc_id) AS component_id")
