@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -39,6 +40,10 @@ class Folder:
         listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
+    def data_names(self) -> list[str]:
+        """Those of the `names` that Spark would read."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
     def holds(self, name: str) -> bool:
         """Whether the entry `name` exists."""
         return self._fs.exists(self._new_path(self / name))
@@ -54,12 +59,29 @@ class Folder:
         return False
 
     def size_of(self, name: str) -> int:
-        """The bytes stored under the entry `name`."""
-        return self._fs.getContentSummary(self._new_path(self / name)).getLength()
+        """The bytes stored under the entry `name`; 0 if there is none."""
+        return self._fs.getContentSummary(self._new_path(self / name)).getLength() if self.holds(name) else 0
 
-    def touch(self, name: str) -> None:
-        """Create the empty file `name`, failing if it exists."""
-        self._fs.create(self._new_path(self / name), False).close()
+    def read(self, name: str) -> bytes:
+        """The content of the small file `name`."""
+        stream = self._fs.open(self._new_path(self / name))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def publish(self, name: str, text: str) -> None:
+        """Create the file `name` with all of `text` in one step. Raises `FileExistsError` for all but one writer."""
+        with self.temporary("_draft") as folder:
+            draft, final = self._new_path(f"{folder}/{name}"), self._new_path(self / name)
+            stream = self._fs.create(draft, False)
+            stream.write(text.encode())
+            stream.close()
+            # Renaming replaces an existing file on a local disk, while a link does not.
+            if self._fs.getUri().getScheme() == "file":
+                os.link(*(self._fs.makeQualified(path).toUri().getPath() for path in (draft, final)))
+            elif not self._fs.rename(draft, final):
+                raise FileExistsError(self / name)
 
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry within this folder."""

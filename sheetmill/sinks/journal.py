@@ -1,0 +1,40 @@
+"""A numbered list of small JSON entries in a folder, to which only one writer can add each number."""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import SparkSession
+
+from sheetmill.errors import ConcurrentWriteError
+from sheetmill.filesystem import Folder
+
+
+class Journal:
+    """File `n` holds entry `n` and some before it: as many in all as the largest power of two that divides `n`.
+
+    The folder is therefore never listed, and a million entries are read from twenty files at most.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
+        self._known: list[dict] = []
+
+    def entries(self) -> list[dict]:
+        """All entries, oldest first. Only those that are new since the last call are fetched."""
+        last, step, fresh = len(self._known), 1, []
+        while step:
+            last, step = (last + step, 2 * step) if self._folder.holds(f"{last + step:010d}") else (last, step // 2)
+        while last - len(fresh) > len(self._known):
+            fresh = json.loads(self._folder.read(f"{last - len(fresh):010d}")) + fresh
+        if fresh:
+            self._known = self._known[: last - len(fresh)] + fresh
+        return self._known
+
+    def append(self, entry: dict, after: list[dict]) -> None:
+        """Add `entry` right `after` the entries that it builds on. Raises if another writer has come between."""
+        number = len(after) + 1
+        try:
+            self._folder.publish(f"{number:010d}", json.dumps([*after[number - (number & -number) :], entry]))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"Another writer has made entry {number} of {self._folder.path}") from error

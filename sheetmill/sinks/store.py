@@ -1,10 +1,10 @@
 """Parquet tables that change by whole commits, for jobs that upsert and that must survive being stopped.
 
 Plain Parquet can neither replace rows nor write two tables as one step. Here a commit writes new folders
-and then creates one empty marker file. Readers look only at folders that have a marker, so they see all of
-a commit or none of it, on any file system. Nothing is ever changed in place or deleted.
+and then adds one entry to a journal. Readers look only at folders that the journal names, so they see all of
+a commit or none of it. Nothing is ever changed in place or deleted.
 
-    root/_commits/0000000002-9f3ab1c0-batch_7
+    root/_commits/0000000002
     root/catalog/commit=0000000002-9f3ab1c0-changes/part-*.parquet
 """
 
@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sheetmill.errors import ConcurrentWriteError
 from sheetmill.filesystem import Folder
 from sheetmill.operators.joins import id_filter, join_on
 from sheetmill.operators.partitioning import fits_broadcast
+from sheetmill.sinks.journal import Journal
+from sheetmill.sinks.schemas import widened
 
 # A table is rewritten once this many commits have changed it and they outweigh the rest of it.
 # Each rewrite is then paid for by as many new bytes, however small the batches are.
@@ -35,7 +36,8 @@ class Table:
 
     Without a `key` it only grows. With one, each commit removes all earlier rows of the keys that it names.
     It names them by its own rows, or by those it writes to `keys_from`, which lets a key end up with none.
-    Bulky tables that only grow gain nothing from being `compacted`.
+    Bulky tables that only grow gain nothing from being `compacted`. A table that `widens` has no key; it takes
+    its columns from what is written to it, and has its declared `columns` only until then.
     """
 
     name: str
@@ -44,20 +46,25 @@ class Table:
     keys_from: Table | None = None
     partition_by: tuple[str, ...] = ()
     compacted: bool = True
+    widens: bool = False
 
 
 class Commit:
     """Writes that become visible together."""
 
-    def __init__(self, store: Store, name: str) -> None:
-        self._store, self._name = store, name
+    def __init__(self, store: Store, number: int) -> None:
+        self._store, self._name = store, f"{number:010d}-{uuid.uuid4().hex[:8]}"
+        self.number, self.parts, self.schemas = number, {}, {}
 
     def write(self, table: Table, rows: DataFrame, replace_all: bool = False) -> DataFrame:
         """Write this commit's rows of `table`, or with `replace_all` its whole content. Returns them as stored."""
-        part = f"commit={self._name}-{'whole' if replace_all else 'changes'}"
-        conformed = rows.to(StructType.fromDDL(table.columns))
-        conformed.write.partitionBy(*table.partition_by).parquet(f"{self._store.root}/{table.name}/{part}")
-        return self._store.scan(table, [part]).drop("commit")
+        part = self.parts[table.name] = f"commit={self._name}-{'whole' if replace_all else 'changes'}"
+        if table.widens and (schema := widened(stored := self._store.written_schema(table), rows.schema)) != stored:
+            self.schemas[table.name] = schema.jsonValue()
+        conformed = rows if table.widens else rows.to(StructType.fromDDL(table.columns))
+        path = f"{self._store.root}/{table.name}/{part}"
+        conformed.write.partitionBy(*table.partition_by).parquet(path)
+        return self._store.spark.read.schema(conformed.schema).parquet(path)
 
 
 class Store:
@@ -65,15 +72,19 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str, *tables: Table) -> None:
         self.spark, self.root, self.tables = spark, str(root).rstrip("/"), tables
-        self._markers = Folder(spark, f"{self.root}/_commits")
+        self._journal = Journal(spark, f"{self.root}/_commits")
 
     def has(self, label: str) -> bool:
         """Whether a commit with this label has completed, so that a replayed batch can be skipped."""
-        return any(marker.split("-", 2)[2] == label for marker in self._markers.names())
+        return any(entry["label"] == label for entry in self._journal.entries())
 
     @contextmanager
     def commit(self, label: str = "update") -> Iterator[Commit]:
-        """Publish the block's writes when it ends. If it raises or the process dies, none of them count."""
+        """Publish the block's writes when it ends. If it raises or the process dies, none of them count.
+
+        Nor do they if another writer has committed since the block began; it then ends in `ConcurrentWriteError`.
+        So read within the block whatever the writes depend on. A block that writes nothing leaves no trace.
+        """
         with self._commit(label) as commit:
             yield commit
         if any(self._is_fragmented(table) for table in self.tables if table.compacted):
@@ -85,8 +96,7 @@ class Store:
         `only` holds values of some of its key columns, or of any columns if it has no key. They are applied
         at the scan, so that looking up a small batch shuffles nothing but its own rows.
         """
-        completed = self._completed()
-        parts = self._live_parts(table, completed)
+        parts = self._live_parts(table)
         stored = self.scan(table, parts)
 
         def matched(rows: DataFrame) -> DataFrame:
@@ -96,11 +106,11 @@ class Store:
         rows = narrowed(stored)
         if table.key and parts:
             naming = table.keys_from or table
-            later = [part for part in self._live_parts(naming, completed) if _commit_of(part) > _commit_of(parts[0])]
+            later = [part for part in self._live_parts(naming) if _number_of(part) > _number_of(parts[0])]
             if later:
                 named = narrowed(self.scan(naming, later)).groupBy(*table.key).agg(F.max("commit").alias("_renewed"))
                 rows = join_on(rows, named, table.key, "anti", where="_renewed > commit")
-        return rows.drop("commit")
+        return rows if table.widens and parts else rows.drop("commit")
 
     def compact(self) -> None:
         """Rewrite each table as one folder without replaced rows, after which reading it is a plain scan."""
@@ -113,47 +123,47 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """What compactions and stopped commits have left behind, for a retention policy to remove."""
-        completed = self._completed()
-        newest = max(completed, default="")
+        newest = len(self._journal.entries())
         return [
             f"{self.root}/{table.name}/{part}"
             for table in self.tables
-            for part in sorted(set(self._folder(table).names()) - set(self._live_parts(table, completed)))
-            if _commit_of(part).split("-")[0] <= newest
+            for part in sorted(set(self._folder(table).names()) - set(self._live_parts(table)))
+            if _number_of(part) <= newest
         ]
 
+    def written_schema(self, table: Table) -> StructType:
+        """The columns that commits have given to a table that widens; none for any other."""
+        schemas = [entry["schemas"][table.name] for entry in self._journal.entries() if table.name in entry["schemas"]]
+        return StructType.fromJson(schemas[-1]) if schemas else StructType()
+
     def scan(self, table: Table, parts: list[str]) -> DataFrame:
-        """The rows in some commit folders of a table, each with its `commit`."""
+        """The rows in some commit folders of a table; unless it widens, each with its `commit`."""
         columns = f"{table.columns}, commit string"
         if not parts:
             return self.spark.range(1).selectExpr(f"inline(CAST(NULL AS array<struct<{columns}>>))").limit(0)
-        base = f"{self.root}/{table.name}"
-        reader = self.spark.read.schema(columns).option("basePath", base)
+        base, written = f"{self.root}/{table.name}", self.written_schema(table)
+        reader = self.spark.read.schema(written or columns).options(**{} if written else {"basePath": base})
         return reader.parquet(*(f"{base}/{part}" for part in parts))
 
     @contextmanager
     def _commit(self, label: str) -> Iterator[Commit]:
-        before = self._completed()
-        name = f"{len(before) + 1:010d}-{uuid.uuid4().hex[:8]}"
-        yield Commit(self, name)
-        if self._completed() != before:
-            raise ConcurrentWriteError(f"{self.root} was changed by another writer; nothing was committed")
-        self._markers.touch(f"{name}-{label}")
+        before = self._journal.entries()
+        commit = Commit(self, len(before) + 1)
+        yield commit
+        if commit.parts:
+            self._journal.append({"label": label, "parts": commit.parts, "schemas": commit.schemas}, before)
 
     def _folder(self, table: Table) -> Folder:
         return Folder(self.spark, f"{self.root}/{table.name}")
 
-    def _completed(self) -> set[str]:
-        return {_commit_of(marker) for marker in self._markers.names()}
-
-    def _live_parts(self, table: Table, completed: set[str]) -> list[str]:
-        """The table's completed folders, oldest first, from its last whole copy on."""
-        parts = [part for part in self._folder(table).names() if _commit_of(part) in completed]
+    def _live_parts(self, table: Table) -> list[str]:
+        """The table's committed folders, oldest first, from its last whole copy on."""
+        parts = [entry["parts"][table.name] for entry in self._journal.entries() if table.name in entry["parts"]]
         start = max((index for index, part in enumerate(parts) if part.endswith("-whole")), default=0)
         return parts[start:]
 
     def _is_fragmented(self, table: Table) -> bool:
-        parts = self._live_parts(table, self._completed())
+        parts = self._live_parts(table)
         # Measuring lists every file of the table, so it is done only once in so many commits.
         if len(parts) <= COMMITS_BEFORE_COMPACTION or len(parts) % COMMITS_BEFORE_COMPACTION != 1:
             return False
@@ -161,6 +171,5 @@ class Store:
         return sum(changes) >= first
 
 
-def _commit_of(name: str) -> str:
-    """The number and token in the name of a marker or of a commit folder."""
-    return "-".join(name.removeprefix("commit=").split("-")[:2])
+def _number_of(part: str) -> int:
+    return int(part.removeprefix("commit=").partition("-")[0])
