@@ -6,16 +6,21 @@ import csv
 import io
 import random
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
-from sheetmill.errors import ConcurrentWriteError, EmptyLoadError, SchemaChangeError
+from sheetmill.errors import ConcurrentWriteError, EmptyLoadError, SchemaChangeError, SheetmillError
+from sheetmill.filesystem import Folder
 from sheetmill.sinks import store as stores
 from sheetmill.sinks.append import Target
 from sheetmill.sinks.csv import export_csv, read_export
+from sheetmill.sinks.journal import Journal
 from sheetmill.sinks.store import Store, Table
 from tests.support.compare import assert_rows
+from tests.support.warehouse import Warehouse
 
 HEADS = Table("heads", "id int, version int", key=("id",))
 ITEMS = Table("items", "id int, item string", key=("id",), keys_from=HEADS)
@@ -50,6 +55,65 @@ def test_refused_loads_change_nothing(spark, target):
     assert_rows(target.read(), [(1,)])
 
 
+@pytest.mark.parametrize("name", [None, "unregistered"])
+@pytest.mark.parametrize("kind", ["parquet", "json", "csv"])
+def test_storage_that_options_address_keeps_its_rows_and_types(spark, tmp_path, kind, name):
+    def weeks(count: int):
+        return spark.range(count, numPartitions=1).selectExpr("'04' AS week", "int(id) AS id", "double(NULL) AS rate")
+
+    def target() -> Target:
+        return Target(spark, name, kind, options)
+
+    options = {"path": f"{tmp_path}/rows", "header": "true"}
+    weeks(100).write.format(kind).options(**options).save()
+    assert [target().append(weeks(3)).table_rows for _ in range(2)] == [103, 106]
+    weeks(10).write.format(kind).options(**options).mode("append").save()
+    assert target().append(weeks(1).selectExpr("'x' AS note", "id", "week")).table_rows == 117
+    with pytest.raises(SchemaChangeError):
+        target().append(spark.sql("SELECT 4 AS week"))
+    assert_rows(target().read().where("id = 0"), [("04", 0, None, None)] * 4 + [("04", 0, None, "x")])
+
+
+def test_a_connector_is_only_ever_asked_to_append(spark, tmp_path):
+    spark.dataSource.register(Warehouse)
+    by_name = Target(spark, "some-project.finance.priced", "warehouse", {"site": str(tmp_path)})
+    by_options = Target(spark, None, "warehouse", {"site": str(tmp_path), "table": "some-project.finance.priced"})
+    assert not by_name.exists()
+    assert [one.append(spark.range(3, numPartitions=1)).table_rows for one in (by_name, by_options)] == [3, 6]
+    with pytest.raises(SchemaChangeError):
+        by_name.append(spark.sql("SELECT 'one' AS id"))
+
+
+def test_an_append_opens_no_earlier_file(spark, tmp_path):
+    Target(spark, str(tmp_path)).append(spark.range(5))
+    # The earlier files are damaged on purpose, so that opening one would raise.
+    for part in tmp_path.glob("*.parquet"):
+        part.write_bytes(bytes(part.stat().st_size))
+    assert Target(spark, str(tmp_path)).append(spark.sql("SELECT 1L AS id, 2 AS more")).table_rows == 6
+
+
+def test_a_withdrawal_can_be_stopped_and_repeated(spark, tmp_path, monkeypatch):
+    target, move = Target(spark, str(tmp_path)), Folder.move
+    first, rerun = (target.append(spark.range(4, numPartitions=2)) for _ in range(2))
+
+    def move_and_stop(*arguments):
+        move(*arguments)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Folder, "move", move_and_stop)
+        target.withdraw(rerun.job_id)
+    assert target.read().count() == 6
+    third = target.append(spark.range(9, 10))
+    for _ in range(2):
+        Target(spark, str(tmp_path)).withdraw(rerun.job_id)
+    with pytest.raises(SheetmillError, match="no load"):
+        target.withdraw("unknown")
+    assert_rows(spark.read.parquet(str(tmp_path)), [(0,), (1,), (2,), (3,), (9,)])
+    assert target.history() == [(first, False), (rerun, True), (third, False)]
+    assert (third.table_rows, target.append(spark.range(1)).table_rows) == (7, 6)
+
+
 def test_csv_round_trip(spark, tmp_path):
     chance = random.Random(1)
     pieces = [
@@ -95,13 +159,24 @@ def test_csv_round_trip(spark, tmp_path):
 
 
 def test_only_a_complete_export_replaces_the_one_before(spark, tmp_path):
-    (tmp_path / "unrelated.txt").write_text("stays")
     export_csv(spark.range(5), str(tmp_path))
     export_csv(spark.range(2), str(tmp_path))
     with pytest.raises(Exception, match="stopped"):
-        export_csv(spark.range(1).selectExpr("string(raise_error('stopped')) AS id"), str(tmp_path))
+        export_csv(spark.range(1, numPartitions=1).selectExpr("string(raise_error('stopped')) AS id"), str(tmp_path))
     assert_rows(read_export(spark, str(tmp_path), "id bigint"), [(0,), (1,)])
-    assert (tmp_path / "unrelated.txt").exists()
+    for recursive in (False, True):
+        assert_rows(spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=recursive), [("0",), ("1",)])
+
+
+@pytest.mark.parametrize(("name", "exported"), [("notes.txt", False), ("part-0.csv", False), ("notes.txt", True)])
+def test_a_folder_with_foreign_files_is_refused_untouched(spark, tmp_path, name, exported):
+    if exported:
+        export_csv(spark.range(5), str(tmp_path))
+    (tmp_path / name).write_text("stays")
+    before = sorted(tmp_path.rglob("*"))
+    with pytest.raises(SheetmillError, match="not an earlier export"):
+        export_csv(spark.range(2), str(tmp_path))
+    assert sorted(tmp_path.rglob("*")) == before
 
 
 def put(store: Store, version: int, items: dict[int, str]) -> None:
@@ -149,6 +224,32 @@ def test_a_second_writer_is_detected(spark, tmp_path):
     assert_rows(store.read(LOG), [(1,)])
 
 
+def test_of_writers_that_race_exactly_one_wins(spark, tmp_path):
+    start = Barrier(6)
+
+    def race(writer: int) -> None:
+        journal = Journal(spark, str(tmp_path))
+        seen = journal.entries()
+        start.wait()
+        journal.append({"writer": writer}, seen)
+
+    with ThreadPoolExecutor(6) as pool:
+        errors = [outcome.exception() for outcome in [pool.submit(race, writer) for writer in range(6)]]
+    assert sum(isinstance(error, ConcurrentWriteError) for error in errors) == 5
+    assert Journal(spark, str(tmp_path)).entries() == [{"writer": errors.index(None)}]
+
+
+def test_a_long_journal_is_read_from_few_files_and_never_listed(spark, tmp_path, monkeypatch):
+    journal, read, opened = Journal(spark, str(tmp_path)), Folder.read, []
+    monkeypatch.delattr(Folder, "names")
+    for number in range(44):
+        journal.append({"number": number}, journal.entries())
+    monkeypatch.setattr(Folder, "read", lambda folder, name: opened.append(name) or read(folder, name))
+    assert Journal(spark, str(tmp_path)).entries() == [{"number": number} for number in range(44)]
+    assert len(opened) == 3
+    put(Store(spark, f"{tmp_path}/store", HEADS, ITEMS, LOG), 1, {1: "a"})
+
+
 def test_a_much_changed_table_is_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stores, "COMMITS_BEFORE_COMPACTION", 2)
     store = Store(spark, str(tmp_path), HEADS, ITEMS, LOG)
