@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Collection, Iterator
-from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -12,7 +11,13 @@ from pyarrow import fs
 from sheetmill.sources.xlsx import Workbook
 
 WORKBOOK_SUFFIXES = (".xlsx", ".xlsm")
-ROWS_PER_BATCH = 4_096
+
+# A batch ends once its cells take about this much, each counting for its text and a fixed overhead.
+BATCH_BYTES = 8 * 2**20
+CELL_BYTES = 64
+
+# A row with more blanks than this is sent as its filled cells and their columns.
+MAX_BLANKS = 64
 
 # Workbooks that inflate to more than this are read twice rather than held in memory as rows.
 BUFFERED_BYTES = 32 * 2**20
@@ -23,13 +28,14 @@ _SHEET_ROW = pa.schema(
         "sheet_idx": pa.int32(),
         "sheet_name": pa.string(),
         "row_idx": pa.int64(),
+        "columns": pa.list_(pa.int32()),
         "cells": _TEXTS,
         "kinds": _TEXTS,
         "error": pa.string(),
         "error_detail": pa.string(),
     }
 )
-_ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_()})
+_ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "version": pa.string()})
 
 
 class Storage:
@@ -59,17 +65,21 @@ class Storage:
             return None
 
 
+def _version(entry: fs.FileInfo) -> str:
+    return f"{entry.size} bytes at {entry.mtime_ns}"
+
+
 def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The subfolders and workbooks directly in each `path`. A path that names a file stands for itself."""
     storage = Storage()
     for batch in batches:
         for path in batch.column("path").to_pylist():
             system, name = storage.locate(path)
-            if system.get_file_info(name).is_file:
-                found = [(path, False)]
+            if (entry := system.get_file_info(name)).is_file:
+                found = [(path, False, _version(entry))]
             else:
                 found = [
-                    (f"{path}/{entry.base_name}", not entry.is_file)
+                    (f"{path}/{entry.base_name}", not entry.is_file, _version(entry))
                     for entry in system.get_file_info(fs.FileSelector(name, allow_not_found=True))
                     if entry.type == fs.FileType.Directory
                     or (entry.is_file and entry.base_name.lower().endswith(WORKBOOK_SUFFIXES))
@@ -78,21 +88,28 @@ def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch([list(column) for column in zip(*found)], schema=_ENTRY)
 
 
+def _packed(cells: dict[int, tuple[str, str]]) -> tuple:
+    """A row's columns, texts and kinds. The columns are None if the row is given whole, blanks included."""
+    width = max(cells) + 1
+    columns = sorted(cells) if width - len(cells) > MAX_BLANKS else None
+    return columns, *zip(*[cells.get(column, (None, "blank")) for column in columns or range(width)])
+
+
 def _sheet_rows(book: Workbook, sheets: Collection[str] | None, max_row: int | None) -> Iterator[tuple]:
     for sheet_idx, (name, part) in enumerate(book.sheets, start=1):
         wanted, empty = sheets is None or name in sheets, True
-        for row_idx, cells, kinds in book.rows(part):
+        for row_idx, cells in book.rows(part):
             if wanted and (max_row is None or row_idx <= max_row):
                 empty = False
-                yield sheet_idx, name, row_idx, cells, kinds, None, None
+                yield sheet_idx, name, row_idx, *_packed(cells), None, None
         if empty:
-            yield sheet_idx, name, None, [], [], None, None
+            yield sheet_idx, name, None, None, [], [], None, None
 
 
 def file_rows(content: bytes | None, sheets: Collection[str] | None, max_row: int | None) -> Iterator[tuple]:
     """All sheet rows of one file, or one row that says why there are none; never a part of them."""
     if content is None:
-        return iter([(None, None, None, [], [], "file_missing", "The file did not arrive")])
+        return iter([(None, None, None, None, [], [], "file_missing", "The file did not arrive")])
     try:
         book = Workbook(content)
         if book.inflated_size <= BUFFERED_BYTES:
@@ -104,13 +121,26 @@ def file_rows(content: bytes | None, sheets: Collection[str] | None, max_row: in
     except Exception as error:
         # Damaged bytes can fail in the archive, the inflater, the XML parser or a lookup, each in its own way.
         detail = f"The file does not open as an .xlsx workbook ({type(error).__name__}: {error})"
-        return iter([(None, None, None, [], [], "file_unreadable", detail)])
+        return iter([(None, None, None, None, [], [], "file_unreadable", detail)])
+
+
+def _in_batches(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
+    batch, size = [], 0
+    for row in rows:
+        *_, texts, _, _, _ = row
+        batch.append(row)
+        size += CELL_BYTES * (1 + len(texts)) + sum(map(len, filter(None, texts)))
+        if size >= BATCH_BYTES:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
 
 
 def decode_workbooks(
     batches: Iterator[pa.RecordBatch], sheets: Collection[str] | None, max_row: int | None
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each file by its sheet rows, in batches of bounded length."""
+    """Replace each file by its sheet rows, in batches of bounded size."""
     storage = Storage()
     for batch in batches:
         if "content" in batch.schema.names:
@@ -122,7 +152,7 @@ def decode_workbooks(
         rows = (
             (source, *row) for source, content in enumerate(contents) for row in file_rows(content, sheets, max_row)
         )
-        while chunk := list(islice(rows, ROWS_PER_BATCH)):
+        for chunk in _in_batches(rows):
             sources, *columns = zip(*chunk)
             arrays = [pa.array(values, field.type) for values, field in zip(columns, _SHEET_ROW)]
             yield pa.record_batch(

@@ -27,6 +27,7 @@ SCHEMAS = {
     "api_requests": "request_id bigint, caller_id bigint, route string, patient_id bigint, q string, "
     "doc_id bigint, link_id bigint, requested_at timestamp_ntz, logged_at timestamp_ntz",
 }
+SCHEMAS["partner_rows"] = SCHEMAS["sheet_rows"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

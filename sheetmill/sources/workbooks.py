@@ -22,29 +22,30 @@ cloudpickle.register_pickle_by_value(xlsx)
 FILES_PER_TASK = 1_000
 BYTES_PER_TASK = 32 * 2**20
 
+ENTRY_FIELDS = "path string, is_folder boolean, version string"
 SHEET_ROW_FIELDS = (
-    "sheet_idx int, sheet_name string, row_idx bigint, cells array<string>, kinds array<string>, "
+    "sheet_idx int, sheet_name string, row_idx bigint, columns array<int>, cells array<string>, kinds array<string>, "
     "error string, error_detail string"
 )
 
 
 def list_workbooks(spark: SparkSession, location: str) -> DataFrame:
-    """The .xlsx files in or below a folder, or one named file, as `workbook_id` and `path`.
+    """The .xlsx files in or below a folder, or one named file, as `workbook_id`, `path` and `version`.
 
-    A file's id is its path. Executors list the tree level by level, so the listing is never held in one
-    place. Spark's `binaryFile` source is of no use here: it silently skips empty files and names that
-    start with `_`, and every delivered file has to be accounted for.
+    A file's id is its path, and its version tells its size and when it was changed. Executors list the tree level by
+    level, so the listing is never held in one place. Spark's `binaryFile` source is of no use here: it silently skips
+    empty files and names that start with `_`, and every delivered file has to be accounted for.
     """
     root = Folder(spark, location)
     if not root.exists():
         raise FileNotFoundError(f"No such file or folder: {location}")
     folders = spark.range(1, numPartitions=1).select(F.lit(root.qualified()).alias("path"))
-    files = folders.limit(0)
+    files = folders.selectExpr("path", "string(NULL) AS version").limit(0)
     while not folders.isEmpty():
-        entries = spread(folders, "path").mapInArrow(file_tasks.list_entries, "path string, is_folder boolean")
+        entries = spread(folders, "path").mapInArrow(file_tasks.list_entries, ENTRY_FIELDS)
         level = materialize(entries, "listing")
-        files, folders = files.union(level.where("NOT is_folder").select("path")), level.where("is_folder")
-    return files.selectExpr("path AS workbook_id", "path")
+        files, folders = files.union(level.where("NOT is_folder").drop("is_folder")), level.where("is_folder")
+    return files.selectExpr("path AS workbook_id", "path", "version")
 
 
 def scan_workbooks(
@@ -62,6 +63,11 @@ def scan_workbooks(
     Spark cannot push filters into Python, so `sheets` and `max_row` limit the rows that are returned. Every
     sheet is still listed and checked, which makes a file's verdict independent of what is asked of it.
     """
+    return padded_rows(decode_files(files, sheets, max_row))
+
+
+def decode_files(files: DataFrame, sheets: Collection[str] | None = None, max_row: int | None = None) -> DataFrame:
+    """A scan in the form in which to store it: a row of mostly blanks has only its filled cells and their `columns`."""
     carried = [field for field in files.schema if field.name != "content"]
     schema = StructType([*carried, *StructType.fromDDL(SHEET_ROW_FIELDS)])
     decode = partial(file_tasks.decode_workbooks, sheets=sheets, max_row=max_row)
@@ -74,6 +80,20 @@ def scan_workbooks(
     return files.mapInArrow(decode, schema)
 
 
+def padded_rows(decoded: DataFrame) -> DataFrame:
+    """Put the blanks back into `decode_files`, a row at a time, so that a far-off cell never fills a whole batch."""
+
+    def padded(name: str, blank: str) -> str:
+        with_gap = f"array_append(array_repeat({blank}, column - nvl(get(columns, at - 1), -1) - 1), {name}[at])"
+        return f"IF(columns IS NULL, {name}, flatten(transform(columns, (column, at) -> {with_gap})))"
+
+    # Passing through a generator keeps the optimizer from repeating the padding wherever a cell is used.
+    cells, kinds = padded("cells", "string(NULL)"), padded("kinds", "'blank'")
+    whole = f"inline_outer(array(struct({cells}, {kinds}))) AS (_cells, _kinds)"
+    renamed = {"cells": F.col("_cells"), "kinds": F.col("_kinds")}
+    return decoded.selectExpr("*", whole).withColumns(renamed).drop("columns", "_cells", "_kinds")
+
+
 def workbook_cells(sheet_rows: DataFrame) -> DataFrame:
     """A scan as one row per non-blank cell. Empty sheets and bad files keep their single row."""
     cells = sheet_rows.select("*", F.posexplode_outer("cells").alias("col_idx", "value"))

@@ -27,7 +27,7 @@ DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *ra
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
 _ESCAPED_CHARACTER = re.compile(r"_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 
-SheetRow = tuple[int, list[str | None], list[str]]
+SheetRow = tuple[int, dict[int, tuple[str, str]]]
 
 
 def _local(name: str) -> str:
@@ -103,26 +103,21 @@ class Workbook:
         self._date_styles = self._read_date_styles(parts.get("styles"))
 
     def rows(self, part: str) -> Iterator[SheetRow]:
-        """Row number, texts and kinds of each row of a sheet that has a non-blank cell."""
+        """The number of each row of a sheet that has non-blank cells, and their text and kind by column."""
         number, columns = 0, _ColumnIndexes()
         for row in self._elements(part, "row"):
             space = row.tag.removesuffix("row")
             number = int(row.get("r") or number + 1)
-            cells, kinds, column = [], [], -1
+            cells, column = {}, -1
             for cell in row.findall(space + "c"):
                 address = cell.get("r")
                 column = columns[address.rstrip("0123456789")] if address else column + 1
-                text, kind = self._value(cell, space)
-                if not text:
-                    continue
-                while len(cells) <= column:
-                    cells.append(None)
-                    kinds.append("blank")
-                cells[column], kinds[column] = text, kind
+                if (value := self._value(cell, space))[0]:
+                    cells[column] = value
             if cells:
                 if not 0 < number < 2**31:
                     raise ValueError(f"no such row: {number}")
-                yield number, cells, kinds
+                yield number, cells
 
     def _value(self, cell: Element, space: str) -> tuple[str | None, str]:
         stored_as, text = cell.get("t", "n"), cell.findtext(space + "v")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -30,7 +33,10 @@ def reading(request, monkeypatch):
 
 
 def read(parts: dict[str, str], sheets=None, max_row=None) -> list[tuple]:
-    return list(file_tasks.file_rows(archive(parts), sheets, max_row))
+    """The rows of a workbook that has no far-off cells, so that all of them come whole."""
+    rows = list(file_tasks.file_rows(archive(parts), sheets, max_row))
+    assert all(row[3] is None for row in rows)
+    return [(*row[:3], list(row[4]), list(row[5]), *row[6:]) for row in rows]
 
 
 @pytest.mark.parametrize(
@@ -78,6 +84,17 @@ def test_cells_are_placed_by_address_and_follow_on_without_one():
     assert [row[2:4] for row in read(package({"S": rows}))] == [(3, [None, None, "1", "2"]), (4, [None] * 26 + ["3"])]
 
 
+@pytest.mark.parametrize("cell", ['<c r="XFD1"><v>1</v></c>', '<c t="s"><v>0</v></c>'])
+def test_a_tiny_file_of_far_off_or_long_cells_takes_little_memory(cell):
+    content = archive(package({"S": f"<row>{cell}</row>" * 20_000}, f"<si><t>{'x' * 30_000}</t></si>"))
+    tracemalloc.start()
+    batches = file_tasks.decode_workbooks(iter([pa.record_batch({"id": [1], "content": [content]})]), None, None)
+    sizes = [(batch.num_rows, batch.nbytes) for batch in batches]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sum(rows for rows, _ in sizes) == 20_000 and max(peak, *(size for _, size in sizes)) < 32 * 2**20
+
+
 def test_sheets_come_in_tab_order_wherever_their_parts_are():
     row = "<x:row><x:c><x:v>5</x:v></x:c></x:row>"
     sheet = f'<x:worksheet xmlns:x="{MAIN}"><x:sheetData>{row}</x:sheetData></x:worksheet>'
