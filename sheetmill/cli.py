@@ -12,16 +12,15 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetmill.errors import SheetmillError
+from sheetmill.errors import InvalidWorkbookError, SheetmillError
 from sheetmill.functions.aggregates import sums
 from sheetmill.jobs.workbook_ledger import WorkbookLedger
-from sheetmill.jobs.workbook_load import LoadOptions, audit_folder, load_folder
+from sheetmill.jobs.workbook_load import LoadOptions, audit_folder, describe_violation, load_folder
 from sheetmill.layout import DEFAULT_LAYOUT, Layout
 from sheetmill.operators.inspection import PREVIEW_ROWS
 from sheetmill.plans import named_queries
 from sheetmill.session import build_session
 from sheetmill.sinks.append import Target
-from sheetmill.sources.workbooks import list_workbooks
 
 ROWS_SHOWN = 50
 
@@ -53,25 +52,32 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
         dry_run=arguments.dry_run,
         csv_path=arguments.output_csv,
         quarantine_path=arguments.quarantine,
+        diagnostics_path=arguments.diagnostics,
         reports_path=arguments.reports,
         fail_on_invalid=not arguments.quarantine,
         flat=not arguments.nested,
         reuse_rows=not arguments.dry_run,
     )
-    target = arguments.target and Target(spark, arguments.target, arguments.format, dict(arguments.option))
+    addressed = arguments.target or arguments.option
+    target = Target(spark, arguments.target, arguments.format, dict(arguments.option)) if addressed else None
     result = load_folder(spark, arguments.workbooks, target, options)
     figures = result.file_report().agg(*sums("row_count", "total_hours", "total_fees", "missing_rates")).first()
     counts = {"accepted": result.verdicts.accepted_count, "rejected": result.verdicts.rejected_count}
     receipt = asdict(result.receipt) if result.receipt else {}
-    print(json.dumps({**counts, **figures.asDict(), **receipt, "csv": result.csv_folder}))
+    unmatched = {"unmatched_rows": result.unmatched_rows, "unmatched_keys": result.unmatched_keys}
+    print(json.dumps({**counts, **figures.asDict(), **unmatched, **receipt, "csv": result.csv_folder}))
 
 
 def _sync(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    ledger = WorkbookLedger(spark, arguments.ledger, arguments.layout, id_type="string")
-    verdicts = ledger.load(list_workbooks(spark, arguments.workbooks))
+    ledger = WorkbookLedger(spark, arguments.ledger, arguments.layout, id_type="string", flat=not arguments.nested)
+    verdicts = ledger.sync(arguments.workbooks)
     print(json.dumps({"accepted": verdicts.accepted_count, "rejected": verdicts.rejected_count}))
 
 
+def _withdraw(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    Target(spark, arguments.target, arguments.format, dict(arguments.option)).withdraw(arguments.job_id)
+
+
 def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
     sheets = audit_folder(spark, arguments.workbooks, arguments.previews, arguments.rows)
     _deliver(sheets if arguments.output else sheets.orderBy("workbook_id", "sheet_idx"), arguments.output)
@@ -88,26 +94,31 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     load = commands.add_parser("load", help="validate and price workbooks, and append them to a table")
-    sync = commands.add_parser("sync", help="load the workbooks that a ledger has not seen yet, each exactly once")
+    sync = commands.add_parser("sync", help="load new and corrected workbooks into a ledger, each exactly once")
+    withdraw = commands.add_parser("withdraw", help="take the rows of a mistaken load out of a folder again")
     audit = commands.add_parser("audit", help="list the sheets of workbooks and preview their top rows")
     query = commands.add_parser("query", help="run a named query over a folder of the standard tables")
-    for command, run in ((load, _load), (sync, _sync), (audit, _audit), (query, _query)):
+    for command, run in ((load, _load), (sync, _sync), (withdraw, _withdraw), (audit, _audit), (query, _query)):
         command.set_defaults(run=run)
     for command in (load, sync, audit):
         command.add_argument("workbooks", help="an .xlsx file, or a folder that is searched for them")
     for command in (load, sync):
         command.add_argument("--layout", type=_layout, default=DEFAULT_LAYOUT, help="JSON file of Layout fields")
+        command.add_argument("--nested", action="store_true", help="keep the plan's other columns in one array column")
+    for command in (load, withdraw):
+        command.add_argument("--format", default="parquet", help="data source of the target")
+        command.add_argument("--option", type=_option, action="append", default=[], help="KEY=VALUE for that source")
     for command in (audit, query):
         command.add_argument("--output", help=f"new Parquet folder for the result; else {ROWS_SHOWN} rows are shown")
 
-    load.add_argument("target", nargs="?", help="a table name, or a folder if it has a slash in it")
+    load.add_argument("target", nargs="?", help="a table, or a folder if it has a slash; options may name it instead")
     load.add_argument("--dry-run", action="store_true", help="do everything but the append")
     load.add_argument("--output-csv", metavar="FOLDER", help="also export the rows as CSV")
     load.add_argument("--quarantine", metavar="FOLDER", help="list bad workbooks here and go on, instead of failing")
     load.add_argument("--reports", metavar="FOLDER", help="also write the reports on how plans and cards matched")
-    load.add_argument("--nested", action="store_true", help="keep the plan's other columns in one array column")
-    load.add_argument("--format", default="parquet", help="data source of the target")
-    load.add_argument("--option", type=_option, action="append", default=[], metavar="KEY=VALUE", help="writer option")
+    load.add_argument("--diagnostics", metavar="FOLDER", help="also write for every file what its sender should mend")
+    withdraw.add_argument("target", help="the folder that the load went to")
+    withdraw.add_argument("job_id", help="from the load's receipt")
     sync.add_argument("ledger", help="the folder that holds the loaded rows and the record of workbooks")
     audit.add_argument("--previews", metavar="FOLDER", help="append the previewed cells to this Parquet folder")
     audit.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="how many rows of each sheet to preview")
@@ -123,6 +134,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("sheetmill").setLevel(logging.INFO)
     try:
         arguments.run(build_session(master=arguments.master), arguments)
+    except InvalidWorkbookError as error:
+        print("Nothing was loaded, because these workbooks are invalid:", file=sys.stderr)
+        for row in error.violations.orderBy("workbook_id").toLocalIterator():
+            print(f"  {describe_violation(row)}", file=sys.stderr)
+        return 1
     except (SheetmillError, FileNotFoundError) as error:
         print(error, file=sys.stderr)
         return 1

@@ -1,5 +1,7 @@
 """Errors that mean the input or the request is wrong, as opposed to a failure of the cluster."""
 
+from pyspark.sql import DataFrame
+
 
 class SheetmillError(ValueError):
     """Base class of every error that this library raises on purpose."""
@@ -10,7 +12,11 @@ class ColumnError(SheetmillError):
 
 
 class InvalidWorkbookError(SheetmillError):
-    """A load that tolerates no bad workbook has met one."""
+    """A load that tolerates no bad workbook has met some. The message names a few, and `violations` all."""
+
+    def __init__(self, message: str, violations: DataFrame) -> None:
+        super().__init__(message)
+        self.violations = violations
 
 
 class EmptyLoadError(SheetmillError):

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.functions.aggregates import sums
 from sheetmill.jobs.batches import distinct_periods, in_quarter, quarter_label
+from sheetmill.jobs.workbook_load import warn_of_unmatched
 from sheetmill.layout import DEFAULT_LAYOUT, Layout
-from sheetmill.operators import pricing, workbooks
+from sheetmill.operators import diagnostics, flatten, pricing, workbooks
 from sheetmill.operators.joins import broadcast_if_few, join_on
+from sheetmill.operators.ordering import last_by
 from sheetmill.operators.partitioning import fits_broadcast
 from sheetmill.sinks.store import Store, Table
+from sheetmill.sources.workbooks import list_workbooks
 
 _NUMBER_TYPES = {
     "row_idx": "bigint",
@@ -28,59 +31,85 @@ _NUMBER_TYPES = {
 Inspector = Callable[[str, DataFrame], None]
 
 
+def _versioned(files: DataFrame) -> DataFrame:
+    return files if "version" in files.columns else files.withColumn("version", F.expr("string(NULL)"))
+
+
 class WorkbookLedger:
-    """Priced rows under `root`, together with a record of every workbook that was loaded or rejected.
+    """Priced rows under `root`, together with a record of every attempt to load a workbook.
 
     A load's rows and its records are one commit, so neither is ever visible without the other.
     `id_type` is the type of `workbook_id`: `string` for files that are identified by their path.
+    With `flat`, every column of a plan becomes a column of the table, and not an item of the array `attrs`.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, layout: Layout = DEFAULT_LAYOUT, id_type: str = "bigint"
+        self,
+        spark: SparkSession,
+        root: str,
+        layout: Layout = DEFAULT_LAYOUT,
+        id_type: str = "bigint",
+        flat: bool = False,
     ) -> None:
         types = {**_NUMBER_TYPES, "workbook_id": id_type}
         columns = ", ".join(
             f"`{name}` {types.get(name, 'string')}" for name in pricing.priced_columns("col_idx", layout)
         )
-        self._rows = Table("rows", f"{columns}, attrs array<struct<name string, value string>>", compacted=False)
-        self._records = Table("records", f"workbook_id {id_type}, path string, rule string, detail string")
-        self.layout = layout
-        self.store = Store(spark, root, self._rows, self._records)
+        nested = f"{columns}, attrs array<struct<name string, value string>>"
+        self._rows = Table("rows", nested, compacted=False, widens=True)
+        self._attempts = Table(
+            "attempts", f"workbook_id {id_type}, path string, version string, run bigint, rule string, detail string"
+        )
+        self.layout, self.flat = layout, flat
+        self.store = Store(spark, root, self._rows, self._attempts)
 
     def rows(self) -> DataFrame:
         """The priced rows of all completed loads."""
         return self.store.read(self._rows)
 
+    def attempts(self) -> DataFrame:
+        """Every attempt with the file's `path` and `version`, its `run`, and its `rule` and `detail` if it failed."""
+        return self.store.read(self._attempts)
+
     def records(self) -> DataFrame:
-        """Every finished workbook with its `path`, and its `rule` and `detail` if it was rejected."""
-        return self.store.read(self._records)
+        """The last attempt at each workbook, and the number of its `attempts`."""
+        return last_by(self.attempts(), ["workbook_id"], ["run"], attempts=F.count("*").cast("int"))
 
     def quarantine(self) -> DataFrame:
-        """The records of the rejected workbooks."""
+        """The records of the workbooks that stand rejected."""
         return self.records().where("rule IS NOT NULL")
 
     def unfinished(self, files: DataFrame) -> DataFrame:
-        """The `files` that have been neither loaded nor rejected."""
-        finished = self.records().select("workbook_id")
-        if not fits_broadcast(finished):
-            # Hardly any file of a batch is finished already. Broadcasting those leaves the contents unshuffled.
-            finished = self.store.read(self._records, only=files.select("workbook_id")).select("workbook_id")
-            finished = broadcast_if_few(finished)
-        return join_on(files, finished, "workbook_id", "anti")
+        """The `files` that have not been loaded, nor rejected in their present `version`, if they have one."""
+        many = not fits_broadcast(self.attempts())
+        tried = self.store.read(self._attempts, only=files.select("workbook_id") if many else None)
+        tried = tried.selectExpr("workbook_id", "rule IS NULL AS loaded", "version AS tried_version")
+        # Hardly any file of a batch has been tried already. Broadcasting those leaves the contents unshuffled.
+        tried = broadcast_if_few(tried) if many else tried
+        return join_on(_versioned(files), tried, "workbook_id", "anti", where="loaded OR version <=> tried_version")
 
     def load(self, files: DataFrame, label: str = "load", inspect: Inspector | None = None) -> workbooks.Verdicts:
-        """Load the unfinished ones among `files` as one commit, and return their verdicts.
+        """Load the unfinished ones among `files` as one commit, and return their verdicts. The others stay unread.
 
-        Finished ones are not decoded again, so the correction of a rejected file needs an id of its own.
+        If another writer commits meanwhile, this one raises `ConcurrentWriteError` and nothing of it counts.
         """
-        priced = workbooks.price_files(self.unfinished(files), self.layout)
-        if priced.verdicts.accepted_count or priced.verdicts.rejected_count:
-            with self.store.commit(label) as commit:
-                written = commit.write(self._rows, priced.rows)
+        with self.store.commit(label) as commit:
+            sheet_rows = workbooks.read_sheets(self.unfinished(files), self.layout)
+            verdicts = workbooks.validate_sheets(sheet_rows, self.layout)
+            if verdicts.accepted_count:
+                rated, seen = workbooks.rated_lines(sheet_rows, verdicts.accepted, self.layout), Observation()
+                rated = rated.observe(seen, *diagnostics.unmatched_figures(self.layout))
+                written = commit.write(self._rows, workbooks.table_rows(rated, verdicts, self.layout, self.flat))
+                warn_of_unmatched(seen)
                 if inspect:
                     inspect(label, written)
-                commit.write(self._records, priced.verdicts.table)
-        return priced.verdicts
+            if verdicts.accepted_count or verdicts.rejected_count:
+                commit.write(self._attempts, verdicts.table.withColumn("run", F.lit(commit.number)))
+        return verdicts
+
+    def sync(self, folder: str) -> workbooks.Verdicts:
+        """Load the new workbooks in or below `folder`, and try again those rejected ones that have changed since."""
+        return self.load(list_workbooks(self.store.spark, folder))
 
     def catch_up(self, files: DataFrame, inspect: Inspector | None = None) -> list[str]:
         """Finish `files` in one load per quarter of `received_at`, oldest first; returns the quarters loaded.
@@ -94,7 +123,7 @@ class WorkbookLedger:
 
     def summary(self) -> DataFrame:
         """One row per finished workbook: its `rule`, and the rows, hours and fees that the table has for it."""
-        figures = self.rows().groupBy("workbook_id").agg(
+        figures = flatten.with_plain_lineage(self.rows()).groupBy("workbook_id").agg(
             F.expr("count(*) AS table_rows"), *sums(total_hours="hours", total_fees="total_fees")
         )
         summed = self.records().select("workbook_id", "rule").join(figures, "workbook_id", "left")

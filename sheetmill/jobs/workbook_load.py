@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.errors import InvalidWorkbookError, SheetmillError
 from sheetmill.functions.aggregates import sums
 from sheetmill.jobs.batches import quarter_label, staged_by_period
 from sheetmill.layout import DEFAULT_LAYOUT, Layout
-from sheetmill.operators import flatten, inspection, workbooks
+from sheetmill.operators import diagnostics, flatten, inspection, workbooks
 from sheetmill.operators.joins import join_on
 from sheetmill.operators.workbooks import Verdicts
 from sheetmill.scratch import materialize
 from sheetmill.sinks.append import Receipt, Target
-from sheetmill.sinks.csv import export_csv
+from sheetmill.sinks.csv import check_export_path, export_csv
 from sheetmill.sources.workbooks import list_workbooks, scan_workbooks, workbook_cells
 
 log = logging.getLogger(__name__)
@@ -32,8 +33,9 @@ class LoadOptions:
     dry_run: validate and price as usual, but leave the target alone.
     csv_path: also export the rows as CSV, once the load has succeeded.
     quarantine_path: append the rejected files, with path and reason, to this Parquet folder.
+    diagnostics_path: append the `file_diagnostics` to this Parquet folder, also if bad files make the load fail.
     reports_path: append the reports on how plans and cards matched to subfolders of this folder.
-    fail_on_invalid: raise before writing anything if a workbook is rejected, instead of skipping it.
+    fail_on_invalid: raise before loading anything if a workbook is rejected, instead of skipping it.
     flat: give each of the plan's other columns a table column, instead of keeping them in the array `attrs`.
     reuse_rows: store the matched lines, so that reading the result's rows does not repeat the joins.
     """
@@ -42,6 +44,7 @@ class LoadOptions:
     dry_run: bool = False
     csv_path: str | None = None
     quarantine_path: str | None = None
+    diagnostics_path: str | None = None
     reports_path: str | None = None
     fail_on_invalid: bool = False
     flat: bool = False
@@ -50,19 +53,21 @@ class LoadOptions:
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The `rows` of a load, the `verdicts` on its files, and what was written. A dry run has no `receipt`."""
+    """The `rows` of a load, the `verdicts` on its files, and what was written. A dry run has no `receipt`.
+
+    `unmatched_rows` counts the rows that found no card row, and `unmatched_keys` names the commonest of their keys.
+    """
 
     rows: DataFrame
     verdicts: Verdicts
     receipt: Receipt | None
     csv_folder: str | None
+    unmatched_rows: int
+    unmatched_keys: list[list[str | None]]
 
     def file_report(self) -> DataFrame:
         """One row per file: `exit_code` 0 with the figures of its rows, or 1 with nulls if it was rejected."""
-        rows = self.rows
-        if flatten.LINEAGE["workbook_id"] in rows.columns:
-            rows = rows.withColumn("workbook_id", F.col(flatten.LINEAGE["workbook_id"]))
-        figures = rows.groupBy("workbook_id").agg(
+        figures = flatten.with_plain_lineage(self.rows).groupBy("workbook_id").agg(
             F.expr("count(*) AS row_count"),
             *sums(total_hours="hours", total_fees="total_fees"),
             F.expr("count_if(rate IS NULL) AS missing_rates"),
@@ -79,30 +84,52 @@ def load_workbooks(files: DataFrame, target: Target | None, options: LoadOptions
     """
     if target is None and not options.dry_run:
         raise SheetmillError("Only a dry run can do without a target")
+    if options.csv_path:
+        check_export_path(files.sparkSession, options.csv_path)
     layout = options.layout
     sheet_rows = workbooks.read_sheets(files, layout)
     verdicts = workbooks.validate_sheets(sheet_rows, layout)
-    if verdicts.rejected_count and options.fail_on_invalid:
-        first = verdicts.violations.orderBy("workbook_id").take(FAULTS_IN_ERROR)
-        faults = "".join(f"\n  {row.workbook_id}: {row.rule}: {row.detail}" for row in first)
-        raise InvalidWorkbookError(f"{verdicts.rejected_count} workbooks are invalid, among them:{faults}")
+    rated = workbooks.rated_lines(sheet_rows, verdicts.accepted, layout)
     if options.quarantine_path:
         verdicts.write_violations(options.quarantine_path)
+    if verdicts.rejected_count and options.fail_on_invalid:
+        _write_diagnostics(verdicts, rated.limit(0), options)
+        first = verdicts.violations.orderBy("workbook_id").take(FAULTS_IN_ERROR)
+        faults = "".join(f"\n  {describe_violation(row)}" for row in first)
+        raise InvalidWorkbookError(f"{verdicts.rejected_count} workbooks are invalid:{faults}", verdicts.violations)
 
-    rated = workbooks.rated_lines(sheet_rows, verdicts.accepted, layout)
-    if options.reuse_rows or options.csv_path:
+    seen, stored = Observation(), options.reuse_rows or options.csv_path or options.diagnostics_path
+    rated = rated.observe(seen, *diagnostics.unmatched_figures(layout))
+    if stored or options.dry_run:
         rated = materialize(rated, "rated-lines")
-    if options.flat and verdicts.accepted_count:
-        existing = target.read().columns if target and target.exists() else []
-        rows = flatten.flat_rows(rated, verdicts.accepted, layout, existing)
-    else:
-        rows = workbooks.nested_rows(rated, layout)
+    _write_diagnostics(verdicts, rated, options)
+    rows = workbooks.table_rows(rated, verdicts, layout, options.flat)
     # A workbook without hours is rejected, so there are rows exactly if some workbook is accepted.
     receipt = None if options.dry_run else target.append(rows, witness=verdicts.accepted)
+    unmatched = warn_of_unmatched(seen)
     if options.reports_path:
         for name, report in workbooks.match_reports(sheet_rows, verdicts.accepted, layout).items():
             report.write.mode("append").parquet(f"{options.reports_path}/{name}")
-    return LoadResult(rows, verdicts, receipt, export_csv(rows, options.csv_path) if options.csv_path else None)
+    return LoadResult(rows, verdicts, receipt, options.csv_path and export_csv(rows, options.csv_path), *unmatched)
+
+
+def describe_violation(row: Row) -> str:
+    """One line for a person about a rejected workbook."""
+    return f"{row.workbook_id}: {row.rule}: {row.detail}"
+
+
+def warn_of_unmatched(seen: Observation) -> tuple[int, list[list[str | None]]]:
+    """Log and return the `unmatched_figures` that a write has observed."""
+    rows, keys = seen.get.get("unmatched_rows", 0), seen.get.get("unmatched_keys") or []
+    if rows:
+        log.warning("%d rows found no rate card row. Their commonest keys: %s", rows, ", ".join(keys))
+    return rows, [json.loads(key) for key in keys]
+
+
+def _write_diagnostics(verdicts: Verdicts, rated: DataFrame, options: LoadOptions) -> None:
+    if options.diagnostics_path:
+        report = diagnostics.file_diagnostics(verdicts.table, rated, options.layout)
+        report.write.mode("append").parquet(options.diagnostics_path)
 
 
 def load_folder(
@@ -121,11 +148,8 @@ def backfill_flat(files: DataFrame, target: Target, layout: Layout = DEFAULT_LAY
     verdicts = workbooks.validate_sheets(sheet_rows, layout)
     books = verdicts.accepted.withColumn("period", quarter_label("received_at"))
     rated = workbooks.rated_lines(sheet_rows, books, layout, carry=["period"])
-    existing = set(target.read().columns if target.exists() else ())
     for period, own in staged_by_period(rated):
-        rows = flatten.flat_rows(own, books.where(F.col("period") == period), layout, existing)
-        target.append(rows, witness=own)
-        existing.update(rows.columns)
+        target.append(flatten.flat_rows(own, books.where(F.col("period") == period), layout), witness=own)
     return flatten.output_columns(books, layout).groupBy("column_name").agg(F.min("period").alias("first_load"))
 
 

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.functions.cells import quoted, typed
+from sheetmill.functions.cells import as_column, typed
 from sheetmill.functions.headers import is_week, texts
 from sheetmill.layout import DEFAULT_LAYOUT, Layout, field_name
 from sheetmill.operators import pricing
@@ -15,11 +13,9 @@ from sheetmill.operators import pricing
 # Cleaned headers are in lower case and rarely start with an underscore, so these stay out of their way.
 LINEAGE = {"workbook_id": "_workbook_id", "row_idx": "_row_idx", "col_idx": "_col_idx", "rate_row": "_rate_row"}
 
-# Holds, by name, the values that get no column of their own.
+# A table cannot have two columns of one name. This map holds the values whose name is taken in their own row.
 OVERFLOW = "_other_columns"
 
-MAX_PLAN_COLUMNS = 1_000
-
 
 def _output_name(name: Column, layout: Layout) -> Column:
     """What a plan column is called in the output: it gives way to a card column of the same name."""
@@ -57,46 +53,24 @@ def output_columns(books: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFra
     return listed.selectExpr("*", "_index + 1 AS position", "_column.*").drop("_index", "_column")
 
 
-def _can_be_column(name: str) -> bool:
-    """Whether a sender's header is safe as a column name. Spark would expand `${...}` in it as a variable."""
-    return name not in ("", OVERFLOW, *LINEAGE.values()) and "${" not in name
-
-
-def _choose_columns(books: DataFrame, layout: Layout, existing: Collection[str], limit: int) -> tuple[list[str], bool]:
-    """The output names that become columns, in table order, and whether any value is left without one."""
+def _column_names(books: DataFrame, layout: Layout) -> tuple[list[str], bool]:
+    """All output names in table order, and whether some row would need one of them twice."""
     found = output_columns(books, layout).groupBy("column_name").agg(
-        F.expr("bool_or(source <> 'plan') AS standard"),
-        F.expr("count(*) AS uses"),
-        F.expr("count(*) > count(DISTINCT workbook_id) AS ambiguous"),
-        F.expr("avg(position) AS position"),
+        F.expr("avg(position) AS position"), F.expr("count(*) > count(DISTINCT workbook_id) AS repeated")
     )
-    settled = found.withColumn("settled", F.col("standard") | F.col("column_name").isin([*layout.keys, *existing]))
-    standard_count = len(pricing.priced_columns("col_idx", layout)) + len(layout.card_values)
-    ranked = settled.orderBy(F.desc("settled"), F.desc("uses"), "column_name")
-    candidates = ranked.limit(max(limit, len(existing)) + standard_count + 1).collect()
-    usable = [row for row in candidates if _can_be_column(row.column_name)]
-    fresh = [row for row in usable if not row.settled]
-    chosen = [row for row in usable if row.settled]
-    chosen += fresh[: max(limit - len(existing), 0)]
-    overflows = len(chosen) < len(candidates) or any(row.ambiguous for row in chosen)
-    return [row.column_name for row in sorted(chosen, key=lambda row: (row.position, row.column_name))], overflows
-
-
-def flat_rows(
-    rated: DataFrame,
-    books: DataFrame,
-    layout: Layout = DEFAULT_LAYOUT,
-    existing: Collection[str] = (),
-    limit: int = MAX_PLAN_COLUMNS,
-) -> DataFrame:
+    rows = sorted(found.collect(), key=lambda row: (row.position, row.column_name))
+    names = [row.column_name for row in rows if row.column_name not in (OVERFLOW, *LINEAGE.values())]
+    return names, len(names) < len(rows) or any(row.repeated for row in rows)
+
+
+def flat_rows(rated: DataFrame, books: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """The `rated` lines of the accepted `books` as priced rows with the `LINEAGE` and all `output_columns`.
 
-    A plan column's type comes from the layout and never from the data, and it is null for workbooks that lack
-    it. A schema has to stay small however many odd headers are sent. The target's `existing` columns and
-    the commonest new ones are therefore used until there are `limit` of them, and all other values go into
-    the map `OVERFLOW`, as do those whose name cannot be a column or is already taken in their own row.
+    Every plan column becomes a column, however many there are, so a workbook has the same ones alone and in any
+    batch. Its type comes from the layout and never from the data, and it is null for workbooks that lack it. Only a
+    header that repeats a lineage name or a suffixed name, such as `level_x` beside `level`, goes into `OVERFLOW`.
     """
-    names, overflows = _choose_columns(books, layout, existing, limit)
+    names, overflows = _column_names(books, layout)
     rated = rated.withColumn("own", F.map_from_entries("attrs")).drop("attrs")
 
     standard = {name: F.col(field_name(name)) for name in [*layout.keys, *pricing.METADATA, "rate"]}
@@ -116,10 +90,8 @@ def flat_rows(
     # Values are looked up once per line, ahead of the unpivot, under names that no header can disturb.
     slots = {name: f"_slot_{index}" for index, name in enumerate(per_line)}
     ready = rated.withColumns({slots[name]: value for name, value in per_line.items()}).drop("own")
-    return pricing.weekly_fees(ready).selectExpr(
-        *(f"{name} AS {stored}" for name, stored in LINEAGE.items()),
-        *(f"{slots.get(name, name)} AS {quoted(name)}" for name in names),
-    )
+    priced = pricing.weekly_fees(ready).select(*LINEAGE, *(slots.get(name, name) for name in names))
+    return priced.toDF(*LINEAGE.values(), *names)
 
 
 def _has_column(name: Column, columns: list[str], layout: Layout) -> Column:
@@ -129,13 +101,20 @@ def _has_column(name: Column, columns: list[str], layout: Layout) -> Column:
     return _output_name(name, layout).isin(columns) & ~crowded_out
 
 
+def with_plain_lineage(rows: DataFrame) -> DataFrame:
+    """Priced rows, flat or nested, with their lineage under the names that nested rows use."""
+    return rows.withColumns({name: F.col(stored) for name, stored in LINEAGE.items() if stored in rows.columns})
+
+
+def fill_counts(table: DataFrame) -> Column:
+    """An aggregate over `flat_rows`: a map from each output column to the number of rows in which it is filled."""
+    names = [name for name in table.columns if name not in (OVERFLOW, *LINEAGE.values())]
+    counts = F.array(*(F.count(as_column(name)) for name in names))
+    return F.map_from_arrays(F.lit(names), counts).cast("map<string, bigint>")
+
+
 def column_fill(table: DataFrame) -> DataFrame:
     """For each output column of a table of `flat_rows`, the number of rows in which it is filled and null."""
-    names = [name for name in table.columns if name not in (OVERFLOW, *LINEAGE.values())]
-    counts = F.expr(f"array({', '.join(f'count({quoted(name)})' for name in names)})")
-    filled = table.agg(F.map_from_arrays(texts(names), counts).alias("counts")).selectExpr("explode(counts)")
-    if OVERFLOW in table.columns:
-        others = table.selectExpr(f"explode({OVERFLOW})").groupBy("key").agg(F.count("value"))
-        filled = filled.union(others)
-    summed = filled.groupBy(F.col("key").alias("column_name")).agg(F.sum("value").alias("filled_rows"))
-    return summed.withColumn("null_rows", table.selectExpr("count(*)").scalar() - F.col("filled_rows"))
+    counted = table.agg(fill_counts(table).alias("counts"), F.expr("count(*) AS all_rows"))
+    filled = counted.selectExpr("explode(counts) AS (column_name, filled_rows)", "all_rows")
+    return filled.selectExpr("column_name", "filled_rows", "all_rows - filled_rows AS null_rows")

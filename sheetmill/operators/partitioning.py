@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame
 # Spark does not cut a scan into splits smaller than this.
 SMALLEST_SPLIT = 4 * 2**20
 
+SPREAD_SMALL_INPUTS = "spark.sheetmill.spreadSmallInputs"
+
+# With these settings no input counts as small, so that the plans for large ones can be tested and timed on a sample.
+LARGE_INPUT_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", SPREAD_SMALL_INPUTS: "false"}
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of all that a frame reads; huge where Spark does not know it. Runs no job."""
@@ -21,8 +26,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def is_small(rows: DataFrame, bytes_per_core: int = SMALLEST_SPLIT) -> bool:
     """Whether a frame reads too little for Spark to give every core a part of it."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return not rows.isStreaming and input_bytes(rows) < bytes_per_core * cores
+    spark = rows.sparkSession
+    if rows.isStreaming or spark.conf.get(SPREAD_SMALL_INPUTS, "true") != "true":
+        return False
+    return input_bytes(rows) < bytes_per_core * spark.sparkContext.defaultParallelism
 
 
 def spread(rows: DataFrame, *by: str, bytes_per_core: int = SMALLEST_SPLIT) -> DataFrame:

@@ -59,7 +59,7 @@ def _standard_names(sheet: str, layout: Layout) -> Column:
 
 
 def outline(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """One row per workbook: its column names, raw headers, client and project.
+    """One row per workbook: its `sheet_names` in tab order, its column names, raw headers, client and project.
 
     `rate_names` and `plan_names` run to the last column in which the sheet holds anything, and are null if
     the workbook lacks that sheet. `rate_header` and `plan_header` are the header rows as typed. Columns that
@@ -73,6 +73,7 @@ def outline(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame
         *carried,
         "sheet",
         "row_idx",
+        F.expr("IF(sheet_idx IS NULL, NULL, struct(sheet_idx, sheet_name)) AS tab"),
         F.when(F.expr("sheet IS NOT NULL"), used_width("cells")).alias("width"),
         F.when(F.col("row_idx") == header_row(layout), F.struct("cells", "kinds")).alias("header"),
         F.when(F.expr("sheet = 'plan' AND row_idx <= 2"), column_b).alias("column_b"),
@@ -84,6 +85,7 @@ def outline(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame
     ]
     books = facts.groupBy("workbook_id").agg(
         *per_sheet,
+        F.expr("array_compact(sort_array(collect_set(tab)).sheet_name) AS sheet_names"),
         F.expr("max(IF(row_idx = 1, column_b, NULL)) AS client"),
         F.expr("max(IF(row_idx = 2, column_b, NULL)) AS project"),
         *(F.first(name).alias(name) for name in carried),
@@ -91,6 +93,7 @@ def outline(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame
     return books.select(
         "workbook_id",
         *carried,
+        "sheet_names",
         _standard_names("rate", layout),
         _standard_names("plan", layout),
         F.expr("rate_header.cells AS rate_header"),

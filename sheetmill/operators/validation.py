@@ -49,7 +49,8 @@ def _column_rule(sheet: str, layout: Layout) -> Rule:
 
 
 def _sheet_rule(sheet: str, name: str) -> Rule:
-    return Rule(f"{sheet}_sheet_missing", F.isnull(f"{sheet}_names"), F.lit(f"No sheet is named exactly '{name}'"))
+    detail = F.concat(F.lit(f"No sheet is named exactly '{name}'; available sheets: "), F.to_json("sheet_names"))
+    return Rule(f"{sheet}_sheet_missing", F.isnull(f"{sheet}_names"), detail)
 
 
 def rate_rules(layout: Layout) -> list[Rule]:

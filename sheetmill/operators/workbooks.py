@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sheetmill.layout import DEFAULT_LAYOUT, Layout
-from sheetmill.operators import billing, matching, pricing, sheets, validation
+from sheetmill.operators import billing, flatten, matching, pricing, sheets, validation
 from sheetmill.scratch import materialize
-from sheetmill.sources.workbooks import scan_workbooks
+from sheetmill.sources.workbooks import decode_files, padded_rows
 
 log = logging.getLogger(__name__)
 
@@ -98,6 +98,13 @@ def nested_rows(rated: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     return pricing.weekly_fees(rated).select(*pricing.priced_columns("col_idx", layout), "attrs")
 
 
+def table_rows(rated: DataFrame, verdicts: Verdicts, layout: Layout = DEFAULT_LAYOUT, flat: bool = False) -> DataFrame:
+    """`rated_lines` as `flat_rows` or `nested_rows`. Without an accepted workbook, there are no flat columns."""
+    if flat and verdicts.accepted_count:
+        return flatten.flat_rows(rated, verdicts.accepted, layout)
+    return nested_rows(rated, layout)
+
+
 def priced_rows(sheet_rows: DataFrame, books: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Price each of the accepted `books` against its own card, into `nested_rows`."""
     return nested_rows(rated_lines(sheet_rows, books, layout), layout)
@@ -128,7 +135,7 @@ def price_sheets(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Extr
 
 def read_sheets(files: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """The rate and plan sheets of .xlsx files, stored so that each file is decoded only once."""
-    return materialize(scan_workbooks(files, sheets=(layout.rate_sheet, layout.plan_sheet)), "sheet-rows")
+    return padded_rows(materialize(decode_files(files, sheets=(layout.rate_sheet, layout.plan_sheet)), "sheet-rows"))
 
 
 def validate_files(files: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> Verdicts:

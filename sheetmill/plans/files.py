@@ -63,6 +63,16 @@ def etl_run(spark: SparkSession, folder: str) -> DataFrame:
     return target.read().drop("attrs")
 
 
+def load_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all files and return the report that tells each sender what to mend: sheets, columns or unmatched keys."""
+    target, report = Target(spark, scratch_path(spark, "priced")), scratch_path(spark, "diagnostics")
+    try:
+        load_workbooks(_files(spark, folder), target, LoadOptions(diagnostics_path=report))
+    except EmptyLoadError as refusal:
+        log.warning("%s", refusal)
+    return spark.read.parquet(report).drop("detail")
+
+
 def etl_dry_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the load without a target, and report for each file what would have been loaded."""
     return load_workbooks(_files(spark, folder), None, LoadOptions(dry_run=True)).file_report()

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from sheetmill import build_session
+from sheetmill.operators.partitioning import LARGE_INPUT_SETTINGS
 from tests.support.odd_tables import write_odd_tables, write_tables
 
 
@@ -28,14 +29,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -83,3 +90,9 @@ def settings(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def large_input(settings):
+    """Make every job choose the plan that it would choose for tables of any size."""
+    settings({**LARGE_INPUT_SETTINGS, "spark.sql.maxMetadataStringLength": "10000"})

@@ -9,15 +9,15 @@ from pathlib import Path
 import pytest
 
 from sheetmill.cli import main
-from sheetmill.errors import EmptyLoadError
+from sheetmill.errors import ConcurrentWriteError, EmptyLoadError
 from sheetmill.jobs.workbook_ledger import WorkbookLedger
 from sheetmill.jobs.workbook_load import LoadOptions, load_folder
 from sheetmill.operators import workbooks
 from sheetmill.sinks.append import Target
 from sheetmill.sources.tables import read_table
-from sheetmill.sources.workbooks import list_workbooks, scan_workbooks
+from sheetmill.sources.workbooks import list_workbooks, scan_workbooks, workbook_cells
 from tests.support.compare import assert_rows
-from tests.support.workbooks import GOLDEN_ROWS, PLAN, RATES, as_file, golden
+from tests.support.workbooks import GOLDEN_ROWS, PLAN, RATES, archive, as_file, golden, package
 
 SOUND = ["plain.xlsx", "_underscore.xlsx", "_sub/deep/Équipe 100% [1] #2.XLSX"]
 
@@ -69,7 +69,34 @@ def test_load_quarantines_appends_and_exports(spark, inbox, tmp_path, capsys):
     assert len(exported) == 24
 
     assert main(["load", f"{inbox}/plain.xlsx", table]) == 0
-    assert printed(capsys)["table_rows"] == 32
+    rerun = printed(capsys)
+    assert (rerun["table_rows"], rerun["unmatched_rows"]) == (32, 1)
+    assert rerun["unmatched_keys"] == [["US", "Design", "designer"]]
+    assert main(["withdraw", table, rerun["job_id"]]) == 0
+    assert spark.read.parquet(table).count() == 24
+
+
+def test_every_load_warns_of_unmatched_rows(spark, inbox, tmp_path, caplog):
+    assert load_folder(spark, inbox, Target(spark, f"{tmp_path}/table")).unmatched_rows == 3
+    assert '3 rows found no rate card row. Their commonest keys: ["US","Design","designer"]' in caplog.text
+
+
+def test_a_failing_load_names_and_stores_every_bad_file(spark, tmp_path, capsys):
+    misspelt = as_file({RATES: golden()[RATES], "Plan (Allocation)": golden()[PLAN]})
+    inbox = deliver(tmp_path / "inbox", {f"{number}.xlsx": misspelt for number in range(9)})
+    assert main(["load", inbox, f"{tmp_path}/table", "--diagnostics", f"{tmp_path}/report"]) == 1
+    assert capsys.readouterr().err.count(f'available sheets: ["{RATES}","Plan (Allocation)"]') == 9
+    stored = spark.read.parquet(f"{tmp_path}/report").select("rule", "available_sheets", "rows_loaded")
+    assert_rows(stored, [("plan_sheet_missing", [RATES, "Plan (Allocation)"], None)] * 9)
+
+
+def test_far_off_cells_keep_their_place_and_stop_no_other_file(spark, inbox, tmp_path):
+    cells = '<c r="B1"><v>1</v></c><c r="XFD1" t="b"><v>1</v></c>'
+    wide = package({RATES: f"<row>{cells}</row>" * 300, "Other": f"<row>{cells}</row>" * 20_000})
+    deliver(Path(inbox), {"wide.xlsx": archive(wide)})
+    scanned = workbook_cells(scan_workbooks(list_workbooks(spark, f"{inbox}/wide.xlsx"), max_row=1))
+    assert_rows(scanned.select("col_idx", "kind", "value"), [(1, "number", "1"), (16_383, "bool", "True")] * 2)
+    assert load_folder(spark, inbox, Target(spark, f"{tmp_path}/table")).receipt.rows_written == 24
 
 
 def test_reports_explain_the_golden_workbook(spark, inbox, tmp_path):
@@ -147,6 +174,28 @@ def test_sync_loads_only_new_files(spark, inbox, tmp_path, capsys):
     assert (ledger.rows().count(), ledger.quarantine().count()) == (4 * len(GOLDEN_ROWS), 1)
 
 
+def test_a_corrected_file_loads_once_and_brings_its_columns(spark, tmp_path):
+    def sync(arriving: dict[str, bytes]) -> tuple[int, int]:
+        verdicts = ledger().sync(deliver(tmp_path / "inbox", arriving))
+        return verdicts.accepted_count, verdicts.rejected_count
+
+    def ledger() -> WorkbookLedger:
+        return WorkbookLedger(spark, f"{tmp_path}/ledger", id_type="string", flat=True)
+
+    whole = as_file(golden(extra=[("Commit", "yes")]))
+    steps = [{"a.xlsx": as_file(golden()), "b.xlsx": whole[:500]}, {"b.xlsx": whole}, {"b.xlsx": whole + b" "}]
+    assert [sync(step) for step in steps] == [(1, 1), (1, 0), (0, 0)]
+    assert_rows(ledger().records().select("attempts", "rule"), [(1, None), (2, None)])
+    assert_rows(ledger().rows().groupBy("commit").count(), [(None, 8), ("yes", 8)])
+
+
+def test_of_two_syncs_at_once_one_is_refused(spark, inbox, tmp_path):
+    first, second = (WorkbookLedger(spark, f"{tmp_path}/ledger", id_type="string") for _ in range(2))
+    with pytest.raises(ConcurrentWriteError):
+        first.load(list_workbooks(spark, inbox), inspect=lambda *_: second.sync(inbox))
+    assert first.rows().count() == 3 * len(GOLDEN_ROWS)
+
+
 def test_a_stopped_load_is_invisible_and_is_finished_by_a_restart(spark, odd_folder, tmp_path):
     files = read_table(spark, odd_folder, "workbook_files")
 

@@ -28,9 +28,9 @@ def test_on_odd_rows(spark, odd_folder, side_by_side, request, name):
     side_by_side(request, partial(check, spark, odd_folder))
 
 
-@pytest.mark.parametrize("name", ["priced_plan", "load_receipt", "document_catalog", "stream_unmatched_alerts"])
-def test_as_if_no_table_were_small(spark, odd_folder, settings, side_by_side, request, name):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "Pacific/Auckland"})
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_as_if_no_table_were_small(spark, odd_folder, large_input, settings, side_by_side, request, name):
+    settings({"spark.sql.session.timeZone": "Pacific/Auckland"})
     side_by_side(request, partial(check, spark, odd_folder))
 
 

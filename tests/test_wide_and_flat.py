@@ -10,6 +10,7 @@ from sheetmill.errors import ColumnError, SheetmillError
 from sheetmill.layout import Layout
 from sheetmill.operators import flatten, pricing, workbooks
 from sheetmill.operators.wide import price_wide
+from sheetmill.sinks.append import Target
 from tests.support.compare import assert_rows
 from tests.support.odd_tables import arrow_table
 from tests.support.workbooks import GOLDEN_COLUMNS, GOLDEN_ROWS, PLAN, RATES, as_sheet_rows, described, golden
@@ -107,14 +108,20 @@ def test_the_layout_can_give_carried_columns_a_type(spark):
     assert_rows(rows.select(*layout.column_types), [(12.5, 60, date(2025, 1, 6), None)])
 
 
-def test_values_without_a_usable_name_are_kept_in_the_overflow(spark):
+def test_only_values_whose_name_is_taken_go_to_the_overflow(spark):
     extra = [("Level", "a"), ("level_x", "b"), ("  ", "c"), ("_row_idx", "d"), ("${x}", "e")]
     row = flat(spark, [golden(extra=extra)]).first()
-    assert (row["level_x"], row[flatten.OVERFLOW]) == ("a", {"level_x": "b", "": "c", "_row_idx": "d", "${x}": "e"})
-
-
-def test_columns_beyond_the_limit_are_kept_in_the_overflow(spark):
-    rows = flat(spark, [golden(extra=[("rare", "r"), ("old", "o")]), golden()], existing=["old"], limit=3)
-    assert {"old", "cost rate_x", "total hours", "role", "department", "market_region"} <= set(rows.columns)
-    assert [row[flatten.OVERFLOW] for row in rows.orderBy("_workbook_id").collect()] == [{"rare": "r"}, {}]
-    assert_rows(flatten.column_fill(rows).where("column_name IN ('rare', 'role')"), [("rare", 1, 1), ("role", 2, 0)])
+    assert (row["level_x"], row[""], row["${x}"]) == ("a", "c", "e")
+    assert row[flatten.OVERFLOW] == {"level_x": "b", "_row_idx": "d"}
+
+
+def test_every_header_becomes_a_real_column_alone_or_in_a_batch(spark, tmp_path):
+    books = [golden(extra=[(f"{owner} {number}", owner) for number in range(400)]) for owner in "abc"]
+    target, alone = Target(spark, str(tmp_path)), flat(spark, books[:1])
+    batch = flat(spark, [*books, golden(extra=[("  ", "blank"), ("${x}", "variable")])])
+    target.append(alone)
+    target.append(batch)
+    filled = {row.column_name: row.filled_rows for row in flatten.column_fill(target.read()).collect()}
+    assert set(alone.columns) < set(batch.columns) == set(target.read().columns) == {*filled, *flatten.LINEAGE.values()}
+    assert filled.items() >= {(f"{owner} {number}", 1 + (owner == "a")) for owner in "abc" for number in range(400)}
+    assert filled[""] == filled["${x}"] == 1

@@ -18,6 +18,23 @@ QUERIES = named_queries()
 FIGURES = """
     count(hours) AS table_rows, coalesce(sum(hours), 0) AS total_hours, coalesce(sum(total_fees), 0) AS total_fees"""
 
+# `cells` has each output column of each workbook once per priced row that fills it, or once with a null `name`.
+FILLED_CELLS = f"""
+columns AS ({sheets.SUFFIX_COLLISIONS_SQL}), long AS ({sheets.PLAN_LONG_SQL}), filled AS (
+    SELECT workbook_id, name, 'plan' AS side
+    FROM (SELECT workbook_id, unnest(attrs, recursive := true)
+    FROM priced JOIN long USING (workbook_id, row_idx, col_idx))
+    WHERE value IS NOT NULL
+    UNION ALL
+    SELECT workbook_id, replace(name, 'cost_rate', 'cost rate'), 'other'
+    FROM (UNPIVOT (SELECT workbook_id, COLUMNS(* EXCLUDE (workbook_id))::VARCHAR FROM priced)
+         ON COLUMNS(* EXCLUDE (workbook_id)))
+), cells AS (
+    SELECT c.workbook_id, column_name, f.name FROM columns c
+    LEFT JOIN filled f ON f.workbook_id = c.workbook_id AND f.name = regexp_replace(column_name, '_[xy]$', '')
+     AND f.side = if(source = 'plan' AND column_name NOT IN {sql.KEY_HEADERS}, 'plan', 'other')
+)"""
+
 EXPECTED = {
     "workbook_scan": f"""
         WITH {sql.HEADERS}
@@ -33,6 +50,22 @@ EXPECTED = {
                preview_rows, preview_cols, preview_cells
         FROM outcomes LEFT JOIN sized USING (workbook_id)""",
     "etl_run": "FROM priced",
+    "load_diagnostics": f"""
+        WITH sheet_checks AS ({sheets.CHECK_SHEETS_SQL}), column_checks AS ({sheets.CHECK_COLUMNS_SQL}), firsts AS (
+            SELECT workbook_id, struct_pack({sql.KEYS}) AS triple, min((col_idx, row_idx)) AS place
+            FROM priced WHERE rate_row IS NULL GROUP BY ALL
+        ), loaded AS (
+            SELECT workbook_id, count(*) AS rows_loaded, count(*) - count(rate_row) AS unmatched_rows
+            FROM priced GROUP BY ALL
+        ), listed AS (SELECT workbook_id, list(triple ORDER BY place)[:10] AS triples FROM firsts GROUP BY ALL)
+        SELECT o.workbook_id, rule, s.available AS available_sheets, c.missing AS missing_columns,
+               c.available AS available_columns, rows_loaded, unmatched_rows,
+               if(rule IS NULL, coalesce(triples, []), NULL) AS unmatched_keys
+        FROM outcomes o LEFT JOIN sheet_checks s USING (workbook_id) LEFT JOIN loaded USING (workbook_id)
+        LEFT JOIN listed USING (workbook_id)
+        LEFT JOIN column_checks c ON c.workbook_id = o.workbook_id
+         AND c.sheet = CASE WHEN rule = 'rate_columns' THEN 'rate' WHEN rule IN ('no_weeks', 'plan_columns') THEN 'plan'
+                       END""",
     "csv_export": """
         SELECT * REPLACE (nullif(client_name, '') AS client_name, nullif(project_title, '') AS project_title)
         FROM priced""",
@@ -56,22 +89,10 @@ EXPECTED = {
     "stream_workbook_load": f"""
         SELECT workbook_id, rule, {FIGURES} FROM outcomes LEFT JOIN priced USING (workbook_id) GROUP BY ALL""",
     "schema_evolution": f"""
-        WITH columns AS ({sheets.SUFFIX_COLLISIONS_SQL}), long AS ({sheets.PLAN_LONG_SQL}), filled AS (
-            SELECT workbook_id, name, 'plan' AS side
-            FROM (SELECT workbook_id, unnest(attrs, recursive := true)
-            FROM priced JOIN long USING (workbook_id, row_idx, col_idx))
-            WHERE value IS NOT NULL
-            UNION ALL
-            SELECT workbook_id, replace(name, 'cost_rate', 'cost rate'), 'other'
-            FROM (UNPIVOT (SELECT workbook_id, COLUMNS(* EXCLUDE (workbook_id))::VARCHAR FROM priced)
-                 ON COLUMNS(* EXCLUDE (workbook_id)))
-        )
-        SELECT column_name, min({sql.quarter("received_at")}) AS first_load, count(f.name) AS filled_rows,
-               (SELECT count(*) FROM priced) - count(f.name) AS null_rows
-        FROM columns c JOIN outcomes USING (workbook_id)
-        LEFT JOIN filled f ON f.workbook_id = c.workbook_id AND f.name = regexp_replace(column_name, '_[xy]$', '')
-         AND f.side = if(source = 'plan' AND column_name NOT IN {sql.KEY_HEADERS}, 'plan', 'other')
-        GROUP BY ALL""",
+        WITH {FILLED_CELLS}
+        SELECT column_name, min({sql.quarter("received_at")}) AS first_load, count(name) AS filled_rows,
+               (SELECT count(*) FROM priced) - count(name) AS null_rows
+        FROM cells JOIN outcomes USING (workbook_id) GROUP BY ALL""",
 }
 
 
@@ -102,7 +123,12 @@ def test_on_odd_files(spark, odd_folder, side_by_side, request, name):
     side_by_side(request, partial(check, spark, odd_folder))
 
 
-@pytest.mark.parametrize("name", ["workbook_scan", "etl_run", "csv_export", "schema_evolution"])
+@pytest.mark.parametrize("name", EXPECTED)
+def test_as_if_no_table_were_small(spark, odd_folder, large_input, side_by_side, request, name):
+    side_by_side(request, partial(check, spark, odd_folder))
+
+
+@pytest.mark.parametrize("name", ["workbook_scan", "etl_run", "csv_export", "schema_evolution", "load_diagnostics"])
 def test_on_sample_files(spark, medium_folder, side_by_side, request, name):
     side_by_side(request, partial(check, spark, medium_folder))
 
