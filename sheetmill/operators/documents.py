@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.cells import label
 from sheetmill.functions.text import decoded_text, term_counts, tokens
-from sheetmill.operators.joins import join_on
+from sheetmill.operators.joins import join_on, look_up
 from sheetmill.operators.ordering import last_by
 
 # A document's uploads are its versions. They are ordered by when they were made, not by when they arrived.
@@ -30,9 +30,9 @@ def screen_uploads(uploads: DataFrame, files: DataFrame, patients: DataFrame) ->
         F.expr("bigint(length(content)) AS size_bytes"),
         decoded_text(F.col("content"), F.col("media_type")).alias("text"),
     )
-    known = join_on(uploads, patients.selectExpr("patient_id", "true AS has_patient"), "patient_id", "left")
+    known = look_up(uploads, patients.selectExpr("patient_id", "true AS has_patient"), "patient_id", "upload_id")
     status = F.when(F.isnull("has_patient"), "no_patient").when(F.isnull("has_file"), "no_file").otherwise("accepted")
-    return join_on(known, stored, "file_id", "left").withColumn("status", status).drop("has_patient", "has_file")
+    return look_up(known, stored, "file_id", "upload_id").withColumn("status", status).drop("has_patient", "has_file")
 
 
 def accepted_uploads(uploads: DataFrame, files: DataFrame, patients: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def accepted_uploads(uploads: DataFrame, files: DataFrame, patients: DataFrame)
 def verify_encounters(rows: DataFrame, encounters: DataFrame) -> DataFrame:
     """Null each `encounter_id` that is unknown or belongs to another patient than the row's."""
     pair = ["encounter_id", "patient_id"]
-    checked = join_on(rows, encounters.selectExpr(*pair, "true AS verified"), pair, "left")
+    checked = look_up(rows, encounters.selectExpr(*pair, "true AS verified"), pair, "upload_id")
     return checked.withColumn("encounter_id", F.expr("IF(verified, encounter_id, NULL)")).drop("verified")
 
 
@@ -68,11 +68,24 @@ def current_documents(uploads: DataFrame, files: DataFrame, patients: DataFrame,
     return newest_versions(as_versions(accepted_uploads(uploads, files, patients)), *columns)
 
 
+def version_spans(accepted: DataFrame) -> DataFrame:
+    """Each distinct accepted upload with the time at which it was `replaced_at`; null for the current version.
+
+    Versions are ordered within their day, and only the first of each day meets those of the document's other days.
+    """
+    versions = accepted.select("upload_id", "doc_id", "patient_id", "file_id", "created_at").distinct()
+    daily = versions.withColumn("day", F.to_date("created_at"))
+    later = "lead(min(created_at)) OVER (PARTITION BY doc_id ORDER BY day) AS next_day_at"
+    same_day = "lead(created_at) OVER (PARTITION BY doc_id, day ORDER BY created_at, upload_id)"
+    placed = join_on(daily, daily.groupBy("doc_id", "day").agg(F.expr(later)), ["doc_id", "day"])
+    return placed.selectExpr(*versions.columns, f"nvl({same_day}, next_day_at) AS replaced_at")
+
+
 def with_text(documents: DataFrame, files: DataFrame) -> DataFrame:
     """Add the `text` of each row's `file_id`: null unless it is plain text in valid UTF-8."""
-    plain = files.where("media_type = 'text/plain'")
-    texts = plain.select("file_id", decoded_text(F.col("content"), F.col("media_type")).alias("text"))
-    return join_on(documents, texts, "file_id", "left")
+    plain = files.where("media_type = 'text/plain'").select("file_id", "media_type", "content")
+    text = decoded_text(F.col("content"), F.col("media_type"))
+    return join_on(documents, plain, "file_id", "left").withColumn("text", text).drop("media_type", "content")
 
 
 def postings(texts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sheetmill.operators.joins import join_on
+from sheetmill.operators.joins import join_on, look_up
 from sheetmill.scratch import materialize
 
 
@@ -54,7 +54,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
     whose chain runs into a cycle. Every pass doubles the distance that a node has covered.
     """
     known = parents.selectExpr("node AS parent", "true AS found")
-    reach = join_on(parents, known, "parent", "left").selectExpr(
+    reach = look_up(parents, known, "parent", "node").selectExpr(
         "node",
         "IF(found, parent, node) AS ancestor",
         "IF(found, 1L, 0L) AS depth",

@@ -46,6 +46,17 @@ def join_on(
     return joined if how in ("semi", "anti") else joined.drop(*twins.values())
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], row_id: str) -> DataFrame:
+    """A left `join_on` of foreign keys to a `table` whose own keys are never null.
+
+    Rows whose first key is null match nothing. They are dealt out by their `row_id`, and not all to one task.
+    """
+    first, *others = [keys] if isinstance(keys, str) else keys
+    dealt = rows.withColumn("_dealt", F.coalesce(first, F.hash(row_id).cast(rows.schema[first].dataType)))
+    keyed = table.withColumnRenamed(first, "_dealt")
+    return join_on(dealt, keyed, ["_dealt", *others], "left", where=f"{quoted(first)} IS NOT NULL").drop("_dealt")
+
+
 def key_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every key of either side with its `left_rows` and `right_rows`, from one aggregation."""
     names = [quoted(key) for key in keys]
@@ -87,7 +98,8 @@ def fan_out_join(
         salt = F.xxhash64(*(quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)))
         dealt = join_on(rows, hot, keys).withColumn(f"{own}_part", F.pmod(salt, F.col(f"{own}_parts")))
         visiting = dealt.withColumn(f"{other}_part", F.expr(f"explode(sequence(0L, {other}_parts - 1))"))
-        tile = F.struct(*names, "_left_part", "_right_part").alias("_tile")
+        # Both sides need the very same type, or the join would cast its key and shuffle again.
+        tile = F.struct(*names, "_left_part", "_right_part").cast(hot.schema.toNullable()).alias("_tile")
         # The number of tasks is fixed, or Spark would merge the tiles again: their input is small, their output is not.
         return visiting.select(*map(quoted, rows.columns), tile).repartition(tasks, "_tile")
 

@@ -39,10 +39,12 @@ def first_unmatched_keys(
 ) -> DataFrame:
     """The first `count` unmatched keys of each workbook, reading its plan week by week from the top."""
     starts = lines.select(*layout.match_fields, _first_week_pos().alias("week_pos"), "row_idx")
-    firsts = starts.groupBy(*layout.match_fields).agg(
-        F.expr("min(IF(week_pos IS NULL, NULL, struct(week_pos, row_idx))) AS first")
+    on_card = card.selectExpr(*layout.match_fields, "true AS on_card")
+    keys = starts.unionByName(on_card, allowMissingColumns=True).groupBy(*layout.match_fields).agg(
+        F.expr("min(IF(week_pos IS NULL, NULL, struct(week_pos, row_idx))) AS first"),
+        F.expr("count(on_card) AS card_rows"),
     )
-    unmatched = unmatched_lines(firsts.where("first IS NOT NULL"), card, layout).select("*", "first.*")
+    unmatched = keys.where("first IS NOT NULL AND card_rows = 0").select("*", "first.*")
     ranked = top_n(unmatched, ["workbook_id"], ["week_pos", "row_idx"], count)
     return ranked.select("workbook_id", "position", *layout.key_fields, "week_pos", "row_idx")
 

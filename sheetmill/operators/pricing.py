@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sheetmill.functions.cells import DECIMAL, counts_as_hours, decimal, decimals, number, present, stripped_or
 from sheetmill.layout import DEFAULT_LAYOUT, Layout, field_name
 from sheetmill.operators.columns import null_missing, require_columns, suffix_shared
-from sheetmill.operators.joins import fan_out_join, join_on
+from sheetmill.operators.joins import fan_out_join, is_hot, join_on, key_counts
 from sheetmill.operators.partitioning import fits_broadcast
 from sheetmill.scratch import materialize
 
@@ -146,17 +146,20 @@ def registered_lines(lines: DataFrame, card: DataFrame, books: DataFrame, layout
     """`rated_lines` that also have the columns of their row in `books`: client, project and any others.
 
     Lines are wide, and joining them by workbook and again by key would shuffle them twice. Unless the register
-    is small enough to broadcast, both lookups are made for the distinct keys, and the lines meet only the result.
+    is small enough to broadcast, it is joined to the card instead, which gets an empty row for every key that it
+    lacks. One count of both sides finds those keys and the hot ones.
     """
 
-    def looked_up(rows: DataFrame) -> DataFrame:
-        return rated_lines(default_metadata(join_on(rows, books, "workbook_id", "left"), layout), card, layout)
+    def registered(rows: DataFrame) -> DataFrame:
+        return default_metadata(join_on(rows, books, "workbook_id", "left"), layout)
 
     keys, lines = layout.match_fields, lines.drop(*METADATA)
     if fits_broadcast(books):
-        return looked_up(lines)
-    terms = materialize(looked_up(lines.select(*keys).distinct()), "key-terms")
-    return match_rates(lines, terms, keys)
+        return rated_lines(registered(lines), card, layout)
+    counts = materialize(key_counts(lines, card, keys).where(is_hot() | F.expr("right_rows = 0")), "key-counts")
+    lacking = counts.where("right_rows = 0").select(*keys)
+    terms = registered(numeric_rates(card).unionByName(lacking, allowMissingColumns=True))
+    return fan_out_join(*suffix_shared(lines, terms, keys, PLAN_SUFFIX_ONLY), keys, counts=counts)
 
 
 def weekly_fees(rated: DataFrame) -> DataFrame:

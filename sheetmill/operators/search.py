@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from sheetmill.functions.aggregates import sums
 from sheetmill.functions.text import snippet, tokens
 from sheetmill.operators.access import distinct_requests
-from sheetmill.operators.documents import with_text
-from sheetmill.operators.joins import join_on
+from sheetmill.operators.documents import postings, with_text
+from sheetmill.operators.joins import fan_out_join, join_on
 from sheetmill.operators.ordering import top_n
-from sheetmill.operators.partitioning import spread
+from sheetmill.operators.partitioning import fits_broadcast, spread
 from sheetmill.scratch import materialize
 
 HITS_PER_SEARCH = 10
@@ -45,35 +45,61 @@ def _with_terms(questions: DataFrame) -> DataFrame:
     return split.selectExpr("*", "size(words) AS terms", "explode(words) AS term").drop("words")
 
 
-def matching_documents(questions: DataFrame, index: DataFrame) -> DataFrame:
+def _candidates(asked: DataFrame, lists: DataFrame) -> DataFrame:
+    """Each question beside every posting of its rarest `term`, unless one of its terms has none."""
+    rarest = join_on(asked, lists.groupBy(*_LIST).count(), _LIST).groupBy(*_QUESTION).agg(
+        F.expr("min(struct(count, term)) AS rarest"), F.expr("count(*) = max(terms) AS answerable")
+    )
+    anchors = rarest.where("answerable").select(*_QUESTION, "rarest.*")
+    if fits_broadcast(lists):
+        return join_on(spread(anchors.drop("count"), *_QUESTION), lists, _LIST)
+    anchors = materialize(anchors, "anchors")
+    counts = anchors.groupBy(*_LIST).agg(F.expr("count(*) AS left_rows"), F.expr("max(count) AS right_rows"))
+    return fan_out_join(anchors.drop("count"), lists, _LIST, "inner", counts)
+
+
+def matching_documents(questions: DataFrame, index: DataFrame, best: int | None = None) -> DataFrame:
     """For each distinct question, the documents that hold all its terms, with their summed frequency as `score`.
 
     Only the documents with a question's rarest term are tried. Joining on every term would pair each
     question that uses a common word with most documents of its patient, who may have a third of them all.
+    If only the `best` few of each question are needed, a question of one term gets no others.
     """
     asked = _with_terms(questions)
     lists = join_on(index, asked.select(*_LIST).distinct(), _LIST, "semi").select(*_LIST, "doc_id", "tf")
     lists = materialize(lists, "posting-lists")
-    rarest = join_on(asked, lists.groupBy(*_LIST).count(), _LIST).groupBy(*_QUESTION).agg(
-        F.expr("min_by(term, struct(count, term)) AS term"), F.expr("count(*) = max(terms) AS answerable")
-    )
-    anchors = spread(rarest.where("answerable").select(*_QUESTION, "term"), *_QUESTION)
-    single = join_on(anchors.where("term = query"), lists, _LIST).selectExpr(*_QUESTION, "doc_id", "tf AS score")
-    others = join_on(anchors.where("term <> query"), lists, _LIST).selectExpr(
+    alone = join_on(lists, asked.where("terms = 1"), _LIST, "semi")
+    single = top_n(alone, _LIST, [F.desc("tf"), "doc_id"], best) if best else alone
+    others = _candidates(asked.where("terms > 1"), lists).selectExpr(
         *_QUESTION, "doc_id", "tf AS anchor_tf", "explode(array_remove(split(query, ' '), term)) AS term"
     )
     scored = join_on(others, lists, [*_LIST, "doc_id"]).groupBy(*_QUESTION, "doc_id").agg(
         F.expr("max(anchor_tf) + sum(tf) AS score"), F.expr("count(*) + 1 = size(split(query, ' ')) AS complete")
     )
-    return single.union(scored.where("complete").drop("complete"))
+    return scored.where("complete").drop("complete").union(single.select(*_LIST, "doc_id", "tf"))
 
 
 def ranked_hits(asked: DataFrame, index: DataFrame, count: int = HITS_PER_SEARCH) -> DataFrame:
     """The best `count` documents for each of the `searches`, by score and then id, with their `position`."""
-    matches = matching_documents(asked.select(*_QUESTION).distinct(), index)
+    matches = matching_documents(asked.select(*_QUESTION).distinct(), index, count)
     return join_on(asked, top_n(matches, _QUESTION, [F.desc("score"), "doc_id"], count), _QUESTION)
 
 
+def past_hits(asked: DataFrame, versions: DataFrame, files: DataFrame, count: int = HITS_PER_SEARCH) -> DataFrame:
+    """`ranked_hits` as they were when each search was made, among the `version_spans` that were current then.
+
+    `asked` needs `requested_at`. A hit also has its version's `created_at` and its length in `tokens`.
+    """
+    texts = with_text(spread(versions.selectExpr("upload_id AS doc_id", "patient_id", "file_id"), "doc_id"), files)
+    index = materialize(postings(texts.drop("file_id")), "version-index")
+    lengths = index.groupBy(F.col("doc_id").alias("upload_id")).agg(F.sum("tf").alias("tokens"))
+    matches = matching_documents(asked.select(*_QUESTION).distinct(), index).withColumnRenamed("doc_id", "upload_id")
+    dated = join_on(matches, versions.drop("patient_id", "file_id").join(lengths, "upload_id"), "upload_id")
+    offered = fan_out_join(asked, materialize(dated, "matches"), _QUESTION, "inner")
+    current = offered.where("created_at <= requested_at AND nvl(requested_at < replaced_at, true)")
+    return top_n(current, ["request_id"], [F.desc("score"), "doc_id"], count).drop("replaced_at")
+
+
 def add_snippets(hits: DataFrame, documents: DataFrame, files: DataFrame) -> DataFrame:
     """Add to each hit the `snippet` of its document around the search's first token.
 
@@ -104,7 +130,7 @@ def missed_queries(requests: DataFrame, index: DataFrame, patients: DataFrame) -
     """The queries that found nothing for some known patient, and whether a term is in nobody's documents."""
     known = join_on(searches(requests), patients, "patient_id", "semi")
     questions = materialize(known.groupBy(*_QUESTION).agg(F.expr("count(*) AS searches")), "questions")
-    answered = matching_documents(questions.select(*_QUESTION), index).select(*_QUESTION).distinct()
+    answered = matching_documents(questions.select(*_QUESTION), index, best=1).select(*_QUESTION).distinct()
     outcomes = join_on(questions, answered.withColumn("hit", F.lit(True)), _QUESTION, "left").groupBy("query").agg(
         *sums("searches", misses="IF(hit, 0, searches)"), F.expr("count_if(hit IS NULL) AS patients")
     )

@@ -36,7 +36,9 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, settings):
 def test_pricing_shuffles_each_line_once_and_no_weeks(spark, odd_folder, settings):
     settings(NO_BROADCAST)
     plan = plan_of(QUERIES["priced_plan"](spark, odd_folder))
-    assert plan.index("Generate") < plan.index("Exchange") and plan.count("Generate") == plan.count("Join") == 1
+    assert plan.index("Generate") < plan.index("Exchange") and plan.count("Generate") == plan.count("plan_lines") == 1
+    above_lines = plan[: plan.index("plan_lines")]
+    assert above_lines.count("Join") == above_lines.count("ENSURE_REQUIREMENTS") == 1
     assert not re.search("Broadcast|Python|notes", plan)
 
 
@@ -52,6 +54,11 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, odd_folder, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(QUERIES[name](spark, odd_folder)))
 
 
+def test_unmatched_keys_take_no_join_and_two_shuffles(spark, odd_folder, large_input):
+    plan = plan_of(QUERIES["unmatched_keys"](spark, odd_folder))
+    assert "Join" not in plan and plan.count("Exchange") == 2
+
+
 def test_lookups_do_not_read_file_contents(spark, odd_folder, settings):
     settings(NO_BROADCAST)
     assert "content" not in plan_of(QUERIES["document_lookup"](spark, odd_folder))
