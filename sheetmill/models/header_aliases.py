@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sheetmill.functions.cells import folded, number
@@ -10,7 +13,7 @@ from sheetmill.functions.headers import is_week
 from sheetmill.layout import DEFAULT_LAYOUT, Layout
 from sheetmill.models.classifier import cross_predict
 from sheetmill.models.evaluation import Evaluated, fold_of
-from sheetmill.operators import inspection, sheets
+from sheetmill.operators import inspection, sheets, validation
 from sheetmill.operators.joins import join_on
 from sheetmill.scratch import materialize
 
@@ -81,6 +84,15 @@ def _votes(guesses: DataFrame, columns: DataFrame) -> DataFrame:
     )
 
 
+def _clashes(aliases: DataFrame, columns: DataFrame, sound: DataFrame) -> DataFrame:
+    """For each alias, the `sound` workbooks in which adopting all `aliases` would give a second column its name."""
+    renames = aliases.selectExpr("sheet", "header AS name", "standard_column")
+    adopted = join_on(join_on(columns, sound, "workbook_id", "semi"), renames, ["sheet", "name"], "left")
+    twins = "count(*) OVER (PARTITION BY workbook_id, sheet, nvl(standard_column, name)) AS twins"
+    repeated = adopted.selectExpr("workbook_id", "sheet", "name AS header", twins).where("twins > 1")
+    return repeated.groupBy("sheet", "header").agg(F.expr("count(DISTINCT workbook_id) AS would_break"))
+
+
 def propose_aliases(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT, folds: int = 3) -> Evaluated:
     """For each header that is not a standard one, the `standard_column` that it looks like, if any.
 
@@ -88,7 +100,9 @@ def propose_aliases(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT, fold
     Of the `columns` with an unknown header, `agreement` is the share that were given the winning name,
     `familiarity` the share of their traits that true columns of that name also have, and `vacancy` the share
     whose sheet lacks a column of that name. A header is `proposed` as an alias if all three are high; this keeps
-    out columns that are simply new. Accuracy is measured on standard columns with their headers hidden.
+    out columns that are simply new. Nor is it proposed if it `would_break` a valid workbook, so all proposals can be
+    adopted together. A header whose cells read like hours is `week_like`: no alias can make it a week, so it gets no
+    standard column. Accuracy is measured on standard columns with their headers hidden.
     """
     columns = materialize(_described_columns(sheet_rows, layout), "columns")
     filled = columns.where("traits IS NOT NULL").select("*", fold_of("workbook_id", folds))
@@ -105,14 +119,30 @@ def propose_aliases(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT, fold
     proposals = winners.selectExpr(
         "sheet",
         "name AS header",
-        "IF(best.familiarity > 0, best.standard, NULL) AS standard_column",
+        "IF(best.familiarity > 0, nullif(best.standard, 'week'), NULL) AS standard_column",
+        "best.familiarity > 0 AND best.standard = 'week' AS week_like",
         "columns",
         "best.votes / columns AS agreement",
         "best.familiarity",
         "best.vacancy",
     )
-    convincing = F.expr(f"least(agreement, vacancy) >= {MIN_AGREEMENT} AND familiarity >= {MIN_FAMILIARITY}")
+    # The name of a column without a header only tells its position.
+    named = F.col("standard_column").isNotNull() & ~F.col("header").startswith("unnamed: ")
+    convincing = named & F.expr(f"least(agreement, vacancy) >= {MIN_AGREEMENT} AND familiarity >= {MIN_FAMILIARITY}")
+    proposals = materialize(proposals, "proposals")
+    sound = validation.verdicts(sheet_rows, layout).where("rule IS NULL").select("workbook_id")
+    checked = proposals.join(_clashes(proposals.where(convincing), columns, sound), ["sheet", "header"], "left")
+    decided = checked.fillna(0, ["would_break"]).withColumn("proposed", convincing & (F.col("would_break") == 0))
     summary = predicted.where("hidden").agg(
         F.expr("count(*) AS columns"), F.expr("avg(int(standard <=> predicted)) AS accuracy_without_header")
     )
-    return Evaluated.report("Header aliases", proposals.withColumn("proposed", convincing), summary)
+    return Evaluated.report("Header aliases", decided, summary)
+
+
+def adopted(layout: Layout, proposals: Iterable[Row]) -> Layout:
+    """`layout` with those rows of `propose_aliases` that are `proposed` as further aliases."""
+    aliases = {"rate": dict(layout.rate_aliases), "plan": dict(layout.plan_aliases)}
+    for row in proposals:
+        if row.proposed:
+            aliases[row.sheet][row.header] = row.standard_column
+    return replace(layout, rate_aliases=aliases["rate"], plan_aliases=aliases["plan"])

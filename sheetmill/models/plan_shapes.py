@@ -15,7 +15,7 @@ SHARES = ("share_1", "share_2", "share_3", "share_4")
 # Shares add up to 1, so a grid of this many steps per share has under 20,000 cells for any number of plans.
 GRID_STEPS = 25
 SEEDINGS = 8
-MAX_PASSES = 50
+PASSES_PER_SEEDING = 50
 
 # Passes end once fewer than this share of the plans change cluster.
 SETTLED = 0.002
@@ -58,7 +58,7 @@ def _seed_centres(points: DataFrame, clusters: int) -> np.ndarray:
         while len(centres) < min(clusters, len(means)):
             odds = weights * distances(centres).min(axis=1)
             centres = np.vstack([centres, means[random.choice(len(means), p=odds / odds.sum())]])
-        for _ in range(MAX_PASSES):
+        for _ in range(PASSES_PER_SEEDING):
             members = weights * (distances(centres).argmin(axis=1) == np.arange(len(centres))[:, None])
             sizes = members.sum(axis=1, keepdims=True)
             centres, before = np.where(sizes > 0, members @ means / np.maximum(sizes, 1), centres), centres
@@ -82,9 +82,9 @@ def _assign(points: DataFrame, centres: list[list[float]], name: str) -> DataFra
 
 
 def _refine(points: DataFrame, centres: list[list[float]], clusters: int) -> list[list[float]]:
-    """Lloyd's passes over all plans. An unused cluster restarts at the plan that fits its own worst."""
+    """Lloyd's passes over all plans until they settle. An unused cluster restarts at the plan that fits worst."""
     before = None
-    for _ in range(MAX_PASSES):
+    while True:
         assigned = _assign(_assign(points, before or centres, "was"), centres, "cluster")
         groups = assigned.groupBy("cluster").agg(
             *sums(*_POINT, plans="1", moved="int(cluster <> was)"),
@@ -97,7 +97,6 @@ def _refine(points: DataFrame, centres: list[list[float]], clusters: int) -> lis
             # The clusters of `before` are the ones whose means were just shown to keep their plans.
             return before if before and len(before) == len(groups) else centres
         before, centres = centres, [[row[name] / row.plans for name in _POINT] for row in sorted(groups)] + spare
-    return centres
 
 
 def cluster_plan_shapes(lines: DataFrame, clusters: int = 4) -> DataFrame:

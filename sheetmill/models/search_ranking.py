@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetmill.models.evaluation import Evaluated, fold_of
-from sheetmill.operators import access, search
+from sheetmill.operators import access, documents, search
 from sheetmill.operators.joins import join_on
 from sheetmill.scratch import materialize
 
@@ -18,7 +18,7 @@ from sheetmill.scratch import materialize
 FOLLOW_SECONDS = 600
 
 # How strongly and how densely a hit matches, where it was listed, and how old it was when it was searched for.
-_FEATURES = ("ln(score)", "ln(score / tokens)", "1D / position", "signum(age)", "ln(1 + abs(age))")
+_FEATURES = ("ln(score)", "ln(score / tokens)", "1D / position", "ln(1 + age)")
 
 
 def _seconds(moment: str) -> str:
@@ -56,28 +56,28 @@ def _score_fold(examples: DataFrame, fold: int) -> DataFrame:
     return held_out.select(*examples.columns, F.expr(f"1 / (1 + exp(-({model.intercept:.4f}D{terms}))) AS relevance"))
 
 
-def rerank_hits(requests: DataFrame, index: DataFrame, documents: DataFrame, folds: int = 2) -> Evaluated:
-    """Every search's hits in a new order: by `relevance`, the learned chance of being the one that is fetched.
+def ranking_examples(requests: DataFrame, accepted: DataFrame, files: DataFrame) -> DataFrame:
+    """The hits that each search had when it was made, with their `signals` and whether they were `fetched`.
+
+    Signals come from the version that was current at the time, so no later upload changes them.
+    """
+    asked = materialize(search.searches(requests, "caller_id", "requested_at"), "searches")
+    hits = search.past_hits(asked, materialize(documents.version_spans(accepted), "versions"), files)
+    aged = mark_fetched(hits, requests).withColumn("age", F.expr("timestampdiff(DAY, created_at, requested_at)"))
+    signals = f"array({', '.join(_FEATURES)}) AS signals"
+    return aged.selectExpr("request_id", "caller_id", "patient_id", "doc_id", "position", "fetched", signals)
+
+
+def rerank_hits(requests: DataFrame, accepted: DataFrame, files: DataFrame, folds: int = 2) -> Evaluated:
+    """The `ranking_examples` in a new order: by `relevance`, the learned chance of being the one that is fetched.
 
     `position` is the new rank and `search_position` the old. Folds go by caller, so no caller's own fetches
     shape the order it is shown. The metrics are the mean reciprocal rank of the first fetched hit under both.
     """
-    asked = materialize(search.searches(requests, "caller_id", "requested_at"), "searches")
-    lengths = index.groupBy("doc_id").agg(F.sum("tf").alias("tokens"))
-    described = documents.select("doc_id", "updated_at").join(lengths, "doc_id")
-    hits = join_on(mark_fetched(search.ranked_hits(asked, index), requests), described, "doc_id")
     # A request has at most ten hits, so windows over one are small.
     per_search = Window.partitionBy("request_id")
-    examples = hits.withColumn("age", F.expr("timestampdiff(DAY, updated_at, requested_at)")).select(
-        "request_id",
-        "patient_id",
-        "doc_id",
-        "position",
-        "fetched",
-        F.bool_or("fetched").over(per_search).alias("followed"),
-        fold_of("caller_id", folds),
-        F.expr(f"array({', '.join(_FEATURES)}) AS signals"),
-    )
+    followed = F.bool_or("fetched").over(per_search).alias("followed")
+    examples = ranking_examples(requests, accepted, files).select("*", followed, fold_of("caller_id", folds))
     examples = materialize(examples, "ranking-examples")
     scored = reduce(DataFrame.union, (_score_fold(examples, fold) for fold in range(folds)))
     rank = F.row_number().over(per_search.orderBy(F.desc("relevance"), "search_position"))

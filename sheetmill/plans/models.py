@@ -9,7 +9,7 @@ from sheetmill.models.header_aliases import propose_aliases
 from sheetmill.models.plan_shapes import cluster_plan_shapes
 from sheetmill.models.rates import estimate_rates
 from sheetmill.models.search_ranking import rerank_hits
-from sheetmill.operators.documents import with_text
+from sheetmill.operators.documents import accepted_uploads, with_text
 from sheetmill.plans import inputs
 from sheetmill.sources.tables import read_table
 
@@ -36,6 +36,7 @@ def header_mapping_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_rank_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The hits of every logged search, reordered by a model of which hits callers go on to fetch."""
-    index = inputs.stored_index(spark, folder)
-    return rerank_hits(read_table(spark, folder, "api_requests"), index.postings(), index.documents()).predictions
+    """The hits that every logged search had at its time, reordered by a model of which hits callers go on to fetch."""
+    uploads, files, patients = inputs.upload_tables(spark, folder)
+    requests = read_table(spark, folder, "api_requests")
+    return rerank_hits(requests, accepted_uploads(uploads, files, patients), files).predictions

@@ -10,19 +10,33 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sheetmill.layout import DEFAULT_LAYOUT, RESERVED_HEADERS
 from sheetmill.models.document_types import predict_document_types
-from sheetmill.models.header_aliases import propose_aliases
+from sheetmill.models.header_aliases import adopted, propose_aliases
 from sheetmill.models.plan_shapes import cluster_plan_shapes
 from sheetmill.models.rates import estimate_rates
-from sheetmill.models.search_ranking import FOLLOW_SECONDS, mark_fetched, rerank_hits
-from sheetmill.operators import plan_audits, rate_audits
+from sheetmill.models.search_ranking import FOLLOW_SECONDS, mark_fetched, ranking_examples, rerank_hits
+from sheetmill.operators import plan_audits, rate_audits, validation
+from sheetmill.operators.documents import accepted_uploads
 from sheetmill.plans import inputs, models, sql
-from sheetmill.plans.documents import DOCUMENT_SEARCH_SQL
 from sheetmill.plans.plan_audits import approx_key_cardinality
 from sheetmill.plans.rate_audits import approx_rate_quantiles
 from sheetmill.sources.tables import read_table
 from tests.support.compare import assert_rows, database, rows_of
 
+PAST_HITS = f"""
+WITH {sql.UPLOADS}, {sql.REQUESTS}, offered AS (
+    SELECT request_id, u.doc_id, list_distinct({sql.tokens("q")}) AS terms, {sql.tokens("text")} AS words
+    FROM requests r JOIN uploads u ON u.patient_id = r.patient_id AND created_at <= requested_at
+    WHERE route = 'search' AND status = 'accepted' AND NOT EXISTS (
+        FROM uploads n WHERE n.doc_id = u.doc_id AND n.status = 'accepted' AND n.created_at <= r.requested_at
+        AND (n.created_at, n.upload_id) > (u.created_at, u.upload_id))
+)
+SELECT request_id, row_number() OVER (
+    PARTITION BY request_id ORDER BY len([word FOR word IN words IF word IN terms]) DESC, doc_id) AS position, doc_id
+FROM offered WHERE len(terms) > 0 AND list_has_all(words, terms) QUALIFY position <= 10
+"""
+
 
 def assert_deciles(row: tuple, rates: list[float]) -> None:
     count, least, *deciles, greatest = row
@@ -153,6 +167,21 @@ def test_renamed_headers_are_proposed_as_aliases(spark, medium_folder):
     assert fitted.metrics["accuracy_without_header"] > 0.7
 
 
+def test_adopting_every_proposal_breaks_no_valid_workbook(spark, medium_folder):
+    # Most senders who write Geo mean the market, but some have it beside the market.
+    renames = "CASE workbook_id % 8 WHEN 1 THEN map('Team', 'Geo') WHEN 3 THEN map() ELSE map('Market', 'Geo') END"
+    renamed = f"IF(row_idx = 29, transform(cells, cell -> nvl(({renames})[cell], cell)), cells)"
+    rows = inputs.sheet_rows(spark, medium_folder).withColumn("cells", F.expr(renamed))
+    found = propose_aliases(rows).predictions.collect()
+    assert any(row.week_like for row in found) and any(row.header == "geo" and row.would_break for row in found)
+    assert not {row.standard_column for row in found} & set(RESERVED_HEADERS)
+    before, after = (
+        {row.workbook_id for row in validation.verdicts(rows, layout).where("rule IS NULL").collect()}
+        for layout in (DEFAULT_LAYOUT, adopted(DEFAULT_LAYOUT, found))
+    )
+    assert before and before <= after
+
+
 def test_fetches_are_credited_to_searches_shortly_before_them(spark):
     chance = random.Random(2)
     moments = [0, 1, FOLLOW_SECONDS - 1, FOLLOW_SECONDS, FOLLOW_SECONDS + 1, 2 * FOLLOW_SECONDS, 5 * FOLLOW_SECONDS]
@@ -175,10 +204,20 @@ def test_fetches_are_credited_to_searches_shortly_before_them(spark):
 
 
 def test_learned_ranking_reorders_the_same_hits_for_the_better(spark, medium_folder):
-    index = inputs.stored_index(spark, medium_folder)
-    fitted = rerank_hits(read_table(spark, medium_folder, "api_requests"), index.postings(), index.documents())
-    hits = database(medium_folder).sql(f"SELECT request_id, position, doc_id FROM ({DOCUMENT_SEARCH_SQL})").fetchall()
+    uploads, files, patients = inputs.upload_tables(spark, medium_folder)
+    requests = read_table(spark, medium_folder, "api_requests")
+    fitted = rerank_hits(requests, accepted_uploads(uploads, files, patients), files)
+    hits = database(medium_folder).sql(PAST_HITS).fetchall()
     ranked = rows_of(fitted.predictions.select("request_id", "search_position", "doc_id", "position"))
     assert_rows([row[:3] for row in ranked], hits)
     assert_rows([(row[0], row[3]) for row in ranked], [hit[:2] for hit in hits])
     assert fitted.metrics["reciprocal_rank_after"] > fitted.metrics["reciprocal_rank_before"]
+
+
+def test_no_later_upload_changes_the_signals_of_a_search(spark, medium_folder):
+    uploads, files, patients = inputs.upload_tables(spark, medium_folder)
+    accepted, midyear = accepted_uploads(uploads, files, patients), "TIMESTAMP_NTZ '2024-07-01 00:00:00'"
+    requests = read_table(spark, medium_folder, "api_requests").where(f"requested_at < {midyear}")
+    known_then = rows_of(ranking_examples(requests, accepted.where(f"created_at < {midyear}"), files))
+    assert len(known_then) > 100
+    assert_rows(ranking_examples(requests, accepted, files), known_then)
