@@ -84,9 +84,9 @@ class DocumentCatalog:
 
     def merge(self, accepted: DataFrame) -> None:
         """Upsert a batch of accepted uploads by `doc_id`. Their encounters should have been verified."""
-        stored = self.store.read(self._ENTRIES, only=accepted.select("doc_id")).select(*CATALOG_COLUMNS)
-        versions = documents.as_versions(accepted).select(*CATALOG_COLUMNS).union(stored)
         with self.store.commit() as commit:
+            stored = self.store.read(self._ENTRIES, only=accepted.select("doc_id")).select(*CATALOG_COLUMNS)
+            versions = documents.as_versions(accepted).select(*CATALOG_COLUMNS).union(stored)
             merged = documents.newest_versions(versions, *CATALOG_COLUMNS)
             commit.write(self._ENTRIES, _filed_by_patient(merged, self._groups))
 
@@ -118,15 +118,17 @@ class TextIndex:
         """The version of each document that is indexed, with its `file_id`."""
         return self.store.read(self._VERSIONS)
 
-    def update(self, accepted: DataFrame, files: DataFrame) -> None:
+    def update(self, accepted: DataFrame, files: DataFrame) -> DataFrame:
         """Apply a batch of accepted uploads. Only documents that get a newer version are read and tokenized.
 
         Their earlier postings are removed, even if the new version has no text or another patient.
+        Returns the `patient_id` of everyone whose postings may have changed.
         """
         arrived = documents.newest_versions(documents.as_versions(accepted), "patient_id", "file_id")
-        stored = self.store.read(self._VERSIONS, only=accepted.select("doc_id"))
         with self.store.commit() as commit:
+            stored = self.store.read(self._VERSIONS, only=accepted.select("doc_id"))
             changed = commit.write(self._VERSIONS, newer_than(arrived, stored, ["doc_id"], VERSION_ORDER))
             texts = documents.with_text(changed, narrowed_to(files, changed.select("file_id")))
             # Texts are arranged before they are tokenized, while they are a fraction of the size of their postings.
             commit.write(self._POSTINGS, documents.postings(_filed_by_patient(texts, self._groups)))
+        return changed.unionByName(stored.join(changed, "doc_id", "semi")).select("patient_id")

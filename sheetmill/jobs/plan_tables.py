@@ -45,8 +45,8 @@ class CurrentPlans:
         written, so late, repeated and reordered batches change nothing.
         """
         arrived = latest_revisions(plan_books)
-        stored = self.store.read(self._REVISIONS, only=plan_books.select("project_id"))
         with self.store.commit() as commit:
+            stored = self.store.read(self._REVISIONS, only=plan_books.select("project_id"))
             winners = commit.write(self._REVISIONS, newer_than(arrived, stored, ["project_id"], REVISION_ORDER))
             ids = winners.select("workbook_id")
             own_lines = spread(join_on(narrowed_to(lines, ids), winners, "workbook_id"), "workbook_id", "row_idx")
@@ -56,33 +56,34 @@ class CurrentPlans:
 class RepairablePlans:
     """Priced rows stored under `root`, whose missing rates can be filled in later.
 
-    The rows without a rate are kept apart, so a repair reads and rewrites only those.
+    A load is written once, filed by whether its rows have a rate. Those without one are copied to a table of their
+    own, so a repair reads and rewrites only them.
     """
 
-    _RATED = Table("rated", f"{_PRICED}, rate_source string", compacted=False)
+    _LOADED = Table("loaded", f"{_PRICED}, rate_source string", partition_by=("rate_source",), compacted=False)
     _UNRATED = Table("unrated", f"{_PRICED}, rate_source string")
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.store = Store(spark, root, self._RATED, self._UNRATED)
+        self.store = Store(spark, root, self._LOADED, self._UNRATED)
 
     def rows(self) -> DataFrame:
         """All rows, with a `rate_source` of `card`, `master` or `none`."""
-        return self.store.read(self._RATED).union(self.store.read(self._UNRATED))
+        return self.store.read(self._LOADED).where("rate_source <> 'none'").union(self.store.read(self._UNRATED))
 
     def append(self, priced: DataFrame) -> None:
         """Add rows that were priced against their own cards."""
         with self.store.commit("load") as commit:
-            commit.write(self._RATED, priced.where("rate IS NOT NULL").withColumn("rate_source", F.lit("card")))
-            commit.write(self._UNRATED, priced.where("rate IS NULL").withColumn("rate_source", F.lit("none")))
+            loaded = commit.write(self._LOADED, priced.withColumn("rate_source", F.expr("nvl2(rate, 'card', 'none')")))
+            commit.write(self._UNRATED, loaded.where("rate_source = 'none'"))
 
     def backfill(self, master_card: DataFrame) -> None:
         """Price the rows without a rate from the master card. Readers see all of the repair or none of it."""
-        looked_up = join_on(self.store.read(self._UNRATED), master_lookup(master_card), KEYS, "left")
-        repaired = looked_up.where("master_rate IS NOT NULL").withColumns(
-            {"rate": F.col("master_rate"), "rate_source": F.lit("master")}
-        )
         with self.store.commit("backfill") as commit:
-            commit.write(self._RATED, pricing.add_fees(repaired))
+            looked_up = join_on(self.store.read(self._UNRATED), master_lookup(master_card), KEYS, "left")
+            repaired = looked_up.where("master_rate IS NOT NULL").withColumns(
+                {"rate": F.col("master_rate"), "rate_source": F.lit("master")}
+            )
+            commit.write(self._LOADED, pricing.add_fees(repaired))
             commit.write(self._UNRATED, looked_up.where("master_rate IS NULL"), replace_all=True)
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sheetmill.jobs.batches import by_quarter
 from sheetmill.jobs.document_tables import DocumentCatalog, TextIndex, ingest_uploads
-from sheetmill.operators import access, documents, search
+from sheetmill.operators import access, documents, file_audit, search
+from sheetmill.operators.joins import narrowed_to
 from sheetmill.plans import inputs, sql
 from sheetmill.scratch import materialize, scratch_path
 from sheetmill.sources.tables import read_table
@@ -65,15 +66,21 @@ TEXT_INDEX_SQL = f"WITH {sql.POSTINGS} SELECT * FROM postings"
 
 
 def text_index_update(spark: SparkSession, folder: str) -> DataFrame:
-    """Update the stored index quarter by quarter, and report its size for each patient after every update."""
+    """Update the stored index quarter by quarter, and report its size for each patient after every update.
+
+    Only the patients that an update has touched are measured again; the others' sizes are carried forward.
+    """
     uploads, files, patients = inputs.upload_tables(spark, folder)
     screened = materialize(documents.screen_uploads(uploads, files, patients).drop("size_bytes", "text"), "screened")
     index = TextIndex(spark, scratch_path(spark, "index"))
-    states = index.postings().withColumn("period", F.lit(""))
+    sizes = documents.index_sizes(index.postings())
+    states = sizes.select(F.lit("").alias("period"), "*")
     for period, batch in by_quarter(screened):
-        index.update(batch.where("status = 'accepted'"), files)
-        states = states.union(index.postings().withColumn("period", F.lit(period)))
-    return documents.index_sizes(states, "period")
+        touched = materialize(index.update(batch.where("status = 'accepted'"), files).distinct(), "touched")
+        measured = documents.index_sizes(narrowed_to(index.postings(), touched))
+        sizes = materialize(sizes.join(touched, "patient_id", "anti").union(measured), "index-sizes")
+        states = states.union(sizes.select(F.lit(period), "*"))
+    return states
 
 
 TEXT_INDEX_UPDATE_SQL = f"""
@@ -189,3 +196,27 @@ SELECT practice, doc_type, tag, count(DISTINCT doc_id) AS documents, count(DISTI
        max(updated_at) AS last_updated
 FROM (SELECT *, unnest(if(len(labels) > 0, labels, [NULL])) AS tag FROM cleaned) GROUP BY ALL
 """
+
+
+def stored_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Which files are lost, orphaned, superseded or copies, and which content is filed under several patients."""
+    return materialize(file_audit.audit_files(*inputs.upload_tables(spark, folder)), "file-audit")
+
+
+STORED_FILE_AUDIT_SQL = f"""
+WITH {sql.CATALOG}, copies AS (
+    SELECT file_id, octet_length(content) AS size_bytes,
+           if(size_bytes = 0, file_id, min(file_id) OVER (PARTITION BY content)) AS first_copy
+    FROM doc_files
+), shared AS (
+    SELECT first_copy, count(DISTINCT patient_id) AS patients FROM copies LEFT JOIN catalog USING (file_id) GROUP BY ALL
+), named AS (
+    SELECT file_id, count(*) AS named, bool_or(status = 'accepted') AS accepted
+    FROM uploads WHERE file_id IS NOT NULL GROUP BY ALL
+)
+SELECT file_id,
+       CASE WHEN first_copy IS NULL THEN 'lost' WHEN file_id IN (SELECT file_id FROM catalog) THEN 'current'
+            WHEN accepted THEN 'superseded' WHEN named > 0 THEN 'rejected' ELSE 'orphan' END AS state,
+       coalesce(named, 0) AS uploads, size_bytes, first_copy, patients
+FROM copies JOIN shared USING (first_copy) FULL JOIN named USING (file_id)
+"""

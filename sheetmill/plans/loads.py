@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sheetmill.errors import EmptyLoadError
 from sheetmill.functions.aggregates import sums
 from sheetmill.jobs.batches import by_quarter
-from sheetmill.jobs.plan_loads import load_by_quarter, load_plans
+from sheetmill.jobs.plan_loads import append_loads, load_plans, quarterly_loads
 from sheetmill.jobs.plan_tables import CurrentPlans, RepairablePlans
 from sheetmill.plans import inputs, sql
 from sheetmill.plans.pricing import priced_plan
@@ -48,9 +48,8 @@ FROM priced GROUP BY workbook_id
 
 def load_receipt(spark: SparkSession, folder: str) -> DataFrame:
     """Load all plans quarter by quarter, and report what each load wrote and what the table then held."""
-    target = Target(spark, scratch_path(spark, "priced"))
-    receipts = load_by_quarter(*inputs.lines_and_card(spark, folder), inputs.metadata(spark, folder), target)
-    return receipts.drop("job_id")
+    loads = quarterly_loads(*inputs.lines_and_card(spark, folder), inputs.metadata(spark, folder))
+    return append_loads(loads, Target(spark, scratch_path(spark, "priced"))).drop("job_id")
 
 
 LOAD_RECEIPT_SQL = f"""
@@ -63,6 +62,34 @@ FROM loads
 """
 
 
+def load_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    """A recovery drill: load quarter by quarter but the first twice, then withdraw that rerun, twice for good measure.
+
+    Returns each run, whether the history marks it as withdrawn, and the rows and fees that the table has left of it.
+    """
+    target = Target(spark, scratch_path(spark, "priced"))
+    loads = list(quarterly_loads(*inputs.lines_and_card(spark, folder), inputs.metadata(spark, folder)))
+    receipts = append_loads(loads[:1] + loads, target)
+    for rerun, _ in target.history()[1:2] * 2:
+        target.withdraw(rerun.job_id)
+    table = target.read_with_job_ids() if loads else receipts.selectExpr("job_id", "0D AS total_fees")
+    left = table.groupBy("job_id").agg(F.expr("count(*) AS rows_left"), *sums(fees_left="total_fees"))
+    withdrawn = F.col("job_id").isin([load.job_id for load, gone in target.history() if gone]).alias("withdrawn")
+    runs = receipts.join(left, "job_id", "left").fillna(0)
+    return runs.select("load_no", "period", "rows_written", withdrawn, "rows_left", "fees_left")
+
+
+LOAD_ROLLBACK_SQL = f"""
+WITH {sql.NAMED}, loads AS (
+    SELECT coalesce({sql.quarter("received_at")}, 'unknown') AS period, count(*) AS rows_written, false AS withdrawn,
+           count(*) AS rows_left, coalesce(sum(total_fees), 0) AS fees_left
+    FROM named GROUP BY period
+)
+SELECT row_number() OVER (ORDER BY period, withdrawn)::INT AS load_no, *
+FROM (FROM loads UNION ALL (SELECT period, rows_written, true, 0, 0 FROM loads ORDER BY period LIMIT 1))
+"""
+
+
 def revision_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Each project's current priced plan, after merging the register quarter by quarter and the last one twice."""
     table = CurrentPlans(spark, scratch_path(spark, "current-plans"))
@@ -70,7 +97,6 @@ def revision_upsert(spark: SparkSession, folder: str) -> DataFrame:
     batches = [books for _, books in by_quarter(read_table(spark, folder, "plan_books"))]
     for books in batches + batches[-1:]:
         table.merge(books, lines, card)
-    table.store.compact()
     return table.rows()
 
 

@@ -62,11 +62,11 @@ class ClientTotals(StreamJob):
         figures = materialize(batch, "line-figures")
         keys = billing.ledger_of(figures, _of_batch(self._card, figures)).where("entries > 0")
         books = keys.groupBy("workbook_id").agg(*billing.billed())
-        added = pricing.attach_metadata(books, _of_batch(self._metadata, figures)).withColumn("changed", F.lit(True))
-        both = added.unionByName(self.totals(), allowMissingColumns=True)
-        updated = both.groupBy("client_name").agg(*sums(*self._FIGURES), F.bool_or("changed").alias("changed"))
+        clients = pricing.attach_metadata(books, _of_batch(self._metadata, figures)).groupBy("client_name")
+        added = materialize(clients.agg(*sums(*self._FIGURES)), "client-figures")
         with self.store.commit(label) as commit:
-            commit.write(self._TOTALS, updated.where("changed"))
+            both = added.unionByName(self.store.read(self._TOTALS, only=added.select("client_name")))
+            commit.write(self._TOTALS, both.groupBy("client_name").agg(*sums(*self._FIGURES)))
 
 
 class UnmatchedAlerts(StreamJob):
