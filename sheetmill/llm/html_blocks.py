@@ -43,24 +43,33 @@ _HIDING_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden")
 
 
 class Place(NamedTuple):
-    """An open element. `article` numbers the innermost article around it, 0 if none, and `parent` its container."""
+    """An open element, with the number of its `parent` and its `depth` among block elements.
+
+    `article` is the number of the innermost article element around it, else -1 within anything that is named like the
+    main content, else 0. `furniture` counts the elements around it that are furniture by their tag or name.
+    """
 
     tag: str = ""
     number: int = 0
     parent: int = 0
+    depth: int = 0
     article: int = 0
-    furniture: bool = False
+    furniture: int = 0
     heading: bool = False
     link: bool = False
     unseen: bool = False
 
 
 class Block(NamedTuple):
-    """Text between two block boundaries, with single spaces, and the share of it that lies in links."""
+    """Text between two block boundaries, with single spaces, and the share of it that lies in links.
+
+    `shared_depth` is the depth of the innermost element that holds both this block and the one before.
+    """
 
     text: str
     link_density: float
     place: Place
+    shared_depth: int
 
 
 def _enter(outer: Place, tag: str, attributes: dict[str, str], number: int) -> Place:
@@ -76,10 +85,9 @@ def _enter(outer: Place, tag: str, attributes: dict[str, str], number: int) -> P
     is_article = tag in ("article", "main") or (not heading and tag != "p" and not names.isdisjoint(ARTICLE_NAMES))
     page_header = (tag == "header" or "header" in names) and not (outer.article or is_article)
     furniture = page_header or tag in FURNITURE_TAGS or not (heading or names.isdisjoint(FURNITURE_NAMES))
-    # Some sites wrap the whole page in a form or name a wrapper after its sidebar. The main element overrules that.
-    furniture = tag != "main" and (furniture or outer.furniture)
-    article = number if is_article else outer.article
-    return Place(tag, number, outer.number, article, furniture, heading, outer.link, unseen)
+    furniture = 0 if tag == "main" else outer.furniture + furniture
+    article = number if tag == "article" else outer.article or -is_article
+    return Place(tag, number, outer.number, outer.depth + 1, article, furniture, heading, outer.link, unseen)
 
 
 class _Segmenter:
@@ -87,7 +95,7 @@ class _Segmenter:
         self.blocks: list[Block] = []
         self._open, self._open_tags, self._elements = [Place()], Counter(), 0
         self._pieces: list[str] = []
-        self._linked = 0
+        self._linked = self._shared_depth = 0
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in SELF_ENDING_TAGS and self._open[-1].tag == tag:
@@ -111,6 +119,7 @@ class _Segmenter:
             if closed in BLOCK_TAGS:
                 self.end_block()
             self._open_tags[self._open.pop().tag] -= 1
+            self._shared_depth = min(self._shared_depth, self._open[-1].depth)
 
     def text(self, source: str) -> None:
         if source and not self._open[-1].unseen:
@@ -120,7 +129,8 @@ class _Segmenter:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(text, self._linked / len(text), self._open[-1]))
+            self.blocks.append(Block(text, self._linked / len(text), self._open[-1], self._shared_depth))
+            self._shared_depth = self._open[-1].depth
         self._pieces, self._linked = [], 0
 
 

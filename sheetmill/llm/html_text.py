@@ -51,20 +51,25 @@ class BlockRules:
 
 def _without_furniture(blocks: list[Block]) -> list[Block]:
     """Leave out what the markup calls furniture, and what follows a heading for comments within its container."""
-    kept, comments_from = [], None
+    # Some sites wrap everything in a form, or name a wrapper after its sidebar. Then even the title is inside.
+    titles = [block.place.furniture for block in blocks if block.place.tag == "h1" and block.place.article]
+    wrappers = min(titles, default=0) if all(block.place.furniture or block.link_density for block in blocks) else 0
+    kept, comments_depth, shared_depth = [], None, 0
     for block in blocks:
-        if comments_from is not None and block.place.parent < comments_from:
-            comments_from = None
-        if block.place.heading and COMMENTS_HEADING.fullmatch(block.text) and kept and not block.place.furniture:
-            comments_from = block.place.parent
-        if comments_from is None and not block.place.furniture:
-            kept.append(block)
+        place, shared_depth = block.place, min(shared_depth, block.shared_depth)
+        if comments_depth is not None and block.shared_depth < comments_depth:
+            comments_depth = None
+        if kept and place.heading and place.furniture <= wrappers and COMMENTS_HEADING.fullmatch(block.text):
+            comments_depth = min(place.depth - 1, comments_depth or place.depth)
+        if comments_depth is None and place.furniture <= wrappers:
+            kept.append(block._replace(shared_depth=shared_depth))
+            shared_depth = place.depth
     return kept
 
 
 def first_pass(block: Block, rules: BlockRules) -> str:
     """What a block is by itself: good, likely good, too short or unusual to tell, or bad."""
-    inside = block.place.article > 0
+    inside = block.place.article != 0
     if block.link_density > (rules.max_article_link_density if inside else rules.max_link_density):
         return SHORT if block.place.tag == "h1" and inside else BAD
     if "©" in block.text and not inside:
@@ -98,13 +103,13 @@ def second_pass(blocks: Sequence[Block], labels: Sequence[str], edge: str) -> li
         for label, around in zip(labels, _nearest(labels, (GOOD, BAD), edge))
     ]
     containers = {block.place.parent for block, label in zip(blocks, labels) if label == GOOD}
-    titles = max((at for at, label in enumerate(labels) if label == GOOD), default=0)
+    last_good = max((at for at, label in enumerate(labels) if label == GOOD), default=0)
 
     def inherits(at: int, before: str, after: str) -> bool:
         place = blocks[at].place
         if place.heading:
-            return after == GOOD or (place.tag == "h1" and at < titles)
-        belongs = place.article > 0 or (place.tag == "p" and place.parent in containers)
+            return after == GOOD or (place.tag == "h1" and at < last_good)
+        belongs = place.article != 0 or (place.tag == "p" and place.parent in containers)
         return before == after == GOOD or (belongs and GOOD in (before, after))
 
     return [
@@ -113,22 +118,38 @@ def second_pass(blocks: Sequence[Block], labels: Sequence[str], edge: str) -> li
     ]
 
 
-def _marks_its_article(blocks: Sequence[Block], labels: Sequence[str]) -> bool:
-    """Whether the blocks within article markup are the page's subject, and not teasers beside an unmarked one."""
-    if any(block.place.article and block.place.tag == "h1" for block in blocks):
-        return True
-    sizes = [len(block.text) * (1 if block.place.article else -1) for block in blocks]
-    return sum(size for size, label in zip(sizes, labels) if label == GOOD or (size > 0 and label != BAD)) > 0
+def _under_title(blocks: list[Block], prose: list[int], title: int) -> range:
+    """The blocks of the innermost element around the title that holds a third of the prose; none if that is all."""
+    end, held, wanted = title + 1, 0, sum(prose[title + 1 :]) / 3
+    for depth in range(blocks[title].place.depth - 1, 0, -1):
+        while end < len(blocks) and blocks[end].shared_depth >= depth:
+            end, held = end + 1, held + prose[end]
+        if held >= wanted:
+            start = next((at for at in range(title, 0, -1) if blocks[at].shared_depth < depth), 0)
+            return range(start, end) if end - start < len(blocks) else range(0)
+    return range(0)
+
+
+def _article(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """The blocks that the page's structure sets apart as its subject; none if it does not tell."""
+    titles = [at for at, block in enumerate(blocks) if block.place.tag == "h1"]
+    marked = [block for block in blocks if block.place.article]
+    if titled := {blocks[at].place.article for at in titles} - {0}:
+        return [block for block in marked if block.place.article in titled or -1 in titled]
+    prose = [len(block.text) * (first_pass(block, rules) != BAD) for block in blocks]
+    # Articles that hold less than half of the prose are teasers beside the real one.
+    if 2 * sum(size for size, block in zip(prose, blocks) if block.place.article) > sum(prose):
+        return marked
+    found = (blocks[at] for title in titles[-1:] for at in _under_title(blocks, prose, title))
+    return [block._replace(place=block.place._replace(article=-1)) for block in found]
 
 
 def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
     """The texts of a page's good blocks, in page order."""
     blocks = _without_furniture(split_blocks(html))
-    labels, edge = [first_pass(block, rules) for block in blocks], BAD
-    if _marks_its_article(blocks, labels):
-        blocks, labels = zip(*((block, label) for block, label in zip(blocks, labels) if block.place.article))
-        edge = GOOD
-    elif GOOD not in labels and (BAD not in labels or LIKELY in labels):
+    blocks, edge = (article, GOOD) if (article := _article(blocks, rules)) else (blocks, BAD)
+    labels = [first_pass(block, rules) for block in blocks]
+    if not article and GOOD not in labels and (BAD not in labels or LIKELY in labels):
         # A page without a long paragraph has only its likely blocks to go by, or else nothing that speaks against it.
         labels, edge = [GOOD if label == LIKELY else label for label in labels], BAD if BAD in labels else GOOD
     return [block.text for block, label in zip(blocks, second_pass(blocks, labels, edge)) if label == GOOD]

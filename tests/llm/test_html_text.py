@@ -76,8 +76,21 @@ def test_an_article_keeps_odd_blocks_but_not_what_is_mixed_in():
     assert main_blocks(page) == ["Title", "Yes.", "x1 | " * 30 + "x", LONG]
 
 
+@pytest.mark.parametrize(("outer", "inner"), [("div", "div"), ("main", "article")])
+def test_unnamed_prose_outside_the_container_of_the_title_goes(outer, inner):
+    story = f"<{inner}><div><h1>Title</h1><p>{SENTENCE}</div><div><p>{LONG}<p>{LONG}<p>End.</div></{inner}>"
+    page = f"<{outer}><div>{OTHER}</div>{story}<div><b>Kim</b> wrote:<p>{OTHER}</div></{outer}>"
+    assert main_blocks(page) == ["Title", SENTENCE, LONG, LONG, "End."]
+
+
+def test_teasers_and_comments_do_not_take_the_place_of_an_unmarked_text():
+    page = f"<div><p>{LONG}</div><div><h3>Comments</h3><p>{SENTENCE}</div><div><p>{OTHER}</div>{MENU}<article>Next up"
+    assert main_blocks(page) == [LONG, OTHER]
+
+
 def test_a_page_inside_a_form_keeps_its_main_element():
     assert main_blocks(f"<form>{OTHER}<main class='has-sidebar'><p>{LONG}</main></form>") == [LONG]
+    assert main_blocks(f"<form>{OTHER}<article><h1>Title</h1><p>{LONG}<aside>{OTHER}") == ["Title", LONG]
 
 
 def test_references_and_white_space():
