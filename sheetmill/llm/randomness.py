@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from sheetmill.llm.arrays import let, total
 
+# Cuts a token into stretches that overlap by one character, so that one of any length is never held symbol by symbol.
+_STRETCH = "(?s)(?=(.{2,1025})).{1,1024}"
+
 
 class Encoding(NamedTuple):
     """An alphabet of even size, by its kinds of characters."""
@@ -64,20 +67,32 @@ def _uniformity(token: Column, alphabet: Column) -> Column:
 
 def _kinds(token: Column, sizes: Column, k: Column) -> Column:
     """Chi-squared over digits, capitals, small letters and signs, which has power where single symbols are too few."""
-    counts = F.array(*(F.regexp_count(token, F.lit(kind)) for kind in ("[0-9]", "[A-Z]", "[a-z]", "[^0-9A-Za-z]")))
+    others = ("[^0-9]+", "[^A-Z]+", "[^a-z]+", "[0-9A-Za-z]+")
+    counts = F.array(*(F.length(F.regexp_replace(token, other, "")) for other in others))
     expected = F.transform(sizes, lambda size: size / k * F.length(token))
     return total(F.zip_with(counts, expected, lambda seen, due: F.when(due > 0, (seen - due) ** 2 / due).otherwise(0)))
 
 
-def _order_tests(values: Column, k: Column) -> Column:
-    """Squared normal deviates of the `runs` above and below 0 and of the `serial` correlation, for centred values."""
-    steps, variance = F.size(values) - 1, (k * k - 1) / 12
-    products = F.zip_with(F.slice(values, 1, steps), F.slice(values, 2, steps), lambda one, after: one * after)
+def _order_tests(token: Column, alphabet: Column) -> Column:
+    """Squared normal deviates of the `runs` above and below the alphabet's middle and of the `serial` correlation."""
+    k, steps = F.length(alphabet), F.length(token) - 1
+
+    def products(values: Column) -> Column:
+        count = F.size(values) - 1
+        return F.zip_with(F.slice(values, 1, count), F.slice(values, 2, count), lambda one, after: one * after)
+
+    def sums(stretch: Column) -> Column:
+        centred = F.transform(F.split(stretch, ""), lambda symbol: F.instr(alphabet, symbol) - (k + 1) / 2)
+        return let(
+            let(centred, products),
+            lambda each: F.struct(total(F.transform(each, F.signum)).alias("signs"), total(each).alias("products")),
+        )
+
     return let(
-        products,
+        F.transform(F.regexp_extract_all(token, F.lit(_STRETCH), 1), sums),
         lambda each: F.struct(
-            (total(F.transform(each, lambda product: F.signum(product))) ** 2 / steps).alias("runs"),
-            ((total(each) / variance) ** 2 / steps).alias("serial"),
+            (total(each.signs) ** 2 / steps).alias("runs"),
+            ((total(each.products) * 12 / (k * k - 1)) ** 2 / steps).alias("serial"),
         ),
     )
 
@@ -90,9 +105,8 @@ def battery(token: Column, encoding: Column) -> Column:
 
     def tested(alphabet: Column) -> Column:
         k, sizes = F.length(alphabet), _for_encoding(encoding, [list(map(len, one)) for one in ENCODINGS.values()])
-        centred = F.transform(F.split(token, ""), lambda symbol: F.instr(alphabet, symbol) - (k + 1) / 2)
         return let(
-            let(centred, lambda values: _order_tests(values, k)),
+            _order_tests(token, alphabet),
             lambda order: F.struct(
                 _uniformity(token, alphabet).alias("uniformity"),
                 _kinds(token, sizes, k).alias("kinds"),
