@@ -18,6 +18,8 @@ from tokenizers import Tokenizer
 from sheetmill.llm import packing, queries, recipe
 from tests.support.compare import assert_rows
 
+pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="set TOKENIZER_DIR to the vocabularies")
+
 FRAGMENTS = [*" \n\x0b\x1c\x85\xa0'sSJΣİ7!.]é😀", "\N{COMBINING CARON}", "<|endoftext|>", "word"]
 
 

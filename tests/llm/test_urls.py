@@ -86,12 +86,19 @@ def test_unseen_urls_are_judged_well_and_with_honest_probabilities(spark, model)
         assert alike.block_probability.mean() == pytest.approx((alike.truth == "block").mean(), abs=0.05)
 
 
+def test_a_very_long_url_is_scored_whole_and_per_character(spark, model):
+    paths = ["pills" * 1000, "garden-" * 1000, "pills" * 70_000 + "garden-" * 50_000]
+    pages = spark.createDataFrame([(f"http://{path}",) for path in paths], "url string")
+    first, second, both = (row.score for row in urls.filter_urls(pages, [], model).select("score").collect())
+    assert abs(first - second) > 0.05 and both == pytest.approx((first + second) / 2, abs=0.005)
+
+
 def test_odd_rows_and_rules_before_the_model(spark, model):
     spam = "http://casino-pills.test/"
-    rows = [(1, spam + "ok"), (None, spam), (None, spam), (2, spam + "casino-pills-" * 50_000), (3, None), (4, "")]
+    rows = [(1, spam + "ok"), (None, spam), (None, spam), (3, None), (4, "")]
     pages = spark.createDataFrame([(*row, 1, None) for row in rows], "page_id int, url string, host int, score int")
     judged = urls.filter_urls(pages, [Rule("allow", "test", "/ok")], model)
-    expected = [(1, "allow"), (None, "block"), (None, "block"), (2, "block")]
+    expected = [(1, "allow"), (None, "block"), (None, "block")]
     assert_rows(judged.where("host <> ''").select("page_id", "verdict"), expected)
     assert judged.where("host = '' AND verdict IS NOT NULL").groupBy("score", "verdict").count().first()["count"] == 2
     assert urls.filter_urls(pages.limit(0), URL_RULES, model).isEmpty()
