@@ -24,10 +24,7 @@ def used_width(cells: Column | str) -> Column:
 
 def aliased(name: Column, aliases: Mapping[str, str]) -> Column:
     """The standard name for a cleaned header."""
-    standard = name
-    for alias, meaning in aliases.items():
-        standard = F.when(name == alias, meaning).otherwise(standard)
-    return standard
+    return F.coalesce(*(F.when(name == alias, meaning) for alias, meaning in aliases.items()), name)
 
 
 def header_names(cells: Column, kinds: Column, width: Column, aliases: Mapping[str, str]) -> Column:

@@ -108,10 +108,12 @@ def propose_aliases(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT, fold
     filled = columns.where("traits IS NOT NULL").select("*", fold_of("workbook_id", folds))
     shown = filled.withColumns({"label": F.col("standard"), "tokens": F.concat("traits", _trigrams(F.col("name")))})
     hidden = filled.where("standard <> 'week'").selectExpr("*", "traits AS tokens", "true AS hidden")
-    examples = shown.unionByName(hidden, allowMissingColumns=True)
+    # Each kind of sheet has its own labels and tokens, so a rate is never taken for a column that only plans have.
+    per_sheet = {"label": F.expr("sheet || label"), "tokens": F.expr("transform(tokens, token -> sheet || token)")}
+    examples = shown.unionByName(hidden, allowMissingColumns=True).withColumns(per_sheet)
     predicted = cross_predict(
         examples, [*_COLUMN, "hidden"], folds, smoothing=0.01, min_evidence=0, wanted="label IS NULL"
-    )
+    ).withColumn("predicted", F.expr("substr(predicted, length(sheet) + 1)"))
     guesses = predicted.where("standard IS NULL").withColumn("standard", F.col("predicted"))
     winners = _votes(guesses, columns).groupBy("sheet", "name").agg(
         F.expr("sum(votes) AS columns"), F.expr("max(struct(votes, familiarity, standard, vacancy)) AS best")

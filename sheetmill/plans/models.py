@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheetmill.models.document_types import predict_document_types
 from sheetmill.models.header_aliases import propose_aliases
@@ -35,6 +36,18 @@ def header_mapping_model(spark: SparkSession, folder: str) -> DataFrame:
     return propose_aliases(inputs.sheet_rows(spark, folder)).predictions
 
 
+def partner_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """The standard column behind each reworded header of partner firms, learned from their sheets and the firm's.
+
+    Adopting the proposed aliases makes most partner workbooks loadable, and breaks none that loads today.
+    """
+    both = [
+        read_table(spark, folder, table).withColumn("workbook_id", F.concat_ws(" ", F.lit(table), "workbook_id"))
+        for table in ("sheet_rows", "partner_rows")
+    ]
+    return propose_aliases(DataFrame.union(*both)).predictions
+
+
 def search_rank_model(spark: SparkSession, folder: str) -> DataFrame:
     """The hits that every logged search had at its time, reordered by a model of which hits callers go on to fetch."""
     uploads, files, patients = inputs.upload_tables(spark, folder)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetmill.layout import DEFAULT_LAYOUT, RESERVED_HEADERS
+from sheetmill.models import plan_shapes
 from sheetmill.models.document_types import predict_document_types
 from sheetmill.models.header_aliases import adopted, propose_aliases
 from sheetmill.models.plan_shapes import cluster_plan_shapes
@@ -133,6 +134,13 @@ def test_all_clusters_are_used_even_if_plans_barely_differ(spark):
     )
 
 
+def test_passes_go_on_until_the_centres_settle(spark):
+    points = spark.range(200, numPartitions=1).selectExpr("id AS units_0", *(f"0L AS units_{n}" for n in (1, 2, 3)))
+    crowded = [[float(start), 0.0, 0.0, 0.0] for start in range(4)]
+    settled = [centre[0] for centre in plan_shapes._refine(points, crowded, 4)]
+    assert settled == pytest.approx([24.5, 74.5, 124.5, 174.5], abs=2.5)
+
+
 def test_document_types_are_learned(spark, medium_folder):
     rows = rows_of(models.document_type_model(spark, medium_folder))
     indexed = f"""
@@ -182,6 +190,15 @@ def test_adopting_every_proposal_breaks_no_valid_workbook(spark, medium_folder):
     assert before and before <= after
 
 
+def test_proposed_aliases_make_most_partner_workbooks_valid(spark, medium_folder):
+    partners = read_table(spark, medium_folder, "partner_rows")
+    before, after = (
+        validation.verdicts(partners, layout).selectExpr("avg(int(rule IS NULL))").first()[0]
+        for layout in (DEFAULT_LAYOUT, adopted(DEFAULT_LAYOUT, models.partner_aliases(spark, medium_folder).collect()))
+    )
+    assert before < 0.1 and after > 0.7
+
+
 def test_fetches_are_credited_to_searches_shortly_before_them(spark):
     chance = random.Random(2)
     moments = [0, 1, FOLLOW_SECONDS - 1, FOLLOW_SECONDS, FOLLOW_SECONDS + 1, 2 * FOLLOW_SECONDS, 5 * FOLLOW_SECONDS]
