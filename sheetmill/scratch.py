@@ -20,14 +20,12 @@ _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without that setting."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise SheetmillError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="sheetmill-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def _run_folder(spark: SparkSession) -> str:

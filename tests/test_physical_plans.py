@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tempfile
 
 import pytest
 
@@ -81,6 +82,13 @@ def test_short_lived_scratch_ends_with_its_block(spark):
     assert not Folder(spark, passing).exists() and lasting.count() == 3
 
 
+def test_a_local_session_without_a_shared_folder_is_left_as_it_is(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", pytest.fail)
+    monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
+    assert shared_folder(spark) == tempfile.gettempdir()
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
