@@ -92,7 +92,7 @@ def fan_out_join(
     if not hot_keys:
         return join_on(left, right, keys, how)
     hot = F.broadcast(hot) if hot_keys <= MAX_BROADCAST_IDS else hot
-    tasks = min(4 * tiles, TASKS_PER_CORE * left.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(tiles, TASKS_PER_CORE * left.sparkSession.sparkContext.defaultParallelism)
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         salt = F.xxhash64(*(quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)))
@@ -100,10 +100,13 @@ def fan_out_join(
         visiting = dealt.withColumn(f"{other}_part", F.expr(f"explode(sequence(0L, {other}_parts - 1))"))
         # Both sides need the very same type, or the join would cast its key and shuffle again.
         tile = F.struct(*names, "_left_part", "_right_part").cast(hot.schema.toNullable()).alias("_tile")
-        # The number of tasks is fixed, or Spark would merge the tiles again: their input is small, their output is not.
-        return visiting.select(*map(quoted, rows.columns), tile).repartition(tasks, "_tile")
+        # A key's tiles take turns over a fixed number of tasks. Spark would merge them again for their small input.
+        turn = F.hash(*(tile[key] for key in keys)) + F.expr("_left_part * _right_parts + _right_part")
+        task = F.pmod(turn, F.lit(tasks)).cast("int").alias("_task")
+        return visiting.select(*map(quoted, rows.columns), tile, task).repartitionById(tasks, "_task")
 
-    paired = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").drop(*keys), "_tile").drop("_tile")
+    place = ["_task", "_tile"]
+    paired = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").drop(*keys), place).drop(*place)
     return join_on(join_on(left, hot, keys, "anti"), join_on(right, hot, keys, "anti"), keys, how).union(paired)
 
 
