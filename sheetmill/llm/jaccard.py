@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sheetmill.llm.words import shingle_sets, text_slices
 from sheetmill.operators.graphs import connected_components
@@ -42,7 +43,6 @@ PAIRS_PER_ENTRY = 2
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ENTRY = "struct(size, set_id, after, matches, component)"
-_LINK = "doc_a bigint, doc_b bigint, shared bigint, total bigint"
 
 
 @dataclass(frozen=True)
@@ -82,6 +82,7 @@ def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def _sets(docs: DataFrame, width: int, share: float) -> DataFrame:
     """Each row's `size`, the halves `set_id` and `set_check` of a digest, and its `shingles` in the lowest `share`."""
+    schema = StructType.fromDDL("doc_id long, size long, set_id long, set_check long, shingles array<long>")
     highest = min(int(share * 2**64), 2**64 - 1) - 2**63
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,10 +92,10 @@ def _sets(docs: DataFrame, width: int, share: float) -> DataFrame:
                 digests = np.frombuffer(b"".join(hashlib.sha256(one).digest() for one in sets), "<i8")
                 kept = [one[: one.searchsorted(highest, "right")] for one in sets]
                 columns = [batch["doc_id"][rows], [*map(len, sets)], digests[0::4], digests[1::4]]
-                yield pa.record_batch([*columns, pa.array(kept, pa.list_(pa.int64()))], names=list("abcde"))
+                yield pa.record_batch([*columns, pa.array(kept, pa.list_(pa.int64()))], names=schema.names)
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    return texts.mapInArrow(hashed, "doc_id long, size long, set_id long, set_check long, shingles array<long>")
+    return texts.mapInArrow(hashed, schema)
 
 
 def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -132,13 +133,14 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     `after` counts the set's shingles from this one on. `matches` is the number of shared prefix shingles that the set
     asks for. Walking its lists meets `visits` entries, so at most `visits / matches` candidates remain to be verified,
     and it takes the number at which both together cost least. `reach` is the mean length of its lists.
+    A set is `dense` if enough of its shingles are in other sets for it to link with a set that is no smaller.
     """
     entries = sets.selectExpr("set_id", "int(size) AS size", "explode(shingles) AS shingle")
     spread = entries.groupBy("shingle").agg(F.expr("count(*) - 1 AS others")).where("others > 0")
-    commonest_first = "PARTITION BY set_id ORDER BY others DESC, shingle DESC"
+    percent, commonest_first = similarity.percent, "PARTITION BY set_id ORDER BY others DESC, shingle DESC"
     ranked = join_on(entries, spread, "shingle").selectExpr("*", f"row_number() OVER ({commonest_first}) AS after")
     # A shingle is in the prefix for this many matches or more.
-    placed = ranked.selectExpr("*", f"({similarity.percent}L * size + 99) DIV 100 - after + 1 AS level")
+    placed = ranked.selectExpr("*", f"({percent}L * size + 99) DIV 100 - after + 1 AS level")
     walked = placed.where(f"level <= {similarity.max_matches}").selectExpr(
         "*", f"sum(others) OVER (PARTITION BY set_id) - sum(others) OVER ({commonest_first}) + others AS visits"
     )
@@ -150,6 +152,7 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
         "after",
         f"int(nvl((min({cost}) OVER (PARTITION BY set_id)).level, 1)) AS matches",
         "float(sum(others) OVER (PARTITION BY set_id) / (size - min(after) OVER (PARTITION BY set_id) + 1)) AS reach",
+        f"{100 + percent}L * max(after) OVER (PARTITION BY set_id) >= {2 * percent}L * size AS dense",
     )
     return materialize(chosen.join(sets.select("set_id", "doc_id"), "set_id"), "prefixes")
 
@@ -167,29 +170,48 @@ def _as_side(entries: DataFrame, name: str, *carried: str) -> DataFrame:
     return entries.selectExpr("shingle", f"set_id AS dealt_{name}", f"{_ENTRY} AS {name}", *carried)
 
 
+def _meetings(entries: DataFrame) -> DataFrame:
+    """Once each, the pairs of entries in a list of which one is `outside` and one, perhaps the same, is `dense`.
+
+    The smaller set of a link is always dense. Others meet in no lane, so texts that merely fill in one template cost
+    nothing here, however many they are.
+    """
+    probing = _as_side(entries.where("outside"), "a", "dense AS lane")
+    probed = _as_side(entries, "b", "outside", "explode(IF(dense, array(true, false), array(true))) AS lane")
+    return fan_out_join(probing, probed, ["shingle", "lane"], "inner").where("NOT outside OR a.set_id < b.set_id")
+
+
 def _candidates(meetings: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs `set_a`, `set_b` whose entries `a` and `b` meet in as many lists as the larger set asks for."""
+    """The pairs of sets whose entries `a` and `b` meet in as many lists as the larger set asks for."""
     percent = similarity.percent
     fitting = meetings.where(
         f"a.component <> b.component AND 100L * least(a.size, b.size) >= {percent}L * greatest(a.size, b.size)"
     ).selectExpr(
-        "greatest(a, b).set_id AS set_a",
-        "least(a, b).set_id AS set_b",
+        "a.set_id AS set_a",
+        "least(a.set_id, b.set_id) AS low",
+        "greatest(a.set_id, b.set_id) AS high",
         "greatest(a, b).matches AS matches",
         "least(a.after, b.after) AS after",
         f"({percent}L * a.size + {percent}L * b.size + {99 + percent}) DIV {100 + percent} AS overlap",
     )
-    counted = fitting.where("after > overlap - matches").groupBy("set_a", "set_b", "matches").count()
-    return counted.where("count >= matches").select("set_a", "set_b")
+    pairs = fitting.where("after > overlap - matches").groupBy("low", "high", "matches")
+    counted = pairs.agg(F.expr("count(*) >= matches AS enough"), F.expr("min(set_a) AS set_a"))
+    return counted.where("enough").selectExpr("set_a", "IF(set_a = low, high, low) AS set_b")
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The candidates that link, by their whole sets."""
-    for side in "ab":
-        own = sets.selectExpr(f"set_id AS set_{side}", f"doc_id AS id_{side}", f"shingles AS {side}")
-        candidates = join_on(candidates, own, f"set_{side}")
+    """The candidates that link, by their whole sets.
+
+    `set_a` is the side that may have very many partners. It is joined last: its shingles are then never shuffled per
+    pair, and its partners' shingles make the hot key heavy enough for adaptive execution to split it.
+    """
+    paired = candidates = materialize(candidates, "candidates")
+    for side in "ba":
+        key = f"set_{side}"
+        own = sets.selectExpr(f"set_id AS {key}", f"doc_id AS id_{side}", f"shingles AS {side}")
+        paired = join_on(paired, join_on(own, broadcast_if_few(candidates.select(key)), key, "semi"), key)
     # The count passes through a generator so that the filter below does not compute it a second time.
-    counted = candidates.selectExpr(
+    counted = paired.selectExpr(
         "id_a", "id_b", "bigint(size(a)) + size(b) AS sizes", "explode(array(size(array_intersect(a, b)))) AS shared"
     )
     links = counted.selectExpr(
@@ -198,25 +220,28 @@ def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) ->
     return materialize(links.where(f"100 * shared >= {similarity.percent} * total"), "links")
 
 
-def _list_summaries(entries: DataFrame) -> tuple[DataFrame, float]:
-    """The lists that hold several components, and about how many pairs of entries from different ones they hold.
+def _open_lists(entries: DataFrame) -> tuple[DataFrame, float]:
+    """The entries of the lists that could still join components, and about how many pairs they make across those.
 
-    A list's `majority` is its largest component, unless that is one set. Its `leader` is the entry outside of that
-    with the longest lists: the set that most others agree with, such as the original of many copies.
+    Each is told its list's `leader`, and whether it lies `outside` the list's majority: the largest component, unless
+    that is one set. The leader is a dense set from the smallest components, and among those has the longest lists.
+    That is the set that most others agree with, such as the original of many copies.
     """
     parts = entries.groupBy("shingle", "component").agg(
         F.expr("count(*) AS members"),
-        F.expr(f"max(struct(reach, {_ENTRY} AS entry)) AS best"),
+        F.expr("bool_or(dense) AS any_dense"),
+        F.expr(f"max(struct(dense, reach, {_ENTRY} AS entry)) AS best"),
     )
-    # Sorting last makes a component the majority; the leader comes from the smallest components.
     lists = parts.groupBy("shingle").agg(
         F.expr("IF(max(members) > 1, max(struct(members, component)).component, NULL) AS majority"),
-        F.expr("max(struct(-members, best)).best.entry AS leader"),
-        F.expr("(pow(sum(members), 2) - sum(pow(members, 2))) / 2 AS pairs"),
+        F.expr("max(struct(any_dense, -members, best)).best.entry AS leader"),
+        F.expr("sum(members) - sum(pow(members, 2)) / sum(members) AS strangers"),
+        F.expr("count(*) > 1 AND bool_or(any_dense) AS open"),
     )
     seen = Observation()
-    stored = materialize(lists.where("pairs > 0").observe(seen, F.sum("pairs").alias("pairs")), "lists")
-    return stored, seen.get.get("pairs") or 0
+    marked = join_on(entries, lists.where("open"), "shingle").observe(seen, F.expr("sum(strangers) / 2 AS n"))
+    told = marked.selectExpr(*entries.columns, "leader", "NOT component <=> majority AS outside")
+    return materialize(told, "open-lists"), seen.get.get("n") or 0
 
 
 def _spanning_links(sets: DataFrame, prefixes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -226,21 +251,19 @@ def _spanning_links(sets: DataFrame, prefixes: DataFrame, similarity: Similarity
     that stops paying, every entry outside a list's majority meets all entries of other components, so no link that
     could join two components is missed.
     """
-    links = sets.sparkSession.range(1).selectExpr(f"inline(CAST(NULL AS array<struct<{_LINK}>>))")
-    entries, affordable = prefixes.withColumnRenamed("doc_id", "component"), PAIRS_PER_ENTRY * prefixes.count()
-    (lists, pairs), pairs_before = _list_summaries(entries), float("inf")
+    links = sets.selectExpr("doc_id AS src", "doc_id AS dst").limit(0)
+
+    def with_links_of(meetings: DataFrame) -> DataFrame:
+        return links.union(_verified(_candidates(meetings, similarity), sets, similarity).select("doc_a", "doc_b"))
+
+    affordable, pairs_before = PAIRS_PER_ENTRY * prefixes.count(), float("inf")
+    entries, pairs = _open_lists(prefixes.withColumn("component", F.col("doc_id")))
     while affordable < pairs < pairs_before / 2:
-        meetings = join_on(_as_side(entries, "b"), lists.selectExpr("shingle", "leader AS a"), "shingle")
-        links = links.union(_verified(_candidates(meetings, similarity), sets, similarity))
-        roots = connected_components(links.selectExpr("doc_a AS src", "doc_b AS dst")).toDF("doc_id", "component")
-        entries = join_on(prefixes, roots, "doc_id", "left").withColumn("component", F.expr("nvl(component, doc_id)"))
-        (lists, pairs), pairs_before = _list_summaries(entries), pairs
-    marked = join_on(entries, lists.select("shingle", "majority"), "shingle")
-    marked = materialize(marked.withColumn("outside", F.expr("NOT component <=> majority")), "open-lists")
-    outsiders, everyone = _as_side(marked.where("outside"), "a"), _as_side(marked, "b", "outside")
-    meetings = fan_out_join(outsiders, everyone, ["shingle"], "inner")
-    candidates = _candidates(meetings.where("NOT outside OR a.set_id < b.set_id"), similarity)
-    return links.union(_verified(candidates, sets, similarity))
+        links = with_links_of(_as_side(entries, "b", "leader AS a"))
+        rooted = join_on(entries, connected_components(links).toDF("doc_id", "root"), "doc_id", "left")
+        pairs_before = pairs
+        entries, pairs = _open_lists(rooted.selectExpr(*prefixes.columns, "nvl(root, doc_id) AS component"))
+    return with_links_of(_meetings(entries))
 
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> JaccardJoin:
@@ -250,9 +273,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Jacc
     rows are treated as described there.
     """
     members, sets, prefixes = _indexed(docs, similarity)
-    entries = prefixes.withColumnRenamed("doc_id", "component")
-    meetings = fan_out_join(_as_side(entries, "a"), _as_side(entries, "b"), ["shingle"], "inner")
-    links = _verified(_candidates(meetings.where("a.set_id < b.set_id"), similarity), sets, similarity)
+    meetings = _meetings(prefixes.selectExpr("*", "doc_id AS component", "true AS outside"))
+    links = _verified(_candidates(meetings, similarity), sets, similarity)
     return JaccardJoin(members.selectExpr("doc_id", "size AS n_shingles", "representative"), links)
 
 
@@ -264,7 +286,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     it. Other columns are ignored, and an empty table gives no rows.
     """
     members, sets, prefixes = _indexed(docs, similarity)
-    near = _spanning_links(sets, prefixes, similarity).selectExpr("doc_a AS src", "doc_b AS dst")
+    near = _spanning_links(sets, prefixes, similarity)
     roots = connected_components(near.union(members.select("doc_id", "representative"))).toDF("doc_id", "root")
     grouped = join_on(members, roots, "doc_id", "left")
     return grouped.selectExpr("doc_id", "size AS n_shingles", "nvl(root, doc_id) AS component_id")
