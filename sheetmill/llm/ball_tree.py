@@ -20,6 +20,7 @@ from sheetmill.llm.tiles import Hits, Tiling, as_matrix, best_hits, finite_vecto
 from sheetmill.scratch import materialize
 
 LEAF_ROWS = 256
+QUERIES_AT_ONCE = 8_192
 
 # Scores are clipped to plus or minus LARGEST, which leaves NO_SCORE free to mark an empty place.
 LARGEST, NO_SCORE = 2**63 - 1, -(2**63)
@@ -97,7 +98,9 @@ def _search_shard(shard: pa.Table, asked: pa.Table, k: int) -> Hits:
     points, queries = as_matrix(shard["embedding"], width), as_matrix(asked["embedding"], width)
     floors = asked["floor"].fill_null(NO_SCORE).to_numpy()
     search = TreeSearch(points, shard["vec_id"].to_numpy(), queries, query_ids, floors, k)
-    search.visit(build_tree(points, np.arange(len(points))), np.arange(len(queries)))
+    tree = build_tree(points, np.arange(len(points)))
+    for together in np.array_split(np.arange(len(queries)), 1 + len(queries) // QUERIES_AT_ONCE):
+        search.visit(tree, together)
     query, place = np.nonzero(search.scores > NO_SCORE)
     return query_ids[query], search.found[query, place], search.scores[query, place]
 

@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from sheetmill.operators.ordering import top_n
 
-TASKS_PER_CORE = 16
+MAX_TASKS = 2**20
+
+# What a row costs in a task beside its components, counted as further components.
+ROW_OVERHEAD = 32
 
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -27,7 +30,7 @@ class Tiling:
     """About how many vector components a shard and a block of queries hold. No result depends on it."""
 
     shard_numbers: int = 2**22
-    block_numbers: int = 2**20
+    block_numbers: int = 2**22
 
 
 def finite_vectors(rows: DataFrame) -> DataFrame:
@@ -65,9 +68,9 @@ def search_tiles(
     cores = vectors.sparkSession.sparkContext.defaultParallelism
 
     def parts(rows: DataFrame, numbers: int) -> int:
-        return math.ceil((rows.agg(F.sum(F.size("embedding") + 1)).first()[0] or 1) / numbers)
+        return math.ceil((rows.agg(F.sum(F.size("embedding") + ROW_OVERHEAD)).first()[0] or 1) / numbers)
 
-    shards = parts(vectors, tiling.shard_numbers)
+    shards = max(parts(vectors, tiling.shard_numbers), math.ceil(math.sqrt(cores)))
     blocks = max(parts(queries, tiling.block_numbers), cores // shards)
     home, block = f"pmod(xxhash64(vec_id), {shards})", f"pmod(hash(vec_id), {blocks})"
     stored = vectors.withColumn("tile", F.expr(f"explode(sequence({home} * {blocks}, ({home} + 1) * {blocks} - 1))"))
@@ -80,8 +83,8 @@ def search_tiles(
         score = pa.int64() if score_type == "long" else pa.float64()
         return pa.table(list(hits), pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score}))
 
-    # Tiles take turns over a fixed number of tasks. Spark would size the tasks by bytes, which understate the work.
-    tasks = min(shards * blocks, TASKS_PER_CORE * cores)
+    # Every tile gets a task of its own. Spark would size the tasks by bytes, which understate the work.
+    tasks = min(shards * blocks, MAX_TASKS)
     both = stored.unionByName(asking, allowMissingColumns=True).withColumn("task", F.expr(f"int(tile % {tasks})"))
     tiles = both.repartitionById(tasks, "task").groupBy("task", "tile")
     return tiles.applyInArrow(in_tile, f"query_id long, vec_id long, score {score_type}")

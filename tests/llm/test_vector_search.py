@@ -14,7 +14,7 @@ from sheetmill.llm.cross_polytope import CrossPolytopes
 from sheetmill.llm.tiles import Tiling
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 
-SMALL_TILES = Tiling(shard_numbers=3000, block_numbers=300)
+SMALL_TILES = Tiling(shard_numbers=12_000, block_numbers=2_000)
 UNUSABLE = [(90, None), (91, [1.0, None]), (92, [math.nan, 1.0]), (93, [-math.inf, 1.0]), (None, [1.0, 1.0])]
 
 
