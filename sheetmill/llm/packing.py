@@ -82,7 +82,7 @@ class Encoder:
         if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
             self._words, self._ids = self._words[:0], self._ids[:0]
         wanted = words.dictionary_encode()
-        # The few wanted words are hashed and the many known ones run past them, not the other way round.
+        # The few wanted words are hashed and the many known ones run past them, which is cheaper than the reverse.
         met = pc.index_in(self._words, value_set=wanted.dictionary)
         places = np.full(len(wanted.dictionary), -1)
         places[met.drop_null()] = pc.indices_nonzero(met.is_valid())
