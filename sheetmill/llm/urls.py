@@ -2,6 +2,9 @@
 
 One Markov model is counted from the accepted URLs and one from the rejected. A URL's score is the difference of its
 log-likelihoods per character, and URLs that were kept out of the counts turn that into a probability.
+
+The models keep every gram. The frequent ones are broadcast and the others are fetched by a join, so the size of the
+models changes the plan and never a score.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from sheetmill.llm.linear import minimize, sigmoid
 from sheetmill.llm.sharing import broadcast
 from sheetmill.llm.words import positions_in_runs, text_slices
+from sheetmill.operators.joins import join_on
 from sheetmill.scratch import materialize
 
 # A gram is up to seven bytes behind a leading 1, which tells its length. The byte 255, which UTF-8 never uses, marks
@@ -34,6 +38,11 @@ ESCAPE_WEIGHT = 16
 CALIBRATION_FOLDS = 5
 SCORE_STEP = 0.002
 
+# Addresses fetch their rare grams in bundles of about this size. A gram that they all share is asked for once a bundle.
+BUNDLE_BYTES = 2**14
+
+SIDES = ("accepted", "rejected")
+
 
 class Rule(NamedTuple):
     """The `verdict`, allow or block, for URLs on `host` or a subdomain whose path starts with `path`."""
@@ -77,84 +86,161 @@ def _grams(addresses: list[bytes], order: int) -> Iterator[np.ndarray]:
         yield (packed | 1 << 8 * (back + 1)) * (back <= position + 1)
 
 
-def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), default)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], default)
+def _context_keys(grams: np.ndarray) -> np.ndarray:
+    return -(grams >> 8)
+
 
+class Weights(NamedTuple):
+    """A part of both Markov models: sorted `keys`, each with a row of `values` in the order of `SIDES`.
 
-class MarkovModel(NamedTuple):
-    """Witten-Bell smoothing: a byte's probability is its gram's `share` plus its context's `escape` times its
-    probability after the next shorter context. An unknown context is skipped, so the order varies from byte to byte.
+    A positive key is a gram and has its shares. A negative key is a context and has its escapes.
     """
 
-    grams: np.ndarray
-    share: np.ndarray
-    escape: np.ndarray
+    keys: np.ndarray
+    values: np.ndarray
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the `wanted` keys are here, and the values of those."""
+        if not len(self.keys):
+            return np.zeros(len(wanted), bool), self.values
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        found = self.keys[at] == wanted
+        return found, self.values[at[found]]
+
+
+def _weights(columns: Sequence[pa.Array | pa.ChunkedArray]) -> Weights:
+    keys, *sides = map(np.asarray, columns)
+    ascending = np.argsort(keys)
+    return Weights(keys[ascending], np.stack(sides, axis=1)[ascending])
 
-    def log_likelihood(self, addresses: list[bytes], order: int) -> np.ndarray:
-        """The mean logarithm of the probability of each address's bytes and its end."""
-        lengths = np.array([len(address) + 1 for address in addresses], np.int64)
-        chance, contexts = np.full(lengths.sum(), 1 / 256), self.grams >> 8
-        for grams in _grams(addresses, order):
-            chance *= _looked_up(contexts, self.escape, grams >> 8, 1)
-            chance += _looked_up(self.grams, self.share, grams, 0)
-        return np.add.reduceat(np.log(chance), np.cumsum(lengths) - lengths) / lengths
+
+def _looked_up(parts: Sequence[Weights], wanted: np.ndarray, default: float) -> np.ndarray:
+    result = np.full((len(wanted), len(SIDES)), default)
+    for part in parts:
+        found, values = part.find(wanted)
+        result[found] = values
+    return result
+
+
+def _log_ratios(addresses: list[bytes], order: int, *parts: Weights) -> np.ndarray:
+    """For each address, the mean logarithm of the probability of its bytes and its end: rejected minus accepted.
+
+    Witten-Bell smoothing: a byte's probability is its gram's share plus its context's escape times its probability
+    after the next shorter context. An unknown context is skipped, so the order varies from byte to byte.
+    """
+    lengths = np.array([len(address) + 1 for address in addresses], np.int64)
+    chance = np.full((lengths.sum(), len(SIDES)), 1 / 256)
+    for grams in _grams(addresses, order):
+        chance *= _looked_up(parts, _context_keys(grams), 1.0)
+        chance += _looked_up(parts, grams, 0.0)
+    accepted, rejected = (np.add.reduceat(side, np.cumsum(lengths) - lengths) / lengths for side in np.log(chance).T)
+    return rejected - accepted
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Both Markov models, and the line that maps a score to the logit of rejection."""
+    """Both Markov models, and the line that maps a score to the logit of rejection.
+
+    Weights that are not among the `frequent` ones are in the table `rare`, which lasts until the application ends.
+    """
 
-    accepted: MarkovModel
-    rejected: MarkovModel
+    frequent: Weights
+    rare: DataFrame | None
     order: int
+    knows_both: bool
     slope: float = 0.0
     intercept: float = -np.inf
 
 
-def _score(pages: DataFrame, model: UrlModel, address: Column) -> Column:
-    shared = broadcast(pages.sparkSession, model)
+def _score_in_place(rows: DataFrame, model: UrlModel, address: Column) -> DataFrame:
+    frequent, order = broadcast(rows.sparkSession, model.frequent), model.order
 
     @F.arrow_udf("double")
     def scored(addresses: pa.Array) -> pa.Array:
-        own = shared.value
-        parts = (
-            own.rejected.log_likelihood(some, own.order) - own.accepted.log_likelihood(some, own.order)
-            for _, some in text_slices(addresses)
-        )
+        parts = (_log_ratios(some, order, frequent.value) for _, some in text_slices(addresses))
         return pa.array(np.concatenate([*parts]))
 
-    return scored(address)
+    return rows.withColumn("score", scored(address))
+
+
+def _score_by_join(rows: DataFrame, model: UrlModel, address: Column) -> DataFrame:
+    """Score each distinct address once, in a bundle that has fetched the rare weights which its addresses need."""
+    frequent, order = broadcast(rows.sparkSession, model.frequent), model.order
+
+    def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bundle, addresses in zip(batch["bundle"].to_pylist(), batch["addresses"]):
+                grams = np.concatenate([*_grams(addresses.as_py(), order)])
+                keys = np.union1d(grams, _context_keys(grams))
+                keys = keys[~frequent.value.find(keys)[0] & (keys != 0)]
+                yield pa.record_batch({"bundle": np.full(len(keys), bundle), "key": keys})
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for addresses, rare in zip(batch["addresses"], batch["rare"]):
+                own = [_weights(rare.values.flatten())] if rare.is_valid else []
+                ratios = _log_ratios(addresses.as_py(), order, frequent.value, *own)
+                yield pa.record_batch({"_address": pa.array(addresses.as_py(), pa.binary()), "_score": ratios})
+
+    keyed = rows.withColumn("_address", address.cast("binary"))
+    size = keyed.agg(F.sum(F.length("_address") + 1)).first()[0] or 0
+    bundle = F.pmod(F.hash("_address"), F.lit(size // BUNDLE_BYTES + 1)).cast("long").alias("bundle")
+    bundles = materialize(keyed.groupBy(bundle).agg(F.collect_set("_address").alias("addresses")), "url-bundles")
+    fetched = join_on(bundles.mapInArrow(missing, "bundle long, key long"), model.rare, "key")
+    gathered = fetched.groupBy("bundle").agg(F.collect_list(F.struct("key", *SIDES)).alias("rare"))
+    scores = bundles.join(gathered.hint("merge"), "bundle", "left").mapInArrow(scored, "_address binary, _score double")
+    joined = join_on(keyed, materialize(scores, "url-scores"), "_address", "left")
+    return joined.withColumn("score", F.col("_score")).drop("_address", "_score")
+
+
+def _with_score(rows: DataFrame, model: UrlModel, address: Column) -> DataFrame:
+    return (_score_in_place if model.rare is None else _score_by_join)(rows, model, address)
+
+
+def _smoothed(counts: DataFrame) -> DataFrame:
+    """From each gram's count on either side to the rows of `Weights`, each with its number `n` of sightings."""
+    contexts = counts.groupBy(F.shiftright("gram", 8).alias("context")).agg(
+        F.collect_list(F.struct("gram", *SIDES)).alias("followers"),
+        *(F.sum(side).alias(side) for side in SIDES),
+        *(F.expr(f"greatest(sum({side}) + {ESCAPE_WEIGHT} * count_if({side} > 0), 1) {side}_mass") for side in SIDES),
+    )
+
+    def shares(one: Column) -> Column:
+        values = ((one[side] / F.col(f"{side}_mass")).alias(side) for side in SIDES)
+        return F.struct(one.gram.alias("key"), (one.accepted + one.rejected).alias("n"), *values)
+
+    escapes = (F.expr(f"1 - {side} / {side}_mass AS {side}") for side in SIDES)
+    context = F.struct(F.expr("-context AS key"), F.expr("accepted + rejected AS n"), *escapes)
+    return contexts.select(F.inline(F.array_append(F.transform("followers", shares), context)))
 
 
 def _count_models(examples: DataFrame, order: int, max_grams: int) -> UrlModel:
-    """Count the grams of all examples. Beyond `max_grams` the rarest are pruned, and their share goes to the escape."""
+    """Count the grams of all examples. At most `max_grams` weights are collected, and the rarer ones stay a table."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rejected in (False, True):
                 for _, some in text_slices(batch["address"].filter(np.asarray(batch["rejected"]) == rejected)):
                     grams, counts = np.unique(np.concatenate([*_grams(some, order)]), return_counts=True)
-                    yield pa.record_batch({"rejected": np.full(len(grams), rejected), "gram": grams, "n": counts})
+                    yield pa.record_batch([grams, counts * (not rejected), counts * rejected], ["gram", *SIDES])
 
-    partial = examples.mapInArrow(counted, "rejected boolean, gram long, n long").where("gram > 0")
-    counts = materialize(partial.groupBy("rejected", "gram").agg(F.sum("n").alias("n")), "url-grams")
-    by_size = sorted(counts.groupBy(F.length(F.bin("n"))).count().collect(), reverse=True)
-    pruned = [digits for (digits, _), held in zip(by_size, accumulate(n for _, n in by_size)) if held > max_grams]
-    kept, context = f"n >= {2 ** max(pruned, default=0)}", "OVER (PARTITION BY rejected, shiftright(gram, 8))"
-    mass = f"sum(n + {ESCAPE_WEIGHT}) {context}"
-    smoothed = counts.selectExpr("*", f"n / {mass} AS share", f"1 - sum(IF({kept}, n, 0)) {context} / {mass} AS escape")
-    table = smoothed.where(kept).drop("n").toArrow().sort_by("gram")
-    sides = (table.filter(table["rejected"].to_numpy() == rejected) for rejected in (False, True))
-    return UrlModel(*(MarkovModel(*(column.to_numpy() for column in side.columns[1:])) for side in sides), order)
+    partial = examples.mapInArrow(counted, "gram long, accepted long, rejected long").where("gram > 0")
+    counts = partial.groupBy("gram").agg(*(F.sum(side).alias(side) for side in SIDES))
+    table = materialize(_smoothed(counts), "url-grams")
+    seen = (F.expr(f"any(key > 0 AND {side} > 0) AS {side}") for side in SIDES)
+    bands = table.groupBy(F.length(F.bin("n")).alias("digits")).agg(F.count("*").alias("size"), *seen).collect()
+    bands.sort(reverse=True)
+    beyond = [band.digits for band, held in zip(bands, accumulate(band.size for band in bands)) if held > max_grams]
+    is_frequent = F.col("n") >= 2 ** max(beyond, default=0)
+    frequent, rare = (table.where(chosen).select("key", *SIDES) for chosen in (is_frequent, ~is_frequent))
+    knows_both = all(any(band[side] for band in bands) for side in SIDES)
+    return UrlModel(_weights(frequent.toArrow().columns), rare if beyond else None, order, knows_both)
 
 
 def _calibrated(model: UrlModel, held_out: DataFrame) -> UrlModel:
     """Platt's scaling, fitted to a histogram of all held-out scores. With too few of them, the score's sign decides."""
-    step = F.round(_score(held_out, model, F.col("address")) / SCORE_STEP).alias("step")
-    histogram = held_out.select(step, "rejected").groupBy("step").agg(F.count_if("rejected"), F.count("*"))
+    scored, step = _with_score(held_out, model, F.col("address")), F.round(F.col("score") / SCORE_STEP).alias("step")
+    histogram = scored.select(step, "rejected").groupBy("step").agg(F.count_if("rejected"), F.count("*"))
     steps, rejected, seen = np.array(sorted(histogram.collect()), float).reshape(-1, 3).T
     if not 0 < rejected.sum() < seen.sum():
         return replace(model, slope=1.0, intercept=0.0)
@@ -173,6 +259,7 @@ def fit_url_model(judged: DataFrame, order: int = 5, max_grams: int = 2_000_000)
     """Learn from every row (`url`, `verdict`) whose verdict is allow or block, by its host and path.
 
     One address in five is held out to calibrate. Without examples of both verdicts the model allows everything.
+    `max_grams` bounds how many grams and contexts are broadcast; no result depends on it.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}, not {order}")
@@ -180,8 +267,7 @@ def fit_url_model(judged: DataFrame, order: int = 5, max_grams: int = 2_000_000)
     examples = decided.select(F.concat(*_host_and_path()).alias("address"), F.expr("verdict = 'block' AS rejected"))
     held_out = F.pmod(F.xxhash64("address"), F.lit(CALIBRATION_FOLDS)) == 0
     model = _count_models(examples.where(~held_out), order, max_grams)
-    knows_both = len(model.accepted.grams) and len(model.rejected.grams)
-    return _calibrated(model, examples.where(held_out)) if knows_both else model
+    return _calibrated(model, examples.where(held_out)) if model.knows_both else model
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, confidence: float = 0.5) -> DataFrame:
@@ -191,7 +277,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, confid
     empty address. Equal URLs get equal results, whatever their length. Columns of the six names are replaced and
     others kept; an empty table gives no rows.
     """
-    scored = apply_rules(pages, rules).withColumn("score", _score(pages, model, F.concat("host", "path")))
+    scored = _with_score(apply_rules(pages, rules), model, F.concat("host", "path"))
     probability = 1 / (1 + F.exp(-(F.col("score") * model.slope + model.intercept)))
     verdict = F.coalesce("verdict", F.when(probability > confidence, "block").otherwise("allow"))
     return scored.withColumns({"block_probability": probability, "verdict": verdict})

@@ -29,7 +29,7 @@ PARSED = {
 }
 
 
-def plain_log_likelihood(examples: list[bytes], address: bytes, order: int, min_count: int) -> float:
+def plain_log_likelihood(examples: list[bytes], address: bytes, order: int) -> float:
     def steps(text: bytes):
         marked = b"\xff" + text + b"\xff"
         for at in range(1, len(marked)):
@@ -42,9 +42,8 @@ def plain_log_likelihood(examples: list[bytes], address: bytes, order: int, min_
     for contexts, symbol in steps(address):
         chance = 1 / 256
         for seen in filter(None, map(followers.get, contexts)):
-            kept = Counter({one: n for one, n in seen.items() if n >= min_count})
             mass = seen.total() + urls.ESCAPE_WEIGHT * len(seen)
-            chance = (kept[symbol] + (mass - kept.total()) * chance) / mass
+            chance = (seen[symbol] + (mass - seen.total()) * chance) / mass
         total += math.log(chance)
     return total / (len(address) + 1)
 
@@ -70,13 +69,25 @@ def test_hosts_paths_and_the_longest_rule(spark):
     assert_rows(judged, [(url, *parts) for url, parts in PARSED.items()])
 
 
-@pytest.mark.parametrize(("order", "max_grams", "min_count"), [(7, 1000, 1), (3, 1000, 1), (3, 25, 4)])
-def test_likelihoods_match_plain_counting(spark, order, max_grams, min_count):
+@pytest.mark.parametrize(("order", "max_grams"), [(7, 1000), (3, 1000), (3, 25), (7, 0)])
+def test_likelihoods_match_plain_counting(spark, order, max_grams):
     examples, asked = ["ab.c/"] * 4 + ["qrstu/é", "qrstu/é", "", "b"], [b"ab.c/", b"", "qré?".encode(), b"abab.c/b"]
     frame = spark.createDataFrame([(address, True) for address in examples], "address string, rejected boolean")
-    counted = urls._count_models(frame, order, max_grams).rejected
-    expected = [plain_log_likelihood([*map(str.encode, examples)], address, order, min_count) for address in asked]
-    assert len(counted.grams) <= max_grams and counted.log_likelihood(asked, order) == pytest.approx(expected)
+    counted = urls._count_models(frame, order, max_grams)
+    rows = spark.createDataFrame([(address.decode(),) for address in asked], "address string")
+    scores = {address.encode(): score for address, score in urls._with_score(rows, counted, rows.address).collect()}
+    # The accepted side has seen nothing, so it gives each byte one chance in 256.
+    expected = {one: plain_log_likelihood([*map(str.encode, examples)], one, order) + math.log(256) for one in asked}
+    assert len(counted.frequent.keys) <= max_grams and scores == pytest.approx(expected)
+
+
+def test_the_size_of_the_broadcast_changes_no_result(spark, model, large_input):
+    examples = spark.createDataFrame(made_up(4000, 1), "url string, verdict string")
+    odd = [None, "", "http://é.test/😀", *["http://casino.test/"] * 3, "http://" + "garden-" * 9000]
+    rows = [(url, 0, "kept") for url in [*odd, *(url for url, _ in made_up(2000, 4))]]
+    pages = spark.createDataFrame(rows, "url string, score int, key string")
+    whole, joined = (urls.filter_urls(pages, [], one) for one in (model, urls.fit_url_model(examples, max_grams=300)))
+    assert joined.columns == whole.columns and Counter(joined.collect()) == Counter(whole.collect())
 
 
 def test_unseen_urls_are_judged_well_and_with_honest_probabilities(spark, model):
