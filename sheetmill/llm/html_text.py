@@ -2,7 +2,10 @@
 
 The first pass judges each block alone, by its length, link density and stop-word density. The second lets blocks that
 say too little about themselves follow their nearest decided neighbours. The scheme is that of Pomikálek, "Removing
-Boilerplate and Duplicate Content from Web Corpora", with a page's own markup as further evidence where it has any.
+Boilerplate and Duplicate Content from Web Corpora".
+
+Markup comes first where a page has any: it removes furniture and selects the article. Within an article the first pass
+rejects a block only for its links, never for its length or its lack of stop words.
 """
 
 from __future__ import annotations
