@@ -9,7 +9,7 @@ from __future__ import annotations
 import operator
 from codecs import BOM_UTF32_BE
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 from statistics import NormalDist
@@ -44,8 +44,32 @@ class RandomnessRule:
 
     @property
     def pattern(self) -> str:
-        """Matches the tokens that are tested."""
-        return f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{max(self.min_length, 2)},}}"
+        """Matches the runs that are long enough to hold a key."""
+        return self._runs_with("+/_-")
+
+    def _runs_with(self, signs: str, ahead: str = "") -> str:
+        return f"(?<![A-Za-z0-9{signs}]){ahead}[A-Za-z0-9{signs}]{{{max(self.min_length, 2)},}}"
+
+    def tokens(self, text: Column) -> Column:
+        """What is tested in a text, with its places: each run that fits an encoding, and the long parts of any other.
+
+        Such a run has signs of both base64 alphabets, and either pair may belong to a key or set one apart. So it is
+        split at one pair, at the other, and at both. The parts may overlap.
+        """
+        # A part without a sign is left to the split at both pairs, so that none is listed twice.
+        splits = [*(self._runs_with(pair, f"(?=[A-Za-z0-9]*+[{pair}])") for pair in ("+/", "_-")), self._runs_with("")]
+
+        def is_mixed(run: Column) -> Column:
+            return infer_encoding(run).isNull()
+
+        def blanked(gap: Column, run: Column) -> Column:
+            return F.concat_ws("", gap, F.when(is_mixed(run), run).otherwise(F.repeat(F.lit(" "), F.length(run))))
+
+        # With spaces for all other runs, the parts keep their places in the text.
+        runs, gaps = F.regexp_extract_all(text, F.lit(self.pattern), 0), F.split(text, self.pattern)
+        only_mixed = F.when(F.exists(runs, is_mixed), F.array_join(F.zip_with(gaps, runs, blanked), ""))
+        parts = let(only_mixed, lambda rest: F.concat(*(_matches(rest, split) for split in splits)))
+        return F.concat(F.filter(_matches(text, self.pattern), lambda run: ~is_mixed(run.match)), parts)
 
     def rate(self, token: Column) -> Column:
         """A token's `stratum`, which is its encoding and band of length, and its deviate in `steps`; or nulls."""
@@ -65,7 +89,7 @@ def discovery_thresholds(docs: DataFrame, rule: RandomnessRule = RandomnessRule(
     All tokens of all texts are counted. Strata are controlled apart, so the many short words of a corpus do not raise
     the bar for long keys, and long keys do not lower it for words.
     """
-    tokens = docs.select(F.explode_outer(F.regexp_extract_all("text", F.lit(rule.pattern), 0)).alias("token"))
+    tokens = docs.select(F.explode_outer(rule.tokens(F.col("text")).match).alias("token"))
     rated = tokens.where("token IS NOT NULL").select(F.inline_outer(F.array(rule.rate(F.col("token")))))
     histograms = defaultdict(dict)
     for stratum, steps, count in rated.where("stratum IS NOT NULL").groupBy("stratum", "steps").count().collect():
@@ -78,7 +102,7 @@ def discovery_thresholds(docs: DataFrame, rule: RandomnessRule = RandomnessRule(
     return thresholds
 
 
-def _matches(text: Column, pattern: str) -> Column:
+def _matches(text: Column, pattern: Column | str) -> Column:
     """The leftmost matches that do not overlap. Their places follow from their lengths and those of the gaps."""
 
     def placed(found: Column) -> Column:
@@ -90,10 +114,24 @@ def _matches(text: Column, pattern: str) -> Column:
     return let(every, lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(F.array().cast(_FOUND)))
 
 
+def _merged(found: Column) -> Column:
+    """One `start` and `end` for each stretch that overlapping matches cover."""
+
+    def stretches(bounds: Column) -> Column:
+        # With starts and ends sorted apart, a stretch ends wherever the next start does not lie before an end.
+        starts, ends = bounds[0], bounds[1]
+        firsts = F.filter(starts, lambda start, at: start >= F.coalesce(F.get(ends, at - 1), start))
+        lasts = F.filter(ends, lambda end, at: end <= F.coalesce(F.get(starts, at + 1), end))
+        return F.zip_with(firsts, lasts, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+    return let(found, lambda spans: let(F.array(F.sort_array(spans.start), F.sort_array(spans.end)), stretches))
+
+
 def secret_spans(text: Column, thresholds: Mapping[str, int], rule: RandomnessRule = RandomnessRule()) -> Column:
     """The secrets of a text as structs of `kind`, `start` and `end`, by start and then in the order of `KINDS`.
 
     Places count code points from 0 and `end` is exclusive. An assignment's span includes the name that is assigned to.
+    Random tokens that overlap give one span.
     """
     bars = F.map_from_arrays(F.lit(["", *thresholds]), F.lit([-STEPS - 1, *thresholds.values()]))
 
@@ -103,8 +141,7 @@ def secret_spans(text: Column, thresholds: Mapping[str, int], rule: RandomnessRu
     def is_random(match: Column) -> Column:
         return let(rule.rate(match), lambda rated: rated.steps <= F.try_element_at(bars, rated.stratum))
 
-    def of_kind(kind: str, pattern: str, accepts: Callable[[Column], Column]) -> Column:
-        kept = F.filter(_matches(text, pattern), lambda one: accepts(one.match))
+    def of_kind(kind: str, kept: Column) -> Column:
         order = F.lit(KINDS.index(kind)).alias("order")
         return F.transform(kept, lambda one: F.struct(one.start.alias("start"), order, one.end.alias("end")))
 
@@ -112,10 +149,10 @@ def secret_spans(text: Column, thresholds: Mapping[str, int], rule: RandomnessRu
         return F.struct(F.lit(list(KINDS))[one.order].alias("kind"), one.start.alias("start"), one.end.alias("end"))
 
     found = F.concat(
-        of_kind("assign", ASSIGNMENT, has_value),
-        of_kind("access", ACCESS_KEY, F.isnotnull),
-        of_kind("hex", LONG_HEX, F.isnotnull),
-        of_kind("random", rule.pattern, is_random),
+        of_kind("assign", F.filter(_matches(text, ASSIGNMENT), lambda one: has_value(one.match))),
+        of_kind("access", _matches(text, ACCESS_KEY)),
+        of_kind("hex", _matches(text, LONG_HEX)),
+        of_kind("random", _merged(F.filter(rule.tokens(text), lambda one: is_random(one.match)))),
     )
     return F.transform(F.sort_array(found), named)
 
