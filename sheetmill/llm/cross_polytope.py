@@ -77,16 +77,16 @@ class CrossPolytopes:
         return axes[..., 0] * 2 * self.width + axes[..., 1]
 
     def probes(self, query: np.ndarray, count: int) -> np.ndarray:
-        """For each table, the `count` buckets whose two axes together are closest to the query, closest first."""
-        closeness = self.closeness(query[None])[0]
+        """For each table, the `count` buckets whose two axes together are closest to the query; ties by number."""
+        closeness = self.closeness(query[None])[0].astype(float)
         axes = np.argsort(-closeness, axis=2, kind="stable")
         ranked = np.take_along_axis(closeness, axes, 2)
         # The pair of the ith and the jth closest axes comes after i * j - 1 others, so few pairs need to be weighed.
         partners = np.minimum(count // np.arange(1, 2 * self.width + 1), 2 * self.width)
         first, second = np.repeat(np.arange(2 * self.width), partners), positions_in_runs(partners)
-        best = np.argsort(-(ranked[:, 0, first] + ranked[:, 1, second]), axis=1)[:, :count]
-        table = np.arange(self.tables)[:, None]
-        return axes[table, 0, first[best]] * 2 * self.width + axes[table, 1, second[best]]
+        buckets = axes[:, 0, first] * 2 * self.width + axes[:, 1, second]
+        best = np.lexsort((buckets, -(ranked[:, 0, first] + ranked[:, 1, second])))[:, :count]
+        return np.take_along_axis(buckets, best, 1)
 
 
 @dataclass(frozen=True)

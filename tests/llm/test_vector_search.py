@@ -88,12 +88,13 @@ def test_the_fast_transform_is_the_hadamard_matrix():
     assert np.array_equal(cross_polytope.hadamard(np.eye(8)), np.kron(pair, np.kron(pair, pair)))
 
 
-def test_probes_start_at_the_own_bucket_and_follow_closeness():
-    hashes, vector = CrossPolytopes(dimension=20, tables=3), clustered(1, 20, 1)
+@pytest.mark.parametrize("vector", [clustered(1, 20, 1), np.eye(1, 20)], ids=["few ties", "many ties"])
+def test_probes_start_at_the_own_bucket_and_follow_closeness(vector):
+    hashes = CrossPolytopes(dimension=20, tables=3)
     probes = hashes.probes(vector[0], 40)
     assert np.array_equal(probes[:, 0], hashes.codes(1e200 * vector)[0])
-    for (first, second), own in zip(hashes.closeness(vector)[0], probes):
-        assert np.array_equal(own, np.argsort(-np.add.outer(first, second), axis=None)[:40])
+    for (first, second), own in zip(hashes.closeness(vector)[0].astype(float), probes):
+        assert np.array_equal(own, np.argsort(-np.add.outer(first, second), axis=None, kind="stable")[:40])
 
 
 def test_hashing_reaches_its_recall_with_few_probes_on_clusters(spark):
