@@ -7,101 +7,52 @@ is that of Pouransari et al., "Dataset Decomposition".
 
 from __future__ import annotations
 
-import os
-import re
-import struct
 from collections.abc import Iterator
-from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from sheetmill.llm.sharing import broadcast
-from sheetmill.llm.words import row_slices
+from sheetmill.llm.token_ids import ID_TYPE, Encoder, Ids
+from sheetmill.llm.words import positions_in_runs, row_slices
 
-ID_BYTES = 4
-SLICE_BYTES = 3 * 2**20
-REMEMBERED_BYTES = 48 * 2**20
-
-CLOSING_MARKS = '!"#$%&)*,.:;?]'
+SLICE_BYTES = 2**18
 
 # Each bucket is numbered in this many strands, so that no task sees more than a sliver of it.
 STRANDS = 65_536
 BUCKET_SHIFT = 48
 
-_PIECE = pa.schema(
-    {"doc_id": pa.int64(), "start": pa.int64(), "length": pa.int64(), "doc_tokens": pa.int64(), "ids": pa.binary()}
-)
-
-
-def _as_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
 
-def _plain_forms(words: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """Each word of letters in lower case, and the marks that close it; any other word as it is, and nothing."""
-    letters = pc.ascii_rtrim(words, CLOSING_MARKS)
-    plain = pc.utf8_is_alpha(letters)
-    marks = pc.replace_substring_regex(words, f"^[^{re.escape(CLOSING_MARKS)}]+", "")
-    return pc.if_else(plain, pc.ascii_lower(letters), words), pc.if_else(plain, marks, "")
+def piece_lengths(tokens: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each count of `tokens`, how many pieces it has; and all their lengths, count after count.
 
-
-class Encoder:
-    """Texts to token ids, as little-endian unsigned 32-bit numbers, by a file of the `tokenizers` library.
-
-    A relative `file` lies in `folder`, by default the one that `TOKENIZER_DIR` names. It is read where the job is
-    started and sent to the executors. Set `by_word` only for a tokenizer that ignores white space and case, and that
-    parts punctuation from letters. A text's ids are then those of its words, and each worker remembers the words that
-    it has met, which is several times faster.
+    They are the fewest powers of two up to `max_length` that add up to the count, longest first.
     """
-
-    def __init__(self, file: str, folder: str | None = None, by_word: bool = False) -> None:
-        folder = os.environ.get("TOKENIZER_DIR", "") if folder is None else folder
-        self._tokenizer, self._by_word = Tokenizer.from_file(os.path.join(folder, file)), by_word
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text, without special tokens; none for null."""
-        texts, nothing = texts.cast(pa.large_string()).fill_null(""), pa.scalar(b"", pa.large_binary())
-        if not self._by_word:
-            return self._tokenize(texts)
-        split = pc.ascii_split_whitespace(texts)
-        words = split.values.dictionary_encode()
-        parts = self._recall(pa.concat_arrays(_plain_forms(words.dictionary)))
-        ids = pc.binary_join_element_wise(parts[: len(parts) // 2], parts[len(parts) // 2 :], nothing)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), nothing)
-
-    def _recall(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
-            self._words, self._ids = self._words[:0], self._ids[:0]
-        wanted = words.dictionary_encode()
-        # The few wanted words are hashed and the many known ones run past them, which is cheaper than the reverse.
-        met = pc.index_in(self._words, value_set=wanted.dictionary)
-        places = np.full(len(wanted.dictionary), -1)
-        places[met.drop_null()] = pc.indices_nonzero(met.is_valid())
-        new = wanted.dictionary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
-        return self._ids.take(places[wanted.indices])
-
-    def _tokenize(self, texts: pa.Array) -> pa.Array:
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        encoded = (one for rows in row_slices(texts, 2**16) for one in encode(texts[rows].to_pylist()))
-        return pa.array([_as_bytes(one.ids) for one in encoded], pa.large_binary())
-
-
-def piece_lengths(tokens: int, max_length: int) -> list[int]:
-    """The fewest powers of two up to `max_length` that add up to `tokens`, longest first."""
-    full, rest = divmod(tokens, max_length)
-    return [max_length] * full + [1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
+    powers = max_length >> np.arange(max_length.bit_length())
+    digits = tokens[:, None] // powers
+    digits[:, 1:] &= 1
+    return digits.sum(axis=1), np.repeat(np.tile(powers, len(tokens)), digits.ravel())
+
+
+def _pieces(doc_ids: pa.Array, ids: Ids, end_id: int, max_length: int) -> pa.RecordBatch:
+    """The pieces of some documents. They follow each other without a gap, so cutting only sets offsets."""
+    closed, tokens = np.insert(ids.values, np.cumsum(ids.counts), end_id), ids.counts + 1
+    pieces, lengths = piece_lengths(tokens, max_length)
+    edges = np.concatenate([[0], np.cumsum(lengths)])
+    offsets = pa.py_buffer(edges * ID_TYPE.itemsize)
+    cut = pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, offsets, pa.py_buffer(closed)])
+    firsts = np.arange(len(lengths)) - positions_in_runs(pieces)
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(np.repeat(np.arange(len(tokens)), pieces)),
+            "start": edges[:-1] - edges[firsts],
+            "length": lengths,
+            "doc_tokens": np.repeat(tokens, pieces),
+            "ids": cut.cast(pa.binary()),
+        }
+    )
 
 
 def decompose(docs: DataFrame, encoder: Encoder, end_id: int, max_length: int = 4096) -> DataFrame:
@@ -114,24 +65,12 @@ def decompose(docs: DataFrame, encoder: Encoder, end_id: int, max_length: int =
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"max_length must be a power of two, not {max_length}")
     # A broadcast value stays in its worker from task to task, and with it the words that it remembers.
-    shared, end = broadcast(docs.sparkSession, encoder), _as_bytes([end_id])
-
-    def pieces(doc_id: int | None, ids: bytes) -> Iterator[tuple]:
-        start, tokens = 0, len(ids) // ID_BYTES
-        for length in piece_lengths(tokens, max_length):
-            yield doc_id, start, length, tokens, ids[start * ID_BYTES : (start + length) * ID_BYTES]
-            start += length
+    shared = broadcast(docs.sparkSession, encoder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for batch in batches:
             for rows in row_slices(batch["text"], SLICE_BYTES):
-                closed = (ids.as_py() + end for ids in shared.value.encode(batch["text"][rows]))
-                found = list(chain.from_iterable(map(pieces, batch["doc_id"][rows].to_pylist(), closed)))
-                yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_PIECE)))
-                # Arrow would hold on to the most memory that it ever needed, in every worker of the executor.
-                pa.default_memory_pool().release_unused()
+                yield _pieces(batch["doc_id"][rows], shared.value.encode(batch["text"][rows]), end_id, max_length)
 
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
     return docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text").mapInArrow(cut, schema)

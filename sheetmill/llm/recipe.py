@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from sheetmill.llm import mixing
-from sheetmill.llm.packing import Encoder
+from sheetmill.llm.token_ids import Encoder
 from sheetmill.llm.urls import Rule
 
 LOWEST_KEPT_GRADE = 1

@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 import os
+import random
 import struct
+import sys
+import tracemalloc
+import unicodedata
 import zlib
 from collections import defaultdict
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sheetmill.llm import packing, queries, recipe
+from sheetmill.llm.token_ids import CLOSING_MARKS, Encoder
 from tests.support.compare import assert_rows
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="set TOKENIZER_DIR to the vocabularies")
 
-FRAGMENTS = [*" \n\x0b\x1c\x85\xa0'sSJΣİ7!.]é😀", "\N{COMBINING CARON}", "<|endoftext|>", "word"]
+FRAGMENTS = [*" \n\x0b\x1c\x85\xa0'sSJΣİ7!.]é😀", "\N{COMBINING CARON}", "<|endoftext|>", "word", "\0", "x" * 23]
 
 
 @pytest.fixture(scope="module")
@@ -39,25 +45,56 @@ def encoder():
     return recipe.encoder()
 
 
+def encoded(encoder: Encoder, texts: list[str]) -> list[bytes]:
+    ids = encoder.encode(pa.array(texts, pa.string()))
+    return [own.tobytes() for own in np.split(ids.values, np.cumsum(ids.counts))[:-1]]
+
+
 @pytest.mark.parametrize(("tokens", "lengths"), [(1, [1]), (8, [8]), (7, [4, 2, 1]), (21, [8, 8, 4, 1])])
 def test_lengths_follow_the_binary_digits(tokens, lengths):
-    assert packing.piece_lengths(tokens, 8) == lengths
+    pieces, found = packing.piece_lengths(np.array([tokens, 3]), 8)
+    assert (pieces.tolist(), found.tolist()) == ([len(lengths), 2], [*lengths, 2, 1])
 
 
+@settings(deadline=None)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), max_size=4))
+@example(texts=["İ!", "GELDİ.", "\0" * 24, "x" * 24 + "a " + "x" * 24 + "b"])
 def test_remembering_words_changes_no_id(encoder, plain_ids, texts):
-    assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == [plain_ids(text) for text in texts]
+    for _ in ("new", "remembered"):
+        assert encoded(encoder, texts) == [plain_ids(text) for text in texts]
+
+
+def test_no_character_changes_its_ids_beside_a_closing_mark(encoder, plain_ids):
+    """Characters that normalising can touch meet every mark; the others, which are mostly ideographs, one each."""
+    marks = CLOSING_MARKS.decode()
+    assigned = [one for one in map(chr, range(sys.maxunicode)) if unicodedata.category(one) not in ("Cn", "Co", "Cs")]
+    words = [f"{one}{marks[at % len(marks)]}" for at, one in enumerate(assigned)]
+    for one in assigned:
+        if one.isascii() or one.lower() != one or unicodedata.combining(one) or unicodedata.normalize("NFC", one) != one:
+            words += [f"{one}{mark} {one}a{mark}{one}" for mark in marks]
+    texts = [" ".join(words[at : at + 500]) for at in range(0, len(words), 500)]
+    assert [text for text, ids in zip(texts, encoded(encoder, texts)) if ids != plain_ids(text)] == []
+
+
+def test_words_that_share_a_slot_keep_their_own_ids(plain_ids):
+    forgetful = Encoder(recipe.TOKENIZER_FILE, by_word=True, slots=2)
+    for text in ("one two three", "three four", "one", "four one two", ""):
+        assert encoded(forgetful, [text]) == [plain_ids(text)]
 
 
-def test_a_full_memory_starts_afresh(plain_ids, monkeypatch):
-    monkeypatch.setattr(packing, "REMEMBERED_BYTES", 100)
-    forgetful = recipe.encoder()
-    for text in ("one two three", "three four", "one"):
-        assert forgetful.encode(pa.array([text])).to_pylist() == [plain_ids(text)]
+def test_memory_stays_flat_however_many_new_words_come():
+    fresh, chance, held = recipe.encoder(), random.Random(0), []
+    tracemalloc.start()
+    for _ in range(6):
+        fresh.encode(pa.array([" ".join("".join(chance.choices("etaoinshr", k=7)) for _ in range(5_000))]))
+        held.append(tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert max(held) - held[0] < 2**16 and peak < 40 * 2**20
 
 
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts():
-    spaced, broken = packing.Encoder("byte_bpe_50k.json").encode(pa.array(["a b", "a\nb"]))
+    spaced, broken = encoded(Encoder("byte_bpe_50k.json"), ["a b", "a\nb"])
     assert spaced != broken
 
 
