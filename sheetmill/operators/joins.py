@@ -18,6 +18,9 @@ from sheetmill.scratch import materialize
 PAIRS_PER_TILE = 65_536
 TASKS_PER_CORE = 16
 
+# Where no row finds more partners than this, a task's output is in proportion to its input, and Spark's splits are even.
+HARMLESS_FAN_OUT = 32
+
 # The most ids that are ever sent to every executor: some tens of megabytes.
 MAX_BROADCAST_IDS = 1_000_000
 
@@ -69,44 +72,66 @@ def is_hot() -> Column:
     return F.expr(f"right_rows > 1 AND double(left_rows) * right_rows > {PAIRS_PER_TILE}")
 
 
-def fan_out_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", counts: DataFrame | None = None
-) -> DataFrame:
-    """A left or inner `join_on` for keys that may repeat on both sides.
+def _hot_key_counts(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The stored `key_counts` of the hot keys, or None if a small right side alone shows that there are none."""
+    if fits_broadcast(right):
+        repeated = right.groupBy(*map(quoted, keys)).count().where(F.col("count") > HARMLESS_FAN_OUT)
+        if repeated.isEmpty():
+            return None
+        left = join_on(left, repeated, keys, "semi")
+    return materialize(key_counts(left, right, keys).where(is_hot()), "hot-keys")
 
-    Adaptive execution splits a join by the bytes that go in, and so misses a key whose few thousand rows on each
-    side make millions. Here both sides are counted, unless their stored `key_counts` are given, and the pairs of
-    such a key are cut into tiles: each side is dealt into parts, and every two parts meet in a task of their own.
-    """
-    if counts is None:
-        if fits_broadcast(right):
-            return join_on(left, right, keys, how)
-        counts = materialize(key_counts(left, right, keys).where(is_hot()), "hot-keys")
-    names, side = [quoted(key) for key in keys], math.isqrt(PAIRS_PER_TILE)
-    hot = counts.where(is_hot()).selectExpr(
-        *names,
-        f"ceil(left_rows / greatest({side}, {PAIRS_PER_TILE} / right_rows)) AS _left_parts",
-        f"ceil(right_rows / greatest({side}, {PAIRS_PER_TILE} / left_rows)) AS _right_parts",
-    )
-    hot_keys, tiles = hot.selectExpr("count(*)", "sum(_left_parts * _right_parts)").first()
-    if not hot_keys:
-        return join_on(left, right, keys, how)
-    hot = F.broadcast(hot) if hot_keys <= MAX_BROADCAST_IDS else hot
-    tasks = min(tiles, TASKS_PER_CORE * left.sparkSession.sparkContext.defaultParallelism)
+
+def _tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], hot: DataFrame, tasks: int) -> DataFrame:
+    """The pairs of the `hot` keys: each side is dealt into parts, and every two parts meet in one of the `tasks`."""
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         salt = F.xxhash64(*(quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)))
         dealt = join_on(rows, hot, keys).withColumn(f"{own}_part", F.pmod(salt, F.col(f"{own}_parts")))
         visiting = dealt.withColumn(f"{other}_part", F.expr(f"explode(sequence(0L, {other}_parts - 1))"))
         # Both sides need the very same type, or the join would cast its key and shuffle again.
-        tile = F.struct(*names, "_left_part", "_right_part").cast(hot.schema.toNullable()).alias("_tile")
+        tile = F.struct(*map(quoted, keys), "_left_part", "_right_part").cast(hot.schema.toNullable()).alias("_tile")
         # A key's tiles take turns over a fixed number of tasks. Spark would merge them again for their small input.
         turn = F.hash(*(tile[key] for key in keys)) + F.expr("_left_part * _right_parts + _right_part")
         task = F.pmod(turn, F.lit(tasks)).cast("int").alias("_task")
         return visiting.select(*map(quoted, rows.columns), tile, task).repartitionById(tasks, "_task")
 
-    place = ["_task", "_tile"]
-    paired = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").drop(*keys), place).drop(*place)
+    # Spark does not see how often a side is copied here, and would broadcast one that was small to begin with.
+    place, copies = ["_task", "_tile"], tiled(right, "_right", "_left").drop(*keys).hint("merge")
+    return tiled(left, "_left", "_right").join(copies, place).drop(*place)
+
+
+def fan_out_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", counts: DataFrame | None = None
+) -> DataFrame:
+    """A left or inner `join_on` for keys that may repeat on both sides.
+
+    Adaptive execution splits a join by the bytes that go in, and a broadcast join not at all. Both miss a key whose few
+    thousand rows on each side make millions. Here the keys are counted, unless their stored `key_counts` are given, and
+    such a key gets as many tasks as its output needs. If the right side is small, the key's left rows are dealt out and
+    meet a broadcast of its right rows. If it is not, or the left rows are too few to deal, the pairs are cut into tiles.
+    """
+    if (counts := _hot_key_counts(left, right, keys) if counts is None else counts) is None:
+        return join_on(left, right, keys, how)
+    side = math.isqrt(PAIRS_PER_TILE)
+    hot = counts.where(is_hot()).withColumns(
+        {
+            "_left_parts": F.expr(f"ceil(left_rows / greatest({side}, {PAIRS_PER_TILE} / right_rows))"),
+            "_right_parts": F.expr(f"ceil(right_rows / greatest({side}, {PAIRS_PER_TILE} / left_rows))"),
+        }
+    )
+    figures = "count(*)", "sum(_left_parts * _right_parts)", "sum(right_rows)", "max(right_rows)"
+    hot_keys, tiles, hot_rows, fan_out = hot.selectExpr(*figures).first()
+    if not hot_keys:
+        return join_on(left, right, keys, how)
+    hot = hot.select(*map(quoted, keys), "_left_parts", "_right_parts")
+    hot = F.broadcast(hot) if hot_keys <= MAX_BROADCAST_IDS else hot
+    tasks = min(tiles, TASKS_PER_CORE * left.sparkSession.sparkContext.defaultParallelism)
+    if fits_broadcast(right) and hot_rows <= MAX_BROADCAST_IDS and fan_out <= PAIRS_PER_TILE:
+        dealt = join_on(left, hot, keys, "semi").repartition(tasks)
+        paired = join_on(dealt, F.broadcast(join_on(right, hot, keys, "semi")), keys)
+    else:
+        paired = _tiled_join(left, right, keys, hot, tasks)
     return join_on(join_on(left, hot, keys, "anti"), join_on(right, hot, keys, "anti"), keys, how).union(paired)
 
 
@@ -147,3 +172,8 @@ def id_filter(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
 def narrowed_to(table: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of `table` that have one of a batch's `ids`. A large table is filtered where it is read."""
     return join_on(table, ids, ids.columns, "semi") if fits_broadcast(table) else id_filter(ids)(table)
+
+
+def pruned_to(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """A `table` that is about to be joined to a batch's `ids`: as it is if it is small, else `narrowed_to` them."""
+    return table if fits_broadcast(table) else id_filter(ids)(table)

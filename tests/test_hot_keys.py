@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetmill.operators import joins, search
+from sheetmill.operators.partitioning import SPREAD_SMALL_INPUTS
 from sheetmill.plans import named_queries
 from sheetmill.scratch import materialize
 from tests.support.compare import assert_rows
@@ -14,7 +15,11 @@ from tests.support.rows import book, line, rate
 
 QUERIES = named_queries()
 
-pytestmark = pytest.mark.usefixtures("large_input")
+
+@pytest.fixture(autouse=True, params=["-1", "10MB"], ids=["shuffled", "broadcast"])
+def unspread_input(request, settings):
+    """The side with the many rows counts as large, whether or not the other one can be broadcast."""
+    settings({SPREAD_SMALL_INPUTS: "false", "spark.sql.autoBroadcastJoinThreshold": request.param})
 
 
 def assert_spread(rows, total: int, *identity: str) -> None:
@@ -35,6 +40,23 @@ def test_pricing_a_key_that_both_sides_repeat(spark, tmp_path, name, lines, rate
     assert_spread(QUERIES[name](spark, folder), lines * rates, "row_idx", "rate_row")
 
 
+def test_twenty_million_rows_of_one_key_beside_ordinary_ones(spark):
+    lines = materialize(spark.range(4_100, numPartitions=1).selectExpr("IF(id < 4000, NULL, id) AS key", "id"), "lines")
+    card = materialize(spark.range(5_050, numPartitions=1).selectExpr("IF(id < 5000, NULL, id - 1000) AS key"), "card")
+    shares = joins.fan_out_join(lines, card, ["key"]).groupBy(F.spark_partition_id()).count()
+    total, largest = shares.agg(F.sum("count"), F.max("count")).first()
+    assert total == 4_000 * 5_000 + 100 > 10 * largest
+
+
+def test_a_small_card_without_much_repeated_keys_costs_the_lines_no_shuffle(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10MB"})
+    card = materialize(spark.range(100).selectExpr("id % 50 AS key"), "card")
+    # Reading a line would raise, so the lines cannot have been counted.
+    lines = spark.range(10**12).selectExpr("bigint(raise_error('read')) AS key")
+    plan = joins.fan_out_join(lines, card, ["key"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
+
+
 def test_many_questions_that_start_from_one_long_posting_list(spark):
     terms = "explode(concat(array('common'), transform(sequence(0, 199), n -> 'word' || n))) AS term"
     lists = materialize(spark.range(3000).selectExpr("1L AS patient_id", terms, "id AS doc_id", "1L AS tf"), "lists")
@@ -43,7 +65,7 @@ def test_many_questions_that_start_from_one_long_posting_list(spark):
 
 
 def test_null_foreign_keys_match_nothing_and_go_to_many_tasks(spark, settings):
-    settings({"spark.sql.adaptive.enabled": "false"})
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = materialize(spark.range(4000).selectExpr("id", "IF(id = 7, bigint(hash(1L)), NULL) AS parent"), "rows")
     table = spark.range(50).selectExpr("bigint(hash(id)) AS parent", "id AS found")
     joined = joins.look_up(rows, table, "parent", "id")
