@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetmill.errors import InvalidWorkbookError, SheetmillError
 from sheetmill.functions.aggregates import sums
 from sheetmill.jobs.workbook_ledger import WorkbookLedger
-from sheetmill.jobs.workbook_load import LoadOptions, audit_folder, describe_violation, load_folder
+from sheetmill.jobs.workbook_load import LoadOptions, audit_folder, describe_violation, load_folder, reconcile_workbooks
 from sheetmill.layout import DEFAULT_LAYOUT, Layout
 from sheetmill.operators.inspection import PREVIEW_ROWS
 from sheetmill.plans import named_queries
 from sheetmill.session import build_session
 from sheetmill.sinks.append import Target
+from sheetmill.sources.workbooks import list_workbooks
 
 ROWS_SHOWN = 50
 
@@ -46,6 +47,10 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show(ROWS_SHOWN, truncate=80)
 
 
+def _target(spark: SparkSession, arguments: argparse.Namespace, **settings: object) -> Target:
+    return Target(spark, arguments.target, arguments.format, dict(arguments.option), **settings)
+
+
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = LoadOptions(
         layout=arguments.layout,
@@ -58,9 +63,12 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
         flat=not arguments.nested,
         reuse_rows=not arguments.dry_run,
     )
-    addressed = arguments.target or arguments.option
-    target = Target(spark, arguments.target, arguments.format, dict(arguments.option)) if addressed else None
+    settings = {"partition_by": arguments.partition_by, "job_column": arguments.job_column}
+    target = _target(spark, arguments, **settings) if arguments.target or arguments.option else None
     result = load_folder(spark, arguments.workbooks, target, options)
+    if result.unmatched_rows:
+        for book, rows, keys in result.unmatched_report().orderBy("workbook_id").toLocalIterator():
+            print(f"  {book}: {rows} rows without a rate card row, first {json.dumps(keys)}", file=sys.stderr)
     figures = result.file_report().agg(*sums("row_count", "total_hours", "total_fees", "missing_rates")).first()
     counts = {"accepted": result.verdicts.accepted_count, "rejected": result.verdicts.rejected_count}
     receipt = asdict(result.receipt) if result.receipt else {}
@@ -75,7 +83,17 @@ def _sync(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _withdraw(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    Target(spark, arguments.target, arguments.format, dict(arguments.option)).withdraw(arguments.job_id)
+    _target(spark, arguments).withdraw(arguments.job_id)
+
+
+def _history(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _deliver(_target(spark, arguments).history().orderBy("number", ascending=False), arguments.output)
+
+
+def _reconcile(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    files, target = list_workbooks(spark, arguments.workbooks), _target(spark, arguments)
+    books = reconcile_workbooks(files, target, arguments.faults, arguments.layout, flat=not arguments.nested)
+    print(json.dumps(books.agg(*sums(*books.columns[1:])).first().asDict()))
 
 
 def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -95,20 +113,23 @@ def build_parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("load", help="validate and price workbooks, and append them to a table")
     sync = commands.add_parser("sync", help="load new and corrected workbooks into a ledger, each exactly once")
-    withdraw = commands.add_parser("withdraw", help="take the rows of a mistaken load out of a folder again")
+    withdraw = commands.add_parser("withdraw", help="take the rows of a mistaken load out of its table again")
+    history = commands.add_parser("history", help="list the loads of a table with their receipts, newest first")
+    reconcile = commands.add_parser("reconcile", help="find the rows in which a table differs from its workbooks")
     audit = commands.add_parser("audit", help="list the sheets of workbooks and preview their top rows")
     query = commands.add_parser("query", help="run a named query over a folder of the standard tables")
-    for command, run in ((load, _load), (sync, _sync), (withdraw, _withdraw), (audit, _audit), (query, _query)):
+    runs = _load, _sync, _withdraw, _history, _reconcile, _audit, _query
+    for command, run in zip((load, sync, withdraw, history, reconcile, audit, query), runs):
         command.set_defaults(run=run)
-    for command in (load, sync, audit):
+    for command in (load, sync, reconcile, audit):
         command.add_argument("workbooks", help="an .xlsx file, or a folder that is searched for them")
-    for command in (load, sync):
+    for command in (load, sync, reconcile):
         command.add_argument("--layout", type=_layout, default=DEFAULT_LAYOUT, help="JSON file of Layout fields")
         command.add_argument("--nested", action="store_true", help="keep the plan's other columns in one array column")
-    for command in (load, withdraw):
+    for command in (load, withdraw, history, reconcile):
         command.add_argument("--format", default="parquet", help="data source of the target")
         command.add_argument("--option", type=_option, action="append", default=[], help="KEY=VALUE for that source")
-    for command in (audit, query):
+    for command in (history, audit, query):
         command.add_argument("--output", help=f"new Parquet folder for the result; else {ROWS_SHOWN} rows are shown")
 
     load.add_argument("target", nargs="?", help="a table, or a folder if it has a slash; options may name it instead")
@@ -117,7 +138,11 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--quarantine", metavar="FOLDER", help="list bad workbooks here and go on, instead of failing")
     load.add_argument("--reports", metavar="FOLDER", help="also write the reports on how plans and cards matched")
     load.add_argument("--diagnostics", metavar="FOLDER", help="also write for every file what its sender should mend")
-    withdraw.add_argument("target", help="the folder that the load went to")
+    load.add_argument("--partition-by", metavar="COLUMN", action="append", default=[], help="for a target that is new")
+    load.add_argument("--job-column", help="put the job id into this column, so that withdrawals outlast rewrites")
+    for command in (withdraw, history, reconcile):
+        command.add_argument("target", help="the table or folder that the loads went to")
+    reconcile.add_argument("faults", help="new Parquet folder for the missing, changed and surplus rows")
     withdraw.add_argument("job_id", help="from the load's receipt")
     sync.add_argument("ledger", help="the folder that holds the loaded rows and the record of workbooks")
     audit.add_argument("--previews", metavar="FOLDER", help="append the previewed cells to this Parquet folder")

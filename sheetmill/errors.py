@@ -27,5 +27,13 @@ class SchemaChangeError(SheetmillError):
     """A load would change the type of a column that the target already has."""
 
 
+class UnreadableLoadError(SheetmillError):
+    """A reader of the target does not find the rows that a load has written."""
+
+
+class WithdrawalError(SheetmillError):
+    """The rows of a load cannot be told apart from the others, or there has been no such load."""
+
+
 class ConcurrentWriteError(SheetmillError):
     """Another writer changed a store while a commit was being prepared."""

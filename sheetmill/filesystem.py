@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
-import os
+import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from pathlib import Path, PurePosixPath
+from urllib.parse import unquote, urlsplit
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def is_data_name(name: str) -> bool:
+    """Whether Spark's readers look at an entry of this name. A leading underscore hides all but a partition."""
+    return not name.startswith(".") and (not name.startswith("_") or "=" in name)
+
+
 class Folder:
     """A folder on HDFS, an object store or a local disk, reached with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
+        self._spark, self._jvm = spark, spark._jvm
         self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._new_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -28,11 +37,40 @@ class Folder:
         return self._fs.exists(self._root)
 
     def qualified(self) -> str:
+        """The `uri`, but without a scheme if it is that of a local disk."""
+        return self.uri().removeprefix("file:")
+
+    def uri(self) -> str:
         """The absolute path with its scheme and host, which means the same on every machine."""
-        return self._fs.makeQualified(self._root).toString().removeprefix("file:")
+        return self._fs.makeQualified(self._root).toString()
+
+    def pattern(self, name: str) -> str:
+        """The path of the entry `name` for Spark's readers, which take brackets and the like for a pattern."""
+        return self / re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", name)
+
+    def relative(self, url: str) -> str:
+        """The name within this folder of a file whose path Spark gives URL-encoded. Raises if it lies elsewhere."""
+        own = self._fs.makeQualified(self._root).toUri().getPath()
+        return str(PurePosixPath(unquote(urlsplit(url).path)).relative_to(own))
+
+    def is_folder(self) -> bool:
+        """Whether the path names a folder and not a file."""
+        return self._fs.isDirectory(self._root)
+
+    def sub(self, name: str) -> Folder:
+        """The subfolder `name`, which need not exist."""
+        return Folder(self._spark, self / name)
+
+    def entries(self) -> Iterator[tuple[str, JavaObject]]:
+        """The name and Hadoop status of each direct entry, fetched a page at a time; none if there is no folder."""
+        if self.exists():
+            statuses = self._fs.listStatusIterator(self._root)
+            while statuses.hasNext():
+                status = statuses.next()
+                yield status.getPath().getName(), status
 
     def names(self) -> list[str]:
-        """The sorted names of the folder's direct entries; none if it does not exist."""
+        """The sorted names of the direct entries, for a folder that is known to have few; none if it does not exist."""
         if not self.exists():
             return []
         # The paths cross over from the JVM as one text, as a call per entry would be slow for thousands of them.
@@ -42,25 +80,26 @@ class Folder:
 
     def data_names(self) -> list[str]:
         """Those of the `names` that Spark would read."""
-        return [name for name in self.names() if not name.startswith(("_", "."))]
+        return list(filter(is_data_name, self.names()))
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths, from this folder, that match a glob `pattern`."""
+        found = self._fs.globStatus(self._new_path(self / pattern)) or ()
+        return [self.relative(status.getPath().toUri().toString()) for status in found]
 
     def holds(self, name: str) -> bool:
         """Whether the entry `name` exists."""
         return self._fs.exists(self._new_path(self / name))
 
-    def holds_data(self) -> bool:
-        """Whether the folder has an entry that Spark would read. Stops listing at the first one."""
-        if not self.exists():
-            return False
-        entries = self._fs.listStatusIterator(self._root)
-        while entries.hasNext():
-            if not entries.next().getPath().getName().startswith(("_", ".")):
-                return True
-        return False
-
-    def size_of(self, name: str) -> int:
-        """The bytes stored under the entry `name`; 0 if there is none."""
-        return self._fs.getContentSummary(self._new_path(self / name)).getLength() if self.holds(name) else 0
+    def first_data_file(self) -> str | None:
+        """The path, from this folder, of some file that Spark would read. Listing stops as soon as one is found."""
+        for name, status in self.entries():
+            if is_data_name(name):
+                if not status.isDirectory():
+                    return name
+                if below := self.sub(name).first_data_file():
+                    return f"{name}/{below}"
+        return None
 
     def read(self, name: str) -> bytes:
         """The content of the small file `name`."""
@@ -70,23 +109,43 @@ class Folder:
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str) -> None:
-        """Create the file `name` with all of `text` in one step. Raises `FileExistsError` for all but one writer."""
-        with self.temporary("_draft") as folder:
-            draft, final = self._new_path(f"{folder}/{name}"), self._new_path(self / name)
-            stream = self._fs.create(draft, False)
-            stream.write(text.encode())
+    def write(self, name: str, content: bytes) -> None:
+        """Create the small file `name`, which must be new."""
+        stream = self._fs.create(self._new_path(self / name), False)
+        try:
+            stream.write(content)
+        finally:
             stream.close()
-            # Renaming replaces an existing file on a local disk, while a link does not.
-            if self._fs.getUri().getScheme() == "file":
-                os.link(*(self._fs.makeQualified(path).toUri().getPath() for path in (draft, final)))
-            elif not self._fs.rename(draft, final):
-                raise FileExistsError(self / name)
 
     def move(self, name: str, new_name: str) -> None:
-        """Rename an entry within this folder."""
-        if not self._fs.rename(self._new_path(self / name), self._new_path(self / new_name)):
-            raise OSError(f"Could not move {self / name} to {self / new_name}")
+        """Rename an entry within this folder in one step, making the folders on the way.
+
+        Nothing is ever replaced: it raises `FileExistsError` if the new name is taken, and `FileNotFoundError` if the
+        entry is gone. So of several processes that make the same move, exactly one succeeds.
+        """
+        source, target = self._new_path(self / name), self._new_path(self / new_name)
+        if self._fs.exists(target):
+            raise FileExistsError(self / new_name)
+        self._fs.mkdirs(target.getParent())
+        try:
+            if self._fs.getUri().getScheme() == "file":
+                self._rename_on_disk(source, target)
+            # Given its full new name, Hadoop would move a folder into one that has just appeared under that name.
+            elif not self._fs.rename(source, target.getParent() if source.getName() == target.getName() else target):
+                raise OSError(f"Could not move {self / name} to {self / new_name}")
+        except (OSError, Py4JJavaError) as error:
+            if self._fs.exists(target):
+                raise FileExistsError(self / new_name) from error
+            if not self._fs.exists(source):
+                raise FileNotFoundError(self / name) from error
+            raise
+
+    def _rename_on_disk(self, source: JavaObject, target: JavaObject) -> None:
+        """Hadoop falls back to copying when a local rename fails, which would let both of two racers succeed."""
+        old, new = (Path(self._fs.makeQualified(path).toUri().getPath()) for path in (source, target))
+        old.rename(new)
+        with suppress(FileNotFoundError):
+            old.with_name(f".{old.name}.crc").rename(new.with_name(f".{new.name}.crc"))
 
     def make(self, name: str) -> str:
         """Create the subfolder `name` and return its path."""

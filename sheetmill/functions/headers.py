@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.cells import as_column, folded
 
+# A column without a header is called this, followed by its position.
+UNNAMED = "unnamed: "
+
 
 def texts(values: Iterable[str]) -> Column:
     """A constant array of strings, which may be empty."""
@@ -42,7 +45,7 @@ def header_names(cells: Column, kinds: Column, width: Column, aliases: Mapping[s
         # The position test is cheap and spares nearly every header the count.
         repeated = (F.array_position(cells, text) <= index) & (repeats > 0)
         return (
-            F.when(text.isNull() | (text == ""), F.concat(F.lit("unnamed: "), index.cast("string")))
+            F.when(text.isNull() | (text == ""), F.concat(F.lit(UNNAMED), index.cast("string")))
             .when(repeated, F.concat_ws(".", text, repeats.cast("string")))
             .when(kind == "date", F.substring_index(text, " ", 1))
             .otherwise(text)
@@ -65,8 +68,12 @@ def week_order(week: Column | str) -> list[Column]:
 
 def repeated_names(names: Column) -> Column:
     """The names that occur more than once, ascending."""
-    again = F.filter(names, lambda name, index: F.array_position(names, name) <= index)
-    return F.sort_array(F.array_distinct(again))
+
+    def again(ascending: Column) -> Column:
+        return F.filter(ascending, lambda name, index: name == F.get(ascending, index - 1))
+
+    # Passing the sorted names through a one-element array has them sorted once, and not once per name.
+    return F.array_distinct(F.transform(F.array(F.sort_array(names)), again)[0])
 
 
 def placed(names: Column | str) -> Column:

@@ -6,44 +6,31 @@ Merging is by version, not by arrival, so a batch can be late, repeated or repla
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheetmill.operators import documents
-from sheetmill.operators.documents import CATALOG_COLUMNS, VERSION_ORDER
-from sheetmill.operators.joins import narrowed_to
-from sheetmill.operators.ordering import newer_than
-from sheetmill.operators.partitioning import is_small, spread
+from sheetmill.operators.joins import pruned_to
+from sheetmill.operators.partitioning import spread
+from sheetmill.scratch import materialize
 from sheetmill.sinks.store import Store, Table
 
 INGEST_COLUMNS = ("upload_id", "doc_id", "patient_id", "encounter_id", "status", "path", "size_bytes", "text")
 
-# Rows are filed under `patient_group` out of `patient_groups`. Because the count is part of the path, it can
-# grow with the table while lookups still prune the files that were written under an earlier count.
-_GROUPING = ("patient_groups", "patient_group")
-_GROUPING_COLUMNS = "patient_groups int, patient_group int"
+# The patients and terms of a search log reach the scan of the index if they make at most about so many pairs.
+MOST_PUSHED_LISTS = 500
 
-# A group is always cut into this many pieces by document. Adaptive execution cuts those that are still large.
-SALTS_PER_GROUP = 8
 
-
-def _filed_by_patient(rows: DataFrame, groups: int | None) -> DataFrame:
-    """Assign and arrange rows so that each task writes few folders, while a hot group is split over many tasks."""
-    groups = groups or rows.sparkSession.sparkContext.defaultParallelism
-    filed = rows.selectExpr(
-        "*", f"{groups} AS patient_groups", f"pmod(hash(bigint(patient_id)), {groups}) AS patient_group"
-    )
-    if is_small(filed):
-        return spread(filed, "patient_id")
-    salted = filed.selectExpr("*", f"pmod(hash(doc_id), {SALTS_PER_GROUP}) AS salt")
-    return salted.hint("rebalance", "patient_group", "salt").drop("salt")
+def _of_patient(store: Store, table: Table, patient_id: int | None) -> DataFrame:
+    """All rows, or one patient's, read from that patient's partition only."""
+    rows = store.scan(table)
+    if patient_id is not None:
+        in_partition = F.col(table.partition) == store.partition_of(table, F.lit(patient_id))
+        rows = rows.where(in_partition & (F.col("patient_id") == patient_id))
+    return table.plain(rows)
 
 
-def _of_patient(rows: DataFrame, patient_id: int | None) -> DataFrame:
-    """All rows, or one patient's, read from that patient's folders only."""
-    if patient_id is not None:
-        rows = rows.where(
-            f"patient_group = pmod(hash({patient_id:d}L), patient_groups) AND patient_id = {patient_id:d}"
-        )
-    return rows.drop(*_GROUPING)
+def _superseded(changed: DataFrame) -> DataFrame:
+    return changed.where("former IS NOT NULL").select("former.*")
 
 
 def ingest_uploads(
@@ -62,57 +49,86 @@ def ingest_uploads(
 
 
 class DocumentCatalog:
-    """The current metadata of every document, stored under `root` and partitioned by groups of patients.
-
-    `patient_groups` defaults to one per core of the cluster.
-    """
+    """The current metadata of every document: the Parquet table `root/entries`, partitioned by groups of patients."""
 
     _ENTRIES = Table(
         "entries",
         "doc_id bigint, upload_id bigint, patient_id bigint, encounter_id bigint, doc_type string, tags array<string>, "
-        f"path string, first_created_at timestamp_ntz, updated_at timestamp_ntz, {_GROUPING_COLUMNS}",
+        "path string, first_created_at timestamp_ntz, updated_at timestamp_ntz",
         key=("doc_id",),
-        partition_by=_GROUPING,
+        grouped_by="patient_id",
     )
 
     def __init__(self, spark: SparkSession, root: str, patient_groups: int | None = None) -> None:
-        self.store, self._groups = Store(spark, root, self._ENTRIES), patient_groups
+        self.store = Store(spark, root, patient_groups)
 
     def entries(self, patient_id: int | None = None) -> DataFrame:
         """One row per document, of all patients or of one."""
-        return _of_patient(self.store.read(self._ENTRIES), patient_id)
+        return _of_patient(self.store, self._ENTRIES, patient_id)
 
     def merge(self, accepted: DataFrame) -> None:
-        """Upsert a batch of accepted uploads by `doc_id`. Their encounters should have been verified."""
+        """Upsert a batch of accepted uploads by `doc_id`. Their encounters should have been verified.
+
+        A partition is rewritten only if one of its documents changes or leaves, so a repeated batch writes nothing.
+        """
         with self.store.commit() as commit:
-            stored = self.store.read(self._ENTRIES, only=accepted.select("doc_id")).select(*CATALOG_COLUMNS)
-            versions = documents.as_versions(accepted).select(*CATALOG_COLUMNS).union(stored)
-            merged = documents.newest_versions(versions, *CATALOG_COLUMNS)
-            commit.write(self._ENTRIES, _filed_by_patient(merged, self._groups))
+            stored = self.store.read(self._ENTRIES, only=accepted.select("doc_id"))
+            changed = materialize(documents.changed_documents(accepted, stored), "changed-entries")
+            commit.replace(self._ENTRIES, _superseded(changed), changed)
 
 
 class TextIndex:
-    """The terms of every document's current text, stored under `root` and partitioned by groups of patients."""
+    """The terms of every document's current text: the Parquet table `root/postings`, laid out for term lookups.
+
+    A search names a patient, which picks a partition. There the postings are bucketed and sorted by patient and term,
+    so each list lies in one stretch of one file, and a patient with a third of all documents fills all buckets evenly.
+    Statistics on the patient and a Bloom filter on the term tell which row groups need not be read.
+    """
 
     _VERSIONS = Table(
         "versions",
         "doc_id bigint, upload_id bigint, updated_at timestamp_ntz, patient_id bigint, file_id bigint",
         key=("doc_id",),
+        grouped_by="doc_id",
     )
     _POSTINGS = Table(
         "postings",
-        f"term string, patient_id bigint, doc_id bigint, tf bigint, {_GROUPING_COLUMNS}",
+        "term string, patient_id bigint, doc_id bigint, tf bigint",
         key=("doc_id",),
-        keys_from=_VERSIONS,
-        partition_by=_GROUPING,
+        grouped_by="patient_id",
+        bucketed_by=("patient_id", "term"),
+        options={
+            "parquet.block.size": str(16 * 2**20),
+            "parquet.bloom.filter.enabled#term": "true",
+            "parquet.bloom.filter.adaptive.enabled": "true",
+        },
     )
 
-    def __init__(self, spark: SparkSession, root: str, patient_groups: int | None = None) -> None:
-        self.store, self._groups = Store(spark, root, self._VERSIONS, self._POSTINGS), patient_groups
+    def __init__(
+        self, spark: SparkSession, root: str, patient_groups: int | None = None, buckets: int | None = None
+    ) -> None:
+        self.store = Store(spark, root, patient_groups, buckets)
 
     def postings(self, patient_id: int | None = None) -> DataFrame:
         """`term`, `patient_id`, `doc_id` and frequency `tf`, for all patients or for one."""
-        return _of_patient(self.store.read(self._POSTINGS), patient_id)
+        return _of_patient(self.store, self._POSTINGS, patient_id)
+
+    def lists(self, wanted: DataFrame) -> DataFrame:
+        """The postings of the `wanted` pairs of `patient_id` and `term`.
+
+        Only the partitions of those patients are read, and the pairs are sent to the buckets, never the reverse.
+        """
+        table, pair = self._POSTINGS, list(self._POSTINGS.bucketed_by)
+        groups, lists = wanted.agg(
+            F.collect_set(self.store.partition_of(table)), F.approx_count_distinct(F.xxhash64(*pair), 0.2)
+        ).first()
+        postings = self.store.scan(table, bucketed=True).where(F.col(table.partition).isin(groups))
+        if lists <= MOST_PUSHED_LISTS:
+            for name, values in zip(pair, wanted.agg(*map(F.collect_set, pair)).first()):
+                postings = postings.where(F.col(name).isin(values))
+        # Left in more partitions than there are buckets, the pairs would make Spark shuffle the index to match them.
+        dealt = wanted.select(pair).distinct().repartition(self.store.buckets(table).count, *pair)
+        return table.plain(postings).join(dealt, pair, "semi")
 
     def documents(self) -> DataFrame:
         """The version of each document that is indexed, with its `file_id`."""
@@ -124,11 +140,10 @@ class TextIndex:
         Their earlier postings are removed, even if the new version has no text or another patient.
         Returns the `patient_id` of everyone whose postings may have changed.
         """
-        arrived = documents.newest_versions(documents.as_versions(accepted), "patient_id", "file_id")
         with self.store.commit() as commit:
             stored = self.store.read(self._VERSIONS, only=accepted.select("doc_id"))
-            changed = commit.write(self._VERSIONS, newer_than(arrived, stored, ["doc_id"], VERSION_ORDER))
-            texts = documents.with_text(changed, narrowed_to(files, changed.select("file_id")))
-            # Texts are arranged before they are tokenized, while they are a fraction of the size of their postings.
-            commit.write(self._POSTINGS, documents.postings(_filed_by_patient(texts, self._groups)))
-        return changed.unionByName(stored.join(changed, "doc_id", "semi")).select("patient_id")
+            changed = materialize(documents.changed_documents(accepted, stored), "changed-versions")
+            commit.replace(self._VERSIONS, _superseded(changed), changed)
+            texts = documents.with_text(changed, pruned_to(files, changed.select("file_id")))
+            commit.replace(self._POSTINGS, _superseded(changed), documents.postings(spread(texts, "doc_id")))
+        return changed.select("patient_id").union(_superseded(changed).select("patient_id"))

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmill.layout import KEYS
 from sheetmill.operators import pricing
 from sheetmill.operators.joins import join_on, narrowed_to
 from sheetmill.operators.ordering import newer_than
 from sheetmill.operators.partitioning import spread
-from sheetmill.operators.rate_audits import master_lookup
+from sheetmill.operators.rate_audits import with_master_rates
 from sheetmill.operators.revisions import REVISION_ORDER, latest_revisions, rate_periods
+from sheetmill.scratch import materialize
 from sheetmill.sinks.store import Store, Table
 
 _PRICED = (
@@ -22,17 +22,18 @@ _PRICED = (
 
 
 class CurrentPlans:
-    """The priced rows of each project's latest revision, stored under `root`."""
+    """The priced rows of each project's latest revision: the Parquet table `root/rows`, by groups of projects."""
 
     _REVISIONS = Table(
         "revisions",
         "project_id bigint, workbook_id bigint, saved_at timestamp_ntz, client_name string, project_title string",
         key=("project_id",),
+        grouped_by="project_id",
     )
-    _ROWS = Table("rows", f"project_id bigint, {_PRICED}", key=("project_id",), keys_from=_REVISIONS)
+    _ROWS = Table("rows", f"project_id bigint, {_PRICED}", key=("project_id",), grouped_by="project_id")
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.store = Store(spark, root, self._REVISIONS, self._ROWS)
+    def __init__(self, spark: SparkSession, root: str, project_groups: int | None = None) -> None:
+        self.store = Store(spark, root, project_groups)
 
     def rows(self) -> DataFrame:
         """The current priced rows of all projects."""
@@ -47,48 +48,46 @@ class CurrentPlans:
         arrived = latest_revisions(plan_books)
         with self.store.commit() as commit:
             stored = self.store.read(self._REVISIONS, only=plan_books.select("project_id"))
-            winners = commit.write(self._REVISIONS, newer_than(arrived, stored, ["project_id"], REVISION_ORDER))
-            ids = winners.select("workbook_id")
+            winners = materialize(newer_than(arrived, stored, ["project_id"], REVISION_ORDER), "new-revisions")
+            if winners.isEmpty():
+                return
+            ids, superseded = winners.select("workbook_id"), winners.where("supersedes")
             own_lines = spread(join_on(narrowed_to(lines, ids), winners, "workbook_id"), "workbook_id", "row_idx")
-            commit.write(self._ROWS, pricing.price(own_lines, narrowed_to(card, ids)))
+            commit.replace(self._REVISIONS, superseded, winners)
+            commit.replace(self._ROWS, superseded, pricing.price(own_lines, narrowed_to(card, ids)))
 
 
 class RepairablePlans:
-    """Priced rows stored under `root`, whose missing rates can be filled in later.
+    """Priced rows whose missing rates can be filled in later: the Parquet table `root/rows`.
 
-    A load is written once, filed by whether its rows have a rate. Those without one are copied to a table of their
-    own, so a repair reads and rewrites only them.
+    It is partitioned by where a row's rate comes from, so a repair reads and rewrites only the rows without one.
     """
 
-    _LOADED = Table("loaded", f"{_PRICED}, rate_source string", partition_by=("rate_source",), compacted=False)
-    _UNRATED = Table("unrated", f"{_PRICED}, rate_source string")
+    _ROWS = Table("rows", f"{_PRICED}, rate_source string", split_by="rate_source")
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.store = Store(spark, root, self._LOADED, self._UNRATED)
+        self.store = Store(spark, root)
 
     def rows(self) -> DataFrame:
         """All rows, with a `rate_source` of `card`, `master` or `none`."""
-        return self.store.read(self._LOADED).where("rate_source <> 'none'").union(self.store.read(self._UNRATED))
+        return self.store.read(self._ROWS)
 
     def append(self, priced: DataFrame) -> None:
         """Add rows that were priced against their own cards."""
         with self.store.commit("load") as commit:
-            loaded = commit.write(self._LOADED, priced.withColumn("rate_source", F.expr("nvl2(rate, 'card', 'none')")))
-            commit.write(self._UNRATED, loaded.where("rate_source = 'none'"))
+            commit.write(self._ROWS, priced.withColumn("rate_source", F.expr("nvl2(rate, 'card', 'none')")))
 
     def backfill(self, master_card: DataFrame) -> None:
         """Price the rows without a rate from the master card. Readers see all of the repair or none of it."""
         with self.store.commit("backfill") as commit:
-            looked_up = join_on(self.store.read(self._UNRATED), master_lookup(master_card), KEYS, "left")
-            repaired = looked_up.where("master_rate IS NOT NULL").withColumns(
-                {"rate": F.col("master_rate"), "rate_source": F.lit("master")}
-            )
-            commit.write(self._LOADED, pricing.add_fees(repaired))
-            commit.write(self._UNRATED, looked_up.where("master_rate IS NULL"), replace_all=True)
+            if "none" in self.store.partitions(self._ROWS):
+                repaired = with_master_rates(self.rows().where("rate_source = 'none'"), master_card)
+                sourced = repaired.withColumn("rate_source", F.expr("nvl2(rate, 'master', 'none')"))
+                commit.write(self._ROWS, sourced, replacing=["none"])
 
 
 class RateHistory:
-    """The periods of validity of every project's rates, stored under `root`."""
+    """The periods of validity of every project's rates: the Parquet table `root/periods`."""
 
     _PERIODS = Table(
         "periods",
@@ -97,7 +96,7 @@ class RateHistory:
     )
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.store = Store(spark, root, self._PERIODS)
+        self.store = Store(spark, root)
 
     def periods(self) -> DataFrame:
         """The history as last rebuilt."""
@@ -106,4 +105,5 @@ class RateHistory:
     def rebuild(self, plan_books: DataFrame, card: DataFrame) -> None:
         """Replace the whole history, since a revision that arrives late renumbers all that were saved after it."""
         with self.store.commit("rebuild") as commit:
-            commit.write(self._PERIODS, rate_periods(plan_books, card), replace_all=True)
+            everything = self.store.partitions(self._PERIODS)
+            commit.write(self._PERIODS, rate_periods(plan_books, card), replacing=everything)

@@ -36,7 +36,7 @@ def _versioned(files: DataFrame) -> DataFrame:
 
 
 class WorkbookLedger:
-    """Priced rows under `root`, together with a record of every attempt to load a workbook.
+    """The Parquet table `root/rows` of priced rows, and `root/attempts` with every attempt to load a workbook.
 
     A load's rows and its records are one commit, so neither is ever visible without the other.
     `id_type` is the type of `workbook_id`: `string` for files that are identified by their path.
@@ -56,12 +56,12 @@ class WorkbookLedger:
             f"`{name}` {types.get(name, 'string')}" for name in pricing.priced_columns("col_idx", layout)
         )
         nested = f"{columns}, attrs array<struct<name string, value string>>"
-        self._rows = Table("rows", nested, compacted=False, widens=True)
+        self._rows = Table("rows", nested, widens=True)
         self._attempts = Table(
             "attempts", f"workbook_id {id_type}, path string, version string, run bigint, rule string, detail string"
         )
         self.layout, self.flat = layout, flat
-        self.store = Store(spark, root, self._rows, self._attempts)
+        self.store = Store(spark, root)
 
     def rows(self) -> DataFrame:
         """The priced rows of all completed loads."""
@@ -97,9 +97,10 @@ class WorkbookLedger:
             sheet_rows = workbooks.read_sheets(self.unfinished(files), self.layout)
             verdicts = workbooks.validate_sheets(sheet_rows, self.layout)
             if verdicts.accepted_count:
-                rated, seen = workbooks.rated_lines(sheet_rows, verdicts.accepted, self.layout), Observation()
-                rated = rated.observe(seen, *diagnostics.unmatched_figures(self.layout))
-                written = commit.write(self._rows, workbooks.table_rows(rated, verdicts, self.layout, self.flat))
+                rated = workbooks.rated_lines(sheet_rows, verdicts.accepted, self.layout, sparse=self.flat)
+                rated = rated.observe(seen := Observation(), *diagnostics.unmatched_figures(self.layout))
+                rows = workbooks.table_rows(rated, verdicts, self.layout, self.flat)
+                written = commit.write(self._rows, rows.filled, columns=rows.schema)
                 warn_of_unmatched(seen)
                 if inspect:
                     inspect(label, written)

@@ -14,11 +14,14 @@ from sheetmill.functions.aggregates import sums
 from sheetmill.jobs.batches import quarter_label, staged_by_period
 from sheetmill.layout import DEFAULT_LAYOUT, Layout
 from sheetmill.operators import diagnostics, flatten, inspection, workbooks
+from sheetmill.operators.flatten import SparseRows
 from sheetmill.operators.joins import join_on
+from sheetmill.operators.reconciliation import reconcile
 from sheetmill.operators.workbooks import Verdicts
 from sheetmill.scratch import materialize
-from sheetmill.sinks.append import Receipt, Target
+from sheetmill.sinks.append import Target
 from sheetmill.sinks.csv import check_export_path, export_csv
+from sheetmill.sinks.history import Receipt
 from sheetmill.sources.workbooks import list_workbooks, scan_workbooks, workbook_cells
 
 log = logging.getLogger(__name__)
@@ -58,16 +61,28 @@ class LoadResult:
     `unmatched_rows` counts the rows that found no card row, and `unmatched_keys` names the commonest of their keys.
     """
 
-    rows: DataFrame
+    table: SparseRows
+    rated: DataFrame
+    layout: Layout
     verdicts: Verdicts
     receipt: Receipt | None
     csv_folder: str | None
     unmatched_rows: int
     unmatched_keys: list[list[str | None]]
 
+    @property
+    def rows(self) -> DataFrame:
+        """The priced rows with all their columns."""
+        return self.table.widened()
+
+    def unmatched_report(self) -> DataFrame:
+        """Each workbook that has `unmatched_rows`, with its first ten `unmatched_keys`, reading week by week."""
+        report = diagnostics.file_diagnostics(self.verdicts.table, self.rated, self.layout)
+        return report.where("unmatched_rows > 0").select("workbook_id", "unmatched_rows", "unmatched_keys")
+
     def file_report(self) -> DataFrame:
         """One row per file: `exit_code` 0 with the figures of its rows, or 1 with nulls if it was rejected."""
-        figures = flatten.with_plain_lineage(self.rows).groupBy("workbook_id").agg(
+        figures = flatten.with_plain_lineage(self.table.filled).groupBy("workbook_id").agg(
             F.expr("count(*) AS row_count"),
             *sums(total_hours="hours", total_fees="total_fees"),
             F.expr("count_if(rate IS NULL) AS missing_rates"),
@@ -89,7 +104,7 @@ def load_workbooks(files: DataFrame, target: Target | None, options: LoadOptions
     layout = options.layout
     sheet_rows = workbooks.read_sheets(files, layout)
     verdicts = workbooks.validate_sheets(sheet_rows, layout)
-    rated = workbooks.rated_lines(sheet_rows, verdicts.accepted, layout)
+    rated = workbooks.rated_lines(sheet_rows, verdicts.accepted, layout, sparse=options.flat)
     if options.quarantine_path:
         verdicts.write_violations(options.quarantine_path)
     if verdicts.rejected_count and options.fail_on_invalid:
@@ -103,14 +118,15 @@ def load_workbooks(files: DataFrame, target: Target | None, options: LoadOptions
     if stored or options.dry_run:
         rated = materialize(rated, "rated-lines")
     _write_diagnostics(verdicts, rated, options)
-    rows = workbooks.table_rows(rated, verdicts, layout, options.flat)
+    table = workbooks.table_rows(rated, verdicts, layout, options.flat)
     # A workbook without hours is rejected, so there are rows exactly if some workbook is accepted.
-    receipt = None if options.dry_run else target.append(rows, witness=verdicts.accepted)
+    receipt = None if options.dry_run else target.append(table.filled, verdicts.accepted, table.schema)
     unmatched = warn_of_unmatched(seen)
     if options.reports_path:
         for name, report in workbooks.match_reports(sheet_rows, verdicts.accepted, layout).items():
             report.write.mode("append").parquet(f"{options.reports_path}/{name}")
-    return LoadResult(rows, verdicts, receipt, options.csv_path and export_csv(rows, options.csv_path), *unmatched)
+    exported = options.csv_path and export_csv(table.widened(), options.csv_path)
+    return LoadResult(table, rated, layout, verdicts, receipt, exported, *unmatched)
 
 
 def describe_violation(row: Row) -> str:
@@ -139,6 +155,19 @@ def load_folder(
     return load_workbooks(list_workbooks(spark, folder), target, options)
 
 
+def reconcile_workbooks(
+    files: DataFrame, target: Target, faults_path: str, layout: Layout = DEFAULT_LAYOUT, flat: bool = False
+) -> DataFrame:
+    """`reconcile` a target with what the sound ones among `files` price to, in the columns that these can fill."""
+    if not target.exists():
+        raise SheetmillError(f"There is nothing to reconcile in {target.name}")
+    sheet_rows = workbooks.read_sheets(files, layout)
+    verdicts = workbooks.validate_sheets(sheet_rows, layout)
+    rated = workbooks.rated_lines(sheet_rows, verdicts.accepted, layout, sparse=flat)
+    expected = workbooks.table_rows(rated, verdicts, layout, flat).filled
+    return reconcile(expected, target.read(expected.schema), expected.columns[: len(flatten.LINEAGE)], faults_path)
+
+
 def backfill_flat(files: DataFrame, target: Target, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """Append one flat load per quarter of `received_at`, oldest first, so that `target` grows as it once would have.
 
@@ -147,9 +176,10 @@ def backfill_flat(files: DataFrame, target: Target, layout: Layout = DEFAULT_LAY
     sheet_rows = workbooks.read_sheets(files, layout)
     verdicts = workbooks.validate_sheets(sheet_rows, layout)
     books = verdicts.accepted.withColumn("period", quarter_label("received_at"))
-    rated = workbooks.rated_lines(sheet_rows, books, layout, carry=["period"])
+    rated = workbooks.rated_lines(sheet_rows, books, layout, carry=["period"], sparse=True)
     for period, own in staged_by_period(rated):
-        target.append(flatten.flat_rows(own, books.where(F.col("period") == period), layout), witness=own)
+        table = flatten.sparse_rows(own, books.where(F.col("period") == period), layout)
+        target.append(table.filled, own, table.schema)
     return flatten.output_columns(books, layout).groupBy("column_name").agg(F.min("period").alias("first_load"))
 
 

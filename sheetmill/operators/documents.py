@@ -52,15 +52,27 @@ def as_versions(accepted: DataFrame) -> DataFrame:
     return accepted.withColumns({"first_created_at": F.col("created_at"), "updated_at": F.col("created_at")})
 
 
-def newest_versions(versions: DataFrame, *columns: str) -> DataFrame:
+def newest_versions(versions: DataFrame, *columns: str, **also: Column) -> DataFrame:
     """One row per document: `upload_id`, `updated_at` and the other `columns` of its newest version.
 
     `first_created_at`, if asked for, is the earliest of all versions. Repeats and order make no difference,
-    and the result can be merged with further versions by the same function.
+    and the result can be merged with further versions by the same function. The columns that `also` names are
+    aggregated as it says.
     """
-    taken = dict.fromkeys(["doc_id", *VERSION_ORDER, *columns])
+    taken = dict.fromkeys(["doc_id", *VERSION_ORDER, *columns, *also])
     earliest = {"first_created_at": F.min("first_created_at")} if "first_created_at" in taken else {}
-    return last_by(versions.select(*taken), ["doc_id"], VERSION_ORDER, **earliest)
+    return last_by(versions.select(*taken), ["doc_id"], VERSION_ORDER, **earliest, **also)
+
+
+def changed_documents(accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The documents that `accepted` uploads add to or change among the `stored` ones, with the same columns.
+
+    `former` is the stored row, and null for a new document.
+    """
+    held = stored.withColumn("former", F.struct("*"))
+    versions = as_versions(accepted).select(stored.columns).unionByName(held, allowMissingColumns=True)
+    merged = newest_versions(versions, *stored.columns, former=F.max("former"))
+    return merged.where(~F.struct(*stored.columns).eqNullSafe(F.col("former")))
 
 
 def current_documents(uploads: DataFrame, files: DataFrame, patients: DataFrame, *columns: str) -> DataFrame:

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from sheetmill.functions.cells import as_column, typed
-from sheetmill.functions.headers import is_week, texts
+from sheetmill.functions.headers import UNNAMED, is_week, texts
 from sheetmill.layout import DEFAULT_LAYOUT, Layout, field_name
 from sheetmill.operators import pricing
+from sheetmill.scratch import materialize
+from sheetmill.sinks.schemas import LOAD_COLUMN, conformed
 
 # Cleaned headers are in lower case and rarely start with an underscore, so these stay out of their way.
 LINEAGE = {"workbook_id": "_workbook_id", "row_idx": "_row_idx", "col_idx": "_col_idx", "rate_row": "_rate_row"}
@@ -16,6 +22,20 @@ LINEAGE = {"workbook_id": "_workbook_id", "row_idx": "_row_idx", "col_idx": "_co
 # A table cannot have two columns of one name. This map holds the values whose name is taken in their own row.
 OVERFLOW = "_other_columns"
 
+_RESERVED = (OVERFLOW, LOAD_COLUMN, *LINEAGE.values())
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """The `schema` of a table, and its rows with only those columns that can be `filled`. The others are all null."""
+
+    filled: DataFrame
+    schema: StructType
+
+    def widened(self) -> DataFrame:
+        """The rows with all columns, in one step."""
+        return conformed(self.filled, self.schema)
+
 
 def _output_name(name: Column, layout: Layout) -> Column:
     """What a plan column is called in the output: it gives way to a card column of the same name."""
@@ -55,23 +75,52 @@ def output_columns(books: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFra
 
 def _column_names(books: DataFrame, layout: Layout) -> tuple[list[str], bool]:
     """All output names in table order, and whether some row would need one of them twice."""
-    found = output_columns(books, layout).groupBy("column_name").agg(
+    found = output_columns(books.select("workbook_id", "plan_names"), layout).groupBy("column_name").agg(
         F.expr("avg(position) AS position"), F.expr("count(*) > count(DISTINCT workbook_id) AS repeated")
     )
     rows = sorted(found.collect(), key=lambda row: (row.position, row.column_name))
-    names = [row.column_name for row in rows if row.column_name not in (OVERFLOW, *LINEAGE.values())]
+    names = [row.column_name for row in rows if row.column_name not in _RESERVED]
     return names, len(names) < len(rows) or any(row.repeated for row in rows)
 
 
-def flat_rows(rated: DataFrame, books: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+def _declared(names: Sequence[str], filled: StructType, layout: Layout) -> StructType:
+    types = {name: DataType.fromDDL(declared) for name, declared in layout.column_types.items()}
+    types |= {column.name: column.dataType for column in filled}
+    return StructType([StructField(name, types.get(name, StringType())) for name in [*LINEAGE.values(), *names]])
+
+
+def sparse_rows(rated: DataFrame, books: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> SparseRows:
     """The `rated` lines of the accepted `books` as priced rows with the `LINEAGE` and all `output_columns`.
 
     Every plan column becomes a column, however many there are, so a workbook has the same ones alone and in any
     batch. Its type comes from the layout and never from the data, and it is null for workbooks that lack it. Only a
     header that repeats a lineage name or a suffixed name, such as `level_x` beside `level`, goes into `OVERFLOW`.
+
+    One stray cell at the edge of a sheet gives it sixteen thousand columns that have neither a header nor a value.
+    Those are only declared, and nothing is computed for them.
     """
-    names, overflows = _column_names(books, layout)
+    declared, overflows = _column_names(books, layout)
+    names = declared
+    if any(name.startswith(UNNAMED) for name in declared):
+        rated = materialize(rated, "rated-lines")
+        used = rated.selectExpr("inline(attrs)").where("value IS NOT NULL").select("name").distinct()
+        filled = {row.name for row in used.collect()}
+        names = [name for name in declared if name in filled or not name.startswith(UNNAMED)]
+    rows = _computed(rated, names, overflows, layout)
+    return SparseRows(rows, _declared([*declared, *[OVERFLOW] * overflows], rows.schema, layout))
+
+
+def flat_rows(rated: DataFrame, books: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """`sparse_rows` as one frame with all columns."""
+    return sparse_rows(rated, books, layout).widened()
+
+
+def _computed(rated: DataFrame, names: list[str], overflows: bool, layout: Layout) -> DataFrame:
+    """Priced rows with the `LINEAGE` and the output columns `names`, and `OVERFLOW` if it is needed."""
     rated = rated.withColumn("own", F.map_from_entries("attrs")).drop("attrs")
+    # Looking a name up in a map is a linear search, so the values are put in column order once and picked by position.
+    blanks = F.map_from_arrays(texts(names), F.array_repeat(F.lit(0), len(names)))
+    rated = rated.withColumn("in_order", F.map_values(F.map_zip_with(blanks, "own", lambda name, blank, value: value)))
 
     standard = {name: F.col(field_name(name)) for name in [*layout.keys, *pricing.METADATA, "rate"]}
     for name in set(layout.card_values) - {"rate"}:
@@ -79,26 +128,29 @@ def flat_rows(rated: DataFrame, books: DataFrame, layout: Layout = DEFAULT_LAYOU
         standard[name] = F.when(~shared, value)
         standard[f"{name}_x"] = F.when(shared, F.col("own")[name]).otherwise(F.col("own")[f"{name}_x"])
         standard[f"{name}_y"] = F.when(shared, value).otherwise(F.col("own")[f"{name}_y"])
-    per_week = ("week", "hours", "total_fees")
-    per_line = {name: standard.get(name, F.col("own")[name]) for name in names if name not in per_week}
+    per_line = {
+        name: standard[name] if name in standard else F.expr(f"in_order[{position}]")
+        for position, name in enumerate(names)
+        if name not in ("week", "hours", "total_fees")
+    }
     for name in per_line.keys() & layout.column_types.keys():
         per_line[name] = typed(per_line[name], layout.column_types[name])
     if overflows:
-        per_line[OVERFLOW] = F.map_filter("own", lambda name, _: ~_has_column(name, names, layout))
+        per_line[OVERFLOW] = F.map_filter("own", lambda name, _: _is_crowded_out(name, layout))
         names = [*names, OVERFLOW]
 
-    # Values are looked up once per line, ahead of the unpivot, under names that no header can disturb.
+    # Values are picked once per line, ahead of the unpivot, under names that no header can disturb.
     slots = {name: f"_slot_{index}" for index, name in enumerate(per_line)}
-    ready = rated.withColumns({slots[name]: value for name, value in per_line.items()}).drop("own")
-    priced = pricing.weekly_fees(ready).select(*LINEAGE, *(slots.get(name, name) for name in names))
+    picked = (value.alias(slots[name]) for name, value in per_line.items())
+    ready = rated.select("workbook_id", "row_idx", "rate_row", "weeks", "rate", *picked)
+    priced = pricing.weekly_fees(ready).selectExpr(*LINEAGE, *(slots.get(name, name) for name in names))
     return priced.toDF(*LINEAGE.values(), *names)
 
 
-def _has_column(name: Column, columns: list[str], layout: Layout) -> Column:
-    """Whether the plan column `name` appears among `columns`, and is not crowded out by a suffixed one."""
+def _is_crowded_out(name: Column, layout: Layout) -> Column:
+    """Whether the plan column `name` has to give way to a reserved name or to a suffixed one."""
     stem = F.regexp_extract(name, r"(?s)\A(.*)_[xy]\z", 1)
-    crowded_out = stem.isin(layout.card_values) & F.array_contains(F.map_keys("own"), stem)
-    return _output_name(name, layout).isin(columns) & ~crowded_out
+    return name.isin(*_RESERVED) | (stem.isin(layout.card_values) & F.array_contains(F.map_keys("own"), stem))
 
 
 def with_plain_lineage(rows: DataFrame) -> DataFrame:
@@ -108,7 +160,7 @@ def with_plain_lineage(rows: DataFrame) -> DataFrame:
 
 def fill_counts(table: DataFrame) -> Column:
     """An aggregate over `flat_rows`: a map from each output column to the number of rows in which it is filled."""
-    names = [name for name in table.columns if name not in (OVERFLOW, *LINEAGE.values())]
+    names = [name for name in table.columns if name not in _RESERVED]
     counts = F.array(*(F.count(as_column(name)) for name in names))
     return F.map_from_arrays(F.lit(names), counts).cast("map<string, bigint>")
 

@@ -35,9 +35,13 @@ def last_by(rows: DataFrame, group: Sequence[str], order: Sequence[str], **also:
 
 
 def newer_than(arrived: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The `arrived` rows whose key is new, or that sort after its one `stored` row by `order`, null lowest."""
-    held = stored.select(*key, F.struct(*order).alias("_held"))
-    return join_on(arrived, held, key, "anti", where=f"_held >= struct({', '.join(order)})")
+    """The `arrived` rows whose key is new, or that sort after its one `stored` row by `order`, null lowest.
+
+    `supersedes` tells the latter from the former.
+    """
+    paired = join_on(arrived, stored.select(*key, F.struct(*order).alias("_held")), key, "left")
+    newer = paired.where(f"_held IS NULL OR _held < struct({', '.join(order)})")
+    return newer.withColumn("supersedes", F.isnotnull("_held")).drop("_held")
 
 
 def running_total(rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:

@@ -5,6 +5,8 @@ A *question* is a patient and a set of terms. Requests that ask the same questio
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ from sheetmill.functions.aggregates import sums
 from sheetmill.functions.text import snippet, tokens
 from sheetmill.operators.access import distinct_requests
 from sheetmill.operators.documents import postings, with_text
-from sheetmill.operators.joins import fan_out_join, join_on
+from sheetmill.operators.joins import fan_out_join, join_on, pruned_to
 from sheetmill.operators.ordering import top_n
-from sheetmill.operators.partitioning import fits_broadcast, spread
+from sheetmill.operators.partitioning import fits_broadcast, is_small, spread
 from sheetmill.scratch import materialize
 
 HITS_PER_SEARCH = 10
@@ -22,6 +24,14 @@ HITS_PER_SEARCH = 10
 _QUESTION = ("patient_id", "query")
 _LIST = ("patient_id", "term")
 
+# An index, as searches see it: from pairs of patient and term to their postings. `TextIndex.lists` is one.
+Lookup = Callable[[DataFrame], DataFrame]
+
+
+def lookup_in(postings: DataFrame) -> Lookup:
+    """A `Lookup` for a plain frame of postings."""
+    return lambda wanted: join_on(postings, wanted.distinct(), _LIST, "semi")
+
 
 def searches(requests: DataFrame, *columns: str) -> DataFrame:
     """The distinct searches that name a patient and hold a token, with `columns` of the request.
@@ -51,14 +61,15 @@ def _candidates(asked: DataFrame, lists: DataFrame) -> DataFrame:
         F.expr("min(struct(count, term)) AS rarest"), F.expr("count(*) = max(terms) AS answerable")
     )
     anchors = rarest.where("answerable").select(*_QUESTION, "rarest.*")
-    if fits_broadcast(lists):
+    if fits_broadcast(lists) and is_small(anchors):
+        # Dealing out all of a few questions costs less than counting them to find those that need it.
         return join_on(spread(anchors.drop("count"), *_QUESTION), lists, _LIST)
     anchors = materialize(anchors, "anchors")
     counts = anchors.groupBy(*_LIST).agg(F.expr("count(*) AS left_rows"), F.expr("max(count) AS right_rows"))
     return fan_out_join(anchors.drop("count"), lists, _LIST, "inner", counts)
 
 
-def matching_documents(questions: DataFrame, index: DataFrame, best: int | None = None) -> DataFrame:
+def matching_documents(questions: DataFrame, index: Lookup, best: int | None = None) -> DataFrame:
     """For each distinct question, the documents that hold all its terms, with their summed frequency as `score`.
 
     Only the documents with a question's rarest term are tried. Joining on every term would pair each
@@ -66,8 +77,7 @@ def matching_documents(questions: DataFrame, index: DataFrame, best: int | None
     If only the `best` few of each question are needed, a question of one term gets no others.
     """
     asked = _with_terms(questions)
-    lists = join_on(index, asked.select(*_LIST).distinct(), _LIST, "semi").select(*_LIST, "doc_id", "tf")
-    lists = materialize(lists, "posting-lists")
+    lists = materialize(index(asked.select(*_LIST)).select(*_LIST, "doc_id", "tf"), "posting-lists")
     alone = join_on(lists, asked.where("terms = 1"), _LIST, "semi")
     single = top_n(alone, _LIST, [F.desc("tf"), "doc_id"], best) if best else alone
     others = _candidates(asked.where("terms > 1"), lists).selectExpr(
@@ -79,7 +89,7 @@ def matching_documents(questions: DataFrame, index: DataFrame, best: int | None
     return scored.where("complete").drop("complete").union(single.select(*_LIST, "doc_id", "tf"))
 
 
-def ranked_hits(asked: DataFrame, index: DataFrame, count: int = HITS_PER_SEARCH) -> DataFrame:
+def ranked_hits(asked: DataFrame, index: Lookup, count: int = HITS_PER_SEARCH) -> DataFrame:
     """The best `count` documents for each of the `searches`, by score and then id, with their `position`."""
     matches = matching_documents(asked.select(*_QUESTION).distinct(), index, count)
     return join_on(asked, top_n(matches, _QUESTION, [F.desc("score"), "doc_id"], count), _QUESTION)
@@ -93,8 +103,9 @@ def past_hits(asked: DataFrame, versions: DataFrame, files: DataFrame, count: in
     texts = with_text(spread(versions.selectExpr("upload_id AS doc_id", "patient_id", "file_id"), "doc_id"), files)
     index = materialize(postings(texts.drop("file_id")), "version-index")
     lengths = index.groupBy(F.col("doc_id").alias("upload_id")).agg(F.sum("tf").alias("tokens"))
-    matches = matching_documents(asked.select(*_QUESTION).distinct(), index).withColumnRenamed("doc_id", "upload_id")
-    dated = join_on(matches, versions.drop("patient_id", "file_id").join(lengths, "upload_id"), "upload_id")
+    matches = matching_documents(asked.select(*_QUESTION).distinct(), lookup_in(index))
+    spans = versions.drop("patient_id", "file_id").join(lengths, "upload_id")
+    dated = join_on(matches.withColumnRenamed("doc_id", "upload_id"), spans, "upload_id")
     offered = fan_out_join(asked, materialize(dated, "matches"), _QUESTION, "inner")
     current = offered.where("created_at <= requested_at AND nvl(requested_at < replaced_at, true)")
     return top_n(current, ["request_id"], [F.desc("score"), "doc_id"], count).drop("replaced_at")
@@ -107,7 +118,9 @@ def add_snippets(hits: DataFrame, documents: DataFrame, files: DataFrame) -> Dat
     all occur in it, so they never outgrow the text.
     """
     wanted = hits.groupBy("doc_id").agg(F.collect_set("first_token").alias("wanted"))
-    texts = with_text(join_on(wanted, documents.select("doc_id", "file_id"), "doc_id"), files)
+    located = pruned_to(documents.select("doc_id", "file_id"), hits.select("doc_id"))
+    files = pruned_to(files, join_on(located, hits, "doc_id", "semi").select("file_id"))
+    texts = with_text(join_on(wanted, located, "doc_id"), files)
     passages = F.transform(
         "wanted",
         lambda token: F.struct(
@@ -118,7 +131,7 @@ def add_snippets(hits: DataFrame, documents: DataFrame, files: DataFrame) -> Dat
     return join_on(hits, snippets, ["doc_id", "first_token"], "left")
 
 
-def answer(requests: DataFrame, index: DataFrame, documents: DataFrame, files: DataFrame) -> DataFrame:
+def answer(requests: DataFrame, index: Lookup, documents: DataFrame, files: DataFrame) -> DataFrame:
     """The ranked hits of every search in `requests`, with snippets. `documents` tells each one's `file_id`."""
     hits = materialize(ranked_hits(materialize(searches(requests), "searches"), index), "hits")
     return add_snippets(hits, documents, files).select(
@@ -126,15 +139,15 @@ def answer(requests: DataFrame, index: DataFrame, documents: DataFrame, files: D
     )
 
 
-def missed_queries(requests: DataFrame, index: DataFrame, patients: DataFrame) -> DataFrame:
-    """The queries that found nothing for some known patient, and whether a term is in nobody's documents."""
+def missed_queries(requests: DataFrame, index: Lookup, terms: DataFrame, patients: DataFrame) -> DataFrame:
+    """The queries that found nothing for some known patient, and whether one of theirs is not among all `terms`."""
     known = join_on(searches(requests), patients, "patient_id", "semi")
     questions = materialize(known.groupBy(*_QUESTION).agg(F.expr("count(*) AS searches")), "questions")
     answered = matching_documents(questions.select(*_QUESTION), index, best=1).select(*_QUESTION).distinct()
     outcomes = join_on(questions, answered.withColumn("hit", F.lit(True)), _QUESTION, "left").groupBy("query").agg(
         *sums("searches", misses="IF(hit, 0, searches)"), F.expr("count_if(hit IS NULL) AS patients")
     )
-    vocabulary = index.select("term").distinct()
+    vocabulary = terms.select("term").distinct()
     strange = join_on(_with_terms(questions.select("query").distinct()), vocabulary, "term", "anti")
     flags = strange.selectExpr("query", "true AS unknown_term").distinct()
     return join_on(outcomes.where("misses > 0"), flags, "query", "left").fillna(False, ["unknown_term"])

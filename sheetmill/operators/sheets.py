@@ -151,12 +151,17 @@ def sheet_card(sheet_rows: DataFrame, books: DataFrame, layout: Layout = DEFAULT
 
 
 def sheet_lines(
-    sheet_rows: DataFrame, books: DataFrame, layout: Layout = DEFAULT_LAYOUT, carry: Sequence[str] = ()
+    sheet_rows: DataFrame,
+    books: DataFrame,
+    layout: Layout = DEFAULT_LAYOUT,
+    carry: Sequence[str] = (),
+    sparse: bool = False,
 ) -> DataFrame:
     """The plan lines of the outlined `books`, with their client, project and the columns in `carry`.
 
     Each entry of `weeks` also has the `col_idx` of its cell. `attrs` holds the name and value of every other
-    column in sheet order, because a DataFrame cannot have different columns for each workbook.
+    column in sheet order, because a DataFrame cannot have different columns for each workbook. If `sparse`, it holds
+    only those that have a value, and those that the card has too, whose mere presence changes that column's name.
     """
     rows = data_rows(sheet_rows, layout.plan_sheet, layout.plan_header_row, layout)
     columns = placed("plan_names")
@@ -169,12 +174,19 @@ def sheet_lines(
         F.filter(columns, lambda column: is_week(column["name"])).alias("week_columns"),
         F.filter(columns, lambda column: ~is_week(column["name"]) & ~column["name"].isin(taken)).alias("others"),
     )
-    return join_on(rows, positions, "workbook_id").selectExpr(
+
+    def cell(column: Column) -> Column:
+        return F.get("cells", column["col_idx"]).alias("value")
+
+    others = F.col("others")
+    if sparse:
+        others = F.filter(others, lambda column: cell(column).isNotNull() | column["name"].isin(layout.card_values))
+    return join_on(rows, positions, "workbook_id").select(
         "workbook_id",
         "row_idx",
-        *_cells_at(layout.key_fields),
+        *map(F.expr, _cells_at(layout.key_fields)),
         *METADATA,
         *carry,
-        "transform(others, c -> struct(c.name AS name, get(cells, c.col_idx) AS value)) AS attrs",
-        "transform(week_columns, c -> struct(c.col_idx, c.name AS week, get(cells, c.col_idx) AS cell)) AS weeks",
+        F.transform(others, lambda column: F.struct(column["name"].alias("name"), cell(column))).alias("attrs"),
+        F.expr("transform(week_columns, c -> struct(c.col_idx, c.name week, get(cells, c.col_idx) cell)) AS weeks"),
     )

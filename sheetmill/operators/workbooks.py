@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sheetmill.layout import DEFAULT_LAYOUT, Layout
-from sheetmill.operators import billing, flatten, matching, pricing, sheets, validation
+from sheetmill.operators import billing, matching, pricing, sheets, validation
+from sheetmill.operators.flatten import SparseRows, sparse_rows
 from sheetmill.scratch import materialize
 from sheetmill.sources.workbooks import decode_files, padded_rows
 
@@ -85,12 +86,16 @@ def extract_long_plans(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -
 
 
 def rated_lines(
-    sheet_rows: DataFrame, books: DataFrame, layout: Layout = DEFAULT_LAYOUT, carry: Sequence[str] = ()
+    sheet_rows: DataFrame,
+    books: DataFrame,
+    layout: Layout = DEFAULT_LAYOUT,
+    carry: Sequence[str] = (),
+    sparse: bool = False,
 ) -> DataFrame:
     """The `sheet_lines` of the accepted `books`, each beside every row of its own card that it matches."""
-    lines, card = sheets.sheet_lines(sheet_rows, books, layout, carry), sheets.sheet_card(sheet_rows, books, layout)
+    lines = sheets.sheet_lines(sheet_rows, books, layout, carry, sparse)
     filled = lines.withColumn("weeks", F.expr("filter(weeks, entry -> entry.cell IS NOT NULL)"))
-    return pricing.rated_lines(filled, card, layout)
+    return pricing.rated_lines(filled, sheets.sheet_card(sheet_rows, books, layout), layout)
 
 
 def nested_rows(rated: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -98,11 +103,12 @@ def nested_rows(rated: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     return pricing.weekly_fees(rated).select(*pricing.priced_columns("col_idx", layout), "attrs")
 
 
-def table_rows(rated: DataFrame, verdicts: Verdicts, layout: Layout = DEFAULT_LAYOUT, flat: bool = False) -> DataFrame:
-    """`rated_lines` as `flat_rows` or `nested_rows`. Without an accepted workbook, there are no flat columns."""
+def table_rows(rated: DataFrame, verdicts: Verdicts, layout: Layout = DEFAULT_LAYOUT, flat: bool = False) -> SparseRows:
+    """`rated_lines` as flat `sparse_rows` or as `nested_rows`. Without an accepted workbook, none are flat."""
     if flat and verdicts.accepted_count:
-        return flatten.flat_rows(rated, verdicts.accepted, layout)
-    return nested_rows(rated, layout)
+        return sparse_rows(rated, verdicts.accepted, layout)
+    rows = nested_rows(rated, layout)
+    return SparseRows(rows, rows.schema)
 
 
 def priced_rows(sheet_rows: DataFrame, books: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:

@@ -99,7 +99,7 @@ FROM (SELECT period, patient_id, doc_id, unnest({sql.tokens("text")}) AS term FR
 def document_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best hits of every logged search within its patient's documents, with snippets."""
     index, requests = inputs.stored_index(spark, folder), read_table(spark, folder, "api_requests")
-    return search.answer(requests, index.postings(), index.documents(), read_table(spark, folder, "doc_files"))
+    return search.answer(requests, index.lists, index.documents(), read_table(spark, folder, "doc_files"))
 
 
 DOCUMENT_SEARCH_SQL = f"""
@@ -116,7 +116,8 @@ FROM hits JOIN searches USING (request_id) JOIN catalog c USING (doc_id)
 def search_misses(spark: SparkSession, folder: str) -> DataFrame:
     """The queries that return nothing, which point to gaps in intake or indexing."""
     requests, patients = read_table(spark, folder, "api_requests"), read_table(spark, folder, "patients")
-    return search.missed_queries(requests, inputs.stored_index(spark, folder).postings(), patients)
+    index = inputs.stored_index(spark, folder)
+    return search.missed_queries(requests, index.lists, index.postings(), patients)
 
 
 SEARCH_MISSES_SQL = f"""

@@ -67,16 +67,18 @@ def load_rollback(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns each run, whether the history marks it as withdrawn, and the rows and fees that the table has left of it.
     """
-    target = Target(spark, scratch_path(spark, "priced"))
+    target = Target(spark, scratch_path(spark, "priced"), job_column="job_id")
     loads = list(quarterly_loads(*inputs.lines_and_card(spark, folder), inputs.metadata(spark, folder)))
     receipts = append_loads(loads[:1] + loads, target)
-    for rerun, _ in target.history()[1:2] * 2:
-        target.withdraw(rerun.job_id)
-    table = target.read_with_job_ids() if loads else receipts.selectExpr("job_id", "0D AS total_fees")
-    left = table.groupBy("job_id").agg(F.expr("count(*) AS rows_left"), *sums(fees_left="total_fees"))
-    withdrawn = F.col("job_id").isin([load.job_id for load, gone in target.history() if gone]).alias("withdrawn")
-    runs = receipts.join(left, "job_id", "left").fillna(0)
-    return runs.select("load_no", "period", "rows_written", withdrawn, "rows_left", "fees_left")
+    if not loads:
+        figures = "false AS withdrawn", "0L AS rows_left", "0D AS fees_left"
+        return receipts.selectExpr("load_no", "period", "rows_written", *figures)
+    rerun = receipts.where("load_no = 2").first().job_id
+    for _ in range(2):
+        target.withdraw(rerun)
+    left = target.read().groupBy("job_id").agg(F.expr("count(*) AS rows_left"), *sums(fees_left="total_fees"))
+    runs = receipts.select("job_id", "load_no", "period").join(target.history(), "job_id").join(left, "job_id", "left")
+    return runs.fillna(0).select("load_no", "period", "rows_written", "withdrawn", "rows_left", "fees_left")
 
 
 LOAD_ROLLBACK_SQL = f"""

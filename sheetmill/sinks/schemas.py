@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sheetmill.errors import SchemaChangeError
-from sheetmill.functions.cells import as_column, quoted
+from sheetmill.filesystem import Folder
+from sheetmill.functions.cells import quoted
+
+# The Parquet file without rows from which readers take a folder's columns. With it, a column exists for every reader
+# even if no data file has it. The key is where Spark looks for its own form of a schema.
+SUMMARY = "_common_metadata"
+_SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
+
+# The partition column of tables that only grow.
+LOAD_COLUMN = "_load"
 
 
 def widened(stored: StructType, incoming: StructType) -> StructType:
@@ -25,12 +38,20 @@ def widened(stored: StructType, incoming: StructType) -> StructType:
 
 def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     """`rows` with exactly these columns in this order, null in those that they lack."""
-    if rows.columns == schema.names:
-        return rows
-    given = {name.lower() for name in rows.columns}
-    return rows.select(
-        [
-            (as_column(one.name) if one.name.lower() in given else F.lit(None).cast(one.dataType)).alias(one.name)
-            for one in schema
-        ]
-    )
+    return rows if rows.columns == schema.names else rows.to(schema)
+
+
+def summary_bytes(schema: StructType) -> bytes:
+    """The content of a `SUMMARY` file."""
+    content = pa.BufferOutputStream()
+    pq.write_metadata(to_arrow_schema(schema).with_metadata({_SPARK_SCHEMA: schema.json()}), content)
+    return content.getvalue().to_pybytes()
+
+
+def read_summary(folder: Folder) -> StructType:
+    """The columns in a folder's `SUMMARY`; none if it has no such file."""
+    if not folder.holds(SUMMARY):
+        return StructType()
+    schema = pq.read_schema(pa.BufferReader(folder.read(SUMMARY)))
+    own = (schema.metadata or {}).get(_SPARK_SCHEMA)
+    return StructType.fromJson(json.loads(own)) if own else from_arrow_schema(schema, prefer_timestamp_ntz=True)

@@ -1,175 +1,269 @@
-"""Parquet tables that change by whole commits, for jobs that upsert and that must survive being stopped.
+"""Ordinary partitioned Parquet tables that are updated by rewriting only the partitions in which rows go.
 
-Plain Parquet can neither replace rows nor write two tables as one step. Here a commit writes new folders
-and then adds one entry to a journal. Readers look only at folders that the journal names, so they see all of
-a commit or none of it. Nothing is ever changed in place or deleted.
+A commit writes its new partitions apart and then swaps them in, so `spark.read.parquet` of a table's folder gives its
+current rows and nothing else. There is no log. One marker names the last commit, and renaming it is what commits: of
+two writers that began from the same marker, only one can.
 
-    root/_commits/0000000002
-    root/catalog/commit=0000000002-9f3ab1c0-changes/part-*.parquet
+    root/entries/patient_group=3/part-*.parquet    a table
+    root/_commit/7-9f3ab1c0-label                  the marker
+    root/_staged/7-9f3ab1c0/                       a commit in the making
+    root/_replaced/7-9f3ab1c0/                     what it replaced, kept for a retention policy
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass, field
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sheetmill.errors import ConcurrentWriteError
 from sheetmill.filesystem import Folder
-from sheetmill.operators.joins import id_filter, join_on
+from sheetmill.operators.joins import join_on, narrowed_to
 from sheetmill.operators.partitioning import fits_broadcast
-from sheetmill.sinks.journal import Journal
-from sheetmill.sinks.schemas import widened
+from sheetmill.scratch import materialize
+from sheetmill.sinks.buckets import Buckets
+from sheetmill.sinks.schemas import LOAD_COLUMN, SUMMARY, read_summary, summary_bytes, widened
+from sheetmill.sinks.swap import Move, Swap, merging_moves
 
-# A table is rewritten once this many commits have changed it and they outweigh the rest of it.
-# Each rewrite is then paid for by as many new bytes, however small the batches are.
-COMMITS_BEFORE_COMPACTION = 8
+MOST_DEFAULT_GROUPS = 256
 
 
 @dataclass(frozen=True)
 class Table:
-    """One table of a store.
+    """One table of a store. Its rows are replaced by `key`.
 
-    Without a `key` it only grows. With one, each commit removes all earlier rows of the keys that it names.
-    It names them by its own rows, or by those it writes to `keys_from`, which lets a key end up with none.
-    Bulky tables that only grow gain nothing from being `compacted`. A table that `widens` has no key; it takes
-    its columns from what is written to it, and has its declared `columns` only until then.
+    It is partitioned by groups of the column `grouped_by`, by the few values of the column `split_by`, or else by the
+    commit that added the rows. A table that `widens` takes its columns from what is written to it, and has its declared
+    `columns` only until then. `options` are handed to the Parquet writer.
     """
 
     name: str
     columns: str
     key: tuple[str, ...] = ()
-    keys_from: Table | None = None
-    partition_by: tuple[str, ...] = ()
-    compacted: bool = True
+    grouped_by: str | None = None
+    split_by: str | None = None
+    bucketed_by: tuple[str, ...] = ()
     widens: bool = False
+    options: Mapping[str, str] = field(default_factory=dict, hash=False)
+
+    @property
+    def partition(self) -> str:
+        """The name of the partition column."""
+        return f"{self.grouped_by.removesuffix('_id')}_group" if self.grouped_by else self.split_by or LOAD_COLUMN
+
+    @property
+    def stored_columns(self) -> str:
+        """The `columns` and the partition column."""
+        return self.columns if self.split_by else f"{self.columns}, {self.partition} int"
+
+    def plain(self, rows: DataFrame) -> DataFrame:
+        """Stored rows without a partition column that is not one of the `columns`."""
+        return rows if self.split_by else rows.drop(self.partition)
+
+
+class _Marker(NamedTuple):
+    number: int
+    writer: str
+    label: str
+
+    @property
+    def commit(self) -> str:
+        return f"{self.number}-{self.writer}"
+
+    @property
+    def path(self) -> str:
+        return f"_commit/{self.commit}-{quote(self.label, safe='')}"
 
 
 class Commit:
-    """Writes that become visible together."""
+    """Writes to the tables of a store that take effect together. Each table can be written once."""
 
-    def __init__(self, store: Store, number: int) -> None:
-        self._store, self._name = store, f"{number:010d}-{uuid.uuid4().hex[:8]}"
-        self.number, self.parts, self.schemas = number, {}, {}
+    def __init__(self, store: Store, marker: _Marker) -> None:
+        self._store, self.number = store, marker.number
+        self._staged, self._replaced = f"_staged/{marker.commit}", f"_replaced/{marker.commit}"
+        self.moves: list[Move] = []
 
-    def write(self, table: Table, rows: DataFrame, replace_all: bool = False) -> DataFrame:
-        """Write this commit's rows of `table`, or with `replace_all` its whole content. Returns them as stored."""
-        part = self.parts[table.name] = f"commit={self._name}-{'whole' if replace_all else 'changes'}"
-        if table.widens and (schema := widened(stored := self._store.written_schema(table), rows.schema)) != stored:
-            self.schemas[table.name] = schema.jsonValue()
-        conformed = rows if table.widens else rows.to(StructType.fromDDL(table.columns))
-        path = f"{self._store.root}/{table.name}/{part}"
-        conformed.write.partitionBy(*table.partition_by).parquet(path)
-        return self._store.spark.read.schema(conformed.schema).parquet(path)
+    def write(
+        self, table: Table, rows: DataFrame, replacing: Collection[str] = (), columns: StructType | None = None
+    ) -> DataFrame:
+        """Add `rows`, in place of all that the partitions with the values `replacing` hold.
+
+        A table that widens gains `columns`, by default those of the rows. Returns the rows as written, which can be
+        read until the commit ends.
+        """
+        store, folder = self._store, self._store.folder
+        staged = folder.sub(f"{self._staged}/{table.name}")
+        filed = self._filed(table, rows if table.widens else rows.to(StructType.fromDDL(table.columns)))
+        if table.bucketed_by:
+            store.buckets(table).write(filed, staged, table.options)
+        else:
+            filed.write.partitionBy(table.partition).options(**table.options).parquet(staged.path)
+        vacated = [f"{table.name}/{table.partition}={value}" for value in replacing]
+        self.moves += [(name, f"{self._replaced}/{name}") for name in vacated]
+        if staged.data_names():
+            self.moves += merging_moves(folder, f"{self._staged}/{table.name}", table.name, frozenset(vacated))
+            if table.widens:
+                self._widen(table, columns or rows.schema)
+        return table.plain(store.spark.read.schema(filed.schema).parquet(staged.path))
+
+    def replace(self, table: Table, stale: DataFrame, rows: DataFrame) -> None:
+        """Take out the rows that have the key of a `stale` row, and add `rows`.
+
+        `stale` also says in which partition such rows lie. Only those partitions are read and rewritten; any other that
+        gains rows just gets further files.
+        """
+        if touched := self._store.partitions(table, holding=stale):
+            held = table.plain(self._store.scan(table).where(F.col(table.partition).cast("string").isin(touched)))
+            kept = join_on(held, stale.select(*table.key).distinct(), table.key, "anti")
+            rows = kept.unionByName(rows.select(kept.columns))
+        self.write(table, rows, replacing=touched)
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Put `rows` in the place of those with their keys, for a table whose key decides the partition."""
+        stored = materialize(rows, "upserts")
+        self.replace(table, stored, stored)
+
+    def _filed(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows with their partition column. A group gets few files, but adaptive execution splits a hot one."""
+        if not table.grouped_by:
+            return rows if table.split_by else rows.withColumn(table.partition, F.lit(self.number))
+        grouped = rows.withColumn(table.partition, self._store.partition_of(table))
+        if table.bucketed_by:
+            return grouped
+        return grouped.hint("rebalance", table.partition).sortWithinPartitions(table.partition, *table.key)
+
+    def _widen(self, table: Table, columns: StructType) -> None:
+        folder, summary = self._store.folder, f"{table.name}/{SUMMARY}"
+        stored = read_summary(folder.sub(table.name))
+        if (schema := widened(stored, columns)) != stored:
+            folder.write(f"{self._staged}/_schemas/{summary}", summary_bytes(schema))
+            self.moves += [(summary, f"{self._replaced}/{summary}")] if stored else []
+            self.moves.append((f"{self._staged}/_schemas/{summary}", summary))
 
 
 class Store:
-    """A folder of tables with one writer at a time. A commit costs as much as its own rows, not the table's."""
+    """A folder of tables with one writer at a time.
 
-    def __init__(self, spark: SparkSession, root: str, *tables: Table) -> None:
-        self.spark, self.root, self.tables = spark, str(root).rstrip("/"), tables
-        self._journal = Journal(spark, f"{self.root}/_commits")
+    The numbers of `groups` and of `buckets` are fixed by the first commit and follow the cluster's cores by default.
+    More groups make a small batch rewrite less, and more buckets let more tasks share a join.
+    """
 
-    def has(self, label: str) -> bool:
-        """Whether a commit with this label has completed, so that a replayed batch can be skipped."""
-        return any(entry["label"] == label for entry in self._journal.entries())
+    def __init__(self, spark: SparkSession, root: str, groups: int | None = None, buckets: int | None = None) -> None:
+        self.spark, self.folder, cores = spark, Folder(spark, root), spark.sparkContext.defaultParallelism
+        self._wanted = {"groups": groups or min(cores, MOST_DEFAULT_GROUPS), "buckets": buckets or cores}
+        self._fixed: dict[str, int] = {}
+
+    def last_label(self) -> str | None:
+        """The label of the last commit, by which a stream can tell that it has stored a replayed batch already."""
+        return marker.label if (marker := self._settled()) else None
 
     @contextmanager
     def commit(self, label: str = "update") -> Iterator[Commit]:
-        """Publish the block's writes when it ends. If it raises or the process dies, none of them count.
+        """Publish the block's writes when it ends. If it raises or the process dies before, none of them count.
 
         Nor do they if another writer has committed since the block began; it then ends in `ConcurrentWriteError`.
-        So read within the block whatever the writes depend on. A block that writes nothing leaves no trace.
+        So read within the block whatever the writes depend on. A stop during the swap itself is mended by the next
+        read or commit.
         """
-        with self._commit(label) as commit:
+        before = self._settled() or self._create()
+        marker = _Marker(before.number + 1, uuid.uuid4().hex[:12], label)
+        commit, overtaken = Commit(self, marker), f"Another writer has changed {self.folder.path}"
+        try:
             yield commit
-        if any(self._is_fragmented(table) for table in self.tables if table.compacted):
-            self.compact()
+            if commit.moves:
+                retired = f"_staged/{marker.commit}", f"_replaced/{marker.commit}/{marker.commit}"
+                self._swap(marker).prepare([*commit.moves, retired])
+                self.folder.move(before.path, marker.path)
+        except Exception as error:
+            # The other writer may also show in that the files which this one was reading are gone.
+            if self._marker() not in (before, marker):
+                raise ConcurrentWriteError(overtaken) from error
+            raise
+        self._swap(marker).finish()
+
+    def scan(self, table: Table, bucketed: bool = False) -> DataFrame:
+        """The table with its partition column. The frame is good until the next commit."""
+        self._settled()
+        folder = self.folder.sub(table.name)
+        if not folder.exists():
+            nothing = f"inline(CAST(NULL AS array<struct<{table.stored_columns}>>))"
+            return self.spark.range(1).selectExpr(nothing).limit(0)
+        if bucketed:
+            return self.buckets(table).read(self.spark, folder, table.stored_columns)
+        if table.widens:
+            return self.spark.read.schema(read_summary(folder)).parquet(folder.path)
+        schema = StructType.fromDDL(table.stored_columns)
+        return self.spark.read.schema(schema).parquet(folder.path).select(schema.names)
 
     def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
-        """The table as of now; later commits do not affect the frame.
+        """The table's rows, or `only` those that have some values in the columns of that frame.
 
-        `only` holds values of some of its key columns, or of any columns if it has no key. They are applied
-        at the scan, so that looking up a small batch shuffles nothing but its own rows.
+        Such values are applied at the scan, so that a small batch reads few partitions and shuffles only its own rows.
         """
-        parts = self._live_parts(table)
-        stored = self.scan(table, parts)
-
-        def matched(rows: DataFrame) -> DataFrame:
-            return rows if only is None else join_on(rows, only, only.columns, "semi")
-
-        narrowed = matched if only is None or not parts or fits_broadcast(stored) else id_filter(only)
-        rows = narrowed(stored)
-        if table.key and parts:
-            naming = table.keys_from or table
-            later = [part for part in self._live_parts(naming) if _number_of(part) > _number_of(parts[0])]
-            if later:
-                named = narrowed(self.scan(naming, later)).groupBy(*table.key).agg(F.max("commit").alias("_renewed"))
-                rows = join_on(rows, named, table.key, "anti", where="_renewed > commit")
-        return rows if table.widens and parts else rows.drop("commit")
-
-    def compact(self) -> None:
-        """Rewrite each table as one folder without replaced rows, after which reading it is a plain scan."""
-        with self._commit("compaction") as commit:
-            for table in self.tables:
-                if table.compacted:
-                    rows = self.read(table)
-                    arranged = rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
-                    commit.write(table, arranged, replace_all=True)
+        rows = self.scan(table)
+        if only is None or not self.partitions(table):
+            return table.plain(rows)
+        if table.grouped_by in only.columns and not fits_broadcast(rows):
+            rows = rows.where(F.col(table.partition).isin([*map(int, self.partitions(table, holding=only))]))
+        return narrowed_to(table.plain(rows), only)
+
+    def partition_of(self, table: Table, value: Column | None = None) -> Column:
+        """The partition of a row, or of rows with this `value` in the column that decides it."""
+        if not table.grouped_by:
+            return F.col(table.partition)
+        declared = StructType.fromDDL(table.columns)[table.grouped_by].dataType
+        typed = (F.col(table.grouped_by) if value is None else value).cast(declared)
+        return F.pmod(F.xxhash64(typed), F.lit(self._layout()["groups"])).cast("int")
+
+    def partitions(self, table: Table, holding: DataFrame | None = None) -> list[str]:
+        """The values of the table's partitions, or of those in which the rows `holding` belong."""
+        present = [name.partition("=")[2] for name in self.folder.sub(table.name).data_names()]
+        if holding is None or not present:
+            return present
+        needed = holding.agg(F.collect_set(self.partition_of(table).cast("string"))).first()[0]
+        return sorted(set(present).intersection(needed))
+
+    def buckets(self, table: Table) -> Buckets:
+        """How a bucketed table is laid out."""
+        return Buckets(table.partition, table.bucketed_by, self._layout()["buckets"])
 
     def unused_folders(self) -> list[str]:
-        """What compactions and stopped commits have left behind, for a retention policy to remove."""
-        newest = len(self._journal.entries())
-        return [
-            f"{self.root}/{table.name}/{part}"
-            for table in self.tables
-            for part in sorted(set(self._folder(table).names()) - set(self._live_parts(table)))
-            if _number_of(part) <= newest
-        ]
-
-    def written_schema(self, table: Table) -> StructType:
-        """The columns that commits have given to a table that widens; none for any other."""
-        schemas = [entry["schemas"][table.name] for entry in self._journal.entries() if table.name in entry["schemas"]]
-        return StructType.fromJson(schemas[-1]) if schemas else StructType()
-
-    def scan(self, table: Table, parts: list[str]) -> DataFrame:
-        """The rows in some commit folders of a table; unless it widens, each with its `commit`."""
-        columns = f"{table.columns}, commit string"
-        if not parts:
-            return self.spark.range(1).selectExpr(f"inline(CAST(NULL AS array<struct<{columns}>>))").limit(0)
-        base, written = f"{self.root}/{table.name}", self.written_schema(table)
-        reader = self.spark.read.schema(written or columns).options(**{} if written else {"basePath": base})
-        return reader.parquet(*(f"{base}/{part}" for part in parts))
-
-    @contextmanager
-    def _commit(self, label: str) -> Iterator[Commit]:
-        before = self._journal.entries()
-        commit = Commit(self, len(before) + 1)
-        yield commit
-        if commit.parts:
-            self._journal.append({"label": label, "parts": commit.parts, "schemas": commit.schemas}, before)
-
-    def _folder(self, table: Table) -> Folder:
-        return Folder(self.spark, f"{self.root}/{table.name}")
-
-    def _live_parts(self, table: Table) -> list[str]:
-        """The table's committed folders, oldest first, from its last whole copy on."""
-        parts = [entry["parts"][table.name] for entry in self._journal.entries() if table.name in entry["parts"]]
-        start = max((index for index, part in enumerate(parts) if part.endswith("-whole")), default=0)
-        return parts[start:]
-
-    def _is_fragmented(self, table: Table) -> bool:
-        parts = self._live_parts(table)
-        # Measuring lists every file of the table, so it is done only once in so many commits.
-        if len(parts) <= COMMITS_BEFORE_COMPACTION or len(parts) % COMMITS_BEFORE_COMPACTION != 1:
-            return False
-        first, *changes = map(self._folder(table).size_of, parts)
-        return sum(changes) >= first
-
-
-def _number_of(part: str) -> int:
-    return int(part.removeprefix("commit=").partition("-")[0])
+        """What commits have replaced and what failed ones have left behind, for a retention policy to remove."""
+        last = marker.number if (marker := self._settled()) else 0
+        failed = [name for name in self.folder.sub("_staged").names() if int(name.partition("-")[0]) <= last]
+        replaced = [self.folder / f"_replaced/{name}" for name in self.folder.sub("_replaced").names()]
+        return replaced + [self.folder / f"_staged/{name}" for name in failed]
+
+    def _layout(self) -> dict[str, int]:
+        if not self._fixed and self.folder.holds("_commit"):
+            self._fixed = json.loads(self.folder.read("_commit/_layout"))
+        return self._fixed or self._wanted
+
+    def _create(self) -> _Marker:
+        with self.folder.temporary("_draft") as path, suppress(FileExistsError):
+            draft = Folder(self.spark, path)
+            draft.write("_commit/_layout", json.dumps(self._wanted).encode())
+            draft.write(_Marker(0, "none", "created").path, b"")
+            self.folder.move(f"{path.rpartition('/')[2]}/_commit", "_commit")
+        return self._settled()
+
+    def _marker(self) -> _Marker | None:
+        names = (name.split("-", 2) for name in self.folder.sub("_commit").data_names())
+        return max((_Marker(int(number), writer, unquote(label)) for number, writer, label in names), default=None)
+
+    def _swap(self, marker: _Marker) -> Swap:
+        return Swap(self.folder, f"_staged/{marker.commit}/_plan")
+
+    def _settled(self) -> _Marker | None:
+        """The marker, once all partitions of its commit are in their place."""
+        if marker := self._marker():
+            self._swap(marker).finish()
+        return marker

@@ -23,13 +23,13 @@ class DocumentIntake(StreamJob):
     Without `encounters`, no encounter can be verified and none is kept.
     """
 
-    _REJECTED = Table("uploads", f"{SCHEMAS['doc_uploads']}, status string", key=("upload_id",))
+    _REJECTED = Table("uploads", f"{SCHEMAS['doc_uploads']}, status string")
 
     def __init__(self, root: str, files: DataFrame, patients: DataFrame, encounters: DataFrame | None = None) -> None:
         super().__init__(root)
         spark = files.sparkSession
         self._files, self._patients, self._encounters = files, patients, encounters
-        self._quarantine = Store(spark, f"{self.root}/quarantine", self._REJECTED)
+        self._quarantine = Store(spark, f"{self.root}/quarantine")
         self.catalog = DocumentCatalog(spark, f"{self.root}/catalog")
         self.index = TextIndex(spark, f"{self.root}/index")
 
@@ -48,7 +48,9 @@ class DocumentIntake(StreamJob):
         patients = narrowed_to(self._patients, batch.select("patient_id"))
         screened = materialize(documents.screen_uploads(batch, files, patients).drop("size_bytes", "text"), "screened")
         with self._quarantine.commit(label) as commit:
-            commit.write(self._REJECTED, screened.where("status <> 'accepted'").distinct())
+            rejected = screened.where("status <> 'accepted'")
+            known = self._quarantine.read(self._REJECTED, only=rejected.select("upload_id"))
+            commit.write(self._REJECTED, rejected.distinct().join(known, "upload_id", "anti"))
         accepted = screened.where("status = 'accepted'")
         self.catalog.merge(self._with_verified_encounters(accepted))
         self.index.update(accepted, self._files)
@@ -75,11 +77,12 @@ class IntakeWindows(StreamJob):
         "window_start timestamp_ntz, channel string, uploads bigint, late_uploads bigint, "
         "last_received_at timestamp_ntz",
         key=("window_start", "channel"),
+        grouped_by="window_start",
     )
 
     def __init__(self, spark: SparkSession, root: str, repeats_within: str | None = None) -> None:
         super().__init__(root)
-        self.store, self._repeats_within = Store(spark, self.root, self._DAYS), repeats_within
+        self.store, self._repeats_within = Store(spark, self.root), repeats_within
 
     def days(self) -> DataFrame:
         """One row per day of `created_at` and channel."""
@@ -102,28 +105,30 @@ class IntakeWindows(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         with self.store.commit(label) as commit:
-            commit.write(self._DAYS, batch)
+            commit.upsert(self._DAYS, batch)
 
 
 class LinkAudit(StreamJob):
     """Matches each download to the request that issued its link, whichever of the two is logged first.
 
     A download is audited at once, as `unknown_link` if need be, and its row is corrected when the issuer turns
-    up. Waiting downloads live in the audit table. A stream-stream outer join could only report them after a
-    watermark, at the price of dropping later issuers, and would keep a much used link's state in one task.
+    up. Waiting downloads are one partition of the audit table, and no other is ever rewritten. A stream-stream outer
+    join could only report them after a watermark, at the price of dropping later issuers, and would keep a much used
+    link's state in one task.
     """
 
-    _LINKS = Table("links", "link_id bigint, doc_id bigint, issued_at timestamp_ntz", key=("link_id",))
+    _LINKS = Table("links", "link_id bigint, doc_id bigint, issued_at timestamp_ntz")
     _AUDIT = Table(
         "audit",
         "request_id bigint, link_id bigint, doc_id bigint, issued_at timestamp_ntz, status string, "
         "requested_at timestamp_ntz",
-        key=("link_id", "request_id"),
+        key=("request_id",),
+        split_by="status",
     )
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(root)
-        self.store = Store(spark, self.root, self._LINKS, self._AUDIT)
+        self.store = Store(spark, self.root)
 
     def audit(self) -> DataFrame:
         """One row per download with its `status`: `valid`, `expired`, `early` or `unknown_link`."""
@@ -134,11 +139,14 @@ class LinkAudit(StreamJob):
         return relevant.select("request_id", "route", "doc_id", "link_id", "requested_at")
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        downloads = access.distinct_requests(batch, "download", "link_id", "requested_at")
-        earlier_links = self.store.read(self._LINKS, only=downloads.select("link_id"))
+        requests = materialize(batch, "requests")
+        downloads = access.distinct_requests(requests, "download", "link_id", "requested_at")
+        issued = access.issued_links(requests)
         with self.store.commit(label) as commit:
-            new_links = commit.write(self._LINKS, access.issued_links(batch))
+            known = self.store.read(self._LINKS, only=downloads.select("link_id").union(issued.select("link_id")))
+            new_links = commit.write(self._LINKS, issued.join(known, "link_id", "anti"))
             waiting = self.store.read(self._AUDIT, only=new_links.select("link_id")).where("status = 'unknown_link'")
-            due = downloads.union(waiting.select(downloads.columns)).distinct()
-            matched = join_on(due, new_links.union(earlier_links).distinct(), "link_id", "left")
-            commit.write(self._AUDIT, matched.withColumn("status", access.link_status()))
+            audited = self.store.read(self._AUDIT, only=downloads.select("request_id"))
+            due = downloads.join(audited, "request_id", "anti").unionByName(waiting.select(downloads.columns))
+            matched = join_on(due, new_links.unionByName(known), "link_id", "left")
+            commit.replace(self._AUDIT, waiting, matched.withColumn("status", access.link_status()))

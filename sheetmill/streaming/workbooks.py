@@ -41,12 +41,13 @@ class ClientTotals(StreamJob):
         "totals",
         "client_name string, row_count bigint, missing_rates bigint, total_hours double, total_fees double",
         key=("client_name",),
+        grouped_by="client_name",
     )
 
     def __init__(self, root: str, rate_lines: DataFrame, plan_books: DataFrame) -> None:
         super().__init__(root)
         self._card, self._metadata = pricing.card_rows(rate_lines), pricing.book_metadata(plan_books)
-        self.store = Store(rate_lines.sparkSession, self.root, self._TOTALS)
+        self.store = Store(rate_lines.sparkSession, self.root)
 
     def totals(self) -> DataFrame:
         """One row per client, over all lines so far."""
@@ -57,7 +58,7 @@ class ClientTotals(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         # Adding is not idempotent, so a batch that was stored just before a crash must be recognised.
-        if self.store.has(label):
+        if self.store.last_label() == label:
             return
         figures = materialize(batch, "line-figures")
         keys = billing.ledger_of(figures, _of_batch(self._card, figures)).where("entries > 0")
@@ -66,7 +67,7 @@ class ClientTotals(StreamJob):
         added = materialize(clients.agg(*sums(*self._FIGURES)), "client-figures")
         with self.store.commit(label) as commit:
             both = added.unionByName(self.store.read(self._TOTALS, only=added.select("client_name")))
-            commit.write(self._TOTALS, both.groupBy("client_name").agg(*sums(*self._FIGURES)))
+            commit.upsert(self._TOTALS, both.groupBy("client_name").agg(*sums(*self._FIGURES)))
 
 
 class UnmatchedAlerts(StreamJob):
@@ -80,7 +81,7 @@ class UnmatchedAlerts(StreamJob):
     def __init__(self, root: str, rate_lines: DataFrame) -> None:
         super().__init__(root)
         self._card = pricing.card_rows(rate_lines)
-        self.store = Store(rate_lines.sparkSession, self.root, self._ALERTS)
+        self.store = Store(rate_lines.sparkSession, self.root)
 
     def alerts(self) -> DataFrame:
         """All alerts raised so far."""
@@ -109,11 +110,12 @@ class LatestRevisions(StreamJob):
         "project_id bigint, workbook_id bigint, saved_at timestamp_ntz, client_name string, project_title string, "
         "revisions bigint",
         key=("project_id",),
+        grouped_by="project_id",
     )
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(root)
-        self.store = Store(spark, self.root, self._PROJECTS)
+        self.store = Store(spark, self.root)
 
     def projects(self) -> DataFrame:
         """One row per project, with the number of its `revisions` so far."""
@@ -124,4 +126,4 @@ class LatestRevisions(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         with self.store.commit(label) as commit:
-            commit.write(self._PROJECTS, batch)
+            commit.upsert(self._PROJECTS, batch)

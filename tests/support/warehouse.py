@@ -17,12 +17,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class _Table(DataSourceReader, DataSourceWriter):
     def __init__(self, options: dict) -> None:
         self.folder = Path(options["site"], options["table"])
+        # With `keep`, the connector silently drops a task's rows beyond that many.
+        self.keep = int(options["keep"]) if "keep" in options else None
 
     def read(self, partition):
         return (tuple(row) for part in self.folder.glob("*.rows") for row in json.loads(part.read_text()))
 
     def write(self, iterator):
-        (self.folder / f"{uuid.uuid4().hex}.rows").write_text(json.dumps(list(iterator)))
+        (self.folder / f"{uuid.uuid4().hex}.rows").write_text(json.dumps(list(iterator)[: self.keep]))
         return WriterCommitMessage()
 
 

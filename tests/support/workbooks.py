@@ -144,11 +144,15 @@ def _cell_xml(address: str, value: object) -> str:
     return f'<c r="{address}"><v>{value}</v></c>'
 
 
+def _letters(column: int) -> str:
+    return (_letters(column // 26 - 1) if column >= 26 else "") + chr(ord("A") + column % 26)
+
+
 def as_file(book: dict) -> bytes:
-    """A workbook of up to 26 columns as the bytes of an .xlsx file."""
+    """A workbook as the bytes of an .xlsx file."""
 
     def row_xml(number: int, values: list) -> str:
-        cells = (_cell_xml(f"{chr(65 + at)}{number}", value) for at, value in enumerate(values) if value is not None)
+        cells = (_cell_xml(f"{_letters(at)}{number}", value) for at, value in enumerate(values) if value is not None)
         return f'<row r="{number}">{"".join(cells)}</row>'
 
     sheets = {name: "".join(row_xml(*row) for row in sorted(sheet.items())) for name, sheet in book.items()}

@@ -13,6 +13,8 @@ from sheetmill.plans import inputs
 from sheetmill.plans.documents import DOCUMENT_CATALOG_SQL, TEXT_INDEX_SQL
 from sheetmill.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_rows, database
+from tests.support.odd_tables import arrow_table
+from tests.support.rows import upload
 
 
 @pytest.mark.parametrize(
@@ -44,13 +46,12 @@ def test_rejected_uploads_are_filed_by_status(spark, odd_folder, tmp_path):
     ]
 
 
-def test_a_large_batch_is_filed_by_patient_like_a_small_one(spark, odd_folder, tmp_path, monkeypatch):
-    monkeypatch.setattr("sheetmill.jobs.document_tables.is_small", lambda rows: False)
+def test_a_large_batch_is_filed_by_patient_like_a_small_one(spark, odd_folder, tmp_path, large_input):
     uploads, files, patients = inputs.upload_tables(spark, odd_folder)
     index = TextIndex(spark, str(tmp_path), patient_groups=64)
     index.update(documents.accepted_uploads(uploads, files, patients), files)
     assert_matches_sql(index.postings(), TEXT_INDEX_SQL, database(odd_folder))
-    assert 1 < len(list(tmp_path.rglob("patient_group=*"))) <= patients.count()
+    assert 1 < len(list(tmp_path.glob("postings/patient_group=*"))) <= patients.count()
 
 
 def test_batches_in_reverse_and_repeated_give_the_same_tables(spark, odd_folder, tmp_path):
@@ -71,8 +72,27 @@ def test_batches_in_reverse_and_repeated_give_the_same_tables(spark, odd_folder,
     assert_matches_sql(catalog.entries(), DOCUMENT_CATALOG_SQL, connection)
     assert_matches_sql(index.postings(), TEXT_INDEX_SQL, connection)
     assert_matches_sql(catalog.entries(patient_id=2), f"FROM ({DOCUMENT_CATALOG_SQL}) WHERE patient_id = 2", connection)
-
-    repeated = max((tmp_path / "index" / "postings").glob("commit=*"))
-    assert not list(repeated.rglob("*.parquet")), "a repeated batch should index nothing again"
-    index.store.compact()
     assert_matches_sql(index.postings(patient_id=1), f"FROM ({TEXT_INDEX_SQL}) WHERE patient_id = 1", connection)
+    for table, statement in (("catalog/entries", DOCUMENT_CATALOG_SQL), ("index/postings", TEXT_INDEX_SQL)):
+        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{table}").drop("patient_group"), statement, connection)
+
+    before = sorted(tmp_path.glob("*/[!_]*/**/*.parquet"))
+    catalog.merge(first)
+    index.update(first, files)
+    assert sorted(tmp_path.glob("*/[!_]*/**/*.parquet")) == before, "a repeated batch should write nothing again"
+
+
+def accepted_rows(spark, *uploads: tuple):
+    return spark.createDataFrame(arrow_table("doc_uploads", uploads)).withColumn("path", F.lit("files/1.txt"))
+
+
+def test_a_batch_rewrites_only_the_partitions_that_lose_an_entry(spark, tmp_path):
+    catalog = DocumentCatalog(spark, str(tmp_path), patient_groups=16)
+    catalog.merge(accepted_rows(spark, *(upload(number, number, number, 1) for number in range(60))))
+    before = set(tmp_path.glob("entries/*/*.parquet"))
+    left = spark.read.parquet(f"{tmp_path}/entries").where("doc_id = 5").first().patient_group
+    catalog.merge(accepted_rows(spark, upload(100, 5, 6, 1, day=2), upload(101, 99, 7, 1), upload(8, 8, 8, 1)))
+    gone = before - set(tmp_path.glob("entries/*/*.parquet"))
+    assert len(before) > 10 and {path.parent.name for path in gone} == {f"patient_group={left}"}
+    expected = {**{number: number for number in range(60)}, 5: 6, 99: 7}
+    assert_rows(spark.read.parquet(f"{tmp_path}/entries").select("doc_id", "patient_id"), expected.items())

@@ -6,6 +6,7 @@ import csv
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from sheetmill.cli import main
@@ -72,8 +73,31 @@ def test_load_quarantines_appends_and_exports(spark, inbox, tmp_path, capsys):
     rerun = printed(capsys)
     assert (rerun["table_rows"], rerun["unmatched_rows"]) == (32, 1)
     assert rerun["unmatched_keys"] == [["US", "Design", "designer"]]
+    assert main(["reconcile", inbox, table, f"{tmp_path}/faults"]) == 0
+    faults = {"missing_rows": 0, "changed_rows": 0, "surplus_rows": 8, "expected_fees": 15210.0, "table_fees": 20280.0}
+    assert printed(capsys).items() >= faults.items()
     assert main(["withdraw", table, rerun["job_id"]]) == 0
     assert spark.read.parquet(table).count() == 24
+    assert main(["history", table, "--output", f"{tmp_path}/history"]) == 0
+    history = spark.read.parquet(f"{tmp_path}/history").select("rows_written", "withdrawn")
+    assert_rows(history, [(24, False), (8, True)])
+
+
+def test_the_command_names_the_unmatched_keys_of_each_workbook(spark, inbox, capsys):
+    assert main(["load", f"{inbox}/plain.xlsx", "--dry-run"]) == 0
+    assert 'plain.xlsx: 1 rows without a rate card row, first [["US", "Design", "designer"]]' in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(("command", "table"), [("load", "."), ("sync", "rows")])
+def test_a_stray_cell_in_the_last_column_of_a_plan_loads_flat(spark, tmp_path, command, table):
+    stray = golden()
+    stray[PLAN][30] += [None] * (16_383 - len(stray[PLAN][30])) + ["stray"]
+    inbox = deliver(tmp_path / "inbox", {"stray.xlsx": as_file(stray), "plain.xlsx": as_file(golden())})
+    assert main([command, inbox, f"{tmp_path}/table"]) == 0
+    rows = spark.read.parquet(f"{tmp_path}/table/{table}")
+    assert {f"unnamed: {position}" for position in range(8, 16_384)} < set(rows.columns)
+    assert_rows(rows.groupBy("unnamed: 9000", "unnamed: 16383").count(), [(None, "stray", 2), (None, None, 14)])
+    assert max(len(pq.read_schema(part)) for part in (tmp_path / "table").rglob("*.parquet")) < 20
 
 
 def test_every_load_warns_of_unmatched_rows(spark, inbox, tmp_path, caplog):

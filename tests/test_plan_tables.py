@@ -18,7 +18,8 @@ def test_revisions_may_arrive_in_any_order(spark, odd_folder, tmp_path):
     table = CurrentPlans(spark, str(tmp_path))
     for _, books in reversed(list(by_quarter(read_table(spark, odd_folder, "plan_books")))):
         table.merge(books, *inputs.lines_and_card(spark, odd_folder))
-    assert_matches_sql(table.rows(), REVISION_UPSERT_SQL, database(odd_folder))
+    for rows in (table.rows(), spark.read.parquet(f"{tmp_path}/rows").drop("project_group")):
+        assert_matches_sql(rows, REVISION_UPSERT_SQL, database(odd_folder))
 
 
 def test_a_backfill_can_be_interrupted_and_repeated(spark, odd_folder, tmp_path, monkeypatch):
@@ -39,3 +40,5 @@ def test_a_backfill_can_be_interrupted_and_repeated(spark, odd_folder, tmp_path,
     for _ in range(2):
         table.backfill(master)
         assert_rows(table.rows().select(expected.column_names), expected)
+    assert_rows(spark.read.parquet(f"{tmp_path}/rows").select(expected.column_names), expected)
+    assert not list(tmp_path.glob("_replaced/*/rows/rate_source=card"))
