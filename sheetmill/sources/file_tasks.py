@@ -1,4 +1,4 @@
-"""What executors do with files: list a folder, and turn workbooks into Arrow batches."""
+"""What executors do with workbooks: fetch them and turn them into Arrow batches."""
 
 from __future__ import annotations
 
@@ -6,12 +6,10 @@ from collections import deque
 from collections.abc import Collection, Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 
+from sheetmill.sources.storage import Storage
 from sheetmill.sources.xlsx import Workbook
 
-WORKBOOK_SUFFIXES = (".xlsx", ".xlsm")
-
 # A batch ends once its cells take about this much, each counting for its text and a fixed overhead.
 BATCH_BYTES = 8 * 2**20
 CELL_BYTES = 64
@@ -35,57 +33,6 @@ _SHEET_ROW = pa.schema(
         "error_detail": pa.string(),
     }
 )
-_ENTRY = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "version": pa.string()})
-
-
-class Storage:
-    """Finds the file system behind a path, connecting once per bucket or host."""
-
-    def __init__(self) -> None:
-        self._roots: dict[tuple[str, str], tuple[fs.FileSystem, str]] = {}
-
-    def locate(self, path: str) -> tuple[fs.FileSystem, str]:
-        """The file system of `path` and the path within it. Names are taken literally, not URL-decoded."""
-        scheme, separator, rest = path.partition("://")
-        if not separator or scheme == "file":
-            return fs.LocalFileSystem(), rest if separator else path.removeprefix("file:")
-        host, _, name = rest.partition("/")
-        if (scheme, host) not in self._roots:
-            self._roots[scheme, host] = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}/")
-        system, root = self._roots[scheme, host]
-        return system, f"{root.rstrip('/')}/{name}"
-
-    def read(self, path: str) -> bytes | None:
-        """The file's bytes, or None if there is no such file. Other failures raise, so the task is retried."""
-        system, name = self.locate(path)
-        try:
-            with system.open_input_file(name) as stream:
-                return stream.read()
-        except FileNotFoundError:
-            return None
-
-
-def _version(entry: fs.FileInfo) -> str:
-    return f"{entry.size} bytes at {entry.mtime_ns}"
-
-
-def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The subfolders and workbooks directly in each `path`. A path that names a file stands for itself."""
-    storage = Storage()
-    for batch in batches:
-        for path in batch.column("path").to_pylist():
-            system, name = storage.locate(path)
-            if (entry := system.get_file_info(name)).is_file:
-                found = [(path, False, _version(entry))]
-            else:
-                found = [
-                    (f"{path}/{entry.base_name}", not entry.is_file, _version(entry))
-                    for entry in system.get_file_info(fs.FileSelector(name, allow_not_found=True))
-                    if entry.type == fs.FileType.Directory
-                    or (entry.is_file and entry.base_name.lower().endswith(WORKBOOK_SUFFIXES))
-                ]
-            if found:
-                yield pa.record_batch([list(column) for column in zip(*found)], schema=_ENTRY)
 
 
 def _packed(cells: dict[int, tuple[str, str]]) -> tuple:

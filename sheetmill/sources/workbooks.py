@@ -10,19 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sheetmill.filesystem import Folder
 from sheetmill.operators.partitioning import spread
-from sheetmill.scratch import materialize
 from sheetmill.sources import file_tasks, xlsx
+from sheetmill.sources.folders import list_files
 
 # The task code travels with the task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(file_tasks)
 cloudpickle.register_pickle_by_value(xlsx)
 
+WORKBOOK_SUFFIXES = (".xlsx", ".xlsm")
+
 FILES_PER_TASK = 1_000
 BYTES_PER_TASK = 32 * 2**20
 
-ENTRY_FIELDS = "path string, is_folder boolean, version string"
 SHEET_ROW_FIELDS = (
     "sheet_idx int, sheet_name string, row_idx bigint, columns array<int>, cells array<string>, kinds array<string>, "
     "error string, error_detail string"
@@ -32,20 +32,10 @@ SHEET_ROW_FIELDS = (
 def list_workbooks(spark: SparkSession, location: str) -> DataFrame:
     """The .xlsx files in or below a folder, or one named file, as `workbook_id`, `path` and `version`.
 
-    A file's id is its path, and its version tells its size and when it was changed. Executors list the tree level by
-    level, so the listing is never held in one place. Spark's `binaryFile` source is of no use here: it silently skips
-    empty files and names that start with `_`, and every delivered file has to be accounted for.
+    A file's id is its path, and its version tells its size and when it was changed.
     """
-    root = Folder(spark, location)
-    if not root.exists():
-        raise FileNotFoundError(f"No such file or folder: {location}")
-    folders = spark.range(1, numPartitions=1).select(F.lit(root.qualified()).alias("path"))
-    files = folders.selectExpr("path", "string(NULL) AS version").limit(0)
-    while not folders.isEmpty():
-        entries = spread(folders, "path").mapInArrow(file_tasks.list_entries, ENTRY_FIELDS)
-        level = materialize(entries, "listing")
-        files, folders = files.union(level.where("NOT is_folder").drop("is_folder")), level.where("is_folder")
-    return files.selectExpr("path AS workbook_id", "path", "version")
+    files = list_files(spark, location, WORKBOOK_SUFFIXES)
+    return files.selectExpr("path AS workbook_id", "path", "concat(size_bytes, ' bytes at ', changed_ns) AS version")
 
 
 def scan_workbooks(

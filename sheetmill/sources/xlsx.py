@@ -11,9 +11,11 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import partial
+from itertools import islice
 from xml.etree.ElementTree import Element, fromstring, iterparse
 
 MAX_COLUMNS = 16_384
@@ -21,6 +23,11 @@ MAX_COLUMNS = 16_384
 # Parts up to this size are parsed in one call, which is faster. Larger ones are streamed.
 SMALL_PART_BYTES = 4 * 2**20
 
+# A table of shared strings up to this size is held whole. Of a larger one, only the strings of the next cells are held:
+# of so many cells at most, and of fewer if their strings are longer than this.
+HELD_STRING_BYTES = 16 * 2**20
+CELLS_AHEAD = 2**19
+
 # The built-in number formats that show a date or a time.
 DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
 
@@ -81,6 +88,38 @@ def date_text(serial: float, epoch_1904: bool) -> str:
     return (epoch + timedelta(seconds=round(serial * 86_400))).isoformat(" ", "seconds")
 
 
+def looked_up(references: Iterator[int], table: Callable[[], Iterator[Element]]) -> Iterator[str]:
+    """The shared string for each of the `references`, from a `table` that is too large to hold but can be streamed.
+
+    The references are served a window at a time. Spreadsheets number their strings in the order of first use, so the
+    table is mostly read on from where the last window stopped, and from its start only for a string that was let go.
+    """
+    window: list[int] = []
+    held: dict[int, str] = {}
+    items, passed = enumerate(table()), 0
+    while window := window + list(islice(references, CELLS_AHEAD - len(window))):
+        served, wanted = len(window), set(window)
+        held = {number: text for number, text in held.items() if number in wanted}
+        size = sum(map(len, held.values()))
+        if any(number < passed and number not in held for number in wanted):
+            items = enumerate(table())
+        while len(held) < len(wanted):
+            number, item = next(items, (None, None))
+            if item is None:
+                raise IndexError("a cell refers to a string that the workbook lacks")
+            passed = number + 1
+            if number in wanted and number not in held:
+                held[number] = _rich_text(item)
+                size += len(held[number])
+            while size > HELD_STRING_BYTES and served > 1:
+                served //= 2
+                wanted = set(window[:served])
+                held = {number: text for number, text in held.items() if number in wanted}
+                size = sum(map(len, held.values()))
+        yield from map(held.__getitem__, window[:served])
+        window = window[served:]
+
+
 class Workbook:
     """An opened .xlsx file. Anything that is not a sound workbook raises, here or while rows are read."""
 
@@ -99,12 +138,15 @@ class Workbook:
             settings.get("date1904") in ("1", "true") for settings in self._elements(main, "workbookPr")
         )
         parts = dict(links.values())
-        self._strings = [_rich_text(item) for item in self._optional(parts.get("sharedStrings"), "si")]
+        self._string_table = partial(self._optional, parts.get("sharedStrings"), "si")
+        stored = self._archive.NameToInfo.get(parts.get("sharedStrings"))
+        large = stored and stored.file_size > HELD_STRING_BYTES
+        self._strings = None if large else [_rich_text(item) for item in self._string_table()]
         self._date_styles = self._read_date_styles(parts.get("styles"))
 
     def rows(self, part: str) -> Iterator[SheetRow]:
         """The number of each row of a sheet that has non-blank cells, and their text and kind by column."""
-        number, columns = 0, _ColumnIndexes()
+        number, columns, shared = 0, _ColumnIndexes(), self._shared_strings(part)
         for row in self._elements(part, "row"):
             space = row.tag.removesuffix("row")
             number = int(row.get("r") or number + 1)
@@ -112,14 +154,27 @@ class Workbook:
             for cell in row.findall(space + "c"):
                 address = cell.get("r")
                 column = columns[address.rstrip("0123456789")] if address else column + 1
-                if (value := self._value(cell, space))[0]:
+                if (value := self._value(cell, space, shared))[0]:
                     cells[column] = value
             if cells:
                 if not 0 < number < 2**31:
                     raise ValueError(f"no such row: {number}")
                 yield number, cells
 
-    def _value(self, cell: Element, space: str) -> tuple[str | None, str]:
+    def _shared_strings(self, part: str) -> Callable[[int], str]:
+        """A function from a reference to its string, to be called for every such cell of a sheet in turn."""
+        if self._strings is not None:
+            return self._strings.__getitem__
+        references = (
+            int(text)
+            for row in self._elements(part, "row")
+            for cell in row.findall(row.tag.removesuffix("row") + "c")
+            if cell.get("t") == "s" and (text := cell.findtext(row.tag.removesuffix("row") + "v"))
+        )
+        strings = looked_up(references, self._string_table)
+        return lambda _: next(strings)
+
+    def _value(self, cell: Element, space: str, shared: Callable[[int], str]) -> tuple[str | None, str]:
         stored_as, text = cell.get("t", "n"), cell.findtext(space + "v")
         if not text:
             item = cell.find(space + "is")
@@ -133,7 +188,7 @@ class Workbook:
             except OverflowError:
                 return "#VALUE!", "error"
         if stored_as == "s":
-            return self._strings[int(text)], "string"
+            return shared(int(text)), "string"
         if stored_as == "b":
             return str(text.strip() in ("1", "true")), "bool"
         if stored_as == "d":
@@ -148,10 +203,20 @@ class Workbook:
             yield from root.iter(root.tag.removesuffix(_local(root.tag)) + name)
             return
         with self._archive.open(part) as stream:
-            for _, element in iterparse(stream):
-                if element.tag.endswith(name) and _local(element.tag) == name:
+            ancestors, within = [], 0
+            for event, element in iterparse(stream, ("start", "end")):
+                named = element.tag.endswith(name) and _local(element.tag) == name
+                if event == "start":
+                    ancestors.append(element)
+                    within += named
+                    continue
+                ancestors.pop()
+                within -= named
+                if named:
                     yield element
-                    element.clear()
+                # Even an emptied element would stay with its parent, and millions of them add up.
+                if ancestors and not within:
+                    ancestors[-1].remove(element)
 
     def _optional(self, part: str | None, name: str) -> Iterator[Element]:
         return self._elements(part, name) if part in self._archive.NameToInfo else iter(())
