@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetmill.llm.words import positions_in_runs
 from sheetmill.operators.ordering import top_n
 
 MAX_TASKS = 2**20
@@ -47,9 +48,11 @@ def one_per_id(queries: DataFrame) -> DataFrame:
 def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Lists of numbers as the rows of a matrix, cut or filled up with zeros to `width`."""
     lengths, values = np.asarray(pc.list_value_length(lists)), np.asarray(pc.list_flatten(lists))
-    matrix = np.zeros((len(lengths), lengths.max(initial=width)), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix[:, :width]
+    if lengths.max(initial=0) > width:
+        values = values[positions_in_runs(lengths) < width]
+    matrix = np.zeros((len(lengths), width), values.dtype)
+    matrix[np.arange(width) < lengths[:, None]] = values
+    return matrix
 
 
 def search_tiles(
