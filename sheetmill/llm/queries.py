@@ -20,9 +20,11 @@ from sheetmill.llm import (
     secrets,
     toxicity,
     urls,
+    warc,
 )
 from sheetmill.llm.tables import read_corpus_table
 from sheetmill.operators.partitioning import spread
+from sheetmill.scratch import scratch_path
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,3 +144,23 @@ WITH whole AS (
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM scored QUALIFY rank <= 10
 """
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, with revisits for repeated payloads, and describe each record as read back from the files."""
+    archives = scratch_path(spark, "archives")
+    warc.archive_pages(spread(read_corpus_table(spark, folder, "pages"), "page_id"), archives)
+    records = warc.record_index(warc.read_chunks(spark, archives))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact")
+
+
+ARCHIVED_PAGES_SQL = """
+WITH captures AS (
+    SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY payload) AS largest,
+           strlen(payload) >= 1000 AND page_id IS DISTINCT FROM largest AS repeated
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+       if(repeated, 'revisit', 'response') AS record_type, if(repeated, largest, NULL) AS refers_to, true AS intact
+FROM captures
+"""

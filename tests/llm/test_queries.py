@@ -33,6 +33,7 @@ RESULTS = {
     "toxicity_scores": ("doc_id:bigint,held_out:boolean,score:double,predicted:int", 3),
     "url_verdicts": ("page_id:bigint,host:string,path:string,rule:string,verdict:string", 3),
     "exact_neighbours": ("query_id:bigint,rank:int,vec_id:bigint,score:bigint", 1),
+    "archived_pages": ("page_id:bigint,payload_bytes:bigint,payload_digest:string,record_type:string,refers_to", 3),
 }
 
 
