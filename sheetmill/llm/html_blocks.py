@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -27,6 +28,9 @@ FURNITURE_NAMES = frozenset(
 )
 ARTICLE_NAMES = frozenset("article articlebody entry main post story".split())
 
+# Words that suggest that an element is only named after furniture beside it, as in `content-sidebar-wrap`.
+LAYOUT_NAMES = frozenset("closed columns container content grid layout open page site wrap wrapper".split())
+
 # Comments, declarations, elements whose content is not markup, and tags. Whatever is left open runs to the end of the
 # page, as in a browser, so no damage can make the search go back.
 _MARKUP = re.compile(
@@ -42,19 +46,28 @@ _DESCRIBES_LAYOUT = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display:\s*none|visibility:\s*hidden")
 
 
+@dataclass(frozen=True, eq=False)
+class Furniture:
+    """An element that looks like furniture, the next such one around it, and whether it `may_wrap` the page instead."""
+
+    outer: Furniture | None
+    may_wrap: bool
+
+
 class Place(NamedTuple):
-    """An open element, with the number of its `parent` and its `depth` among block elements.
+    """An open element, with the tag of its `block` element, the number of that one's `parent`, and its `depth`.
 
     `article` is the number of the innermost article element around it, else -1 within anything that is named like the
-    main content, else 0. `furniture` counts the elements around it that are furniture by their tag or name.
+    main content, else 0. `furniture` is the innermost element around it that is furniture by its tag or name.
     """
 
     tag: str = ""
+    block: str = ""
     number: int = 0
     parent: int = 0
     depth: int = 0
     article: int = 0
-    furniture: int = 0
+    furniture: Furniture | None = None
     heading: bool = False
     link: bool = False
     unseen: bool = False
@@ -84,10 +97,11 @@ def _enter(outer: Place, tag: str, attributes: dict[str, str], number: int) -> P
     heading = tag[0] == "h" and tag[1].isdigit()
     is_article = tag in ("article", "main") or (not heading and tag != "p" and not names.isdisjoint(ARTICLE_NAMES))
     page_header = (tag == "header" or "header" in names) and not (outer.article or is_article)
-    furniture = page_header or tag in FURNITURE_TAGS or not (heading or names.isdisjoint(FURNITURE_NAMES))
-    furniture = 0 if tag == "main" else outer.furniture + furniture
+    furniture = None if tag == "main" else outer.furniture
+    if tag != "main" and (page_header or tag in FURNITURE_TAGS or not (heading or names.isdisjoint(FURNITURE_NAMES))):
+        furniture = Furniture(furniture, may_wrap=tag == "form" or is_article or not names.isdisjoint(LAYOUT_NAMES))
     article = number if tag == "article" else outer.article or -is_article
-    return Place(tag, number, outer.number, outer.depth + 1, article, furniture, heading, outer.link, unseen)
+    return Place(tag, tag, number, outer.number, outer.depth + 1, article, furniture, heading, outer.link, unseen)
 
 
 class _Segmenter:

@@ -4,15 +4,16 @@ The first pass judges each block alone, by its length, link density and stop-wor
 say too little about themselves follow their nearest decided neighbours. The scheme is that of Pomikálek, "Removing
 Boilerplate and Duplicate Content from Web Corpora".
 
-Markup comes first where a page has any: it removes furniture and selects the article. Within an article the first pass
-rejects a block only for its links, never for its length or its lack of stop words.
+Every visible block goes through the passes. Its setting in the markup moves the bounds of the first: they are milder
+within an article, and beside one even good prose needs good neighbours. Only furniture is bad whatever it says, since
+a reader's comment or a cookie notice is as good prose as any article.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.llm.html_blocks import Block, split_blocks
+from sheetmill.llm.html_layout import ARTICLE, BESIDE, FURNITURE, PLAIN, settings_of
 from sheetmill.llm.words import text_slices
 
 # Frequent function words of English, German, French and Spanish, a language to a line or two.
@@ -31,10 +33,14 @@ STOP_WORDS = frozenset(
     "al como con del el las lo los no para por se su una y".split()
 )
 
-# Headings under which readers' comments begin, in the same languages.
-COMMENTS_HEADING = re.compile(
-    r"(\d+ |reader )?(comments?|leave a (reply|comment)|kommentare?|commentaires?|comentarios?)( ?\(\d+\))?:?", re.I
-)
+# Elements that say nothing of what they hold. All other block elements are meant for an author's text.
+GENERIC_TAGS = frozenset(["address", "center", "div"])
+
+# Copyright lines, and the labels above adverts in the same languages.
+NOTICE = re.compile(r"(?i)©|^copyright\b|all rights reserved|^(advertisement|sponsored|anzeige|publicité|publicidad)$")
+
+# Full stops, question and exclamation marks of the Latin, Chinese, Arabic and Indic scripts, and any closing quotes.
+SENTENCE_END = re.compile("[.!?…。！？؟।][\"'”’»)]*$")
 
 GOOD, LIKELY, SHORT, BAD = "good", "likely", "short", "bad"
 
@@ -52,110 +58,99 @@ class BlockRules:
     stop_words: frozenset[str] = STOP_WORDS
 
 
-def _without_furniture(blocks: list[Block]) -> list[Block]:
-    """Leave out what the markup calls furniture, and what follows a heading for comments within its container."""
-    # Some sites wrap everything in a form, or name a wrapper after its sidebar. Then even the title is inside.
-    titles = [block.place.furniture for block in blocks if block.place.tag == "h1" and block.place.article]
-    wrappers = min(titles, default=0) if all(block.place.furniture or block.link_density for block in blocks) else 0
-    kept, comments_depth, shared_depth = [], None, 0
-    for block in blocks:
-        place, shared_depth = block.place, min(shared_depth, block.shared_depth)
-        if comments_depth is not None and block.shared_depth < comments_depth:
-            comments_depth = None
-        if kept and place.heading and place.furniture <= wrappers and COMMENTS_HEADING.fullmatch(block.text):
-            comments_depth = min(place.depth - 1, comments_depth or place.depth)
-        if comments_depth is None and place.furniture <= wrappers:
-            kept.append(block._replace(shared_depth=shared_depth))
-            shared_depth = place.depth
-    return kept
-
-
-def first_pass(block: Block, rules: BlockRules) -> str:
+def _stop_word_density(text: str, rules: BlockRules) -> float:
+    """Without a list of stop words, a text that ends like a sentence is taken to have enough of them."""
+    if not rules.stop_words:
+        return rules.many_stop_words * bool(SENTENCE_END.search(text[-8:]))
+    words = text.lower().split()
+    return sum(map(rules.stop_words.__contains__, words)) / len(words)
+
+
+def first_pass(block: Block, rules: BlockRules, setting: str = PLAIN) -> str:
     """What a block is by itself: good, likely good, too short or unusual to tell, or bad."""
-    inside = block.place.article != 0
-    if block.link_density > (rules.max_article_link_density if inside else rules.max_link_density):
-        return SHORT if block.place.tag == "h1" and inside else BAD
-    if "©" in block.text and not inside:
+    inside, length = setting == ARTICLE, len(block.text)
+    if inside and block.place.block == "h1":
+        return GOOD
+    most_links = rules.max_article_link_density if inside else rules.max_link_density
+    if setting == FURNITURE or block.link_density > most_links:
+        return BAD
+    if (not inside or (block.place.block in GENERIC_TAGS and length <= rules.long_length)) and NOTICE.search(block.text):
         return BAD
-    if len(block.text) < rules.short_length:
-        return BAD if block.link_density and not inside else SHORT
-    words = block.text.lower().split()
-    density = sum(map(rules.stop_words.__contains__, words)) / len(words)
+    if length < rules.short_length:
+        return BAD if setting == BESIDE or (block.link_density and not inside) else SHORT
+    density, long = _stop_word_density(block.text, rules), inside or length > rules.long_length
+    if setting == BESIDE:
+        return SHORT if long and density >= rules.many_stop_words else BAD
     if density < rules.few_stop_words:
-        return SHORT if inside or len(block.text) > rules.long_length else BAD
-    return GOOD if density >= rules.many_stop_words and (inside or len(block.text) > rules.long_length) else LIKELY
+        return SHORT if long else BAD
+    return GOOD if long and density >= rules.many_stop_words else LIKELY
 
 
-def _nearest(labels: Sequence[str], decided: Sequence[str], edge: str) -> list[tuple[str, str]]:
-    """For each place, the nearest `decided` label before it and after it, or `edge`."""
+def _nearest(labels: Sequence[str]) -> list[tuple[str, str]]:
+    """For each place, the nearest decided label before it and after it. Beyond the page all is bad."""
 
     def carried(ordered: Sequence[str]) -> list[str]:
-        return [*accumulate(ordered, lambda last, label: label if label in decided else last, initial=edge)][:-1]
+        return [*accumulate(ordered, lambda last, label: label if label in (GOOD, BAD) else last, initial=BAD)][:-1]
 
     return list(zip(carried(labels), reversed(carried(labels[::-1]))))
 
 
-def second_pass(blocks: Sequence[Block], labels: Sequence[str], edge: str) -> list[str]:
-    """Decide every block. Beyond the first and the last block lies something of the class `edge`.
+def second_pass(blocks: Sequence[Block], labels: Sequence[str], settings: list[str], rules: BlockRules) -> list[str]:
+    """Decide every block that the first pass has left open.
 
-    A likely block needs one good neighbour. A short one needs two, or one and a sign that they belong together: it
-    heads the good block, or has the same container as some good block. A heading of something bad is bad.
+    A likely block needs one good neighbour. A short one needs two, or one and signs that they belong together: it is a
+    sentence or an author's element, and lies in the article or in the container of some good block. A heading shares
+    the fate of what it heads. Furniture is set into a text without interrupting it, and so is nobody's neighbour.
     """
-    labels = [
-        (GOOD if GOOD in around else BAD) if label == LIKELY else label
-        for label, around in zip(labels, _nearest(labels, (GOOD, BAD), edge))
-    ]
-    containers = {block.place.parent for block, label in zip(blocks, labels) if label == GOOD}
-    last_good = max((at for at, label in enumerate(labels) if label == GOOD), default=0)
-
-    def inherits(at: int, before: str, after: str) -> bool:
-        place = blocks[at].place
-        if place.heading:
-            return after == GOOD or (place.tag == "h1" and at < last_good)
-        belongs = place.article != 0 or (place.tag == "p" and place.parent in containers)
-        return before == after == GOOD or (belongs and GOOD in (before, after))
-
-    return [
-        (GOOD if inherits(at, *around) else BAD) if label == SHORT else label
-        for at, (label, around) in enumerate(zip(labels, _nearest(labels, (GOOD, BAD), edge)))
-    ]
-
-
-def _under_title(blocks: list[Block], prose: list[int], title: int) -> range:
-    """The blocks of the innermost element around the title that holds a third of the prose; none if that is all."""
-    end, held, wanted = title + 1, 0, sum(prose[title + 1 :]) / 3
-    for depth in range(blocks[title].place.depth - 1, 0, -1):
-        while end < len(blocks) and blocks[end].shared_depth >= depth:
-            end, held = end + 1, held + prose[end]
-        if held >= wanted:
-            start = next((at for at in range(title, 0, -1) if blocks[at].shared_depth < depth), 0)
-            return range(start, end) if end - start < len(blocks) else range(0)
-    return range(0)
-
-
-def _article(blocks: list[Block], rules: BlockRules) -> list[Block]:
-    """The blocks that the page's structure sets apart as its subject; none if it does not tell."""
-    titles = [at for at, block in enumerate(blocks) if block.place.tag == "h1"]
-    marked = [block for block in blocks if block.place.article]
-    if titled := {blocks[at].place.article for at in titles} - {0}:
-        return [block for block in marked if block.place.article in titled or -1 in titled]
-    prose = [len(block.text) * (first_pass(block, rules) != BAD) for block in blocks]
-    # Articles that hold less than half of the prose are teasers beside the real one.
-    if 2 * sum(size for size, block in zip(prose, blocks) if block.place.article) > sum(prose):
-        return marked
-    found = (blocks[at] for title in titles[-1:] for at in _under_title(blocks, prose, title))
-    return [block._replace(place=block.place._replace(article=-1)) for block in found]
+    flow = [at for at, setting in enumerate(settings) if setting != FURNITURE]
+    decided = list(labels)
+    for at, around in zip(flow, _nearest([labels[at] for at in flow])):
+        if labels[at] == LIKELY:
+            decided[at] = GOOD if GOOD in around else BAD
+    containers = {blocks[at].place.parent for at in flow if decided[at] == GOOD}
+
+    def belongs(at: int) -> bool:
+        text, _, place, _ = blocks[at]
+        authored = place.block not in GENERIC_TAGS or len(text) > rules.long_length or SENTENCE_END.search(text[-8:])
+        return bool(authored) and (settings[at] == ARTICLE or (settings[at] == PLAIN and place.parent in containers))
+
+    following, any_good = BAD, False
+    for at, around in reversed([*zip(flow, _nearest([decided[at] for at in flow]))]):
+        if decided[at] == SHORT:
+            place, closes_article = blocks[at].place, settings[at : at + 2] in ([ARTICLE], [ARTICLE, BESIDE])
+            if place.heading and not closes_article:
+                kept = following == GOOD or (place.block == "h1" and any_good)
+            else:
+                kept = around == (GOOD, GOOD) or (GOOD in around and belongs(at))
+            decided[at] = GOOD if kept else BAD
+        following, any_good = decided[at], any_good or decided[at] == GOOD
+    return decided
+
+
+def _in_the_page_language(blocks: Sequence[Block], rules: BlockRules) -> BlockRules:
+    """The rules, but without stop words if most of the page's prose has too few of them."""
+    prose = [block.text for block in blocks if len(block.text) >= rules.short_length and not block.link_density]
+    foreign = sum(len(text) for text in prose if _stop_word_density(text, rules) < rules.few_stop_words)
+    return replace(rules, stop_words=frozenset()) if 2 * foreign > sum(map(len, prose)) else rules
+
+
+def _with_an_anchor(labels: list[str], settings: Sequence[str]) -> list[str]:
+    """A page without a good block goes by its likely ones, or else by short ones that nothing speaks against."""
+    if GOOD in labels:
+        return labels
+    opposed = ARTICLE not in settings and (BAD, PLAIN) in zip(labels, settings)
+    best = LIKELY if LIKELY in labels or opposed else SHORT
+    return [GOOD if label == best and setting != BESIDE else label for label, setting in zip(labels, settings)]
 
 
 def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
     """The texts of a page's good blocks, in page order."""
-    blocks = _without_furniture(split_blocks(html))
-    blocks, edge = (article, GOOD) if (article := _article(blocks, rules)) else (blocks, BAD)
-    labels = [first_pass(block, rules) for block in blocks]
-    if not article and GOOD not in labels and (BAD not in labels or LIKELY in labels):
-        # A page without a long paragraph has only its likely blocks to go by, or else nothing that speaks against it.
-        labels, edge = [GOOD if label == LIKELY else label for label in labels], BAD if BAD in labels else GOOD
-    return [block.text for block, label in zip(blocks, second_pass(blocks, labels, edge)) if label == GOOD]
+    blocks = split_blocks(html)
+    rules = _in_the_page_language(blocks, rules)
+    sizes = [len(block.text) * (block.link_density <= rules.max_link_density) for block in blocks]
+    settings = settings_of(blocks, sizes, rules.short_length)
+    labels = _with_an_anchor([first_pass(block, rules, setting) for block, setting in zip(blocks, settings)], settings)
+    return [block.text for block, label in zip(blocks, second_pass(blocks, labels, settings, rules)) if label == GOOD]
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), separator: str = " ") -> DataFrame:

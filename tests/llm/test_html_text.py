@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from sheetmill.llm import queries
+from sheetmill.llm import html_text, queries
 from sheetmill.llm.html_blocks import split_blocks
 from sheetmill.llm.html_text import BAD, GOOD, LIKELY, SHORT, BlockRules, extract_main_text, first_pass, main_blocks
 from tests.support.compare import assert_rows
@@ -93,6 +93,56 @@ def test_a_page_inside_a_form_keeps_its_main_element():
     assert main_blocks(f"<form>{OTHER}<article><h1>Title</h1><p>{LONG}<aside>{OTHER}") == ["Title", LONG]
 
 
+STORY = f"<h1>Title</h1><p>{LONG}</p><p>{LONG}</p>"
+RUSSIAN = "Ночью река вышла из берегов, и жителям города пришлось уйти на холмы, где они оставались до самого утра."
+CHINESE = "夜里河水上涨，镇上的居民不得不离开家园前往山上，" * 4 + "直到第二天早晨才回来。"
+TRIMMINGS = ["Advertisement", "© 2024 The Paper. All rights reserved.", "Share Tweet Email Print"]
+
+
+@pytest.mark.parametrize("title", [True, False])
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article class='post comments-open'>{}</article><p>Imprint</p>",
+        "<div class='content-sidebar-wrap'><article>{}</article></div><p>Powered by X</p>",
+        f"<div class='layout sidebar-right'>{{}}<div class=sidebar>{OTHER * 5}</div></div>",
+        f"<form>{MENU}<div>{{}}</div><footer>{OTHER}</footer></form>",
+    ],
+)
+def test_a_wrapper_that_is_named_like_furniture_keeps_its_article(page, title):
+    story = STORY if title else STORY.removeprefix("<h1>Title</h1>")
+    assert main_blocks(page.format(story)) == ["Title", LONG, LONG][not title :]
+
+
+@pytest.mark.parametrize("name", ["comments", "comments-wrapper"])
+def test_comments_do_not_take_the_place_of_a_shorter_article(name):
+    page = f"<div><h1>Title</h1><p>{SENTENCE}</div><div class={name}>{f'<p>{OTHER}' * 50}</div>"
+    assert main_blocks(page) == ["Title", SENTENCE]
+    assert main_blocks(f"{MENU}<footer>{LONG}</footer><div class=cookie-notice>{LONG}</div>") == []
+
+
+@pytest.mark.parametrize("paragraph", [RUSSIAN, CHINESE])
+def test_prose_in_a_language_without_listed_stop_words_stays(paragraph):
+    page = f"{MENU}<p>{paragraph}</p><p>{paragraph}</p>{MENU}<div>{'цена размер цвет вес ' * 4}</div>"
+    assert main_blocks(page) == [paragraph, paragraph]
+
+
+def test_unnamed_trimmings_within_an_article_go():
+    trimmings = "".join(f"<div>{text}</div>" for text in TRIMMINGS)
+    page = f"<article>{STORY}<div>Advertisement</div><p>{OTHER}<div>A pull quote</div><p>{LONG}<p>End{trimmings}</article>"
+    assert main_blocks(page) == ["Title", LONG, LONG, OTHER, "A pull quote", LONG, "End"]
+
+
+@pytest.mark.parametrize(
+    ("name", "without"), [("first_pass", lambda *_: GOOD), ("second_pass", lambda blocks, labels, *_: labels)]
+)
+def test_each_pass_decides_something_even_in_a_marked_article(monkeypatch, name, without):
+    page = f"<article>{STORY}<p>End.</p>{MENU}</article>"
+    assert main_blocks(page) == ["Title", LONG, LONG, "End."]
+    monkeypatch.setattr(html_text, name, without)
+    assert main_blocks(page) != ["Title", LONG, LONG, "End."]
+
+
 def test_references_and_white_space():
     page = "<article><p> caf&eacute;&#32;&amp;amp;\n\t<b>bo</b>ld<br>next&nbsp; &lt;p&gt; &#x1F600;</article>"
     assert main_blocks(page) == ["café &amp; bold next <p> 😀"]
