@@ -2,7 +2,7 @@
 
 No vector within `radius` of a `centre` scores more than `query . centre + |query| * radius`, so a ball whose bound is
 below a query's current kth score is skipped (Ram and Gray, "Maximum Inner-Product Search Using Cone Trees"). Each query
-searches one shard first, and starts in all the others from the kth score that it reached there.
+searches one shard first, and takes the kth score that it reached there to those others that could still beat it.
 """
 
 from __future__ import annotations
@@ -12,11 +12,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.llm.tiles import Hits, Tiling, as_matrix, best_hits, finite_vectors, one_per_id, search_tiles
+from sheetmill.llm.tiles import Tiling, finite_vectors, matrices, one_per_id, whole_numbers
+from sheetmill.llm.top_k import Hits, enclosing_ball, in_balls, search_shards
 from sheetmill.scratch import materialize
 
 LEAF_ROWS = 256
@@ -38,10 +38,7 @@ class Ball(NamedTuple):
 def build_tree(points: np.ndarray, rows: np.ndarray, leaf_rows: int = LEAF_ROWS) -> Ball:
     """Halve the rows again and again along the line between two that are far apart. Equal points are halved too."""
     own = points[rows]
-    centre = own.mean(axis=0)
-    distances = np.linalg.norm(own - centre, axis=1)
-    # The margin is far above any rounding error of a bound, so that no tie is pruned.
-    radius = distances.max() + 1e-9 * (distances.max() + np.linalg.norm(centre))
+    centre, radius, distances = enclosing_ball(own)
     if len(rows) <= leaf_rows:
         return Ball(rows, centre, radius, ())
     offsets = own - own[distances.argmax()]
@@ -94,8 +91,7 @@ class TreeSearch:
 
 
 def _search_shard(shard: pa.Table, asked: pa.Table, k: int) -> Hits:
-    width, query_ids = pc.max(pc.list_value_length(shard["embedding"])).as_py(), asked["vec_id"].to_numpy()
-    points, queries = as_matrix(shard["embedding"], width), as_matrix(asked["embedding"], width)
+    (points, queries), query_ids = matrices(shard, asked), asked["vec_id"].to_numpy()
     floors = asked["floor"].fill_null(NO_SCORE).to_numpy()
     search = TreeSearch(points, shard["vec_id"].to_numpy(), queries, query_ids, floors, k)
     tree = build_tree(points, np.arange(len(points)))
@@ -106,9 +102,7 @@ def _search_shard(shard: pa.Table, asked: pa.Table, k: int) -> Hits:
 
 
 def _quantized(rows: DataFrame, scale: int) -> DataFrame:
-    # Spark's floor returns a long. A double that is too large for one is whole already.
-    whole = f"IF(abs(x * {scale}) < {2**52}D, double(floor(x * {scale})), greatest(-1e100, least(x * {scale}, 1e100)))"
-    return finite_vectors(rows).selectExpr("vec_id", f"transform(embedding, x -> {whole}) AS embedding")
+    return finite_vectors(rows).withColumn("embedding", F.expr(whole_numbers(scale)))
 
 
 def exact_top_k(
@@ -119,13 +113,9 @@ def exact_top_k(
     Both frames have `vec_id` and `embedding`; other columns are ignored. Components become `floor(scale * x)`, so that
     scores are integer inner products and ties are exact; they go to the smaller id. A score that a long cannot hold is
     clipped. A query never finds a row with its own id. Rows without an id, and vectors that are null or hold a null or
-    non-finite component, take no part. A shorter vector counts as filled up with zeros. A repeated query is answered
-    once and a repeated vector is found each time. If either frame is empty there are no rows.
+    non-finite component, take no part. A shorter vector counts as filled up with zeros, and a very long one widens no
+    others in memory. A repeated query is answered once and a repeated vector is found each time. If either frame is
+    empty there are no rows.
     """
-    vectors, queries = _quantized(vectors, scale), materialize(one_per_id(_quantized(queries, scale)), "queries")
-    search = partial(_search_shard, k=k)
-    unbounded = queries.withColumn("floor", F.expr("bigint(NULL)"))
-    first = materialize(search_tiles(vectors, unbounded, search, "long", tiling, meet="shard = home"), "home-hits")
-    floors = first.groupBy("query_id").agg(F.expr(f"IF(count(*) = {k}, min(score), NULL)")).toDF("vec_id", "floor")
-    rest = search_tiles(vectors, queries.join(floors, "vec_id", "left"), search, "long", tiling, meet="shard <> home")
-    return best_hits(first.union(rest), k)
+    asked = materialize(one_per_id(_quantized(queries, scale)), "queries")
+    return search_shards(in_balls(_quantized(vectors, scale), tiling), asked, partial(_search_shard, k=k), "long", k)

@@ -16,10 +16,12 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetmill.llm.tiles import Hits, Tiling, as_matrix, best_hits, finite_vectors, one_per_id, search_tiles
+from sheetmill.llm.tiles import Shards, Tiling, as_matrix, finite_vectors, matrices, one_per_id
+from sheetmill.llm.top_k import Hits, in_balls, search_shards
 from sheetmill.llm.words import positions_in_runs
 from sheetmill.scratch import materialize
 
@@ -27,6 +29,12 @@ ROTATION_ROUNDS = 3
 SMALLEST_WIDTH = 16
 NUMBERS_AT_ONCE = 2**18
 
+# The hashes are made for the length that this share of the vectors does not exceed. Longer ones are folded onto it.
+USUAL_SHARE = 0.99
+
+# Closeness is measured in whole steps, so many to the unit, which makes sums and their ties exact.
+STEPS = 2**20
+
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The fast Walsh-Hadamard transform along the first axis, whose length is a power of two; not normalised."""
@@ -40,7 +48,7 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CrossPolytopes:
-    """The hash functions of `tables` tables for vectors of up to `dimension` components."""
+    """The hash functions of `tables` tables for vectors of `dimension` components."""
 
     dimension: int
     tables: int = 16
@@ -61,14 +69,22 @@ class CrossPolytopes:
         shape = (ROTATION_ROUNDS, self.width, 2, self.tables, 1)
         return np.random.default_rng(self.seed).choice(np.array([-1, 1], np.float32), shape)
 
+    def folded(self, lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        """Vectors of any length with `dimension` components: filled up with zeros, or wrapped around and added up."""
+        lengths, values = np.asarray(pc.list_value_length(lists)), np.asarray(pc.list_flatten(lists))
+        starts = np.repeat(np.arange(len(lengths)) * self.dimension, lengths)
+        cells = starts + positions_in_runs(lengths) % self.dimension
+        return np.bincount(cells, values, len(lengths) * self.dimension).reshape(-1, self.dimension)
+
     def closeness(self, vectors: np.ndarray) -> np.ndarray:
-        """By vector, table, hash and signed axis: how far the turned unit vector reaches along that axis."""
+        """By vector, table, hash and signed axis: how many steps the turned unit vector reaches along that axis."""
         turned = np.zeros((self.width, 1, 1, len(vectors)), np.float32)
         scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True, initial=np.finfo(float).tiny)
         turned[: self.dimension, 0, 0] = scaled.T / np.maximum(np.linalg.norm(scaled, axis=1), 1)
         for signs in self._signs:
             turned = hadamard(turned * signs)
-        return np.concatenate([turned, -turned]).T
+        steps = np.rint(turned * np.float32(STEPS / self.width ** (ROTATION_ROUNDS / 2))).astype(np.int32)
+        return np.concatenate([steps, -steps]).T
 
     def codes(self, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each vector in each table."""
@@ -78,26 +94,25 @@ class CrossPolytopes:
 
     def probes(self, query: np.ndarray, count: int) -> np.ndarray:
         """For each table, the `count` buckets whose two axes together are closest to the query; ties by number."""
-        closeness = self.closeness(query[None])[0].astype(float)
+        closeness = self.closeness(query[None])[0].astype(np.int64)
         axes = np.argsort(-closeness, axis=2, kind="stable")
         ranked = np.take_along_axis(closeness, axes, 2)
         # The pair of the ith and the jth closest axes comes after i * j - 1 others, so few pairs need to be weighed.
         partners = np.minimum(count // np.arange(1, 2 * self.width + 1), 2 * self.width)
         first, second = np.repeat(np.arange(2 * self.width), partners), positions_in_runs(partners)
         buckets = axes[:, 0, first] * 2 * self.width + axes[:, 1, second]
-        best = np.lexsort((buckets, -(ranked[:, 0, first] + ranked[:, 1, second])))[:, :count]
-        return np.take_along_axis(buckets, best, 1)
+        order = buckets - (ranked[:, 0, first] + ranked[:, 1, second]) * self.buckets
+        return np.sort(order, axis=1)[:, :count] % self.buckets
 
 
 @dataclass(frozen=True)
 class Index:
-    """Every vector with its `codes`, as stored `rows`; how many `probes` a query makes per table; and the `recall`
+    """Every vector with its `codes`, in stored `shards`; how many `probes` a query makes per table; and the `recall`
     that this reached on the tuning sample.
     """
 
-    rows: DataFrame
+    shards: Shards
     hashes: CrossPolytopes
-    tiling: Tiling = Tiling()
     probes: int = 1
     recall: float | None = None
 
@@ -109,27 +124,28 @@ def _directed(rows: DataFrame) -> DataFrame:
 def build_index(vectors: DataFrame, tables: int = 16, seed: int = 0, tiling: Tiling = Tiling()) -> Index:
     """Hash every row (`vec_id`, `embedding`) that takes part in a search, and store the result in the shared folder."""
     usable = _directed(vectors)
-    hashes = CrossPolytopes(usable.agg(F.max(F.size("embedding"))).first()[0] or 1, tables, seed)
+    usual = usable.agg(F.percentile_approx(F.size("embedding"), USUAL_SHARE)).first()[0]
+    hashes = CrossPolytopes(usual or 1, tables, seed)
 
     @F.arrow_udf("array<long>")
     def codes(embeddings: pa.Array) -> pa.Array:
-        return pa.array(list(hashes.codes(as_matrix(embeddings, hashes.dimension))), pa.list_(pa.int64()))
+        return pa.array(list(hashes.codes(hashes.folded(embeddings))), pa.list_(pa.int64()))
 
-    return Index(materialize(usable.withColumn("codes", codes("embedding")), "vector-index"), hashes, tiling)
+    return Index(in_balls(usable.withColumn("codes", codes("embedding")), tiling), hashes)
 
 
 def _search_shard(shard: pa.Table, asked: pa.Table, hashes: CrossPolytopes, probes: int | None, k: int) -> Hits:
     """Each query's best rows among those in its probed buckets, or without `probes` among all."""
-    ids, points = shard["vec_id"].to_numpy(), as_matrix(shard["embedding"], hashes.dimension)
+    ids, (points, queries) = shard["vec_id"].to_numpy(), matrices(shard, asked)
     table_starts = np.arange(hashes.tables) * hashes.buckets
     filed = (as_matrix(shard["codes"], hashes.tables) + table_starts).ravel()
     order = np.argsort(filed)
     buckets, members = filed[order], order // hashes.tables
     hits = []
-    for query_id, query in zip(asked["vec_id"].to_numpy(), as_matrix(asked["embedding"], hashes.dimension)):
+    for query_id, query, folded in zip(asked["vec_id"].to_numpy(), queries, hashes.folded(asked["embedding"])):
         met = np.full(len(ids), probes is None)
         if probes:
-            probed = np.sort(hashes.probes(query, probes) + table_starts[:, None], axis=None)
+            probed = np.sort(hashes.probes(folded, probes) + table_starts[:, None], axis=None)
             starts = np.searchsorted(buckets, probed)
             sizes = np.searchsorted(buckets, probed, "right") - starts
             met[members[np.repeat(starts, sizes) + positions_in_runs(sizes)]] = True
@@ -144,7 +160,7 @@ def _search_shard(shard: pa.Table, asked: pa.Table, hashes: CrossPolytopes, prob
 
 def _search(index: Index, queries: DataFrame, probes: int | None, k: int) -> DataFrame:
     search = partial(_search_shard, hashes=index.hashes, probes=probes, k=k)
-    return best_hits(search_tiles(index.rows, queries, search, "double", index.tiling), k)
+    return search_shards(index.shards, queries, search, "double", k)
 
 
 def _probes_needed(hashes: CrossPolytopes, query: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -164,7 +180,7 @@ def tune(index: Index, queries: DataFrame, k: int, recall: float = 0.96, sample_
     distinct = one_per_id(_directed(queries))
     sample = materialize(distinct.orderBy(F.xxhash64("vec_id")).limit(sample_size), "tuning-queries")
     truth = F.broadcast(_search(index, sample, None, k).select("query_id", "vec_id").distinct())
-    located = index.rows.join(truth, "vec_id").groupBy("query_id", "vec_id")
+    located = index.shards.rows.join(truth, "vec_id").groupBy("query_id", "vec_id")
     neighbours = located.agg(F.max("codes").alias("codes")).toArrow()
     if not len(neighbours):
         return index
@@ -173,7 +189,7 @@ def tune(index: Index, queries: DataFrame, k: int, recall: float = 0.96, sample_
     needed = np.concatenate(
         [
             _probes_needed(hashes, query, codes[owners == query_id])
-            for query_id, query in zip(asked["vec_id"].to_numpy(), as_matrix(asked["embedding"], hashes.dimension))
+            for query_id, query in zip(asked["vec_id"].to_numpy(), hashes.folded(asked["embedding"]))
         ]
     )
     probes = int(np.quantile(needed, recall, method="higher"))
@@ -186,8 +202,9 @@ def nearest_neighbours(index: Index, queries: DataFrame, k: int) -> DataFrame:
     A query that meets fewer than `k` rows in its buckets is answered by brute force, so each gets `k` rows, or all
     that there are. It never finds a row with its own id, and ties go to the smaller id. Rows without an id, and vectors
     that are null, zero or hold a null or non-finite component, take no part. A shorter vector counts as filled up with
-    zeros. A repeated query is answered once and a repeated vector is found each time. Columns other than `vec_id` and
-    `embedding` are ignored, and an empty index or no queries give no rows.
+    zeros, and a very long one is scored whole but widens neither the hashes nor other vectors. A repeated query is
+    answered once and a repeated vector is found each time. Columns other than `vec_id` and `embedding` are ignored, and
+    an empty index or no queries give no rows.
     """
     queries = materialize(one_per_id(_directed(queries)), "queries")
     found = materialize(_search(index, queries, index.probes, k), "neighbours")

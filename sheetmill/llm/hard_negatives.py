@@ -1,37 +1,27 @@
 """Hard negatives for contrastive training: rows of another label that score nearly as well as a positive.
 
-The vectors form one R-tree whose upper levels Spark packs by sort-tile-recursive: sorted by label and by the coordinate
-that varies most, cut into slabs, and each slab sorted by the next coordinate and cut into shards. The boxes of the
-shards are a *directory*. An anchor is held against the directory first, and travels only to the shards whose labels and
-score interval can serve it. There, `r_tree` packs the lower levels and searches them best first.
-
-Cuts go by rank and end in the id, so a label or a vector that a third of all rows share just fills more shards.
+The vectors form one R-tree. Spark packs its upper levels by sort-tile-recursive into the shards of `tiles`, with the
+label as the first coordinate, so the directory holds each shard's bounding box. An anchor travels only to the shards
+whose labels and score interval can serve it. There, `r_tree` packs the lower levels and searches them best first.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.llm.r_tree import LARGEST, Boxes, Question, RTree, exactly
-from sheetmill.llm.tiles import MAX_TASKS, ROW_OVERHEAD, Tiling, as_matrix
-from sheetmill.operators.joins import join_on
-from sheetmill.operators.ordering import running_total, top_n
+from sheetmill.llm.tiles import Shards, Tiling, as_matrix, cut_shards, finite_vectors, matrices, whole_numbers, widest
+from sheetmill.operators.ordering import top_n
 from sheetmill.scratch import materialize
 
-_NUMBERS = f"size(embedding) + {ROW_OVERHEAD}"
 _HIT = pa.schema({"anchor_id": pa.int64(), "window": pa.int32(), "vec_id": pa.int64(), "score": pa.int64()})
-_VISIT = pa.schema({"vec_id": pa.int64(), "shards": pa.list_(pa.int64())})
-
-# A page of the directory has about this many boxes at most, which bounds the visits that one task can give.
-BOXES_PER_PAGE = 256
 
 
 @dataclass(frozen=True)
@@ -49,68 +39,28 @@ class Mining:
 
 @dataclass(frozen=True)
 class PackedIndex:
-    """The stored `rows`, each with its `shard`, and the `directory`: the two corners of every shard's box."""
+    """The stored `shards` of vectors whose components have been multiplied by `scale` and rounded down."""
 
-    rows: DataFrame
-    directory: DataFrame
+    shards: Shards
     scale: int
-    tiling: Tiling
 
 
 def _whole_vectors(rows: DataFrame, scale: int) -> DataFrame:
-    typed = rows.selectExpr(
-        "bigint(vec_id) AS vec_id", "bigint(label) AS label", "CAST(embedding AS array<double>) AS v"
-    )
-    usable = typed.where("vec_id IS NOT NULL AND label IS NOT NULL AND forall(v, x -> abs(x) < double('inf'))")
-    # Spark's floor returns a long. A double that is too large for one is whole already.
-    whole = f"IF(abs(x * {scale}) < {2**52}D, double(floor(x * {scale})), greatest(-1e100, least(x * {scale}, 1e100)))"
-    return usable.selectExpr("vec_id", "label", f"transform(v, x -> {whole}) AS embedding")
-
+    usable = finite_vectors(rows, "bigint(label) AS label").where("label IS NOT NULL")
+    return usable.withColumn("embedding", F.expr(whole_numbers(scale)))
 
-def _width(rows: pa.Table) -> int:
-    return pc.max(pc.list_value_length(rows["embedding"])).as_py() or 0
 
-
-def _matrices(held: pa.Table, asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors of both sides, without the coordinates that one side lacks, as these add nothing to any score."""
-    width = min(_width(held), _width(asked))
-    return exactly(as_matrix(held["embedding"], width), as_matrix(asked["embedding"], width))
-
-
-def _corners(shard: pa.Table) -> pa.Table:
-    points, labels = as_matrix(shard["embedding"], _width(shard)), shard["label"].to_numpy()
-    return pa.table(
-        {
-            "shard": pa.repeat(shard["shard"][0], 2),
-            "high": [False, True],
-            "label": [labels.min(), labels.max()],
-            "embedding": pa.array([points.min(axis=0), points.max(axis=0)], pa.list_(pa.float64())),
-        }
-    )
+def _box(shard: pa.Table) -> pa.Table:
+    points, labels = as_matrix(shard["embedding"], widest(shard)), shard["label"].to_numpy()
+    low, high = (pa.array([corner], pa.list_(pa.float64())) for corner in (points.min(axis=0), points.max(axis=0)))
+    extent = {"embedding": low, "high": high, "first_label": [labels.min()], "last_label": [labels.max()]}
+    return pa.table({"shard": shard["shard"][:1], **extent})
 
 
 def pack_index(vectors: DataFrame, scale: int = 256, tiling: Tiling = Tiling()) -> PackedIndex:
-    """Pack every usable row of `vec_id`, `embedding` and integer `label`, with components as `floor(scale * x)`.
-
-    Vectors share a shard only if their lengths differ less than twofold, so a very long one widens no others.
-    """
-    rows = _whole_vectors(vectors, scale)
-    total = rows.agg(F.sum(F.expr(_NUMBERS))).first()[0] or 1
-    shards = max(math.ceil(total / tiling.shard_numbers), vectors.sparkSession.sparkContext.defaultParallelism)
-    per_shard, side = math.ceil(total / shards), math.ceil(math.sqrt(shards))
-    spreads = rows.selectExpr("posexplode(embedding)").groupBy("pos").agg(F.var_pop("col").alias("spread"))
-    widest = [row.pos for row in spreads.orderBy(F.desc("spread"), "pos").take(2)] or [0]
-
-    rows = rows.withColumn("shard", F.expr("bigint(length(bin(size(embedding))))"))
-    for axis, size in ((widest[0], per_shard * side), (widest[-1], per_shard)):
-        placed = rows.withColumn("coordinate", F.get("embedding", axis))
-        counted = running_total(placed, ["shard"], ["label", "coordinate", "vec_id"], F.expr(_NUMBERS))
-        tile = f"least((running - ({_NUMBERS})) DIV {size}, {side - 1})"
-        rows = counted.selectExpr("vec_id", "label", "embedding", f"shard * {side} + {tile} AS shard")
-    rows = materialize(rows, "packed-vectors")
-    schema = "shard long, high boolean, label long, embedding array<double>"
-    corners = rows.groupBy("shard").applyInArrow(_corners, schema)
-    return PackedIndex(rows, materialize(corners, "shard-boxes"), scale, tiling)
+    """Pack every usable row of `vec_id`, `embedding` and integer `label`, with components as `floor(scale * x)`."""
+    extent = "high array<double>, first_label long, last_label long"
+    return PackedIndex(cut_shards(_whole_vectors(vectors, scale), _box, extent, tiling, first=["label"]), scale)
 
 
 def _questions(asked: pa.Table, vectors: np.ndarray, same_label: bool) -> Iterator[Question]:
@@ -119,18 +69,18 @@ def _questions(asked: pa.Table, vectors: np.ndarray, same_label: bool) -> Iterat
         yield Question(vector, own_id, label, same_label, *np.array([floors, ceilings], vectors.dtype))
 
 
-def _route(page: pa.Table, asked: pa.Table, same_label: bool) -> pa.Table:
-    """For each anchor, the shards on a page of the directory that it has to visit."""
-    page = page.sort_by([("shard", "ascending"), ("high", "ascending")])
-    (corners, vectors), labels, shards = _matrices(page, asked), page["label"].to_numpy(), page["shard"].to_numpy()[::2]
-    boxes = Boxes(corners[::2], corners[1::2], labels[::2], labels[1::2])
-    visits = [shards[question.reach(boxes)[0]] for question in _questions(asked, vectors, same_label)]
-    return pa.table([asked["vec_id"], visits], schema=_VISIT)
+def _route(page: pa.Table, asked: pa.Table, same_label: bool) -> tuple[np.ndarray, ...]:
+    low, vectors = matrices(page, asked)
+    corners, vectors = exactly(np.stack([low, as_matrix(page["high"], low.shape[1])]), vectors)
+    boxes = Boxes(*corners, page["first_label"].to_numpy(), page["last_label"].to_numpy())
+    places, _, highest = zip(*(question.reach(boxes) for question in _questions(asked, vectors, same_label)))
+    positions = np.repeat(np.arange(len(asked)), [*map(len, places)])
+    return positions, page["shard"].to_numpy()[np.concatenate(places)], np.concatenate(highest).astype(float)
 
 
 def _search(shard: pa.Table, asked: pa.Table, same_label: bool, k: int) -> pa.Table:
     """For each anchor and window, its `k` best rows in one shard."""
-    points, vectors = _matrices(shard, asked)
+    points, vectors = exactly(*matrices(shard, asked))
     tree = RTree(points, shard["vec_id"].to_numpy(), shard["label"].to_numpy())
     hits = [np.empty((0, len(_HIT)), np.int64)]
     for question in _questions(asked, vectors, same_label):
@@ -140,51 +90,16 @@ def _search(shard: pa.Table, asked: pa.Table, same_label: bool, k: int) -> pa.Ta
     return pa.table(list(np.concatenate(hits).T), names=_HIT.names).cast(_HIT)
 
 
-def _meet(
-    held: DataFrame, visitors: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str, tiling: Tiling
-) -> DataFrame:
-    """Apply `work` to the `held` rows of each `place` and its `visitors`, in as many lanes as these need to fit."""
-    busy = visitors.groupBy("place").agg(F.expr(f"ceil(sum({_NUMBERS}) / {tiling.block_numbers}) AS lanes"))
-    lanes = materialize(busy, "lanes")
-    # Every lane gets a task of its own. Spark would size the tasks by bytes, which understate the work.
-    tasks = min(lanes.agg(F.sum("lanes")).first()[0] or 1, MAX_TASKS)
-
-    def in_lanes(rows: DataFrame, lane: str) -> DataFrame:
-        dealt = join_on(rows, lanes, "place").withColumn("lane", F.expr(lane))
-        return dealt.withColumn("task", F.expr(f"int(pmod(place * lanes + lane, {tasks}))")).drop("lanes")
-
-    def in_lane(rows: pa.Table) -> pa.Table:
-        visiting = rows["floors"].is_valid()
-        return work(rows.filter(pc.invert(visiting)), rows.filter(visiting))
-
-    copies = in_lanes(held, "explode(sequence(0L, lanes - 1))")
-    both = copies.unionByName(in_lanes(visitors, "pmod(xxhash64(vec_id), lanes)"), allowMissingColumns=True)
-    return both.repartitionById(tasks, "task").groupBy("task", "place", "lane").applyInArrow(in_lane, schema)
-
-
 def shard_visits(index: PackedIndex, asked: DataFrame, same_label: bool) -> DataFrame:
-    """The `shards` whose boxes can serve each `vec_id` of `asked`, in one row per page of the directory."""
-    corners, numbers = index.directory.selectExpr("count(*)", f"nvl(sum({_NUMBERS}), 1)").first()
-    pages = max(math.ceil(corners / 2 / BOXES_PER_PAGE), math.ceil(numbers / index.tiling.shard_numbers))
-    # As in the shards, only boxes of about one width share a page.
-    paged = index.directory.withColumn("place", F.expr(f"length(bin(size(embedding))) * {pages}L + shard % {pages}"))
-    places = [row.place for row in paged.select("place").distinct().collect()]
-    readers = asked.withColumn("place", F.explode(F.lit(np.array(places, np.int64))))
-    schema = "vec_id long, shards array<long>"
-    visits = _meet(paged, readers, lambda page, some: _route(page, some, same_label), schema, index.tiling)
-    return materialize(visits.where("size(shards) > 0"), "visits")
+    """Each `vec_id` of `asked` beside every `shard` whose box may hold a row for one of its windows."""
+    return index.shards.visits(asked, partial(_route, same_label=same_label)).drop("promise")
 
 
 def _best_in_windows(index: PackedIndex, asked: DataFrame, same_label: bool, k: int) -> DataFrame:
     """For each anchor and `window` among its `floors` and `ceilings`, the `k` best rows with their `position`."""
-    visits = asked.join(shard_visits(index, asked, same_label), "vec_id")
-    hits = _meet(
-        index.rows.withColumnRenamed("shard", "place"),
-        visits.select(*asked.columns, F.explode("shards").alias("place")),
-        lambda shard, some: _search(shard, some, same_label, k),
-        "anchor_id long, window int, vec_id long, score long",
-        index.tiling,
-    )
+    visits = materialize(shard_visits(index, asked, same_label), "visits")
+    search = partial(_search, same_label=same_label, k=k)
+    hits = index.shards.meet(asked, visits, search, "anchor_id long, window int, vec_id long, score long")
     return top_n(hits, ["anchor_id", "window"], [F.desc("score"), "vec_id"], k)
 
 
@@ -208,8 +123,9 @@ def mine_hard_negatives(index: PackedIndex, anchors: DataFrame, mining: Mining =
     within its window, or all if they are fewer; a negative score has an empty window. The result is exact.
 
     Rows without an id or a label, and vectors that are null or hold a null or non-finite component, take no part. A
-    shorter vector counts as filled up with zeros. Of anchors with one id, the one that sorts last is answered, once. A
-    repeated row is found each time. Other columns are ignored, and an empty index or no anchors give no rows.
+    shorter vector counts as filled up with zeros, and a very long one widens no others in memory. Of anchors with one
+    id, the one that sorts last is answered, once. A repeated row is found each time. Other columns are ignored, and an
+    empty index or no anchors give no rows.
     """
     last = _whole_vectors(anchors, index.scale).groupBy("vec_id").agg(F.expr("max(struct(label, embedding)) AS last"))
     asked = materialize(last.select("vec_id", "last.*"), "anchors")

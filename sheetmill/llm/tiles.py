@@ -1,42 +1,57 @@
-"""Searching a table of vectors in tiles: every shard of it meets every block of queries in a task of bounded size.
+"""Searching a table of vectors in tiles: a shard of it meets a block of those queries that it could serve.
 
-Rows are dealt by id and not by content, so a vector that a third of all rows share makes no tile larger than another.
+Shards are cut by content, by sort-tile-recursive: the rows are sorted by the coordinate that varies most and cut into
+slabs, and each slab is sorted by the next coordinate and cut into shards. A *directory* describes the extent of every
+shard. Queries are held against it first, and travel only to the shards that they need.
+
+Cuts go by rank and end in the id, so a vector that a third of all rows share just fills more shards.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.llm.words import positions_in_runs
-from sheetmill.operators.ordering import top_n
+from sheetmill.operators.joins import join_on
+from sheetmill.operators.ordering import running_total
+from sheetmill.scratch import materialize
 
 MAX_TASKS = 2**20
+VISITS_AT_ONCE = 2**20
 
 # What a row costs in a task beside its components, counted as further components.
 ROW_OVERHEAD = 32
+_NUMBERS = f"(size(embedding) + {ROW_OVERHEAD})"
+
+# Vectors are of one class if their lengths differ less than twofold. No shard or page mixes classes.
+_WIDTH_CLASS = "bigint(length(bin(size(embedding))))"
 
-Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
+# From a page of the directory and some queries to their visits: the query's position, the shard, and how good it looks.
+Route = Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """About how many vector components a shard and a block of queries hold. No result depends on it."""
+    """About how many vector components a shard or a page of the directory holds, and how many a block of queries."""
 
     shard_numbers: int = 2**22
     block_numbers: int = 2**22
 
 
-def finite_vectors(rows: DataFrame) -> DataFrame:
-    """`vec_id` and `embedding`, in doubles, of the rows that have an id and a vector of finite numbers only."""
-    vectors = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding")
+def finite_vectors(rows: DataFrame, *others: str) -> DataFrame:
+    """`vec_id`, `embedding` in doubles and `others` of the rows that have an id and a vector of finite numbers only."""
+    vectors = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding", *others)
     return vectors.where("vec_id IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf'))")
 
 
@@ -55,45 +70,108 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
-def search_tiles(
-    vectors: DataFrame,
-    queries: DataFrame,
-    search: Callable[[pa.Table, pa.Table], Hits],
-    score_type: str,
-    tiling: Tiling,
-    meet: str = "true",
-) -> DataFrame:
-    """The `query_id`, `vec_id` and `score` that `search(shard, block)` finds in any tile.
+def widest(rows: pa.Table) -> int:
+    """The length of the longest `embedding`."""
+    return pc.max(pc.list_value_length(rows["embedding"])).as_py() or 0
+
+
+def matrices(held: pa.Table, asked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors of both sides, without the coordinates that one side lacks, as these add nothing to any score."""
+    width = min(widest(held), widest(asked))
+    return as_matrix(held["embedding"], width), as_matrix(asked["embedding"], width)
 
-    A shard comes sorted by `vec_id`. Both tables have all columns of both frames. `meet` is a condition on a query's
-    `home` shard and a `shard`, and limits which of them meet.
+
+def whole_numbers(scale: int) -> str:
+    """SQL for `embedding` with every component as `floor(scale * x)`, still in doubles."""
+    # Spark's floor returns a long. A double that is too large for one is whole already.
+    whole = f"IF(abs(x * {scale}) < {2**52}D, double(floor(x * {scale})), greatest(-1e100, least(x * {scale}, 1e100)))"
+    return f"transform(embedding, x -> {whole})"
+
+
+@dataclass(frozen=True)
+class Shards:
+    """The stored `rows`, each with its `shard`, and the `pages` of their directory."""
+
+    rows: DataFrame
+    pages: Sequence[Broadcast]
+    tiling: Tiling
+
+    def visits(self, asked: DataFrame, route: Route) -> DataFrame:
+        """The `vec_id`, `shard` and `promise` of every visit that `route` finds on any page, in one pass per page."""
+
+        def on_page(page: Broadcast) -> DataFrame:
+            def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                step = max(1, VISITS_AT_ONCE // len(page.value))
+                for some in (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step)):
+                    positions, *visits = route(page.value, pa.table(some))
+                    yield pa.record_batch([some["vec_id"].take(positions), *visits], ["vec_id", "shard", "promise"])
+
+            return asked.mapInArrow(routed, "vec_id long, shard long, promise double")
+
+        none = asked.selectExpr("vec_id", "0L AS shard", "0D AS promise").limit(0)
+        return reduce(DataFrame.union, map(on_page, self.pages), none)
+
+    def meet(
+        self, asked: DataFrame, visits: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Apply `work` to each shard, sorted by id, and the queries that visit it, in as many blocks as these fill.
+
+        The `visits` (`vec_id`, `shard`) are read twice, and so should be stored.
+        """
+        visitors = asked.join(visits, "vec_id")
+        loads = materialize(visitors.groupBy("shard").agg(F.expr(f"sum({_NUMBERS}) AS numbers")), "shard-loads")
+        visited, numbers = loads.selectExpr("count(*)", "nvl(sum(numbers), 1)").first()
+        block = min(self.tiling.block_numbers, math.ceil(numbers / asked.sparkSession.sparkContext.defaultParallelism))
+        blocks = loads.selectExpr("shard", f"ceil(numbers / {block}) AS blocks")
+        # Every tile gets about a task of its own. Spark would size the tasks by bytes, which understate the work.
+        tasks = min(visited + math.ceil(numbers / block), MAX_TASKS)
+
+        def in_tile(rows: pa.Table) -> pa.Table:
+            shard, some = rows.filter(rows["asks"].is_null()), rows.filter(rows["asks"])
+            return work(shard.sort_by("vec_id"), some) if len(some) else pa.table({})
+
+        copies = join_on(self.rows, blocks, "shard").selectExpr("*", "explode(sequence(0L, blocks - 1)) AS block")
+        dealt = join_on(visitors, blocks, "shard").selectExpr("*", "pmod(xxhash64(vec_id), blocks) AS block")
+        both = copies.unionByName(dealt.withColumn("asks", F.lit(True)), allowMissingColumns=True)
+        tiles = both.withColumn("task", F.expr(f"int((shard * blocks + block) % {tasks})"))
+        return tiles.repartitionById(tasks, "task").groupBy("task", "shard", "block").applyInArrow(in_tile, schema)
+
+
+def _pages(directory: DataFrame, tiling: Tiling) -> list[Broadcast]:
+    """The directory in pages that are no larger than a shard. Only one at a time passes through this process."""
+    entries = f"greatest({tiling.shard_numbers} DIV (2 * (shiftleft(1L, int({_WIDTH_CLASS})) + {ROW_OVERHEAD})), 1)"
+    paged = directory.selectExpr(f"struct({_WIDTH_CLASS}, shard DIV {entries}) AS page", "struct(*) AS entry")
+    in_order = paged.repartition("page").sortWithinPartitions("page", "entry.shard").toLocalIterator()
+    return [
+        directory.sparkSession.sparkContext.broadcast(pa.Table.from_pylist([row.entry.asDict() for row in rows]))
+        for _, rows in groupby(in_order, lambda row: row.page)
+    ]
+
+
+def cut_shards(
+    rows: DataFrame, describe: Callable[[pa.Table], pa.Table], extent: str, tiling: Tiling, first: Sequence[str] = ()
+) -> Shards:
+    """Store `rows` (`vec_id`, `embedding` and any others) in shards, sorted by the columns `first` before all else.
+
+    `describe` gives a shard's entry in the directory: its `shard`, an `embedding` and the columns `extent`.
     """
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-
-    def parts(rows: DataFrame, numbers: int) -> int:
-        return math.ceil((rows.agg(F.sum(F.size("embedding") + ROW_OVERHEAD)).first()[0] or 1) / numbers)
-
-    shards = max(parts(vectors, tiling.shard_numbers), math.ceil(math.sqrt(cores)))
-    blocks = max(parts(queries, tiling.block_numbers), cores // shards)
-    home, block = f"pmod(xxhash64(vec_id), {shards})", f"pmod(hash(vec_id), {blocks})"
-    stored = vectors.withColumn("tile", F.expr(f"explode(sequence({home} * {blocks}, ({home} + 1) * {blocks} - 1))"))
-    visiting = queries.selectExpr("*", f"{home} AS home", f"explode(sequence(0L, {shards - 1})) AS shard").where(meet)
-    asking = visiting.selectExpr(*queries.columns, f"shard * {blocks} + {block} AS tile", "true AS asks")
-
-    def in_tile(rows: pa.Table) -> pa.Table:
-        shard, asked = rows.filter(rows["asks"].is_null()).sort_by("vec_id"), rows.filter(rows["asks"])
-        hits = search(shard, asked) if len(shard) and len(asked) else ([], [], [])
-        score = pa.int64() if score_type == "long" else pa.float64()
-        return pa.table(list(hits), pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score}))
-
-    # Every tile gets a task of its own. Spark would size the tasks by bytes, which understate the work.
-    tasks = min(shards * blocks, MAX_TASKS)
-    both = stored.unionByName(asking, allowMissingColumns=True).withColumn("task", F.expr(f"int(tile % {tasks})"))
-    tiles = both.repartitionById(tasks, "task").groupBy("task", "tile")
-    return tiles.applyInArrow(in_tile, f"query_id long, vec_id long, score {score_type}")
-
-
-def best_hits(hits: DataFrame, k: int) -> DataFrame:
-    """Each query's `k` highest scores with their `rank` from 1, ties going to the smaller `vec_id`."""
-    ranked = top_n(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.selectExpr("query_id", "position AS rank", "vec_id", "score")
+    total = rows.agg(F.sum(F.expr(_NUMBERS))).first()[0] or 1
+    fewest = math.ceil(math.sqrt(rows.sparkSession.sparkContext.defaultParallelism))
+    shards = max(math.ceil(total / tiling.shard_numbers), fewest)
+    per_shard, side = math.ceil(total / shards), math.ceil(math.sqrt(shards))
+    spreads = rows.selectExpr("posexplode(embedding)").groupBy("pos").agg(F.expr("count(*) * var_pop(col) AS spread"))
+    axes = [row.pos for row in spreads.orderBy(F.desc("spread"), "pos").take(2)] or [0]
+
+    # Only the keys are sorted. The vectors follow once, by a digest that keeps rows with the same id apart.
+    keyed = rows.withColumn("digest", F.xxhash64("embedding", *first))
+    coordinates = f"get(embedding, {axes[0]}) AS across", f"get(embedding, {axes[-1]}) AS along"
+    sizes = f"{_NUMBERS} AS numbers", f"{_WIDTH_CLASS} AS shard"
+    keys = keyed.selectExpr("vec_id", "digest", *first, *coordinates, *sizes)
+    for axis, size in (("across", per_shard * side), ("along", per_shard)):
+        counted = running_total(keys, ["shard"], [*first, axis, "vec_id"], F.col("numbers"))
+        tile = f"least((running - numbers) DIV {size}, {side - 1})"
+        keys = counted.withColumn("shard", F.expr(f"shard * {side} + {tile}")).drop("running", "total")
+    places = keys.groupBy("vec_id", "digest").agg(F.min("shard").alias("shard"))
+    cut = materialize(keyed.join(places, ["vec_id", "digest"]).drop("digest"), "vector-shards")
+    schema = f"shard long, embedding array<double>, {extent}"
+    return Shards(cut, _pages(cut.groupBy("shard").applyInArrow(lambda shard: describe(shard), schema), tiling), tiling)

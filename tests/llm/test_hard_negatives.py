@@ -72,28 +72,29 @@ def test_with_ties_a_hot_vector_and_a_hot_label(spark, tiling, mining):
     points[::3] = points[0]
     labels = chance.choice(4, 1200, p=[0.5, 0.3, 0.195, 0.005])
     rows = list(zip(chance.permutation(1200).tolist(), labels.tolist(), points.tolist()))
-    found = mine_hard_negatives(pack_index(as_vectors(spark, rows), tiling=tiling), as_vectors(spark, rows[:50]), mining)
-    assert_rows(found, brute_force(rows, rows[:50], mining))
+    index = pack_index(as_vectors(spark, rows), tiling=tiling)
+    assert_rows(mine_hard_negatives(index, as_vectors(spark, rows[:50]), mining), brute_force(rows, rows[:50], mining))
 
 
 def test_an_anchor_travels_only_to_shards_that_can_serve_it(spark):
     rows = [(at, at % 2, vector) for at, vector in enumerate(clustered(3000, 2, 0.05).tolist())]
     index = pack_index(as_vectors(spark, [*rows, (-1, 0, [0.0] * 5000)]), tiling=SMALL_SHARDS)
-    asked = index.rows.where("vec_id BETWEEN 0 AND 39").drop("shard")
-    everywhere = 40 * index.directory.count() / 2
+    asked = index.shards.rows.where("vec_id BETWEEN 0 AND 39").drop("shard")
+    everywhere = 40 * sum(len(page.value) for page in index.shards.pages)
 
     def share(low: int, high: int, same_label: bool) -> float:
         windows = asked.selectExpr("*", f"array({low}L) AS floors", f"array({high}L) AS ceilings")
-        return shard_visits(index, windows, same_label).agg(F.sum(F.size("shards"))).first()[0] / everywhere
+        return shard_visits(index, windows, same_label).count() / everywhere
 
     assert share(-LARGEST, LARGEST, True) < 0.6 and share(40_000, 50_000, False) < 0.2
-    widths = index.rows.groupBy("shard").agg(F.expr("min(size(embedding))"), F.expr("max(size(embedding))"))
+    widths = index.shards.rows.groupBy("shard").agg(F.expr("min(size(embedding))"), F.expr("max(size(embedding))"))
     assert_rows(widths.drop("shard").distinct(), [(2, 2), (5000, 5000)])
 
 
 def test_odd_rows(spark):
-    rows = [(1, 0, [0.0, 0.0]), (2, 0, [-0.001, 0.5]), (2, 0, [-0.001, 0.5]), (3, 1, [0.0, 0.45]), (4, 1, []), (5, 0, [1.0])]
-    rows += [(6, 2, [9e6 + 0.01, 1.0]), (7, 2, [9e6 + 0.03, -1.0, 7.0]), (8, 3, [9e6 + 0.02]), (9, 0, [0.5] * 3000)]
+    rows = [(1, 0, [0.0, 0.0]), (2, 0, [-0.001, 0.5]), (2, 0, [-0.001, 0.5]), (3, 1, [0.0, 0.45]), (4, 1, [])]
+    rows += [(5, 0, [1.0]), (9, 0, [0.5] * 3000)]
+    rows += [(6, 2, [9e6 + 0.01, 1.0]), (7, 2, [9e6 + 0.03, -1.0, 7.0]), (8, 3, [9e6 + 0.02])]
     unusable = [(90, 0, None), (91, 0, [1.0, None]), (92, 1, [math.nan]), (93, 1, [math.inf]), (94, None, [1.0])]
     vectors = as_vectors(spark, [*rows, *unusable, (None, 0, [1.0])])
     index = pack_index(vectors)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import duckdb
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 
 from sheetmill.llm import ball_tree, cross_polytope, queries
 from sheetmill.llm.cross_polytope import CrossPolytopes
-from sheetmill.llm.tiles import Tiling
+from sheetmill.llm.tiles import Shards, Tiling
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
 
 SMALL_TILES = Tiling(shard_numbers=12_000, block_numbers=2_000)
@@ -67,6 +68,20 @@ def test_bounds_prune_and_a_shared_kth_score_prunes_more():
     assert searched(2 * alone.scores[:, -1]).products < alone.products / 2 < 0.15 * 50 * 8000
 
 
+def test_on_clusters_four_times_the_rows_move_at_most_six_times_the_vectors(spark, monkeypatch):
+    meet, moved = Shards.meet, Counter()
+
+    def counting(shards, asked, visits, *arguments):
+        moved[count] += visits.count() + shards.rows.join(visits, "shard", "semi").count()
+        return meet(shards, asked, visits, *arguments)
+
+    monkeypatch.setattr(Shards, "meet", counting)
+    for count in (2_000, 8_000):
+        rows = list(enumerate(clustered(count, 4, 0.02).tolist()))
+        ball_tree.exact_top_k(as_vectors(spark, rows), as_vectors(spark, rows[::20]), 5, tiling=Tiling(3_600))
+    assert moved[8_000] <= 6 * moved[2_000]
+
+
 def test_exact_search_on_odd_rows(spark):
     rows = [(1, [0.0, 0.0]), (2, [-0.0001, 0.5]), (2, [-0.0001, 0.5]), (3, [1.0]), (4, []), (5, [2e6 + 0.001, 1.0])]
     rows.append((6, [2e6 + 0.003, -1.0, 7.0]))
@@ -107,6 +122,14 @@ def test_hashing_reaches_its_recall_with_few_probes_on_clusters(spark):
     assert [row[3] for row in found] == pytest.approx([np.dot(rows[row[0]][1], rows[row[2]][1]) for row in found])
 
 
+def test_a_very_long_vector_is_found_but_widens_no_hash(spark):
+    rows = [*enumerate(clustered(300, 8, 0.1).tolist())]
+    rows.append((300, [3 * number for number in rows[0][1]] + [0.0] * 200_000 + [1.0]))
+    index = cross_polytope.build_index(as_vectors(spark, rows))
+    found = cross_polytope.nearest_neighbours(index, as_vectors(spark, [rows[0], rows[300]]), 1)
+    assert index.hashes.dimension == 8 and found.count() == 2 and found.where("query_id = 0").first().vec_id == 300
+
+
 def test_hashing_on_odd_rows_returns_all_candidates(spark):
     rows = [(1, [1.0, 2.0]), (2, [-1.0, -2.0]), (4, [0.5]), (3, [0.5]), (3, [0.5]), (5, [0.0, 0.0, 3.0])]
     vectors = as_vectors(spark, [*rows, *UNUSABLE, (94, [0.0, -0.0]), (95, [])])
