@@ -23,7 +23,8 @@ def _documents(docs: DataFrame) -> DataFrame:
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model fitted to `labels` takes for junk, which includes texts that are null or have no words.
 
-    Equal texts share their fate. If no document is labelled as junk, none is dropped.
+    A very long text is scored whole, by the shares of its words. Equal texts share their fate. If no document is
+    labelled as junk, none is dropped.
     """
     docs = _documents(docs)
     model = quality.fit_quality(docs, recipe.graded_ratings(read_corpus_table(spark, sf_dir, "labels")))
@@ -33,13 +34,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of documents that are linked by sharing 80% of their five-word shingles.
 
-    A repeated row stays once. Rows without words or without an id are in no group and stay.
+    A very long text is compared by all its shingles. A repeated row stays once. Rows without words or without an id
+    are in no group and stay.
     """
     return jaccard.drop_near_duplicates(_documents(docs), jaccard.Similarity(width=5, percent=80))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and correct `n_chars` by what that changes. All rows stay, and nulls stay null."""
+    """Mask every secret, and correct `n_chars` by what that changes.
+
+    All rows stay, repeated ones too. Null and empty texts stay as they are, and a very long one is scanned to its end.
+    """
     before = _documents(docs).withColumn("surplus", F.expr("n_chars - length(text)"))
     return secrets.redact_secrets(before).withColumn("n_chars", F.expr("surplus + length(text)")).drop("surplus")
 
@@ -48,6 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents, under their own ids, until each source has its share of the words.
 
     Null is a source of its own, a null text has no words, and repeated rows are all counted and taken equally often.
+    A very long text is taken whole or not at all, and is never cut to meet a share.
     """
     docs = _documents(docs)
     return mixing.mixed_rows(docs, recipe.mixture_plan(mixing.document_sizes(docs)))
@@ -57,6 +63,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """One row per training sequence, with its token `ids` and their checksum.
 
     Each repetition of a document gets sequences of its own, and a null or empty text gives one with only the end id.
+    A very long text gives as many sequences of the full length as it fills, and shorter ones for the rest.
     """
     pieces = packing.decompose(_documents(docs), recipe.encoder(), recipe.END_ID, recipe.SEQUENCE_LENGTH)
     return packing.bucket_sequences(pieces).selectExpr(

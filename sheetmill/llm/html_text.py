@@ -74,7 +74,8 @@ def first_pass(block: Block, rules: BlockRules, setting: str = PLAIN) -> str:
     most_links = rules.max_article_link_density if inside else rules.max_link_density
     if setting == FURNITURE or block.link_density > most_links:
         return BAD
-    if (not inside or (block.place.block in GENERIC_TAGS and length <= rules.long_length)) and NOTICE.search(block.text):
+    authored = inside and (block.place.block not in GENERIC_TAGS or length > rules.long_length)
+    if not authored and NOTICE.search(block.text):
         return BAD
     if length < rules.short_length:
         return BAD if setting == BESIDE or (block.link_density and not inside) else SHORT

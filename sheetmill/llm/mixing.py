@@ -96,7 +96,8 @@ def apply_mixture(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Add to each row (`doc_id`, `source`) its source's `source_size` and `target`, and its number of `copies`.
 
     Columns of those names are replaced and all others kept. Rows with the same `doc_id`, null included, get the same
-    number within a source. A source that the plan does not know gets 0, and an empty table gives no rows.
+    number within a source. A document of any length is taken whole or not at all. A source that the plan does not know
+    gets 0, and an empty table gives no rows.
     """
     rows, terms = docs.alias("row"), plan.alias("plan")
     copies = f"nvl(plan.epochs + int({_draw('plan.seed')} < plan.cut), 0) AS copies"

@@ -190,6 +190,10 @@ def redacted(text: Column, spans: Column, mask: str) -> Column:
 
 
 def redact_secrets(docs: DataFrame, rule: RandomnessRule = RandomnessRule(), mask: str = "[REDACTED]") -> DataFrame:
-    """`docs` with a `mask` in place of what `find_secrets` finds. Null texts, clean texts and other columns stay."""
+    """`docs` with a `mask` in place of what `find_secrets` finds, in texts of any length.
+
+    Null texts, clean texts and other columns stay as they are. Repeated rows all stay and are masked alike, and an
+    empty table gives no rows.
+    """
     text = F.col("text")
     return docs.withColumn("text", redacted(text, secret_spans(text, discovery_thresholds(docs, rule), rule), mask))

@@ -8,9 +8,10 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sheetmill.llm.tables import DOCUMENT_COLUMNS
+from sheetmill.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
 
 ORIGINAL, EXACT_COPY, NEAR_COPY, HALF_COPY, LEAK, JUNK, NO_TEXT = range(10_000, 10_007)
 
@@ -101,3 +102,13 @@ def test_stages_take_odd_rows_and_empty_tables(spark, medium_folder, side_by_sid
         assert STAGES[stage](spark, docs.limit(0), medium_folder).isEmpty()
 
     side_by_side(request, check)
+
+
+def test_a_fitted_model_scores_the_odd_rows(spark, medium_folder):
+    docs = read_corpus_table(spark, medium_folder, "documents")
+    good = docs.join(read_corpus_table(spark, medium_folder, "labels").where("quality = 1 AND toxic = 0"), "doc_id")
+    text = good.orderBy("n_chars", ascending=False).first().text
+    rows = [(-1, None), (-2, ""), (None, text), (-3, text), (-3, text), (-4, text * 50), (-5, "BUY!! NOW!! " * 100_000)]
+    odd = spark.createDataFrame(rows, "doc_id long, text string").withColumn("tail_probability", F.lit(0))
+    kept = STAGES["quality"](spark, docs.unionByName(odd, allowMissingColumns=True), medium_folder)
+    assert Counter(row.doc_id for row in kept.where("nvl(doc_id, -9) < 0").collect()) == {None: 1, -3: 2, -4: 1}

@@ -129,7 +129,7 @@ def test_prose_in_a_language_without_listed_stop_words_stays(paragraph):
 
 def test_unnamed_trimmings_within_an_article_go():
     trimmings = "".join(f"<div>{text}</div>" for text in TRIMMINGS)
-    page = f"<article>{STORY}<div>Advertisement</div><p>{OTHER}<div>A pull quote</div><p>{LONG}<p>End{trimmings}</article>"
+    page = f"<article>{STORY}<div>Advertisement</div><p>{OTHER}<div>A pull quote</div><p>{LONG}<p>End{trimmings}"
     assert main_blocks(page) == ["Title", LONG, LONG, OTHER, "A pull quote", LONG, "End"]
 
 

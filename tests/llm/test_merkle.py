@@ -86,7 +86,8 @@ def test_sources_of_awkward_sizes_whatever_the_blocks(spark, shape):
 
 
 def test_odd_rows(spark):
-    rows = [(None, None, None, None, None), (1, None, "", 0, ""), (2, "", "-", -1, "1:x"), *[(3, "a", "en", 1, "x")] * 20]
+    rows = [(None, None, None, None, None), (1, None, "", 0, ""), (2, "", "-", -1, "1:x")]
+    rows += [(3, "a", "en", 1, "x")] * 20
     rows += [(3, "a", "en", 1, "y"), (4, "😀", "de", 2, "é" * 2_000_000), (5, "\N{FULLWIDTH TILDE}", None, 3, "z")]
     assert_manifest(spark, rows, Shape())
     assert_manifest(spark, rows[:1], Shape())

@@ -70,7 +70,7 @@ def test_no_character_changes_its_ids_beside_a_closing_mark(encoder, plain_ids):
     assigned = [one for one in map(chr, range(sys.maxunicode)) if unicodedata.category(one) not in ("Cn", "Co", "Cs")]
     words = [f"{one}{marks[at % len(marks)]}" for at, one in enumerate(assigned)]
     for one in assigned:
-        if one.isascii() or one.lower() != one or unicodedata.combining(one) or unicodedata.normalize("NFC", one) != one:
+        if one.isascii() or one.lower() != one or unicodedata.combining(one) or unicodedata.decomposition(one):
             words += [f"{one}{mark} {one}a{mark}{one}" for mark in marks]
     texts = [" ".join(words[at : at + 500]) for at in range(0, len(words), 500)]
     assert [text for text, ids in zip(texts, encoded(encoder, texts)) if ids != plain_ids(text)] == []

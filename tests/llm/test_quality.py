@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from sheetmill.llm import queries, recipe
 from sheetmill.llm.linear import SampleBounds, minimize, training_sample
-from sheetmill.llm.quality import fit_quality, grade_documents, select_documents
+from sheetmill.llm.quality import fit_quality, grade_documents, select_documents, text_features
 from sheetmill.llm.tables import read_corpus_table
 from tests.support.compare import assert_rows
 
@@ -48,6 +50,25 @@ def test_held_out_grades_are_recovered(rated, model):
     assert (graded.keep == (graded.grade >= 3)).mean() > 0.97
 
 
+def test_the_fit_converges_to_the_minimum_of_the_plainly_written_loss(rated):
+    rows, model = rated.collect(), fit_quality(rated, rated, bits=12, penalty=0.05, steps=1000)
+    sparse, ranks = text_features([row.text.encode() for row in rows], 12), [GRADES.index(row.grade) for row in rows]
+    features = np.zeros((len(rows), 2**12))
+    features[np.repeat(np.arange(len(rows)), sparse.sizes), sparse.columns] = sparse.values
+    shares = [count / 120 for count in Counter(rows[0].text.split()).values()]
+    assert all(np.isclose(features[0], math.sqrt(share)).any() for share in shares)
+
+    def loss(point: np.ndarray) -> float:
+        weights, cuts = point[: 2**12], np.array([-np.inf, *point[2**12 :], np.inf])
+        below = 1 / (1 + np.exp((features @ weights)[:, None] - cuts))
+        return 0.05 / 2 * weights @ weights - np.log(np.diff(below)[np.arange(len(rows)), ranks]).sum()
+
+    fitted = np.append(model.weights, model.thresholds)
+    for place in [*np.flatnonzero(features.any(axis=0)), -3, -2, -1]:
+        nudge = 0.1 * np.eye(1, len(fitted), place % len(fitted))[0]
+        assert loss(fitted) < min(loss(fitted + nudge), loss(fitted - nudge))
+
+
 def test_expected_grade_is_the_sum_of_the_tails(rated, model):
     tails = [grade_documents(rated.where("doc_id = 701"), model, grade).first() for grade in (*GRADES, 8)]
     chances = [row.tail_probability for row in tails]

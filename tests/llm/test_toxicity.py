@@ -5,13 +5,23 @@ from __future__ import annotations
 import random
 import shutil
 import zlib
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from sheetmill.llm import queries
-from sheetmill.llm.toxicity import Training, counterfactuals, fit_toxicity, score_toxicity
+from sheetmill.llm.toxicity import (
+    MIN_EVIDENCE,
+    PRIOR_SIGHTINGS,
+    Training,
+    counterfactuals,
+    fit_toxicity,
+    score_toxicity,
+    text_features,
+)
 from tests.support.compare import assert_rows
 
 FILLER = "my neighbour is a teacher who walks to work and reads every day".split()
@@ -49,6 +59,30 @@ def test_the_penalty_clears_neutral_mentions_and_keeps_insults(biased, fair):
     assert fair.score([b"my neighbour is a moron", "“IDIOT”!".encode()]).min() > 0.5
 
 
+def test_the_fit_agrees_with_newtons_method_on_dense_rows(biased):
+    training = Training(identity_terms=["gay straight", "muslim christian"], swaps=1, steps=500)
+    rows = biased.collect()
+    texts, toxic = [row.text for row in rows], np.array([row.toxic for row in rows], float)
+    pairs = [pair for text in texts for pair in counterfactuals(text, training, random.Random())]
+    sparse = text_features([text.encode() for text in [*texts, *chain.from_iterable(pairs)]])
+    columns, places = np.unique(sparse.columns, return_inverse=True)
+    dense = np.zeros((len(sparse.sizes), len(columns)))
+    dense[np.repeat(np.arange(len(dense)), sparse.sizes), places] = sparse.values
+
+    prior = (sparse.sizes[: len(rows)] @ toxic + 1) / (sparse.sizes[: len(rows)].sum() + 2)
+    seen = [side @ dense[: len(rows)] + PRIOR_SIGHTINGS for side in (toxic / prior, (1 - toxic) / (1 - prior))]
+    evidence = np.where(columns == 0, 2, np.log(seen[0] / seen[1]))
+    scaled = np.c_[dense * evidence**2 * (evidence > MIN_EVIDENCE), np.full(len(dense), 10)]
+    labelled, changes = scaled[: len(rows)], scaled[len(rows) :: 2] - scaled[len(rows) + 1 :: 2]
+    stiffness = training.fairness * changes.T @ changes + training.penalty * np.eye(len(columns) + 1)
+    weights, importance = np.zeros(len(stiffness)), 1 + (training.toxic_weight - 1) * toxic
+    for _ in range(30):
+        scores = 1 / (1 + np.exp(-labelled @ weights))
+        curvature = labelled.T * (importance * scores * (1 - scores)) @ labelled + stiffness
+        weights -= np.linalg.solve(curvature, labelled.T @ (importance * (scores - toxic)) + stiffness @ weights)
+    assert fit_toxicity(biased, biased, training).score([*map(str.encode, texts)]) == pytest.approx(scores, abs=1e-3)
+
+
 def test_odd_rows(spark, fair):
     rows = [(1, None), (2, "?!"), (None, "a clown"), (None, "a clown"), (3, "a teacher walks " * 100_000 + "loser")]
     docs = spark.createDataFrame([(*row, "x", None) for row in rows], "doc_id int, text string, score string, lang int")
