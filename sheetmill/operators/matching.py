@@ -38,13 +38,16 @@ def first_unmatched_keys(
     lines: DataFrame, card: DataFrame, layout: Layout = DEFAULT_LAYOUT, count: int = 10
 ) -> DataFrame:
     """The first `count` unmatched keys of each workbook, reading its plan week by week from the top."""
-    starts = lines.select(*layout.match_fields, _first_week_pos().alias("week_pos"), "row_idx")
+    # Week and row as one number, as the least of a struct would be found by sorting and not by hashing.
+    rows, half = F.expr(f"{2**64}BD"), F.expr(f"{2**63}BD")
+    starts = lines.select(*layout.match_fields, (_first_week_pos() * rows + (F.col("row_idx") + half)).alias("start"))
     on_card = card.selectExpr(*layout.match_fields, "true AS on_card")
     keys = starts.unionByName(on_card, allowMissingColumns=True).groupBy(*layout.match_fields).agg(
-        F.expr("min(IF(week_pos IS NULL, NULL, struct(week_pos, row_idx))) AS first"),
-        F.expr("count(on_card) AS card_rows"),
+        F.expr("min(start) AS first"), F.expr("count(on_card) AS card_rows")
+    )
+    unmatched = keys.where("first IS NOT NULL AND card_rows = 0").withColumns(
+        {"week_pos": F.expr(f"int(first DIV {2**64}BD)"), "row_idx": (F.col("first") % rows - half).cast("bigint")}
     )
-    unmatched = keys.where("first IS NOT NULL AND card_rows = 0").select("*", "first.*")
     ranked = top_n(unmatched, ["workbook_id"], ["week_pos", "row_idx"], count)
     return ranked.select("workbook_id", "position", *layout.key_fields, "week_pos", "row_idx")
 
