@@ -97,7 +97,7 @@ class WorkbookLedger:
             sheet_rows = workbooks.read_sheets(self.unfinished(files), self.layout)
             verdicts = workbooks.validate_sheets(sheet_rows, self.layout)
             if verdicts.accepted_count:
-                rated = workbooks.rated_lines(sheet_rows, verdicts.accepted, self.layout, sparse=self.flat)
+                rated = workbooks.rated_lines(sheet_rows, verdicts.accepted, self.layout)
                 rated = rated.observe(seen := Observation(), *diagnostics.unmatched_figures(self.layout))
                 rows = workbooks.table_rows(rated, verdicts, self.layout, self.flat)
                 written = commit.write(self._rows, rows.filled, columns=rows.schema)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.functions.cells import present_cells, stripped_or
-from sheetmill.functions.headers import header_names, is_week, placed, used_width
+from sheetmill.functions.headers import UNNAMED, header_names, is_week, placed, used_width
 from sheetmill.layout import DEFAULT_LAYOUT, Layout, field_name
 from sheetmill.operators.joins import join_on
 from sheetmill.operators.pricing import METADATA, is_card_row
@@ -160,33 +160,31 @@ def sheet_lines(
     """The plan lines of the outlined `books`, with their client, project and the columns in `carry`.
 
     Each entry of `weeks` also has the `col_idx` of its cell. `attrs` holds the name and value of every other
-    column in sheet order, because a DataFrame cannot have different columns for each workbook. If `sparse`, it holds
-    only those that have a value, and those that the card has too, whose mere presence changes that column's name.
+    column in sheet order, because a DataFrame cannot have different columns for each workbook.
+
+    If `sparse`, columns without a header come last and only where the line has a value. A stray cell at the edge of a
+    sheet then costs its own line, and does not make all lines sixteen thousand columns wide.
     """
     rows = data_rows(sheet_rows, layout.plan_sheet, layout.plan_header_row, layout)
-    columns = placed("plan_names")
-    taken = [*layout.keys, *METADATA]
+    columns, taken = placed("plan_names"), [*layout.keys, *METADATA]
+    others = F.filter(columns, lambda column: ~is_week(column["name"]) & ~column["name"].isin(taken))
     positions = books.select(
         "workbook_id",
         *METADATA,
         *carry,
         *_positions("plan_names", layout.keys),
         F.filter(columns, lambda column: is_week(column["name"])).alias("week_columns"),
-        F.filter(columns, lambda column: ~is_week(column["name"]) & ~column["name"].isin(taken)).alias("others"),
+        F.filter(others, lambda column: ~(column["name"].startswith(UNNAMED) & sparse)).alias("others"),
+        F.filter(columns, lambda column: column["name"].startswith(UNNAMED) & sparse).alias("nameless"),
     )
-
-    def cell(column: Column) -> Column:
-        return F.get("cells", column["col_idx"]).alias("value")
-
-    others = F.col("others")
-    if sparse:
-        others = F.filter(others, lambda column: cell(column).isNotNull() | column["name"].isin(layout.card_values))
-    return join_on(rows, positions, "workbook_id").select(
+    strays = "filter(slice(nameless, 1, size(cells)), c -> get(cells, c.col_idx) IS NOT NULL)"
+    present = f"IF(size(nameless) = 0, others, concat(others, {strays}))"
+    return join_on(rows, positions, "workbook_id").selectExpr(
         "workbook_id",
         "row_idx",
-        *map(F.expr, _cells_at(layout.key_fields)),
+        *_cells_at(layout.key_fields),
         *METADATA,
         *carry,
-        F.transform(others, lambda column: F.struct(column["name"].alias("name"), cell(column))).alias("attrs"),
-        F.expr("transform(week_columns, c -> struct(c.col_idx, c.name week, get(cells, c.col_idx) cell)) AS weeks"),
+        f"transform({present}, c -> struct(c.name AS name, get(cells, c.col_idx) AS value)) AS attrs",
+        "transform(week_columns, c -> struct(c.col_idx, c.name AS week, get(cells, c.col_idx) AS cell)) AS weeks",
     )

@@ -86,14 +86,10 @@ def extract_long_plans(sheet_rows: DataFrame, layout: Layout = DEFAULT_LAYOUT) -
 
 
 def rated_lines(
-    sheet_rows: DataFrame,
-    books: DataFrame,
-    layout: Layout = DEFAULT_LAYOUT,
-    carry: Sequence[str] = (),
-    sparse: bool = False,
+    sheet_rows: DataFrame, books: DataFrame, layout: Layout = DEFAULT_LAYOUT, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """The `sheet_lines` of the accepted `books`, each beside every row of its own card that it matches."""
-    lines = sheets.sheet_lines(sheet_rows, books, layout, carry, sparse)
+    """The sparse `sheet_lines` of the accepted `books`, each beside every row of its own card that it matches."""
+    lines = sheets.sheet_lines(sheet_rows, books, layout, carry, sparse=True)
     filled = lines.withColumn("weeks", F.expr("filter(weeks, entry -> entry.cell IS NOT NULL)"))
     return pricing.rated_lines(filled, sheets.sheet_card(sheet_rows, books, layout), layout)
 
