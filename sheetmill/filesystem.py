@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
+from copy import copy
 from pathlib import Path, PurePosixPath
 from urllib.parse import unquote, urlsplit
 
@@ -24,7 +25,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._spark, self._jvm = spark, spark._jvm
+        self._jvm = spark._jvm
         self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._new_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -59,7 +60,9 @@ class Folder:
 
     def sub(self, name: str) -> Folder:
         """The subfolder `name`, which need not exist."""
-        return Folder(self._spark, self / name)
+        inner = copy(self)
+        inner.path, inner._root = self / name, self._new_path(self / name)
+        return inner
 
     def entries(self) -> Iterator[tuple[str, JavaObject]]:
         """The name and Hadoop status of each direct entry, fetched a page at a time; none if there is no folder."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.operators import documents
 from sheetmill.operators.joins import pruned_to
-from sheetmill.operators.partitioning import spread
+from sheetmill.operators.partitioning import fits_broadcast, spread
 from sheetmill.scratch import materialize
 from sheetmill.sinks.store import Store, Table
 
@@ -126,9 +126,10 @@ class TextIndex:
         if lists <= MOST_PUSHED_LISTS:
             for name, values in zip(pair, wanted.agg(*map(F.collect_set, pair)).first()):
                 postings = postings.where(F.col(name).isin(values))
+        pairs, buckets = wanted.select(pair).distinct(), self.store.buckets(table).count
         # Left in more partitions than there are buckets, the pairs would make Spark shuffle the index to match them.
-        dealt = wanted.select(pair).distinct().repartition(self.store.buckets(table).count, *pair)
-        return table.plain(postings).join(dealt, pair, "semi")
+        sent = F.broadcast(pairs) if fits_broadcast(wanted) else pairs.repartition(buckets, *pair)
+        return table.plain(postings).join(sent, pair, "semi")
 
     def documents(self) -> DataFrame:
         """The version of each document that is indexed, with its `file_id`."""

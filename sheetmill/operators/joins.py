@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, IntegralType
 
 from sheetmill.functions.cells import quoted
-from sheetmill.operators.partitioning import fits_broadcast
+from sheetmill.operators.partitioning import fits_broadcast, is_small, is_spread, spread
 from sheetmill.scratch import materialize
 
 # A key that gives more joined rows than this is cut into tiles of about this size.
 PAIRS_PER_TILE = 65_536
 TASKS_PER_CORE = 16
 
-# Where no row finds more partners than this, a task's output is in proportion to its input, and Spark's splits are even.
+# Where no row finds more partners than this, tasks with even inputs have outputs that are even enough.
 HARMLESS_FAN_OUT = 32
 
 # The most ids that are ever sent to every executor: some tens of megabytes.
@@ -109,8 +109,11 @@ def fan_out_join(
     Adaptive execution splits a join by the bytes that go in, and a broadcast join not at all. Both miss a key whose few
     thousand rows on each side make millions. Here the keys are counted, unless their stored `key_counts` are given, and
     such a key gets as many tasks as its output needs. If the right side is small, the key's left rows are dealt out and
-    meet a broadcast of its right rows. If it is not, or the left rows are too few to deal, the pairs are cut into tiles.
+    meet a broadcast of its right rows. If it is not, or if one left row would fill a task, pairs are cut into tiles.
     """
+    if fits_broadcast(right) and is_small(left):
+        # Dealing out all of a few rows costs less than counting them to find those that need it.
+        return join_on(left if is_spread(left) else spread(left), F.broadcast(right), keys, how)
     if (counts := _hot_key_counts(left, right, keys) if counts is None else counts) is None:
         return join_on(left, right, keys, how)
     side = math.isqrt(PAIRS_PER_TILE)

@@ -32,6 +32,14 @@ def is_small(rows: DataFrame, bytes_per_core: int = SMALLEST_SPLIT) -> bool:
     return input_bytes(rows) < bytes_per_core * spark.sparkContext.defaultParallelism
 
 
+def is_spread(rows: DataFrame) -> bool:
+    """Whether a frame has been repartitioned, and has since then only been projected, filtered or joined to others."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while (kind := plan.nodeName()) in ("Project", "Filter", "Join"):
+        plan = plan.children().head()
+    return kind.startswith("Repartition")
+
+
 def spread(rows: DataFrame, *by: str, bytes_per_core: int = SMALLEST_SPLIT) -> DataFrame:
     """Give every core a share of a small input, ahead of work that costs much more than moving its rows.
 

@@ -16,7 +16,7 @@ from sheetmill.operators.access import distinct_requests
 from sheetmill.operators.documents import postings, with_text
 from sheetmill.operators.joins import fan_out_join, join_on, pruned_to
 from sheetmill.operators.ordering import top_n
-from sheetmill.operators.partitioning import fits_broadcast, is_small, spread
+from sheetmill.operators.partitioning import is_small, spread
 from sheetmill.scratch import materialize
 
 HITS_PER_SEARCH = 10
@@ -61,10 +61,7 @@ def _candidates(asked: DataFrame, lists: DataFrame) -> DataFrame:
         F.expr("min(struct(count, term)) AS rarest"), F.expr("count(*) = max(terms) AS answerable")
     )
     anchors = rarest.where("answerable").select(*_QUESTION, "rarest.*")
-    if fits_broadcast(lists) and is_small(anchors):
-        # Dealing out all of a few questions costs less than counting them to find those that need it.
-        return join_on(spread(anchors.drop("count"), *_QUESTION), lists, _LIST)
-    anchors = materialize(anchors, "anchors")
+    anchors = anchors if is_small(anchors) else materialize(anchors, "anchors")
     counts = anchors.groupBy(*_LIST).agg(F.expr("count(*) AS left_rows"), F.expr("max(count) AS right_rows"))
     return fan_out_join(anchors.drop("count"), lists, _LIST, "inner", counts)
 
@@ -76,8 +73,8 @@ def matching_documents(questions: DataFrame, index: Lookup, best: int | None = N
     question that uses a common word with most documents of its patient, who may have a third of them all.
     If only the `best` few of each question are needed, a question of one term gets no others.
     """
-    asked = _with_terms(questions)
-    lists = materialize(index(asked.select(*_LIST)).select(*_LIST, "doc_id", "tf"), "posting-lists")
+    asked = _with_terms(questions.distinct())
+    lists = materialize(index(_with_terms(questions).select(*_LIST)).select(*_LIST, "doc_id", "tf"), "posting-lists")
     alone = join_on(lists, asked.where("terms = 1"), _LIST, "semi")
     single = top_n(alone, _LIST, [F.desc("tf"), "doc_id"], best) if best else alone
     others = _candidates(asked.where("terms > 1"), lists).selectExpr(
@@ -91,7 +88,7 @@ def matching_documents(questions: DataFrame, index: Lookup, best: int | None = N
 
 def ranked_hits(asked: DataFrame, index: Lookup, count: int = HITS_PER_SEARCH) -> DataFrame:
     """The best `count` documents for each of the `searches`, by score and then id, with their `position`."""
-    matches = matching_documents(asked.select(*_QUESTION).distinct(), index, count)
+    matches = matching_documents(asked.select(*_QUESTION), index, count)
     return join_on(asked, top_n(matches, _QUESTION, [F.desc("score"), "doc_id"], count), _QUESTION)
 
 
@@ -103,7 +100,7 @@ def past_hits(asked: DataFrame, versions: DataFrame, files: DataFrame, count: in
     texts = with_text(spread(versions.selectExpr("upload_id AS doc_id", "patient_id", "file_id"), "doc_id"), files)
     index = materialize(postings(texts.drop("file_id")), "version-index")
     lengths = index.groupBy(F.col("doc_id").alias("upload_id")).agg(F.sum("tf").alias("tokens"))
-    matches = matching_documents(asked.select(*_QUESTION).distinct(), lookup_in(index))
+    matches = matching_documents(asked.select(*_QUESTION), lookup_in(index))
     spans = versions.drop("patient_id", "file_id").join(lengths, "upload_id")
     dated = join_on(matches.withColumnRenamed("doc_id", "upload_id"), spans, "upload_id")
     offered = fan_out_join(asked, materialize(dated, "matches"), _QUESTION, "inner")

@@ -12,6 +12,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sheet rows and texts take much work per byte, so even small shuffles are worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Once every partition of a lookup side has been measured as small, hash it and spare the sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streaming state has no upper bound here, so it is kept on disk and not on the heap.

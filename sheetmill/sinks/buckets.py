@@ -1,4 +1,4 @@
-"""Bucketed Parquet folders. Spark knows of buckets only through its catalog, so each is declared as an external table."""
+"""Bucketed Parquet folders. Spark knows of buckets only through its catalog, so each is made an external table."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.filesystem import Folder
+from sheetmill.operators.partitioning import is_small
 
 
 def _table_name(folder: Folder) -> str:
@@ -26,7 +27,9 @@ class Buckets:
 
     def write(self, rows: DataFrame, folder: Folder, options: Mapping[str, str]) -> None:
         """Write a new folder with one file per partition and bucket, so a large partition is written by many tasks."""
-        dealt = rows.repartition(self.partition, F.pmod(F.hash(*self.columns), F.lit(self.count)))
+        by_file = self.partition, F.pmod(F.hash(*self.columns), F.lit(self.count))
+        # Spark would give the many files of a small table to few tasks, and opening them is then most of the work.
+        dealt = rows.repartition(self.count, *self.columns) if is_small(rows) else rows.repartition(*by_file)
         writer = dealt.write.partitionBy(self.partition).bucketBy(self.count, *self.columns).sortBy(*self.columns)
         writer.saveAsTable(_table_name(folder), "parquet", path=folder.uri(), **options)
         # Dropping an external table leaves its files alone.

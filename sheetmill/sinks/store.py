@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -40,9 +41,9 @@ MOST_DEFAULT_GROUPS = 256
 class Table:
     """One table of a store. Its rows are replaced by `key`.
 
-    It is partitioned by groups of the column `grouped_by`, by the few values of the column `split_by`, or else by the
-    commit that added the rows. A table that `widens` takes its columns from what is written to it, and has its declared
-    `columns` only until then. `options` are handed to the Parquet writer.
+    It is partitioned by groups of the column `grouped_by`, by the few values of its last column `split_by`, or else by
+    the commit that added the rows. A table that `widens` takes its columns from what is written to it, and has its
+    declared `columns` only until then. `options` are handed to the Parquet writer.
     """
 
     name: str
@@ -64,6 +65,11 @@ class Table:
         """The `columns` and the partition column."""
         return self.columns if self.split_by else f"{self.columns}, {self.partition} int"
 
+    @cached_property
+    def stored_schema(self) -> StructType:
+        """The `stored_columns`, parsed."""
+        return StructType.fromDDL(self.stored_columns)
+
     def plain(self, rows: DataFrame) -> DataFrame:
         """Stored rows without a partition column that is not one of the `columns`."""
         return rows if self.split_by else rows.drop(self.partition)
@@ -200,8 +206,7 @@ class Store:
             return self.buckets(table).read(self.spark, folder, table.stored_columns)
         if table.widens:
             return self.spark.read.schema(read_summary(folder)).parquet(folder.path)
-        schema = StructType.fromDDL(table.stored_columns)
-        return self.spark.read.schema(schema).parquet(folder.path).select(schema.names)
+        return self.spark.read.schema(table.stored_schema).parquet(folder.path)
 
     def read(self, table: Table, only: DataFrame | None = None) -> DataFrame:
         """The table's rows, or `only` those that have some values in the columns of that frame.
@@ -219,7 +224,7 @@ class Store:
         """The partition of a row, or of rows with this `value` in the column that decides it."""
         if not table.grouped_by:
             return F.col(table.partition)
-        declared = StructType.fromDDL(table.columns)[table.grouped_by].dataType
+        declared = table.stored_schema[table.grouped_by].dataType
         typed = (F.col(table.grouped_by) if value is None else value).cast(declared)
         return F.pmod(F.xxhash64(typed), F.lit(self._layout()["groups"])).cast("int")
 

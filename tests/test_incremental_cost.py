@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import partialmethod
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,14 +25,15 @@ pytestmark = pytest.mark.usefixtures("large_input")
 @pytest.fixture
 def scans(monkeypatch):
     """A function that gives the filters pushed into each scan of a table by the commits of a test."""
-    plans, write = [], Commit.write
+    plans = []
 
-    def recording(commit, table, rows, **options):
+    def recording(commit, write, table, rows, **options):
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
         return write(commit, table, rows, **options)
 
-    monkeypatch.setattr(Commit, "write", recording)
-    return lambda table: re.findall(rf"FileScan.*/{table}.*PushedFilters: \[(.*)\], ReadSchema", "\n".join(plans))
+    for name in ("write", "upsert"):
+        monkeypatch.setattr(Commit, name, partialmethod(recording, getattr(Commit, name)))
+    return lambda table: re.findall(rf"FileScan.*/{table}.*(PartitionFilters: .*), ReadSchema", "\n".join(plans))
 
 
 @pytest.mark.parametrize("most", [1_000, 2])
@@ -63,7 +65,9 @@ def test_running_totals_read_only_the_clients_of_the_batch(spark, odd_folder, tm
     job = ClientTotals(str(tmp_path), *others)
     for parity in (0, 1):
         job.apply(job.transform(lines.where(F.col("row_idx") % 2 == parity)), f"batch-{parity}")
-    assert scans("totals") and all("GreaterThanOrEqual(client_name" in pushed for pushed in scans("totals"))
+    looked_up, rewritten = scans("totals")
+    assert "GreaterThanOrEqual(client_name" in looked_up
+    assert all("client_name_group" in filters for filters in (looked_up, rewritten))
 
 
 def test_a_repairable_load_prices_once(spark, odd_folder, tmp_path, scans):
