@@ -17,6 +17,7 @@ from sheetmill.functions.cells import present_cells, stripped_or
 from sheetmill.functions.headers import UNNAMED, header_names, is_week, placed, used_width
 from sheetmill.layout import DEFAULT_LAYOUT, Layout, field_name
 from sheetmill.operators.joins import join_on
+from sheetmill.operators.partitioning import fits_broadcast
 from sheetmill.operators.pricing import METADATA, is_card_row
 
 _SHEET_ROW_COLUMNS = ("workbook_id", "sheet_idx", "sheet_name", "row_idx", "cells", "kinds")
@@ -167,24 +168,33 @@ def sheet_lines(
     """
     rows = data_rows(sheet_rows, layout.plan_sheet, layout.plan_header_row, layout)
     columns, taken = placed("plan_names"), [*layout.keys, *METADATA]
-    others = F.filter(columns, lambda column: ~is_week(column["name"]) & ~column["name"].isin(taken))
+
+    def is_headed(column: Column) -> Column:
+        return column["name"] != F.concat(F.lit(UNNAMED), column["col_idx"].cast("string")) if sparse else F.lit(True)
+
+    def is_other(column: Column) -> Column:
+        return is_headed(column) & ~is_week(column["name"]) & ~column["name"].isin(taken)
+
+    # Every line gets a copy of these flags, so they end with the last header, and are null if all columns have one.
+    flags = F.transform(columns, is_headed)
+    headed = F.slice(flags, 1, (F.size("plan_names") + 1 - F.array_position(F.reverse(flags), True)).cast("int"))
     positions = books.select(
         "workbook_id",
         *METADATA,
         *carry,
         *_positions("plan_names", layout.keys),
         F.filter(columns, lambda column: is_week(column["name"])).alias("week_columns"),
-        F.filter(others, lambda column: ~(column["name"].startswith(UNNAMED) & sparse)).alias("others"),
-        F.filter(columns, lambda column: column["name"].startswith(UNNAMED) & sparse).alias("nameless"),
+        F.filter(columns, is_other).alias("others"),
+        F.when(F.array_contains(flags, False), headed).alias("headed"),
     )
-    strays = "filter(slice(nameless, 1, size(cells)), c -> get(cells, c.col_idx) IS NOT NULL)"
-    present = f"IF(size(nameless) = 0, others, concat(others, {strays}))"
-    return join_on(rows, positions, "workbook_id").selectExpr(
+    attrs = "transform(others, c -> struct(c.name AS name, get(cells, c.col_idx) AS value))"
+    stray = f"IF(cell IS NULL OR get(headed, at), NULL, struct('{UNNAMED}' || string(at) AS name, cell AS value))"
+    return join_on(rows, F.broadcast(positions) if fits_broadcast(books) else positions, "workbook_id").selectExpr(
         "workbook_id",
         "row_idx",
         *_cells_at(layout.key_fields),
         *METADATA,
         *carry,
-        f"transform({present}, c -> struct(c.name AS name, get(cells, c.col_idx) AS value)) AS attrs",
+        f"concat({attrs}, nvl2(headed, array_compact(transform(cells, (cell, at) -> {stray})), array())) AS attrs",
         "transform(week_columns, c -> struct(c.col_idx, c.name AS week, get(cells, c.col_idx) AS cell)) AS weeks",
     )

@@ -90,13 +90,13 @@ def test_the_command_names_the_unmatched_keys_of_each_workbook(spark, inbox, cap
 
 @pytest.mark.parametrize(("command", "table"), [("load", "."), ("sync", "rows")])
 def test_a_stray_cell_in_the_last_column_of_a_plan_loads_flat(spark, tmp_path, command, table):
-    stray = golden()
+    stray = golden(plan={row: ["Planner", "UK", "Strategy", 70, 5, 5] for row in range(40, 10_040)})
     stray[PLAN][30] += [None] * (16_383 - len(stray[PLAN][30])) + ["stray"]
     inbox = deliver(tmp_path / "inbox", {"stray.xlsx": as_file(stray), "plain.xlsx": as_file(golden())})
     assert main([command, inbox, f"{tmp_path}/table"]) == 0
     rows = spark.read.parquet(f"{tmp_path}/table/{table}")
     assert {f"unnamed: {position}" for position in range(8, 16_384)} < set(rows.columns)
-    assert_rows(rows.groupBy("unnamed: 9000", "unnamed: 16383").count(), [(None, "stray", 2), (None, None, 14)])
+    assert_rows(rows.groupBy("unnamed: 9000", "unnamed: 16383").count(), [(None, "stray", 2), (None, None, 10_014)])
     assert max(len(pq.read_schema(part)) for part in (tmp_path / "table").rglob("*.parquet")) < 20
 
 
