@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
+from itertools import accumulate, chain, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -96,18 +96,21 @@ def _nearest(labels: Sequence[str]) -> list[tuple[str, str]]:
     return list(zip(carried(labels), reversed(carried(labels[::-1]))))
 
 
-def second_pass(blocks: Sequence[Block], labels: Sequence[str], settings: list[str], rules: BlockRules) -> list[str]:
+def second_pass(blocks: Sequence[Block], labels: list[str], settings: list[str], rules: BlockRules) -> list[str]:
     """Decide every block that the first pass has left open.
 
     A likely block needs one good neighbour. A short one needs two, or one and signs that they belong together: it is a
     sentence or an author's element, and lies in the article or in the container of some good block. A heading shares
-    the fate of what it heads. Furniture is set into a text without interrupting it, and so is nobody's neighbour.
+    the fate of what it heads. Furniture is set into a text without interrupting it, and so is nobody's neighbour, while
+    either end of the article is a good neighbour to an author's element.
     """
-    flow = [at for at, setting in enumerate(settings) if setting != FURNITURE]
-    decided = list(labels)
+    flow, decided = [at for at, setting in enumerate(settings) if setting != FURNITURE], list(labels)
+    article = [at for at in flow if settings[at] == ARTICLE]
+    rims = (takewhile(lambda at: labels[at] in (SHORT, LIKELY), side) for side in (article, reversed(article)))
+    at_rim = {at for at in chain(*rims) if blocks[at].place.block not in GENERIC_TAGS}
     for at, around in zip(flow, _nearest([labels[at] for at in flow])):
         if labels[at] == LIKELY:
-            decided[at] = GOOD if GOOD in around else BAD
+            decided[at] = GOOD if GOOD in around or at in at_rim else BAD
     containers = {blocks[at].place.parent for at in flow if decided[at] == GOOD}
 
     def belongs(at: int) -> bool:
@@ -118,11 +121,11 @@ def second_pass(blocks: Sequence[Block], labels: Sequence[str], settings: list[s
     following, any_good = BAD, False
     for at, around in reversed([*zip(flow, _nearest([decided[at] for at in flow]))]):
         if decided[at] == SHORT:
-            place, closes_article = blocks[at].place, settings[at : at + 2] in ([ARTICLE], [ARTICLE, BESIDE])
-            if place.heading and not closes_article:
+            place = blocks[at].place
+            if place.heading and any(block.place.article == place.article for block in blocks[at + 1 : at + 2]):
                 kept = following == GOOD or (place.block == "h1" and any_good)
             else:
-                kept = around == (GOOD, GOOD) or (GOOD in around and belongs(at))
+                kept = around == (GOOD, GOOD) or at in at_rim or (GOOD in around and belongs(at))
             decided[at] = GOOD if kept else BAD
         following, any_good = decided[at], any_good or decided[at] == GOOD
     return decided

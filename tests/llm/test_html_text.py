@@ -133,6 +133,11 @@ def test_unnamed_trimmings_within_an_article_go():
     assert main_blocks(page) == ["Title", LONG, LONG, OTHER, "A pull quote", LONG, "End"]
 
 
+def test_the_last_lines_of_an_article_stay_even_behind_a_list_of_links():
+    page = f"<article>{STORY}{MENU}<p>{SENTENCE}<p>Last.<h2>The end</h2></article><footer>Imprint</footer>"
+    assert main_blocks(page) == ["Title", LONG, LONG, SENTENCE, "Last.", "The end"]
+
+
 @pytest.mark.parametrize(
     ("name", "without"), [("first_pass", lambda *_: GOOD), ("second_pass", lambda blocks, labels, *_: labels)]
 )
