@@ -30,6 +30,9 @@ from sheetmill.scratch import materialize
 MAX_TASKS = 2**20
 VISITS_AT_ONCE = 2**20
 
+# Every block needs its own copy of the shard, so idle cores do not justify a block below this fraction of one.
+COPY_RATIO = 32
+
 # What a row costs in a task beside its components, counted as further components.
 ROW_OVERHEAD = 32
 _NUMBERS = f"(size(embedding) + {ROW_OVERHEAD})"
@@ -121,7 +124,8 @@ class Shards:
         visitors = asked.join(visits, "vec_id")
         loads = materialize(visitors.groupBy("shard").agg(F.expr(f"sum({_NUMBERS}) AS numbers")), "shard-loads")
         visited, numbers = loads.selectExpr("count(*)", "nvl(sum(numbers), 1)").first()
-        block = min(self.tiling.block_numbers, math.ceil(numbers / asked.sparkSession.sparkContext.defaultParallelism))
+        per_core = math.ceil(numbers / asked.sparkSession.sparkContext.defaultParallelism)
+        block = min(self.tiling.block_numbers, max(per_core, self.tiling.shard_numbers // COPY_RATIO))
         blocks = loads.selectExpr("shard", f"ceil(numbers / {block}) AS blocks")
         # Every tile gets about a task of its own. Spark would size the tasks by bytes, which understate the work.
         tasks = min(visited + math.ceil(numbers / block), MAX_TASKS)
