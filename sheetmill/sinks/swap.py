@@ -58,3 +58,14 @@ def merging_moves(folder: Folder, source: str, target: str, vacated: frozenset[s
     else:
         for name in folder.sub(source).data_names():
             yield from merging_moves(folder, f"{source}/{name}", f"{target}/{name}", vacated)
+
+
+def move_into(folder: Folder, source: str, target: str) -> None:
+    """Add the data under `source` to `target` at once, even while others add folders of the same names."""
+    for name in folder.sub(source).data_names():
+        try:
+            folder.move(f"{source}/{name}", f"{target}/{name}")
+        except FileExistsError:
+            if not folder.sub(f"{source}/{name}").is_folder():
+                raise
+            move_into(folder, f"{source}/{name}", f"{target}/{name}")
