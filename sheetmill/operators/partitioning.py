@@ -33,7 +33,7 @@ def is_small(rows: DataFrame, bytes_per_core: int = SMALLEST_SPLIT) -> bool:
 
 
 def is_spread(rows: DataFrame) -> bool:
-    """Whether a frame has been dealt out by columns, and since then only been projected, filtered or joined to others."""
+    """Whether a frame has been dealt out by columns, and since then only been projected, filtered or joined."""
     plan = rows._jdf.queryExecution().analyzed()
     while (kind := plan.nodeName()) in ("Project", "Filter", "Join"):
         plan = plan.children().head()

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from sheetmill.errors import ConcurrentWriteError
 from sheetmill.filesystem import Folder
 from sheetmill.operators.joins import join_on, narrowed_to
-from sheetmill.operators.partitioning import fits_broadcast
+from sheetmill.operators.partitioning import fits_broadcast, is_small, spread
 from sheetmill.scratch import materialize
 from sheetmill.sinks.buckets import Buckets
 from sheetmill.sinks.schemas import LOAD_COLUMN, SUMMARY, read_summary, summary_bytes, widened
@@ -144,7 +144,8 @@ class Commit:
         grouped = rows.withColumn(table.partition, self._store.partition_of(table))
         if table.bucketed_by:
             return grouped
-        return grouped.hint("rebalance", table.partition).sortWithinPartitions(table.partition, *table.key)
+        dealt = spread(grouped, table.partition) if is_small(grouped) else grouped.hint("rebalance", table.partition)
+        return dealt.sortWithinPartitions(table.partition, *table.key)
 
     def _widen(self, table: Table, columns: StructType) -> None:
         folder, summary = self._store.folder, f"{table.name}/{SUMMARY}"

@@ -26,7 +26,7 @@ SMALL_PART_BYTES = 4 * 2**20
 # A table of shared strings up to this size is held whole. Of a larger one, only the strings of the next cells are held:
 # of so many cells at most, and of fewer if their strings are longer than this.
 HELD_STRING_BYTES = 16 * 2**20
-CELLS_AHEAD = 2**19
+CELLS_AHEAD = 2**18
 
 # The built-in number formats that show a date or a time.
 DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)])
