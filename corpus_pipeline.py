@@ -15,8 +15,14 @@ from sheetmill.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
 from sheetmill.operators.partitioning import spread
 from sheetmill.scratch import materialize
 
+# Spark sends Python up to 64 MB of texts at once. The buffers for that lie outside the heap, on both sides, and stay
+# with an executor from stage to stage. So batches are made smaller, unless the session has a limit of its own.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "1m"
+
 
 def _documents(docs: DataFrame) -> DataFrame:
+    settings = docs.sparkSession.conf
+    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, BATCH_BYTES))
     return spread(docs.select(*DOCUMENT_COLUMNS), "doc_id")
 
 
