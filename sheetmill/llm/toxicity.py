@@ -3,6 +3,8 @@
 Abuse often names its target, so a plain classifier learns that the name is abusive. Here every labelled sentence with
 an identity term is also written with other terms of the same kind, and with none, and any change in its score is
 penalised (Garg et al., "Counterfactual Fairness in Text Classification through Robustness").
+
+A long text is scored both whole and passage by passage, so that no amount of clean text can hide abuse in it.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from sheetmill.llm.linear import (
     training_sample,
 )
 from sheetmill.llm.sharing import broadcast
-from sheetmill.llm.words import ALPHANUMERIC, find_words, mix, text_slices
+from sheetmill.llm.words import ALPHANUMERIC, find_words, mix, positions_in_runs, text_slices
 
 # Terms for groups of people. Those on one line can stand in for each other in a sentence.
 IDENTITY_TERMS = (
@@ -48,6 +50,9 @@ STEM_BYTES = (5, 7)
 # Column 0 holds a text's length, on a logarithmic scale that starts to rise at about this many words.
 USUAL_WORDS = 200
 
+# Passages have this many words and overlap by half, so that any half as many words in a row lie in one of them.
+PASSAGE_WORDS = 2 * USUAL_WORDS
+
 # A feature's shares in the two classes are compared as if both had it this many more times. It gets a weight only
 # if the logarithm of their ratio is then above MIN_EVIDENCE.
 PRIOR_SIGHTINGS = 30
@@ -58,6 +63,9 @@ _WIDE_PUNCTUATION = re.compile(rb"\xc2[\x80-\xbf]|\xe2[\x80\x81][\x80-\xbf]")
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _TERM = re.compile(r"[^\W_]+")
 
+# Words or stems that were seen: the word's number, counted through all texts, and the hash.
+Sightings = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Training:
@@ -82,30 +90,55 @@ class ToxicityModel:
 
     weights: np.ndarray
     bias: float
+    passage_words: int = PASSAGE_WORDS
 
     def score(self, texts: list[bytes]) -> np.ndarray:
-        """The probability that each text is toxic; 0 for one without words."""
-        features = text_features(texts)
-        return sigmoid(features.dot(self.weights) + self.bias) * (features.sizes > 0)
-
-
-def text_features(texts: list[bytes]) -> SparseRows:
-    """Which words and word stems each text has, in lower case, and its length: long texts have more by chance."""
+        """The probability that each text is toxic: the highest for it or any passage of it; 0 if it has no words."""
+        lengths, (places, hashes) = _sightings(texts)
+        weighted = self.weights[hashes >> (64 - BITS)] != 0
+        telling, size = (places[weighted], hashes[weighted]), self.passage_words
+        logits = _features(lengths, telling).dot(self.weights)
+        for lead in (0, size // 2):
+            owners, cut = _passages(lengths, size, lead)
+            # A passage that is cut short by an end of its text is no likelier to be toxic for that.
+            passages, long = _features(cut, telling, size).dot(self.weights), lengths[owners] > size
+            np.maximum.at(logits, owners[long], passages[long])
+        return sigmoid(logits + self.bias) * (lengths > 0)
+
+
+def _sightings(texts: list[bytes]) -> tuple[np.ndarray, Sightings]:
+    """How many words each text has, and all words and stems in lower case."""
     lowered = [_WIDE_PUNCTUATION.sub(b" ", text.decode(errors="replace").lower().encode()) for text in texts]
     words = find_words(lowered, ALPHANUMERIC)
-    owners, lengths = words.owners(), np.diff(words.bounds)
-    worded = np.flatnonzero(lengths)
-    features = [(worded, np.zeros(len(worded), np.uint64)), (owners, words.hashes())]
+    seen = [(np.arange(len(words.start)), words.hashes())]
     for size in STEM_BYTES:
-        long = words.length >= size
-        stems = words._replace(start=words.start[long], length=words.length[long]).hashes(size)
-        features.append((owners[long], mix(stems)))
-    counts = count_features(len(texts), features, BITS)
+        long = np.flatnonzero(words.length >= size)
+        seen.append((long, mix(words._replace(start=words.start[long], length=words.length[long]).hashes(size))))
+    return np.diff(words.bounds), tuple(map(np.concatenate, zip(*seen)))
+
+
+def _passages(lengths: np.ndarray, size: int, lead: int) -> tuple[np.ndarray, np.ndarray]:
+    """Texts cut every `size` words, counting from `lead` words before their start: each part's text and length."""
+    counts = -(-(lengths + lead) // size)
+    owners, starts = np.repeat(np.arange(len(lengths)), counts), positions_in_runs(counts) * size - lead
+    return owners, np.minimum(starts + size, lengths[owners]) - np.maximum(starts, 0)
+
+
+def _features(lengths: np.ndarray, seen: Sightings, least_length: int = 0) -> SparseRows:
+    """The `text_features` of consecutive runs of words with these `lengths`."""
+    owners, worded = np.repeat(np.arange(len(lengths)), lengths), np.flatnonzero(lengths)
+    features = [(worded, np.zeros(len(worded), np.uint64)), (owners[seen[0]], seen[1])]
+    counts = count_features(len(lengths), features, BITS)
     values = np.ones_like(counts.values)
-    values[counts.columns == 0] = np.log1p(lengths[worded] / USUAL_WORDS)
+    values[counts.columns == 0] = np.log1p(np.maximum(lengths[worded], least_length) / USUAL_WORDS)
     return counts._replace(values=values)
 
 
+def text_features(texts: list[bytes]) -> SparseRows:
+    """Which words and word stems each text has, in lower case, and its length: long texts have more by chance."""
+    return _features(*_sightings(texts))
+
+
 def counterfactuals(text: str, training: Training, chance: random.Random) -> Iterator[tuple[str, str]]:
     """Pairs of a sentence of `text` that has identity terms and a version of it that has others or none."""
     peers = {term: line.split() for line in training.identity_terms for term in line.split()}
@@ -164,8 +197,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the probability that the whole `text` is toxic, and `predicted`: 1 from a score of 0.5 on, else 0.
 
-    The text is the only input, so equal texts get equal scores, and one that is null or has no words gets 0. Columns of
-    the two names are replaced and others kept. An empty table gives no rows.
+    The text is the only input, so equal texts get equal scores, and one that is null or has no words gets 0. A very
+    long one is read to its end and scores at least as high as its worst passage. Columns of the two names are replaced
+    and others kept. An empty table gives no rows.
     """
     shared = broadcast(docs.sparkSession, model)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import shutil
 import zlib
+from dataclasses import replace
 from itertools import chain
 
 import numpy as np
@@ -15,6 +16,7 @@ import pytest
 from sheetmill.llm import queries
 from sheetmill.llm.toxicity import (
     MIN_EVIDENCE,
+    PASSAGE_WORDS,
     PRIOR_SIGHTINGS,
     Training,
     counterfactuals,
@@ -83,6 +85,36 @@ def test_the_fit_agrees_with_newtons_method_on_dense_rows(biased):
     assert fit_toxicity(biased, biased, training).score([*map(str.encode, texts)]) == pytest.approx(scores, abs=1e-3)
 
 
+@pytest.fixture(scope="module")
+def lenient(fair):
+    """A model that, like those fitted on documents, takes the same words less seriously in a longer text."""
+    weights = fair.weights.copy()
+    weights[0] = -1.5
+    return replace(fair, weights=weights)
+
+
+@pytest.mark.parametrize("before", [0, PASSAGE_WORDS - 1, 30_000])
+def test_clean_text_does_not_hide_an_insult(lenient, before):
+    clean = [b"teacher"] * 30_000
+    text = b" ".join([*clean[:before], b"moron", *clean[before:]])
+    assert replace(lenient, passage_words=10**6).score([text]) < 0.5 < lenient.score([text])
+    assert lenient.score([b" ".join(clean)]) < 0.1
+
+
+def test_passages_agree_with_scoring_each_one_as_a_text(lenient):
+    def logit(words: list[str]) -> float:
+        return text_features([" ".join(words).encode()]).dot(lenient.weights)[0] + lenient.bias
+
+    def highest(words: list[str]) -> float:
+        passages = [words[max(first, 0) : first + 10] for first in range(-5, len(words), 5)] * (len(words) > 10)
+        return max(map(logit, [words, *(some + ["unseen"] * (10 - len(some)) for some in passages)]))
+
+    chance = random.Random(4)
+    texts = [chance.choices(FILLER * 9 + ["fool", "creep"], k=size) for size in [1, 9, 10, 11, 15, 16, 20, 900] * 3]
+    scores = replace(lenient, passage_words=10).score([b"", *(" ".join(words).encode() for words in texts), b""])
+    assert scores == pytest.approx([0, *(1 / (1 + np.exp(-highest(words))) for words in texts), 0], rel=1e-4)
+
+
 def test_odd_rows(spark, fair):
     rows = [(1, None), (2, "?!"), (None, "a clown"), (None, "a clown"), (3, "a teacher walks " * 100_000 + "loser")]
     docs = spark.createDataFrame([(*row, "x", None) for row in rows], "doc_id int, text string, score string, lang int")
