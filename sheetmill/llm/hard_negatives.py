@@ -3,6 +3,7 @@
 The vectors form one R-tree. Spark packs its upper levels by sort-tile-recursive into the shards of `tiles`, with the
 label as the first coordinate, so the directory holds each shard's bounding box. An anchor travels only to the shards
 whose labels and score interval can serve it. There, `r_tree` packs the lower levels and searches them best first.
+Positives have no window to begin with, so the likeliest shard is searched first and its kth score bounds the others.
 """
 
 from __future__ import annotations
@@ -73,9 +74,17 @@ def _route(page: pa.Table, asked: pa.Table, same_label: bool) -> tuple[np.ndarra
     low, vectors = matrices(page, asked)
     corners, vectors = exactly(np.stack([low, as_matrix(page["high"], low.shape[1])]), vectors)
     boxes = Boxes(*corners, page["first_label"].to_numpy(), page["last_label"].to_numpy())
-    places, _, highest = zip(*(question.reach(boxes) for question in _questions(asked, vectors, same_label)))
+    places, lowest, highest = zip(*(question.reach(boxes) for question in _questions(asked, vectors, same_label)))
     positions = np.repeat(np.arange(len(asked)), [*map(len, places)])
-    return positions, page["shard"].to_numpy()[np.concatenate(places)], np.concatenate(highest).astype(float)
+    middles = (np.concatenate(lowest) + np.concatenate(highest)).astype(float) / 2
+    return positions, page["shard"].to_numpy()[np.concatenate(places)], middles
+
+
+def _route_home(page: pa.Table, asked: pa.Table) -> tuple[np.ndarray, ...]:
+    """Of the shards that may have an anchor's label, only the one whose score interval has the highest middle."""
+    positions, shards, middles = _route(page, asked, same_label=True)
+    best = np.lexsort((-middles, positions))[np.unique(positions, return_index=True)[1]]
+    return positions[best], shards[best], middles[best]
 
 
 def _search(shard: pa.Table, asked: pa.Table, same_label: bool, k: int) -> pa.Table:
@@ -95,14 +104,33 @@ def shard_visits(index: PackedIndex, asked: DataFrame, same_label: bool) -> Data
     return index.shards.visits(asked, partial(_route, same_label=same_label)).drop("promise")
 
 
-def _best_in_windows(index: PackedIndex, asked: DataFrame, same_label: bool, k: int) -> DataFrame:
-    """For each anchor and `window` among its `floors` and `ceilings`, the `k` best rows with their `position`."""
-    visits = materialize(shard_visits(index, asked, same_label), "visits")
+def _hits(index: PackedIndex, asked: DataFrame, visits: DataFrame, same_label: bool, k: int) -> DataFrame:
     search = partial(_search, same_label=same_label, k=k)
-    hits = index.shards.meet(asked, visits, search, "anchor_id long, window int, vec_id long, score long")
+    return index.shards.meet(asked, visits, search, "anchor_id long, window int, vec_id long, score long")
+
+
+def _best(hits: DataFrame, k: int) -> DataFrame:
+    """For each anchor and `window` among its `floors` and `ceilings`, the `k` best rows with their `position`."""
     return top_n(hits, ["anchor_id", "window"], [F.desc("score"), "vec_id"], k)
 
 
+def _positives(index: PackedIndex, asked: DataFrame, k: int) -> DataFrame:
+    """The `k` best rows of each anchor's label. A box that only ties the home shard's kth score is still opened."""
+    unbounded = asked.selectExpr("*", f"array(-{LARGEST}L) AS floors", f"array({LARGEST}L) AS ceilings")
+    promising = index.shards.visits(unbounded, _route_home).groupBy("vec_id")
+    homes = materialize(promising.agg(F.expr("max(struct(promise, shard)).shard AS shard")), "home-shards")
+    first = materialize(_best(_hits(index, unbounded, homes, True, k), k), "home-hits")
+    kth = first.where(F.col("position") == k).selectExpr("anchor_id AS vec_id", "array(score) AS kth")
+    bounded = unbounded.join(kth, "vec_id", "left").withColumn("floors", F.expr("nvl(kth, floors)")).drop("kth")
+    visits = materialize(shard_visits(index, bounded, True).join(homes, ["vec_id", "shard"], "anti"), "visits")
+    return _best(first.drop("position").union(_hits(index, bounded, visits, True, k)), k)
+
+
+def _negatives(index: PackedIndex, asked: DataFrame, k: int) -> DataFrame:
+    """The `k` best rows of other labels in each of an anchor's windows."""
+    return _best(_hits(index, asked, materialize(shard_visits(index, asked, False), "visits"), False, k), k)
+
+
 def _windows(positives: DataFrame, mining: Mining) -> DataFrame:
     """Each anchor's positives whose window is not empty, with its bounds as whole scores."""
     percent = "CAST(score AS decimal(19)) * 0.01"
@@ -129,10 +157,9 @@ def mine_hard_negatives(index: PackedIndex, anchors: DataFrame, mining: Mining =
     """
     last = _whole_vectors(anchors, index.scale).groupBy("vec_id").agg(F.expr("max(struct(label, embedding)) AS last"))
     asked = materialize(last.select("vec_id", "last.*"), "anchors")
-    unbounded = asked.selectExpr("*", f"array(-{LARGEST}L) AS floors", f"array({LARGEST}L) AS ceilings")
-    windows = materialize(_windows(_best_in_windows(index, unbounded, True, mining.positives), mining), "positives")
+    windows = materialize(_windows(_positives(index, asked, mining.positives), mining), "positives")
     bounds = windows.selectExpr("anchor_id AS vec_id", "windows.low AS floors", "windows.high AS ceilings")
-    negatives = _best_in_windows(index, asked.join(bounds, "vec_id"), False, mining.negatives)
+    negatives = _negatives(index, asked.join(bounds, "vec_id"), mining.negatives)
     return negatives.join(windows, "anchor_id").selectExpr(
         "anchor_id",
         "windows[window].vec_id AS positive_id",

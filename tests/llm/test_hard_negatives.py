@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.llm.hard_negatives import Mining, mine_hard_negatives, pack_index, shard_visits
 from sheetmill.llm.r_tree import LARGEST, Boxes, Question, RTree, packing_order
-from sheetmill.llm.tiles import Tiling
+from sheetmill.llm.tiles import Shards, Tiling
 from tests.support.compare import assert_rows
 
 SMALL_SHARDS = Tiling(shard_numbers=3_000, block_numbers=1_000)
@@ -91,6 +91,20 @@ def test_an_anchor_travels_only_to_shards_that_can_serve_it(spark):
     assert_rows(widths.drop("shard").distinct(), [(2, 2), (5000, 5000)])
 
 
+def test_the_positives_of_a_large_label_are_sought_in_few_of_its_shards(spark, monkeypatch):
+    def counted(shards, asked, visits, *others):
+        made.append(visits.count())
+        return meet(shards, asked, visits, *others)
+
+    rows = [(at, int(at % 10 == 9), vector) for at, vector in enumerate(clustered(3000, 2, 0.05).tolist())]
+    index, anchors = pack_index(as_vectors(spark, rows), tiling=SMALL_SHARDS), rows[:200:10]
+    made, meet = [], Shards.meet
+    monkeypatch.setattr(Shards, "meet", counted)
+    assert_rows(mine_hard_negatives(index, as_vectors(spark, anchors)), brute_force(rows, anchors))
+    of_label = index.shards.rows.where("label = 0").select("shard").distinct().count()
+    assert sum(made[:-1]) < 0.3 * len(anchors) * of_label
+
+
 def test_odd_rows(spark):
     rows = [(1, 0, [0.0, 0.0]), (2, 0, [-0.001, 0.5]), (2, 0, [-0.001, 0.5]), (3, 1, [0.0, 0.45]), (4, 1, [])]
     rows += [(5, 0, [1.0]), (9, 0, [0.5] * 3000)]
