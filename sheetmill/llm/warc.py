@@ -134,18 +134,40 @@ def page_chunks(pages: DataFrame, archiving: Archiving = Archiving(), captured_a
     return whole.union(_as_chunks(revisits.withColumn("payload", F.lit(b"")), date, archiving.chunk_bytes, referring))
 
 
+def gathered_records(chunks: DataFrame) -> DataFrame:
+    """The chunks of each record together and in order, led by its `error` row if it has one.
+
+    A record that was read is dealt out by its place in its archive, as any number of them may lack or share an id.
+    """
+    # The number of a record that no archive holds yet can change when a task is repeated, so there the id decides.
+    place = F.expr("nvl2(archive, xxhash64(archive, record_no), xxhash64(record_id))")
+    return chunks.repartition(place).sortWithinPartitions("archive", "record_no", "record_id", "chunk_no")
+
+
+def select_records(chunks: DataFrame, condition: Column | str) -> DataFrame:
+    """The chunks of the records whose headers meet `condition`, and of those that the revisits among them refer to.
+
+    A plain filter would keep a revisit and lose its payload, which another site's record may hold. The table is read
+    twice, and not shuffled unless the records referred to are too many to broadcast. Rows with an `error` all stay.
+    """
+    wanted = F.expr(condition) if isinstance(condition, str) else condition
+    revisits = chunks.where(wanted).where("last AND headers['warc-type'] = 'revisit'")
+    referred = revisits.selectExpr("headers['warc-refers-to'] AS record_id", "true AS _referred").dropna().distinct()
+    marked = join_on(chunks, broadcast_if_few(materialize(referred, "originals")), "record_id", "left")
+    return marked.where(wanted | F.expr("_referred OR error IS NOT NULL")).drop("_referred")
+
+
 def write_archives(
     chunks: DataFrame, folder: str, archiving: Archiving = Archiving(), in_order: bool = False
 ) -> DataFrame:
     """Add the records of a chunk table to `folder` as gzipped archives; returns their `path`, `records` and size.
 
-    The chunks of each record are brought together first, unless they are known to be `in_order`. A record that lacks a
-    chunk or fails its digest raises, and rows with an `error` are left out. Tasks write drafts, and only the drafts of
-    attempts that Spark has accepted are published, so a lost executor or a repeated task doubles no record.
+    Unless they are known to be whole and `in_order`, they pass through `gathered_records`, so what is sound in a
+    damaged archive can be copied. Any other record that lacks a chunk or fails its digest raises. Tasks write drafts,
+    and only those of attempts that Spark has accepted are published, so a lost executor doubles no record.
     """
-    target, rows = Folder(chunks.sparkSession, folder), chunks.where("error IS NULL")
-    if not in_order:
-        rows = rows.repartition("record_id").sortWithinPartitions("archive", "record_no", "record_id", "chunk_no")
+    target = Folder(chunks.sparkSession, folder)
+    rows = chunks.where("error IS NULL") if in_order else gathered_records(chunks)
     listing = "name string, records bigint, size_bytes bigint"
     with Folder(chunks.sparkSession, target.qualified()).temporary("_drafts") as drafts:
         write = partial(warc_streams.write_drafts, folder=drafts, size=archiving.file_bytes, level=archiving.level)

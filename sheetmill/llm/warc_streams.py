@@ -166,14 +166,24 @@ def write_record(stream: BinaryIO, chunk: Chunk, following: Iterator[Chunk], lev
 
 def _as_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Chunk]:
     for batch in batches:
-        columns = [batch[name] for name in Chunk._fields[:-1]]
+        columns = [batch[name] for name in Chunk._fields]
         for first in range(0, len(batch), 16):
             yield from map(Chunk, *(column[first : first + 16].to_pylist() for column in columns))
 
 
+def _undamaged(chunks: Iterable[Chunk]) -> Iterator[Chunk]:
+    """The chunks without each `error` row and those after it that were read of the same record."""
+    damaged = None
+    for chunk in chunks:
+        if chunk.error is not None:
+            damaged = chunk.archive, chunk.record_no
+        elif (chunk.archive, chunk.record_no) != damaged:
+            yield chunk
+
+
 def write_drafts(batches: Iterator[pa.RecordBatch], folder: str, size: int, level: int) -> Iterator[pa.RecordBatch]:
     """Write chunks to files of about `size` in `folder`, under names of this attempt alone, and list those files."""
-    (system, root), chunks = Storage().locate(folder), _as_chunks(batches)
+    (system, root), chunks = Storage().locate(folder), _undamaged(_as_chunks(batches))
     chunk = next(chunks, None)
     while chunk is not None:
         name, records = f"{uuid.uuid4().hex}.warc.gz", 0
