@@ -169,23 +169,22 @@ def leaf_digest(fields: Sequence[Column | str] = LEAF_FIELDS) -> Column:
     return F.sha2(F.concat(*framed), 256)
 
 
-def build_manifest(docs: DataFrame, shape: Shape = Shape(), carry: Sequence[str] = ()) -> DataFrame:
-    """One row per document: `doc_id`, `source`, its `leaf`, the `subroot` of its source, the `root` and its `witness`.
-
-    A source's leaves ascend by `doc_id`, null first, and then by digest. Sources follow each other by their UTF-8
-    bytes, null first. So the result depends neither on the order of the rows nor on how they are partitioned. Repeated
-    rows each get a leaf and a witness of their own. The columns in `carry` come along unless the result has their
-    name, and any others are ignored. An empty table gives no rows.
-    """
+def _leaves(rows: DataFrame, digest: Column, carry: Sequence[str] = ()) -> DataFrame:
     results = ("doc_id", "source", "leaf", "subroot", "root", "witness")
     entry = F.struct("doc_id", *(as_column(name) for name in carry if name.lower() not in results)).alias("entry")
-    leaves = docs.select(F.col("source").cast("string").alias("tree"), "doc_id", leaf_digest().alias("digest"), entry)
+    return rows.select(F.col("source").cast("string").alias("tree"), "doc_id", digest.alias("digest"), entry)
+
+
+def _trees(leaves: DataFrame, shape: Shape) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The tiers of the sources' trees, and those of the tree over their subroots."""
     # The last key only deals equal rows to several tasks; which of them comes first makes no difference.
     stored = materialize(leaves.withColumn("copy", F.monotonically_increasing_id()), "leaves")
     within = _tiers(_numbered(stored, ["doc_id", "digest", "copy"]), shape)
-    across = _tiers(_numbered(within[-1].selectExpr("'' AS tree", "digest", "tree AS entry"), ["entry"]), shape)
+    return within, _tiers(_numbered(within[-1].selectExpr("'' AS tree", "digest", "tree AS entry"), ["entry"]), shape)
 
-    no_steps = f"CAST(array() AS {WITNESS_TYPE}) AS witness"
+
+def _witnessed(leaves: DataFrame, shape: Shape) -> DataFrame:
+    (within, across), no_steps = _trees(leaves, shape), f"CAST(array() AS {WITNESS_TYPE}) AS witness"
     top = across[-1].selectExpr("*", no_steps, "digest AS subroot", "digest AS root")
     subroots = _handed_down(across, top, shape).selectExpr(
         "entry AS tree", "0L AS position", "witness", "digest AS subroot", "root"
@@ -194,6 +193,35 @@ def build_manifest(docs: DataFrame, shape: Shape = Shape(), carry: Sequence[str]
     return rows.selectExpr("entry.*", "tree AS source", "digest AS leaf", "subroot", "root", "witness")
 
 
+def build_manifest(docs: DataFrame, shape: Shape = Shape(), carry: Sequence[str] = ()) -> DataFrame:
+    """One row per document: `doc_id`, `source`, its `leaf`, the `subroot` of its source, the `root` and its `witness`.
+
+    A source's leaves ascend by `doc_id`, null first, and then by digest. Sources follow each other by their UTF-8
+    bytes, null first. So the result depends neither on the order of the rows nor on how they are partitioned. Repeated
+    rows each get a leaf and a witness of their own. The columns in `carry` come along unless the result has their
+    name, and any others are ignored. An empty table gives no rows.
+    """
+    return _witnessed(_leaves(docs, leaf_digest(), carry), shape)
+
+
+def extend_manifest(manifest: DataFrame, docs: DataFrame, shape: Shape = Shape()) -> DataFrame:
+    """What `build_manifest` gives for the documents of a stored `manifest` and the new `docs` together.
+
+    Only the new texts are read and hashed; of the others, the ids, sources and leaves are enough. New rows may fall
+    anywhere in the order, and one that the manifest has already is listed again. Either side may be empty.
+    """
+    return _witnessed(_leaves(manifest, F.col("leaf")).union(_leaves(docs, leaf_digest())), shape)
+
+
+def rebuilt_root(manifest: DataFrame, shape: Shape = Shape()) -> str | None:
+    """The root of just the leaves that a `manifest` lists, or None if it is empty.
+
+    A witness proves that a row belongs, but not that no other is gone. This root is the published one only if none is.
+    """
+    _, across = _trees(_leaves(manifest, F.col("leaf")), shape)
+    return across[-1].agg(F.max("digest")).first()[0]
+
+
 def folded_root(leaf: Column | str, witness: Column | str = "witness") -> Column:
     """The root that a `leaf` leads to by a `witness`. It is the manifest's root only for the leaf that was appended."""
     return F.aggregate(witness, leaf, lambda node, step: F.sha2(F.concat(step.before, node, step.after), 256))
@@ -209,7 +237,7 @@ def verify_documents(docs: DataFrame, manifest: DataFrame, root: str) -> DataFra
 
     Gives each `doc_id` of either side once, null included, with its `status`: `unproven` if a witness does not lead to
     the root, else `missing` from the copy, `added` to it, `changed` in any field or in how often it is repeated, or
-    `verified`. Rows that both the copy and the manifest lack show only when the manifest is built again.
+    `verified`. Rows that both the copy and the manifest lack show only in the `rebuilt_root`.
     """
     listed = manifest.select(
         "doc_id", "leaf", F.lit(True).alias("listed"), folded_root("leaf").eqNullSafe(root).alias("proven")

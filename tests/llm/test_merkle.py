@@ -94,6 +94,17 @@ def test_odd_rows(spark):
     assert merkle.build_manifest(spark.createDataFrame([], COLUMNS)).isEmpty()
 
 
+def test_a_manifest_grows_without_its_texts_and_shows_a_lost_row(spark):
+    rows = [(at, [None, "a", "b"][at % 2 + (at == 7)], "en", 4, f"text {at}") for at in range(40)]
+    old, new = (spark.createDataFrame(some, COLUMNS) for some in (rows[:5] + rows[9:30], rows[5:9] + rows[30:]))
+    stored = materialize(merkle.build_manifest(old).select("doc_id", "source", "leaf"), "manifest")
+    grown, expected = materialize(merkle.extend_manifest(stored, new), "manifest"), plain_manifest(rows)
+    found = grown.select("doc_id", "leaf", "subroot", "root", merkle.folded_root("leaf"))
+    assert_rows(found, [(row[0], leaf, subroot, root, root) for row, leaf, subroot, root, _ in expected])
+    assert merkle.rebuilt_root(grown) == grown.first().root != merkle.rebuilt_root(grown.where("doc_id <> 39"))
+    assert merkle.rebuilt_root(grown.limit(0)) is None
+
+
 def test_a_copy_is_checked_against_the_root_alone(spark):
     rows = [(at, f"s{at % 2}", "en", 4, "text") for at in range(6)]
     manifest = materialize(merkle.build_manifest(spark.createDataFrame(rows, COLUMNS)), "manifest")
