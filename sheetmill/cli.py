@@ -51,6 +51,16 @@ def _target(spark: SparkSession, arguments: argparse.Namespace, **settings: obje
     return Target(spark, arguments.target, arguments.format, dict(arguments.option), **settings)
 
 
+def _name_unmatched(report: DataFrame) -> None:
+    for book, rows, keys in report.orderBy("workbook_id").toLocalIterator():
+        print(f"  {book}: {rows} rows without a rate card row, first {json.dumps(keys)}", file=sys.stderr)
+
+
+def _name_violations(violations: DataFrame) -> None:
+    for row in violations.orderBy("workbook_id").toLocalIterator():
+        print(f"  {describe_violation(row)}", file=sys.stderr)
+
+
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = LoadOptions(
         layout=arguments.layout,
@@ -67,8 +77,7 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     target = _target(spark, arguments, **settings) if arguments.target or arguments.option else None
     result = load_folder(spark, arguments.workbooks, target, options)
     if result.unmatched_rows:
-        for book, rows, keys in result.unmatched_report().orderBy("workbook_id").toLocalIterator():
-            print(f"  {book}: {rows} rows without a rate card row, first {json.dumps(keys)}", file=sys.stderr)
+        _name_unmatched(result.unmatched_report())
     figures = result.file_report().agg(*sums("row_count", "total_hours", "total_fees", "missing_rates")).first()
     counts = {"accepted": result.verdicts.accepted_count, "rejected": result.verdicts.rejected_count}
     receipt = asdict(result.receipt) if result.receipt else {}
@@ -79,6 +88,10 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _sync(spark: SparkSession, arguments: argparse.Namespace) -> None:
     ledger = WorkbookLedger(spark, arguments.ledger, arguments.layout, id_type="string", flat=not arguments.nested)
     verdicts = ledger.sync(arguments.workbooks)
+    if verdicts.accepted_count:
+        _name_unmatched(ledger.unmatched(verdicts.accepted))
+    if verdicts.rejected_count:
+        _name_violations(verdicts.violations)
     print(json.dumps({"accepted": verdicts.accepted_count, "rejected": verdicts.rejected_count}))
 
 
@@ -87,7 +100,9 @@ def _withdraw(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _history(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _deliver(_target(spark, arguments).history().orderBy("number", ascending=False), arguments.output)
+    target = _target(spark, arguments)
+    loads = target.stopped_loads() if arguments.stopped else target.history().orderBy("number", ascending=False)
+    _deliver(loads, arguments.output)
 
 
 def _reconcile(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -143,7 +158,8 @@ def build_parser() -> argparse.ArgumentParser:
     for command in (withdraw, history, reconcile):
         command.add_argument("target", help="the table or folder that the loads went to")
     reconcile.add_argument("faults", help="new Parquet folder for the missing, changed and surplus rows")
-    withdraw.add_argument("job_id", help="from the load's receipt")
+    withdraw.add_argument("job_id", help="from the load's receipt, or from the list of stopped loads")
+    history.add_argument("--stopped", action="store_true", help="list the loads that left rows but no receipt")
     sync.add_argument("ledger", help="the folder that holds the loaded rows and the record of workbooks")
     audit.add_argument("--previews", metavar="FOLDER", help="append the previewed cells to this Parquet folder")
     audit.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="how many rows of each sheet to preview")
@@ -161,8 +177,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         arguments.run(build_session(master=arguments.master), arguments)
     except InvalidWorkbookError as error:
         print("Nothing was loaded, because these workbooks are invalid:", file=sys.stderr)
-        for row in error.violations.orderBy("workbook_id").toLocalIterator():
-            print(f"  {describe_violation(row)}", file=sys.stderr)
+        _name_violations(error.violations)
         return 1
     except (SheetmillError, FileNotFoundError) as error:
         print(error, file=sys.stderr)

@@ -38,7 +38,8 @@ def _versioned(files: DataFrame) -> DataFrame:
 class WorkbookLedger:
     """The Parquet table `root/rows` of priced rows, and `root/attempts` with every attempt to load a workbook.
 
-    A load's rows and its records are one commit, so neither is ever visible without the other.
+    `root/unmatched` tells each sender which hours found no rate. A load's rows and its records are one commit, so
+    neither is ever visible without the other.
     `id_type` is the type of `workbook_id`: `string` for files that are identified by their path.
     With `flat`, every column of a plan becomes a column of the table, and not an item of the array `attrs`.
     """
@@ -60,6 +61,10 @@ class WorkbookLedger:
         self._attempts = Table(
             "attempts", f"workbook_id {id_type}, path string, version string, run bigint, rule string, detail string"
         )
+        key = ", ".join(f"`{name}` string" for name in layout.key_fields)
+        self._unmatched = Table(
+            "unmatched", f"workbook_id {id_type}, unmatched_rows bigint, unmatched_keys array<struct<{key}>>"
+        )
         self.layout, self.flat = layout, flat
         self.store = Store(spark, root)
 
@@ -79,6 +84,10 @@ class WorkbookLedger:
         """The records of the workbooks that stand rejected."""
         return self.records().where("rule IS NOT NULL")
 
+    def unmatched(self, books: DataFrame | None = None) -> DataFrame:
+        """The loaded workbooks, or those among `books`, that have `unmatched_rows`, each with its first ten keys."""
+        return self.store.read(self._unmatched, only=None if books is None else books.select("workbook_id"))
+
     def unfinished(self, files: DataFrame) -> DataFrame:
         """The `files` that have not been loaded, nor rejected in their present `version`, if they have one."""
         many = not fits_broadcast(self.attempts())
@@ -101,7 +110,9 @@ class WorkbookLedger:
                 rated = rated.observe(seen := Observation(), *diagnostics.unmatched_figures(self.layout))
                 rows = workbooks.table_rows(rated, verdicts, self.layout, self.flat)
                 written = commit.write(self._rows, rows.filled, columns=rows.schema)
-                warn_of_unmatched(seen)
+                unmatched_rows, _ = warn_of_unmatched(seen)
+                if unmatched_rows:
+                    commit.write(self._unmatched, diagnostics.unmatched_by_workbook(written, self.layout))
                 if inspect:
                     inspect(label, written)
             if verdicts.accepted_count or verdicts.rejected_count:

@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmill.functions.aggregates import sums
-from sheetmill.functions.cells import counts_as_hours, decimals
+from sheetmill.functions.cells import as_column, counts_as_hours, decimals
 from sheetmill.layout import DEFAULT_LAYOUT, Layout
+from sheetmill.operators.flatten import with_plain_lineage
 from sheetmill.operators.ordering import top_n
 from sheetmill.operators.validation import column_faults
 
 KEYS_LISTED = 10
 
+# A plan is read week by week, and each week from the top.
+_FIRST_PLACE = "min(struct(col_idx, row_idx)) AS at"
+
 
 def _weekly_rows() -> Column:
     return F.size(F.filter(decimals("weeks.cell"), counts_as_hours))
@@ -32,6 +36,25 @@ def unmatched_figures(layout: Layout = DEFAULT_LAYOUT) -> list[Column]:
     ]
 
 
+def _first_keys(keys: DataFrame, layout: Layout) -> DataFrame:
+    """Each workbook's `unmatched_keys`: the first of its `keys`, by the place `at` which they are first met."""
+    in_order = F.sort_array(F.collect_list(F.struct("position", F.struct(*layout.key_fields).alias("key")))).key
+    firsts = top_n(keys, ["workbook_id"], ["at"], KEYS_LISTED)
+    return firsts.groupBy("workbook_id").agg(in_order.alias("unmatched_keys"))
+
+
+def unmatched_by_workbook(priced: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """Each workbook that has `unmatched_rows` among stored `priced` rows, flat or nested, and its first keys.
+
+    Only the keys and the lineage are read, and Parquet skips the row groups in which every row found a card row.
+    """
+    fields = {field: as_column(name) for name, field in zip(layout.keys, layout.key_fields) if name in priced.columns}
+    unmatched = with_plain_lineage(priced).withColumns(fields).where("rate_row IS NULL")
+    keys = unmatched.groupBy(*layout.match_fields).agg(F.expr("count(*) AS rows"), F.expr(_FIRST_PLACE))
+    counts = keys.groupBy("workbook_id").agg(*sums(unmatched_rows="rows"))
+    return counts.join(_first_keys(keys, layout), "workbook_id")
+
+
 def _faults(verdicts: DataFrame, layout: Layout) -> DataFrame:
     def of_faulty_sheet(rate: Column, plan: Column) -> Column:
         rule = F.col("rule")
@@ -59,8 +82,6 @@ def file_diagnostics(verdicts: DataFrame, rated: DataFrame, layout: Layout = DEF
     lines = rated.withColumns({"rows": _weekly_rows(), "col_idx": F.array_min(planned)})
     counts = lines.groupBy("workbook_id").agg(*sums(rows_loaded="rows", unmatched_rows="nvl2(rate_row, 0, rows)"))
     unmatched = lines.where("rate_row IS NULL AND rows > 0").groupBy(*layout.match_fields)
-    firsts = top_n(unmatched.agg(F.expr("min(struct(col_idx, row_idx)) AS at")), ["workbook_id"], ["at"], KEYS_LISTED)
-    in_order = F.sort_array(F.collect_list(F.struct("position", F.struct(*layout.key_fields).alias("key")))).key
-    matched = counts.join(firsts.groupBy("workbook_id").agg(in_order.alias("unmatched_keys")), "workbook_id", "left")
+    matched = counts.join(_first_keys(unmatched.agg(F.expr(_FIRST_PLACE)), layout), "workbook_id", "left")
     loaded = matched.withColumn("unmatched_keys", F.expr("nvl(unmatched_keys, array())"))
     return _faults(verdicts, layout).join(loaded, "workbook_id", "left")

@@ -198,6 +198,22 @@ def test_sync_loads_only_new_files(spark, inbox, tmp_path, capsys):
     assert (ledger.rows().count(), ledger.quarantine().count()) == (4 * len(GOLDEN_ROWS), 1)
 
 
+@pytest.mark.parametrize("shape", [[], ["--nested"]])
+def test_sync_tells_the_senders_of_its_own_run_what_to_mend(spark, tmp_path, capsys, shape):
+    # Twelve roles without a rate, of which only the last has hours in the first week.
+    lines = {40 + number: [f"Role {number}", "UK", "Strategy", 70, 9, 5 * (number == 11), 5] for number in range(12)}
+    said = []
+    for arriving in ({"a.xlsx": as_file(golden()), "empty.xlsx": b""}, {"b.xlsx": as_file(golden(plan=lines))}):
+        main(["sync", deliver(tmp_path / "inbox", arriving), f"{tmp_path}/ledger", *shape])
+        said.append(capsys.readouterr().err)
+    assert 'a.xlsx: 1 rows without a rate card row, first [["US", "Design", "designer"]]' in said[0]
+    assert "empty.xlsx: file_unreadable" in said[0]
+    assert "b.xlsx: 14 rows" in said[1] and "a.xlsx" not in said[1] and "empty.xlsx" not in said[1]
+    _, stored = spark.read.parquet(f"{tmp_path}/ledger/unmatched").orderBy("workbook_id").collect()
+    roles = [key.role for key in stored.unmatched_keys if key.role != "designer"]
+    assert len(stored.unmatched_keys) == 10 and roles[:9] == [f"Role {number}" for number in (11, *range(8))]
+
+
 def test_a_corrected_file_loads_once_and_brings_its_columns(spark, tmp_path):
     def sync(arriving: dict[str, bytes]) -> tuple[int, int]:
         verdicts = ledger().sync(deliver(tmp_path / "inbox", arriving))
