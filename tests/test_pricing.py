@@ -75,3 +75,26 @@ def test_all_unicode_white_space_is_stripped_and_nothing_else(spark):
 def test_priced_rows_keep_the_other_columns_of_their_line(spark, odd_folder):
     columns = pricing.price(*inputs.lines_and_card(spark, odd_folder)).columns
     assert {"notes", "staff_name", "stated_fees", "cost_rate_x", "cost_rate"} <= set(columns)
+
+
+def test_compact_weeks_unpivot_to_the_same_rows(spark):
+    # The labels and cells are made up for the test, to hold whatever could garble a joined text.
+    weeks = [
+        [("1", None), ("02", " 8\n"), ("02", ""), ("", "1e1"), ("5", "off"), ("6", "-2"), ("7", None)],
+        [("1", "4;4"), ("2", "3")],
+        [("a;b", "1"), ("2", "3")],
+        [(None, "1"), None, ("3", "2")],
+        [],
+        None,
+    ]
+    lines = spark.createDataFrame(enumerate(weeks), "row_idx int, weeks array<struct<week string, cell string>>")
+    expected = [(0, 1, "02", 8.0), (0, 3, "", 10.0), (0, 5, "6", -2.0), (1, 1, "2", 3.0), (2, 0, "a;b", 1.0)]
+    expected += [(2, 1, "2", 3.0), (3, 0, None, 1.0), (3, 2, "3", 2.0)]
+    for form in (lines, pricing.compact_weeks(lines)):
+        assert_rows(pricing.unpivot_hours(form), expected)
+
+
+def test_lines_that_are_shuffled_to_their_card_carry_no_entries(spark, odd_folder, large_input):
+    books = inputs.metadata(spark, odd_folder).select("workbook_id", *pricing.METADATA)
+    rated = pricing.registered_lines(*inputs.lines_and_card(spark, odd_folder), books)
+    assert not rated.where("weeks.entries IS NULL AND weeks.cells <> ''").isEmpty()
