@@ -31,9 +31,14 @@ def table_append(spark: SparkSession, folder: str) -> DataFrame:
         except EmptyLoadError as refusal:
             log.info("%s", refusal)
     table = target.read() if target.exists() else priced_plan(spark, folder)
-    return table.groupBy("workbook_id").agg(
-        F.expr("count(*) AS table_rows"),
-        F.expr("count(DISTINCT row_idx, week_pos, rate_row IS NULL, nvl(rate_row, 0)) AS distinct_rows"),
+    # A line's week positions are the bits of a few numbers, so that lines are shuffled and not each of their weeks.
+    blocks = table.groupBy("workbook_id", "row_idx", "rate_row", F.expr("week_pos DIV 64")).agg(
+        F.expr("count(*) AS copies"),
+        F.expr("bit_count(bit_or(shiftleft(1L, week_pos % 64))) AS weeks"),
+        *sums("hours", "total_fees"),
+    )
+    return blocks.groupBy("workbook_id").agg(
+        *sums(table_rows="copies", distinct_rows="nvl2(row_idx, weeks, 0)"),
         *sums(total_hours="hours", total_fees="total_fees"),
     )
 

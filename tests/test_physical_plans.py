@@ -12,6 +12,9 @@ from sheetmill.filesystem import Folder
 from sheetmill.operators.joins import join_on
 from sheetmill.plans import named_queries
 from sheetmill.scratch import materialize, shared_folder, short_lived_scratch
+from tests.support.compare import assert_rows
+from tests.support.odd_tables import write_tables
+from tests.support.rows import line, rate
 
 QUERIES = named_queries()
 
@@ -43,6 +46,14 @@ def test_pricing_shuffles_each_line_once_and_no_weeks(spark, odd_folder, setting
     assert not re.search("Broadcast|Python|notes", plan)
 
 
+def test_distinct_rows_are_counted_without_shuffling_each_week(spark, tmp_path):
+    weeks = {str(week): "1" for week in range(130)}
+    lines, card = [line(1, 1, "dev", weeks), line(1, 2, "unknown", weeks)], [rate(1, 0, "dev", "2")]
+    summary = QUERIES["table_append"](spark, write_tables(tmp_path, plan_lines=lines, rate_lines=card))
+    assert not re.search("Exchange hashpartitioning.*week_pos", plan_of(summary))
+    assert_rows(summary, [(1, 520, 260, 520.0, 520.0)])
+
+
 def test_totals_need_no_join_and_no_week_labels(spark, odd_folder, settings):
     settings(NO_BROADCAST)
     plan = plan_of(QUERIES["totals"](spark, odd_folder))
