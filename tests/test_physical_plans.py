@@ -14,6 +14,7 @@ from sheetmill.plans import named_queries
 from sheetmill.scratch import materialize, shared_folder, short_lived_scratch
 from tests.support.compare import assert_rows
 from tests.support.odd_tables import write_tables
+from tests.support.plans import executed_plans, writes
 from tests.support.rows import line, rate
 
 QUERIES = named_queries()
@@ -54,6 +55,12 @@ def test_distinct_rows_are_counted_without_shuffling_each_week(spark, tmp_path):
     assert_rows(summary, [(1, 520, 260, 520.0, 520.0)])
 
 
+def test_a_replayed_table_is_dealt_into_batches_without_a_sort(spark, empty_folder):
+    with executed_plans(spark) as plans:
+        QUERIES["stream_client_totals"](spark, empty_folder)
+    assert "Sort" not in writes(plans)[0]
+
+
 def test_totals_need_no_join_and_no_week_labels(spark, odd_folder, settings):
     settings(NO_BROADCAST)
     plan = plan_of(QUERIES["totals"](spark, odd_folder))
