@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmill.operators import pricing
-from sheetmill.operators.joins import join_on, narrowed_to
+from sheetmill.operators.joins import narrowed_to
 from sheetmill.operators.ordering import newer_than
 from sheetmill.operators.partitioning import spread
 from sheetmill.operators.rate_audits import with_master_rates
@@ -52,9 +52,13 @@ class CurrentPlans:
             if winners.isEmpty():
                 return
             ids, superseded = winners.select("workbook_id"), winners.where("supersedes")
-            own_lines = spread(join_on(narrowed_to(lines, ids), winners, "workbook_id"), "workbook_id", "row_idx")
+            own_lines = spread(narrowed_to(lines, ids), "workbook_id", "row_idx")
+            books = winners.select("workbook_id", "project_id", *pricing.METADATA)
+            rated = pricing.compact_weeks(pricing.registered_lines(own_lines, narrowed_to(card, ids), books))
             commit.replace(self._REVISIONS, superseded, winners)
-            commit.replace(self._ROWS, superseded, pricing.price(own_lines, narrowed_to(card, ids)))
+            # Lines are dealt to their partitions before they are unpivoted, so no priced row is shuffled or sorted.
+            priced = pricing.weekly_fees(commit.arrange(self._ROWS, rated))
+            commit.replace(self._ROWS, superseded, priced, arranged=True)
 
 
 class RepairablePlans:

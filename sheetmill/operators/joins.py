@@ -27,6 +27,9 @@ MAX_BROADCAST_IDS = 1_000_000
 # The ids of a batch reach a scan as this many ranges at most.
 PUSHED_RANGES = 32
 
+# Every range slows planning and scanning, which a gap of less than this share of all the ids' span does not repay.
+NARROWEST_GAP = 0.01
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner", where: str | None = None
@@ -149,7 +152,7 @@ def _covering_ranges(numbers: np.ndarray) -> list[tuple[int, int]]:
     numbers = np.unique(numbers)
     gaps = np.diff(numbers.astype(float))
     widest = np.argsort(-gaps)[: PUSHED_RANGES - 1]
-    runs = np.split(numbers, np.sort(widest[gaps[widest] > 1]) + 1)
+    runs = np.split(numbers, np.sort(widest[gaps[widest] > max(1, gaps.sum() * NARROWEST_GAP)]) + 1)
     return [(int(run[0]), int(run[-1])) for run in runs if len(run)]
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
@@ -27,8 +27,8 @@ from pyspark.sql.types import StructType
 
 from sheetmill.errors import ConcurrentWriteError
 from sheetmill.filesystem import Folder
-from sheetmill.operators.joins import join_on, narrowed_to
-from sheetmill.operators.partitioning import fits_broadcast, is_small, spread
+from sheetmill.operators.joins import broadcast_if_few, join_on, narrowed_to
+from sheetmill.operators.partitioning import fits_broadcast, is_small, open_partition_files, spread
 from sheetmill.scratch import materialize
 from sheetmill.sinks.buckets import Buckets
 from sheetmill.sinks.schemas import LOAD_COLUMN, SUMMARY, read_summary, summary_bytes, widened
@@ -98,20 +98,26 @@ class Commit:
         self.moves: list[Move] = []
 
     def write(
-        self, table: Table, rows: DataFrame, replacing: Collection[str] = (), columns: StructType | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        replacing: Collection[str] = (),
+        columns: StructType | None = None,
+        arranged: bool = False,
     ) -> DataFrame:
         """Add `rows`, in place of all that the partitions with the values `replacing` hold.
 
         A table that widens gains `columns`, by default those of the rows. Returns the rows as written, which can be
-        read until the commit ends.
+        read until the commit ends. Rows that are `arranged` already are written as they come.
         """
         store, folder = self._store, self._store.folder
         staged = folder.sub(f"{self._staged}/{table.name}")
-        filed = self._filed(table, rows if table.widens else rows.to(StructType.fromDDL(table.columns)))
+        filed = self._filed(table, rows if table.widens else rows.to(StructType.fromDDL(table.columns)), arranged)
         if table.bucketed_by:
             store.buckets(table).write(filed, staged, table.options)
         else:
-            filed.write.partitionBy(table.partition).options(**table.options).parquet(staged.path)
+            with open_partition_files(rows.sparkSession) if arranged else nullcontext():
+                filed.write.partitionBy(table.partition).options(**table.options).parquet(staged.path)
         vacated = [f"{table.name}/{table.partition}={value}" for value in replacing]
         self.moves += [(name, f"{self._replaced}/{name}") for name in vacated]
         if staged.data_names():
@@ -120,29 +126,34 @@ class Commit:
                 self._widen(table, columns or rows.schema)
         return table.plain(store.spark.read.schema(filed.schema).parquet(staged.path))
 
-    def replace(self, table: Table, stale: DataFrame, rows: DataFrame) -> None:
+    def arrange(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Deal and sort rows as a write to `table` would, for a caller who is about to multiply them."""
+        return table.plain(self._filed(table, rows))
+
+    def replace(self, table: Table, stale: DataFrame, rows: DataFrame, arranged: bool = False) -> None:
         """Take out the rows that have the key of a `stale` row, and add `rows`.
 
         `stale` also says in which partition such rows lie. Only those partitions are read and rewritten; any other that
-        gains rows just gets further files.
+        gains rows just gets further files. If `rows` are `arranged`, neither they nor those that stay are shuffled.
         """
         if touched := self._store.partitions(table, holding=stale):
             held = table.plain(self._store.scan(table).where(F.col(table.partition).cast("string").isin(touched)))
-            kept = join_on(held, stale.select(*table.key).distinct(), table.key, "anti")
+            keys = stale.select(*table.key)
+            kept = join_on(held, broadcast_if_few(keys) if arranged else keys.distinct(), table.key, "anti")
             rows = kept.unionByName(rows.select(kept.columns))
-        self.write(table, rows, replacing=touched)
+        self.write(table, rows, replacing=touched, arranged=arranged)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Put `rows` in the place of those with their keys, for a table whose key decides the partition."""
         stored = materialize(rows, "upserts")
         self.replace(table, stored, stored)
 
-    def _filed(self, table: Table, rows: DataFrame) -> DataFrame:
+    def _filed(self, table: Table, rows: DataFrame, arranged: bool = False) -> DataFrame:
         """The rows with their partition column. A group gets few files, but adaptive execution splits a hot one."""
         if not table.grouped_by:
             return rows if table.split_by else rows.withColumn(table.partition, F.lit(self.number))
         grouped = rows.withColumn(table.partition, self._store.partition_of(table))
-        if table.bucketed_by:
+        if table.bucketed_by or arranged:
             return grouped
         dealt = spread(grouped, table.partition) if is_small(grouped) else grouped.hint("rebalance", table.partition)
         return dealt.sortWithinPartitions(table.partition, *table.key)

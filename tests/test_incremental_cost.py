@@ -45,6 +45,13 @@ def test_narrowing_is_exact_for_few_ids_and_for_many(spark, monkeypatch, most, k
         assert_rows(joins.narrowed_to(table, table.where(wanted).select("key")), table.where(wanted))
 
 
+def test_only_gaps_that_are_worth_skipping_reach_the_scan(spark):
+    table = materialize(spark.range(5000), "table")
+    narrowed = joins.narrowed_to(table, table.where("id % 2 = 0 AND id % 4000 < 1000"))
+    assert narrowed._jdf.queryExecution().executedPlan().toString().count("GreaterThanOrEqual(id") == 2
+    assert narrowed.count() == 1000
+
+
 def test_an_index_update_asks_only_for_its_files(spark, odd_folder, tmp_path, scans):
     uploads, files, patients = inputs.upload_tables(spark, odd_folder)
     batch = documents.accepted_uploads(uploads.where("file_id IN (5, 6)"), files, patients)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from sheetmill.jobs.batches import by_quarter
@@ -12,6 +14,9 @@ from sheetmill.plans.pricing import priced_plan
 from sheetmill.sinks.store import Commit
 from sheetmill.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_rows, database
+from tests.support.odd_tables import write_tables
+from tests.support.plans import executed_plans
+from tests.support.rows import book, line
 
 
 def test_revisions_may_arrive_in_any_order(spark, odd_folder, tmp_path):
@@ -22,6 +27,18 @@ def test_revisions_may_arrive_in_any_order(spark, odd_folder, tmp_path):
         assert_matches_sql(rows, REVISION_UPSERT_SQL, database(odd_folder))
 
 
+def test_a_merge_neither_shuffles_nor_sorts_priced_rows(spark, tmp_path, large_input):
+    lines = [line(workbook, 1, "dev", {"1": "8", "2": "4"}) for workbook in (1, 2, 3)]
+    folder = write_tables(tmp_path, plan_books=[book(1, 1), book(2, 2), book(3, 1, saved=2)], plan_lines=lines)
+    table, books = CurrentPlans(spark, f"{tmp_path}/current", 1), read_table(spark, folder, "plan_books")
+    table.merge(books.where("workbook_id < 3"), *inputs.lines_and_card(spark, folder))
+    with executed_plans(spark) as plans:
+        table.merge(books, *inputs.lines_and_card(spark, folder))
+    moved = re.findall(r"\) (?:Exchange|Sort)(?: \[.*)?\nInput .*", "".join(plans))
+    assert moved and not any("week_pos" in columns for columns in moved)
+    assert_rows(table.rows().groupBy("project_id", "workbook_id").sum("hours"), [(1, 3, 12.0), (2, 2, 12.0)])
+
+
 def test_a_backfill_can_be_interrupted_and_repeated(spark, odd_folder, tmp_path, monkeypatch):
     table, master = RepairablePlans(spark, str(tmp_path)), inputs.card(spark, odd_folder, "master_rates")
     table.append(priced_plan(spark, odd_folder))
