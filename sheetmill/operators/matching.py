@@ -20,7 +20,9 @@ _SIDES = ("plan", "rate")
 
 def unmatched_lines(lines: DataFrame, card: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """The rows of `lines` whose key is not on their workbook's card."""
-    return join_on(lines, card.select(*layout.match_fields).distinct(), layout.match_fields, "anti")
+    # Spark would move an anti join ahead of any step that makes the lines smaller, and shuffle them as they were.
+    keys = card.select(*layout.match_fields).distinct().withColumn("_on_card", F.lit(True))
+    return join_on(lines, keys, layout.match_fields, "left").where("_on_card IS NULL").drop("_on_card")
 
 
 def keys_with_hours(lines: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:

@@ -25,9 +25,8 @@ def _lines_and_rates(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
 
 def unmatched_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The planned hours for which the workbook's card has no row."""
-    long = pricing.unpivot_hours(
-        matching.unmatched_lines(inputs.stored_lines(spark, folder), inputs.card(spark, folder))
-    )
+    lines, card = inputs.stored_lines(spark, folder), inputs.card(spark, folder)
+    long = pricing.unpivot_hours(matching.unmatched_lines(pricing.compact_for_join(lines, card), card))
     return long.select("workbook_id", "row_idx", "week_pos", *KEYS, "week", "hours")
 
 

@@ -61,6 +61,11 @@ def test_a_replayed_table_is_dealt_into_batches_without_a_sort(spark, empty_fold
     assert "Sort" not in writes(plans)[0]
 
 
+def test_lines_are_compact_before_they_are_shuffled_to_find_the_unmatched(spark, odd_folder, large_input):
+    plan = plan_of(QUERIES["unmatched_rows"](spark, odd_folder))
+    assert plan.index("Generate") < plan.index("Exchange") < plan.index("array_join")
+
+
 def test_totals_need_no_join_and_no_week_labels(spark, odd_folder, settings):
     settings(NO_BROADCAST)
     plan = plan_of(QUERIES["totals"](spark, odd_folder))
