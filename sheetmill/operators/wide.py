@@ -29,7 +29,7 @@ def wide_card(card: DataFrame, layout: Layout = DEFAULT_LAYOUT, keep: Sequence[s
 
 
 def wide_lines(plan: DataFrame, layout: Layout = DEFAULT_LAYOUT, keep: Sequence[str] = ()) -> DataFrame:
-    """Any wide table as plan lines: standard names, and the filled week columns packed into `_weeks`.
+    """Any wide table as plan lines: standard names, and the filled week columns packed into compact `_weeks`.
 
     Week columns may have any mix of types. The columns in `keep` identify rows and are left as they are.
     """
@@ -42,11 +42,13 @@ def wide_lines(plan: DataFrame, layout: Layout = DEFAULT_LAYOUT, keep: Sequence[
     if reserved:
         raise ColumnError(f"The plan uses the reserved names {reserved}")
     # Most cells of a wide table are null. Leaving them out here keeps lines small for the join.
-    entries = ", ".join(
-        f"IF(`{week}` IS NULL, array(), array(struct('{week}' AS week, string(`{week}`) AS cell)))" for week in weeks
-    )
+    mark = f"'{pricing.SEPARATOR}'"
+    labels = ", ".join(f"IF(`{week}` IS NULL, NULL, '{week}')" for week in weeks)
+    # A cell that holds the separator is no number, and is none with a comma in its place.
+    cells = ", ".join(f"replace(string(`{week}`), {mark}, ',')" for week in weeks)
+    compact = pricing.compact_form(f"concat_ws({mark}, {labels})", f"concat_ws({mark}, {cells})")
     others = [quoted(name) for name in named.columns if name not in weeks]
-    packed = named.select(*others, F.expr(f"concat({entries}) AS _weeks"))
+    packed = named.select(*others, compact.alias("_weeks"))
     return null_missing(_as_text(packed, layout.keys), layout.missing_markers, keep)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sheetmill.functions.cells import decimals, number, stripped
 from sheetmill.operators import billing, pricing
+from sheetmill.operators.wide import wide_lines
 from sheetmill.plans import inputs
 from tests.support.compare import assert_rows
 
@@ -98,3 +99,10 @@ def test_lines_that_are_shuffled_to_their_card_carry_no_entries(spark, odd_folde
     books = inputs.metadata(spark, odd_folder).select("workbook_id", *pricing.METADATA)
     rated = pricing.registered_lines(*inputs.lines_and_card(spark, odd_folder), books)
     assert not rated.where("weeks.entries IS NULL AND weeks.cells <> ''").isEmpty()
+
+
+def test_week_columns_are_packed_into_compact_weeks(spark):
+    keys = "'US' AS Market, 'Tech' AS Department, 'dev' AS Role"
+    lines = wide_lines(spark.sql(f"SELECT {keys}, '4;4' AS `1`, int(NULL) AS `2`, 1.5D AS `03`, '' AS `4`, 2 AS `5`"))
+    assert_rows(lines.select("_weeks.labels"), [("1;03;4;5",)])
+    assert_rows(pricing.unpivot_hours(lines, "_weeks").select("week", "hours"), [("03", 1.5), ("5", 2.0)])
