@@ -9,6 +9,7 @@ from sheetmill.functions.aggregates import sums
 from sheetmill.functions.cells import counts_as_hours, decimal, decimals, label, number, present
 from sheetmill.operators import pricing
 from sheetmill.operators.joins import join_on
+from sheetmill.operators.partitioning import key_census, tasks_for
 from sheetmill.scratch import materialize
 
 # Sums of hours are floating point, so they count as different only beyond these margins.
@@ -18,6 +19,9 @@ STATED_TOTAL_MARGIN = 0.01
 # 2**14 registers give a standard error of 0.8% in 16 kB per sketch.
 SKETCH_BITS = 14
 
+# A task holds the weekly sums of this many lines in memory.
+LINES_PER_TASK = 100_000
+
 
 def number_readings(plan_lines: DataFrame, rate_lines: DataFrame) -> DataFrame:
     """Each distinct raw text among hours and rates, how often it occurs and what it is read as."""
@@ -58,13 +62,28 @@ def _repeat_positions() -> Column:
 
 
 def overbooked_weeks(lines: DataFrame, limit: float = 40.0) -> DataFrame:
-    """The weeks in which a plan books a named person for more than `limit` hours, and on how many `lines`."""
+    """The weeks in which a plan books a named person for more than `limit` hours, and on how many `lines`.
+
+    A person's lines meet in one task before they are unpivoted, and the tasks grow in number, not in size. Only a name
+    with too many lines for a task is summed in parts, which then meet by week.
+    """
+
+    def weekly(own: DataFrame) -> DataFrame:
+        return pricing.unpivot_hours(own).groupBy(*keys, "week").agg(
+            *sums("hours"), F.expr("count_if(NOT array_contains(repeats, week_pos)) AS lines")
+        )
+
+    keys = "workbook_id", "person"
     named = lines.select("workbook_id", label("staff_name").alias("person"), "weeks").where("person <> 'tbd'")
+    count, crowded = key_census(named, keys, LINES_PER_TASK)
+    tasks = tasks_for(lines.sparkSession, count, LINES_PER_TASK)
     # Marking repeated labels within a line makes `lines` a plain count; a distinct count would shuffle twice.
-    entries = pricing.unpivot_hours(named.withColumn("repeats", _repeat_positions()))
-    booked = entries.groupBy("workbook_id", "person", "week").agg(
-        *sums("hours"), F.expr("count_if(NOT array_contains(repeats, week_pos)) AS lines")
-    )
+    marked = pricing.compact_weeks(named.withColumn("repeats", _repeat_positions()))
+    if crowded is None:
+        booked = weekly(marked.repartition(tasks, *keys))
+    else:
+        ordinary, others = marked.where(~crowded).repartition(tasks, *keys), marked.where(crowded).repartition(tasks)
+        booked = weekly(ordinary).union(weekly(others))
     return booked.where(F.col("hours") > limit + BOOKING_MARGIN)
 
 

@@ -66,6 +66,18 @@ def test_lines_are_compact_before_they_are_shuffled_to_find_the_unmatched(spark,
     assert plan.index("Generate") < plan.index("Exchange") < plan.index("array_join")
 
 
+@pytest.mark.parametrize("most_lines", [2, 30])
+def test_bookings_are_summed_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, most_lines):
+    monkeypatch.setattr("sheetmill.operators.plan_audits.LINES_PER_TASK", 10)
+    names = ["Busy"] * most_lines + [f"person {number}" for number in range(400 - most_lines)]
+    lines = [line(1, row, "dev", {"1": "30", "2": "1"}, staff=name) for row, name in enumerate(names)]
+    booked = QUERIES["staff_overbooking"](spark, write_tables(tmp_path, plan_lines=lines))
+    plan = plan_of(booked)
+    assert int(re.search(r"hashpartitioning\(workbook_id#\w+, person#\w+, (\d+)\)", plan)[1]) >= 40
+    assert ("RoundRobin" in plan) == (most_lines > 10)
+    assert_rows(booked, [(1, "busy", "1", 30.0 * most_lines, most_lines)])
+
+
 def test_totals_need_no_join_and_no_week_labels(spark, odd_folder, settings):
     settings(NO_BROADCAST)
     plan = plan_of(QUERIES["totals"](spark, odd_folder))
