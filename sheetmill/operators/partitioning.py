@@ -6,6 +6,7 @@ import math
 import threading
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ KEY_SLOTS = 4096
 # Every open file holds a row group in memory, so the two bounds go together.
 OPEN_FILE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "24", "parquet.block.size": str(16 * 2**20)}
 
+_settings_to_unset: WeakKeyDictionary[SparkSession, set[str]] = WeakKeyDictionary()
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of all that a frame reads; huge where Spark does not know it. Runs no job."""
@@ -90,9 +93,10 @@ def open_partition_files(spark: SparkSession) -> Iterator[None]:
     unchosen = [key for key in OPEN_FILE_SETTINGS if spark.conf.get(key, None) is None]
     for key in unchosen:
         spark.conf.set(key, OPEN_FILE_SETTINGS[key])
+    _settings_to_unset.setdefault(spark, set()).update(unchosen)
     try:
         yield
     finally:
         if all(thread.daemon or thread is threading.current_thread() for thread in threading.enumerate()):
-            for key in unchosen:
+            for key in _settings_to_unset.pop(spark, ()):
                 spark.conf.unset(key)
